@@ -1,0 +1,72 @@
+"""Small relational idioms that stay safe when one key holds much of a table."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from routepulse.functions.expressions import least_row
+
+
+def summarize(df: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
+    """One row per key, with a column for each named SQL aggregate."""
+    return df.groupBy(*keys).agg(*(F.expr(f"{sql} AS `{name}`") for name, sql in aggregates.items()))
+
+
+def derive(df: DataFrame, **formulas: str) -> DataFrame:
+    """Add or replace a column for each named SQL expression."""
+    return df.withColumns({name: F.expr(sql) for name, sql in formulas.items()})
+
+
+def stack(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more tables with the same columns."""
+    return reduce(DataFrame.unionByName, tables)
+
+
+def keep_least(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key: its least by `order`, nulls last. Copies collapse before the shuffle."""
+    least = summarize(df, keys, kept=least_row(order))
+    return least.select(*keys, *(f"kept.{column}" for column in order))
+
+
+def join_null_safe(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    nullable: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """An inner or left join on like-named columns. In the `nullable` ones, null matches null."""
+    twins = {key: f"_right_{key}" for key in (*keys, *nullable)}
+    condition = " AND ".join(
+        f"{key} {'<=>' if key in nullable else '='} {twin}" for key, twin in twins.items()
+    )
+    return left.join(right.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
+
+
+def over(keys: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
+    """An `OVER` clause. Its order puts nulls last."""
+    ordering = ", ".join(f"{column} NULLS LAST" for column in order)
+    return f"OVER (PARTITION BY {', '.join(keys)} {ordering and 'ORDER BY'} {ordering} {frame})"
+
+
+def running_sum(value: str, keys: Sequence[str], order: Sequence[str]) -> str:
+    """The sum of `value` over a group's rows up to and including the current one."""
+    return f"sum({value}) {over(keys, order, 'ROWS UNBOUNDED PRECEDING')}"
+
+
+def number_rows(
+    df: DataFrame, group: Sequence[str], coarse: Sequence[str], fine: Sequence[str], name: str
+) -> DataFrame:
+    """Number each group's rows from 1 by `coarse`, then `fine`, without sorting it in one task.
+
+    Rows are numbered within their `coarse` value. Only the sizes of those parts meet per group.
+    """
+    part = [*group, *coarse]
+    offsets = summarize(df, part, _size="count(*)").selectExpr(
+        *part, f"{running_sum('_size', group, coarse)} - _size AS _offset"
+    )
+    numbered = derive(df, _place=f"row_number() {over(part, fine)}")
+    placed = join_null_safe(numbered, offsets, group, coarse)
+    return placed.selectExpr(*df.columns, f"_offset + _place AS {name}")

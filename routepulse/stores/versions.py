@@ -1,0 +1,116 @@
+"""Numbered, all-or-nothing versions of an output folder."""
+
+import json
+import logging
+import re
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import partial
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+from routepulse.files import Folders
+from routepulse.schemas import ddl
+from routepulse.workspace import concurrently, empty_table
+
+_MARKER = "_COMMITTED"
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Version:
+    """One version's number, its folder, and the notes that its writer left."""
+
+    number: int
+    path: str
+    notes: Mapping[str, Any]
+
+    def write(self, **tables: DataFrame) -> None:
+        """Write Parquet tables into the version that is being published, side by side."""
+        spark = next(iter(tables.values())).sparkSession
+        writes = (partial(df.write.parquet, f"{self.path}/{name}") for name, df in tables.items())
+        concurrently(spark, writes)
+
+
+class VersionedFolder:
+    """`<root>/version=<n>/` folders, for one writer at a time and any number of readers.
+
+    A version counts once its marker file exists. It either adds to the versions before it or
+    replaces them all.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
+        self._folders = Folders(spark, root)
+        self.root = self._folders.root
+
+    def _numbers(self) -> list[int]:
+        found = (re.fullmatch("version=([0-9]+)", name) for name in self._folders.names(self.root))
+        return sorted(int(match[1]) for match in found if match)
+
+    def _path(self, number: int) -> str:
+        return f"{self.root}/version={number:06}"
+
+    def versions(self) -> list[Version]:
+        """The versions that make up the current content, oldest first."""
+        live = []
+        for number in reversed(self._numbers()):
+            marker = f"{self._path(number)}/{_MARKER}"
+            if self._folders.exists(marker):
+                notes = json.loads(self._folders.read_text(marker))
+                live.append(Version(number, self._path(number), notes))
+                if notes["replaces"]:
+                    break
+        return live[::-1]
+
+    def latest(self) -> Version:
+        if not (versions := self.versions()):
+            raise FileNotFoundError(f"Nothing has been published at {self.root}")
+        return versions[-1]
+
+    def superseded(self) -> list[str]:
+        """The folders that are no longer read, for the owner's retention policy to expire."""
+        live = [version.number for version in self.versions()]
+        unused = (n for n in self._numbers() if n not in live and n < max(live, default=0))
+        return [self._path(number) for number in unused]
+
+    @contextmanager
+    def publish(self, replaces: bool = False, **notes: Any) -> Iterator[Version]:
+        """Hand out a hidden folder to fill, which becomes the next version if the block succeeds."""
+        number = max(self._numbers(), default=0) + 1
+        notes = {"replaces": replaces, **notes}
+        staging = f"{self.root}/_staging-{uuid.uuid4().hex}"
+        self._folders.create_folder(staging)
+        try:
+            yield Version(number, staging, notes)
+            self._folders.rename(staging, self._path(number))
+        except BaseException:
+            self._folders.discard(staging)
+            raise
+        self._folders.create_text(f"{self._path(number)}/{_MARKER}", json.dumps(notes))
+
+    def read(self, table: str, columns: Mapping[str, str]) -> DataFrame:
+        """The rows of one table over all current versions."""
+        paths = [f"{version.path}/{table}" for version in self.versions()]
+        if not paths:
+            return empty_table(self._spark, columns)
+        return self._spark.read.schema(ddl(columns)).parquet(*paths)
+
+
+def save_tables(root: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Publish tables together, replacing earlier ones at `root`, and return them as stored."""
+    folder = VersionedFolder(next(iter(tables.values())).sparkSession, root)
+    with folder.publish(replaces=True) as version:
+        version.write(**tables)
+    return {name: folder.read(name, dict(df.dtypes)) for name, df in tables.items()}
+
+
+def report(rows: DataFrame, output_dir: str, name: str) -> None:
+    """Store the input rows that a job had to leave out, and log a warning if there are any."""
+    root = f"{output_dir}/{name}"
+    if found := save_tables(root, rows=rows)["rows"].count():
+        log.warning("%s: %d, listed in %s", name.replace("_", " ").capitalize(), found, root)
