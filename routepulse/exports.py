@@ -26,7 +26,7 @@ from routepulse.schemas import POINT
 from routepulse.sources.archives import Deliveries, archives_from_files
 from routepulse.sources.layers import layer_source, read_layer, write_layer
 from routepulse.stores.versions import report
-from routepulse.workspace import concurrently, materialize
+from routepulse.workspace import concurrently, materialize, scratch_table
 
 Archives = DataFrame | str | Sequence[str]
 
@@ -75,8 +75,8 @@ class _Export:
         if not isinstance(archives, DataFrame):
             archives = archives_from_files(spark, archives)
         deliveries = Deliveries(archives)
-        feed = deliveries.feed(deliveries.current)
-        self.sources = deliveries.current.select("feed_id", "delivery_id")
+        self.sources = scratch_table(deliveries.current.select("feed_id", "delivery_id"))
+        feed = deliveries.feed(self.sources)
         self.report = partial(report, deliveries.rejected(), output_dir, "rejected_deliveries")
         self.layers: dict[str, Callable[[], DataFrame]] = {
             "bus_stop_frequency": partial(bus_stop_layer, feed, day, windows),

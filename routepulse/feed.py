@@ -33,6 +33,10 @@ class Feed:
     def __init__(self, open_table: Callable[[str], DataFrame]):
         self.table = cache(open_table)
 
+    def tables(self) -> dict[str, DataFrame]:
+        """All eight tables by name."""
+        return {name: self.table(name) for name in FEED_TABLES}
+
     @classmethod
     def of(cls, spark: SparkSession, **tables: DataFrame) -> Feed:
         """A feed made of the given DataFrames. Tables that are left out are empty."""

@@ -3,12 +3,12 @@
 HOUR_S = 3600
 DAY_S = 24 * HOUR_S
 
-_CLOCK = "[0-9]{1,3}:[0-5][0-9]:[0-5][0-9]"
+CLOCK_PATTERN = "[0-9]{1,3}:[0-5][0-9]:[0-5][0-9]"
 
 
 def clock_seconds(text: str) -> str:
     """Seconds of an `H:MM:SS` text, spaces around it allowed; null if blank or malformed."""
-    return rf"""CASE WHEN {text} RLIKE r'^ *{_CLOCK} *\z' THEN
+    return rf"""CASE WHEN {text} RLIKE r'^ *{CLOCK_PATTERN} *\z' THEN
         CAST(substring_index({text}, ':', 1) AS BIGINT) * {HOUR_S}
         + CAST(substring(rtrim({text}), -5, 2) AS BIGINT) * 60
         + CAST(substring_index({text}, ':', -1) AS BIGINT) END"""
@@ -16,7 +16,7 @@ def clock_seconds(text: str) -> str:
 
 def is_malformed(text: str) -> str:
     """Whether a text is neither a clock time nor blank. Never null."""
-    return rf"coalesce({text} NOT RLIKE r'^ *+(?:{_CLOCK} *)?\z', false)"
+    return rf"coalesce({text} NOT RLIKE r'^ *+(?:{CLOCK_PATTERN} *)?\z', false)"
 
 
 def wrap_midnight(seconds: str) -> str:

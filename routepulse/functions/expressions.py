@@ -24,10 +24,19 @@ def pair_label(start: str, end: str) -> str:
     return f"concat({start}, ' - ', {end})"
 
 
+def _staggered(items: str) -> str:
+    pairs = f"greatest(size({items}) - 1, 0)"
+    return f"slice({items}, 1, {pairs}), slice({items}, 2, {pairs})"
+
+
+def neighbour_pairs(items: str) -> str:
+    """Each item of an array in a struct with the item after it."""
+    return f"arrays_zip({_staggered(items)})"
+
+
 def over_neighbours(items: str, function: str) -> str:
     """A two-argument lambda applied to each item of an array and the item after it."""
-    pairs = f"greatest(size({items}) - 1, 0)"
-    return f"zip_with(slice({items}, 1, {pairs}), slice({items}, 2, {pairs}), {function})"
+    return f"zip_with({_staggered(items)}, {function})"
 
 
 def array_total(numbers: str, zero: str = "0D") -> str:

@@ -20,9 +20,12 @@ def norm(dx: str, dy: str) -> str:
     return f"sqrt(pow({dx}, 2) + pow({dy}, 2))"
 
 
+def distance(a: str, b: str) -> str:
+    return norm(f"{b}.lon - {a}.lon", f"{b}.lat - {a}.lat")
+
+
 def line_length(line: str) -> str:
-    step = norm("head.lon - tail.lon", "head.lat - tail.lat")
-    return array_total(over_neighbours(line, f"(tail, head) -> {step}"))
+    return array_total(over_neighbours(line, f"(tail, head) -> {distance('tail', 'head')}"))
 
 
 def tidy_line(points: str) -> str:
@@ -31,8 +34,11 @@ def tidy_line(points: str) -> str:
     A lone point is doubled to remain a line.
     """
     scale = f"1e{KEPT_DECIMALS}"
-    # Adding zero turns a negative zero into a positive one.
-    lon, lat = (f"rint(v.{axis} * {scale}) / {scale} + 0D" for axis in ("lon", "lat"))
+    # Halves go away from zero, as with `round`, which would take a slow detour through text.
+    lon, lat = (
+        f"CAST(v.{axis} * {scale} + signum(v.{axis}) * 0.5D AS BIGINT) / {scale}"
+        for axis in ("lon", "lat")
+    )
     moving = let(
         "rounded",
         f"transform({points}, v -> {point(lon, lat)})",

@@ -45,8 +45,8 @@ def epsg_of(point: str) -> str:
     return f"IF({point}.lat < 0, {EPSG_SOUTH}, {EPSG_NORTH}) + {zone_of(point)}"
 
 
-def project_line(line: str, epsg: str) -> str:
-    """A line as an array of `struct<easting, northing>` in the given zone."""
+def projection_steps(epsg: str) -> tuple[str, ...]:
+    """Formulas of a struct `v` that, one after the other, give a point's easting and northing."""
     e = f"{_ECCENTRICITY!r}D"
     isometric = f"""named_struct(
         'psi', asinh(tan(radians(v.lat))) - {e} * atanh({e} * sin(radians(v.lat))),
@@ -64,13 +64,12 @@ def project_line(line: str, epsg: str) -> str:
         'easting', {FALSE_EASTING_M} + {_GRID_RADIUS_M!r}D * (v.eta + {series("cos", "sinh")}),
         'northing', IF({epsg} > {EPSG_SOUTH}, {FALSE_NORTHING_SOUTH_M}, 0)
             + {_GRID_RADIUS_M!r}D * (v.xi + {series("sin", "cosh")}))"""
-    for step in (isometric, spherical, grid):
-        line = f"transform({line}, v -> {step})"
-    return line
+    return isometric, spherical, grid
 
 
 def length_m(line: str, epsg: str) -> str:
     """The length of a line on the grid of the given zone."""
-    step = norm("head.easting - tail.easting", "head.northing - tail.northing")
-    steps = over_neighbours("projected", f"(tail, head) -> {step}")
-    return let("projected", project_line(line, epsg), array_total(steps))
+    for step in projection_steps(epsg):
+        line = f"transform({line}, v -> {step})"
+    edge = norm("head.easting - tail.easting", "head.northing - tail.northing")
+    return let("projected", line, array_total(over_neighbours("projected", f"(tail, head) -> {edge}")))

@@ -6,7 +6,8 @@ import pyarrow as pa
 
 def flat_points(lines: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """All points of some lines as complex `lon + lat*i`, and the offsets at which lines start."""
-    lon, lat = (axis.to_numpy() for axis in lines.flatten().flatten())
+    points = lines.flatten()
+    lon, lat = points.field("lon").to_numpy(), points.field("lat").to_numpy()
     sizes = lines.value_lengths().fill_null(0).to_numpy()
     return np.column_stack([lon, lat]).view(complex).ravel(), np.append(0, np.cumsum(sizes))
 
@@ -16,9 +17,14 @@ def point_structs(points: np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays([points.real, points.imag], ["lon", "lat"])
 
 
+def norms(vectors: np.ndarray) -> np.ndarray:
+    """Lengths, to the last bit as Spark computes them."""
+    return np.sqrt(vectors.real**2 + vectors.imag**2)
+
+
 def project(offsets: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For points given relative to the tails of edges: the nearest share of each, and the gap."""
     squares = steps.real**2 + steps.imag**2
     dots = offsets.real * steps.real + offsets.imag * steps.imag
     shares = np.clip(dots / np.where(squares > 0, squares, 1), 0, 1)
-    return shares, np.abs(offsets - shares * steps)
+    return shares, norms(offsets - shares * steps)

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pyarrow as pa
 
-from routepulse.kernels.arrays import flat_points, point_structs, project
+from routepulse.kernels.arrays import flat_points, norms, point_structs, project
 from routepulse.schemas import POINT
 
 PLACES = f"array<struct<fraction:double,edge:int,snapped:{POINT}>>"
@@ -27,10 +27,10 @@ def nearest_edges(line: np.ndarray, stops: np.ndarray) -> np.ndarray:
     # A run of edges lies within its own length of its first vertex, which rules most runs out.
     run = math.isqrt(len(steps))
     firsts = np.arange(0, len(steps), run)
-    reach = np.add.reduceat(np.abs(steps), firsts) + 2 * TIE_DEGREES
+    reach = np.add.reduceat(norms(steps), firsts) + 2 * TIE_DEGREES
     nearest = np.empty(len(stops), int)
     for i, stop in enumerate(stops):
-        away = np.abs(tails[firsts] - stop)
+        away = norms(tails[firsts] - stop)
         edges = (firsts[away - reach <= away.min(), None] + np.arange(run)).ravel()
         edges = edges[edges < len(steps)]
         nearest[i] = edges[_earliest_nearest(project(stop - tails[edges], steps[edges])[1])]
@@ -47,7 +47,7 @@ def ordered_distances(line: np.ndarray, along: np.ndarray, stops: np.ndarray) ->
     places, gaps = np.repeat(along, 2)[:-1], np.empty(2 * len(line) - 1)
     stairs, costs = [np.zeros(1)], np.zeros(1)
     for stop in stops:
-        gaps[::2] = np.abs(stop - line)
+        gaps[::2] = norms(stop - line)
         shares, gaps[1::2] = project(stop - line[:-1], steps)
         places[1::2] = np.minimum(along[:-1] + shares * lengths, along[1:])
         totals = gaps + costs[np.searchsorted(stairs[-1], places, "right") - 1]
@@ -66,7 +66,7 @@ def place_on_line(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each stop's fraction of the line, its edge and its point."""
     steps = np.diff(line)
-    lengths = np.abs(steps)
+    lengths = norms(steps)
     along = np.append(0, np.cumsum(lengths))
     edges = nearest_edges(line, stops)
     shares, _ = project(stops - line[edges], steps[edges])

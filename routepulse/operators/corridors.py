@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from routepulse.functions.clock import frequency
 from routepulse.functions.expressions import name_list, over_neighbours
-from routepulse.functions.planar import line_between, norm, point, tidy_line
+from routepulse.functions.planar import distance, line_between, point, tidy_line
 from routepulse.functions.sphere import EARTH_RADIUS_M, great_circle_m
 from routepulse.operators.graphs import linked_groups
 from routepulse.operators.patterns import places_on_line
@@ -92,7 +92,7 @@ def _junctions(paths: DataFrame, tolerance_m: float) -> DataFrame:
 
 def _cut_at_junctions(paths: DataFrame, tolerance_m: float) -> DataFrame:
     """Cut each path wherever it passes the end of another, as an express passes local stops."""
-    span_m = f"{norm('b.lon - a.lon', 'b.lat - a.lat')} * {_DEGREE_M}D"
+    span_m = f"{distance('a', 'b')} * {_DEGREE_M}D"
     edge = f"(a, b) -> struct(a AS a, b AS b, floor({span_m} / {_PROBE_SPACING_M}) + 1 AS nprobes)"
     lon, lat = (f"a.{c} + (b.{c} - a.{c}) * (probe - 0.5D) / nprobes" for c in ("lon", "lat"))
     probes = (

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from routepulse.kernels.graphs import component_roots, page_ranks
 from routepulse.operators.relational import derive, stack, summarize
 from routepulse.operators.stops import STOP
-from routepulse.workspace import materialize, shipped
+from routepulse.workspace import materialize, scratch_table, shipped
 
 BLOCK_ROWS = 1_000_000
 
@@ -39,7 +39,7 @@ def _into_blocks(
     large = sizes.where("nblocks > 1")
     if large.isEmpty():
         return derive(rows, block="0L"), None
-    large = materialize(large)
+    large = scratch_table(large)
     if rows is not upper_bound:
         rows = materialize(rows)
     split = derive(rows.join(large, "feed_id"), block=f"pmod(xxhash64({unit}), nblocks)")
@@ -84,7 +84,8 @@ def least_labels(
         return _with_feed(key, relax(block, offered) if len(block) and len(offered) else offered)
 
     def relax_blocks(blocks: DataFrame, offered: DataFrame) -> DataFrame:
-        pairs = blocks.groupBy(*_BLOCK).cogroup(offered.groupBy(*_BLOCK))
+        # Both sides descend from `rows`, so one needs columns of its own for Spark to tell apart.
+        pairs = blocks.groupBy(*_BLOCK).cogroup(offered.toDF(*offered.columns).groupBy(*_BLOCK))
         return pairs.applyInArrow(shipped(relax_block), seeds.schema)
 
     whole, split = _into_blocks(rows, unit, block_rows, upper_bound)
@@ -94,12 +95,12 @@ def least_labels(
     with _kept_partitioned(split, *_BLOCK) as blocks:
         stops = f"explode(array({', '.join(stop_columns)})) AS stop_id"
         members = materialize(blocks.selectExpr(*_BLOCK, stops).distinct())
-        labels = materialize(derive(seeds.join(members, list(STOP), "semi"), lowered="true"))
+        labels = scratch_table(derive(seeds.join(members, list(STOP), "semi"), lowered="true"))
         while not labels.where("lowered").isEmpty():
             offers = relax_blocks(blocks, labels.where("lowered").join(members, list(STOP)))
             known = stack([derive(labels, lowered="false"), derive(offers, lowered="true")])
             best = summarize(known, STOP, best="min(struct(label, lowered))")
-            labels = materialize(best.select(*STOP, "best.*"))
+            labels = scratch_table(best.select(*STOP, "best.*"))
     other_seeds = derive(seeds.join(members, list(STOP), "anti"), block="0L")
     return stack([relax_blocks(whole, other_seeds), labels.drop("lowered")])
 
@@ -122,14 +123,14 @@ def connected_components(links: DataFrame, block_rows: int = BLOCK_ROWS) -> Data
         solved = _per_block(whole, component_roots, like)
         if split is None:
             return solved
-        stars = materialize(_per_block(split, component_roots, like))
+        stars = scratch_table(_per_block(split, component_roots, like))
         leaders = summarize(
             stars, ["feed_id", "node"], a=f"min(struct(xxhash64(root, {level}), root)).root"
         )
         bridges = stars.join(leaders, ["feed_id", "node"]).selectExpr("feed_id", "a", "root AS b")
         upper = contract(bridges.where("a <> b").distinct(), level + 1)
         merged = leaders.join(upper.withColumnRenamed("node", "a"), ["feed_id", "a"], "left")
-        return materialize(
+        return scratch_table(
             stack([solved, merged.selectExpr("feed_id", "node", "coalesce(root, a) AS root")])
         )
 
@@ -170,5 +171,5 @@ def _page_rank_by_joins(links: DataFrame, damping: float, iterations: int) -> Da
             flows = shares.join(topped_up(inflows), list(STOP)).selectExpr(
                 "feed_id", "end AS stop_id", "score * share AS inflow"
             )
-            inflows = materialize(summarize(stack([flows, stops]), STOP, inflow="sum(inflow)"))
+            inflows = scratch_table(summarize(stack([flows, stops]), STOP, inflow="sum(inflow)"))
     return topped_up(inflows)

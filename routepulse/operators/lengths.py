@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routepulse.feed import Feed
-from routepulse.functions.utm import epsg_of, length_m, project_line, zone_of
+from routepulse.functions.utm import epsg_of, length_m, projection_steps, zone_of
 from routepulse.operators.patterns import PATTERN
 from routepulse.operators.relational import derive, join_null_safe, summarize
 from routepulse.operators.segments import ENDS, segments_with_hops
 from routepulse.operators.trips import BUS, ROUTE, RouteTypes
 from routepulse.operators.windows import HOURLY
-from routepulse.workspace import materialize
+from routepulse.workspace import materialize, scratch_table
 
 _LAYER = ("feed_id", "service_date")
 _ROUTE_SHAPE = (*ROUTE, "shape_id")
@@ -34,13 +34,16 @@ def utm_zones(segments: DataFrame) -> DataFrame:
 
 def _with_zone(segments: DataFrame) -> DataFrame:
     segments = materialize(segments)
-    return segments.join(utm_zones(segments).select(*_LAYER, "epsg"), list(_LAYER), "left")
+    zones = scratch_table(utm_zones(segments).select(*_LAYER, "epsg"))
+    return segments.join(zones, list(_LAYER), "left")
 
 
 def to_utm(segments: DataFrame) -> DataFrame:
     """One row per point of each segment: `point_no`, `easting` and `northing` in its layer's zone."""
-    points = f"posexplode({project_line('geometry', 'epsg')}) AS (point_no, grid)"
-    return _with_zone(segments).selectExpr("*", points).select("*", "grid.*").drop("grid")
+    points = _with_zone(segments).selectExpr("*", "posexplode(geometry) AS (point_no, v)")
+    for step in projection_steps("epsg"):
+        points = derive(points, v=step)
+    return points.select("*", "v.*").drop("v")
 
 
 def with_length(segments: DataFrame) -> DataFrame:

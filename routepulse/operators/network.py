@@ -21,13 +21,13 @@ from routepulse.operators.relational import summarize
 from routepulse.operators.stop_frequency import max_stop_trips, stop_frequency
 from routepulse.operators.stops import STOP, at_known_stops
 from routepulse.operators.trips import TRIP, active_trips
-from routepulse.workspace import materialize
+from routepulse.workspace import materialize, scratch_table
 
 
 def busiest_bus_stops(feed: Feed, day: date) -> DataFrame:
     """Origins at the stop of each feed that has the most bus trips."""
     busiest = max_stop_trips(stop_frequency(feed, day))
-    return materialize(busiest.selectExpr("feed_id", "stop_id AS origin_id"))
+    return scratch_table(busiest.selectExpr("feed_id", "stop_id AS origin_id"))
 
 
 def _seeds(origins: DataFrame, label: int) -> DataFrame:

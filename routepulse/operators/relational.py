@@ -11,7 +11,8 @@ from routepulse.functions.expressions import least_row
 
 def summarize(df: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
     """One row per key, with a column for each named SQL aggregate."""
-    return df.groupBy(*keys).agg(*(F.expr(f"{sql} AS `{name}`") for name, sql in aggregates.items()))
+    columns = (F.expr(f"{sql} AS `{name}`") for name, sql in aggregates.items())
+    return df.groupBy(*(F.expr(f"`{key}`") for key in keys)).agg(*columns)
 
 
 def derive(df: DataFrame, **formulas: str) -> DataFrame:

@@ -8,16 +8,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routepulse.functions.planar import line_length, norm, on_globe, point
+from routepulse.functions.expressions import neighbour_pairs
+from routepulse.functions.planar import distance, line_length, on_globe, point
 from routepulse.kernels.thinning import thin_lines
-from routepulse.operators.relational import derive, over, running_sum, summarize
+from routepulse.operators.relational import derive, over, running_sum, stack, summarize
 from routepulse.schemas import LINE
 from routepulse.workspace import shipped
 
 SHAPE = ("feed_id", "shape_id")
 
+# The sequence numbers that one piece of a shape covers.
+PIECE_SPAN = 65_536
+
 _VERTEX = ("seq", "lon", "lat")
-_ALONG_SHAPE = over(SHAPE, _VERTEX)
+_PIECE = (*SHAPE, "piece")
+_PIECE_ORDER = over(SHAPE, ["piece"])
 
 
 def _points(shapes: DataFrame) -> DataFrame:
@@ -52,35 +57,70 @@ def shape_lines(shapes: DataFrame) -> DataFrame:
     )
 
 
-def shape_edges(shapes: DataFrame) -> DataFrame:
+def _pieces(shapes: DataFrame, piece_span: int) -> tuple[DataFrame, DataFrame]:
+    """Shapes as arrays of `vertices`, one per range of sequence numbers, and the pieces' outlines.
+
+    A long shape is spread over many tasks; only its outlines, each with the vertex `before` it,
+    meet in one.
+    """
+    # Joining the two implies this filter. With it in both, they share one scan and shuffle.
+    pieces = summarize(
+        derive(_points(shapes), piece=f"seq DIV {int(piece_span)}").where("piece IS NOT NULL"),
+        _PIECE,
+        vertices="sort_array(collect_set(struct(seq, lon, lat)))",
+    )
+    outlines = pieces.selectExpr(
+        *_PIECE,
+        "vertices[0] AS first",
+        f"lag(element_at(vertices, -1)) {_PIECE_ORDER} AS before",
+        "size(vertices) AS npoints",
+        f"{line_length('vertices')} AS length",
+    )
+    return pieces, outlines
+
+
+def shape_edges(shapes: DataFrame, piece_span: int = PIECE_SPAN) -> DataFrame:
     """The straight edge from each vertex to the next one of its shape."""
-    edges = (
-        _points(shapes)
-        .distinct()
-        .selectExpr(
-            *SHAPE,
-            "lat AS start_lat",
-            "lon AS start_lng",
-            "seq",
-            f"lead(lat) {_ALONG_SHAPE} AS end_lat",
-            f"lead(lon) {_ALONG_SHAPE} AS end_lng",
-        )
+    pieces, outlines = _pieces(shapes, piece_span)
+    inner = pieces.selectExpr(*SHAPE, f"inline({neighbour_pairs('vertices')}) AS (tail, head)")
+    seams = outlines.where("before IS NOT NULL").selectExpr(*SHAPE, "before AS tail", "first AS head")
+    return stack([inner, seams]).selectExpr(
+        *SHAPE,
+        "tail.lat AS start_lat",
+        "tail.lon AS start_lng",
+        "tail.seq",
+        "head.lat AS end_lat",
+        "head.lon AS end_lng",
     )
-    return edges.where("end_lat IS NOT NULL")
 
 
-def shape_vertices(shapes: DataFrame) -> DataFrame:
+def shape_vertices(shapes: DataFrame, piece_span: int = PIECE_SPAN) -> DataFrame:
     """Each vertex of each line with its number and the `fraction` of the line before it."""
-    step = norm(f"lon - lag(lon) {_ALONG_SHAPE}", f"lat - lag(lat) {_ALONG_SHAPE}")
-    steps = derive(
-        _points(shapes).distinct(),
-        vertex_no=f"row_number() {_ALONG_SHAPE} - 1",
-        step=f"coalesce({step}, 0D)",
+    pieces, outlines = _pieces(shapes, piece_span)
+    advance = f"coalesce(lag(length) {_PIECE_ORDER} + {distance('before', 'first')}, 0D)"
+    starts = derive(
+        derive(outlines, advance=advance),
+        first_no=f"{running_sum('npoints', SHAPE, ['piece'])} - npoints",
+        start=running_sum("advance", SHAPE, ["piece"]),
+    ).selectExpr(
+        *_PIECE,
+        "first_no",
+        "start",
+        f"max(start + length) {over(SHAPE)} AS whole",
+        f"sum(npoints) {over(SHAPE)} >= 2 AS is_line",
     )
-    measured = derive(steps, along=running_sum("step", SHAPE, _VERTEX))
-    whole = derive(measured, whole=f"max(along) {over(SHAPE)}", npoints=f"count(*) {over(SHAPE)}")
-    return whole.where("npoints >= 2").selectExpr(
-        *SHAPE, "vertex_no", "lon", "lat", "coalesce(try_divide(along, whole), 0D) AS fraction"
+    vertices = (
+        pieces.join(starts.where("is_line").hint("shuffle_hash"), list(_PIECE))
+        .selectExpr("*", "posexplode(vertices) AS (i, vertex)")
+        .withColumn("previous", F.expr("vertices[greatest(i - 1, 0)]"))
+    )
+    along = f"start + {running_sum(distance('previous', 'vertex'), _PIECE, ['i'])}"
+    return vertices.selectExpr(
+        *SHAPE,
+        "CAST(first_no + i AS INT) AS vertex_no",
+        "vertex.lon",
+        "vertex.lat",
+        f"coalesce(try_divide({along}, whole), 0D) AS fraction",
     )
 
 

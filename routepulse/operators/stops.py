@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from routepulse.functions.planar import on_globe, point
 from routepulse.operators.relational import keep_least, stack
-from routepulse.workspace import materialize
+from routepulse.workspace import scratch_table
 
 STOP = ("feed_id", "stop_id")
 
@@ -48,7 +48,7 @@ def station_roots(stops: DataFrame) -> DataFrame:
     Every pass jumps to the ancestor's ancestor, so a chain of any length n takes log(n) passes.
     Once a pass brings no stop to its root, the remaining ones lie on or lead into rings.
     """
-    climbed = materialize(
+    climbed = scratch_table(
         stop_parents(stops).selectExpr(
             *STOP,
             "coalesce(parent_id, stop_id) AS root_id",
@@ -62,7 +62,7 @@ def station_roots(stops: DataFrame) -> DataFrame:
             "feed_id", "stop_id AS root_id", "struct(root_id, depth, arrived) AS onward"
         )
         settled.append(climbed.where("arrived"))
-        climbed = materialize(
+        climbed = scratch_table(
             climbed.where("NOT arrived")
             .join(onward, ["feed_id", "root_id"])
             .selectExpr(*STOP, "onward.root_id", "depth + onward.depth AS depth", "onward.arrived")

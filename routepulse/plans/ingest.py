@@ -7,7 +7,8 @@ from routepulse.operators.services import parse_service_date
 from routepulse.operators.stop_frequency import stop_frequency
 from routepulse.plans.common import DEFAULT_DATE, job_folder
 from routepulse.schemas import FEED_TABLES
-from routepulse.sources.archives import Deliveries
+from routepulse.sources.archives import BOTH_IDS, EACH_AS_A_FEED, Deliveries
+from routepulse.sources.csv_blocks import column_profile
 from routepulse.sources.folders import read_table, unpack
 from routepulse.sources.tables import load_feed, load_table
 from routepulse.stores.deliveries import DeliveryStore, FeedStore, StopHistory, arrival_batches
@@ -45,7 +46,7 @@ def read_feed_zip(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def read_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed `stop_times` records of every accepted archive."""
     deliveries = Deliveries(_archives(spark, data_dir))
-    return deliveries.table("stop_times", deliveries.accepted)
+    return deliveries.feed(deliveries.accepted, BOTH_IDS).stop_times
 
 
 def read_stops_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -64,7 +65,7 @@ def read_stops_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
 def archive_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns each feed's current archive leaves out, leaves empty or adds."""
     deliveries = Deliveries(_archives(spark, data_dir))
-    return deliveries.column_profile(deliveries.current).drop("delivery_id")
+    return column_profile(deliveries.blocks(deliveries.current), ["feed_id", "table_name"])
 
 
 def feed_store_upsert(
@@ -94,7 +95,7 @@ def edition_frequency_changes(
     """The stops at which an edition gains, loses or changes bus service against the one before."""
     day = parse_service_date(service_date)
     deliveries = Deliveries(_archives(spark, data_dir))
-    frequencies = stop_frequency(deliveries.each_as_feed(deliveries.accepted), day)
+    frequencies = stop_frequency(deliveries.feed(deliveries.accepted, EACH_AS_A_FEED), day)
     return frequency_changes(
         frequencies.withColumnRenamed("feed_id", "delivery_id"),
         number_editions(deliveries.accepted),

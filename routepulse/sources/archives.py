@@ -9,27 +9,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from routepulse.feed import Feed
-from routepulse.functions.expressions import let
 from routepulse.operators.editions import EDITION_ORDER
 from routepulse.operators.relational import derive, summarize
 from routepulse.schemas import FEED_TABLES
 from routepulse.sources.csv_blocks import (
     CsvError,
     block_batches,
-    block_fault,
+    check_blocks,
     cut_blocks,
-    fields,
-    records,
     typed_rows,
 )
-from routepulse.workspace import materialize, shipped, widen
+from routepulse.workspace import scratch_table, shipped, spread, widen
 
 REQUIRED_TABLES = ("stops", "stop_times", "routes", "trips")
 CALENDAR_TABLES = ("calendar", "calendar_dates")
 
+BOTH_IDS = ("delivery_id", "feed_id")
+EACH_AS_A_FEED = ("delivery_id AS feed_id",)
+
 _DELIVERY = ("delivery_id", "feed_id", "published_at")
-_BLOCK = ("table_name", "header", "body", "fault")
-_WHOLE_ARCHIVE = "archive"
+_BLOCK = ("table_name", "header", "body", "damage")
 _TABLE_OF_MEMBER = {f"{name}.txt": name for name in FEED_TABLES}
 
 
@@ -47,7 +46,6 @@ def archives_from_files(spark: SparkSession, paths: str | Sequence[str]) -> Data
 
 def _archive_blocks(content: bytes | None) -> Iterator[tuple]:
     """The blocks of an archive's tables, and a last row that says whether the zip was intact."""
-    fault = None
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             for member in archive.infolist():
@@ -67,8 +65,9 @@ def _archive_blocks(content: bytes | None) -> Iterator[tuple]:
         raise
     except Exception:
         # The bytes are in memory, so whatever the zip and its codecs raise is the archive's fault.
-        fault = "unreadable"
-    yield _WHOLE_ARCHIVE, None, None, fault
+        yield None, None, None, "unreadable"
+    else:
+        yield None, None, None, None
 
 
 def _inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +95,11 @@ class Deliveries:
         inflated = widen(archives.select(*_DELIVERY, "content"), "delivery_id").mapInArrow(
             shipped(_inflate), like.schema
         )
-        self._blocks = materialize(inflated, partition_by=["table_name"])
+        # From here on no task holds a whole archive, however large that is.
+        checked = check_blocks(spread(inflated, "delivery_id", "body"))
+        blocks = derive(checked, fault="IF(body IS NULL, damage, fault)").drop("damage")
+        # Sorted, so that reading one table skips the pages of the others.
+        self._blocks = scratch_table(blocks.sortWithinPartitions("table_name"))
 
     @cached_property
     def ledger(self) -> DataFrame:
@@ -108,8 +111,8 @@ class Deliveries:
         found = summarize(
             self._blocks,
             _DELIVERY,
-            tables=f"sort_array(array_remove(collect_set(table_name), '{_WHOLE_ARCHIVE}'))",
-            faults=f"collect_set(coalesce(fault, {block_fault('table_name', 'header', 'body')}))",
+            tables="sort_array(collect_set(table_name))",
+            faults="collect_set(fault)",
         )
         status = f"""CASE
             WHEN array_contains(faults, 'unreadable') THEN 'unreadable'
@@ -118,7 +121,7 @@ class Deliveries:
             WHEN array_contains(faults, 'bad_csv') THEN 'bad_csv'
             WHEN array_contains(faults, 'bad_value') THEN 'bad_value'
             ELSE 'ok' END"""
-        return materialize(found.selectExpr(*_DELIVERY, "tables", f"{status} AS status"))
+        return scratch_table(found.selectExpr(*_DELIVERY, "tables", f"{status} AS status"))
 
     @cached_property
     def accepted(self) -> DataFrame:
@@ -129,7 +132,7 @@ class Deliveries:
     def current(self) -> DataFrame:
         """The ids and stamp of each feed's highest edition."""
         latest = summarize(self.accepted, ["feed_id"], latest=f"max({EDITION_ORDER})")
-        return latest.select("latest.delivery_id", "feed_id", "latest.published_at")
+        return latest.selectExpr("latest.delivery_id", "feed_id", "latest.published_at")
 
     def rejected(self) -> DataFrame:
         """The ids and status of each delivery that is not `ok`."""
@@ -139,46 +142,22 @@ class Deliveries:
         """The rejected deliveries as they came, with their status."""
         return self._archives.join(self.rejected().drop("feed_id"), "delivery_id")
 
-    def _blocks_of(self, chosen: DataFrame) -> DataFrame:
+    def blocks(self, chosen: DataFrame) -> DataFrame:
+        """The checked blocks of the chosen accepted deliveries."""
         return self._blocks.join(chosen, "delivery_id", "semi")
 
-    def table(self, name: str, chosen: DataFrame) -> DataFrame:
-        """One table's typed records in the chosen accepted deliveries, led by their ids."""
-        blocks = self._blocks_of(chosen).where(f"table_name = '{name}'")
-        return typed_rows(blocks, name, keep=["delivery_id", "feed_id"])
-
-    def feed(self, chosen: DataFrame) -> Feed:
-        """The timetables of the chosen deliveries, which must be at most one per feed."""
-        return Feed(lambda name: self.table(name, chosen).drop("delivery_id"))
-
-    def each_as_feed(self, chosen: DataFrame) -> Feed:
-        """The chosen deliveries as feeds of their own: `feed_id` holds the `delivery_id`."""
-        return Feed(
-            lambda name: self.table(name, chosen).selectExpr(
-                "delivery_id AS feed_id", *FEED_TABLES[name]
-            )
-        )
+    def feed(self, chosen: DataFrame, ids: Sequence[str] = ("feed_id",)) -> Feed:
+        """The typed tables of the chosen accepted deliveries, each row led by `ids`.
 
-    def column_profile(self, chosen: DataFrame) -> DataFrame:
-        """For each declared or delivered column of each file: its records, and how many fill it."""
-        declared = ", ".join(f"'{name}', {_names(list(cols))}" for name, cols in FEED_TABLES.items())
-        filled = let(
-            "place",
-            "CAST(array_position(names, name) - 1 AS INT)",
-            "size(filter(rows, row -> get(row, place) <> ''))",
-        )
-        column = f"""named_struct('column_name', name,
-            'declared', array_contains(wanted, name), 'in_header', array_contains(names, name),
-            'nrows', size(rows), 'nfilled', {filled})"""
-        columns = let(
-            "rows", records("body"), f"transform(array_union(wanted, names), name -> {column})"
-        )
-        blocks = derive(
-            self._blocks_of(chosen), names=fields("header"), wanted=f"map({declared})[table_name]"
-        )
-        return summarize(
-            blocks.selectExpr("delivery_id", "feed_id", "table_name", f"inline({columns})"),
-            ["delivery_id", "feed_id", "table_name", "column_name", "declared", "in_header"],
-            nrows="sum(nrows)",
-            nfilled="sum(nfilled)",
-        )
+        To analyse several editions of a feed side by side, pass `EACH_AS_A_FEED`.
+        """
+        blocks = self.blocks(chosen)
+        return Feed(lambda name: typed_rows(blocks.where(f"table_name = '{name}'"), name, ids))
+
+
+def read_feed_zips(spark: SparkSession, paths: str | Sequence[str]) -> Feed:
+    """The timetables in some zip files. Raises ValueError if one is rejected; see `Deliveries`."""
+    deliveries = Deliveries(archives_from_files(spark, paths))
+    if rejected := deliveries.rejected().first():
+        raise ValueError(f"The archive of feed {rejected.feed_id!r} is rejected: {rejected.status}")
+    return deliveries.feed(deliveries.current)

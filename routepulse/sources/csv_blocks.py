@@ -15,9 +15,9 @@ from typing import BinaryIO
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from routepulse.functions.clock import is_malformed
+from routepulse.functions.clock import CLOCK_PATTERN
 from routepulse.functions.expressions import let
-from routepulse.operators.relational import derive
+from routepulse.operators.relational import derive, summarize
 from routepulse.schemas import FEED_TABLES
 
 # Small enough for the 4096 rows of a Parquet reading batch to fit in memory.
@@ -31,6 +31,25 @@ _HEADER = re.compile(rf"(?:\r?\n)*+({_RECORD})\r?\n")
 
 _RUNAWAY_QUOTE_CHARS = 128 * 1024 * 1024
 _BLOCKS_PER_BATCH = 256
+
+
+def _numbers_below(limit: int) -> str:
+    """A pattern for the unsigned numbers below `limit`."""
+    digits = str(limit)
+    as_long = (
+        f"{digits[:i]}[0-{int(digit) - 1}][0-9]{{{len(digits) - i - 1}}}"
+        for i, digit in enumerate(digits)
+        if digit != "0"
+    )
+    return f"0*(?:[0-9]{{1,{len(digits) - 1}}}|{'|'.join(as_long)})"
+
+
+_FORM_OF_TYPE = {
+    "bigint": f"[+-]?{_numbers_below(2**63)}|-0*{2**63}",
+    "double": r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?",
+    "boolean": "[01]",
+}
+_CLOCK_FORM = f" *+(?:{CLOCK_PATTERN} *+)?"
 _CLOCK_COLUMNS = ("arrival_time", "departure_time")
 
 
@@ -75,59 +94,78 @@ def block_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.Recor
         yield pa.record_batch([list(column) for column in zip(*batch)], schema=schema)
 
 
-def fields(record: str) -> str:
-    """SQL for the unquoted fields of one record."""
+def _fields(record: str) -> str:
     unquoted = """IF(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
     return rf"""IF(contains({record}, '"'),
         transform(regexp_extract_all(concat({record}, ','), r'\G({_FIELD}),'), f -> {unquoted}),
         split({record}, ','))"""
 
 
-def records(body: str) -> str:
-    """SQL for the records of a block, each an array of fields. Empty lines are no records."""
+def _records(body: str) -> str:
     lines = rf"""IF(contains({body}, '"'),
         regexp_extract_all({body}, r'\G({_RECORD})\r?\n'),
         split(replace({body}, '\r\n', '\n'), '\n'))"""
-    return f"transform(array_remove({lines}, ''), record -> {fields('record')})"
+    return f"transform(array_remove({lines}, ''), record -> {_fields('record')})"
 
 
-def block_fault(table_name: str, header: str, body: str) -> str:
-    """SQL for what is wrong with a block: `bad_csv`, else `bad_value`, else null."""
-    kinds = ", ".join(
-        f"'{table}.{column}', '{'clock' if column in _CLOCK_COLUMNS else kind}'"
+def _declared_columns() -> str:
+    lists = (f"'{table}', '{' '.join(columns)}'" for table, columns in FEED_TABLES.items())
+    return f"split(map({', '.join(lists)})[table_name], ' ')"
+
+
+def check_blocks(blocks: DataFrame) -> DataFrame:
+    """Bind blocks with `table_name`, `header` and `body` to their table, and look for a `fault`.
+
+    Adds the header's `names` and the `places` of the declared columns among them, by exact name
+    and first match. The fault is `bad_csv`, else `bad_value`, else null. It is found by one pattern
+    that the header implies for all records, so no field is cut out for it.
+    """
+    forms = ", ".join(
+        f"""'{table}.{column}', r'(?:"(?:{form})?"|(?:{form})?)'"""
         for table, columns in FEED_TABLES.items()
         for column, kind in columns.items()
-        if kind != "string" or column in _CLOCK_COLUMNS
+        if (form := _CLOCK_FORM if column in _CLOCK_COLUMNS else _FORM_OF_TYPE.get(kind))
     )
-    rules = f"""filter(
-        transform(names, (name, i) ->
-            named_struct('place', i, 'kind', map({kinds})[concat({table_name}, '.', name)])),
-        rule -> rule.kind IS NOT NULL AND array_position(names, names[rule.place]) = rule.place + 1)"""
-    value = "row[rule.place]"
-    breaks = rf"""{value} <> '' AND CASE rule.kind
-        WHEN 'clock' THEN {is_malformed(value)}
-        WHEN 'bigint' THEN {value} NOT RLIKE r'^[+-]?[0-9]+\z' OR try_cast({value} AS BIGINT) IS NULL
-        WHEN 'double' THEN {value} NOT RLIKE r'^[+-]?([0-9]++\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z'
-        ELSE {value} NOT IN ('0', '1') END"""
-    verdict = f"""CASE
-        WHEN exists(rows, row -> size(row) <> size(names)) THEN 'bad_csv'
-        WHEN exists({rules}, rule -> exists(rows, row -> {breaks})) THEN 'bad_value' END"""
-    return let("names", fields(header), let("rows", records(body), verdict))
-
-
-def typed_rows(blocks: DataFrame, table: str, keep: Sequence[str]) -> DataFrame:
-    """The records of one table's blocks, with the `keep` columns and the declared ones.
-
-    Columns bind by exact header name, first match. Absent columns and empty fields are null.
+
+    def all_match(field_pattern: str) -> str:
+        record = f"array_join(transform(names, (name, i) -> {field_pattern}), ',')"
+        return rf"body RLIKE concat(r'\A(?:\r?\n|', {record}, r'\r?\n)*+\z')"
+
+    any_text = f"r'{_FIELD}'"
+    bound = "IF(array_contains(places, i), concat(table_name, '.', name), NULL)"
+    places = f"transform({_declared_columns()}, name -> INT(array_position(names, name)) - 1)"
+    fault = f"""CASE WHEN {all_match(f"coalesce(map({forms})[{bound}], {any_text})")} THEN NULL
+        WHEN {all_match(any_text)} THEN 'bad_value' ELSE 'bad_csv' END"""
+    named = derive(blocks, names=_fields("header")).drop("header")
+    return derive(derive(named, places=places), fault=fault)
+
+
+def typed_rows(checked: DataFrame, table: str, keep: Sequence[str]) -> DataFrame:
+    """The records of one table's sound blocks: the `keep` expressions, then the declared columns.
+
+    Absent columns and empty fields are null.
     """
-    columns = FEED_TABLES[table]
-    places = ", ".join(f"array_position(names, '{column}') - 1" for column in columns)
-    located = derive(
-        blocks, places=f"CAST({let('names', fields('header'), f'array({places})')} AS ARRAY<INT>)"
-    )
-    rows = located.selectExpr(*keep, "places", f"explode({records('body')}) AS row")
     values = (
-        f"CAST(nullif(get(row, places[{i}]), '') AS {kind}) AS `{column}`"
-        for i, (column, kind) in enumerate(columns.items())
+        f"CASE WHEN get(row, places[{i}]) <> '' THEN CAST(row[places[{i}]] AS {kind}) END AS `{name}`"
+        for i, (name, kind) in enumerate(FEED_TABLES[table].items())
+    )
+    return derive(checked, row=f"explode({_records('body')})").selectExpr(*keep, *values)
+
+
+def column_profile(checked: DataFrame, file: Sequence[str]) -> DataFrame:
+    """For each declared or present column of each `file`: its records, and how many fill it."""
+    filled = let(
+        "place",
+        "INT(array_position(names, name)) - 1",
+        "size(filter(rows, row -> get(row, place) <> ''))",
+    )
+    column = f"""named_struct('column_name', name,
+        'declared', array_contains(wanted, name), 'in_header', array_contains(names, name),
+        'nrows', size(rows), 'nfilled', {filled})"""
+    columns = let("rows", _records("body"), f"transform(array_union(wanted, names), name -> {column})")
+    return summarize(
+        derive(checked, wanted=_declared_columns()).selectExpr(*file, f"inline({columns})"),
+        [*file, "column_name", "declared", "in_header"],
+        nrows="sum(nrows)",
+        nfilled="sum(nfilled)",
     )
-    return rows.selectExpr(*keep, *values)

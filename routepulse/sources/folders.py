@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routepulse.feed import Feed
 from routepulse.files import Folders, safe_name, task_filesystem
-from routepulse.functions.expressions import let
 from routepulse.operators.relational import derive
 from routepulse.sources.csv_blocks import (
     CsvError,
     block_batches,
-    block_fault,
+    check_blocks,
     cut_blocks,
     typed_rows,
 )
@@ -74,13 +73,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     blocks = listing.select("path").mapInArrow(
         shipped(_read_files), ", ".join(f"{column} string" for column in _BLOCK)
     )
-    fault = block_fault(repr(name), "header", "body")
-    checked = derive(
-        spread(blocks, "path", "body"),
-        feed_id="split_part(path, '/', -2)",
-        body=let("fault", fault, "IF(fault IS NULL, body, raise_error(fault || ' in ' || path))"),
+    named = derive(blocks, feed_id="split_part(path, '/', -2)", table_name=repr(name))
+    sound = derive(
+        check_blocks(spread(named, "path", "body")),
+        body="IF(fault IS NULL, body, raise_error(concat(fault, ' in ', path)))",
     )
-    return typed_rows(checked, name, keep=["feed_id"])
+    return typed_rows(sound, name, keep=["feed_id"])
 
 
 def read_feed_folders(spark: SparkSession, folder: str) -> Feed:

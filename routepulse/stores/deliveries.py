@@ -23,10 +23,10 @@ from routepulse.operators.relational import derive, stack, summarize
 from routepulse.operators.stop_frequency import stop_frequency
 from routepulse.operators.stops import stop_points
 from routepulse.schemas import FEED_TABLES, POINT, STORED_TABLES
-from routepulse.sources.archives import Deliveries
+from routepulse.sources.archives import BOTH_IDS, EACH_AS_A_FEED, Deliveries
 from routepulse.stores.tables import FeedTables
 from routepulse.stores.versions import VersionedFolder
-from routepulse.workspace import materialize
+from routepulse.workspace import scratch_table
 
 _EDITION = {"delivery_id": "bigint", "published_at": "timestamp"}
 
@@ -44,7 +44,7 @@ def _newer_editions(deliveries: Deliveries, stored: DataFrame) -> DataFrame:
     """Each feed's highest delivered edition, unless the stored one is at least as high."""
     held = stored.selectExpr("feed_id", f"{EDITION_ORDER} AS held")
     offered = deliveries.current.join(held, "feed_id", "left")
-    return materialize(offered.where(f"held IS NULL OR {EDITION_ORDER} > held").drop("held"))
+    return scratch_table(offered.where(f"held IS NULL OR {EDITION_ORDER} > held").drop("held"))
 
 
 class DeliveryStore:
@@ -57,7 +57,7 @@ class DeliveryStore:
         deliveries = Deliveries(archives.join(self.ledger(), "delivery_id", "anti"))
         if deliveries.ledger.isEmpty():
             return
-        tables = {name: deliveries.table(name, deliveries.accepted) for name in FEED_TABLES}
+        tables = deliveries.feed(deliveries.accepted, BOTH_IDS).tables()
         with self._folder.publish() as version:
             version.write(ledger=deliveries.ledger, quarantine=deliveries.quarantine(), **tables)
 
@@ -109,7 +109,7 @@ class FeedStore:
     def start_with(self, feed: Feed) -> None:
         """Fill a new store with rows that are older than any delivery. A used store is left as is."""
         if self._tables.is_empty():
-            tables = {name: feed.table(name) for name in FEED_TABLES}
+            tables = feed.tables()
             feeds = stack(table.select("feed_id") for table in tables.values()).distinct()
             no_edition = {name: f"CAST(NULL AS {kind})" for name, kind in _EDITION.items()}
             self._tables.replace(derive(feeds, **no_edition), **tables)
@@ -118,8 +118,7 @@ class FeedStore:
         deliveries = Deliveries(archives)
         newer = _newer_editions(deliveries, self._tables.feeds())
         if not newer.isEmpty():
-            feed = deliveries.feed(newer)
-            self._tables.replace(newer, **{name: feed.table(name) for name in FEED_TABLES})
+            self._tables.replace(newer, **deliveries.feed(newer).tables())
 
     def feed(self) -> Feed:
         return Feed(self._tables.read)
@@ -198,8 +197,8 @@ class StopHistory:
         if fresh.isEmpty():
             return
         earlier = known.join(fresh, "feed_id", "semi")
-        editions = materialize(number_editions(stack([fresh, earlier.drop("edition")])))
-        delivered = stop_points(deliveries.each_as_feed(fresh).stops).selectExpr(
+        editions = scratch_table(number_editions(stack([fresh, earlier.drop("edition")])))
+        delivered = stop_points(deliveries.feed(fresh, EACH_AS_A_FEED).stops).selectExpr(
             "feed_id AS delivery_id", *STOP_STATE
         )
         stops = stack([delivered, unfold_history(self.read(), earlier)])

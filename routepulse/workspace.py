@@ -28,13 +28,13 @@ def shared_folder(spark: SparkSession) -> str:
     """
     with _SETUP:
         context = spark.sparkContext
-        folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-        if folder:
-            return folder.rstrip("/")
-        if not context.master.startswith("local"):
+        in_use = context.getCheckpointDir()
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
+        if not folder and not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="routepulse-"))
-        return context.getCheckpointDir()
+        if not in_use:
+            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="routepulse-"))
+        return (folder or context.getCheckpointDir()).rstrip("/")
 
 
 def fresh_output(spark: SparkSession, purpose: str) -> str:
@@ -46,10 +46,16 @@ def _scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/{_RUN_FOLDER}/scratch"
 
 
-def materialize(df: DataFrame, partition_by: Iterable[str] = ()) -> DataFrame:
-    """Compute `df` once into a scratch table in the shared folder, and return that table.
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once, for several uses. Its rows then outlive the loss of any executor."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
 
-    The rows outlive any executor, the lineage ends here, and later joins see their true size.
+
+def scratch_table(df: DataFrame, partition_by: Iterable[str] = ()) -> DataFrame:
+    """Like `materialize`, but as Parquet: dearer to write, yet Spark then knows its true size.
+
+    So a table that turns out small is broadcast before the other side of a join is shuffled.
     """
     spark = df.sparkSession
     path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"

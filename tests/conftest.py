@@ -1,10 +1,11 @@
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
+from routepulse.schemas import STORED_TABLES
 from routepulse.session import session_builder
-
-pytest.register_assert_rewrite("tests.helpers")
+from tests import samples
 
 
 @pytest.fixture(scope="session")
@@ -25,10 +26,22 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data():
+    """The stored tables at a size where statistics mean something."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
 @pytest.fixture(scope="session")
-def data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def odd_data(tmp_path_factory):
+    """The smallest stored tables, together with the messy feeds."""
+    stored, messy = f"{os.environ['TEST_DATA_DIR']}/sf0.001", samples.messy_tables(seed=1)
+    tables = {
+        name: pq.read_table(f"{stored}/{name}.parquet").to_pylist() + messy.get(name, [])
+        for name in STORED_TABLES
+    }
+    return samples.save(tmp_path_factory.mktemp("odd"), tables)
+
+
+@pytest.fixture(scope="session")
+def town(spark):
+    return samples.town_feed(spark)
