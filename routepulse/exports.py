@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routepulse.feed import Feed
 from routepulse.operators import layouts
+from routepulse.operators.calls import with_estimated_times
 from routepulse.operators.lengths import with_length
 from routepulse.operators.relational import stack, summarize
 from routepulse.operators.segment_frequency import segment_frequency
 from routepulse.operators.segments import route_segments, segment_labels
 from routepulse.operators.services import Dates, parse_service_date
 from routepulse.operators.stop_frequency import stop_frequency
-from routepulse.operators.trips import ALL_MODES
+from routepulse.operators.trips import ALL_MODES, BUS, TRIP, active_trips
 from routepulse.operators.windows import WHOLE_DAY, Cutoffs
 from routepulse.schemas import POINT
 from routepulse.sources.archives import Deliveries, archives_from_files
@@ -36,8 +37,15 @@ def bus_stop_layer(feed: Feed, dates: Dates, windows: Cutoffs = WHOLE_DAY) -> Da
     return layouts.layer_columns(stop_frequency(feed, dates, windows), layouts.BUS_STOP_LAYER)
 
 
+def filled_stop_layer(feed: Feed, day: date, windows: Cutoffs = WHOLE_DAY) -> DataFrame:
+    """The bus stop layer with untimed calls counted at their estimated times."""
+    buses = active_trips(feed, day, BUS).select(*TRIP)
+    filled = feed.replacing(stop_times=with_estimated_times(feed.stop_times, buses))
+    return bus_stop_layer(filled, day, windows)
+
+
 def all_stop_layer(feed: Feed, dates: Dates, windows: Cutoffs = WHOLE_DAY) -> DataFrame:
-    """The same over all modes of transport."""
+    """Lines, trips, headway and vehicles per hour at every stop, over all modes of transport."""
     frequencies = stop_frequency(feed, dates, windows, ALL_MODES)
     return layouts.layer_columns(frequencies, layouts.ALL_STOP_LAYER)
 
@@ -49,7 +57,7 @@ def segment_layer(feed: Feed, dates: Dates, in_order: bool = False) -> DataFrame
 
 
 def segment_length_layer(feed: Feed, dates: Dates) -> DataFrame:
-    """The same with each line's length in metres."""
+    """The stop-to-stop lines with their length in metres."""
     measured = with_length(route_segments(feed, dates))
     return layouts.layer_columns(segment_labels(measured), layouts.SEGMENT_LENGTH_LAYER)
 

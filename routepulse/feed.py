@@ -37,11 +37,13 @@ class Feed:
         """All eight tables by name."""
         return {name: self.table(name) for name in FEED_TABLES}
 
+    def replacing(self, **tables: DataFrame) -> Feed:
+        """This feed with some of its tables exchanged."""
+        if unknown := sorted(tables.keys() - FEED_TABLES.keys()):
+            raise ValueError(f"Not timetable tables: {', '.join(unknown)}")
+        return Feed(lambda name: tables[name] if name in tables else self.table(name))
+
     @classmethod
     def of(cls, spark: SparkSession, **tables: DataFrame) -> Feed:
         """A feed made of the given DataFrames. Tables that are left out are empty."""
-        if unknown := sorted(tables.keys() - FEED_TABLES.keys()):
-            raise ValueError(f"Not timetable tables: {', '.join(unknown)}")
-        return cls(
-            lambda name: tables[name] if name in tables else empty_table(spark, STORED_TABLES[name])
-        )
+        return cls(lambda name: empty_table(spark, STORED_TABLES[name])).replacing(**tables)

@@ -14,6 +14,12 @@ def clock_seconds(text: str) -> str:
         + CAST(substring_index({text}, ':', -1) AS BIGINT) END"""
 
 
+def clock_text(seconds: str) -> str:
+    """Seconds as `H:MM:SS`."""
+    parts = f"{seconds} DIV {HOUR_S}, {seconds} DIV 60 % 60, {seconds} % 60"
+    return f"format_string('%d:%02d:%02d', {parts})"
+
+
 def is_malformed(text: str) -> str:
     """Whether a text is neither a clock time nor blank. Never null."""
     return rf"coalesce({text} NOT RLIKE r'^ *+(?:{CLOCK_PATTERN} *)?\z', false)"

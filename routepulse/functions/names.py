@@ -24,6 +24,11 @@ def name_key(name: str) -> str:
     return f"array_join(sort_array(array_distinct({words})), ' ')"
 
 
+def word_stems(key: str) -> str:
+    """The distinct first letters, up to three, of the words of a name key."""
+    return f"array_distinct(transform(split({key}, ' '), word -> left(word, 3)))"
+
+
 def name_similarity(a: str, b: str) -> str:
     """How alike two non-empty name keys are, from 0 to 1.
 

@@ -6,7 +6,7 @@ by trip, so that it can reuse the partitioning of that join.
 
 from pyspark.sql import DataFrame
 
-from routepulse.functions.clock import clock_seconds, is_malformed
+from routepulse.functions.clock import clock_seconds, clock_text, is_malformed
 from routepulse.operators.relational import derive, over
 from routepulse.operators.trips import TRIP
 
@@ -49,18 +49,19 @@ def stop_events(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     return trip_calls(stop_times, trips).distinct()
 
 
-def _numbered(calls: DataFrame) -> DataFrame:
-    return derive(calls.where("stop_sequence IS NOT NULL"), call_no=f"row_number() {_ALONG_TRIP}")
+def _numbered_calls(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
+    calls = stop_events(stop_times.where("stop_sequence IS NOT NULL"), trips)
+    return derive(calls, call_no=f"row_number() {_ALONG_TRIP}")
 
 
-def hops_of_calls(calls: DataFrame, keep_last: bool = False) -> DataFrame:
+def trip_hops(stop_times: DataFrame, trips: DataFrame, keep_last: bool = False) -> DataFrame:
     """Each call paired with its trip's next call, with the running time `run_s` between them.
 
     Calls without a sequence number are skipped. With `keep_last`, a trip's last call also gives a
     row, which has no end.
     """
-    hops = _numbered(calls).selectExpr(
-        *(column for column in calls.columns if column not in CALL_ORDER),
+    hops = _numbered_calls(stop_times, trips).selectExpr(
+        *trips.columns,
         "call_no AS hop_no",
         "stop_sequence",
         "stop_id AS start_stop_id",
@@ -72,11 +73,6 @@ def hops_of_calls(calls: DataFrame, keep_last: bool = False) -> DataFrame:
     return hops if keep_last else hops.where("end_stop_id IS NOT NULL")
 
 
-def trip_hops(stop_times: DataFrame, trips: DataFrame, keep_last: bool = False) -> DataFrame:
-    """The hops of the given trips, beside the columns of `trips`."""
-    return hops_of_calls(stop_events(stop_times, trips), keep_last)
-
-
 def fill_blank_times(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     """An `estimated_s` for each untimed call, spaced evenly between the timed calls around it.
 
@@ -84,7 +80,7 @@ def fill_blank_times(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     """
     timed = "IF(departure_s IS NULL, NULL, struct(call_no, departure_s))"
     framed = derive(
-        _numbered(stop_events(stop_times, trips)),
+        _numbered_calls(stop_times, trips),
         earlier=f"last({timed}) IGNORE NULLS {over(TRIP, CALL_ORDER, 'ROWS UNBOUNDED PRECEDING')}",
         later=f"lead({timed}) IGNORE NULLS {_ALONG_TRIP}",
     )
@@ -97,3 +93,12 @@ def fill_blank_times(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
         "stop_id",
         f"IF({elapsed} >= 0, earlier.departure_s + {part}, NULL) AS estimated_s",
     )
+
+
+def with_estimated_times(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
+    """`stop_times` plus a timed row for each untimed call that `fill_blank_times` can estimate."""
+    estimates = fill_blank_times(stop_times, trips).where("estimated_s IS NOT NULL")
+    timed = estimates.selectExpr(
+        *TRIP, "stop_sequence", "stop_id", f"{clock_text('estimated_s')} AS departure_time"
+    )
+    return stop_times.unionByName(timed, allowMissingColumns=True)

@@ -121,13 +121,21 @@ def _cut_at_junctions(paths: DataFrame, tolerance_m: float) -> DataFrame:
 
 def _parallel_pieces(pieces: DataFrame, tolerance_m: float) -> DataFrame:
     """Links `a`-`b` between pieces that start, end and stay within the tolerance of each other."""
-    ends = pieces.selectExpr("piece", "geometry[0]", "element_at(geometry, -1)")
+    # Pieces meet by their middles: at a hub very many share one end, but few share both.
+    middle = point("(head.lon + tail.lon) / 2", "(head.lat + tail.lat) / 2")
+    ends = derive(
+        pieces.selectExpr("piece", "geometry[0] AS tail", "element_at(geometry, -1) AS head"),
+        middle=middle,
+        span_m=great_circle_m("tail", "head"),
+    )
     pairs = within_distance(
-        ends.toDF("a", "point", "end_a"), ends.toDF("b", "other", "end_b"), tolerance_m
+        ends.toDF("a", "tail_a", "head_a", "point", "span_a"),
+        ends.toDF("b", "tail_b", "head_b", "other", "span_b"),
+        tolerance_m,
     )
     # Half the span keeps short pieces that follow each other from passing for parallel ones.
-    spans = f"{great_circle_m('point', 'end_a')} / 2, {great_circle_m('other', 'end_b')} / 2"
-    apart = f"greatest(distance_m, {great_circle_m('end_a', 'end_b')})"
+    spans = "span_a / 2, span_b / 2"
+    apart = f"greatest({great_circle_m('tail_a', 'tail_b')}, {great_circle_m('head_a', 'head_b')})"
     lines = (
         pairs.where(f"a < b AND {apart} <= least({tolerance_m}D, {spans})")
         .join(pieces.toDF("a", "line_a"), "a")

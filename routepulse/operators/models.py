@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routepulse.feed import Feed
-from routepulse.functions.clock import hour_of_day
 from routepulse.functions.expressions import array_total, let
 from routepulse.functions.sphere import great_circle_m, is_placed
-from routepulse.operators.calls import hops_of_calls, stop_events
-from routepulse.operators.relational import derive, join_null_safe, over, summarize
+from routepulse.operators.calls import trip_hops
+from routepulse.operators.relational import derive, join_null_safe, summarize
 from routepulse.operators.segments import ENDS
 from routepulse.operators.stops import STOP, stop_points
 from routepulse.operators.trips import TRIP, active_trips
@@ -23,12 +22,11 @@ from routepulse.workspace import concurrently, materialize
 HELD_OUT = "crc32(trip_id) % 5 = 0"
 
 # The groups whose median running time is tried in turn, and the hops each needs to be trusted.
-_RUN_TIME_LEVELS = (
-    (("start", "end", "route_type", "hour"), 3),
-    (("start", "end", "route_type"), 1),
-    (("distance_band", "route_type"), 3),
-    (("distance_band",), 1),
-)
+_RUN_TIME_LEVELS = {
+    "same_link": (("origin", "target", "route_type"), 1),
+    "same_mode": (("distance_band", "route_type"), 3),
+    "same_distance": (("distance_band",), 1),
+}
 _BANDS_PER_DOUBLING = 3
 
 
@@ -59,48 +57,41 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 5, restarts: int = 4)
     return stops.join(measured, "shares").select(*STOP, "cluster", "distance")
 
 
-def _labelled_hops(feed: Feed, day: date) -> DataFrame:
-    calls = stop_events(feed.stop_times, active_trips(feed, day).select(*TRIP, "route_type"))
-    calls = derive(calls, hour=hour_of_day(f"min(departure_s) {over(TRIP)}"))
-    hops = hops_of_calls(calls).where("start_stop_id <> end_stop_id")
-    return hops.selectExpr(
-        *TRIP,
-        "hop_no",
-        *ENDS,
-        "route_type",
-        "hour",
-        f"{HELD_OUT} AS held_out",
-        "IF(run_s >= 0, run_s, NULL) AS actual_s",
-    )
-
-
 def predict_run_times(feed: Feed, day: date) -> DataFrame:
     """A `predicted_s` for every hop between two placed stops, timed or not.
 
     The prediction is the median of the most specific group of training hops that is large enough,
-    from the same two positions, mode and starting hour of the trip down to all hops. Medians
-    minimise the absolute error and shrug off the odd wrong time.
+    from the same two positions and mode down to all hops. Medians minimise the absolute error and
+    shrug off the odd wrong time. They are taken from a histogram of each link's running times.
     """
-    hops = materialize(_labelled_hops(feed, day))
-    situation = ["feed_id", *ENDS, "route_type", "hour"]
-    samples = summarize(
-        derive(hops, run_s="IF(held_out, NULL, actual_s)"), [*situation, "run_s"], nhops="count(*)"
+    link = ["feed_id", *ENDS, "route_type"]
+    hops = trip_hops(feed.stop_times, active_trips(feed, day).select(*TRIP, "route_type"))
+    labelled = derive(hops, held_out=HELD_OUT, actual_s="IF(run_s >= 0, run_s, NULL)")
+    hops = materialize(
+        labelled.where("start_stop_id <> end_stop_id").select(
+            *link, "trip_id", "hop_no", "held_out", "actual_s"
+        )
+    )
+
+    histogram = summarize(
+        derive(hops, run_s="IF(held_out, NULL, actual_s)"), [*link, "run_s"], nhops="count(*)"
     )
     points = stop_points(feed.stops).where(is_placed("geometry")).select(*STOP, "geometry")
-    for stop, position in zip(ENDS, ("start", "end")):
-        samples = samples.join(points.toDF("feed_id", stop, position), ["feed_id", stop])
-    band = f"floor({_BANDS_PER_DOUBLING} * log2(1 + {great_circle_m('start', '`end`')}))"
-    samples = materialize(derive(samples, distance_band=band))
+    for stop, position in zip(ENDS, ("origin", "target")):
+        histogram = histogram.join(points.toDF("feed_id", stop, position), ["feed_id", stop])
+    band = f"floor({_BANDS_PER_DOUBLING} * log2(1 + {great_circle_m('origin', 'target')}))"
+    histogram = materialize(derive(histogram, distance_band=band))
 
-    training = samples.where("run_s IS NOT NULL")
+    training = histogram.where("run_s IS NOT NULL")
     median = "percentile(run_s, 0.5, nhops)"
-    known = samples.drop("run_s", "nhops").distinct()
-    for level, (keys, needed) in enumerate(_RUN_TIME_LEVELS):
-        trusted = {f"median_{level}": f"IF(sum(nhops) >= {needed}, {median}, NULL)"}
-        known = known.join(summarize(training, keys, **trusted), list(keys), "left")
+    links = histogram.drop("run_s", "nhops").distinct()
+    for level, (keys, needed) in _RUN_TIME_LEVELS.items():
+        trusted = {level: f"IF(sum(nhops) >= {needed}, {median}, NULL)"}
+        links = links.join(summarize(training, keys, **trusted), list(keys), "left")
     overall = training.selectExpr(f"coalesce({median}, 0D)").first()[0]
-    medians = ", ".join(f"median_{level}" for level in range(len(_RUN_TIME_LEVELS)))
-    predictions = known.selectExpr(*situation, f"coalesce({medians}, {overall}D) AS predicted_s")
-    return join_null_safe(hops, predictions, ["feed_id", *ENDS], ["route_type", "hour"]).select(
+    predictions = links.selectExpr(
+        *link, f"coalesce({', '.join(_RUN_TIME_LEVELS)}, {overall}D) AS predicted_s"
+    )
+    return join_null_safe(hops, predictions, ["feed_id", *ENDS], ["route_type"]).select(
         *TRIP, "hop_no", "held_out", "actual_s", "predicted_s"
     )

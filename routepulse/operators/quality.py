@@ -1,10 +1,15 @@
 """Checks of the keys, links and times that the analyses rely on."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from routepulse.feed import Feed
-from routepulse.operators.calls import with_seconds
-from routepulse.operators.relational import derive, stack, summarize
+from routepulse.functions.clock import DAY_S
+from routepulse.operators.calls import stop_events, with_seconds
+from routepulse.operators.relational import derive, over, stack, summarize
+from routepulse.operators.stops import STOP
+from routepulse.operators.trips import BUS, TRIP, RouteTypes, active_trips
 from routepulse.schemas import FEED_TABLES
 
 # The intended key of each table within a feed.
@@ -76,15 +81,15 @@ def dangling_ids(feed: Feed) -> DataFrame:
     return ids.where("dangles").drop("dangles")
 
 
-def judge_stop_times(feed: Feed) -> DataFrame:
-    """Every row of `stop_times` with the first `reason` to distrust it, or null if it is sound."""
+def _flag_known(rows: DataFrame, table: DataFrame, column: str, flag: str) -> DataFrame:
+    ids = derive(table.select("feed_id", column).distinct(), **{flag: "true"})
+    return rows.join(ids, ["feed_id", column], "left")
 
-    def flag_known(rows: DataFrame, table: DataFrame, column: str, flag: str) -> DataFrame:
-        ids = derive(table.select("feed_id", column).distinct(), **{flag: "true"})
-        return rows.join(ids, ["feed_id", column], "left")
 
-    rows = flag_known(feed.stop_times, feed.trips, "trip_id", "known_trip")
-    rows = flag_known(rows, feed.stops, "stop_id", "known_stop")
+def judge_stop_times(feed: Feed) -> DataFrame:
+    """Every row of `stop_times` with the first `reason` to distrust it, or null if it is sound."""
+    rows = _flag_known(feed.stop_times, feed.trips, "trip_id", "known_trip")
+    rows = _flag_known(rows, feed.stops, "stop_id", "known_stop")
     reason = """CASE
         WHEN trip_id IS NULL OR stop_id IS NULL OR stop_sequence IS NULL THEN 'missing_key'
         WHEN malformed THEN 'bad_time'
@@ -92,3 +97,18 @@ def judge_stop_times(feed: Feed) -> DataFrame:
         WHEN known_stop IS NULL THEN 'unknown_stop'
         WHEN departure_s < arrival_s THEN 'leaves_early' END"""
     return with_seconds(rows).selectExpr(*feed.stop_times.columns, f"{reason} AS reason")
+
+
+def uncounted_calls(feed: Feed, day: date, route_types: RouteTypes = BUS) -> DataFrame:
+    """Each feed's calls of the day by `outcome`: counted at a stop, or the first reason why not."""
+    trips = active_trips(feed, day, route_types).select(*TRIP, "route_short_name")
+    flaw = f"""CASE WHEN route_short_name IS NULL THEN 'unnamed_route'
+        WHEN departure_s IS NULL THEN 'untimed' WHEN departure_s >= {2 * DAY_S} THEN 'too_late' END"""
+    calls = derive(stop_events(feed.stop_times, trips), flaw=flaw)
+    per_stop = summarize(calls, [*STOP, "flaw"], ncalls="count(*)")
+    outcomes = derive(
+        _flag_known(per_stop, feed.stops, "stop_id", "known"),
+        outcome="coalesce(flaw, IF(known, 'counted', 'unknown_stop'))",
+    )
+    totals = summarize(outcomes, ["feed_id", "outcome"], ncalls="sum(ncalls)", nstops="count(*)")
+    return derive(totals, share=f"ncalls / sum(ncalls) {over(['feed_id'])}")

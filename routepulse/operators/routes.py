@@ -9,8 +9,10 @@ from routepulse.feed import Feed
 from routepulse.functions.clock import frequency, headway, hour_of_day
 from routepulse.operators.calls import CALL_ORDER, trip_calls
 from routepulse.operators.relational import derive, over, running_sum, summarize
+from routepulse.operators.shapes import SHAPE, drawable_shapes, shape_lines, used_shapes
 from routepulse.operators.trips import ALL_MODES, BUS, ROUTE, RouteTypes, active_trips
 from routepulse.operators.windows import WHOLE_DAY, Windows
+from routepulse.workspace import scratch_table
 
 DIRECTION = (*ROUTE, "direction_id")
 
@@ -40,6 +42,28 @@ def route_frequency(
     )
 
 
+def route_lines(feed: Feed, day: date, route_types: RouteTypes = ALL_MODES) -> DataFrame:
+    """Each route and direction with all its trips, drawn on the path that most of them take."""
+    named = [*DIRECTION, "service_date", "route_short_name", "route_type"]
+    uses = summarize(active_trips(feed, day, route_types), [*named, "shape_id"], runs="count(*)")
+    drawable = derive(drawable_shapes(feed.shapes), drawable="true")
+    chosen = summarize(
+        uses.join(drawable, list(SHAPE), "left"),
+        named,
+        ntrips="sum(runs)",
+        shape_id="min(IF(drawable, struct(-runs, shape_id), NULL)).shape_id",
+    )
+    chosen = scratch_table(chosen)
+    return chosen.join(shape_lines(used_shapes(feed.shapes, chosen)), list(SHAPE)).selectExpr(
+        *named,
+        "shape_id",
+        "ntrips",
+        f"{headway('ntrips')} AS headway",
+        f"{frequency('ntrips')} AS frequency",
+        "geometry",
+    )
+
+
 def route_variants(feed: Feed, day: date, route_types: RouteTypes = ALL_MODES) -> DataFrame:
     """The distinct `stop_ids` lists of each route and direction, numbered from the most used."""
     calls = trip_calls(

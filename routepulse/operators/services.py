@@ -16,8 +16,8 @@ from routepulse.schemas import WEEKDAYS
 ADDED = 1
 REMOVED = 2
 
-Dates = date | Sequence[date] | DataFrame | None
-"""One date, several, a table with a `service_date` column, or None for every date."""
+Dates = date | str | Sequence[date | str] | DataFrame
+"""One date, several, or a table with a `service_date` column."""
 
 SERVICE = ("feed_id", "service_id")
 SERVICE_DAY = ("feed_id", "service_date", "service_id")
@@ -51,8 +51,14 @@ def invalid_date_requests(requests: DataFrame) -> DataFrame:
     return requests.where(f"{iso_date('date_text')} IS NULL")
 
 
-def _listed(dates: date | Sequence[date]) -> list[date]:
-    return [dates] if isinstance(dates, date) else sorted(set(dates))
+def single_date(dates: Dates) -> date | None:
+    """The date, if one was given on its own."""
+    return parse_service_date(dates) if isinstance(dates, date | str) else None
+
+
+def _listed(dates: Dates) -> list[date]:
+    day = single_date(dates)
+    return [day] if day else sorted(set(map(parse_service_date, dates)))
 
 
 def _key(day: date) -> str:
@@ -65,25 +71,30 @@ def _distinct_days(dates: DataFrame) -> DataFrame:
     return F.broadcast(days)
 
 
-def regular_services(calendar: DataFrame, dates: Dates) -> DataFrame:
-    """A row for each calendar row and date that lies in its range, on one of its weekdays."""
-    spans = derive(
+def _spans(calendar: DataFrame) -> DataFrame:
+    return derive(
         calendar.where("service_id IS NOT NULL"),
         first_day=feed_date("start_date"),
         last_day=feed_date("end_date"),
         flags=f"array({', '.join(WEEKDAYS)})",
     )
-    if isinstance(dates, date):
+
+
+def _exceptions(calendar_dates: DataFrame) -> DataFrame:
+    known = f"service_id IS NOT NULL AND exception_type IN ({ADDED}, {REMOVED})"
+    return derive(calendar_dates.where(known), service_date=feed_date("date"))
+
+
+def regular_services(calendar: DataFrame, dates: Dates) -> DataFrame:
+    """A row for each calendar row and date that lies in its range, on one of its weekdays."""
+    spans = _spans(calendar)
+    if day := single_date(dates):
         # Comparing the stored columns lets the scan skip most rows before any date is parsed.
-        in_range = f"'{_key(dates)}' BETWEEN start_date AND end_date"
-        spans = spans.where(f"{WEEKDAYS[dates.weekday()]} AND {in_range}")
-        days = derive(spans, service_date=f"DATE '{dates}'")
+        stored = f"{WEEKDAYS[day.weekday()]} AND '{_key(day)}' BETWEEN start_date AND end_date"
+        days = derive(spans.where(stored), service_date=f"DATE '{day}'")
     elif isinstance(dates, DataFrame):
         by_weekday = spans.selectExpr("*", "posexplode(flags) AS (day_no, runs)").where("runs")
         days = by_weekday.join(_distinct_days(dates), F.expr("day_no = weekday(service_date)"))
-    elif dates is None:
-        offsets = "explode(sequence(0, greatest(datediff(last_day, first_day), 0)))"
-        days = derive(derive(spans, day_no=offsets), service_date="date_add(first_day, day_no)")
     else:
         listed = ", ".join(f"'{day}'" for day in _listed(dates))
         days = derive(spans, service_date=f"explode(CAST(array({listed}) AS ARRAY<DATE>))")
@@ -93,12 +104,9 @@ def regular_services(calendar: DataFrame, dates: Dates) -> DataFrame:
 
 def service_exceptions(calendar_dates: DataFrame, dates: Dates) -> DataFrame:
     """The additions and removals on the dates, with their `exception_type`. Works on streams."""
-    known = f"service_id IS NOT NULL AND exception_type IN ({ADDED}, {REMOVED})"
-    exceptions = derive(calendar_dates.where(known), service_date=feed_date("date"))
+    exceptions = _exceptions(calendar_dates)
     if isinstance(dates, DataFrame):
         exceptions = exceptions.join(_distinct_days(dates), "service_date")
-    elif dates is None:
-        exceptions = exceptions.where("service_date IS NOT NULL")
     else:
         exceptions = exceptions.where(F.col("date").isin([_key(day) for day in _listed(dates)]))
     return exceptions.select(*SERVICE_DAY, "exception_type")
@@ -119,3 +127,22 @@ def active_services(feed: Feed, dates: Dates) -> DataFrame:
         removed=f"bool_or(exception_type <=> {REMOVED})",
     )
     return verdicts.where("NOT removed").drop("removed")
+
+
+def service_calendars(feed: Feed) -> DataFrame:
+    """One row per service with all `dates` on which `active_services` would list it."""
+    evidence = _spans(feed.calendar).unionByName(
+        _exceptions(feed.calendar_dates), allowMissingColumns=True
+    )
+    rules = summarize(
+        evidence,
+        SERVICE,
+        spans="collect_set(IF(first_day <= last_day, struct(first_day, last_day, flags), NULL))",
+        added=f"collect_set(IF(exception_type = {ADDED}, service_date, NULL))",
+        removed=f"collect_set(IF(exception_type = {REMOVED}, service_date, NULL))",
+    )
+    span = "transform(sequence(0, datediff(s.last_day, s.first_day)), n -> s.first_day + n)"
+    regular = f"flatten(transform(spans, s -> filter({span}, day -> s.flags[weekday(day)])))"
+    return rules.selectExpr(
+        *SERVICE, f"array_except(concat({regular}, added), removed) AS dates"
+    )

@@ -12,16 +12,13 @@ from pyspark.sql import DataFrame
 from routepulse.feed import Feed
 from routepulse.functions.clock import frequency, headway
 from routepulse.functions.expressions import name_list
-from routepulse.functions.sphere import is_placed
 from routepulse.operators.calls import trip_calls
 from routepulse.operators.relational import derive, over, summarize
 from routepulse.operators.services import Dates
-from routepulse.operators.stops import STOP, at_known_stops, stop_parents, stop_points
+from routepulse.operators.stops import STOP, at_known_stops, stop_points
 from routepulse.operators.trips import ALL_MODES, BUS, RouteTypes, Schedule, active_trips
 from routepulse.operators.windows import HOURLY, WHOLE_DAY, Windows
 
-_MICRODEGREES = 1_000_000
-
 
 def counted_calls(
     stop_times: DataFrame, trips: DataFrame, windows: Windows = WHOLE_DAY
@@ -106,42 +103,6 @@ def busiest_stops(frequencies: DataFrame, within: Sequence[str], places: int) ->
     return derive(top, share="ntrips / all_trips").drop("all_trips")
 
 
-def station_frequency(feed: Feed, day: date, route_types: RouteTypes = ALL_MODES) -> DataFrame:
-    """Whole-day service per station, its platforms counted together. A lone stop is its own."""
-    stations = stop_parents(feed.stops).selectExpr(
-        *STOP, "coalesce(parent_id, stop_id) AS station_id"
-    )
-    station = ["feed_id", "station_id"]
-    calls = counted_calls(feed.stop_times, active_trips(feed, day, route_types))
-    visits = calls.join(stations, list(STOP))
-    # One trip's platforms at one station are few, and most trips use the same ones.
-    trips = summarize(
-        visits, [*station, "route_short_name", "trip_id"], platforms="collect_set(stop_id)"
-    )
-    uses = summarize(
-        trips.selectExpr(*station, "route_short_name", "posexplode(platforms) AS (nth, stop_id)"),
-        [*station, "route_short_name", "stop_id"],
-        ntrips="count_if(nth = 0)",
-    )
-    counts = summarize(
-        uses,
-        station,
-        nstops="count(DISTINCT stop_id)",
-        ntrips="sum(ntrips)",
-        lines=name_list("collect_set(route_short_name)"),
-    )
-    points = stop_points(feed.stops).withColumnRenamed("stop_id", "station_id")
-    return counts.join(points, station).selectExpr(
-        *station,
-        "stop_name AS station_name",
-        "nstops",
-        "ntrips",
-        f"{frequency('ntrips')} AS frequency",
-        "lines",
-        "geometry",
-    )
-
-
 def hourly_profile(feed: Feed, day: date, route_types: RouteTypes = ALL_MODES) -> DataFrame:
     """Each served stop's 24 `trips_by_hour`, its earliest peak hour and its hours with service."""
     calls = counted_calls(feed.stop_times, active_trips(feed, day, route_types), HOURLY)
@@ -198,35 +159,3 @@ def weekday_weekend_service(feed: Feed, day: date, route_types: RouteTypes = BUS
         "try_divide(saturday_trips + sunday_trips, 2 * monday_trips) AS weekend_ratio",
         "sort_array(array_except(weekday_lines, weekend_lines)) AS weekday_only_lines",
     )
-
-
-def grid_density(
-    feed: Feed, day: date, cell_degrees: float = 0.01, route_types: RouteTypes = ALL_MODES
-) -> DataFrame:
-    """Feeds, stops and trips per grid cell, over all feeds. A trip counts once in each cell."""
-
-    def cell(degrees: str) -> str:
-        # Whole millionths keep a stop on a cell border from falling to either side by chance.
-        millionths = f"round({degrees} * {_MICRODEGREES})"
-        return f"CAST(floor({millionths} / {round(cell_degrees * _MICRODEGREES)}) AS INT)"
-
-    cells = (
-        stop_points(feed.stops)
-        .where(is_placed("geometry"))
-        .selectExpr(*STOP, f"{cell('geometry.lon')} AS cell_x", f"{cell('geometry.lat')} AS cell_y")
-    )
-    calls = counted_calls(feed.stop_times, active_trips(feed, day, route_types))
-    per_feed = summarize(
-        calls.join(cells, list(STOP)),
-        ["cell_x", "cell_y", "feed_id"],
-        nstops="count(DISTINCT stop_id)",
-        ntrips="count(DISTINCT trip_id)",
-    )
-    return summarize(
-        per_feed,
-        ["cell_x", "cell_y"],
-        nfeeds="count(*)",
-        nstops="sum(nstops)",
-        ntrips="sum(ntrips)",
-        frequency=frequency("sum(ntrips)"),
-    )

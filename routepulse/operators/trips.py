@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame
 
 from routepulse.feed import Feed
 from routepulse.operators.relational import derive, keep_least, over, summarize
-from routepulse.operators.services import SERVICE, Dates, active_services
+from routepulse.operators.services import (
+    SERVICE,
+    Dates,
+    active_services,
+    service_calendars,
+    single_date,
+)
+from routepulse.workspace import spread
 
 # The route types that count as a bus: the basic GTFS code and the general extended one.
 BUS = (3, 700)
@@ -53,18 +60,19 @@ class Schedule:
 
     def __init__(self, feed: Feed, dates: Dates, route_types: RouteTypes = ALL_MODES):
         self._services = active_services(feed, dates)
-        self._one_day = isinstance(dates, date)
+        self._one_day = single_date(dates)
         self.day_key = "service_date" if self._one_day else "service_id"
         self.trips = trips_of_mode(feed, route_types).join(self._services, list(SERVICE), "semi")
         if self._one_day:
-            self.trips = derive(self.trips, service_date=f"DATE '{dates}'")
+            self.trips = derive(self.trips, service_date=f"DATE '{self._one_day}'")
 
     def by_date(self, counts: DataFrame, **merges: str) -> DataFrame:
         """Turn `day_key` into `service_date`, merging the named columns by the given aggregates."""
         if self._one_day:
             return counts
         keys = [name for name in counts.columns if name not in (self.day_key, *merges)]
-        dated = counts.join(self._services, list(SERVICE))
+        # Spark's estimate misses that services are repeated per date, and would broadcast them.
+        dated = counts.join(self._services.hint("shuffle_hash"), list(SERVICE))
         return summarize(dated, [*keys, "service_date"], **merges)
 
 
@@ -78,10 +86,14 @@ def trips_per_service(feed: Feed) -> DataFrame:
     return summarize(trips_of_mode(feed), [*SERVICE, "route_id", "is_bus"], ntrips="count(*)")
 
 
-def daily_trip_counts(feed: Feed, dates: Dates = None) -> DataFrame:
-    """Trips, bus trips and routes per feed and date, marking each feed's earliest busiest date."""
+def daily_trip_counts(feed: Feed) -> DataFrame:
+    """Trips, bus trips and routes per feed and date, marking each feed's earliest busiest date.
+
+    A service's dates travel as one array, and become rows only in the task that sums them.
+    """
+    runs = trips_per_service(feed).join(service_calendars(feed).hint("merge"), list(SERVICE))
     days = summarize(
-        trips_per_service(feed).join(active_services(feed, dates), list(SERVICE)),
+        derive(spread(runs, *ROUTE), service_date="explode(sort_array(dates))"),
         ["feed_id", "service_date"],
         ntrips="sum(ntrips)",
         bus_trips="sum(IF(is_bus, ntrips, 0))",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routepulse import exports
 from routepulse.feed import Feed
+from routepulse.operators import routes
 from routepulse.operators.calls import malformed_times
 from routepulse.plans.common import DEFAULT_DATE, job_folder, open_day
 from routepulse.sources.layers import read_layer, write_layer
@@ -61,6 +62,28 @@ def all_stop_frequency(
     return _publish(spark, data_dir, service_date, output_dir, name, build)
 
 
+def filled_stop_frequency(
+    spark: SparkSession,
+    data_dir: str,
+    service_date: str = DEFAULT_DATE,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """The bus stop layer with estimated times, so that stops between timing points appear too."""
+    name, build = "filled_stop_frequency", exports.filled_stop_layer
+    return _publish(spark, data_dir, service_date, output_dir, name, build)
+
+
+def route_lines(
+    spark: SparkSession,
+    data_dir: str,
+    service_date: str = DEFAULT_DATE,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Line layer of whole routes of every mode, each on its most used path, with its frequency."""
+    name, build = "route_lines", routes.route_lines
+    return _publish(spark, data_dir, service_date, output_dir, name, build, uses_times=False)
+
+
 def route_segments(
     spark: SparkSession,
     data_dir: str,

@@ -39,6 +39,13 @@ def stop_times_quarantine(
     return summarize(bad, [*call, "reason"], ncopies="count(*)")
 
 
+def uncounted_call_report(
+    spark: SparkSession, data_dir: str, service_date: str = DEFAULT_DATE
+) -> DataFrame:
+    """How many of the day's bus calls reach the stop layer, and why the others do not."""
+    return quality.uncounted_calls(*open_day(spark, data_dir, service_date))
+
+
 def shape_fit_report(
     spark: SparkSession, data_dir: str, service_date: str = DEFAULT_DATE
 ) -> DataFrame:

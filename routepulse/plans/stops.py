@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routepulse.operators import models, proximity, stop_frequency, stops
+from routepulse.operators import areas, matching, models, stop_frequency, stops
 from routepulse.operators.layouts import BUS_STOP_LAYER, layer_columns
 from routepulse.plans.common import DEFAULT_DATE, open_day, requested_windows
 from routepulse.sources.tables import load_feed
@@ -21,7 +21,7 @@ def station_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_feed_stop_matching(spark: SparkSession, data_dir: str, radius_m: float = 100) -> DataFrame:
     """One shared id for the stops that overlapping feeds list under like names at the same place."""
-    return proximity.match_stops(load_feed(spark, data_dir).stops, radius_m)
+    return matching.match_stops(load_feed(spark, data_dir).stops, radius_m)
 
 
 def stop_route_trips(
@@ -67,7 +67,7 @@ def station_frequency(
     spark: SparkSession, data_dir: str, service_date: str = DEFAULT_DATE
 ) -> DataFrame:
     """Service of all modes per station, with its platforms counted together."""
-    return stop_frequency.station_frequency(*open_day(spark, data_dir, service_date))
+    return areas.station_frequency(*open_day(spark, data_dir, service_date))
 
 
 def stop_hourly_profile(
@@ -102,11 +102,11 @@ def grid_service_density(
     spark: SparkSession, data_dir: str, service_date: str = DEFAULT_DATE, cell_degrees: float = 0.01
 ) -> DataFrame:
     """A heat map of the service of all feeds together."""
-    return stop_frequency.grid_density(*open_day(spark, data_dir, service_date), cell_degrees)
+    return areas.grid_density(*open_day(spark, data_dir, service_date), cell_degrees)
 
 
 def walkable_stop_frequency(
     spark: SparkSession, data_dir: str, service_date: str = DEFAULT_DATE, radius_m: float = 400
 ) -> DataFrame:
     """All service within a short walk of each stop, across platforms and feeds."""
-    return proximity.walkable_frequency(*open_day(spark, data_dir, service_date), radius_m)
+    return areas.walkable_frequency(*open_day(spark, data_dir, service_date), radius_m)

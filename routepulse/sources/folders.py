@@ -27,7 +27,8 @@ _BLOCK = ("path", "header", "body")
 def unpack(archives: DataFrame, folder: str) -> None:
     """Unpack intact archives, bytes unchanged, into `<folder>/<delivery_id>/`.
 
-    Member names are escaped into plain file names, so that none can lead out of its folder.
+    Member names are escaped into plain file names, so that none can lead out of its folder. A file
+    appears whole, and one that is there already, as after a lost task, is left alone.
     """
     folder = Folders(archives.sparkSession, folder).root
 
@@ -38,11 +39,12 @@ def unpack(archives: DataFrame, folder: str) -> None:
             files.create_dir(target)
             with zipfile.ZipFile(io.BytesIO(content.as_py())) as archive:
                 for member in (entry for entry in archive.infolist() if not entry.is_dir()):
-                    # A second attempt of this task writes the same bytes under another draft name.
-                    draft = f"{target}/.{uuid.uuid4().hex}"
-                    with archive.open(member) as source, files.open_output_stream(draft) as sink:
-                        shutil.copyfileobj(source, sink)
-                    files.move(draft, f"{target}/{safe_name(member.filename)}")
+                    path = f"{target}/{safe_name(member.filename)}"
+                    if not files.get_file_info(path).is_file:
+                        draft = f"{target}/.{uuid.uuid4().hex}"
+                        with archive.open(member) as source, files.open_output_stream(draft) as sink:
+                            shutil.copyfileobj(source, sink)
+                        files.move(draft, path)
 
     for_each_batch(widen(archives.select("delivery_id", "content"), "delivery_id"), unpack_batch)
 

@@ -4,7 +4,8 @@ import pytest
 
 from routepulse.functions.sphere import great_circle_m
 from routepulse.operators.corridors import merge_corridors, shared_corridors
-from routepulse.operators.proximity import match_stops, within_distance
+from routepulse.operators.matching import match_stops
+from routepulse.operators.proximity import within_distance
 from routepulse.plans import segments
 from routepulse.schemas import LINE, POINT
 from tests.helpers import by_sql, rows, tuples
