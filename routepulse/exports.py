@@ -16,17 +16,17 @@ from routepulse.feed import Feed
 from routepulse.operators import layouts
 from routepulse.operators.calls import with_estimated_times
 from routepulse.operators.lengths import with_length
-from routepulse.operators.relational import stack, summarize
 from routepulse.operators.segment_frequency import segment_frequency
 from routepulse.operators.segments import route_segments, segment_labels
 from routepulse.operators.services import Dates, parse_service_date
 from routepulse.operators.stop_frequency import stop_frequency
 from routepulse.operators.trips import ALL_MODES, BUS, TRIP, active_trips
 from routepulse.operators.windows import WHOLE_DAY, Cutoffs
+from routepulse.relational import stack, summarize
 from routepulse.schemas import POINT
 from routepulse.sources.archives import Deliveries, archives_from_files
 from routepulse.sources.layers import layer_source, read_layer, write_layer
-from routepulse.stores.versions import report
+from routepulse.versions import report
 from routepulse.workspace import concurrently, materialize, scratch_table
 
 Archives = DataFrame | str | Sequence[str]

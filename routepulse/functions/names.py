@@ -40,6 +40,6 @@ def name_similarity(a: str, b: str) -> str:
     contained = (
         f"size(array_intersect({words_a}, {words_b})) = least(size({words_a}), size({words_b}))"
     )
-    return f"""IF(least(size({numbers_a}), size({numbers_b})) > 0 AND {numbers_a} <> {numbers_b}, 0D,
-        greatest(1 - levenshtein({a}, {b}) / greatest(length({a}), length({b})),
-            IF({contained}, {_CONTAINED_SIMILARITY}D, 0D)))"""
+    clash = f"least(size({numbers_a}), size({numbers_b})) > 0 AND {numbers_a} <> {numbers_b}"
+    edited = f"1 - levenshtein({a}, {b}) / greatest(length({a}), length({b}))"
+    return f"IF({clash}, 0D, greatest({edited}, IF({contained}, {_CONTAINED_SIMILARITY}D, 0D)))"

@@ -72,4 +72,5 @@ def length_m(line: str, epsg: str) -> str:
     for step in projection_steps(epsg):
         line = f"transform({line}, v -> {step})"
     edge = norm("head.easting - tail.easting", "head.northing - tail.northing")
-    return let("projected", line, array_total(over_neighbours("projected", f"(tail, head) -> {edge}")))
+    edges = over_neighbours("projected", f"(tail, head) -> {edge}")
+    return let("projected", line, array_total(edges))

@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame
 from routepulse.feed import Feed
 from routepulse.functions.clock import frequency
 from routepulse.functions.expressions import name_list
-from routepulse.functions.sphere import is_placed
 from routepulse.operators.proximity import within_distance
-from routepulse.operators.relational import derive, over, summarize
 from routepulse.operators.stop_frequency import counted_calls
-from routepulse.operators.stops import STOP, stop_parents, stop_points
+from routepulse.operators.stops import STOP, placed_stops, stop_parents, stop_points
 from routepulse.operators.trips import ALL_MODES, TRIP, RouteTypes, active_trips
+from routepulse.relational import derive, over, summarize
 from routepulse.workspace import materialize, spread
 
 _MICRODEGREES = 1_000_000
@@ -73,10 +72,8 @@ def grid_density(
         millionths = f"round({degrees} * {_MICRODEGREES})"
         return f"CAST(floor({millionths} / {round(cell_degrees * _MICRODEGREES)}) AS INT)"
 
-    cells = (
-        stop_points(feed.stops)
-        .where(is_placed("geometry"))
-        .selectExpr(*STOP, f"{cell('geometry.lon')} AS cell_x", f"{cell('geometry.lat')} AS cell_y")
+    cells = placed_stops(feed.stops).selectExpr(
+        *STOP, f"{cell('geometry.lon')} AS cell_x", f"{cell('geometry.lat')} AS cell_y"
     )
     visits = _group_visits(feed, day, route_types).join(cells, list(STOP))
     return summarize(
@@ -92,7 +89,7 @@ def walkable_frequency(
     feed: Feed, day: date, radius_m: float = 400, route_types: RouteTypes = ALL_MODES
 ) -> DataFrame:
     """The served stops, feeds and trips within a walk of each served stop, over all feeds."""
-    points = stop_points(feed.stops).selectExpr(*STOP, "geometry AS other").where(is_placed("other"))
+    points = placed_stops(feed.stops).toDF(*STOP, "other")
     visits = materialize(_group_visits(feed, day, route_types).join(points, list(STOP)))
     stops = materialize(visits.select(*STOP, "other").distinct())
     places = stops.select("other").distinct()

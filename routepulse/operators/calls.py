@@ -7,8 +7,8 @@ by trip, so that it can reuse the partitioning of that join.
 from pyspark.sql import DataFrame
 
 from routepulse.functions.clock import clock_seconds, clock_text, is_malformed
-from routepulse.operators.relational import derive, over
 from routepulse.operators.trips import TRIP
+from routepulse.relational import derive, over
 
 CALL_ORDER = ("stop_sequence", "stop_id", "arrival_s", "departure_s")
 

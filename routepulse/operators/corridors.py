@@ -11,10 +11,10 @@ from routepulse.functions.sphere import EARTH_RADIUS_M, great_circle_m
 from routepulse.operators.graphs import linked_groups
 from routepulse.operators.patterns import places_on_line
 from routepulse.operators.proximity import within_distance
-from routepulse.operators.relational import derive, over, summarize
 from routepulse.operators.segments import ENDS
 from routepulse.operators.shapes import SHAPE, shape_edges
 from routepulse.operators.trips import ROUTE
+from routepulse.relational import derive, over, summarize
 from routepulse.workspace import materialize, spread
 
 # A link with more routes than this is paired in several tasks.
@@ -87,7 +87,8 @@ def _junctions(paths: DataFrame, tolerance_m: float) -> DataFrame:
     """The ends of the paths, thinned so that no two lie within the tolerance of each other."""
     ends = paths.selectExpr("explode(array(line[0], element_at(line, -1))) AS point").distinct()
     near = within_distance(ends, ends.toDF("other"), tolerance_m)
-    return summarize(near, ["point"], leads="bool_and(point <= other)").where("leads").select("point")
+    ranked = summarize(near, ["point"], leads="bool_and(point <= other)")
+    return ranked.where("leads").select("point")
 
 
 def _cut_at_junctions(paths: DataFrame, tolerance_m: float) -> DataFrame:

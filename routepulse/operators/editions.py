@@ -6,8 +6,8 @@
 from pyspark.sql import DataFrame
 
 from routepulse.functions.dates import utc_day
-from routepulse.operators.relational import derive, number_rows, over, summarize
 from routepulse.operators.stops import STOP
+from routepulse.relational import derive, number_rows, over, summarize
 
 # Editions of a feed are ordered by this struct, in which a missing stamp comes first.
 EDITION_ORDER = "struct(published_at, delivery_id)"

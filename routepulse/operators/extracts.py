@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 
 from routepulse.feed import Feed
 from routepulse.operators.calls import stop_events, trip_calls
-from routepulse.operators.relational import derive, summarize
 from routepulse.operators.services import Dates
 from routepulse.operators.shapes import shape_lines, used_shapes
 from routepulse.operators.stops import STOP, stop_points
 from routepulse.operators.trips import BUS, ROUTE, TRIP, RouteTypes, Schedule, active_trips
+from routepulse.relational import derive, summarize
 from routepulse.workspace import materialize
 
 # 2^14 buckets give a standard error of 0.8 percent, and small sets are counted almost exactly.

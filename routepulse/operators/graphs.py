@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from routepulse.kernels.graphs import component_roots, page_ranks
-from routepulse.operators.relational import derive, stack, summarize
 from routepulse.operators.stops import STOP
+from routepulse.relational import derive, stack, summarize
 from routepulse.workspace import materialize, scratch_table, shipped
 
 BLOCK_ROWS = 1_000_000

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from routepulse.feed import Feed
 from routepulse.functions.utm import epsg_of, length_m, projection_steps, zone_of
 from routepulse.operators.patterns import PATTERN
-from routepulse.operators.relational import derive, join_null_safe, summarize
 from routepulse.operators.segments import ENDS, segments_with_hops
 from routepulse.operators.trips import BUS, ROUTE, RouteTypes
 from routepulse.operators.windows import HOURLY
+from routepulse.relational import derive, join_null_safe, summarize
 from routepulse.workspace import materialize, scratch_table
 
 _LAYER = ("feed_id", "service_date")
@@ -39,7 +39,7 @@ def _with_zone(segments: DataFrame) -> DataFrame:
 
 
 def to_utm(segments: DataFrame) -> DataFrame:
-    """One row per point of each segment: `point_no`, `easting` and `northing` in its layer's zone."""
+    """One row per point of each segment, with its `easting` and `northing` in the layer's zone."""
     points = _with_zone(segments).selectExpr("*", "posexplode(geometry) AS (point_no, v)")
     for step in projection_steps("epsg"):
         points = derive(points, v=step)

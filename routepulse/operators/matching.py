@@ -11,8 +11,8 @@ from routepulse.functions.names import name_key, name_similarity, word_stems
 from routepulse.functions.sphere import is_placed
 from routepulse.operators.graphs import linked_groups
 from routepulse.operators.proximity import within_distance
-from routepulse.operators.relational import derive, over, summarize
 from routepulse.operators.stops import STOP, stop_points
+from routepulse.relational import derive, over, summarize
 from routepulse.workspace import materialize, scratch_table
 
 _CAN_MATCH = f"name <> '' AND {is_placed('geometry')}"
@@ -52,8 +52,8 @@ def _mutual_choices(alike: DataFrame, members: DataFrame) -> DataFrame:
 
 def match_stops(stops: DataFrame, radius_m: float = 100, min_similarity: float = 0.8) -> DataFrame:
     """Every stop with the least stop of its group of matches, and that group's feeds and stops."""
-    site = f"""to_json(IF({_CAN_MATCH},
-        array(name, STRING(geometry.lon + 0D), STRING(geometry.lat + 0D)), array(feed_id, stop_id)))"""
+    name_and_place = "array(name, STRING(geometry.lon + 0D), STRING(geometry.lat + 0D))"
+    site = f"to_json(IF({_CAN_MATCH}, {name_and_place}, array(feed_id, stop_id)))"
     members = materialize(derive(derive(stop_points(stops), name=name_key("stop_name")), site=site))
     alike = scratch_table(_alike_sites(members, radius_m, min_similarity))
     roots = scratch_table(linked_groups(_mutual_choices(alike, members))).toDF("site", "root")

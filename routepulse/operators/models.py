@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from routepulse.feed import Feed
 from routepulse.functions.expressions import array_total, let
-from routepulse.functions.sphere import great_circle_m, is_placed
+from routepulse.functions.sphere import great_circle_m
 from routepulse.operators.calls import trip_hops
-from routepulse.operators.relational import derive, join_null_safe, summarize
 from routepulse.operators.segments import ENDS
-from routepulse.operators.stops import STOP, stop_points
+from routepulse.operators.stops import STOP, placed_stops
 from routepulse.operators.trips import TRIP, active_trips
+from routepulse.relational import derive, join_null_safe, summarize
 from routepulse.workspace import concurrently, materialize
 
 # One trip in five is kept from training, chosen by its id so that every run agrees.
@@ -76,7 +76,7 @@ def predict_run_times(feed: Feed, day: date) -> DataFrame:
     histogram = summarize(
         derive(hops, run_s="IF(held_out, NULL, actual_s)"), [*link, "run_s"], nhops="count(*)"
     )
-    points = stop_points(feed.stops).where(is_placed("geometry")).select(*STOP, "geometry")
+    points = placed_stops(feed.stops)
     for stop, position in zip(ENDS, ("origin", "target")):
         histogram = histogram.join(points.toDF("feed_id", stop, position), ["feed_id", stop])
     band = f"floor({_BANDS_PER_DOUBLING} * log2(1 + {great_circle_m('origin', 'target')}))"

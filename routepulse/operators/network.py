@@ -17,10 +17,10 @@ from routepulse.operators.graphs import (
     least_labels,
     page_rank,
 )
-from routepulse.operators.relational import summarize
 from routepulse.operators.stop_frequency import max_stop_trips, stop_frequency
 from routepulse.operators.stops import STOP, at_known_stops
 from routepulse.operators.trips import TRIP, active_trips
+from routepulse.relational import summarize
 from routepulse.workspace import materialize, scratch_table
 
 

@@ -13,7 +13,6 @@ from routepulse.functions.expressions import over_neighbours
 from routepulse.functions.sphere import great_circle_m
 from routepulse.kernels.snapping import PLACES, place_stops
 from routepulse.operators.calls import trip_calls
-from routepulse.operators.relational import derive, over, summarize
 from routepulse.operators.services import Dates
 from routepulse.operators.shapes import (
     SHAPE,
@@ -24,6 +23,7 @@ from routepulse.operators.shapes import (
 )
 from routepulse.operators.stops import STOP, stop_points
 from routepulse.operators.trips import BUS, RouteTypes, Schedule
+from routepulse.relational import derive, over, summarize
 from routepulse.workspace import materialize, shipped, spread
 
 PATTERN = (*SHAPE, "route_id", "direction_id")
@@ -108,7 +108,7 @@ def located_patterns(
 
 def snapped_calls(located: DataFrame) -> DataFrame:
     """One row per stop of each located pattern, with its fraction and its point on the line."""
-    return located.selectExpr(*PATTERN, "inline(stops)").selectExpr(
+    return located.selectExpr(*PATTERN, "inline_outer(stops)").selectExpr(
         *PATTERN,
         "stop_sequence",
         "stop_id",

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from routepulse.feed import Feed
 from routepulse.functions.clock import DAY_S
 from routepulse.operators.calls import stop_events, with_seconds
-from routepulse.operators.relational import derive, over, stack, summarize
 from routepulse.operators.stops import STOP
 from routepulse.operators.trips import BUS, TRIP, RouteTypes, active_trips
+from routepulse.relational import derive, over, stack, summarize
 from routepulse.schemas import FEED_TABLES
 
 # The intended key of each table within a feed.
@@ -102,8 +102,10 @@ def judge_stop_times(feed: Feed) -> DataFrame:
 def uncounted_calls(feed: Feed, day: date, route_types: RouteTypes = BUS) -> DataFrame:
     """Each feed's calls of the day by `outcome`: counted at a stop, or the first reason why not."""
     trips = active_trips(feed, day, route_types).select(*TRIP, "route_short_name")
-    flaw = f"""CASE WHEN route_short_name IS NULL THEN 'unnamed_route'
-        WHEN departure_s IS NULL THEN 'untimed' WHEN departure_s >= {2 * DAY_S} THEN 'too_late' END"""
+    flaw = f"""CASE
+        WHEN route_short_name IS NULL THEN 'unnamed_route'
+        WHEN departure_s IS NULL THEN 'untimed'
+        WHEN departure_s >= {2 * DAY_S} THEN 'too_late' END"""
     calls = derive(stop_events(feed.stop_times, trips), flaw=flaw)
     per_stop = summarize(calls, [*STOP, "flaw"], ncalls="count(*)")
     outcomes = derive(

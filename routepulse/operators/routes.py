@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from routepulse.feed import Feed
 from routepulse.functions.clock import frequency, headway, hour_of_day
 from routepulse.operators.calls import CALL_ORDER, trip_calls
-from routepulse.operators.relational import derive, over, running_sum, summarize
 from routepulse.operators.shapes import SHAPE, drawable_shapes, shape_lines, used_shapes
 from routepulse.operators.trips import ALL_MODES, BUS, ROUTE, RouteTypes, active_trips
 from routepulse.operators.windows import WHOLE_DAY, Windows
+from routepulse.relational import derive, over, running_sum, summarize
 from routepulse.workspace import scratch_table
 
 DIRECTION = (*ROUTE, "direction_id")

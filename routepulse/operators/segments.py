@@ -9,11 +9,11 @@ from routepulse.functions.expressions import least_row, over_neighbours, pair_la
 from routepulse.functions.planar import line_between, tidy_line
 from routepulse.operators.calls import trip_hops
 from routepulse.operators.patterns import PATTERN, locate_stops, located_patterns
-from routepulse.operators.relational import derive, summarize
 from routepulse.operators.services import Dates
 from routepulse.operators.shapes import used_shapes
 from routepulse.operators.trips import BUS, RouteTypes, active_trips
 from routepulse.operators.windows import WHOLE_DAY, Windows
+from routepulse.relational import derive, summarize
 from routepulse.workspace import materialize
 
 ENDS = ("start_stop_id", "end_stop_id")

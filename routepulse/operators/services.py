@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from routepulse.feed import Feed
 from routepulse.functions.dates import date_key, feed_date, iso_date, weekday_name
-from routepulse.operators.relational import derive, summarize
+from routepulse.relational import derive, summarize
 from routepulse.schemas import WEEKDAYS
 
 # GTFS exception types.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from routepulse.functions.expressions import neighbour_pairs
 from routepulse.functions.planar import distance, line_length, on_globe, point
 from routepulse.kernels.thinning import thin_lines
-from routepulse.operators.relational import derive, over, running_sum, stack, summarize
+from routepulse.relational import derive, over, running_sum, stack, summarize
 from routepulse.schemas import LINE
 from routepulse.workspace import shipped
 
@@ -83,7 +83,9 @@ def shape_edges(shapes: DataFrame, piece_span: int = PIECE_SPAN) -> DataFrame:
     """The straight edge from each vertex to the next one of its shape."""
     pieces, outlines = _pieces(shapes, piece_span)
     inner = pieces.selectExpr(*SHAPE, f"inline({neighbour_pairs('vertices')}) AS (tail, head)")
-    seams = outlines.where("before IS NOT NULL").selectExpr(*SHAPE, "before AS tail", "first AS head")
+    seams = outlines.where("before IS NOT NULL").selectExpr(
+        *SHAPE, "before AS tail", "first AS head"
+    )
     return stack([inner, seams]).selectExpr(
         *SHAPE,
         "tail.lat AS start_lat",

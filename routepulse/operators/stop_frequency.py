@@ -13,11 +13,11 @@ from routepulse.feed import Feed
 from routepulse.functions.clock import frequency, headway
 from routepulse.functions.expressions import name_list
 from routepulse.operators.calls import trip_calls
-from routepulse.operators.relational import derive, over, summarize
 from routepulse.operators.services import Dates
 from routepulse.operators.stops import STOP, at_known_stops, stop_points
 from routepulse.operators.trips import ALL_MODES, BUS, RouteTypes, Schedule, active_trips
 from routepulse.operators.windows import HOURLY, WHOLE_DAY, Windows
+from routepulse.relational import derive, over, summarize
 
 
 def counted_calls(

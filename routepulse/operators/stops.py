@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from routepulse.functions.planar import on_globe, point
-from routepulse.operators.relational import keep_least, stack
+from routepulse.functions.sphere import is_placed
+from routepulse.relational import keep_least, stack
 from routepulse.workspace import scratch_table
 
 STOP = ("feed_id", "stop_id")
@@ -25,6 +26,11 @@ def stop_points(stops: DataFrame) -> DataFrame:
     )
 
 
+def placed_stops(stops: DataFrame) -> DataFrame:
+    """The `geometry` of the stops whose position is known."""
+    return stop_points(stops).where(is_placed("geometry")).select(*STOP, "geometry")
+
+
 def at_known_stops(df: DataFrame, stops: DataFrame, *columns: str) -> DataFrame:
     """The rows in which each of `columns` names a stop of the row's feed."""
     for column in columns:

@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from routepulse.feed import Feed
-from routepulse.operators.relational import derive, keep_least, over, summarize
 from routepulse.operators.services import (
     SERVICE,
     Dates,
@@ -14,6 +13,7 @@ from routepulse.operators.services import (
     service_calendars,
     single_date,
 )
+from routepulse.relational import derive, keep_least, over, summarize
 from routepulse.workspace import spread
 
 # The route types that count as a bus: the basic GTFS code and the general extended one.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from routepulse.functions.clock import DAY_S, HOUR_S, window_label, wrap_midnight
 from routepulse.functions.expressions import over_neighbours
-from routepulse.operators.relational import derive
+from routepulse.relational import derive
 
 _MAX_CUTOFF_HOURS = 1e15  # Keeps seconds within 64 bits; infinity and NaN fail the same test.
 _LAST_CLOCK_HOUR = 999
@@ -73,7 +73,8 @@ class Cutoffs:
         cases = " ".join(f"WHEN {time} < {end} THEN array({i})" for i, end in enumerate(ends))
         found = f"CASE WHEN {time} < {first} THEN NULL {cases} END"
         # A filter would be pushed to the scan and parse every clock text once per comparison.
-        return derive(calls, window_idx=f"{'explode_outer' if keep_outside else 'explode'}({found})")
+        explode = "explode_outer" if keep_outside else "explode"
+        return derive(calls, window_idx=f"{explode}({found})")
 
     def describe(self, counts: DataFrame) -> DataFrame:
         """Add each window's label as `window` and its length as `window_s`."""
@@ -104,11 +105,10 @@ class CutoffSets:
         hours = f"sequence(_from_s DIV {HOUR_S}, least(_to_s DIV {HOUR_S}, {_LAST_CLOCK_HOUR}))"
         inside = F.expr(f"_time_s DIV {HOUR_S} = _hour AND _time_s BETWEEN _from_s AND _to_s")
         # Without nulls in the key, Spark infers no filter that would parse the clock texts again.
-        return (
-            derive(calls, _time_s="coalesce(departure_s, -1)")
-            .join(derive(spans, _hour=f"explode({hours})"), inside, "left" if keep_outside else "inner")
-            .drop("_time_s", "_hour", "_from_s", "_to_s")
-        )
+        timed = derive(calls, _time_s="coalesce(departure_s, -1)")
+        by_hour = derive(spans, _hour=f"explode({hours})")
+        found = timed.join(by_hour, inside, "left" if keep_outside else "inner")
+        return found.drop("_time_s", "_hour", "_from_s", "_to_s")
 
     def describe(self, counts: DataFrame) -> DataFrame:
         """Add each window's label as `window` and its length as `window_s`."""

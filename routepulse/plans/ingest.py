@@ -12,7 +12,7 @@ from routepulse.sources.csv_blocks import column_profile
 from routepulse.sources.folders import read_table, unpack
 from routepulse.sources.tables import load_feed, load_table
 from routepulse.stores.deliveries import DeliveryStore, FeedStore, StopHistory, arrival_batches
-from routepulse.stores.versions import VersionedFolder, report
+from routepulse.versions import VersionedFolder, report
 
 
 def _archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,9 @@ def read_stops_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     stops = read_table(spark, unpacked.latest().path, "stops").selectExpr(
         "CAST(feed_id AS BIGINT) AS delivery_id", *FEED_TABLES["stops"]
     )
-    return stops.join(accepted, "delivery_id").select("delivery_id", "feed_id", *FEED_TABLES["stops"])
+    return stops.join(accepted, "delivery_id").select(
+        "delivery_id", "feed_id", *FEED_TABLES["stops"]
+    )
 
 
 def archive_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from routepulse.operators.calls import malformed_times
 from routepulse.plans.common import DEFAULT_DATE, job_folder, open_day
 from routepulse.sources.layers import read_layer, write_layer
 from routepulse.sources.tables import load_table
-from routepulse.stores.versions import report
+from routepulse.versions import report
 from routepulse.workspace import concurrently, materialize
 
 
@@ -123,7 +123,7 @@ def segment_frequency(
     service_date: str = DEFAULT_DATE,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Line layer of bus trips and vehicles per hour on each segment, per route and for all lines."""
+    """Line layer of bus trips and vehicles per hour on each segment, per route and in total."""
     name, build = "segment_frequency", exports.segment_frequency_layer
     return _publish(spark, data_dir, service_date, output_dir, name, build)
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routepulse.operators import quality
 from routepulse.operators.patterns import located_patterns, shape_fit
-from routepulse.operators.relational import derive, summarize
 from routepulse.plans.common import DEFAULT_DATE, job_folder, open_day
+from routepulse.relational import derive, summarize
 from routepulse.sources.tables import load_feed
-from routepulse.stores.versions import VersionedFolder
+from routepulse.versions import VersionedFolder
 
 
 def feed_key_report(spark: SparkSession, data_dir: str) -> DataFrame:

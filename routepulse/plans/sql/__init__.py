@@ -30,7 +30,8 @@ def definition(name: str, replaced: Mapping[str, str] | None = None) -> str:
     A `dates:` line in the file names the definition that stands in for `chosen_dates`.
     """
     main = _text(name)
-    texts = {"chosen_dates": _text(dates) for dates in _header(main, "dates")} | dict(replaced or {})
+    texts = {"chosen_dates": _text(dates) for dates in _header(main, "dates")}
+    texts.update(replaced or {})
     uses: dict[str, list[str]] = {}
     pending = _header(main, "uses")
     while pending:

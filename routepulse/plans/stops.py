@@ -19,8 +19,10 @@ def station_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     return stops.station_roots(load_feed(spark, data_dir).stops)
 
 
-def cross_feed_stop_matching(spark: SparkSession, data_dir: str, radius_m: float = 100) -> DataFrame:
-    """One shared id for the stops that overlapping feeds list under like names at the same place."""
+def cross_feed_stop_matching(
+    spark: SparkSession, data_dir: str, radius_m: float = 100
+) -> DataFrame:
+    """One shared id for the stops that overlapping feeds list under like names at one place."""
     return matching.match_stops(load_feed(spark, data_dir).stops, radius_m)
 
 

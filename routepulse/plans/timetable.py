@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routepulse.functions.clock import wrap_midnight
 from routepulse.operators import calls, extracts, services, trips, windows
-from routepulse.operators.relational import stack, summarize
 from routepulse.plans.common import DEFAULT_DATE, job_folder, open_day, requested_days
+from routepulse.relational import stack, summarize
 from routepulse.sources.tables import load_feed, load_table
-from routepulse.stores.versions import report, save_tables
+from routepulse.versions import report, save_tables
 
 
 def service_days(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -111,7 +111,9 @@ def bus_day_extract(
     extract = extracts.day_extract(*open_day(spark, data_dir, service_date))
     stored = save_tables(job_folder(spark, output_dir, "bus_day_extract"), **extract)
     rows = stack(table.selectExpr("feed_id", f"'{name}' AS kind") for name, table in stored.items())
-    return summarize(rows, ["feed_id"], **{f"n{name}": f"count_if(kind = '{name}')" for name in stored})
+    return summarize(
+        rows, ["feed_id"], **{f"n{name}": f"count_if(kind = '{name}')" for name in stored}
+    )
 
 
 def approx_network_size(spark: SparkSession, data_dir: str) -> DataFrame:

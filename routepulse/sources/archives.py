@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routepulse.feed import Feed
 from routepulse.operators.editions import EDITION_ORDER
-from routepulse.operators.relational import derive, summarize
+from routepulse.relational import derive, summarize
 from routepulse.schemas import FEED_TABLES
 from routepulse.sources.csv_blocks import (
     CsvError,

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from routepulse.functions.clock import CLOCK_PATTERN
 from routepulse.functions.expressions import let
-from routepulse.operators.relational import derive, summarize
+from routepulse.relational import derive, summarize
 from routepulse.schemas import FEED_TABLES
 
 # Small enough for the 4096 rows of a Parquet reading batch to fit in memory.
@@ -146,7 +146,7 @@ def typed_rows(checked: DataFrame, table: str, keep: Sequence[str]) -> DataFrame
     Absent columns and empty fields are null.
     """
     values = (
-        f"CASE WHEN get(row, places[{i}]) <> '' THEN CAST(row[places[{i}]] AS {kind}) END AS `{name}`"
+        f"IF(get(row, places[{i}]) <> '', CAST(row[places[{i}]] AS {kind}), NULL) AS `{name}`"
         for i, (name, kind) in enumerate(FEED_TABLES[table].items())
     )
     return derive(checked, row=f"explode({_records('body')})").selectExpr(*keep, *values)
@@ -162,7 +162,9 @@ def column_profile(checked: DataFrame, file: Sequence[str]) -> DataFrame:
     column = f"""named_struct('column_name', name,
         'declared', array_contains(wanted, name), 'in_header', array_contains(names, name),
         'nrows', size(rows), 'nfilled', {filled})"""
-    columns = let("rows", _records("body"), f"transform(array_union(wanted, names), name -> {column})")
+    columns = let(
+        "rows", _records("body"), f"transform(array_union(wanted, names), name -> {column})"
+    )
     return summarize(
         derive(checked, wanted=_declared_columns()).selectExpr(*file, f"inline({columns})"),
         [*file, "column_name", "declared", "in_header"],

@@ -7,11 +7,12 @@ import zipfile
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 
 from routepulse.feed import Feed
 from routepulse.files import Folders, safe_name, task_filesystem
-from routepulse.operators.relational import derive
+from routepulse.relational import derive
 from routepulse.sources.csv_blocks import (
     CsvError,
     block_batches,
@@ -24,27 +25,30 @@ from routepulse.workspace import for_each_batch, shipped, spread, widen
 _BLOCK = ("path", "header", "body")
 
 
+def _unpack_archive(content: bytes, uri: str) -> None:
+    files, folder = task_filesystem(uri)
+    files.create_dir(folder)
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        for name in archive.namelist():
+            path, draft = f"{folder}/{safe_name(name)}", f"{folder}/.{uuid.uuid4().hex}"
+            if name.endswith("/") or files.get_file_info(path).type != FileType.NotFound:
+                continue
+            with archive.open(name) as source, files.open_output_stream(draft) as sink:
+                shutil.copyfileobj(source, sink)
+            files.move(draft, path)
+
+
 def unpack(archives: DataFrame, folder: str) -> None:
     """Unpack intact archives, bytes unchanged, into `<folder>/<delivery_id>/`.
 
     Member names are escaped into plain file names, so that none can lead out of its folder. A file
     appears whole, and one that is there already, as after a lost task, is left alone.
     """
-    folder = Folders(archives.sparkSession, folder).root
+    root = Folders(archives.sparkSession, folder).root
 
     def unpack_batch(batch: pa.RecordBatch) -> None:
-        files, root = task_filesystem(folder)
         for delivery_id, content in zip(batch["delivery_id"].to_pylist(), batch["content"]):
-            target = f"{root}/{delivery_id}"
-            files.create_dir(target)
-            with zipfile.ZipFile(io.BytesIO(content.as_py())) as archive:
-                for member in (entry for entry in archive.infolist() if not entry.is_dir()):
-                    path = f"{target}/{safe_name(member.filename)}"
-                    if not files.get_file_info(path).is_file:
-                        draft = f"{target}/.{uuid.uuid4().hex}"
-                        with archive.open(member) as source, files.open_output_stream(draft) as sink:
-                            shutil.copyfileobj(source, sink)
-                        files.move(draft, path)
+            _unpack_archive(content.as_py(), f"{root}/{delivery_id}")
 
     for_each_batch(widen(archives.select("delivery_id", "content"), "delivery_id"), unpack_batch)
 

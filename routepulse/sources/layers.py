@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from routepulse.files import Folders, safe_name, task_filesystem
 from routepulse.schemas import LINE, POINT, ddl
 from routepulse.sources.shapefile import EXTENSIONS, MAX_NAME_CHARS, decode_set, encode_set
-from routepulse.stores.versions import VersionedFolder
+from routepulse.versions import VersionedFolder
 from routepulse.workspace import empty_table, for_each_batch, shipped, spread
 
 # Field names for the layer columns that are longer than a Shapefile allows.
@@ -43,7 +43,17 @@ SHORT_NAMES = {
 SET_RECORDS = 100_000
 _SET_BYTES = 128 * 1024 * 1024
 
-_FIELD_TYPES = {"string", "tinyint", "smallint", "int", "bigint", "float", "double", "date", "boolean"}
+_FIELD_TYPES = {
+    "string",
+    "tinyint",
+    "smallint",
+    "int",
+    "bigint",
+    "float",
+    "double",
+    "date",
+    "boolean",
+}
 _SETS = {"feed_id": "string", "draft": "string", "stem": "string"}
 
 

@@ -1,9 +1,6 @@
-"""Stores that are fed with batches of archives.
-
-Each has an `apply(archives)` that is atomic, changes nothing when repeated, and gives the same
-result however the deliveries are cut into batches and in whatever order those come.
-"""
+"""Stores that are fed with batches of archives."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from datetime import date
 from itertools import pairwise
@@ -19,14 +16,14 @@ from routepulse.operators.editions import (
     unfold_history,
 )
 from routepulse.operators.layouts import BUS_STOP_LAYER, layer_columns
-from routepulse.operators.relational import derive, stack, summarize
 from routepulse.operators.stop_frequency import stop_frequency
 from routepulse.operators.stops import stop_points
+from routepulse.relational import derive, stack, summarize
 from routepulse.schemas import FEED_TABLES, POINT, STORED_TABLES
 from routepulse.sources.archives import BOTH_IDS, EACH_AS_A_FEED, Deliveries
 from routepulse.stores.tables import FeedTables
-from routepulse.stores.versions import VersionedFolder
-from routepulse.workspace import scratch_table
+from routepulse.versions import VersionedFolder
+from routepulse.workspace import scratch_scope, scratch_table
 
 _EDITION = {"delivery_id": "bigint", "published_at": "timestamp"}
 
@@ -47,13 +44,25 @@ def _newer_editions(deliveries: Deliveries, stored: DataFrame) -> DataFrame:
     return scratch_table(offered.where(f"held IS NULL OR {EDITION_ORDER} > held").drop("held"))
 
 
-class DeliveryStore:
+class ArchiveStore(ABC):
+    """A store whose content depends on which deliveries it got, not on their order or batches."""
+
+    def apply(self, archives: DataFrame) -> None:
+        """Take in a batch of archives, all or nothing. Applying it again changes nothing."""
+        with scratch_scope(archives.sparkSession):
+            self._merge(archives)
+
+    @abstractmethod
+    def _merge(self, archives: DataFrame) -> None: ...
+
+
+class DeliveryStore(ArchiveStore):
     """Every accepted delivery's records in eight typed tables, beside a ledger and a quarantine."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._folder = VersionedFolder(spark, root)
 
-    def apply(self, archives: DataFrame) -> None:
+    def _merge(self, archives: DataFrame) -> None:
         deliveries = Deliveries(archives.join(self.ledger(), "delivery_id", "anti"))
         if deliveries.ledger.isEmpty():
             return
@@ -66,7 +75,9 @@ class DeliveryStore:
         return self._folder.read("ledger", columns)
 
     def quarantine(self) -> DataFrame:
-        return self._folder.read("quarantine", {**STORED_TABLES["feed_archives"], "status": "string"})
+        return self._folder.read(
+            "quarantine", {**STORED_TABLES["feed_archives"], "status": "string"}
+        )
 
     def table(self, name: str) -> DataFrame:
         return self._folder.read(name, {"delivery_id": "bigint", **STORED_TABLES[name]})
@@ -99,7 +110,7 @@ class DeliveryStore:
         )
 
 
-class FeedStore:
+class FeedStore(ArchiveStore):
     """The eight timetable tables, holding the highest edition of each feed."""
 
     def __init__(self, spark: SparkSession, root: str):
@@ -107,14 +118,14 @@ class FeedStore:
         self._tables = FeedTables(spark, root, tables, _EDITION)
 
     def start_with(self, feed: Feed) -> None:
-        """Fill a new store with rows that are older than any delivery. A used store is left as is."""
+        """Fill a new store with rows older than any delivery. A used one stays as it is."""
         if self._tables.is_empty():
             tables = feed.tables()
             feeds = stack(table.select("feed_id") for table in tables.values()).distinct()
             no_edition = {name: f"CAST(NULL AS {kind})" for name, kind in _EDITION.items()}
             self._tables.replace(derive(feeds, **no_edition), **tables)
 
-    def apply(self, archives: DataFrame) -> None:
+    def _merge(self, archives: DataFrame) -> None:
         deliveries = Deliveries(archives)
         newer = _newer_editions(deliveries, self._tables.feeds())
         if not newer.isEmpty():
@@ -135,7 +146,7 @@ class FeedStore:
         )
 
 
-class StopLayerStore:
+class StopLayerStore(ArchiveStore):
     """The bus stop frequencies of one date, from the highest edition of each feed."""
 
     _ROWS = {
@@ -156,7 +167,7 @@ class StopLayerStore:
         self._tables = FeedTables(spark, root, {"rows": self._ROWS}, _EDITION)
         self._day = day
 
-    def apply(self, archives: DataFrame) -> None:
+    def _merge(self, archives: DataFrame) -> None:
         deliveries = Deliveries(archives)
         newer = _newer_editions(deliveries, self._tables.feeds())
         if not newer.isEmpty():
@@ -167,7 +178,7 @@ class StopLayerStore:
         return self._tables.read("rows")
 
 
-class StopHistory:
+class StopHistory(ArchiveStore):
     """One row per stop and run of editions in which its name and position stay the same."""
 
     _TABLES = {
@@ -186,7 +197,7 @@ class StopHistory:
     def __init__(self, spark: SparkSession, root: str):
         self._tables = FeedTables(spark, root, self._TABLES, marks={})
 
-    def apply(self, archives: DataFrame) -> None:
+    def _merge(self, archives: DataFrame) -> None:
         """A late edition renumbers those after it, so the runs of its feed are formed anew.
 
         They are unfolded from the history itself; earlier archives are not read again.

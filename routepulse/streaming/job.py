@@ -1,11 +1,12 @@
 """Starting, stopping and resuming a stream."""
 
 from collections.abc import Callable
-from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from routepulse.stores.deliveries import ArchiveStore
+
 
 def start_stream(
     updates: DataFrame, root: str, apply: Callable[[DataFrame, int], None], every: str | None
@@ -20,12 +21,8 @@ def start_stream(
     return writer.option("checkpointLocation", f"{root}/progress").start()
 
 
-class ArchiveStore(Protocol):
-    def apply(self, archives: DataFrame) -> None: ...
-
-
 def follow_archives(
     archives: DataFrame, store: ArchiveStore, root: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep any of the stores in `routepulse.stores.deliveries` current from a stream of archives."""
+    """Keep a store current from a stream of archives."""
     return start_stream(archives, root, lambda batch, _: store.apply(batch), every)

@@ -80,7 +80,7 @@ class VersionedFolder:
 
     @contextmanager
     def publish(self, replaces: bool = False, **notes: Any) -> Iterator[Version]:
-        """Hand out a hidden folder to fill, which becomes the next version if the block succeeds."""
+        """Hand out a hidden folder to fill, which becomes the next version if all goes well."""
         number = max(self._numbers(), default=0) + 1
         notes = {"replaces": replaces, **notes}
         staging = f"{self.root}/_staging-{uuid.uuid4().hex}"

@@ -6,6 +6,8 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -18,6 +20,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _Function = TypeVar("_Function", bound=Callable)
 _RUN_FOLDER = f"routepulse-{uuid.uuid4().hex}"
+_SCRATCH = ContextVar("scratch", default="scratch")
 _SETUP = threading.Lock()
 
 
@@ -43,7 +46,7 @@ def fresh_output(spark: SparkSession, purpose: str) -> str:
 
 
 def _scratch_folder(spark: SparkSession) -> str:
-    return f"{shared_folder(spark)}/{_RUN_FOLDER}/scratch"
+    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{_SCRATCH.get()}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -69,6 +72,18 @@ def clear_scratch(spark: SparkSession) -> None:
     Folders(spark, folder).discard(folder)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """For one step of a long job: remove the scratch tables written in this block when it ends."""
+    token = _SCRATCH.set(f"{_SCRATCH.get()}/{uuid.uuid4().hex}")
+    folder = _scratch_folder(spark)
+    try:
+        yield
+    finally:
+        _SCRATCH.reset(token)
+        Folders(spark, folder).discard(folder)
+
+
 def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """A table without rows, which the optimizer removes from joins and unions."""
     fields = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
@@ -93,7 +108,7 @@ def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list
     """Run independent Spark actions side by side and return their results in order."""
     jobs = [inheritable_thread_target(spark)(job) for job in jobs]
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
-        running = [pool.submit(job) for job in jobs]
+        running = [pool.submit(copy_context().run, job) for job in jobs]
         return [job.result() for job in running]
 
 

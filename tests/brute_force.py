@@ -88,7 +88,8 @@ def douglas_peucker(line: list[complex], tolerance: float) -> list[complex]:
     if not gaps or max(gaps) <= tolerance:
         return [line[0], line[-1]]
     pivot = gaps.index(max(gaps)) + 1
-    return douglas_peucker(line[: pivot + 1], tolerance)[:-1] + douglas_peucker(line[pivot:], tolerance)
+    before, after = (douglas_peucker(part, tolerance) for part in (line[: pivot + 1], line[pivot:]))
+    return before[:-1] + after
 
 
 def least_gaps_on_vertices(line: list[complex], stops: list[complex]) -> float:
@@ -138,7 +139,7 @@ def _bounds(points: list[tuple[float, float]]) -> tuple[float, ...]:
 
 
 def read_shapefile(path: Path) -> list[dict]:
-    """A set's records, read field by field as the format describes, checking every length and box."""
+    """A set's records, read field by field, with every length and bounding box checked."""
     shp, shx, dbf = (path.with_suffix(suffix).read_bytes() for suffix in (".shp", ".shx", ".dbf"))
     assert path.with_suffix(".cpg").read_text() == "UTF-8"
     assert path.with_suffix(".prj").read_text().startswith('GEOGCS["GCS_WGS_1984"')

@@ -1,6 +1,7 @@
 """Running the SQL definitions, and comparing tables whatever their row order."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from routepulse.plans.catalog import JOBS
 from routepulse.plans.sql import definition
 
 
@@ -60,6 +62,19 @@ def assert_same_rows(actual: DataFrame | Iterable[dict], expected: DataFrame | I
     assert len(actual) == len(expected)
 
 
+@contextmanager
+def running(spark, data_dir: str, names: Iterable[str]) -> Iterator[Callable[[str], list[dict]]]:
+    """Start jobs and hand out their rows by name. Jobs this small mostly wait, so they overlap."""
+    pool = ThreadPoolExecutor(4)
+    started = {
+        name: pool.submit(lambda job: rows(job(spark, data_dir)), JOBS[name]) for name in names
+    }
+    try:
+        yield lambda name: started[name].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 @contextmanager
 def settings(spark, values: Mapping[str, str]):
     """Change session settings for the length of a block."""

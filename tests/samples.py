@@ -34,7 +34,11 @@ we,0,0,0,0,0,1,1,20231101,20231231
 cx,1,1,1,1,1,0,0,20231101,20231231
 old,1,1,1,1,1,0,0,20231101,20231126
 """,
-    "calendar_dates": "service_id,date,exception_type\nex,20231127,1\ncx,20231127,2\nwe,20231128,1\n",
+    "calendar_dates": """service_id,date,exception_type
+ex,20231127,1
+cx,20231127,2
+we,20231128,1
+""",
     "trips": """trip_id,route_id,service_id,direction_id,shape_id
 t1,r1,wk,0,s1
 t2,r1,wk,0,s1
@@ -92,7 +96,12 @@ _ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
     "array<double>": pa.list_(pa.float64()),
 }
-PARSERS = {"string": str, "bigint": int, "double": float, "boolean": {"0": False, "1": True}.__getitem__}
+PARSERS = {
+    "string": str,
+    "bigint": int,
+    "double": float,
+    "boolean": {"0": False, "1": True}.__getitem__,
+}
 
 
 def arrow_table(name: str, records: Iterable[Mapping]) -> pa.Table:
@@ -136,8 +145,10 @@ def town_zip(prefix: str = "", **members: str | bytes | None) -> bytes:
     return buffer.getvalue()
 
 
-def delivery(number: int, content: bytes | None, feed_id: str = "town", day: int | None = 1) -> dict:
-    """An archive that was published on a day of October, and received in the order of its number."""
+def delivery(
+    number: int, content: bytes | None, feed_id: str = "town", day: int | None = 1
+) -> dict:
+    """An archive published on a day of October, and received in the order of its number."""
     return {
         "delivery_id": number,
         "feed_id": feed_id,
@@ -151,18 +162,32 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
     """Three small feeds full of nulls, repeats, clashing keys, bad texts and geometric ties."""
     rng = random.Random(seed)
     tables: dict[str, list[dict]] = {name: [] for name in FEED_TABLES}
-    stop_ids = ["7", "007", "s", "S", "S ", "a - b", "a", "b - c", "é", "é", "ｚ", "😀", ""]
+    stop_ids = ["7", "007", "s", "S", "S ", "a - b", "a", "b - c", "é", "e\u0301", "ｚ", "😀", ""]
     names = ["100", "20", "M41", "m41", "NA", "20 ", "ｚ", "😀", "", "x" * 253 + "é"]
     days = ["20231120", "20231125", "20231126", "20231127", "20231128", "20231205"]
     bad_days = ["2023-11-27", "20231131", "20231127 ", "20231127\n", "2023112", "２０２３1127"]
-    bad_clocks = ["", "  ", "8h", "07:61:00", "7:00", "1000:00:00", "\t7:00:00", "7:00:00\n", "７:00:00"]
+    bad_clocks = [
+        "",
+        "  ",
+        "8h",
+        "07:61:00",
+        "7:00",
+        "1000:00:00",
+        "\t7:00:00",
+        "7:00:00\n",
+        "７:00:00",
+    ]
 
     def clock() -> str:
         hour = rng.choice([0, 1, 6, 7, 8, 8, 8, 9, 9, 22, 23, 24, 25, 47, 48, 120])
         time = f"{rng.choice(['', '0', ' '])}{hour}:{rng.choice(['00', '06', '30', '59'])}:00"
         return rng.choice(bad_clocks) if rng.random() < 0.1 else time + rng.choice(["", "", " "])
 
-    for feed_id, lon, lat in [("messy", 13.25, 52.5), ("Messy", 13.25, 52.5), ("../é f", -0.0, -0.0)]:
+    for feed_id, lon, lat in [
+        ("messy", 13.25, 52.5),
+        ("Messy", 13.25, 52.5),
+        ("../é f", 0.0, 0.0),
+    ]:
 
         def add(name: str, **values) -> None:
             record = {key: value for key, value in values.items() if rng.random() > 0.04}
@@ -226,5 +251,6 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
                 sequence = rng.randrange(-2, 12) * 20_000
                 add("shapes", shape_id=f"h{shape}", shape_pt_sequence=sequence, **position)
         for sequence in range(3):
-            add("shapes", shape_id="h5", shape_pt_sequence=sequence, shape_pt_lon=lon + 0, shape_pt_lat=1.0)
+            standing_still = {"shape_pt_lon": lon, "shape_pt_lat": 1.0}
+            add("shapes", shape_id="h5", shape_pt_sequence=sequence, **standing_still)
     return tables

@@ -22,7 +22,10 @@ def write_files(folder, **contents: bytes):
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=500)
-@given(st.lists(st.sampled_from(["a", "é", ",", '"', '""', "\n", "\r\n"]), max_size=25), st.integers(1, 9))
+@given(
+    st.lists(st.sampled_from(["a", "é", ",", '"', '""', "\n", "\r\n"]), max_size=25),
+    st.integers(1, 9),
+)
 def test_blocks_hold_whole_records_wherever_the_reads_end(pieces, block_chars):
     content = "".join(pieces).encode()
     try:
@@ -38,13 +41,14 @@ def test_blocks_hold_whole_records_wherever_the_reads_end(pieces, block_chars):
 
 def test_text_returns_exactly_from_files_of_every_layout(spark, tmp_path):
     rng, expected = random.Random(0), []
-    parts = ["", "NA", " ", "007", ",", '"', "\n", "\r\n", "\\", "#", "é", "😀", "\x00", "﻿"]
+    parts = ["", "NA", " ", "007", ",", '"', "\n", "\r\n", "\\", "#", "é", "😀", "\x00", "\ufeff"]
     columns = ["stop_id", "stop_name", "stop_desc"]
     for number in range(8):
         header = rng.sample([*columns, "extra"], 4)
         text = io.StringIO()
         quoting = csv.QUOTE_ALL if number & 1 else csv.QUOTE_MINIMAL
-        writer = csv.DictWriter(text, header, quoting=quoting, lineterminator="\r\n"[number >> 1 & 1 :])
+        line_end = "\n" if number & 2 else "\r\n"
+        writer = csv.DictWriter(text, header, quoting=quoting, lineterminator=line_end)
         writer.writeheader()
         for _ in range(3000 if number < 2 else 30):
             record = {column: "".join(rng.choices(parts, k=rng.randrange(4))) for column in header}
@@ -52,8 +56,12 @@ def test_text_returns_exactly_from_files_of_every_layout(spark, tmp_path):
             text.write(rng.choice(["", "", "\n"]))
             expected.append({"feed_id": f"feed {number}"} | {c: record[c] or None for c in columns})
         encoding = "utf-8-sig" if number & 4 else "utf-8"
-        write_files(tmp_path / f"feed {number}", stops=text.getvalue().rstrip("\r\n").encode(encoding))
-    assert_same_rows(read_table(spark, str(tmp_path), "stops").select("feed_id", *columns), expected)
+        write_files(
+            tmp_path / f"feed {number}", stops=text.getvalue().rstrip("\r\n").encode(encoding)
+        )
+    assert_same_rows(
+        read_table(spark, str(tmp_path), "stops").select("feed_id", *columns), expected
+    )
 
 
 def test_one_reader_serves_all_tables_of_unpacked_archives(spark, town, tmp_path):
@@ -62,7 +70,8 @@ def test_one_reader_serves_all_tables_of_unpacked_archives(spark, town, tmp_path
     feed = read_feed_folders(spark, str(tmp_path))
     for name in FEED_TABLES:
         assert_same_rows(feed.table(name).drop("feed_id"), town.table(name).drop("feed_id"))
-    assert tuples(stop_frequency(feed, MONDAY), "feed_id", "ntrips") == [("7", n) for n in (1, 2, 4, 4)]
+    counts = tuples(stop_frequency(feed, MONDAY), "feed_id", "ntrips")
+    assert counts == [("7", 1), ("7", 2), ("7", 4), ("7", 4)]
 
 
 def test_members_cannot_leave_their_folder(spark, tmp_path):
@@ -78,7 +87,11 @@ def test_an_absent_table_is_empty(spark, tmp_path):
 # The files are corrupted on purpose.
 @pytest.mark.parametrize(
     ("content", "fault"),
-    [(b"stop_id\n\xff", "bad_csv"), (b"stop_id\na,b", "bad_csv"), (b"stop_lat\nnorth", "bad_value")],
+    [
+        (b"stop_id\n\xff", "bad_csv"),
+        (b"stop_id\na,b", "bad_csv"),
+        (b"stop_lat\nnorth", "bad_value"),
+    ],
 )
 def test_a_broken_file_is_named(spark, tmp_path, content, fault):
     write_files(tmp_path / "town", stops=content)

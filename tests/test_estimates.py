@@ -17,7 +17,9 @@ from tests.samples import MONDAY, TOWN, town_feed
 
 def test_network_size_is_within_five_percent(spark, data):
     calls = by_sql(data, "running_calls", {"chosen_dates": definition("service_days")})
-    exact = group(calls + [call | {"service_date": None} for call in calls], "feed_id", "service_date")
+    exact = group(
+        calls + [call | {"service_date": None} for call in calls], "feed_id", "service_date"
+    )
     estimates = tuples(timetable.approx_network_size(spark, data))
     assert len(estimates) == len(exact)
     for feed_id, day, *found in estimates:
@@ -28,7 +30,9 @@ def test_network_size_is_within_five_percent(spark, data):
 
 def test_gap_quantiles_are_within_one_percent_of_rank(spark, data):
     gaps = [gap for gap in by_sql(data, "bus_departure_gaps") if gap["gap_s"]]
-    exact = group((gap | {"hour": gap["departure_s"] // 3600 % 24} for gap in gaps), "feed_id", "hour")
+    exact = group(
+        (gap | {"hour": gap["departure_s"] // 3600 % 24} for gap in gaps), "feed_id", "hour"
+    )
     estimates = tuples(routes.approx_gap_quantiles(spark, data))
     assert len(estimates) == len(exact)
     for feed_id, hour, ngaps, *found in estimates:
@@ -49,7 +53,9 @@ def lloyd_cost(vectors: np.ndarray, rng) -> float:
 
 
 def test_clusters_are_a_good_k_means_solution(spark, odd_data):
-    profiles = sorted(by_sql(odd_data, "stop_hourly_profile"), key=lambda p: (p["feed_id"], p["stop_id"]))
+    profiles = sorted(
+        by_sql(odd_data, "stop_hourly_profile"), key=lambda p: (p["feed_id"], p["stop_id"])
+    )
     *keys, clusters, distances = zip(*tuples(stops.stop_profile_clusters(spark, odd_data)))
     assert list(zip(*keys)) == [(p["feed_id"], p["stop_id"]) for p in profiles]
 
@@ -64,10 +70,8 @@ def test_clusters_are_a_good_k_means_solution(spark, odd_data):
 
 
 def test_fewer_distinct_profiles_than_clusters(spark):
-    counts = [[1, 1], [5, 5], [0, 3]]
-    profiles = spark.createDataFrame(
-        [("town", str(i), hours) for i, hours in enumerate(counts)], ["feed_id", "stop_id", "trips_by_hour"]
-    )
+    counts = [("town", "a", [1, 1]), ("town", "b", [5, 5]), ("town", "c", [0, 3])]
+    profiles = spark.createDataFrame(counts, ["feed_id", "stop_id", "trips_by_hour"])
     _, clusters, distances = zip(*tuples(cluster_profiles(profiles).drop("feed_id")))
     assert clusters[0] == clusters[1] != clusters[2] and distances == (0, 0, 0)
     assert cluster_profiles(profiles.where("false")).isEmpty()
@@ -75,9 +79,18 @@ def test_fewer_distinct_profiles_than_clusters(spark):
 
 def test_run_times_beat_the_median_on_held_out_trips(spark, data):
     nowhere = (None, {"lon": 0, "lat": 0})
-    placed = group((s for s in by_sql(data, "stop_points") if s["geometry"] not in nowhere), "feed_id", "stop_id")
+    placed = group(
+        (s for s in by_sql(data, "stop_points") if s["geometry"] not in nowhere),
+        "feed_id",
+        "stop_id",
+    )
     expected = sorted(
-        (hop["feed_id"], hop["trip_id"], hop["hop_no"], zlib.crc32(hop["trip_id"].encode()) % 5 == 0)
+        (
+            hop["feed_id"],
+            hop["trip_id"],
+            hop["hop_no"],
+            zlib.crc32(hop["trip_id"].encode()) % 5 == 0,
+        )
         + (hop["run_s"] if hop["run_s"] is not None and hop["run_s"] >= 0 else None,)
         for hop in by_sql(data, "trip_hops")
         if hop["start_stop_id"] != hop["end_stop_id"]
@@ -89,7 +102,11 @@ def test_run_times_beat_the_median_on_held_out_trips(spark, data):
 
     timed = [row[3:] for row in found if row[4] is not None]
     guess = median(actual for held_out, actual, _ in timed if not held_out)
-    errors = [(abs(actual - predicted), abs(actual - guess)) for held_out, actual, predicted in timed if held_out]
+    errors = [
+        (abs(actual - predicted), abs(actual - guess))
+        for held_out, actual, predicted in timed
+        if held_out
+    ]
     model_error, guess_error = map(fmean, zip(*errors))
     assert model_error <= 0.85 * guess_error
 

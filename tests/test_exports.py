@@ -2,7 +2,13 @@
 
 import pytest
 
-from routepulse import export_all_layers, export_line_layer, export_stop_layer, exports, read_feed_zips
+from routepulse import (
+    export_all_layers,
+    export_line_layer,
+    export_stop_layer,
+    exports,
+    read_feed_zips,
+)
 from routepulse.cli import main
 from tests.brute_force import read_shapefile
 from tests.helpers import assert_same_rows, tuples

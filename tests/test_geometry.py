@@ -11,8 +11,8 @@ from routepulse.functions import utm
 from routepulse.functions.planar import point
 from routepulse.kernels.snapping import nearest_edges, place_on_line
 from routepulse.kernels.thinning import thin_lines
-from routepulse.operators.relational import derive
 from routepulse.plans import layers, shapes
+from routepulse.relational import derive
 from tests import brute_force
 from tests.brute_force import group
 from tests.helpers import assert_same_rows, by_sql, rows, tuples
@@ -72,7 +72,8 @@ def test_stops_in_order_are_at_least_as_close_as_on_vertices(line, stops):
 def test_skipping_far_runs_of_a_long_line_changes_nothing():
     rng = np.random.default_rng(0)
     walk = np.cumsum(rng.choice([0, 1, -1, 1j, -1j, 9 + 4j], 3000))
-    line, stops = np.append(walk, walk[::-1]), rng.choice(walk, 100) + rng.choice([0, 0.5j, 40], 100)
+    line = np.append(walk, walk[::-1])
+    stops = rng.choice(walk, 100) + rng.choice([0, 0.5j, 40], 100)
     one_by_one = [nearest_edges(line, stops[i : i + 1])[0] for i in range(len(stops))]
     assert list(nearest_edges(line, stops)) == one_by_one
 
@@ -80,7 +81,9 @@ def test_skipping_far_runs_of_a_long_line_changes_nothing():
 @examples
 @given(st.lists(lines, min_size=1, max_size=4))
 def test_thinning_stays_within_the_tolerance(batch):
-    geometries = pa.array([[{"lon": v.real, "lat": v.imag} for v in line] for line in [[0j], *batch]])
+    geometries = pa.array(
+        [[{"lon": v.real, "lat": v.imag} for v in line] for line in [[0j], *batch]]
+    )
     for line, kept in zip(batch, thin_lines(geometries[1:], 1.3).to_pylist(), strict=True):
         assert_thinned_within(line, as_complex(kept), 1.3)
 
@@ -112,7 +115,9 @@ def test_patterns_are_refitted_only_where_they_are_out_of_order(spark, odd_data)
             [complex(call["snap_lon"], call["snap_lat"]) for call in calls],
         )
         if all(a["fraction"] <= b["fraction"] for a, b in pairwise(nearest[key])):
-            assert_same_rows(calls, [{name: call[name] for name in calls[0]} for call in nearest[key]])
+            assert_same_rows(
+                calls, [{name: call[name] for name in calls[0]} for call in nearest[key]]
+            )
 
 
 def test_segments_in_order_follow_the_stop_sequence_and_join_up(spark, odd_data):
@@ -142,7 +147,7 @@ def test_zones(spark):
 
 
 def gauss_krueger(lon_offset: float, lat: float) -> complex:
-    """Northing + easting*i without any series: the meridian arc, integrated to a complex latitude."""
+    """Northing + easting*i, by integrating the meridian arc up to a complex latitude."""
     e = math.sqrt(utm.FLATTENING * (2 - utm.FLATTENING))
     sine = math.sin(math.radians(lat))
     isometric = complex(math.atanh(sine) - e * math.atanh(e * sine), math.radians(lon_offset))

@@ -8,7 +8,7 @@ from routepulse import read_layer, write_layer
 from routepulse.plans import layers
 from routepulse.schemas import LINE, POINT
 from routepulse.sources.layers import SHORT_NAMES, field_names
-from routepulse.stores.versions import VersionedFolder
+from routepulse.versions import VersionedFolder
 from tests.brute_force import read_shapefile
 from tests.helpers import assert_same_rows, by_sql, settings, tuples
 
@@ -33,7 +33,10 @@ def as_filed(row: dict) -> dict:
 
 @pytest.mark.parametrize(
     ("job", "source"),
-    [(layers.write_point_layer, "all_stop_frequency"), (layers.write_line_layer, "segment_frequency")],
+    [
+        (layers.write_point_layer, "all_stop_frequency"),
+        (layers.write_line_layer, "segment_frequency"),
+    ],
 )
 def test_files_hold_every_row_once(spark, odd_data, tmp_path, job, source):
     expected = [as_filed(row) for row in by_sql(odd_data, source)]
@@ -46,7 +49,10 @@ def test_files_hold_every_row_once(spark, odd_data, tmp_path, job, source):
 
 @pytest.mark.parametrize(
     ("kind", "shape", "points"),
-    [(POINT, (0.1, -2.0), [(0.1, -2.0)]), (LINE, [(3.0, 1.0), (-1.0, 2.0)], [(3.0, 1.0), (-1.0, 2.0)])],
+    [
+        (POINT, (0.1, -2.0), [(0.1, -2.0)]),
+        (LINE, [(3.0, 1.0), (-1.0, 2.0)], [(3.0, 1.0), (-1.0, 2.0)]),
+    ],
 )
 def test_odd_values_and_feed_names(spark, tmp_path, kind, shape, points):
     values = (" é,\n", -(2**63), 1e12 + 0.5, date(2024, 2, 29), False, shape)
@@ -63,7 +69,14 @@ def test_odd_values_and_feed_names(spark, tmp_path, kind, shape, points):
 
 def test_field_names_are_short_and_distinct():
     columns = ["start_stop_id", "start_stop_name", "population_1", "population_2", "a b", "A_B"]
-    assert field_names(columns) == ["start_id", "start_nm", "population", "populati_1", "a_b", "A_B_1"]
+    assert field_names(columns) == [
+        "start_id",
+        "start_nm",
+        "population",
+        "populati_1",
+        "a_b",
+        "A_B_1",
+    ]
 
 
 def test_a_large_feed_is_cut_into_sets_and_a_rerun_replaces_them(spark, tmp_path):
@@ -91,9 +104,14 @@ def failing(layer, attempts: int):
 def test_a_retried_task_leaves_no_doubled_set(spark, tmp_path, monkeypatch):
     # Without the shuffle and the sort, a task has written sets by the time that it dies.
     monkeypatch.setattr(type(spark.range(1)), "sortWithinPartitions", lambda df, *_: df)
-    streaming = {"spark.sql.adaptive.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "500"}
+    streaming = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "500",
+    }
     with settings(spark, streaming):
-        write_layer(failing(numbered_points(spark, 50_000), attempts=1), str(tmp_path), set_records=1000)
+        write_layer(
+            failing(numbered_points(spark, 50_000), attempts=1), str(tmp_path), set_records=1000
+        )
     assert sorted(int(record["id"]) for record in records_in(tmp_path)) == list(range(50_000))
 
 

@@ -30,7 +30,11 @@ def known(odd_data):
 
 @pytest.fixture(scope="module")
 def calls(odd_data, known):
-    return [call for call in by_sql(odd_data, "stop_events") if (call["feed_id"], call["stop_id"]) in known]
+    return [
+        call
+        for call in by_sql(odd_data, "stop_events")
+        if (call["feed_id"], call["stop_id"]) in known
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -48,9 +52,15 @@ def origins(odd_data):
 
 
 def rides(calls, move):
-    trips = group((call for call in calls if call["stop_sequence"] is not None), "feed_id", "trip_id")
+    trips = group(
+        (call for call in calls if call["stop_sequence"] is not None), "feed_id", "trip_id"
+    )
     return [
-        ((feed_id, on["stop_id"]), (feed_id, off["stop_id"]), move(on["departure_s"], off["arrival_s"]))
+        (
+            (feed_id, on["stop_id"]),
+            (feed_id, off["stop_id"]),
+            move(on["departure_s"], off["arrival_s"]),
+        )
         for (feed_id, _), trip in trips.items()
         for on, off in permutations(trip, 2)
         if on["stop_sequence"] < off["stop_sequence"]
@@ -77,7 +87,8 @@ def test_components_of_a_graph_that_needs_many_blocks(spark):
     moves = [(*ends, lambda name: name) for link in links for ends in (link, link[::-1])]
     expected = brute_force.least_labels({node: node for link in links for node in link}, moves)
     members = [[row["node"] for row in component] for component in found.values()]
-    assert sorted((node, min(nodes)) for nodes in members for node in nodes) == sorted(expected.items())
+    named = [(node, min(nodes)) for nodes in members for node in nodes]
+    assert sorted(named) == sorted(expected.items())
 
 
 def test_centrality(spark, odd_data, feed, hops):
@@ -91,7 +102,9 @@ def test_centrality(spark, odd_data, feed, hops):
         ]
 
     assert_same_rows(jobs.stop_centrality(spark, odd_data), expected(20))
-    assert_same_rows(network.stop_centrality(feed, MONDAY, iterations=3, block_rows=40), expected(3))
+    assert_same_rows(
+        network.stop_centrality(feed, MONDAY, iterations=3, block_rows=40), expected(3)
+    )
 
 
 def test_distances(spark, odd_data, origins):
@@ -105,8 +118,12 @@ def test_distances(spark, odd_data, origins):
         ).items()
     ]
     assert_same_rows(jobs.hub_network_distance(spark, odd_data), expected)
-    segments = spark.createDataFrame(links, ["feed_id", "route_id", "start_stop_id", "end_stop_id", "distance_m"])
-    assert_same_rows(network.network_distances(segments, origin_table(spark, origins), 12), expected)
+    segments = spark.createDataFrame(
+        links, ["feed_id", "route_id", "start_stop_id", "end_stop_id", "distance_m"]
+    )
+    assert_same_rows(
+        network.network_distances(segments, origin_table(spark, origins), 12), expected
+    )
 
 
 def test_earliest_arrivals(spark, odd_data, feed, calls, origins):
@@ -115,7 +132,9 @@ def test_earliest_arrivals(spark, odd_data, feed, calls, origins):
         return lambda time: arrival if timed and time <= departure <= arrival else None
 
     times = brute_force.least_labels(dict.fromkeys(origins.items(), LEAVE_S), rides(calls, ride))
-    expected = sorted((*stop, origins[stop[0]], time, time - LEAVE_S) for stop, time in times.items())
+    expected = sorted(
+        (*stop, origins[stop[0]], time, time - LEAVE_S) for stop, time in times.items()
+    )
     assert tuples(jobs.earliest_arrivals(spark, odd_data)) == expected
     in_parts = network.earliest_arrivals(feed, MONDAY, origin_table(spark, origins), LEAVE_S, 200)
     assert tuples(in_parts) == expected
@@ -133,7 +152,9 @@ def test_fewest_boardings(spark, odd_data, feed, calls, origins):
 
 def test_station_roots_of_long_chains_and_rings(spark, feed, known):
     parents = {f"c{n}": f"c{n + 1}" for n in range(20)} | {"x": "y", "y": "x", "z": "x", "me": "me"}
-    chains = table(spark, "stops", ({"stop_id": s, "parent_station": p} for s, p in parents.items()))
+    chains = table(
+        spark, "stops", ({"stop_id": s, "parent_station": p} for s, p in parents.items())
+    )
     links = {("town", stop): parent for stop, parent in parents.items()}
     links |= {key: stop["parent_station"] for key, stop in known.items()}
 
@@ -144,4 +165,5 @@ def test_station_roots_of_long_chains_and_rings(spark, feed, known):
             stop = links[feed_id, stop]
         return None, None, True
 
-    assert tuples(station_roots(feed.stops.union(chains))) == sorted((*s, *climb(*s)) for s in links)
+    expected = sorted((*stop, *climb(*stop)) for stop in links)
+    assert tuples(station_roots(feed.stops.union(chains))) == expected

@@ -16,7 +16,9 @@ METRE = 1 / 111_195
 
 def test_neighbours_are_found_across_the_date_line_and_the_pole(spark):
     rng = random.Random(0)
-    places = [((rng.uniform(-0.01, 0.01) + 360) % 360 - 180, rng.uniform(-0.01, 0.01)) for _ in range(60)]
+    places = [
+        ((rng.uniform(-0.01, 0.01) + 360) % 360 - 180, rng.uniform(-0.01, 0.01)) for _ in range(60)
+    ]
     places += [(rng.uniform(-180, 180), 90 - rng.uniform(0, 0.01)) for _ in range(60)]
     left = spark.createDataFrame([(place,) for place in places], f"point {POINT}").coalesce(1)
     right = left.toDF("other")
@@ -42,7 +44,9 @@ def test_stops_match_by_name_and_place(spark):
         ("rail", "unnamed"): (None, 9000, 0),
     }
     records = [
-        dict(feed_id=feed, stop_id=stop, stop_name=name, stop_lon=10 + x * METRE, stop_lat=y * METRE)
+        dict(
+            feed_id=feed, stop_id=stop, stop_name=name, stop_lon=10 + x * METRE, stop_lat=y * METRE
+        )
         for (feed, stop), (name, x, y) in listed.items()
     ]
     records += [
@@ -75,8 +79,8 @@ def test_lines_on_one_street_merge_and_others_do_not(spark):
         line("city", "detour", 1, (0, 0), (250, 200), (500, 0)),
         line("city", "parked", 2, (3000, 0), (3000, 0)),
     ]
-    columns = f"feed_id string, route_id string, route_short_name string, ntrips long, geometry {LINE}"
-    merged = merge_corridors(spark.createDataFrame(routes, columns))
+    columns = "feed_id string, route_id string, route_short_name string, ntrips long"
+    merged = merge_corridors(spark.createDataFrame(routes, f"{columns}, geometry {LINE}"))
     assert tuples(merged, "lines", "nfeeds", "ntrips", f"round(geometry[0].lon / {METRE})") == [
         ("back", 1, 7, 500),
         ("detour", 1, 1, 0),

@@ -6,9 +6,16 @@ from types import SimpleNamespace
 import pytest
 
 from routepulse import clear_scratch, workspace
-from routepulse.operators.relational import number_rows
 from routepulse.plans.catalog import JOBS
-from routepulse.workspace import CHECKPOINT_SETTING, fresh_output, scratch_table, shared_folder
+from routepulse.relational import number_rows
+from routepulse.workspace import (
+    CHECKPOINT_SETTING,
+    concurrently,
+    fresh_output,
+    scratch_scope,
+    scratch_table,
+    shared_folder,
+)
 from tests.helpers import assert_same_rows, by_sql, settings, tuples
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -46,7 +53,9 @@ def test_frequencies_scan_calls_once_with_equi_joins_in_the_jvm(spark, data, cap
 
 
 def test_the_date_is_pushed_into_the_calendar_scans(spark, data, capsys):
-    pushed = " ".join(re.findall("PushedFilters.*", plan_of(JOBS["active_trips"](spark, data), capsys)))
+    pushed = " ".join(
+        re.findall("PushedFilters.*", plan_of(JOBS["active_trips"](spark, data), capsys))
+    )
     assert "EqualTo(date,20231127)" in pushed and "LessThanOrEqual(start_date,20231127)" in pushed
 
 
@@ -82,7 +91,12 @@ def test_clearing_scratch_tables_leaves_everything_else(spark, tmp_path, monkeyp
     monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
     (tmp_path / "theirs").touch()
     spark.range(1).write.parquet(output := fresh_output(spark, "job"))
-    scratch_table(spark.range(1))
+    lasting = scratch_table(spark.range(1))
+    before = set(tmp_path.rglob("*"))
+    with scratch_scope(spark):
+        concurrently(spark, [lambda: scratch_table(lasting)])
+    assert set(tmp_path.rglob("*")) == before
+
     clear_scratch(spark)
     assert {str(path.parent) for path in tmp_path.rglob("*.parquet")} == {output}
     assert (tmp_path / "theirs").exists()

@@ -1,7 +1,7 @@
 from datetime import timedelta
 
 from routepulse import ALL_MODES, Cutoffs, Feed, stop_frequency
-from routepulse.operators.relational import derive, stack
+from routepulse.relational import derive, stack
 from tests.helpers import assert_same_rows, tuples
 from tests.samples import MONDAY
 

@@ -8,7 +8,7 @@ from routepulse.sources.tables import load_feed
 from routepulse.stores import tables
 from routepulse.stores.deliveries import FeedStore, StopHistory, StopLayerStore, arrival_batches
 from routepulse.stores.tables import DatedTable, FeedTables, KeyedTable
-from routepulse.stores.versions import Version, VersionedFolder
+from routepulse.versions import Version, VersionedFolder
 from tests.helpers import assert_same_rows, tuples
 from tests.samples import MONDAY, TOWN, delivery, table, town_zip
 
@@ -39,7 +39,9 @@ def test_only_finished_versions_are_read(spark, tmp_path):
 def test_keyed_rows_are_updated_deleted_and_folded(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "MAX_VERSIONS", 2)
     counts = KeyedTable(spark, str(tmp_path), {"k": "string"}, {"n": "int"}, exists="n > 0")
-    for batch, values in enumerate(["('a', 5), (NULL, 5)", "('b', 1), (NULL, 2)", "('a', 0)", "('c', 3)"]):
+    for batch, values in enumerate(
+        ["('a', 5), (NULL, 5)", "('b', 1), (NULL, 2)", "('a', 0)", "('c', 3)"]
+    ):
         assert not counts.has_batch(batch)
         counts.upsert(spark.sql(f"VALUES {values} AS t(k, n)"), batch)
     assert tuples(counts.read()) == [("b", 1), ("c", 3), (None, 2)]
@@ -49,9 +51,13 @@ def test_keyed_rows_are_updated_deleted_and_folded(spark, tmp_path, monkeypatch)
 def test_feeds_are_replaced_whole_and_folded(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "MAX_VERSIONS", 1)
     store = FeedTables(spark, str(tmp_path), {"rows": {"feed_id": "string", "n": "int"}}, {})
-    for feeds, rows in [("'a', 'b', 'c'", "('a', 1), ('b', 1), ('c', 1)"), ("'a', 'b'", "('a', 2)")]:
+    for feeds, rows in [
+        ("'a', 'b', 'c'", "('a', 1), ('b', 1), ('c', 1)"),
+        ("'a', 'b'", "('a', 2)"),
+    ]:
         store.replace(
-            spark.sql(f"VALUES {feeds} AS t(feed_id)"), rows=spark.sql(f"VALUES {rows} AS t(feed_id, n)")
+            spark.sql(f"VALUES {feeds} AS t(feed_id)"),
+            rows=spark.sql(f"VALUES {rows} AS t(feed_id, n)"),
         )
     assert tuples(store.read("rows")) == [("a", 2), ("c", 1)]
     assert store.feeds().count() == 3
@@ -111,7 +117,9 @@ def test_a_feed_that_loses_its_service_loses_its_rows_for_good(spark, tmp_path):
 
 def test_a_late_edition_is_fitted_into_the_history(spark, tmp_path):
     history = StopHistory(spark, str(tmp_path))
-    history.apply(archives(spark, delivery(1, town_zip(), day=None), delivery(2, town_zip(), day=9)))
+    history.apply(
+        archives(spark, delivery(1, town_zip(), day=None), delivery(2, town_zip(), day=9))
+    )
     changed = TOWN["stops"].replace("Alpha", "").replace("B,Beta", "E,Beta")
     for _ in range(2):
         history.apply(archives(spark, delivery(3, town_zip(stops=changed), day=5)))
@@ -129,6 +137,8 @@ def test_a_late_edition_is_fitted_into_the_history(spark, tmp_path):
 
 def test_every_call_is_either_sound_or_quarantined(spark, odd_data, tmp_path):
     listed = stop_times_quarantine(spark, odd_data, str(tmp_path))
-    sound, bad = (spark.read.parquet(f"{tmp_path}/*/*/verdict={v}") for v in ("sound", "quarantine"))
+    sound, bad = (
+        spark.read.parquet(f"{tmp_path}/*/*/verdict={v}") for v in ("sound", "quarantine")
+    )
     assert_same_rows(sound.union(bad).drop("reason"), load_feed(spark, odd_data).stop_times)
     assert tuples(listed, "sum(ncopies)") == tuples(bad, "count(reason)") == [(bad.count(),)]
