@@ -8,7 +8,7 @@ from routepulse.operators.segments import route_segments
 from routepulse.operators.stop_frequency import stop_frequency
 from routepulse.operators.trips import ALL_MODES, BUS
 from routepulse.operators.windows import Cutoffs, CutoffSets
-from routepulse.session import session_builder
+from routepulse.session import open_session, session_builder
 from routepulse.sources.archives import read_feed_zips
 from routepulse.sources.folders import read_feed_folders
 from routepulse.sources.layers import read_layer, write_layer
@@ -26,6 +26,7 @@ __all__ = [
     "export_line_layer",
     "export_stop_layer",
     "load_feed",
+    "open_session",
     "read_feed_folders",
     "read_feed_zips",
     "read_layer",

@@ -11,7 +11,7 @@ from routepulse.exports import export_all_layers, export_line_layer, export_stop
 from routepulse.operators.services import parse_service_date
 from routepulse.operators.windows import Cutoffs
 from routepulse.plans.catalog import JOBS
-from routepulse.session import session_builder
+from routepulse.session import open_session
 from routepulse.workspace import clear_scratch
 
 _EXPORTS = {
@@ -71,7 +71,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     owns_session = SparkSession.getActiveSession() is None
-    spark = session_builder().getOrCreate()
+    spark = open_session()
     try:
         result = job(spark, **options)
         if save_to:

@@ -26,3 +26,12 @@ SETTINGS = {
 def session_builder(app_name: str = "routepulse") -> SparkSession.Builder:
     """A session builder with `SETTINGS` applied. Master and sizing are left to the caller."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
+
+
+def open_session() -> SparkSession:
+    """A session with `SETTINGS`. On one machine, shuffles default to one partition per core."""
+    spark = session_builder().getOrCreate()
+    context, partitions = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if context.master.startswith("local") and not spark.conf.get(partitions, None):
+        spark.conf.set(partitions, context.defaultParallelism)
+    return spark

@@ -20,7 +20,6 @@ from routepulse.functions.expressions import let
 from routepulse.relational import derive, summarize
 from routepulse.schemas import FEED_TABLES
 
-# Small enough for the 4096 rows of a Parquet reading batch to fit in memory.
 BLOCK_CHARS = 32 * 1024
 
 # RFC 4180, written so that Python and Java read it alike and never backtrack.

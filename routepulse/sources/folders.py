@@ -5,14 +5,16 @@ import shutil
 import uuid
 import zipfile
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
-from pyarrow.fs import FileType
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 
 from routepulse.feed import Feed
 from routepulse.files import Folders, safe_name, task_filesystem
 from routepulse.relational import derive
+from routepulse.schemas import ddl
 from routepulse.sources.csv_blocks import (
     CsvError,
     block_batches,
@@ -22,7 +24,7 @@ from routepulse.sources.csv_blocks import (
 )
 from routepulse.workspace import for_each_batch, shipped, spread, widen
 
-_BLOCK = ("path", "header", "body")
+_BLOCK = dict.fromkeys(("feed_id", "table_name", "header", "body"), "string")
 
 
 def _unpack_archive(content: bytes, uri: str) -> None:
@@ -53,40 +55,48 @@ def unpack(archives: DataFrame, folder: str) -> None:
     for_each_batch(widen(archives.select("delivery_id", "content"), "delivery_id"), unpack_batch)
 
 
-def _file_blocks(uri: str) -> Iterator[tuple[str, str, str]]:
-    files, path = task_filesystem(uri)
-    try:
-        with files.open_input_stream(path) as stream:
-            yield from ((uri, *block) for block in cut_blocks(stream))
-    except CsvError as error:
-        raise CsvError(f"bad_csv in {uri}: {error}") from error
+def _list_feeds(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    files, folder = task_filesystem(root)
+    for _ in batches:
+        entries = files.get_file_info(FileSelector(folder))
+        names = [entry.base_name for entry in entries if entry.type == FileType.Directory]
+        yield pa.record_batch({"feed_id": pa.array(names, pa.string())})
 
 
-def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    uris = (uri for batch in batches for uri in batch["path"].to_pylist())
-    blocks = (block for uri in uris for block in _file_blocks(uri))
-    return block_batches(blocks, pa.schema((name, pa.string()) for name in _BLOCK))
+def _file_blocks(root: str, feed_id: str, table: str) -> Iterator[tuple[str, ...]]:
+    files, path = task_filesystem(f"{root}/{feed_id}/{table}.txt")
+    if files.get_file_info(path).is_file:
+        try:
+            with files.open_input_stream(path) as stream:
+                yield from ((feed_id, table, *block) for block in cut_blocks(stream))
+        except CsvError as error:
+            raise CsvError(f"bad_csv in {feed_id}/{table}.txt: {error}") from error
+
+
+def _read_files(
+    batches: Iterator[pa.RecordBatch], root: str, table: str
+) -> Iterator[pa.RecordBatch]:
+    feed_ids = (feed_id for batch in batches for feed_id in batch["feed_id"].to_pylist())
+    blocks = (block for feed_id in feed_ids for block in _file_blocks(root, feed_id, table))
+    return block_batches(blocks, pa.schema(_BLOCK))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of all feeds below `folder`, typed by column name. A folder names its feed.
+    """One table from all `<folder>/<feed_id>/<name>.txt` files, typed by column name.
 
     There is no ledger to reject a feed in, so a broken file fails the job and is named.
     """
-    listing = spark.read.format("binaryFile").load(
-        folder, recursiveFileLookup=True, pathGlobFilter=f"{name}.txt"
-    )
-    blocks = listing.select("path").mapInArrow(
-        shipped(_read_files), ", ".join(f"{column} string" for column in _BLOCK)
-    )
-    named = derive(blocks, feed_id="split_part(path, '/', -2)", table_name=repr(name))
-    sound = derive(
-        check_blocks(spread(named, "path", "body")),
-        body="IF(fault IS NULL, body, raise_error(concat(fault, ' in ', path)))",
-    )
+    root = Folders(spark, folder).root
+    listing = shipped(partial(_list_feeds, root=root))
+    feeds = spark.range(0, 1, numPartitions=1).mapInArrow(listing, "feed_id string")
+    reading = shipped(partial(_read_files, root=root, table=name))
+    blocks = spread(feeds, "feed_id").mapInArrow(reading, ddl(_BLOCK))
+    message = f"concat(fault, ' in ', feed_id, '/{name}.txt')"
+    checked = check_blocks(spread(blocks, "feed_id", "body"))
+    sound = derive(checked, body=f"IF(fault IS NULL, body, raise_error({message}))")
     return typed_rows(sound, name, keep=["feed_id"])
 
 
 def read_feed_folders(spark: SparkSession, folder: str) -> Feed:
-    """The timetables of all unpacked feeds below `folder`."""
+    """The timetables of all unpacked feeds in `folder`."""
     return Feed(lambda name: read_table(spark, folder, name))

@@ -18,6 +18,9 @@ from routepulse.files import Folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A reader decodes thousands of rows of a row group at once, however wide they are.
+_ROW_GROUP_BYTES = 4 * 1024 * 1024
+
 _Function = TypeVar("_Function", bound=Callable)
 _RUN_FOLDER = f"routepulse-{uuid.uuid4().hex}"
 _SCRATCH = ContextVar("scratch", default="scratch")
@@ -55,14 +58,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def scratch_table(df: DataFrame, partition_by: Iterable[str] = ()) -> DataFrame:
+def scratch_table(df: DataFrame) -> DataFrame:
     """Like `materialize`, but as Parquet: dearer to write, yet Spark then knows its true size.
 
     So a table that turns out small is broadcast before the other side of a join is shuffled.
     """
     spark = df.sparkSession
     path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
-    df.write.parquet(path, partitionBy=list(partition_by) or None)
+    df.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
