@@ -12,16 +12,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routepulse.feed import Feed
 from routepulse.operators import layouts
-from routepulse.operators.calls import with_estimated_times
-from routepulse.operators.lengths import with_length
-from routepulse.operators.segment_frequency import segment_frequency
-from routepulse.operators.segments import route_segments, segment_labels
-from routepulse.operators.services import Dates, parse_service_date
-from routepulse.operators.stop_frequency import stop_frequency
-from routepulse.operators.trips import ALL_MODES, BUS, TRIP, active_trips
-from routepulse.operators.windows import WHOLE_DAY, Cutoffs
+from routepulse.operators.services import parse_service_date
+from routepulse.operators.windows import Cutoffs
 from routepulse.relational import stack, summarize
 from routepulse.schemas import POINT
 from routepulse.sources.archives import Deliveries, archives_from_files
@@ -32,42 +25,6 @@ from routepulse.workspace import concurrently, materialize, scratch_table
 Archives = DataFrame | str | Sequence[str]
 
 
-def bus_stop_layer(feed: Feed, dates: Dates, windows: Cutoffs = WHOLE_DAY) -> DataFrame:
-    """Bus lines, trips, headway and vehicles per hour at every stop."""
-    return layouts.layer_columns(stop_frequency(feed, dates, windows), layouts.BUS_STOP_LAYER)
-
-
-def filled_stop_layer(feed: Feed, day: date, windows: Cutoffs = WHOLE_DAY) -> DataFrame:
-    """The bus stop layer with untimed calls counted at their estimated times."""
-    buses = active_trips(feed, day, BUS).select(*TRIP)
-    filled = feed.replacing(stop_times=with_estimated_times(feed.stop_times, buses))
-    return bus_stop_layer(filled, day, windows)
-
-
-def all_stop_layer(feed: Feed, dates: Dates, windows: Cutoffs = WHOLE_DAY) -> DataFrame:
-    """Lines, trips, headway and vehicles per hour at every stop, over all modes of transport."""
-    frequencies = stop_frequency(feed, dates, windows, ALL_MODES)
-    return layouts.layer_columns(frequencies, layouts.ALL_STOP_LAYER)
-
-
-def segment_layer(feed: Feed, dates: Dates, in_order: bool = False) -> DataFrame:
-    """The path of every running bus route, cut into stop-to-stop lines."""
-    segments = route_segments(feed, dates, in_order=in_order)
-    return layouts.layer_columns(segment_labels(segments), layouts.SEGMENT_LAYER)
-
-
-def segment_length_layer(feed: Feed, dates: Dates) -> DataFrame:
-    """The stop-to-stop lines with their length in metres."""
-    measured = with_length(route_segments(feed, dates))
-    return layouts.layer_columns(segment_labels(measured), layouts.SEGMENT_LENGTH_LAYER)
-
-
-def segment_frequency_layer(feed: Feed, dates: Dates, windows: Cutoffs = WHOLE_DAY) -> DataFrame:
-    """Bus trips and vehicles per hour on every segment, per route and for all lines."""
-    frequencies = segment_frequency(feed, dates, windows)
-    return layouts.layer_columns(frequencies, layouts.SEGMENT_FREQUENCY_LAYER)
-
-
 class _Export:
     """One run over some archives. Arguments are checked before anything is read or written."""
 
@@ -87,10 +44,10 @@ class _Export:
         feed = deliveries.feed(self.sources)
         self.report = partial(report, deliveries.rejected(), output_dir, "rejected_deliveries")
         self.layers: dict[str, Callable[[], DataFrame]] = {
-            "bus_stop_frequency": partial(bus_stop_layer, feed, day, windows),
-            "all_stop_frequency": partial(all_stop_layer, feed, day, windows),
-            "route_segments": partial(segment_layer, feed, day),
-            "segment_frequency": partial(segment_frequency_layer, feed, day, windows),
+            "bus_stop_frequency": partial(layouts.bus_stop_layer, feed, day, windows),
+            "all_stop_frequency": partial(layouts.all_stop_layer, feed, day, windows),
+            "route_segments": partial(layouts.segment_layer, feed, day),
+            "segment_frequency": partial(layouts.segment_frequency_layer, feed, day, windows),
         }
         self._spark, self._output_dir = spark, output_dir
 

@@ -8,7 +8,8 @@ import pyarrow as pa
 Offers = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 """From all labels and the mask of those just lowered, to nodes and the labels offered to them."""
 
-_NOT_ABOARD = 2.0**31
+# Above every clock time in seconds, and small enough for sums with it to stay exact.
+_NOT_ABOARD = 2.0**24
 
 
 def number_nodes(*columns: pa.ChunkedArray) -> tuple[pa.Array, list[np.ndarray]]:

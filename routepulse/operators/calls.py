@@ -39,8 +39,10 @@ def trip_calls(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
 
     This is the cheap input for measures that ignore repeats anyway, such as distinct trips.
     """
-    # Calls compress so well that, unhinted, Spark may take them for the side to broadcast.
-    calls = stop_times.where("stop_id IS NOT NULL").join(trips.hint("shuffle_hash"), list(TRIP))
+    # Spark splits a hot key only if both sides come straight from a shuffle, which a computed key
+    # ensures. And calls compress so well that, unhinted, it may choose to broadcast them.
+    lookup = derive(trips, trip_id="concat(trip_id, '')").hint("shuffle_hash")
+    calls = stop_times.where("stop_id IS NOT NULL").join(lookup, list(TRIP))
     return with_seconds(calls).select(*trips.columns, *CALL_ORDER)
 
 

@@ -60,10 +60,10 @@ def shared_corridors(segments: DataFrame, tile_routes: int = TILE_ROUTES) -> Dat
         f"pmod(xxhash64(route_id), {ntiles}) AS own_tile",
         f"explode(sequence(0, {ntiles} - 1)) AS other_tile",
     )
-    pairs = tiled.toDF(*link, "route_a", "tile_a", "tile_b").join(
-        tiled.toDF(*link, "route_b", "tile_b", "tile_a").hint("shuffle_hash"),
-        [*link, "tile_a", "tile_b"],
-    )
+    tiles = [*link, "tile_a", "tile_b"]
+    side_a = spread(tiled.toDF(*link, "route_a", "tile_a", "tile_b"), *tiles)
+    side_b = spread(tiled.toDF(*link, "route_b", "tile_b", "tile_a"), *tiles)
+    pairs = side_a.join(side_b.hint("shuffle_hash"), tiles)
     shared = summarize(
         pairs.where("route_a < route_b"), ["feed_id", "route_a", "route_b"], shared_links="count(*)"
     )

@@ -114,7 +114,7 @@ def connected_components(links: DataFrame, block_rows: int = BLOCK_ROWS) -> Data
     level, so that runs of ascending ids contract as fast as any others.
     """
 
-    def contract(links: DataFrame, level: int) -> DataFrame:
+    def solve(links: DataFrame, level: int) -> DataFrame:
         rank_a, rank_b = (f"xxhash64({end}, {level})" for end in "ab")
         whole, split = _into_blocks(
             derive(links, rank_a=rank_a, rank_b=rank_b), "greatest(rank_a, rank_b)", block_rows
@@ -128,13 +128,13 @@ def connected_components(links: DataFrame, block_rows: int = BLOCK_ROWS) -> Data
             stars, ["feed_id", "node"], a=f"min(struct(xxhash64(root, {level}), root)).root"
         )
         bridges = stars.join(leaders, ["feed_id", "node"]).selectExpr("feed_id", "a", "root AS b")
-        upper = contract(bridges.where("a <> b").distinct(), level + 1)
+        upper = solve(bridges.where("a <> b").distinct(), level + 1)
         merged = leaders.join(upper.withColumnRenamed("node", "a"), ["feed_id", "a"], "left")
         return scratch_table(
             stack([solved, merged.selectExpr("feed_id", "node", "coalesce(root, a) AS root")])
         )
 
-    return contract(links.select("feed_id", "a", "b"), 0)
+    return solve(links.select("feed_id", "a", "b"), 0)
 
 
 def linked_groups(links: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:

@@ -1,9 +1,20 @@
-"""The published columns of each map layer, in order."""
+"""The map layers as they are published: their columns in order, and the analyses behind them."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
+from routepulse.feed import Feed
+from routepulse.operators.calls import with_estimated_times
+from routepulse.operators.lengths import with_length
+from routepulse.operators.segment_frequency import segment_frequency
+from routepulse.operators.segments import route_segments, segment_labels
+from routepulse.operators.services import Dates
+from routepulse.operators.stop_frequency import stop_frequency
+from routepulse.operators.trips import ALL_MODES, BUS, TRIP, active_trips
+from routepulse.operators.windows import WHOLE_DAY, Cutoffs
+
 BUS_STOP_LAYER = (
     "stop_id",
     "window",
@@ -65,3 +76,39 @@ def layer_columns(
 ) -> DataFrame:
     """An analysis result in a layer's layout, led by `feed_id` and the given keys."""
     return df.selectExpr("feed_id", *keys, *layout)
+
+
+def bus_stop_layer(feed: Feed, dates: Dates, windows: Cutoffs = WHOLE_DAY) -> DataFrame:
+    """Bus lines, trips, headway and vehicles per hour at every stop."""
+    return layer_columns(stop_frequency(feed, dates, windows), BUS_STOP_LAYER)
+
+
+def filled_stop_layer(feed: Feed, day: date, windows: Cutoffs = WHOLE_DAY) -> DataFrame:
+    """The bus stop layer with untimed calls counted at their estimated times."""
+    buses = active_trips(feed, day, BUS).select(*TRIP)
+    filled = feed.replacing(stop_times=with_estimated_times(feed.stop_times, buses))
+    return bus_stop_layer(filled, day, windows)
+
+
+def all_stop_layer(feed: Feed, dates: Dates, windows: Cutoffs = WHOLE_DAY) -> DataFrame:
+    """Lines, trips, headway and vehicles per hour at every stop, over all modes of transport."""
+    frequencies = stop_frequency(feed, dates, windows, ALL_MODES)
+    return layer_columns(frequencies, ALL_STOP_LAYER)
+
+
+def segment_layer(feed: Feed, dates: Dates, in_order: bool = False) -> DataFrame:
+    """The path of every running bus route, cut into stop-to-stop lines."""
+    segments = route_segments(feed, dates, in_order=in_order)
+    return layer_columns(segment_labels(segments), SEGMENT_LAYER)
+
+
+def segment_length_layer(feed: Feed, dates: Dates) -> DataFrame:
+    """The stop-to-stop lines with their length in metres."""
+    measured = with_length(route_segments(feed, dates))
+    return layer_columns(segment_labels(measured), SEGMENT_LENGTH_LAYER)
+
+
+def segment_frequency_layer(feed: Feed, dates: Dates, windows: Cutoffs = WHOLE_DAY) -> DataFrame:
+    """Bus trips and vehicles per hour on every segment, per route and for all lines."""
+    frequencies = segment_frequency(feed, dates, windows)
+    return layer_columns(frequencies, SEGMENT_FREQUENCY_LAYER)

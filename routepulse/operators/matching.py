@@ -51,7 +51,10 @@ def _mutual_choices(alike: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def match_stops(stops: DataFrame, radius_m: float = 100, min_similarity: float = 0.8) -> DataFrame:
-    """Every stop with the least stop of its group of matches, and that group's feeds and stops."""
+    """Every stop with the least stop of its group of matches, and that group's feeds and stops.
+
+    A stop that no other feed lists is a group of its own.
+    """
     name_and_place = "array(name, STRING(geometry.lon + 0D), STRING(geometry.lat + 0D))"
     site = f"to_json(IF({_CAN_MATCH}, {name_and_place}, array(feed_id, stop_id)))"
     members = materialize(derive(derive(stop_points(stops), name=name_key("stop_name")), site=site))
@@ -66,12 +69,12 @@ def match_stops(stops: DataFrame, radius_m: float = 100, min_similarity: float =
         nfeeds="count(DISTINCT feed_id)",
         nstops="count(*)",
     )
-    return grouped.join(groups, "root").selectExpr(
+    return grouped.join(groups.where("nfeeds > 1"), "root", "left").selectExpr(
         *STOP,
         "stop_name",
-        "leader.feed_id AS match_feed_id",
-        "leader.stop_id AS match_stop_id",
-        "nfeeds",
-        "nstops",
+        "coalesce(leader.feed_id, feed_id) AS match_feed_id",
+        "coalesce(leader.stop_id, stop_id) AS match_stop_id",
+        "coalesce(nfeeds, 1) AS nfeeds",
+        "coalesce(nstops, 1) AS nstops",
         "geometry",
     )

@@ -86,7 +86,7 @@ def _flag_known(rows: DataFrame, table: DataFrame, column: str, flag: str) -> Da
     return rows.join(ids, ["feed_id", column], "left")
 
 
-def judge_stop_times(feed: Feed) -> DataFrame:
+def flag_stop_times(feed: Feed) -> DataFrame:
     """Every row of `stop_times` with the first `reason` to distrust it, or null if it is sound."""
     rows = _flag_known(feed.stop_times, feed.trips, "trip_id", "known_trip")
     rows = _flag_known(rows, feed.stops, "stop_id", "known_stop")

@@ -120,13 +120,13 @@ def active_services(feed: Feed, dates: Dates) -> DataFrame:
     evidence = regular_services(feed.calendar, dates).unionByName(
         service_exceptions(feed.calendar_dates, dates), allowMissingColumns=True
     )
-    verdicts = summarize(
+    resolved = summarize(
         evidence,
         SERVICE_DAY,
         regular="bool_or(exception_type IS NULL)",
         removed=f"bool_or(exception_type <=> {REMOVED})",
     )
-    return verdicts.where("NOT removed").drop("removed")
+    return resolved.where("NOT removed").drop("removed")
 
 
 def service_calendars(feed: Feed) -> DataFrame:

@@ -38,7 +38,8 @@ def archive_validation(
 
 def read_feed_zip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load all accepted archives into eight typed tables, and count what each contributed."""
-    store = DeliveryStore(spark, job_folder(spark, output_dir, "read_feed_zip"))
+    folder = job_folder(spark, output_dir, "read_feed_zip")
+    store = DeliveryStore(spark, folder, keep_rejected=False)
     store.apply(_archives(spark, data_dir))
     return store.contents().where("status = 'ok'").drop("status")
 

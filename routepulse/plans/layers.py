@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routepulse import exports
 from routepulse.feed import Feed
-from routepulse.operators import routes
+from routepulse.operators import layouts, routes
 from routepulse.operators.calls import malformed_times
 from routepulse.plans.common import DEFAULT_DATE, job_folder, open_day
 from routepulse.sources.layers import read_layer, write_layer
@@ -47,7 +47,7 @@ def bus_stop_frequency(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Point layer of bus lines, trips, headway and vehicles per hour at each stop."""
-    name, build = "bus_stop_frequency", exports.bus_stop_layer
+    name, build = "bus_stop_frequency", layouts.bus_stop_layer
     return _publish(spark, data_dir, service_date, output_dir, name, build)
 
 
@@ -58,7 +58,7 @@ def all_stop_frequency(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Point layer of lines, trips, headway and vehicles per hour at each stop, for every mode."""
-    name, build = "all_stop_frequency", exports.all_stop_layer
+    name, build = "all_stop_frequency", layouts.all_stop_layer
     return _publish(spark, data_dir, service_date, output_dir, name, build)
 
 
@@ -69,7 +69,7 @@ def filled_stop_frequency(
     output_dir: str | None = None,
 ) -> DataFrame:
     """The bus stop layer with estimated times, so that stops between timing points appear too."""
-    name, build = "filled_stop_frequency", exports.filled_stop_layer
+    name, build = "filled_stop_frequency", layouts.filled_stop_layer
     return _publish(spark, data_dir, service_date, output_dir, name, build)
 
 
@@ -91,7 +91,7 @@ def route_segments(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Line layer of the day's bus paths, cut at their stops."""
-    name, build = "route_segments", exports.segment_layer
+    name, build = "route_segments", layouts.segment_layer
     return _publish(spark, data_dir, service_date, output_dir, name, build, uses_times=False)
 
 
@@ -102,7 +102,7 @@ def route_segments_in_order(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Line layer of bus paths cut in driving order, so that loops and spurs lose no segment."""
-    name, build = "route_segments_in_order", partial(exports.segment_layer, in_order=True)
+    name, build = "route_segments_in_order", partial(layouts.segment_layer, in_order=True)
     return _publish(spark, data_dir, service_date, output_dir, name, build, uses_times=False)
 
 
@@ -113,7 +113,7 @@ def segment_lengths(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Line layer of bus segments with their length in metres, measured in the feed's UTM zone."""
-    name, build = "segment_lengths", exports.segment_length_layer
+    name, build = "segment_lengths", layouts.segment_length_layer
     return _publish(spark, data_dir, service_date, output_dir, name, build, uses_times=False)
 
 
@@ -124,7 +124,7 @@ def segment_frequency(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Line layer of bus trips and vehicles per hour on each segment, per route and in total."""
-    name, build = "segment_frequency", exports.segment_frequency_layer
+    name, build = "segment_frequency", layouts.segment_frequency_layer
     return _publish(spark, data_dir, service_date, output_dir, name, build)
 
 
@@ -135,7 +135,7 @@ def write_point_layer(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Export the all-mode stop layer and return what its files hold."""
-    layer = exports.all_stop_layer(*open_day(spark, data_dir, service_date))
+    layer = layouts.all_stop_layer(*open_day(spark, data_dir, service_date))
     root = f"{job_folder(spark, output_dir, 'write_point_layer')}/all_stop_frequency"
     write_layer(layer, root)
     return read_layer(spark, root)
@@ -148,7 +148,7 @@ def write_line_layer(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Export the segment frequency layer and return what its files hold."""
-    layer = exports.segment_frequency_layer(*open_day(spark, data_dir, service_date))
+    layer = layouts.segment_frequency_layer(*open_day(spark, data_dir, service_date))
     root = f"{job_folder(spark, output_dir, 'write_line_layer')}/segment_frequency"
     write_layer(layer, root)
     return read_layer(spark, root)

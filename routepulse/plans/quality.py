@@ -25,16 +25,16 @@ def stop_times_quarantine(
 ) -> DataFrame:
     """Split the calls into a sound table and a quarantine, and list the distinct bad rows.
 
-    One pass writes both: they are the folders `verdict=sound` and `verdict=quarantine`.
+    One pass writes both: they are the folders `state=sound` and `state=quarantine`.
     """
-    judged = derive(
-        quality.judge_stop_times(load_feed(spark, data_dir)),
-        verdict="IF(reason IS NULL, 'sound', 'quarantine')",
+    flagged = derive(
+        quality.flag_stop_times(load_feed(spark, data_dir)),
+        state="IF(reason IS NULL, 'sound', 'quarantine')",
     )
     folder = VersionedFolder(spark, job_folder(spark, output_dir, "stop_times_quarantine"))
     with folder.publish(replaces=True) as version:
-        judged.write.parquet(f"{version.path}/stop_times", partitionBy="verdict")
-    bad = folder.read("stop_times", dict(judged.dtypes)).where("verdict = 'quarantine'")
+        flagged.write.parquet(f"{version.path}/stop_times", partitionBy="state")
+    bad = folder.read("stop_times", dict(flagged.dtypes)).where("state = 'quarantine'")
     call = ["feed_id", "trip_id", "stop_sequence", "stop_id", "arrival_time", "departure_time"]
     return summarize(bad, [*call, "reason"], ncopies="count(*)")
 

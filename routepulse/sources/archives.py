@@ -71,15 +71,16 @@ def _archive_blocks(content: bytes | None) -> Iterator[tuple]:
 
 
 def _inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema({"row": "int64", **dict.fromkeys(_BLOCK, "string")})
     for batch in batches:
-        deliveries = batch.select(list(_DELIVERY))
         rows = (
-            (*delivery.values(), *block)
-            for delivery, content in zip(deliveries.to_pylist(), batch["content"])
+            (row, *block)
+            for row, content in enumerate(batch["content"])
             for block in _archive_blocks(content.as_py())
         )
-        schema = pa.schema([*deliveries.schema, *((name, pa.string()) for name in _BLOCK)])
-        yield from block_batches(rows, schema)
+        for blocks in block_batches(rows, schema):
+            owners = batch.select(_DELIVERY).take(blocks["row"])
+            yield pa.record_batch([*owners.columns, *blocks.columns[1:]], [*_DELIVERY, *_BLOCK])
 
 
 def _names(names: Sequence[str]) -> str:

@@ -118,7 +118,8 @@ def _move_drafts(sets: pa.RecordBatch, drafts: str, target: str) -> None:
             placed = f"{target}/{stem}.{extension}"
             try:
                 files.move(f"{drafts}/{draft}.{extension}", placed)
-            except FileNotFoundError:
+            except OSError:
+                # An earlier attempt of this task may have moved the file already.
                 if not files.get_file_info(placed).is_file:
                     raise
 

@@ -6,6 +6,7 @@ from datetime import date
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from routepulse.feed import Feed
 from routepulse.operators.editions import (
@@ -15,8 +16,7 @@ from routepulse.operators.editions import (
     number_editions,
     unfold_history,
 )
-from routepulse.operators.layouts import BUS_STOP_LAYER, layer_columns
-from routepulse.operators.stop_frequency import stop_frequency
+from routepulse.operators.layouts import bus_stop_layer
 from routepulse.operators.stops import stop_points
 from routepulse.relational import derive, stack, summarize
 from routepulse.schemas import FEED_TABLES, POINT, STORED_TABLES
@@ -57,18 +57,21 @@ class ArchiveStore(ABC):
 
 
 class DeliveryStore(ArchiveStore):
-    """Every accepted delivery's records in eight typed tables, beside a ledger and a quarantine."""
+    """Every accepted delivery's records in eight typed tables, beside a ledger of all statuses."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keep_rejected: bool = True):
+        """With `keep_rejected`, rejected archives are kept as they came, in the quarantine."""
         self._folder = VersionedFolder(spark, root)
+        self._keep_rejected = keep_rejected
 
     def _merge(self, archives: DataFrame) -> None:
         deliveries = Deliveries(archives.join(self.ledger(), "delivery_id", "anti"))
         if deliveries.ledger.isEmpty():
             return
         tables = deliveries.feed(deliveries.accepted, BOTH_IDS).tables()
+        rejected = deliveries.quarantine().where(F.lit(self._keep_rejected))
         with self._folder.publish() as version:
-            version.write(ledger=deliveries.ledger, quarantine=deliveries.quarantine(), **tables)
+            version.write(ledger=deliveries.ledger, quarantine=rejected, **tables)
 
     def ledger(self) -> DataFrame:
         columns = {"feed_id": "string", **_EDITION, "tables": "array<string>", "status": "string"}
@@ -171,7 +174,7 @@ class StopLayerStore(ArchiveStore):
         deliveries = Deliveries(archives)
         newer = _newer_editions(deliveries, self._tables.feeds())
         if not newer.isEmpty():
-            layer = layer_columns(stop_frequency(deliveries.feed(newer), self._day), BUS_STOP_LAYER)
+            layer = bus_stop_layer(deliveries.feed(newer), self._day)
             self._tables.replace(newer, rows=layer.join(newer, "feed_id").select(*self._ROWS))
 
     def read(self) -> DataFrame:

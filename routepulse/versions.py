@@ -46,6 +46,7 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._folders = Folders(spark, root)
+        self._committed: dict[int, Version] = {}
         self.root = self._folders.root
 
     def _numbers(self) -> list[int]:
@@ -55,15 +56,20 @@ class VersionedFolder:
     def _path(self, number: int) -> str:
         return f"{self.root}/version={number:06}"
 
+    def _open(self, number: int) -> Version | None:
+        marker = f"{self._path(number)}/{_MARKER}"
+        if number not in self._committed and self._folders.exists(marker):
+            notes = json.loads(self._folders.read_text(marker))
+            self._committed[number] = Version(number, self._path(number), notes)
+        return self._committed.get(number)
+
     def versions(self) -> list[Version]:
         """The versions that make up the current content, oldest first."""
         live = []
         for number in reversed(self._numbers()):
-            marker = f"{self._path(number)}/{_MARKER}"
-            if self._folders.exists(marker):
-                notes = json.loads(self._folders.read_text(marker))
-                live.append(Version(number, self._path(number), notes))
-                if notes["replaces"]:
+            if version := self._open(number):
+                live.append(version)
+                if version.notes["replaces"]:
                     break
         return live[::-1]
 

@@ -2,14 +2,9 @@
 
 import pytest
 
-from routepulse import (
-    export_all_layers,
-    export_line_layer,
-    export_stop_layer,
-    exports,
-    read_feed_zips,
-)
+from routepulse import export_all_layers, export_line_layer, export_stop_layer, read_feed_zips
 from routepulse.cli import main
+from routepulse.operators import layouts
 from tests.brute_force import read_shapefile
 from tests.helpers import assert_same_rows, tuples
 from tests.samples import town_zip
@@ -43,7 +38,7 @@ def test_a_stopped_run_resumes_without_redoing_finished_layers(spark, zips, tmp_
 
     out = tmp_path / "out"
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(exports, "segment_frequency_layer", stop)
+        patch.setattr(layouts, "segment_frequency_layer", stop)
         export_all_layers(spark, str(zips), "2023-11-27", str(out))
     finished = {path: path.stat().st_mtime_ns for path in out.rglob("*.shp")}
     assert len(finished) == 3

@@ -38,6 +38,7 @@ def test_stops_match_by_name_and_place(spark):
         ("bus", "market"): ("Old Market", 9000, 0),
         ("rail", "with town"): ("Exampleton, Old Market", 9060, 0),
         ("tram", "typo"): ("Old Markte", 8940, 0),
+        ("ferry", "twin"): ("Old Market", 9500, 0),
         ("ferry", "far"): ("Old Market", 9500, 0),
         ("ferry", "other name"): ("Harbour", 9000, 0),
         ("bus", "unnamed"): (None, 9000, 0),

@@ -5,9 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from routepulse import clear_scratch, workspace
+from routepulse import clear_scratch, read_layer, stop_frequency, workspace, write_layer
 from routepulse.plans.catalog import JOBS
 from routepulse.relational import number_rows
+from routepulse.sources.archives import Deliveries
 from routepulse.workspace import (
     CHECKPOINT_SETTING,
     concurrently,
@@ -17,6 +18,7 @@ from routepulse.workspace import (
     shared_folder,
 )
 from tests.helpers import assert_same_rows, by_sql, settings, tuples
+from tests.samples import MONDAY, delivery, table, town_zip
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -71,6 +73,47 @@ def test_results_do_not_depend_on_the_session(spark, odd_data, name):
         assert_same_rows(JOBS[name](spark, odd_data), by_sql(odd_data, name))
 
 
+def test_a_heap_of_copies_is_split_over_tasks_and_counts_once(spark, town, capsys):
+    copies = spark.range(0, 200_000, 1, 8).selectExpr(
+        "'town' AS feed_id",
+        "IF(id < 0, NULL, 't1') AS trip_id",
+        "'A' AS stop_id",
+        "'08:00:00' AS departure_time",
+    )
+    heaped = town.replacing(
+        stop_times=town.stop_times.unionByName(copies, allowMissingColumns=True)
+    )
+    scaled_down = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    }
+    with settings(spark, scaled_down):
+        layer = stop_frequency(heaped, MONDAY)
+        assert sorted(layer.collect()) == sorted(stop_frequency(town, MONDAY).collect())
+        assert "ShuffledHashJoin(skew=true)" in plan_of(layer, capsys)
+
+
+def test_one_large_feed_is_written_by_several_tasks(spark, tmp_path):
+    layer = spark.range(0, 50_000, 1, 8).selectExpr(
+        "IF(id < 0, NULL, 'town') AS feed_id",
+        "named_struct('lon', id / 1e3, 'lat', 0D) AS geometry",
+    )
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
+        write_layer(layer, str(tmp_path))
+    assert len({path.name.split("-")[1] for path in tmp_path.rglob("*.shp")}) > 1
+    assert read_layer(spark, str(tmp_path)).distinct().count() == 50_000
+
+
+def test_one_large_archive_is_parsed_by_several_tasks(spark):
+    calls = "trip_id,stop_sequence\n" + "".join(f"t{n},1\n" for n in range(50_000))
+    deliveries = Deliveries(
+        table(spark, "feed_archives", [delivery(1, town_zip(stop_times=calls))])
+    )
+    parsed = deliveries.feed(deliveries.accepted).stop_times
+    by_task = parsed.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert tuples(by_task, "count(*) > 1", "sum(count)") == [(True, 50_000)]
+
+
 def test_rows_are_numbered_across_the_parts_of_a_group(spark):
     rows = spark.range(20).selectExpr("id % 2 AS g", "nullif(id % 3, 0) AS coarse", "id")
     numbered = tuples(number_rows(rows, ["g"], ["coarse"], ["id"], "n"))

@@ -138,7 +138,7 @@ def test_a_late_edition_is_fitted_into_the_history(spark, tmp_path):
 def test_every_call_is_either_sound_or_quarantined(spark, odd_data, tmp_path):
     listed = stop_times_quarantine(spark, odd_data, str(tmp_path))
     sound, bad = (
-        spark.read.parquet(f"{tmp_path}/*/*/verdict={v}") for v in ("sound", "quarantine")
+        spark.read.parquet(f"{tmp_path}/*/*/state={v}") for v in ("sound", "quarantine")
     )
     assert_same_rows(sound.union(bad).drop("reason"), load_feed(spark, odd_data).stop_times)
     assert tuples(listed, "sum(ncopies)") == tuples(bad, "count(reason)") == [(bad.count(),)]
