@@ -16,7 +16,7 @@ from routepulse.operators.proximity import within_distance
 from routepulse.operators.stop_frequency import counted_calls
 from routepulse.operators.stops import STOP, placed_stops, stop_parents, stop_points
 from routepulse.operators.trips import ALL_MODES, TRIP, RouteTypes, active_trips
-from routepulse.relational import derive, over, summarize
+from routepulse.relational import derive, lookup, over, summarize
 from routepulse.workspace import materialize, spread
 
 _MICRODEGREES = 1_000_000
@@ -47,7 +47,7 @@ def station_frequency(feed: Feed, day: date, route_types: RouteTypes = ALL_MODES
     stations = stop_parents(feed.stops).selectExpr(
         *STOP, "coalesce(parent_id, stop_id) AS station_id"
     )
-    visits = _group_visits(feed, day, route_types).join(stations, list(STOP))
+    visits = lookup(_group_visits(feed, day, route_types), stations, STOP)
     station = ["feed_id", "station_id"]
     counts = summarize(
         _once_per_area(visits, ["station_id"]),
@@ -75,7 +75,7 @@ def grid_density(
     cells = placed_stops(feed.stops).selectExpr(
         *STOP, f"{cell('geometry.lon')} AS cell_x", f"{cell('geometry.lat')} AS cell_y"
     )
-    visits = _group_visits(feed, day, route_types).join(cells, list(STOP))
+    visits = lookup(_group_visits(feed, day, route_types), cells, STOP)
     return summarize(
         _once_per_area(visits, ["cell_x", "cell_y"]),
         ["cell_x", "cell_y"],
@@ -90,7 +90,7 @@ def walkable_frequency(
 ) -> DataFrame:
     """The served stops, feeds and trips within a walk of each served stop, over all feeds."""
     points = placed_stops(feed.stops).toDF(*STOP, "other")
-    visits = materialize(_group_visits(feed, day, route_types).join(points, list(STOP)))
+    visits = materialize(lookup(_group_visits(feed, day, route_types), points, STOP))
     stops = materialize(visits.select(*STOP, "other").distinct())
     places = stops.select("other").distinct()
     near = within_distance(spread(places.toDF("point"), "point"), places, radius_m)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from routepulse.functions.clock import clock_seconds, clock_text, is_malformed
 from routepulse.operators.trips import TRIP
-from routepulse.relational import derive, over
+from routepulse.relational import derive, lookup, over
 
 CALL_ORDER = ("stop_sequence", "stop_id", "arrival_s", "departure_s")
 
@@ -39,10 +39,8 @@ def trip_calls(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
 
     This is the cheap input for measures that ignore repeats anyway, such as distinct trips.
     """
-    # Spark splits a hot key only if both sides come straight from a shuffle, which a computed key
-    # ensures. And calls compress so well that, unhinted, it may choose to broadcast them.
-    lookup = derive(trips, trip_id="concat(trip_id, '')").hint("shuffle_hash")
-    calls = stop_times.where("stop_id IS NOT NULL").join(lookup, list(TRIP))
+    # Calls compress so well that, unhinted, Spark may take them for the side to broadcast.
+    calls = lookup(stop_times.where("stop_id IS NOT NULL"), trips.hint("shuffle_hash"), TRIP)
     return with_seconds(calls).select(*trips.columns, *CALL_ORDER)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from routepulse.kernels.graphs import component_roots, page_ranks
 from routepulse.operators.stops import STOP
-from routepulse.relational import derive, stack, summarize
+from routepulse.relational import derive, lookup, stack, summarize
 from routepulse.workspace import materialize, scratch_table, shipped
 
 BLOCK_ROWS = 1_000_000
@@ -161,7 +161,7 @@ def _page_rank_by_joins(links: DataFrame, damping: float, iterations: int) -> Da
         return inflows.join(shared, "feed_id").selectExpr(*STOP, "inflow + shared AS score")
 
     outgoing = summarize(links, ["feed_id", "start"], outgoing="sum(weight)")
-    shares = links.join(outgoing, ["feed_id", "start"]).selectExpr(
+    shares = lookup(links, outgoing, ["feed_id", "start"]).selectExpr(
         "feed_id", "start AS stop_id", "end", f"{damping}D * weight / outgoing AS share"
     )
     stops = links.selectExpr("feed_id", "explode(array(start, end)) AS stop_id", "0D AS inflow")

@@ -15,7 +15,7 @@ from routepulse.operators.calls import trip_hops
 from routepulse.operators.segments import ENDS
 from routepulse.operators.stops import STOP, placed_stops
 from routepulse.operators.trips import TRIP, active_trips
-from routepulse.relational import derive, join_null_safe, summarize
+from routepulse.relational import derive, join_null_safe, lookup, summarize
 from routepulse.workspace import concurrently, materialize
 
 # One trip in five is kept from training, chosen by its id so that every run agrees.
@@ -78,7 +78,7 @@ def predict_run_times(feed: Feed, day: date) -> DataFrame:
     )
     points = placed_stops(feed.stops)
     for stop, position in zip(ENDS, ("origin", "target")):
-        histogram = histogram.join(points.toDF("feed_id", stop, position), ["feed_id", stop])
+        histogram = lookup(histogram, points.toDF("feed_id", stop, position), ["feed_id", stop])
     band = f"floor({_BANDS_PER_DOUBLING} * log2(1 + {great_circle_m('origin', 'target')}))"
     histogram = materialize(derive(histogram, distance_band=band))
 

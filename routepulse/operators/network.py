@@ -10,17 +10,11 @@ from pyspark.sql import DataFrame
 from routepulse.feed import Feed
 from routepulse.kernels.graphs import earliest_times, least_boardings, shortest_distances
 from routepulse.operators.calls import trip_calls, trip_hops
-from routepulse.operators.graphs import (
-    BLOCK_ROWS,
-    Relaxation,
-    connected_components,
-    least_labels,
-    page_rank,
-)
+from routepulse.operators.graphs import BLOCK_ROWS, connected_components, least_labels, page_rank
 from routepulse.operators.stop_frequency import max_stop_trips, stop_frequency
 from routepulse.operators.stops import STOP, at_known_stops
 from routepulse.operators.trips import TRIP, active_trips
-from routepulse.relational import summarize
+from routepulse.relational import lookup, summarize
 from routepulse.workspace import materialize, scratch_table
 
 
@@ -56,7 +50,7 @@ def network_components(feed: Feed, day: date, block_rows: int = BLOCK_ROWS) -> D
     islands = summarize(
         roots, ["feed_id", "root"], component_id="min(node)", component_size="count(*)"
     )
-    return roots.join(islands, ["feed_id", "root"]).selectExpr(
+    return lookup(roots, islands, ["feed_id", "root"]).selectExpr(
         "feed_id", "node AS stop_id", "component_id", "component_size"
     )
 
@@ -80,31 +74,35 @@ def network_distances(
         route="min(xxhash64(route_id))",
     )
     reached = least_labels(
-        links, _seeds(origins, 0), shortest_distances, ["start", "end"], "route", block_rows
+        links,
+        _seeds(origins, 0),
+        shortest_distances,
+        stop_columns=["start", "end"],
+        unit="route",
+        block_rows=block_rows,
     )
     return reached.join(origins, "feed_id").selectExpr(*STOP, "origin_id", "label AS distance_m")
 
 
-def _ride_from(
-    feed: Feed, day: date, origins: DataFrame, label: int, relax: Relaxation, block_rows: int
-) -> DataFrame:
-    calls = trip_calls(
-        feed.stop_times.where("stop_sequence IS NOT NULL"), active_trips(feed, day).select(*TRIP)
-    )
-    if relax is least_boardings:
-        calls = calls.drop("arrival_s", "departure_s")
-    calls = at_known_stops(calls.distinct(), feed.stops, "stop_id")
-    reached = least_labels(
-        calls, _seeds(origins, label), relax, ["stop_id"], "trip_id", block_rows, feed.stop_times
-    )
-    return reached.join(origins, "feed_id")
+def _ordered_calls(feed: Feed, day: date) -> DataFrame:
+    trips = active_trips(feed, day).select(*TRIP)
+    return trip_calls(feed.stop_times.where("stop_sequence IS NOT NULL"), trips)
 
 
 def earliest_arrivals(
     feed: Feed, day: date, origins: DataFrame, leave_s: int, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """The earliest time at each reachable stop. Changing takes no time, and nobody walks."""
-    return _ride_from(feed, day, origins, leave_s, earliest_times, block_rows).selectExpr(
+    reached = least_labels(
+        at_known_stops(_ordered_calls(feed, day).distinct(), feed.stops, "stop_id"),
+        _seeds(origins, leave_s),
+        earliest_times,
+        stop_columns=["stop_id"],
+        unit="trip_id",
+        block_rows=block_rows,
+        upper_bound=feed.stop_times,
+    )
+    return reached.join(origins, "feed_id").selectExpr(
         *STOP,
         "origin_id",
         "CAST(label AS BIGINT) AS arrival_s",
@@ -115,7 +113,24 @@ def earliest_arrivals(
 def fewest_boardings(
     feed: Feed, day: date, origins: DataFrame, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """The least number of vehicles to board for each reachable stop, whatever the times."""
-    return _ride_from(feed, day, origins, 0, least_boardings, block_rows).selectExpr(
+    """The least number of vehicles to board for each reachable stop.
+
+    Times do not matter, so one trip stands for all that make the same calls.
+    """
+    trips = summarize(
+        _ordered_calls(feed, day),
+        TRIP,
+        calls="sort_array(collect_set(struct(stop_sequence, stop_id)))",
+    )
+    variants = summarize(trips, ["feed_id", "calls"], trip_id="min(trip_id)")
+    reached = least_labels(
+        at_known_stops(variants.selectExpr(*TRIP, "inline(calls)"), feed.stops, "stop_id"),
+        _seeds(origins, 0),
+        least_boardings,
+        stop_columns=["stop_id"],
+        unit="trip_id",
+        block_rows=block_rows,
+    )
+    return reached.join(origins, "feed_id").selectExpr(
         *STOP, "origin_id", "CAST(label AS INT) AS boardings"
     )

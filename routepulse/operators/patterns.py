@@ -23,7 +23,7 @@ from routepulse.operators.shapes import (
 )
 from routepulse.operators.stops import STOP, stop_points
 from routepulse.operators.trips import BUS, RouteTypes, Schedule
-from routepulse.relational import derive, over, summarize
+from routepulse.relational import derive, lookup, over, summarize
 from routepulse.workspace import materialize, shipped, spread
 
 PATTERN = (*SHAPE, "route_id", "direction_id")
@@ -41,15 +41,13 @@ def _pattern_calls(feed: Feed, schedule: Schedule) -> DataFrame:
 
 def _with_positions(calls: DataFrame, stops: DataFrame) -> DataFrame:
     points = stop_points(stops).selectExpr(*STOP, "stop_name", "geometry AS point")
-    return calls.where("stop_sequence IS NOT NULL").join(
-        points.where("point IS NOT NULL"), list(STOP)
-    )
+    return lookup(calls.where("stop_sequence IS NOT NULL"), points.where("point IS NOT NULL"), STOP)
 
 
 def stop_patterns(feed: Feed, dates: Dates, route_types: RouteTypes = BUS) -> DataFrame:
     """One row per date, pattern, sequence number and stop that can be drawn, with its `ntrips`."""
     calls = _with_positions(_pattern_calls(feed, Schedule(feed, dates, route_types)), feed.stops)
-    return calls.join(drawable_shapes(feed.shapes), list(SHAPE)).select(
+    return lookup(calls, drawable_shapes(feed.shapes), SHAPE).select(
         "service_date", *PATTERN_CALL, "stop_name", "ntrips"
     )
 
@@ -83,9 +81,8 @@ def locate_stops(
         stops="sort_array(collect_set(struct(stop_sequence, stop_id, stop_name, point)))",
     )
     patterns = summarize(daily, [*named, "stops"], dates="collect_list(service_date)")
-    placed = patterns.join(
-        shape_lines(shapes).selectExpr(*SHAPE, "geometry AS line"), list(SHAPE)
-    ).withColumn("places", places_on_line("line", "stops.point", in_order))
+    drawn = lookup(patterns, shape_lines(shapes).selectExpr(*SHAPE, "geometry AS line"), SHAPE)
+    placed = drawn.withColumn("places", places_on_line("line", "stops.point", in_order))
     stop = """named_struct('fraction', place.fraction, 'stop_sequence', stop.stop_sequence,
         'stop_id', stop.stop_id, 'stop_name', stop.stop_name, 'point', stop.point,
         'edge', place.edge, 'snapped', place.snapped)"""

@@ -9,7 +9,7 @@ from routepulse.functions.clock import DAY_S
 from routepulse.operators.calls import stop_events, with_seconds
 from routepulse.operators.stops import STOP
 from routepulse.operators.trips import BUS, TRIP, RouteTypes, active_trips
-from routepulse.relational import derive, over, stack, summarize
+from routepulse.relational import derive, lookup, over, stack, summarize
 from routepulse.schemas import FEED_TABLES
 
 # The intended key of each table within a feed.
@@ -83,7 +83,7 @@ def dangling_ids(feed: Feed) -> DataFrame:
 
 def _flag_known(rows: DataFrame, table: DataFrame, column: str, flag: str) -> DataFrame:
     ids = derive(table.select("feed_id", column).distinct(), **{flag: "true"})
-    return rows.join(ids, ["feed_id", column], "left")
+    return lookup(rows, ids, ["feed_id", column], "left")
 
 
 def flag_stop_times(feed: Feed) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from routepulse.functions.expressions import neighbour_pairs
 from routepulse.functions.planar import distance, line_length, on_globe, point
 from routepulse.kernels.thinning import thin_lines
-from routepulse.relational import derive, over, running_sum, stack, summarize
+from routepulse.relational import derive, lookup, over, running_sum, stack, summarize
 from routepulse.schemas import LINE
 from routepulse.workspace import shipped
 
@@ -34,7 +34,7 @@ def _points(shapes: DataFrame) -> DataFrame:
 
 def used_shapes(shapes: DataFrame, users: DataFrame) -> DataFrame:
     """The points of the shapes that some row of `users` names."""
-    return shapes.join(users.select(*SHAPE).distinct(), list(SHAPE), "semi")
+    return lookup(shapes, users.select(*SHAPE).distinct(), SHAPE, "semi")
 
 
 def drawable_shapes(shapes: DataFrame) -> DataFrame:

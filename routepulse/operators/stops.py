@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from routepulse.functions.planar import on_globe, point
 from routepulse.functions.sphere import is_placed
-from routepulse.relational import keep_least, stack
+from routepulse.relational import keep_least, lookup, stack
 from routepulse.workspace import scratch_table
 
 STOP = ("feed_id", "stop_id")
@@ -35,7 +35,7 @@ def at_known_stops(df: DataFrame, stops: DataFrame, *columns: str) -> DataFrame:
     """The rows in which each of `columns` names a stop of the row's feed."""
     for column in columns:
         known = stops.selectExpr("feed_id", f"stop_id AS {column}").distinct()
-        df = df.join(known, ["feed_id", column], "semi")
+        df = lookup(df, known, ["feed_id", column], "semi")
     return df
 
 
@@ -43,9 +43,8 @@ def stop_parents(stops: DataFrame) -> DataFrame:
     """Each stop's `parent_id`, which is null unless its parent is a known stop."""
     named = stop_points(stops).select(*STOP, "parent_station")
     known = stops.selectExpr("feed_id", "stop_id AS parent_station", "stop_id AS parent_id")
-    return named.join(known.distinct(), ["feed_id", "parent_station"], "left").select(
-        *STOP, "parent_id"
-    )
+    parents = lookup(named, known.distinct(), ["feed_id", "parent_station"], "left")
+    return parents.select(*STOP, "parent_id")
 
 
 def station_roots(stops: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from routepulse.operators.services import (
     service_calendars,
     single_date,
 )
-from routepulse.relational import derive, keep_least, over, summarize
+from routepulse.relational import derive, keep_least, lookup, over, summarize
 from routepulse.workspace import spread
 
 # The route types that count as a bus: the basic GTFS code and the general extended one.
@@ -47,7 +47,7 @@ def trips_of_mode(feed: Feed, route_types: RouteTypes = ALL_MODES) -> DataFrame:
         TRIP,
         ["route_id", "service_id", "shape_id", "direction_id"],
     )
-    return unique.join(routes_of_type(feed.routes, route_types), list(ROUTE))
+    return lookup(unique, routes_of_type(feed.routes, route_types), ROUTE)
 
 
 class Schedule:
@@ -92,6 +92,7 @@ def daily_trip_counts(feed: Feed) -> DataFrame:
     A service's dates travel as one array, and become rows only in the task that sums them.
     """
     runs = trips_per_service(feed).join(service_calendars(feed).hint("merge"), list(SERVICE))
+    # Exploding the bare column would make Spark compute it twice more, to test it for emptiness.
     days = summarize(
         derive(spread(runs, *ROUTE), service_date="explode(sort_array(dates))"),
         ["feed_id", "service_date"],

@@ -31,6 +31,15 @@ def keep_least(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     return least.select(*keys, *(f"kept.{column}" for column in order))
 
 
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows`, in which one key may be hot, to a table with one row per key.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle, and a table
+    that was just grouped by its key gets none. Recomputing the last key, a text, gives it one.
+    """
+    return rows.join(derive(table, **{keys[-1]: f"concat(`{keys[-1]}`, '')"}), list(keys), how)
+
+
 def join_null_safe(
     left: DataFrame,
     right: DataFrame,

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+from routepulse.workspace import PARTITIONS_SETTING, shuffle_width
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -31,7 +33,5 @@ def session_builder(app_name: str = "routepulse") -> SparkSession.Builder:
 def open_session() -> SparkSession:
     """A session with `SETTINGS`. On one machine, shuffles default to one partition per core."""
     spark = session_builder().getOrCreate()
-    context, partitions = spark.sparkContext, "spark.sql.shuffle.partitions"
-    if context.master.startswith("local") and not spark.conf.get(partitions, None):
-        spark.conf.set(partitions, context.defaultParallelism)
+    spark.conf.set(PARTITIONS_SETTING, shuffle_width(spark))
     return spark

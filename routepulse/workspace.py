@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from routepulse.files import Folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 # A reader decodes thousands of rows of a row group at once, however wide they are.
 _ROW_GROUP_BYTES = 4 * 1024 * 1024
@@ -93,12 +94,20 @@ def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     return spark.sql(f"SELECT {fields} WHERE false")
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The session's shuffle partitions or, on one machine where none are set, its cores."""
+    context = spark.sparkContext
+    if context.master.startswith("local") and not spark.conf.get(PARTITIONS_SETTING, None):
+        return context.defaultParallelism
+    return int(spark.conf.get(PARTITIONS_SETTING))
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Partition by `keys` at full width, ahead of work that is heavy for its size in bytes.
 
     Adaptive execution would otherwise merge these small partitions into a few slow tasks.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return df.repartition(shuffle_width(df.sparkSession), *keys)
 
 
 def widen(scan: DataFrame, *keys: str) -> DataFrame:

@@ -146,7 +146,7 @@ def test_fewest_boardings(spark, odd_data, feed, calls, origins):
     expected = sorted((*stop, origins[stop[0]], boardings) for stop, boardings in counts.items())
     assert tuples(jobs.fewest_boardings(spark, odd_data)) == expected
     with_lone_origin = origin_table(spark, origins | {"~empty": "x"})
-    in_parts = network.fewest_boardings(feed, MONDAY, with_lone_origin, 600)
+    in_parts = network.fewest_boardings(feed, MONDAY, with_lone_origin, 30)
     assert tuples(in_parts) == [*expected, ("~empty", "x", "x", 0)]
 
 

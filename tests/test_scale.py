@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from routepulse import clear_scratch, read_layer, stop_frequency, workspace, write_layer
+from routepulse.operators.quality import flag_stop_times
 from routepulse.plans.catalog import JOBS
 from routepulse.relational import number_rows
 from routepulse.sources.archives import Deliveries
@@ -21,6 +22,11 @@ from tests.helpers import assert_same_rows, by_sql, settings, tuples
 from tests.samples import MONDAY, delivery, table, town_zip
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SMALL_PARTITIONS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
 
 
 def plan_of(df, capsys) -> str:
@@ -83,16 +89,23 @@ def test_a_heap_of_copies_is_split_over_tasks_and_counts_once(spark, town, capsy
     heaped = town.replacing(
         stop_times=town.stop_times.unionByName(copies, allowMissingColumns=True)
     )
-    scaled_down = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-    }
-    with settings(spark, scaled_down):
+    with settings(spark, SMALL_PARTITIONS):
         layer = stop_frequency(heaped, MONDAY)
         assert sorted(layer.collect()) == sorted(stop_frequency(town, MONDAY).collect())
         assert "ShuffledHashJoin(skew=true)" in plan_of(layer, capsys)
 
 
+def test_the_calls_at_a_hot_stop_are_checked_by_several_tasks(spark, town, capsys):
+    calls = spark.range(0, 50_000, 1, 8).selectExpr(
+        "'town' AS feed_id", "STRING(id) AS trip_id", "'A' AS stop_id", "id AS stop_sequence"
+    )
+    heaped = town.replacing(stop_times=town.stop_times.unionByName(calls, allowMissingColumns=True))
+    with settings(spark, NO_BROADCASTS | SMALL_PARTITIONS):
+        reasons = flag_stop_times(heaped).groupBy("reason").count()
+        assert dict(reasons.collect()) == {None: 20, "unknown_trip": 50_000}
+        assert "skew=true" in plan_of(reasons, capsys)
+
+
 def test_one_large_feed_is_written_by_several_tasks(spark, tmp_path):
     layer = spark.range(0, 50_000, 1, 8).selectExpr(
         "IF(id < 0, NULL, 'town') AS feed_id",
