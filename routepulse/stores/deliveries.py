@@ -1,5 +1,6 @@
 """Stores that are fed with batches of archives."""
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from datetime import date
@@ -30,11 +31,11 @@ _EDITION = {"delivery_id": "bigint", "published_at": "timestamp"}
 
 def arrival_batches(archives: DataFrame, count: int) -> Iterator[DataFrame]:
     """The deliveries as `count` batches of about equal size, in the order they were received."""
-    arrival = "unix_micros(received_at)"
-    shares = [i / count for i in range(1, count)]
-    borders = archives.selectExpr(f"{arrival} AS micros").approxQuantile("micros", shares, 0.01)
-    for after, until in pairwise(["-inf", *borders, "inf"]):
-        yield archives.where(f"{arrival} > DOUBLE('{after}') AND {arrival} <= DOUBLE('{until}')")
+    arrival = F.unix_micros("received_at")
+    shares = [i / count for i in range(1, count + 1)]
+    ends = archives.select(arrival.alias("micros")).approxQuantile("micros", shares, 0.01)
+    for after, until in pairwise([-math.inf, *ends[:-1], math.inf]):
+        yield archives.where((arrival > after) & (arrival <= until))
 
 
 def _newer_editions(deliveries: Deliveries, stored: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from routepulse.functions.sphere import great_circle_m
 from routepulse.operators.corridors import merge_corridors, shared_corridors
 from routepulse.operators.matching import match_stops
-from routepulse.operators.proximity import within_distance
+from routepulse.operators.proximity import CUBE_POINTS, within_distance
 from routepulse.plans import segments
 from routepulse.schemas import LINE, POINT
 from tests.helpers import by_sql, rows, tuples
@@ -14,7 +14,8 @@ from tests.samples import table
 METRE = 1 / 111_195
 
 
-def test_neighbours_are_found_across_the_date_line_and_the_pole(spark):
+@pytest.mark.parametrize("cube_points", [CUBE_POINTS, 3])
+def test_neighbours_are_found_across_the_date_line_and_the_pole(spark, cube_points):
     rng = random.Random(0)
     places = [
         ((rng.uniform(-0.01, 0.01) + 360) % 360 - 180, rng.uniform(-0.01, 0.01)) for _ in range(60)
@@ -23,7 +24,8 @@ def test_neighbours_are_found_across_the_date_line_and_the_pole(spark):
     left = spark.createDataFrame([(place,) for place in places], f"point {POINT}").coalesce(1)
     right = left.toDF("other")
     every_pair = left.crossJoin(right).where(f"{great_circle_m('point', 'other')} <= 400")
-    assert tuples(within_distance(left, right, 400), "point", "other") == tuples(every_pair)
+    found = within_distance(left, right, 400, cube_points)
+    assert tuples(found.drop("distance_m")) == tuples(every_pair)
 
 
 def test_stops_match_by_name_and_place(spark):

@@ -80,9 +80,11 @@ def test_a_backfill_resumes_and_replaces_single_dates(spark, tmp_path):
 
 
 def test_batches_follow_the_order_of_arrival(spark):
-    batches = arrival_batches(archives(spark, *(delivery(n, None) for n in (3, 1, 4, 2))), 2)
+    received = archives(spark, *(delivery(n, None) for n in (3, 1, 4, 2)))
+    batches = arrival_batches(received, 2)
     assert [tuples(batch, "delivery_id") for batch in batches] == [[(1,), (2,)], [(3,), (4,)]]
     assert [batch.count() for batch in arrival_batches(archives(spark), 2)] == [0]
+    assert [batch.count() for batch in arrival_batches(received, 1)] == [4]
 
 
 def test_the_feed_store_never_mixes_or_downgrades_editions(spark, town, tmp_path, monkeypatch):
