@@ -29,6 +29,7 @@ SHORT_NAMES = {
     "service_Names": "svc_names",
     "route_short_name": "Bus_Num",
     "direction_id": "dir",
+    "stop_sequence": "seq",
     "segment_name": "seg_nm",
     "start_stop_name": "start_nm",
     "end_stop_name": "end_nm",
