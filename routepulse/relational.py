@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routepulse.functions.expressions import least_row
+from routepulse.workspace import scratch_table, shuffle_width
+
+_CHUNK = 4096
 
 
 def summarize(df: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
@@ -40,6 +43,28 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(derive(table, **{keys[-1]: f"concat(`{keys[-1]}`, '')"}), list(keys), how)
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner"
+) -> DataFrame:
+    """Like `lookup`, but rows of one key are dealt over all tasks by `salt_by`, in any session.
+
+    A row of `table` is copied only to the tasks that need it. `rows` is read twice for that.
+    """
+    salted = derive(rows, _salt=f"pmod(xxhash64({salt_by}), {shuffle_width(rows.sparkSession)})")
+    needed = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(needed, [*keys, "_salt"], how).drop("_salt")
+
+
+def expand_range(df: DataFrame, first: str, last: str, name: str) -> DataFrame:
+    """One row per integer from `first` to `last`, without holding a long range in one array."""
+    chunks = derive(
+        df.where(f"{first} <= {last}"),
+        _from=f"explode(sequence(bigint({first}), bigint({last}), {_CHUNK}L))",
+    )
+    numbers = f"explode(sequence(_from, least(_from + {_CHUNK - 1}, {last})))"
+    return derive(chunks, **{name: numbers}).drop("_from")
+
+
 def join_null_safe(
     left: DataFrame,
     right: DataFrame,
@@ -58,7 +83,9 @@ def join_null_safe(
 def over(keys: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
     """An `OVER` clause. Its order puts nulls last."""
     ordering = ", ".join(f"{column} NULLS LAST" for column in order)
-    return f"OVER (PARTITION BY {', '.join(keys)} {ordering and 'ORDER BY'} {ordering} {frame})"
+    grouping = ", ".join(keys)
+    clauses = [grouping and f"PARTITION BY {grouping}", ordering and f"ORDER BY {ordering}", frame]
+    return f"OVER ({' '.join(clauses)})"
 
 
 def running_sum(value: str, keys: Sequence[str], order: Sequence[str]) -> str:
@@ -66,17 +93,36 @@ def running_sum(value: str, keys: Sequence[str], order: Sequence[str]) -> str:
     return f"sum({value}) {over(keys, order, 'ROWS UNBOUNDED PRECEDING')}"
 
 
-def number_rows(
-    df: DataFrame, group: Sequence[str], coarse: Sequence[str], fine: Sequence[str], name: str
+def in_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Store `df` with a `_range` number that rises with `order` and cuts it into even parts."""
+    keys = [F.expr(key).asc_nulls_last() for key in order]
+    ranged = df.repartitionByRange(shuffle_width(df.sparkSession), *keys)
+    return scratch_table(derive(ranged, _range="spark_partition_id()"))
+
+
+def running_total(
+    df: DataFrame,
+    value: str,
+    group: Sequence[str],
+    coarse: Sequence[str],
+    fine: Sequence[str],
+    name: str,
 ) -> DataFrame:
-    """Number each group's rows from 1 by `coarse`, then `fine`, without sorting it in one task.
+    """Sum `value` along each group by `coarse`, then `fine`, without sorting it in one task.
 
-    Rows are numbered within their `coarse` value. Only the sizes of those parts meet per group.
+    Rows are summed within their `coarse` value. Only the totals of those parts meet per group.
     """
     part = [*group, *coarse]
-    offsets = summarize(df, part, _size="count(*)").selectExpr(
-        *part, f"{running_sum('_size', group, coarse)} - _size AS _offset"
+    offsets = summarize(df, part, _total=f"sum({value})").selectExpr(
+        *part, f"{running_sum('_total', group, coarse)} - _total AS _offset"
     )
-    numbered = derive(df, _place=f"row_number() {over(part, fine)}")
-    placed = join_null_safe(numbered, offsets, group, coarse)
-    return placed.selectExpr(*df.columns, f"_offset + _place AS {name}")
+    summed = derive(df, _within=running_sum(value, part, fine))
+    placed = join_null_safe(summed, offsets, group, coarse)
+    return placed.selectExpr(*df.columns, f"_offset + _within AS {name}")
+
+
+def number_rows(
+    df: DataFrame, group: Sequence[str], coarse: Sequence[str], fine: Sequence[str], name: str
+) -> DataFrame:
+    """Number each group's rows from 1, as a `running_total`."""
+    return running_total(df, "1", group, coarse, fine, name)
