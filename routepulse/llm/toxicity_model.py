@@ -34,7 +34,7 @@ class Training:
     steps: int = 240
     batch: int = 8
     rate: float = 0.03
-    embedding_rate: float = 0.3
+    embedding_rate: float = 0.05
     seed: int = 0
 
 
