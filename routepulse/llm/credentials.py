@@ -68,13 +68,14 @@ class SecretRules:
 
 
 def _is_identifier(run: str) -> bool:
-    """Whether a run reads as a number, a date, or words in any case style, perhaps numbered."""
+    """Whether a run reads as a number, a date, or words in any case style with one number."""
     parts = _NAME_PART.findall(run)
     letters = "".join(filter(str.isalpha, parts)).lower()
     if len(letters) < _MIN_NAME_PART:
         return True
     spoken = sum(map(letters.count, "aeiou")) >= _MIN_VOWEL_SHARE * len(letters)
-    return spoken and sum(map(len, parts)) >= _MIN_NAME_PART * len(parts)
+    numbers = sum(map(str.isdigit, parts))
+    return spoken and numbers <= 1 and sum(map(len, parts)) >= _MIN_NAME_PART * len(parts)
 
 
 class Scanner:

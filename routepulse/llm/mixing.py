@@ -19,6 +19,8 @@ from routepulse.workspace import scratch_table, shipped, shuffle_width
 
 KNAPSACK_TOKENS = 1 << 16
 
+_MAX_KNAPSACK_TOKENS = 1 << 22
+
 
 def nearest_subset(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many of each length to take for the sum nearest to `budget`; the smaller on a tie.
@@ -59,7 +61,8 @@ def fit_budget(
 
     All but about `reserve` tokens are taken from all lengths in proportion, which keeps the source's
     distribution of lengths. Long documents go first, and shorter ones make up for their rounding.
-    The knapsack then fits the remaining budget, trying lengths in a seeded order.
+    The knapsack then fits the remaining budget, trying lengths in a seeded order. If it misses, it
+    is given a larger reserve. A budget of up to four million tokens thus gets the best fit there is.
     """
     bulk, total = max(budget - reserve, 0), max(int(lengths @ counts), 1)
     taken, passed, spent = np.zeros(len(lengths), np.int64), 0, 0
@@ -72,6 +75,8 @@ def fit_budget(
         spent += length * int(taken[index])
     order = np.random.default_rng(seed).permutation(len(lengths))
     taken[order] += nearest_subset(lengths[order], (counts - taken)[order], budget - spent)
+    if lengths @ taken != budget and reserve < min(budget, _MAX_KNAPSACK_TOKENS):
+        return fit_budget(lengths, counts, budget, seed, 8 * reserve)
     return taken
 
 

@@ -101,8 +101,8 @@ def _best_in_block(queries: pa.Table, stored: pa.Table, width: int, k: int) -> I
         )
 
 
-class _Index:
-    """A tree, and all vectors stored under their leaves."""
+class VectorIndex:
+    """A tree, and all `vectors` under their leaves: sound ones of up to `width` numbers, one per id."""
 
     def __init__(self, vectors: DataFrame, width: int, search: TreeSearch):
         sample = _matrix(_sample(vectors, search.sample_size, search.seed).toArrow(), width)
@@ -184,7 +184,7 @@ class _Index:
             shipped(search), "query_id long, vec_id long, score double, leaf int"
         )
         rank = f"row_number() {over(['query_id'], ['score DESC', 'vec_id'])}"
-        return derive(found, rank=rank).where(F.col("rank") <= k)
+        return derive(found, rank=rank).where(F.col("rank") <= k).select(*_NEIGHBOURS, "leaf")
 
     def calibrated_visits(self, queries: DataFrame, k: int) -> int:
         """Leaves per query at which a sample of the queries is safely above the wanted recall."""
@@ -221,5 +221,5 @@ def nearest_neighbours(
     widths = [table.selectExpr("max(size(embedding))").first()[0] for table in (queries, vectors)]
     if None in widths or k < 1:
         return empty_table(vectors.sparkSession, _NEIGHBOURS)
-    index = _Index(vectors, max(widths), search)
-    return index.nearest(queries, index.calibrated_visits(queries, k), k).select(*_NEIGHBOURS)
+    index = VectorIndex(vectors, max(widths), search)
+    return index.nearest(queries, index.calibrated_visits(queries, k), k).drop("leaf")

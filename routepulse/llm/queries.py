@@ -18,6 +18,25 @@ SOURCE_WEIGHT_CYCLE = (5, 2, 1)
 NEIGHBOURS = 20
 QUERY_SPACING = 20
 
+# What `texts_without_boilerplate` returns, with exact counts, in DuckDB SQL.
+TEXTS_WITHOUT_BOILERPLATE_SQL = """
+WITH numbered AS (
+    SELECT doc_id, source, unnest(string_split(text, chr(10))) AS line,
+        generate_subscripts(string_split(text, chr(10)), 1) AS place
+    FROM documents
+), trimmed AS (
+    SELECT *, trim(line, concat(' ', chr(9), chr(11), chr(12), chr(13))) AS bare FROM numbered
+), spread AS (
+    SELECT bare, bare <> '' AND count(DISTINCT [source]) >= 5 AS goes FROM trimmed GROUP BY bare
+), cleaned AS (
+    SELECT doc_id, count(*) AS n_lines, count(*) FILTER (goes) AS n_removed,
+        coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT goes), '') AS text
+    FROM trimmed JOIN spread USING (bare) GROUP BY doc_id
+)
+SELECT doc_id, cleaned.text, coalesce(n_lines, 0) AS n_lines, coalesce(n_removed, 0) AS n_removed
+FROM documents LEFT JOIN cleaned USING (doc_id)
+"""
+
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
