@@ -16,7 +16,7 @@ from routepulse.operators.proximity import within_distance
 from routepulse.operators.stop_frequency import counted_calls
 from routepulse.operators.stops import STOP, placed_stops, stop_parents, stop_points
 from routepulse.operators.trips import ALL_MODES, TRIP, RouteTypes, active_trips
-from routepulse.relational import derive, lookup, over, summarize
+from routepulse.relational import derive, lookup, over, split_join, summarize
 from routepulse.workspace import materialize, spread
 
 _MICRODEGREES = 1_000_000
@@ -98,7 +98,7 @@ def walkable_frequency(
     # A place offers its neighbours one row with its number of stops, and one for each group.
     tallies = summarize(stops, ["feed_id", "other"], nstops="count(*)")
     reached = summarize(
-        near.join(visits.unionByName(tallies, allowMissingColumns=True), "other"),
+        split_join(near, visits.unionByName(tallies, allowMissingColumns=True), ["other"]),
         ["point", "feed_id", "trip_group", "ntrips"],
         nstops="sum(nstops)",
     )

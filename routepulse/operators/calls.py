@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from routepulse.functions.clock import clock_seconds, clock_text, is_malformed
 from routepulse.operators.trips import TRIP
 from routepulse.relational import derive, lookup, over
+from routepulse.workspace import scratch_table
 
 CALL_ORDER = ("stop_sequence", "stop_id", "arrival_s", "departure_s")
 
@@ -39,8 +40,8 @@ def trip_calls(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
 
     This is the cheap input for measures that ignore repeats anyway, such as distinct trips.
     """
-    # Calls compress so well that, unhinted, Spark may take them for the side to broadcast.
-    calls = lookup(stop_times.where("stop_id IS NOT NULL"), trips.hint("shuffle_hash"), TRIP)
+    # Stored, the trips have a known size. If it is small they are broadcast, and no call moves.
+    calls = lookup(stop_times.where("stop_id IS NOT NULL"), scratch_table(trips), TRIP)
     return with_seconds(calls).select(*trips.columns, *CALL_ORDER)
 
 

@@ -23,7 +23,7 @@ from routepulse.operators.shapes import (
 )
 from routepulse.operators.stops import STOP, stop_points
 from routepulse.operators.trips import BUS, RouteTypes, Schedule
-from routepulse.relational import derive, lookup, over, summarize
+from routepulse.relational import derive, in_ranges, lookup, number_rows, summarize
 from routepulse.workspace import materialize, shipped, spread
 
 PATTERN = (*SHAPE, "route_id", "direction_id")
@@ -128,10 +128,12 @@ def points_along_shape(snapped: DataFrame, shapes: DataFrame) -> DataFrame:
     )
     vertices = derive(shape_vertices(used_shapes(shapes, cuts)), cut_flag="false")
     # Rounding makes a stop on a vertex tie with it, whatever the last bits of their fractions.
-    order = ["floor(fraction * 1e9 + 0.5D)", "cut_flag DESC", "stop_id", "vertex_no"]
-    return cuts.unionByName(vertices, allowMissingColumns=True).selectExpr(
+    order = ["floor(fraction * 1e9 + 0.5D)", "NOT cut_flag", "stop_id", "vertex_no"]
+    points = materialize(cuts.unionByName(vertices, allowMissingColumns=True))
+    numbered = number_rows(in_ranges(points, [*SHAPE, *order]), SHAPE, ["_range"], order, "place")
+    return numbered.selectExpr(
         *SHAPE,
-        f"row_number() {over(SHAPE, order)} - 1 AS point_no",
+        "INT(place - 1) AS point_no",
         "cut_flag",
         "stop_id",
         "vertex_no",

@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routepulse.functions.expressions import least_row
-from routepulse.workspace import scratch_table, shuffle_width
+from routepulse.workspace import prefer, scratch_table, shuffle_width, spread
+
+# Split a hot join key even where the next aggregate then needs a shuffle of its own.
+SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 _CHUNK = 4096
 
@@ -40,6 +43,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     Adaptive execution splits a hot key only if both sides come straight from a shuffle, and a table
     that was just grouped by its key gets none. Recomputing the last key, a text, gives it one.
     """
+    prefer(rows.sparkSession, SPLIT_HOT_KEYS)
     return rows.join(derive(table, **{keys[-1]: f"concat(`{keys[-1]}`, '')"}), list(keys), how)
 
 
@@ -55,6 +59,22 @@ def salted_lookup(
     return salted.join(needed, [*keys, "_salt"], how).drop("_salt")
 
 
+def split_join(
+    probes: DataFrame, homes: DataFrame, keys: Sequence[str], part_rows: int = 1000
+) -> DataFrame:
+    """A many-to-many join in which no task meets much more than `part_rows` homes of one key.
+
+    The homes of a crowded key are dealt into parts, and probes visit them all. `homes` is stored.
+    """
+    keys, homes = list(keys), scratch_table(homes)
+    sizes = summarize(homes, keys, _parts=f"ceil(count(*) / {int(part_rows)})")
+    crowded, parts = scratch_table(sizes.where("_parts > 1")), "coalesce(_parts, 1)"
+    probes = derive(probes.join(crowded, keys, "left"), _part=f"explode(sequence(0, {parts} - 1))")
+    homes = derive(homes.join(crowded, keys, "left"), _part=f"pmod(xxhash64(*), {parts})")
+    probes, homes = (spread(side.drop("_parts"), *keys, "_part") for side in (probes, homes))
+    return probes.join(homes, [*keys, "_part"]).drop("_part")
+
+
 def expand_range(df: DataFrame, first: str, last: str, name: str) -> DataFrame:
     """One row per integer from `first` to `last`, without holding a long range in one array."""
     chunks = derive(

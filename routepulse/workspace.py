@@ -44,6 +44,13 @@ def shared_folder(spark: SparkSession) -> str:
         return (folder or context.getCheckpointDir()).rstrip("/")
 
 
+def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of `settings` that the session's owner has not set."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def fresh_output(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for a job that was given no output folder."""
     return f"{shared_folder(spark)}/{_RUN_FOLDER}/output/{purpose}-{uuid.uuid4().hex[:12]}"

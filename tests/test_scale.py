@@ -6,10 +6,13 @@ from types import SimpleNamespace
 import pytest
 
 from routepulse import clear_scratch, read_layer, stop_frequency, workspace, write_layer
+from routepulse.operators.calls import trip_calls
 from routepulse.operators.quality import flag_stop_times
+from routepulse.operators.trips import active_trips
 from routepulse.plans.catalog import JOBS
-from routepulse.relational import number_rows
+from routepulse.relational import SPLIT_HOT_KEYS, expand_range, in_ranges, number_rows
 from routepulse.sources.archives import Deliveries
+from routepulse.sources.tables import load_feed
 from routepulse.workspace import (
     CHECKPOINT_SETTING,
     concurrently,
@@ -38,10 +41,16 @@ def plan_of(df, capsys) -> str:
 def test_calls_are_shuffled_only_for_their_join(spark, data, capsys, name):
     with settings(spark, NO_BROADCASTS):
         plan = plan_of(JOBS[name](spark, data), capsys)
-    above_the_join, _ = plan.split("ShuffledHashJoin", 1)
+    above_the_join, _ = plan.split("SortMergeJoin", 1)
     assert "Exchange" not in above_the_join
 
 
+def test_few_trips_are_broadcast_and_no_call_moves(spark, data, capsys):
+    feed = load_feed(spark, data)
+    plan = plan_of(trip_calls(feed.stop_times, active_trips(feed, MONDAY)), capsys)
+    assert "BroadcastHashJoin Inner BuildRight" in plan and "hashpartitioning" not in plan
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -89,10 +98,12 @@ def test_a_heap_of_copies_is_split_over_tasks_and_counts_once(spark, town, capsy
     heaped = town.replacing(
         stop_times=town.stop_times.unionByName(copies, allowMissingColumns=True)
     )
-    with settings(spark, SMALL_PARTITIONS):
+    for name in SPLIT_HOT_KEYS:
+        spark.conf.unset(name)
+    with settings(spark, NO_BROADCASTS | SMALL_PARTITIONS):
         layer = stop_frequency(heaped, MONDAY)
         assert sorted(layer.collect()) == sorted(stop_frequency(town, MONDAY).collect())
-        assert "ShuffledHashJoin(skew=true)" in plan_of(layer, capsys)
+        assert "SortMergeJoin(skew=true)" in plan_of(layer, capsys)
 
 
 def test_the_calls_at_a_hot_stop_are_checked_by_several_tasks(spark, town, capsys):
@@ -133,6 +144,18 @@ def test_rows_are_numbered_across_the_parts_of_a_group(spark):
     assert [row[-1] for row in numbered] == [*range(1, 11)] * 2
 
 
+def test_one_long_group_is_numbered_by_several_tasks(spark):
+    ranged = in_ranges(spark.range(1000).selectExpr("'only' AS g", "id"), ["g", "-id"])
+    assert ranged.select("_range").distinct().count() > 1
+    numbered = number_rows(ranged, ["g"], ["_range"], ["-id"], "n")
+    assert set(tuples(numbered, "id + n")) == {(1000,)}
+
+
+def test_ranges_of_any_length_are_expanded(spark):
+    expanded = expand_range(spark.sql("VALUES 0, 1, 9000 AS t(size)"), "1", "size", "n")
+    assert tuples(expanded) == [(1, 1), *((9000, n) for n in range(1, 9001))]
+
+
 def test_working_data_goes_to_the_folder_that_the_session_names(spark):
     assert fresh_output(spark, "job").startswith(spark.conf.get(CHECKPOINT_SETTING))
 
