@@ -21,6 +21,9 @@ class Folders:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._fs.getFileStatus(self._path(path)).isDirectory()
+
     def names(self, folder: str) -> list[str]:
         """The names directly inside a folder; none if it does not exist."""
         if not self.exists(folder):
@@ -34,26 +37,26 @@ class Folders:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
-        """Create a small file that appears whole or not at all."""
-        draft = f"{path}.draft"
-        stream = self._fs.create(self._path(draft), False)
+    def write_text(self, path: str, text: str) -> None:
+        stream = self._fs.create(self._path(path), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.rename(draft, path)
+
+    def create_text(self, path: str, text: str) -> None:
+        """Create a small file that appears whole or not at all."""
+        draft = f"{path}.draft"
+        self.write_text(draft, text)
+        if not self._fs.rename(self._path(draft), self._path(path)):
+            raise OSError(f"Could not create {path}")
 
     def create_folder(self, path: str) -> None:
+        """Create a folder under a name that is not taken yet."""
+        if self.exists(path):
+            raise FileExistsError(path)
         self._fs.mkdirs(self._path(path))
 
-    def rename(self, source: str, target: str) -> None:
-        """Give a file or folder a name that is not taken yet."""
-        if self.exists(target):
-            raise FileExistsError(target)
-        if not self._fs.rename(self._path(source), self._path(target)):
-            raise OSError(f"Could not rename {source} to {target}")
-
     def discard(self, own_folder: str) -> None:
         """Remove a working folder that the caller made, under a fresh name, in this run."""
         self._fs.delete(self._path(own_folder), True)

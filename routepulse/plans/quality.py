@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from routepulse.operators import quality
 from routepulse.operators.patterns import located_patterns, shape_fit
 from routepulse.plans.common import DEFAULT_DATE, job_folder, open_day
-from routepulse.relational import derive, summarize
+from routepulse.relational import summarize
 from routepulse.sources.tables import load_feed
-from routepulse.versions import VersionedFolder
+from routepulse.versions import save_tables
+from routepulse.workspace import scratch_table
 
 
 def feed_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,18 +26,20 @@ def stop_times_quarantine(
 ) -> DataFrame:
     """Split the calls into a sound table and a quarantine, and list the distinct bad rows.
 
-    One pass writes both: they are the folders `state=sound` and `state=quarantine`.
+    Only the columns that decide are checked. Whole rows then meet the few bad ones.
     """
-    flagged = derive(
-        quality.flag_stop_times(load_feed(spark, data_dir)),
-        state="IF(reason IS NULL, 'sound', 'quarantine')",
-    )
-    folder = VersionedFolder(spark, job_folder(spark, output_dir, "stop_times_quarantine"))
-    with folder.publish(replaces=True) as version:
-        flagged.write.parquet(f"{version.path}/stop_times", partitionBy="state")
-    bad = folder.read("stop_times", dict(flagged.dtypes)).where("state = 'quarantine'")
+    feed = load_feed(spark, data_dir)
     call = ["feed_id", "trip_id", "stop_sequence", "stop_id", "arrival_time", "departure_time"]
-    return summarize(bad, [*call, "reason"], ncopies="count(*)")
+    flagged = quality.flag_stop_times(feed).where("reason IS NOT NULL")
+    listed = scratch_table(summarize(flagged, [*call, "reason"], ncopies="count(*)"))
+    key = f"struct({', '.join(call)}) AS call"
+    rows, bad = feed.stop_times.selectExpr("*", key), listed.selectExpr(key, "reason")
+    save_tables(
+        job_folder(spark, output_dir, "stop_times_quarantine"),
+        sound=rows.join(bad, "call", "anti").drop("call"),
+        quarantine=rows.join(bad, "call").drop("call"),
+    )
+    return listed
 
 
 def uncounted_call_report(

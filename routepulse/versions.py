@@ -3,8 +3,7 @@
 import json
 import logging
 import re
-import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -16,11 +15,19 @@ from routepulse.files import Folders
 from routepulse.schemas import ddl
 from routepulse.workspace import concurrently, empty_table
 
+LIVE_LIST = "_LIVE"
+
 _MARKER = "_COMMITTED"
 
 log = logging.getLogger(__name__)
 
 
+def write_tables(folder: str, **tables: DataFrame) -> None:
+    """Write Parquet tables into new subfolders of a folder, side by side."""
+    writes = (partial(df.write.parquet, f"{folder}/{name}") for name, df in tables.items())
+    concurrently(next(iter(tables.values())).sparkSession, writes)
+
+
 @dataclass(frozen=True)
 class Version:
     """One version's number, its folder, and the notes that its writer left."""
@@ -30,21 +37,29 @@ class Version:
     notes: Mapping[str, Any]
 
     def write(self, **tables: DataFrame) -> None:
-        """Write Parquet tables into the version that is being published, side by side."""
-        spark = next(iter(tables.values())).sparkSession
-        writes = (partial(df.write.parquet, f"{self.path}/{name}") for name, df in tables.items())
-        concurrently(spark, writes)
+        """Write Parquet tables into the version that is being published."""
+        write_tables(self.path, **tables)
+
+
+def _whole_folders(versions: list[Version]) -> Iterable[str]:
+    return (version.path for version in versions)
 
 
 class VersionedFolder:
     """`<root>/version=<n>/` folders, for one writer at a time and any number of readers.
 
     A version counts once its marker file exists. It either adds to the versions before it or
-    replaces them all.
+    replaces them all. For other programs, the text file `<root>/_LIVE` lists the folders that hold
+    the current content, one per line and relative to the root.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._spark = spark
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        live_folders: Callable[[list[Version]], Iterable[str]] = _whole_folders,
+    ):
+        self._spark, self._live_folders = spark, live_folders
         self._folders = Folders(spark, root)
         self._committed: dict[int, Version] = {}
         self.root = self._folders.root
@@ -86,18 +101,23 @@ class VersionedFolder:
 
     @contextmanager
     def publish(self, replaces: bool = False, **notes: Any) -> Iterator[Version]:
-        """Hand out a hidden folder to fill, which becomes the next version if all goes well."""
+        """Hand out the next version's folder to fill, and commit it if all goes well.
+
+        No data is moved afterwards, which on an object store would mean copying it.
+        """
         number = max(self._numbers(), default=0) + 1
-        notes = {"replaces": replaces, **notes}
-        staging = f"{self.root}/_staging-{uuid.uuid4().hex}"
-        self._folders.create_folder(staging)
+        version = Version(number, self._path(number), {"replaces": replaces, **notes})
+        self._folders.create_folder(version.path)
         try:
-            yield Version(number, staging, notes)
-            self._folders.rename(staging, self._path(number))
+            yield version
         except BaseException:
-            self._folders.discard(staging)
+            self._folders.discard(version.path)
             raise
-        self._folders.create_text(f"{self._path(number)}/{_MARKER}", json.dumps(notes))
+        # The list goes first, so that a job which stops in between writes both again.
+        live = self._live_folders([version] if replaces else [*self.versions(), version])
+        lines = (f"{path.removeprefix(self.root).lstrip('/')}\n" for path in live)
+        self._folders.write_text(f"{self.root}/{LIVE_LIST}", "".join(lines))
+        self._folders.create_text(f"{version.path}/{_MARKER}", json.dumps(version.notes))
 
     def read(self, table: str, columns: Mapping[str, str]) -> DataFrame:
         """The rows of one table over all current versions."""

@@ -62,6 +62,11 @@ def assert_same_rows(actual: DataFrame | Iterable[dict], expected: DataFrame | I
     assert len(actual) == len(expected)
 
 
+def live_folders(root: Path) -> list[Path]:
+    """The current folders of an output, found as a program without this library would."""
+    return [root / line for line in (root / "_LIVE").read_text().splitlines()]
+
+
 @contextmanager
 def running(spark, data_dir: str, names: Iterable[str]) -> Iterator[Callable[[str], list[dict]]]:
     """Start jobs and hand out their rows by name. Jobs this small mostly wait, so they overlap."""

@@ -1,20 +1,28 @@
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from routepulse import stop_frequency
+from routepulse.plans.backfills import stop_frequency_backfill
 from routepulse.plans.quality import stop_times_quarantine
 from routepulse.sources.tables import load_feed
-from routepulse.stores import tables
-from routepulse.stores.deliveries import FeedStore, StopHistory, StopLayerStore, arrival_batches
+from routepulse.stores import deliveries, tables
+from routepulse.stores.deliveries import (
+    DeliveryStore,
+    FeedStore,
+    StopHistory,
+    StopLayerStore,
+    arrival_batches,
+)
 from routepulse.stores.tables import DatedTable, FeedTables, KeyedTable
 from routepulse.versions import Version, VersionedFolder
-from tests.helpers import assert_same_rows, tuples
+from tests.helpers import assert_same_rows, by_sql, live_folders, tuples
 from tests.samples import MONDAY, TOWN, delivery, table, town_zip
 
 
-def archives(spark, *deliveries):
-    return table(spark, "feed_archives", deliveries)
+def archives(spark, *sent):
+    return table(spark, "feed_archives", sent)
 
 
 def versions(root) -> int:
@@ -28,7 +36,7 @@ def test_only_finished_versions_are_read(spark, tmp_path):
     with pytest.raises(InterruptedError), folder.publish() as version:
         version.write(rows=spark.range(5))
         raise InterruptedError
-    assert [path.name for path in tmp_path.iterdir()] == ["version=000001"]
+    assert list(tmp_path.glob("*/")) == live_folders(tmp_path) == [tmp_path / "version=000001"]
 
     spark.range(9).write.parquet(f"{tmp_path}/version=000002/rows")
     with folder.publish() as version:
@@ -79,6 +87,36 @@ def test_a_backfill_resumes_and_replaces_single_dates(spark, tmp_path):
     assert tuples(restarted.read()) == [(days[0], 3), (days[2], 2)]
 
 
+def test_the_backfill_job_resumes_and_redoes_without_doubling(spark, odd_data, tmp_path, monkeypatch):
+    run, batches = DatedTable.run, []
+
+    def stop_at_the_second(dated, dates):
+        batches.append(dates)
+        if len(batches) == 2:
+            raise InterruptedError
+        run(dated, dates)
+
+    monkeypatch.setattr(DatedTable, "run", stop_at_the_second)
+    with pytest.raises(InterruptedError):
+        stop_frequency_backfill(spark, odd_data, str(tmp_path))
+    again = batches[0][-1]
+    stored = stop_frequency_backfill(spark, odd_data, str(tmp_path), redo=[str(again)])
+    assert batches[2:] == [[again], batches[1]]
+    assert_same_rows(stored, by_sql(odd_data, "stop_frequency_backfill"))
+    partitions = live_folders(tmp_path / "table")
+    assert sum(len(pq.read_table(path)) for path in partitions) == stored.count()
+    assert len(list(tmp_path.glob("table/*/service_date=*"))) == len(partitions) + 1
+
+
+def test_the_ledger_of_deliveries_is_folded_and_records_stay(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "MAX_VERSIONS", 1)
+    store = DeliveryStore(spark, str(tmp_path))
+    for number in (1, 2, 1):
+        store.apply(archives(spark, delivery(number, town_zip())))
+    assert len(live_folders(tmp_path / "ledger")) == 1
+    assert tuples(store.table("stop_times").groupBy("delivery_id").count()) == [(1, 20), (2, 20)]
+
+
 def test_batches_follow_the_order_of_arrival(spark):
     received = archives(spark, *(delivery(n, None) for n in (3, 1, 4, 2)))
     batches = arrival_batches(received, 2)
@@ -139,8 +177,7 @@ def test_a_late_edition_is_fitted_into_the_history(spark, tmp_path):
 
 def test_every_call_is_either_sound_or_quarantined(spark, odd_data, tmp_path):
     listed = stop_times_quarantine(spark, odd_data, str(tmp_path))
-    sound, bad = (
-        spark.read.parquet(f"{tmp_path}/*/*/state={v}") for v in ("sound", "quarantine")
-    )
-    assert_same_rows(sound.union(bad).drop("reason"), load_feed(spark, odd_data).stop_times)
+    (folder,) = live_folders(tmp_path)
+    sound, bad = (spark.read.parquet(f"{folder}/{name}") for name in ("sound", "quarantine"))
+    assert_same_rows(sound.union(bad.drop("reason")), load_feed(spark, odd_data).stop_times)
     assert tuples(listed, "sum(ncopies)") == tuples(bad, "count(reason)") == [(bad.count(),)]
