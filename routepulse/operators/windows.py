@@ -15,12 +15,13 @@ from routepulse.functions.clock import DAY_S, HOUR_S, window_label, wrap_midnigh
 from routepulse.functions.expressions import over_neighbours
 from routepulse.relational import derive
 
-_MAX_CUTOFF_HOURS = 1e15  # Keeps seconds within 64 bits; infinity and NaN fail the same test.
+# The most minutes whose seconds fit 64 bits. Infinity and NaN fail the same test.
+_MAX_MINUTES = float(2**63 // 60)
 _LAST_CLOCK_HOUR = 999
 
 
 def _rounded_sets(cutoff_sets: DataFrame) -> DataFrame:
-    usable = f"hours BETWEEN 0 AND {_MAX_CUTOFF_HOURS}D"
+    usable = f"hours * 60 BETWEEN 0 AND {_MAX_MINUTES}D"
     bounds = f"transform(cutoffs, hours -> IF({usable}, floor(hours * 60 + 0.5D) * 60, NULL))"
     rising = over_neighbours("bounds", "(earlier, later) -> earlier < later")
     problem = f"""CASE
@@ -59,7 +60,7 @@ class Cutoffs:
     keys = ("window_idx",)
 
     def __init__(self, hours: Sequence[float]):
-        if len(hours) < 2 or not all(h is not None and 0 <= h <= _MAX_CUTOFF_HOURS for h in hours):
+        if len(hours) < 2 or not all(h is not None and 0 <= h * 60 <= _MAX_MINUTES for h in hours):
             raise ValueError(f"Cutoffs must be two or more hours from 0 up, not {hours!r}")
         self._bounds = [math.floor(h * 60 + 0.5) * 60 for h in hours]
         if any(earlier >= later for earlier, later in pairwise(self._bounds)):

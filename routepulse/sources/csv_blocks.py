@@ -8,6 +8,7 @@ file was, and splits, checks and types their records with built-in functions.
 
 import io
 import re
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice
 from typing import BinaryIO
@@ -27,8 +28,9 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _WHOLE_RECORDS = re.compile(rf"(?:{_RECORD}\r?\n)*+")
 _HEADER = re.compile(rf"(?:\r?\n)*+({_RECORD})\r?\n")
+_INSIDE_QUOTES = re.compile(rf'(?:{_FIELD},)*+"(?:[^"]++|"")*+')
+_OUTSIDE_QUOTES = re.compile(rf"{_RECORD}\r?")
 
-_RUNAWAY_QUOTE_CHARS = 128 * 1024 * 1024
 _BLOCKS_PER_BATCH = 256
 
 
@@ -53,12 +55,22 @@ _CLOCK_COLUMNS = ("arrival_time", "departure_time")
 
 
 class CsvError(ValueError):
-    """A file is not UTF-8, has no header, or leaves a quote open."""
+    """A file is not UTF-8, has no header, or is wrongly quoted."""
+
+
+def _through_next_quote(text: io.TextIOWrapper, block_chars: int) -> str:
+    """Read on inside quotes. The text waits compressed, since the quote may never be closed."""
+    waiting = []
+    while '"' not in (chunk := text.read(block_chars)):
+        if not chunk:
+            raise CsvError("a quote is left open")
+        waiting.append(zlib.compress(chunk.encode(), 1))
+    return "".join(zlib.decompress(part).decode() for part in waiting) + chunk
 
 
 def _whole_records(text: io.TextIOWrapper, block_chars: int) -> Iterator[str]:
     pending, at_end = "", False
-    while not at_end and len(pending) < _RUNAWAY_QUOTE_CHARS:
+    while not at_end:
         wanted = max(block_chars, len(pending))
         chunk = text.read(wanted)
         at_end = len(chunk) < wanted
@@ -66,8 +78,10 @@ def _whole_records(text: io.TextIOWrapper, block_chars: int) -> Iterator[str]:
         end = _WHOLE_RECORDS.match(pending).end() if '"' in pending else pending.rfind("\n") + 1
         yield pending[:end]
         pending = pending[end:]
-    if pending:
-        raise CsvError("a quote is left open")
+        if '"' in pending and not _OUTSIDE_QUOTES.fullmatch(pending):
+            if not _INSIDE_QUOTES.fullmatch(pending):
+                raise CsvError("text follows a closing quote")
+            pending += _through_next_quote(text, block_chars)
 
 
 def cut_blocks(stream: BinaryIO, block_chars: int = BLOCK_CHARS) -> Iterator[tuple[str, str]]:

@@ -39,6 +39,13 @@ def test_blocks_hold_whole_records_wherever_the_reads_end(pieces, block_chars):
         assert [record for _, body in blocks for record in read_csv(body.encode())] == records
 
 
+@pytest.mark.parametrize("quote", [b"", b'"'])
+def test_a_record_may_be_of_any_length(quote):
+    size = 270 << 20
+    blocks = cut_blocks(io.BytesIO(b"stop_desc\n" + quote + b"x" * size + quote + b"\nlast"))
+    assert sum(len(body) for _, body in blocks) == size + 2 * len(quote) + len("\nlast\n")
+
+
 def test_text_returns_exactly_from_files_of_every_layout(spark, tmp_path):
     rng, expected = random.Random(0), []
     parts = ["", "NA", " ", "007", ",", '"', "\n", "\r\n", "\\", "#", "é", "😀", "\x00", "\ufeff"]
