@@ -12,6 +12,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from routepulse.feed import Feed
 from routepulse.operators import layouts
 from routepulse.operators.services import parse_service_date
 from routepulse.operators.windows import Cutoffs
@@ -41,26 +42,19 @@ class _Export:
             archives = archives_from_files(spark, archives)
         deliveries = Deliveries(archives)
         self.sources = scratch_table(deliveries.current.select("feed_id", "delivery_id"))
-        feed = deliveries.feed(self.sources)
+        self.inputs = (deliveries.feed(self.sources), day, windows)
         self.report = partial(report, deliveries.rejected(), output_dir, "rejected_deliveries")
-        self.layers: dict[str, Callable[[], DataFrame]] = {
-            "bus_stop_frequency": partial(layouts.bus_stop_layer, feed, day, windows),
-            "all_stop_frequency": partial(layouts.all_stop_layer, feed, day, windows),
-            "route_segments": partial(layouts.segment_layer, feed, day),
-            "segment_frequency": partial(layouts.segment_frequency_layer, feed, day, windows),
-        }
         self._spark, self._output_dir = spark, output_dir
 
     def root(self, name: str) -> str:
         return f"{self._output_dir}/{name}"
 
-    def rows(self, name: str) -> DataFrame:
-        layer = self.layers[name]()
+    def with_sources(self, layer: DataFrame) -> DataFrame:
         return layer.join(self.sources, "feed_id").select(*self.sources.columns, *layer.columns[1:])
 
-    def write_one(self, name: str) -> DataFrame:
+    def write_one(self, name: str, build: Callable[[Feed, date, Cutoffs], DataFrame]) -> DataFrame:
         def write() -> DataFrame:
-            rows = materialize(self.rows(name))
+            rows = materialize(self.with_sources(build(*self.inputs)))
             write_layer(rows, self.root(name))
             return rows
 
@@ -76,7 +70,7 @@ def export_stop_layer(
 ) -> DataFrame:
     """Write the point layer `bus_stop_frequency` and return its rows."""
     export = _Export(spark, archives, service_date, output_dir, cutoffs)
-    return export.write_one("bus_stop_frequency")
+    return export.write_one("bus_stop_frequency", layouts.bus_stop_layer)
 
 
 def export_line_layer(
@@ -88,7 +82,7 @@ def export_line_layer(
 ) -> DataFrame:
     """Write the line layer `segment_frequency` and return its rows."""
     export = _Export(spark, archives, service_date, output_dir, cutoffs)
-    return export.write_one("segment_frequency")
+    return export.write_one("segment_frequency", layouts.segment_frequency_layer)
 
 
 def _extents(name: str, records: DataFrame) -> DataFrame:
@@ -118,13 +112,16 @@ def export_all_layers(
     digest = export.sources.selectExpr("bit_xor(xxhash64(feed_id, delivery_id))").first()[0]
     source = f"date {service_date}, cutoffs {[float(h) for h in cutoffs]}, deliveries {digest}"
 
+    roots = {name: export.root(name) for name in layouts.DAY_LAYERS}
+    missing = [name for name, root in roots.items() if layer_source(spark, root) != source]
+    layers = layouts.day_layers(*export.inputs) if missing else {}
+
     def write(name: str) -> None:
-        if layer_source(spark, export.root(name)) != source:
-            write_layer(export.rows(name), export.root(name), source)
+        write_layer(export.with_sources(layers[name]), roots[name], source)
 
-    concurrently(spark, [export.report, *(partial(write, name) for name in export.layers)])
+    concurrently(spark, [export.report, *(partial(write, name) for name in missing)])
     return summarize(
-        stack(_extents(name, read_layer(spark, export.root(name))) for name in export.layers),
+        stack(_extents(name, read_layer(spark, root)) for name, root in roots.items()),
         ["feed_id", "layer", "delivery_id"],
         nrecords="count(*)",
         total_trips="sum(ntrips)",

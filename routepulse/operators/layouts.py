@@ -6,14 +6,19 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from routepulse.feed import Feed
-from routepulse.operators.calls import with_estimated_times
+from routepulse.operators.calls import stop_events, with_estimated_times
 from routepulse.operators.lengths import with_length
-from routepulse.operators.segment_frequency import segment_frequency
-from routepulse.operators.segments import route_segments, segment_labels
+from routepulse.operators.patterns import PATTERN_CALL
+from routepulse.operators.segment_frequency import counts_on_segments, segment_frequency
+from routepulse.operators.segments import route_segments, segment_labels, segments_of_calls
 from routepulse.operators.services import Dates
-from routepulse.operators.stop_frequency import stop_frequency
+from routepulse.operators.stop_frequency import frequency_at_stops, stop_frequency
 from routepulse.operators.trips import ALL_MODES, BUS, TRIP, active_trips
 from routepulse.operators.windows import WHOLE_DAY, Cutoffs
+from routepulse.relational import derive, over, summarize
+from routepulse.workspace import materialize
+
+DAY_LAYERS = ("bus_stop_frequency", "all_stop_frequency", "route_segments", "segment_frequency")
 
 BUS_STOP_LAYER = (
     "stop_id",
@@ -112,3 +117,26 @@ def segment_frequency_layer(feed: Feed, dates: Dates, windows: Cutoffs = WHOLE_D
     """Bus trips and vehicles per hour on every segment, per route and for all lines."""
     frequencies = segment_frequency(feed, dates, windows)
     return layer_columns(frequencies, SEGMENT_FREQUENCY_LAYER)
+
+
+def day_layers(feed: Feed, day: date, windows: Cutoffs = WHOLE_DAY) -> dict[str, DataFrame]:
+    """The `DAY_LAYERS` by name, from one pass over the calls and one cutting of the shapes."""
+    calls = windows.assign(stop_events(feed.stop_times, active_trips(feed, day)), keep_outside=True)
+    visit = f"row_number() {over([*TRIP, 'stop_id', *windows.keys], ['stop_sequence'])}"
+    counts = summarize(
+        derive(calls, visit=visit),
+        [*PATTERN_CALL, "is_bus", "service_date", *windows.keys],
+        ncalls="count(*)",
+        ntrips="count_if(visit = 1)",
+    )
+    counts = materialize(counts)
+    counted = counts.where("route_short_name IS NOT NULL AND window_idx IS NOT NULL")
+    segments = materialize(segments_of_calls(feed, counts.where("is_bus")))
+    service = counts_on_segments(counts.where("is_bus"), segments, windows)
+    layers = (
+        (frequency_at_stops(counted.where("is_bus"), feed.stops, windows), BUS_STOP_LAYER),
+        (frequency_at_stops(counted, feed.stops, windows), ALL_STOP_LAYER),
+        (segment_labels(segments), SEGMENT_LAYER),
+        (service.layer(), SEGMENT_FREQUENCY_LAYER),
+    )
+    return {name: layer_columns(*layer) for name, layer in zip(DAY_LAYERS, layers)}

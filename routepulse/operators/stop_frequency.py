@@ -62,10 +62,16 @@ def stop_frequency(
 
     Stops that are unknown or not served in a window give no row.
     """
-    counts = stop_trips(stop_route_trips(feed, dates, windows, route_types), windows)
+    return frequency_at_stops(
+        stop_route_trips(feed, dates, windows, route_types), feed.stops, windows
+    )
+
+
+def frequency_at_stops(route_trips: DataFrame, stops: DataFrame, windows: Windows) -> DataFrame:
+    """`stop_frequency` from trips that are already counted per stop, window and route."""
     return (
-        windows.describe(counts)
-        .join(stop_points(feed.stops), list(STOP))
+        windows.describe(stop_trips(route_trips, windows))
+        .join(stop_points(stops), list(STOP))
         .selectExpr(
             "feed_id",
             "service_date",

@@ -1,9 +1,10 @@
 """Zipped feeds. One download of one feed is a *delivery*; an accepted delivery is an *edition*."""
 
 import io
+import os
 import zipfile
 from collections.abc import Iterator, Sequence
-from functools import cached_property
+from functools import cache, cached_property, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,11 +34,20 @@ _TABLE_OF_MEMBER = {f"{name}.txt": name for name in FEED_TABLES}
 
 
 def archives_from_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Zip files, or folders of them, as deliveries. A file's name without `.zip` is its feed."""
+    """Zip files, or folders of them, as deliveries. A file's name without `.zip` is its feed.
+
+    Files that share a name are told apart by the folders they differ in: `x/gtfs` and `y/gtfs`.
+    """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]").load(paths)
-    return files.selectExpr(
+    files = derive(files, stem="left(path, length(path) - length('.zip'))")
+    files = derive(files, name="substring_index(stem, '/', -1)")
+    outermost = files.selectExpr("coalesce(min(path), '')", "coalesce(max(path), '')").first()
+    shared = os.path.commonprefix(list(outermost)).rfind("/") + 1
+    names = summarize(files, ["name"], paths="count(DISTINCT path)", stems="count(DISTINCT stem)")
+    distinct = f"substr(IF(stems = paths, stem, path), {shared + 1})"
+    return files.join(scratch_table(names.where("paths > 1")), "name", "left").selectExpr(
         "shiftrightunsigned(xxhash64(path, modificationTime, length), 1) AS delivery_id",
-        r"regexp_extract(path, r'([^/]*)\.[^.]*\z') AS feed_id",
+        f"IF(paths IS NULL, name, {distinct}) AS feed_id",
         "modificationTime AS published_at",
         "modificationTime AS received_at",
         "content",
@@ -87,20 +97,20 @@ def _names(names: Sequence[str]) -> str:
     return f"array({', '.join(map(repr, names))})"
 
 
+def _inflated(archives: DataFrame) -> DataFrame:
+    like = archives.selectExpr(*_DELIVERY, *(f"CAST(NULL AS STRING) AS {c}" for c in _BLOCK))
+    return archives.select(*_DELIVERY, "content").mapInArrow(shipped(_inflate), like.schema)
+
+
 class Deliveries:
-    """A table of archives, inflated once. A broken archive gets a status and stops nothing."""
+    """A table of archives. A broken archive gets a status and stops nothing.
+
+    All are checked as they inflate, and no text leaves the task. Only those that are then chosen are
+    inflated again and stored, so superseded editions cost neither a shuffle nor space.
+    """
 
     def __init__(self, archives: DataFrame):
-        self._archives = archives
-        like = archives.selectExpr(*_DELIVERY, *(f"CAST(NULL AS STRING) AS {c}" for c in _BLOCK))
-        inflated = widen(archives.select(*_DELIVERY, "content"), "delivery_id").mapInArrow(
-            shipped(_inflate), like.schema
-        )
-        # From here on no task holds a whole archive, however large that is.
-        checked = check_blocks(spread(inflated, "delivery_id", "body"))
-        blocks = derive(checked, fault="IF(body IS NULL, damage, fault)").drop("damage")
-        # Sorted, so that reading one table skips the pages of the others.
-        self._blocks = scratch_table(blocks.sortWithinPartitions("table_name"))
+        self._archives = widen(archives, "delivery_id")
 
     @cached_property
     def ledger(self) -> DataFrame:
@@ -110,10 +120,10 @@ class Deliveries:
         `bad_value` and `ok`.
         """
         found = summarize(
-            self._blocks,
+            check_blocks(_inflated(self._archives)),
             _DELIVERY,
             tables="sort_array(collect_set(table_name))",
-            faults="collect_set(fault)",
+            faults="collect_set(IF(body IS NULL, damage, fault))",
         )
         status = f"""CASE
             WHEN array_contains(faults, 'unreadable') THEN 'unreadable'
@@ -144,16 +154,20 @@ class Deliveries:
         return self._archives.join(self.rejected().drop("feed_id"), "delivery_id")
 
     def blocks(self, chosen: DataFrame) -> DataFrame:
-        """The checked blocks of the chosen accepted deliveries."""
-        return self._blocks.join(chosen, "delivery_id", "semi")
+        """The stored blocks of the chosen accepted deliveries."""
+        inflated = _inflated(self._archives.join(chosen, "delivery_id", "semi"))
+        # From here on no task holds a whole archive, however large that is.
+        bound = check_blocks(spread(inflated, "delivery_id", "body")).drop("fault", "damage")
+        # Sorted, so that reading one table skips the pages of the others.
+        return scratch_table(bound.sortWithinPartitions("table_name"))
 
     def feed(self, chosen: DataFrame, ids: Sequence[str] = ("feed_id",)) -> Feed:
         """The typed tables of the chosen accepted deliveries, each row led by `ids`.
 
         To analyse several editions of a feed side by side, pass `EACH_AS_A_FEED`.
         """
-        blocks = self.blocks(chosen)
-        return Feed(lambda name: typed_rows(blocks.where(f"table_name = '{name}'"), name, ids))
+        blocks = cache(partial(self.blocks, chosen))
+        return Feed(lambda name: typed_rows(blocks().where(f"table_name = '{name}'"), name, ids))
 
 
 def read_feed_zips(spark: SparkSession, paths: str | Sequence[str]) -> Feed:

@@ -2,12 +2,22 @@
 
 import pytest
 
-from routepulse import export_all_layers, export_line_layer, export_stop_layer, read_feed_zips
+from routepulse import (
+    export_all_layers,
+    export_line_layer,
+    export_stop_layer,
+    exports,
+    read_feed_zips,
+    write_layer,
+)
 from routepulse.cli import main
 from routepulse.operators import layouts
+from routepulse.operators.windows import Cutoffs
+from routepulse.sources.archives import Deliveries
+from routepulse.sources.tables import load_feed
 from tests.brute_force import read_shapefile
-from tests.helpers import assert_same_rows, tuples
-from tests.samples import town_zip
+from tests.helpers import assert_same_rows, live_folders, tuples
+from tests.samples import MONDAY, delivery, table, town_zip
 
 
 @pytest.fixture
@@ -32,13 +42,23 @@ def test_zip_files_as_a_feed(spark, zips, town):
         read_feed_zips(spark, str(zips))
 
 
+def test_zip_files_of_one_name_are_different_feeds(spark, tmp_path):
+    for path in (tmp_path / "x/gtfs.zip", tmp_path / "xy/gtfs.zip", tmp_path / "xy/town.zip"):
+        path.parent.mkdir(exist_ok=True)
+        path.write_bytes(town_zip())
+    stops = read_feed_zips(spark, [f"{tmp_path}/x", f"{tmp_path}/xy"]).stops
+    assert set(tuples(stops, "feed_id")) == {("x/gtfs",), ("xy/gtfs",), ("town",)}
+
+
 def test_a_stopped_run_resumes_without_redoing_finished_layers(spark, zips, tmp_path, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
+    def stop(layer, root, source):
+        if root.endswith("segment_frequency"):
+            raise InterruptedError
+        write_layer(layer, root, source)
 
     out = tmp_path / "out"
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(layouts, "segment_frequency_layer", stop)
+        patch.setattr(exports, "write_layer", stop)
         export_all_layers(spark, str(zips), "2023-11-27", str(out))
     finished = {path: path.stat().st_mtime_ns for path in out.rglob("*.shp")}
     assert len(finished) == 3
@@ -53,6 +73,36 @@ def test_a_stopped_run_resumes_without_redoing_finished_layers(spark, zips, tmp_
     written = {path: path.stat().st_mtime_ns for path in out.rglob("*.shp")}
     assert len(written) == 4 and finished.items() <= written.items()
 
+    monkeypatch.setattr(Deliveries, "blocks", lambda *_: pytest.fail("Nothing is left to load"))
+    assert export_all_layers(spark, str(zips), "2023-11-27", str(out)).count() == 4
+
+
+def test_layers_from_one_pass_equal_those_made_alone(spark, odd_data):
+    feed, windows = load_feed(spark, odd_data), Cutoffs([5, 9, 20])
+    alone = (
+        layouts.bus_stop_layer(feed, MONDAY, windows),
+        layouts.all_stop_layer(feed, MONDAY, windows),
+        layouts.segment_layer(feed, MONDAY),
+        layouts.segment_frequency_layer(feed, MONDAY, windows),
+    )
+    for shared, expected in zip(layouts.day_layers(feed, MONDAY, windows).values(), alone):
+        assert_same_rows(shared, expected)
+
+
+def test_no_text_of_a_superseded_edition_is_stored(spark):
+    editions = [delivery(number, town_zip(), day=number) for number in (1, 2)]
+    deliveries = Deliveries(table(spark, "feed_archives", editions))
+    stored = spark.read.parquet(*deliveries.feed(deliveries.current).stops.inputFiles())
+    assert set(tuples(stored, "delivery_id")) == {(2,)}
+
+
+def test_other_programs_find_each_record_once_after_a_rerun(spark, zips, tmp_path):
+    for cutoffs in ([0, 24], [22, 26]):
+        export_stop_layer(spark, str(zips), MONDAY, str(tmp_path), cutoffs)
+    folders = live_folders(tmp_path / "bus_stop_frequency")
+    records = [r for folder in folders for path in folder.rglob("*.shp") for r in read_shapefile(path)]
+    assert sorted(record["stop_id"] for record in records) == ["A", "B", "C"]
+
 
 def test_the_command_line_exports_a_layer(spark, zips, tmp_path, capsys, caplog):
     out = ["--output-dir", f"{tmp_path}/out"]
