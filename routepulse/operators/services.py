@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from routepulse.feed import Feed
 from routepulse.functions.dates import date_key, feed_date, iso_date, weekday_name
-from routepulse.relational import derive, summarize
+from routepulse.relational import derive, running_sum, stack, summarize
 from routepulse.schemas import WEEKDAYS
 
 # GTFS exception types.
@@ -129,20 +129,43 @@ def active_services(feed: Feed, dates: Dates) -> DataFrame:
     return resolved.where("NOT removed").drop("removed")
 
 
-def service_calendars(feed: Feed) -> DataFrame:
-    """One row per service with all `dates` on which `active_services` would list it."""
-    evidence = _spans(feed.calendar).unionByName(
-        _exceptions(feed.calendar_dates), allowMissingColumns=True
+def service_switches(feed: Feed) -> DataFrame:
+    """Where each service starts (`switch` 1) and ceases (-1) to run on a `weekday`, week after week.
+
+    `day` counts from 1970-01-01. The rows follow the rules in number, however long these hold.
+    """
+
+    def next_on_weekday(day: str) -> str:
+        return f"unix_date({day}) + pmod(weekday - weekday({day}), 7)"
+
+    spans = _spans(feed.calendar).where("first_day <= last_day")
+    weekly = spans.selectExpr("*", "posexplode(flags) AS (weekday, runs)").where("runs")
+    weekly = weekly.selectExpr(
+        *SERVICE,
+        "weekday",
+        f"{next_on_weekday('first_day')} AS since",
+        f"{next_on_weekday('last_day + 1')} AS until",
+        "false AS removes",
     )
-    rules = summarize(
-        evidence,
-        SERVICE,
-        spans="collect_set(IF(first_day <= last_day, struct(first_day, last_day, flags), NULL))",
-        added=f"collect_set(IF(exception_type = {ADDED}, service_date, NULL))",
-        removed=f"collect_set(IF(exception_type = {REMOVED}, service_date, NULL))",
+    single = _exceptions(feed.calendar_dates).where("service_date IS NOT NULL")
+    single = single.selectExpr(
+        *SERVICE,
+        "weekday(service_date) AS weekday",
+        "unix_date(service_date) AS since",
+        "unix_date(service_date) + 7 AS until",
+        f"exception_type = {REMOVED} AS removes",
+    )
+    series = [*SERVICE, "weekday"]
+    changes = summarize(
+        stack([weekly, single]).selectExpr("*", "stack(2, since, 1, until, -1) AS (day, step)"),
+        [*series, "day"],
+        granted="sum(IF(removes, 0, step))",
+        removed="sum(IF(removes, step, 0))",
     )
-    span = "transform(sequence(0, datediff(s.last_day, s.first_day)), n -> s.first_day + n)"
-    regular = f"flatten(transform(spans, s -> filter({span}, day -> s.flags[weekday(day)])))"
-    return rules.selectExpr(
-        *SERVICE, f"array_except(concat({regular}, added), removed) AS dates"
+    in_force = derive(
+        changes,
+        grants=running_sum("granted", series, ["day"]),
+        removals=running_sum("removed", series, ["day"]),
     )
+    switch = "INT(grants > 0 AND removals = 0) - INT(grants > granted AND removals = removed)"
+    return in_force.selectExpr(*series, "day", f"{switch} AS switch").where("switch <> 0")

@@ -10,10 +10,18 @@ from routepulse.operators.services import (
     SERVICE,
     Dates,
     active_services,
-    service_calendars,
+    service_switches,
     single_date,
 )
-from routepulse.relational import derive, keep_least, lookup, over, summarize
+from routepulse.relational import (
+    derive,
+    expand_range,
+    keep_least,
+    lookup,
+    over,
+    running_sum,
+    summarize,
+)
 from routepulse.workspace import spread
 
 # The route types that count as a bus: the basic GTFS code and the general extended one.
@@ -89,17 +97,33 @@ def trips_per_service(feed: Feed) -> DataFrame:
 def daily_trip_counts(feed: Feed) -> DataFrame:
     """Trips, bus trips and routes per feed and date, marking each feed's earliest busiest date.
 
-    A service's dates travel as one array, and become rows only in the task that sums them.
+    Totals are kept only for the dates on which they differ from the week before. The dates between
+    become rows last of all, so a calendar that never ends costs no more than its result.
     """
-    runs = trips_per_service(feed).join(service_calendars(feed).hint("merge"), list(SERVICE))
-    # Exploding the bare column would make Spark compute it twice more, to test it for emptiness.
-    days = summarize(
-        derive(spread(runs, *ROUTE), service_date="explode(sort_array(dates))"),
-        ["feed_id", "service_date"],
-        ntrips="sum(ntrips)",
-        bus_trips="sum(IF(is_bus, ntrips, 0))",
-        nroutes="count(DISTINCT route_id)",
+    route, series = [*ROUTE, "weekday"], ["feed_id", "weekday"]
+    route_steps = summarize(
+        trips_per_service(feed).join(service_switches(feed), list(SERVICE)),
+        [*route, "is_bus", "day"],
+        step="sum(switch * ntrips)",
+    )
+    steps = summarize(
+        derive(route_steps, running=running_sum("step", route, ["day"])),
+        [*series, "day"],
+        ntrips="sum(step)",
+        bus_trips="sum(IF(is_bus, step, 0))",
+        nroutes="sum(INT(running > 0) - INT(running > step))",
+    )
+    totals = ("ntrips", "bus_trips", "nroutes")
+    periods = derive(
+        steps,
+        weeks=f"(lead(day) {over(series, ['day'])} - day) DIV 7",
+        **{total: running_sum(total, series, ["day"]) for total in totals},
+    )
+    rank = f"row_number() {over(['feed_id'], ['ntrips DESC', 'day'])}"
+    ranked = derive(periods.where("ntrips > 0"), rank=rank)
+    return expand_range(spread(ranked, "feed_id", "day"), "0", "weeks - 1", "week").selectExpr(
+        "feed_id",
+        "date_from_unix_date(INT(day + 7 * week)) AS service_date",
+        *totals,
+        "rank = 1 AND week = 0 AS is_busiest",
     )
-    # A feed has one row per date here, however large it is.
-    rank = f"row_number() {over(['feed_id'], ['ntrips DESC', 'service_date'])}"
-    return derive(days, is_busiest=f"{rank} = 1")
