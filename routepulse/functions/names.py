@@ -2,6 +2,8 @@
 
 import unicodedata
 
+from routepulse.functions.expressions import let
+
 # Letters with a stroke, which Unicode does not decompose, and their plain forms.
 _STROKED = {"đ": "d", "ħ": "h", "ł": "l", "ø": "o"}
 _LATIN = map(chr, [*range(0xC0, 0x250), *range(0x1E00, 0x1F00)])
@@ -12,34 +14,51 @@ _PLAIN = _STROKED | {
 }
 
 _ACCENT = r"\p{InCombiningDiacriticalMarks}"
-_WORD = r"[\p{L}\p{M}\p{N}]+"
-_CONTAINED_SIMILARITY = 0.85
+_WORD = r"[\p{L}\p{M}]+|\p{N}+"
+_RESPELLED = 0.95
 
 
-def name_key(name: str) -> str:
-    """A name's distinct words in sorted order, without case, accents and punctuation."""
+def name_words(name: str) -> str:
+    """A name's words and numbers in order, without case, accents and punctuation."""
     accented, bases = "".join(_PLAIN), "".join(_PLAIN.values())
     plain = f"translate(replace(lower({name}), 'ß', 'ss'), '{accented}', '{bases}')"
-    words = f"regexp_extract_all(regexp_replace({plain}, r'{_ACCENT}', ''), r'{_WORD}', 0)"
-    return f"array_join(sort_array(array_distinct({words})), ' ')"
+    return f"regexp_extract_all(regexp_replace({plain}, r'{_ACCENT}', ''), r'{_WORD}', 0)"
+
+
+def _is_variant(word: str, longer: str) -> str:
+    """Whether a word equals a longer one but for a typing error, or is short for it."""
+    letters, others = (f"split({text}, '')" for text in (word, longer))
+    return f"""({word} = {longer}
+        OR length({longer}) >= 4 AND levenshtein({word}, {longer}, 1) >= 0
+        OR length({longer}) >= 5 AND sort_array({letters}) = sort_array({others})
+        OR length({word}) BETWEEN 2 AND 4 AND {longer} LIKE array_join({letters}, '%') || '%')"""
 
 
-def word_stems(key: str) -> str:
-    """The distinct first letters, up to three, of the words of a name key."""
-    return f"array_distinct(transform(split({key}, ' '), word -> left(word, 3)))"
+def _matched_words(words: str, others: str) -> str:
+    either = f"IF(length(w) <= length(o), {_is_variant('w', 'o')}, {_is_variant('o', 'w')})"
+    return f"size(filter({words}, w -> exists({others}, o -> {either})))"
 
 
 def name_similarity(a: str, b: str) -> str:
-    """How alike two non-empty name keys are, from 0 to 1.
+    """How alike two non-empty `name_words` are, from 0 to 1.
 
-    This is their edit similarity, raised if one only adds words to the other (a town's name, say),
-    and 0 if both have numbers and these differ (`Gate 1` is not `Gate 2`).
+    One name may add to the other, a town's name say, and scores the share that they have in common,
+    by words or by letters. Names that contradict each other score 0: `North` is not `South`, nor is
+    `Gate 1` `Gate 2`. Spacing, word order, short forms and one wrong letter cost little.
     """
-    words_a, words_b = (f"split({key}, ' ')" for key in (a, b))
-    numbers_a, numbers_b = (f"regexp_extract_all({key}, '[0-9]+', 0)" for key in (a, b))
-    contained = (
-        f"size(array_intersect({words_a}, {words_b})) = least(size({words_a}), size({words_b}))"
+    text_a, text_b = (f"array_join({words}, '')" for words in (a, b))
+    shorter, longer = (f"{pick}(length({text_a}), length({text_b}))" for pick in ("least", "greatest"))
+    by_letters = f"""CASE
+        WHEN contains({text_a}, {text_b}) OR contains({text_b}, {text_a}) THEN {shorter} / {longer}
+        WHEN size({a}) <> size({b}) AND levenshtein({text_a}, {text_b}, 1) = 1
+            THEN {_RESPELLED}D - 1 / {longer}
+        ELSE 0D END"""
+    by_words = let(
+        "found",
+        f"array({_matched_words(a, b)}, {_matched_words(b, a)})",
+        f"""IF(found[0] = size({a}) OR found[1] = size({b}),
+            {_RESPELLED}D * 2 * array_min(found) / (size({a}) + size({b})), 0D)""",
     )
+    numbers_a, numbers_b = (rf"sort_array(filter({words}, w -> w RLIKE r'\p{{N}}'))" for words in (a, b))
     clash = f"least(size({numbers_a}), size({numbers_b})) > 0 AND {numbers_a} <> {numbers_b}"
-    edited = f"1 - levenshtein({a}, {b}) / greatest(length({a}), length({b}))"
-    return f"IF({clash}, 0D, greatest({edited}, IF({contained}, {_CONTAINED_SIMILARITY}D, 0D)))"
+    return f"IF({clash}, 0D, greatest({by_letters}, {by_words}))"

@@ -1,5 +1,7 @@
 """Moving points between Arrow and NumPy."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 
@@ -17,6 +19,13 @@ def point_structs(points: np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays([points.real, points.imag], ["lon", "lat"])
 
 
+def line_array(lines: Sequence[Sequence[complex]]) -> pa.ListArray:
+    """Lists of complex points as `array<struct<lon, lat>>`."""
+    offsets = np.cumsum([0, *map(len, lines)], dtype=np.int32)
+    points = np.array([place for line in lines for place in line], complex)
+    return pa.ListArray.from_arrays(offsets, point_structs(points))
+
+
 def norms(vectors: np.ndarray) -> np.ndarray:
     """Lengths, to the last bit as Spark computes them."""
     return np.sqrt(vectors.real**2 + vectors.imag**2)

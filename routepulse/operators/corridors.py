@@ -1,16 +1,8 @@
 """Streets that several routes share."""
 
-import math
-
 from pyspark.sql import DataFrame
 
 from routepulse.functions.clock import frequency
-from routepulse.functions.expressions import name_list, over_neighbours
-from routepulse.functions.planar import distance, line_between, point, tidy_line
-from routepulse.functions.sphere import EARTH_RADIUS_M, great_circle_m
-from routepulse.operators.graphs import linked_groups
-from routepulse.operators.patterns import places_on_line
-from routepulse.operators.proximity import within_distance
 from routepulse.operators.segments import ENDS
 from routepulse.operators.shapes import SHAPE, shape_edges
 from routepulse.operators.trips import ROUTE
@@ -20,9 +12,6 @@ from routepulse.workspace import materialize, spread
 # A link with more routes than this is paired in several tasks.
 TILE_ROUTES = 500
 
-_DEGREE_M = math.radians(EARTH_RADIUS_M)
-_PROBE_SPACING_M = 200
-
 
 def edge_load(shapes: DataFrame, trips: DataFrame) -> DataFrame:
     """The shapes, routes and trips on each directed edge. Coordinates must match exactly."""
@@ -81,114 +70,3 @@ def shared_corridors(segments: DataFrame, tile_routes: int = TILE_ROUTES) -> Dat
             "shared_links / (links_a + links_b - shared_links) AS overlap",
         )
     )
-
-
-def _junctions(paths: DataFrame, tolerance_m: float) -> DataFrame:
-    """The ends of the paths, thinned so that no two lie within the tolerance of each other."""
-    ends = paths.selectExpr("explode(array(line[0], element_at(line, -1))) AS point").distinct()
-    near = within_distance(ends, ends.toDF("other"), tolerance_m)
-    ranked = summarize(near, ["point"], leads="bool_and(point <= other)")
-    return ranked.where("leads").select("point")
-
-
-def _cut_at_junctions(paths: DataFrame, tolerance_m: float) -> DataFrame:
-    """Cut each path wherever it passes the end of another, as an express passes local stops."""
-    span_m = f"{distance('a', 'b')} * {_DEGREE_M}D"
-    edge = f"(a, b) -> struct(a AS a, b AS b, floor({span_m} / {_PROBE_SPACING_M}) + 1 AS nprobes)"
-    lon, lat = (f"a.{c} + (b.{c} - a.{c}) * (probe - 0.5D) / nprobes" for c in ("lon", "lat"))
-    probes = (
-        paths.selectExpr("path", f"inline({over_neighbours('line', edge)})")
-        .selectExpr("*", "explode(sequence(1, nprobes)) AS probe")
-        .selectExpr("path", f"{point(lon, lat)} AS other")
-    )
-    passed = within_distance(
-        _junctions(paths, tolerance_m), probes, tolerance_m + _PROBE_SPACING_M / 2
-    )
-    candidates = paths.join(summarize(passed, ["path"], near="collect_set(point)"), "path", "left")
-    placed = derive(candidates, near="coalesce(near, array())").withColumn(
-        "places", places_on_line("line", "near")
-    )
-    is_cut = f"""{great_circle_m("j", "p.snapped")} <= {tolerance_m}
-        AND {great_circle_m("line[0]", "p.snapped")} > {tolerance_m}
-        AND {great_circle_m("element_at(line, -1)", "p.snapped")} > {tolerance_m}"""
-    cuts = f"""concat(
-        array(struct(0D AS fraction, 0 AS edge, line[0] AS snapped)),
-        sort_array(array_distinct(array_compact(
-            zip_with(near, places, (j, p) -> IF({is_cut}, p, NULL))))),
-        array(struct(1D AS fraction, size(line) - 2 AS edge, element_at(line, -1) AS snapped)))"""
-    pieces = over_neighbours("cuts", f"(a, b) -> {tidy_line(line_between('line', 'a', 'b'))}")
-    return derive(placed, cuts=cuts).selectExpr("path", f"explode({pieces}) AS geometry")
-
-
-def _parallel_pieces(pieces: DataFrame, tolerance_m: float) -> DataFrame:
-    """Links `a`-`b` between pieces that start, end and stay within the tolerance of each other."""
-    # Pieces meet by their middles: at a hub very many share one end, but few share both.
-    middle = point("(head.lon + tail.lon) / 2", "(head.lat + tail.lat) / 2")
-    ends = derive(
-        pieces.selectExpr("piece", "geometry[0] AS tail", "element_at(geometry, -1) AS head"),
-        middle=middle,
-        span_m=great_circle_m("tail", "head"),
-    )
-    pairs = within_distance(
-        ends.toDF("a", "tail_a", "head_a", "point", "span_a"),
-        ends.toDF("b", "tail_b", "head_b", "other", "span_b"),
-        tolerance_m,
-    )
-    # Half the span keeps short pieces that follow each other from passing for parallel ones.
-    spans = "span_a / 2, span_b / 2"
-    apart = f"greatest({great_circle_m('tail_a', 'tail_b')}, {great_circle_m('head_a', 'head_b')})"
-    lines = (
-        pairs.where(f"a < b AND {apart} <= least({tolerance_m}D, {spans})")
-        .join(pieces.toDF("a", "line_a"), "a")
-        .join(pieces.toDF("b", "line_b"), "b")
-    )
-    placed = spread(lines, "a", "b").withColumns(
-        {"a_on_b": places_on_line("line_b", "line_a"), "b_on_a": places_on_line("line_a", "line_b")}
-    )
-    gaps = f"""zip_with(concat(line_a, line_b), concat(a_on_b, b_on_a),
-        (v, p) -> {great_circle_m("v", "p.snapped")})"""
-    return placed.where(f"array_max({gaps}) <= {tolerance_m}").select("a", "b")
-
-
-def _line_id(line: str) -> str:
-    return f"md5(CAST({line} AS STRING))"
-
-
-def merge_corridors(route_lines: DataFrame, tolerance_m: float = 25) -> DataFrame:
-    """One line per stretch of street and direction, with the whole-day service of all feeds on it.
-
-    `route_lines` has `feed_id`, `route_id`, `route_short_name`, `ntrips` and `geometry`. Equal
-    lines collapse first. The rest are cut where others end, pieces that run side by side are
-    merged, and the busiest piece of each group is the one that is drawn.
-    """
-    uses = materialize(derive(route_lines, path=_line_id("geometry")))
-    paths = materialize(uses.selectExpr("path", "geometry AS line").dropDuplicates(["path"]))
-    parts = materialize(derive(_cut_at_junctions(paths, tolerance_m), piece=_line_id("geometry")))
-    pieces = materialize(parts.select("piece", "geometry").dropDuplicates(["piece"]))
-    roots = linked_groups(_parallel_pieces(pieces, tolerance_m)).withColumnRenamed("node", "piece")
-
-    loads = summarize(
-        parts.drop("geometry").join(uses.drop("geometry"), "path"),
-        ["piece", *ROUTE, "route_short_name"],
-        ntrips="sum(ntrips)",
-    )
-    loads = materialize(
-        derive(loads.join(roots, "piece", "left"), corridor="coalesce(root, piece)").drop("root")
-    )
-    piece_trips = summarize(loads, ["corridor", "piece"], ntrips="sum(ntrips)")
-    drawn = summarize(piece_trips, ["corridor"], piece="min(struct(-ntrips, piece)).piece")
-    totals = summarize(
-        loads,
-        ["corridor"],
-        nfeeds="count(DISTINCT feed_id)",
-        nroutes="count(DISTINCT feed_id, route_id)",
-        lines=name_list("collect_set(route_short_name)"),
-        ntrips="sum(ntrips)",
-        frequency=frequency("sum(ntrips)"),
-    )
-    return (
-        totals.join(drawn, "corridor")
-        .join(pieces, "piece")
-        .drop("corridor")
-        .withColumnRenamed("piece", "corridor_id")
-    )

@@ -1,67 +1,94 @@
 """Recognising one physical stop in several feeds.
 
-Stops with the same plain name and position form a *site*. Two sites match if no feed lists both,
-they are near each other, their names are alike, and each is the other's best such partner in that
-feed, which keeps the two sides of a street apart.
+Stops with the same plain name and position cannot be told apart and form a *site*. Every two nearby
+sites of different feeds are scored, and the farther apart they are, the more alike their names must
+be. The best links then join first, as long as the group has each feed once and stays within the
+radius. That keeps the two sides of a street apart, also where a third feed lies between them.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from routepulse.functions.names import name_key, name_similarity, word_stems
-from routepulse.functions.sphere import is_placed
-from routepulse.operators.graphs import linked_groups
+from routepulse.functions.names import name_similarity, name_words
+from routepulse.functions.sphere import cartesian_m, is_placed
+from routepulse.operators.components import connected_components
 from routepulse.operators.proximity import within_distance
 from routepulse.operators.stops import STOP, stop_points
-from routepulse.relational import derive, over, summarize
-from routepulse.workspace import materialize, scratch_table
+from routepulse.relational import derive, lookup, summarize
+from routepulse.workspace import scratch_table, shipped, spread
 
-_CAN_MATCH = f"name <> '' AND {is_placed('geometry')}"
+# The similarity that names need at one and the same place, and at the full radius.
+NEAR_SIMILARITY = 0.45
+FAR_SIMILARITY = 0.9
 
+_CAN_MATCH = f"size(name) > 0 AND {is_placed('geometry')}"
 
-def _alike_sites(members: DataFrame, radius_m: float, min_similarity: float) -> DataFrame:
-    """Pairs `a`, `b` of nearby sites with like names and different home feeds, both ways.
 
-    Places meet first, and their sites only through a shared word stem. So many stops that were
-    all given one default position are never paired with each other wholesale.
-    """
-    sites = summarize(members.where(_CAN_MATCH), ["site", "name", "geometry"], home="min(feed_id)")
-    places = summarize(sites, ["geometry"], only_home="IF(min(home) = max(home), min(home), NULL)")
-    near = within_distance(places.toDF("point", "only_a"), places.toDF("other", "only_b"), radius_m)
-    stems = derive(sites, stem=f"explode({word_stems('name')})")
-    pairs = (
-        near.where("coalesce(only_a <> only_b, true)")
-        .join(stems.toDF("a", "name_a", "point", "home_a", "stem"), "point")
-        .join(stems.toDF("b", "name_b", "other", "home_b", "stem"), ["other", "stem"])
+def _links(sites: DataFrame, radius_m: float) -> DataFrame:
+    """Pairs `a`, `b` of sites that may be one stop, with the `margin` by which they qualify."""
+    sites = sites.select("site", "name", "geometry", "feeds")
+    near = within_distance(
+        sites.toDF("a", "name_a", "point", "feeds_a"),
+        sites.toDF("b", "name_b", "other", "feeds_b"),
+        radius_m,
     )
-    scored = pairs.where("home_a <> home_b").selectExpr(
-        "a", "b", "home_b", "distance_m", f"{name_similarity('name_a', 'name_b')} AS similarity"
+    needed = f"{NEAR_SIMILARITY}D + {FAR_SIMILARITY - NEAR_SIMILARITY}D * distance_m / {radius_m}D"
+    margin = f"{name_similarity('name_a', 'name_b')} - ({needed})"
+    # Behind a generator, names are compared only for the pairs that all cheaper tests have passed.
+    scored = near.where("a < b AND NOT arrays_overlap(feeds_a, feeds_b)").selectExpr(
+        "a", "b", f"explode(array({margin})) AS margin"
     )
-    return scored.where(f"similarity >= {min_similarity}D").distinct()
+    return scored.where("margin >= 0")
+
 
+def _join_best_first(sites: pa.Table, links: pa.Table, radius_m: float) -> pa.Table:
+    names = sites["site"].to_pylist()
+    places = dict(zip(names, sites["place"].to_pylist()))
+    feeds = dict(zip(names, map(set, sites["feeds"].to_pylist())))
+    roots, members = {name: name for name in names}, {name: [name] for name in names}
+    links = links.sort_by([("margin", "descending"), ("a", "ascending"), ("b", "ascending")])
+    for a, b in zip(links["a"].to_pylist(), links["b"].to_pylist()):
+        a, b = roots[a], roots[b]
+        if not feeds[a].isdisjoint(feeds[b]):
+            continue
+        here, there = (np.array([places[name] for name in members[root]]) for root in (a, b))
+        if np.linalg.norm(here[:, None] - there, axis=2).max() <= radius_m:
+            roots |= dict.fromkeys(members[b], a)
+            members[a] += members.pop(b)
+            feeds[a] |= feeds.pop(b)
+    return pa.table({"site": names, "root": [roots[name] for name in names]})
 
-def _mutual_choices(alike: DataFrame, members: DataFrame) -> DataFrame:
-    listings = members.select("site", "feed_id").distinct()
-    in_one_feed = alike.join(listings.toDF("a", "feed_id"), "a").join(
-        listings.toDF("b", "feed_id"), ["b", "feed_id"]
+
+def _site_groups(sites: DataFrame, radius_m: float) -> DataFrame:
+    """The `root` of each linked site. Sites that no chain of links connects are settled apart."""
+    links = scratch_table(_links(sites, radius_m))
+    clusters = scratch_table(connected_components(links))
+    placed = sites.selectExpr("site", "feeds", f"array({', '.join(cartesian_m('geometry'))}) AS place")
+    placed, links = (
+        spread(rows.join(clusters.toDF(key, "cluster"), key), "cluster").groupBy("cluster")
+        for rows, key in ((placed, "site"), (links, "a"))
     )
-    rank = f"row_number() {over(['a', 'home_b'], ['similarity DESC', 'distance_m', 'b'])}"
-    ranked = derive(alike.join(in_one_feed.select("a", "b"), ["a", "b"], "anti"), rank=rank)
-    choices = ranked.where("rank = 1").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return summarize(choices, ["a", "b"], votes="count(*)").where("votes = 2")
+    settle = shipped(lambda sites, links: _join_best_first(sites, links, radius_m))
+    return placed.cogroup(links).applyInArrow(settle, "site string, root string")
 
 
-def match_stops(stops: DataFrame, radius_m: float = 100, min_similarity: float = 0.8) -> DataFrame:
+def match_stops(stops: DataFrame, radius_m: float = 100) -> DataFrame:
     """Every stop with the least stop of its group of matches, and that group's feeds and stops.
 
-    A stop that no other feed lists is a group of its own.
+    A stop that no other feed lists is a group of its own, as is one without a name or a position.
     """
-    name_and_place = "array(name, STRING(geometry.lon + 0D), STRING(geometry.lat + 0D))"
+    name_and_place = "concat(name, array(STRING(geometry.lon + 0D), STRING(geometry.lat + 0D)))"
     site = f"to_json(IF({_CAN_MATCH}, {name_and_place}, array(feed_id, stop_id)))"
-    members = materialize(derive(derive(stop_points(stops), name=name_key("stop_name")), site=site))
-    alike = scratch_table(_alike_sites(members, radius_m, min_similarity))
-    roots = scratch_table(linked_groups(_mutual_choices(alike, members))).toDF("site", "root")
+    named = derive(stop_points(stops), name=name_words("stop_name"))
+    members = scratch_table(derive(named, site=site))
+    sites = summarize(
+        members.where(_CAN_MATCH), ["site", "name", "geometry"], feeds="collect_set(feed_id)"
+    )
+    roots = _site_groups(scratch_table(sites), radius_m)
 
-    grouped = derive(members.join(roots, "site", "left"), root="coalesce(root, site)")
+    grouped = derive(lookup(members, roots, ["site"], "left"), root="coalesce(root, site)")
+    grouped = scratch_table(grouped)
     groups = summarize(
         grouped,
         ["root"],
@@ -69,7 +96,7 @@ def match_stops(stops: DataFrame, radius_m: float = 100, min_similarity: float =
         nfeeds="count(DISTINCT feed_id)",
         nstops="count(*)",
     )
-    return grouped.join(groups.where("nfeeds > 1"), "root", "left").selectExpr(
+    return lookup(grouped, groups.where("nfeeds > 1"), ["root"], "left").selectExpr(
         *STOP,
         "stop_name",
         "coalesce(leader.feed_id, feed_id) AS match_feed_id",

@@ -10,6 +10,7 @@ from routepulse.plans import (
     ingest,
     layers,
     network,
+    partners,
     quality,
     routes,
     segments,
@@ -29,6 +30,7 @@ _MODULES = (
     shapes,
     segments,
     network,
+    partners,
     backfills,
     streams,
 )

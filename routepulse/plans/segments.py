@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routepulse.operators import corridors, lengths, segment_frequency, segments
+from routepulse.operators import corridors, lengths, segment_frequency, segments, streets, tiles
 from routepulse.operators.layouts import SEGMENT_FREQUENCY_LAYER, SEGMENT_LAYER, layer_columns
 from routepulse.operators.trips import BUS, active_trips
-from routepulse.plans.common import DEFAULT_DATE, open_day, requested_windows
+from routepulse.plans.common import DEFAULT_DATE, job_folder, open_day, requested_windows
 
 _SEGMENT_KEY = ("shape_id", "route_id", "dir", "seq")
 
@@ -93,4 +93,19 @@ def merged_corridor_layer(
 ) -> DataFrame:
     """One line per stretch of street with the summed bus frequency of all paths and feeds on it."""
     service = segment_frequency.by_traversal(*open_day(spark, data_dir, service_date))
-    return corridors.merge_corridors(service.route_rows, tolerance_m)
+    return streets.merge_corridors(service.route_rows, tolerance_m)
+
+
+def segment_map_tiles(
+    spark: SparkSession,
+    data_dir: str,
+    service_date: str = DEFAULT_DATE,
+    output_dir: str | None = None,
+    max_zoom: int = 15,
+) -> DataFrame:
+    """Store the bus frequencies of all feeds as web map tiles, and describe each written tile."""
+    totals = segment_frequency.by_start_stop(*open_day(spark, data_dir, service_date)).totals()
+    keys, folder = ["feed_id", *segments.ENDS], job_folder(spark, output_dir, "segment_map_tiles")
+    layer = totals.select(*keys, "ntrips", "geometry")
+    tiles.write_tiles(tiles.cut_into_tiles(layer, keys, max_zoom), folder)
+    return tiles.tile_loads(tiles.read_tiles(spark, folder))

@@ -27,7 +27,8 @@ def _header(sql: str, label: str) -> list[str]:
 def definition(name: str, replaced: Mapping[str, str] | None = None) -> str:
     """One self-contained query. `replaced` gives other SQL for some of the relations it uses.
 
-    A `dates:` line in the file names the definition that stands in for `chosen_dates`.
+    A `dates:` line in the file names the definition that stands in for `chosen_dates`. A `tables:`
+    line names a file of `name AS (...)` clauses that stand in for stored tables.
     """
     main = _text(name)
     texts = {"chosen_dates": _text(dates) for dates in _header(main, "dates")}
@@ -40,4 +41,5 @@ def definition(name: str, replaced: Mapping[str, str] | None = None) -> str:
             uses[used] = _header(texts[used], "uses")
             pending += uses[used]
     steps = [f"{used} AS (\n{texts[used]}\n)" for used in TopologicalSorter(uses).static_order()]
-    return "WITH " + ",\n".join([*steps, f"result AS (\n{main})"]) + "\nSELECT * FROM result"
+    steps = [*map(_text, _header(main, "tables")), *steps, f"result AS (\n{main})"]
+    return "WITH " + ",\n".join(steps) + "\nSELECT * FROM result"

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routepulse.operators import areas, matching, models, stop_frequency, stops
+from routepulse.operators import areas, coverage, matching, models, stop_frequency, stops
 from routepulse.operators.layouts import BUS_STOP_LAYER, layer_columns
+from routepulse.operators.trips import ALL_MODES
 from routepulse.plans.common import DEFAULT_DATE, open_day, requested_windows
 from routepulse.sources.tables import load_feed
 from routepulse.workspace import materialize
@@ -112,3 +113,12 @@ def walkable_stop_frequency(
 ) -> DataFrame:
     """All service within a short walk of each stop, across platforms and feeds."""
     return areas.walkable_frequency(*open_day(spark, data_dir, service_date), radius_m)
+
+
+def frequent_service_area(
+    spark: SparkSession, data_dir: str, service_date: str = DEFAULT_DATE, radius_m: float = 400
+) -> DataFrame:
+    """The ground within a short walk of service at four levels of headway, per feed and in all."""
+    feed, day = open_day(spark, data_dir, service_date)
+    frequencies = stop_frequency.stop_frequency(feed, day, route_types=ALL_MODES)
+    return coverage.service_areas(frequencies, radius_m)

@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from routepulse.feed import Feed
-from routepulse.schemas import STORED_TABLES, ddl
+from routepulse.schemas import FEED_TABLES, STORED_TABLES, ddl
+
+# Other publishers have these tables under `partner_<name>`, and the rest as lists in their trips.
+PARTNER_TABLES = ("stops", "trips", "stop_times", "shapes")
+PARTNER_LISTS = ("routes", "calendar", "calendar_dates")
 
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +18,23 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def load_feed(spark: SparkSession, folder: str) -> Feed:
     """The eight timetable tables of a folder."""
     return Feed(lambda name: load_table(spark, folder, name))
+
+
+def _partner_rows(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    if name in PARTNER_TABLES:
+        reader = spark.read.schema(ddl(STORED_TABLES[name]))
+        return reader.parquet(f"{folder}/partner_{name}.parquet")
+    listed = ddl({"feed_id": "string", name: f"array<struct<{ddl(FEED_TABLES[name])}>>"})
+    trips = spark.read.schema(listed).parquet(f"{folder}/partner_trips.parquet")
+    return trips.selectExpr("feed_id", f"inline(array_compact({name}))")
+
+
+def load_with_partners(spark: SparkSession, folder: str) -> Feed:
+    """The timetable tables of a folder, with the rows of other publishers' feeds added."""
+
+    def united(name: str) -> DataFrame:
+        own = load_table(spark, folder, name)
+        shared = name in PARTNER_TABLES + PARTNER_LISTS
+        return own.unionByName(_partner_rows(spark, folder, name)) if shared else own
+
+    return Feed(united)

@@ -1,13 +1,21 @@
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
 
 from routepulse.schemas import STORED_TABLES
 from routepulse.session import session_builder
+from routepulse.sources.tables import PARTNER_TABLES
 from tests import samples
 
 
+def stored_tables(size: str) -> str:
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {size}", pytrace=False)
+    return f"{folder}/{size}"
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
@@ -28,18 +36,21 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data():
     """The stored tables at a size where statistics mean something."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return stored_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def odd_data(tmp_path_factory):
     """The smallest stored tables, together with the messy feeds."""
-    stored, messy = f"{os.environ['TEST_DATA_DIR']}/sf0.001", samples.messy_tables(seed=1)
+    stored, messy = stored_tables("sf0.001"), samples.messy_tables(seed=1)
     tables = {
         name: pq.read_table(f"{stored}/{name}.parquet").to_pylist() + messy.get(name, [])
         for name in STORED_TABLES
     }
-    return samples.save(tmp_path_factory.mktemp("odd"), tables)
+    folder = samples.save(tmp_path_factory.mktemp("odd"), tables)
+    for name in PARTNER_TABLES:
+        shutil.copy(f"{stored}/partner_{name}.parquet", folder)
+    return folder
 
 
 @pytest.fixture(scope="session")

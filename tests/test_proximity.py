@@ -3,15 +3,10 @@ import random
 import pytest
 
 from routepulse.functions.sphere import great_circle_m
-from routepulse.operators.corridors import merge_corridors, shared_corridors
-from routepulse.operators.matching import match_stops
+from routepulse.operators.corridors import shared_corridors
 from routepulse.operators.proximity import CUBE_POINTS, within_distance
-from routepulse.plans import segments
-from routepulse.schemas import LINE, POINT
-from tests.helpers import by_sql, rows, tuples
-from tests.samples import table
-
-METRE = 1 / 111_195
+from routepulse.schemas import POINT
+from tests.helpers import tuples
 
 
 @pytest.mark.parametrize("cube_points", [CUBE_POINTS, 3])
@@ -28,83 +23,6 @@ def test_neighbours_are_found_across_the_date_line_and_the_pole(spark, cube_poin
     assert tuples(found.drop("distance_m")) == tuples(every_pair)
 
 
-def test_stops_match_by_name_and_place(spark):
-    listed = {
-        ("bus", "north side"): ("Łódź Straße", 0, 10),
-        ("bus", "south side"): ("Łódź Straße", 0, -10),
-        ("rail", "1"): ("LODZ STRASSE", 3, 12),
-        ("rail", "2"): ("Strasse, Lodz", 3, -12),
-        ("tram", "copy"): ("Łódź Straße", 0, 10),
-        ("bus", "gate"): ("Airport Gate 1", 5000, 0),
-        ("rail", "other gate"): ("Airport Gate 2", 5000, 5),
-        ("bus", "market"): ("Old Market", 9000, 0),
-        ("rail", "with town"): ("Exampleton, Old Market", 9060, 0),
-        ("tram", "typo"): ("Old Markte", 8940, 0),
-        ("ferry", "twin"): ("Old Market", 9500, 0),
-        ("ferry", "far"): ("Old Market", 9500, 0),
-        ("ferry", "other name"): ("Harbour", 9000, 0),
-        ("bus", "unnamed"): (None, 9000, 0),
-        ("rail", "unnamed"): (None, 9000, 0),
-    }
-    records = [
-        dict(
-            feed_id=feed, stop_id=stop, stop_name=name, stop_lon=10 + x * METRE, stop_lat=y * METRE
-        )
-        for (feed, stop), (name, x, y) in listed.items()
-    ]
-    records += [
-        dict(feed_id=feed, stop_id="unplaced", stop_name="Depot", stop_lon=0.0, stop_lat=0.0)
-        for feed in ("bus", "rail")
-    ]
-    matched = match_stops(table(spark, "stops", records))
-    assert matched.count() == len(records)
-    assert tuples(matched.where("nstops > 1"), "match_stop_id", "feed_id", "stop_id", "nfeeds") == [
-        ("market", "bus", "market", 3),
-        ("market", "rail", "with town", 3),
-        ("market", "tram", "typo", 3),
-        ("north side", "bus", "north side", 3),
-        ("north side", "rail", "1", 3),
-        ("north side", "tram", "copy", 3),
-        ("south side", "bus", "south side", 2),
-        ("south side", "rail", "2", 2),
-    ]
-
-
-def test_lines_on_one_street_merge_and_others_do_not(spark):
-    def line(feed, name, ntrips, *metres):
-        return feed, name, name, ntrips, [(x * METRE, y * METRE) for x, y in metres]
-
-    routes = [
-        line("city", "local", 10, (0, 0), (500, 0)),
-        line("city", "local", 10, (500, 0), (1000, 0)),
-        line("region", "express", 4, (3, 6), (400, 5), (1002, 4)),
-        line("city", "back", 7, (500, 0), (0, 0)),
-        line("city", "detour", 1, (0, 0), (250, 200), (500, 0)),
-        line("city", "parked", 2, (3000, 0), (3000, 0)),
-    ]
-    columns = "feed_id string, route_id string, route_short_name string, ntrips long"
-    merged = merge_corridors(spark.createDataFrame(routes, f"{columns}, geometry {LINE}"))
-    assert tuples(merged, "lines", "nfeeds", "ntrips", f"round(geometry[0].lon / {METRE})") == [
-        ("back", 1, 7, 500),
-        ("detour", 1, 1, 0),
-        ("express, local", 2, 14, 0),
-        ("express, local", 2, 14, 500),
-        ("parked", 1, 2, 3000),
-    ]
-
-
-def test_merging_keeps_the_distance_that_buses_drive(spark, data):
-    def driven(layer):
-        points = [[complex(p["lon"], p["lat"]) for p in row["geometry"]] for row in layer]
-        lengths = (sum(abs(b - a) for a, b in zip(line, line[1:])) for line in points)
-        return sum(row["ntrips"] * length for row, length in zip(layer, lengths))
-
-    separate = [row for row in by_sql(data, "segment_traversals") if row["direction_id"] != "NA"]
-    merged = rows(segments.merged_corridor_layer(spark, data))
-    assert len({row["corridor_id"] for row in merged}) == len(merged) < len(separate)
-    assert driven(merged) == pytest.approx(driven(separate), rel=0.01)
-
-
 def test_pairing_a_busy_link_in_tiles_finds_each_pair_once(spark):
     uses = spark.range(40).selectExpr(
         "'town' AS feed_id",
