@@ -1,14 +1,13 @@
 """Connected components of a graph of any size, by repeated local contraction.
 
-Links are sorted by their higher-ranked end and cut into bounded blocks, so the links of a hub fill
-as many blocks as they need. Each block contracts its own links to stars. Stars that share a node
-are linked in a smaller graph, which is solved the same way (after Łącki, Mirrokni and Włodarczyk,
+Links are dealt by their higher-ranked end into blocks of bounded size, and those of a hub over as
+many blocks as they fill. Each block contracts its own links to stars. Stars that share a node are
+linked in a smaller graph, which is solved the same way (after Łącki, Mirrokni and Włodarczyk,
 "Connected components at scale via local contractions", 2018). Ranks are a hash that changes with
 each level, so that runs of ascending ids contract as fast as any others.
 """
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,39 +15,26 @@ from pyspark.sql import DataFrame
 
 from routepulse.kernels.components import stars
 from routepulse.relational import derive, summarize
-from routepulse.workspace import scratch_table, shipped, shuffle_width
+from routepulse.workspace import scratch_table, shipped, spread
 
-BLOCK_LINKS = 500_000
+BLOCK_LINKS = 50_000
 
-_TASKS_PER_BLOCK = 32
 _MAX_LEVELS = 200
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    waiting = None
-    for batch in batches:
-        arrived = pa.Table.from_batches([batch])
-        waiting = arrived if waiting is None else pa.concat_tables([waiting, arrived])
-        while len(waiting) >= rows:
-            yield waiting[:rows]
-            waiting = waiting[rows:]
-    if waiting:
-        yield waiting
-
-
-def _codes(values: pa.Array) -> np.ndarray:
-    return values.dictionary_encode(null_encoding="encode").indices.to_numpy().astype(np.int64)
-
-
-def _contract(links: pa.Table, scope: Sequence[str]) -> pa.Table:
-    names = pa.concat_arrays([*links["a"].chunks, *links["b"].chunks])
-    ends = _codes(names)
-    for column in scope:
-        scoped = ends * len(links) + np.tile(_codes(links[column].combine_chunks()), 2)
-        ends = np.unique(scoped, return_inverse=True)[1]
-    nodes, roots = stars(ends, np.append(links["rank_a"], links["rank_b"]))
-    columns = {column: links[column].take(nodes % len(links)) for column in scope}
-    return pa.table(columns | {"node": names.take(nodes), "root": names.take(roots)})
+def link_blocks(links: DataFrame, scope: list[str], level: int, block_links: int) -> DataFrame:
+    """Add the ranks of both ends, and a `block` that about `block_links` links of a scope share."""
+    needed = f"ceil(count(*) / {int(block_links)})"
+    ranked = derive(links, rank_a=f"xxhash64(a, {level})", rank_b=f"xxhash64(b, {level})")
+    ranked = derive(ranked, high="greatest(rank_a, rank_b)")
+    hubs = scratch_table(summarize(ranked, [*scope, "high"], parts=needed).where("parts > 1"))
+    sizes = summarize(links, scope, blocks=needed)
+    sized = ranked.join(sizes, scope) if scope else ranked.withColumn("blocks", sizes.scalar())
+    part = "pmod(least(rank_a, rank_b), coalesce(parts, 1))"
+    dealt = sized.join(hubs, [*scope, "high"], "left")
+    return derive(dealt, block=f"(pmod(high, blocks) + {part}) % blocks").select(
+        *scope, "block", "a", "b", "rank_a", "rank_b"
+    )
 
 
 def connected_components(
@@ -56,39 +42,34 @@ def connected_components(
 ) -> DataFrame:
     """A `root` for each `node` of the links `a`-`b`, shared by exactly the connected nodes.
 
-    Ends are non-null numbers or texts. They name the same node only where the `scope` columns agree.
+    Ends are non-null numbers or texts, and name the same node only where the `scope` columns agree.
     """
     scope = list(scope)
-    width = shuffle_width(links.sparkSession)
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, block_links):
-            yield from _contract(block, scope).to_batches()
+    def contract(key: tuple, block: pa.Table) -> pa.Table:
+        names = pa.concat_arrays([*block["a"].chunks, *block["b"].chunks])
+        ranks = np.append(block["rank_a"], block["rank_b"])
+        nodes, roots = stars(names.dictionary_encode().indices.to_numpy(), ranks)
+        columns = {column: pa.repeat(value, len(nodes)) for column, value in zip(scope, key)}
+        return pa.table(columns | {"node": names.take(nodes), "root": names.take(roots)})
 
-    def solve(links: DataFrame, level: int) -> DataFrame | None:
-        links = scratch_table(links)
-        if not (count := links.count()):
-            return None
+    def solve(links: DataFrame, level: int) -> DataFrame:
         if level == _MAX_LEVELS:
-            raise RuntimeError(f"{count} links no longer contract; raise block_links")
-        ranked = derive(links, rank_a=f"xxhash64(a, {level})", rank_b=f"xxhash64(b, {level})")
-        ranked = derive(ranked, high="greatest(rank_a, rank_b)", low="least(rank_a, rank_b)")
-        order = [*scope, "high", "low"]
-        tasks = min(width, math.ceil(count / max(block_links // _TASKS_PER_BLOCK, 2)))
-        blocks = ranked.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+            raise RuntimeError("The graph no longer shrinks; raise block_links")
+        links = scratch_table(links)
+        blocks = spread(link_blocks(links, scope, level, block_links), *scope, "block")
         schema = links.selectExpr(*scope, "a AS node", "a AS root").schema
-        members = scratch_table(blocks.mapInArrow(shipped(contract), schema))
-
-        # A node has one row per block that it appears in.
-        leader = f"min_by(root, xxhash64(root, {level}))"
-        leaders = summarize(members, [*scope, "node"], a=leader)
-        bridges = members.join(leaders, [*scope, "node"]).selectExpr(*scope, "a", "root AS b")
-        upper = solve(bridges.where("a <> b").distinct(), level + 1)
-        if upper is None:
-            return leaders.withColumnRenamed("a", "root")
-        upper = scratch_table(upper.withColumnRenamed("node", "a"))
-        merged = scratch_table(leaders).join(upper, [*scope, "a"], "left")
-        return merged.selectExpr(*scope, "node", "coalesce(root, a) AS root")
-
-    solved = solve(links.select(*scope, "a", "b"), 0)
-    return links.limit(0).selectExpr(*scope, "a AS node", "a AS root") if solved is None else solved
+        members = blocks.groupBy(*scope, "block").applyInArrow(shipped(contract), schema)
+
+        # A node has at most one root for each block, and the lowest-ranked of them leads.
+        roots = f"sort_array(collect_set(struct(xxhash64(root, {level}), root))).root"
+        nodes = scratch_table(summarize(members, [*scope, "node"], roots=roots))
+        bridges = nodes.selectExpr(*scope, "roots[0] AS a", "explode(roots) AS b").where("a <> b")
+        led = nodes.selectExpr(*scope, "node", "roots[0] AS leader")
+        if bridges.isEmpty():
+            return led.withColumnRenamed("leader", "root")
+        upper = scratch_table(solve(bridges.distinct(), level + 1)).toDF(*scope, "leader", "root")
+        merged = led.join(upper, [*scope, "leader"], "left")
+        return merged.selectExpr(*scope, "node", "coalesce(root, leader) AS root")
+
+    return solve(links.select(*scope, "a", "b"), 0)
