@@ -81,32 +81,3 @@ def least_boardings(calls: pa.Table, seeds: pa.Table) -> pa.Table:
     names, (stops, seeded) = number_nodes(calls["stop_id"], seeds["stop_id"])
     carry = _ride(calls)
     return _settle(names, seeded, seeds, lambda labels, _: (stops, carry(labels[stops] + 1)))
-
-
-def component_roots(links: pa.Table) -> pa.Table:
-    """For each node, the `root` with the least rank among the nodes it is connected to."""
-    names, (a, b) = number_nodes(links["a"], links["b"])
-    ranks = np.empty(len(names), np.int64)
-    ranks[a], ranks[b] = links["rank_a"].to_numpy(), links["rank_b"].to_numpy()
-    by_rank = np.argsort(ranks)
-    place = np.argsort(by_rank)
-    roots, a, b = np.arange(len(names)), place[a], place[b]
-    while (apart := a != b).any():
-        a, b = a[apart], b[apart]
-        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
-        while ((jumped := roots[roots]) != roots).any():
-            roots = jumped
-        a, b = roots[a], roots[b]
-    return pa.table({"node": names.take(by_rank), "root": names.take(by_rank[roots])})
-
-
-def page_ranks(links: pa.Table, damping: float, iterations: int) -> pa.Table:
-    """Weighted PageRank. Nodes without outgoing links share their score among all nodes."""
-    names, (start, end) = number_nodes(links["start"], links["end"])
-    weights = links["weight"].to_numpy()
-    shares = damping * weights / np.bincount(start, weights)[start]
-    scores = np.full(len(names), 1 / len(names))
-    for _ in range(iterations):
-        inflow = np.bincount(end, scores[start] * shares, len(names))
-        scores = inflow + (1 - inflow.sum()) / len(names)
-    return pa.table({"stop_id": names, "score": scores})

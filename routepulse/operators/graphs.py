@@ -1,58 +1,38 @@
-"""Graph algorithms over blocks of bounded size.
+"""Searches and PageRank over each feed's network.
 
 Transit networks are long and thin, so moving one link per shuffle would take hundreds of shuffles.
-Instead a network's rows are cut into blocks of about `block_rows`, each task works its block to a
-fixed point, and blocks exchange results through joins until nothing changes. A network that fits
-one block is done after a single pass; a larger one is never brought into one task.
+Instead a network's routes are packed into blocks of about `block_rows` rows, each task works its
+block to a fixed point, and blocks exchange labels until none has news for another. A pass is then
+needed for a change between routes of different blocks, not for every link.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from routepulse.kernels.graphs import component_roots, page_ranks
 from routepulse.operators.stops import STOP
-from routepulse.relational import derive, lookup, stack, summarize
+from routepulse.operators.trips import ROUTE
+from routepulse.relational import derive, lookup, running_sum, stack, summarize
 from routepulse.workspace import materialize, scratch_table, shipped
 
-BLOCK_ROWS = 1_000_000
+BLOCK_ROWS = 250_000
 
 Relaxation = Callable[[pa.Table, pa.Table], pa.Table]
 
 _BLOCK = ("feed_id", "block")
 
 
-def _into_blocks(
-    rows: DataFrame, unit: str, block_rows: int, upper_bound: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of feeds that fit one block and, if there are any, those of feeds cut into several.
-
-    Rows with the same `unit` share a block. `upper_bound` is a table that is cheap to count and
-    has at least as many rows for each feed; without one, `rows` is stored and counted.
-    """
-    if upper_bound is None:
-        rows = upper_bound = materialize(rows)
-    sizes = summarize(upper_bound, ["feed_id"], nblocks=f"ceil(count(*) / {int(block_rows)})")
-    large = sizes.where("nblocks > 1")
-    if large.isEmpty():
-        return derive(rows, block="0L"), None
-    large = scratch_table(large)
-    if rows is not upper_bound:
-        rows = materialize(rows)
-    split = derive(rows.join(large, "feed_id"), block=f"pmod(xxhash64({unit}), nblocks)")
-    return derive(rows.join(large, "feed_id", "anti"), block="0L"), split.drop("nblocks")
-
-
-def _with_feed(key: tuple, result: pa.Table) -> pa.Table:
-    return result.add_column(0, "feed_id", pa.repeat(key[0], len(result)))
-
-
-def _per_block(blocks: DataFrame, kernel: Callable[[pa.Table], pa.Table], like: DataFrame):
-    work = shipped(lambda key, block: _with_feed(key, kernel(block)))
-    return blocks.groupBy(*_BLOCK).applyInArrow(work, like.schema)
+def into_blocks(rows: DataFrame, unit: str, block_rows: int) -> DataFrame:
+    """Add a `block`. Small routes share one; a large route is dealt over several by `unit`."""
+    size = int(block_rows)
+    before = f"{running_sum('nrows', ['feed_id'], ['route_id'])} - nrows"
+    routes = summarize(rows, ROUTE, nrows="count(*)").selectExpr(
+        *ROUTE, f"({before}) DIV {size} AS first_block", f"ceil(nrows / {size}) AS nblocks"
+    )
+    block = f"first_block + pmod(xxhash64({unit}), nblocks)"
+    return derive(lookup(rows, routes, ROUTE), block=block).drop("first_block", "nblocks")
 
 
 @contextmanager
@@ -72,104 +52,57 @@ def least_labels(
     stop_columns: Sequence[str],
     unit: str,
     block_rows: int = BLOCK_ROWS,
-    upper_bound: DataFrame | None = None,
 ) -> DataFrame:
     """The least `label` of every stop that `relax` can reach from the seeds over `rows`.
 
-    `seeds` has `feed_id`, `stop_id` and a double `label`, and is read more than once.
+    `rows` has a `route_id`, and those with the same `unit` stay together. `seeds` has `feed_id`,
+    `stop_id` and a double `label`, and is read more than once.
     """
 
     def relax_block(key: tuple, block: pa.Table, offered: pa.Table) -> pa.Table:
-        offered = offered.select(["stop_id", "label"])
-        return _with_feed(key, relax(block, offered) if len(block) and len(offered) else offered)
-
-    def relax_blocks(blocks: DataFrame, offered: DataFrame) -> DataFrame:
-        # Both sides descend from `rows`, so one needs columns of its own for Spark to tell apart.
-        pairs = blocks.groupBy(*_BLOCK).cogroup(offered.toDF(*offered.columns).groupBy(*_BLOCK))
-        return pairs.applyInArrow(shipped(relax_block), seeds.schema)
-
-    whole, split = _into_blocks(rows, unit, block_rows, upper_bound)
-    if split is None:
-        return relax_blocks(whole, derive(seeds, block="0L"))
-
-    with _kept_partitioned(split, *_BLOCK) as blocks:
+        found = relax(block, offered.select(["stop_id", "label"]))
+        found = found.add_column(0, "feed_id", pa.repeat(key[0], len(found)))
+        return found.append_column("found_in", pa.repeat(key[1], len(found)))
+
+    # `found_in` is the block that has just lowered a label, and null for a label that is no news.
+    labels = derive(seeds, found_in="-1L")
+    schema = "feed_id string, stop_id string, label double, found_in long"
+    with _kept_partitioned(into_blocks(scratch_table(rows), unit, block_rows), *_BLOCK) as blocks:
         stops = f"explode(array({', '.join(stop_columns)})) AS stop_id"
-        members = materialize(blocks.selectExpr(*_BLOCK, stops).distinct())
-        labels = scratch_table(derive(seeds.join(members, list(STOP), "semi"), lowered="true"))
-        while not labels.where("lowered").isEmpty():
-            offers = relax_blocks(blocks, labels.where("lowered").join(members, list(STOP)))
-            known = stack([derive(labels, lowered="false"), derive(offers, lowered="true")])
-            best = summarize(known, STOP, best="min(struct(label, lowered))")
+        members = scratch_table(blocks.selectExpr(*_BLOCK, stops).distinct())
+        while True:
+            offered = scratch_table(labels.join(members, list(STOP)).where("block <> found_in"))
+            if offered.isEmpty():
+                return labels.drop("found_in")
+            # Both sides of the cogroup need columns of their own for Spark to tell them apart.
+            active = blocks.join(offered.toDF(*offered.columns), list(_BLOCK), "semi")
+            pairs = active.groupBy(*_BLOCK).cogroup(offered.groupBy(*_BLOCK))
+            found = pairs.applyInArrow(shipped(relax_block), schema)
+            known = stack([derive(labels, found_in="bigint(NULL)"), found])
+            best = summarize(known, STOP, best="min(struct(label, found_in))")
             labels = scratch_table(best.select(*STOP, "best.*"))
-    other_seeds = derive(seeds.join(members, list(STOP), "anti"), block="0L")
-    return stack([relax_blocks(whole, other_seeds), labels.drop("lowered")])
 
 
-def connected_components(links: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """A `root` for each `node` of the links `a`-`b`, shared by exactly the connected nodes.
-
-    Each block contracts its own links to stars. Stars that share a node are linked in a smaller
-    graph, which is solved the same way (after Łącki, Mirrokni and Włodarczyk, "Connected components
-    at scale via local contractions", 2018). Roots are ranked by a hash that changes with each
-    level, so that runs of ascending ids contract as fast as any others.
-    """
-
-    def solve(links: DataFrame, level: int) -> DataFrame:
-        rank_a, rank_b = (f"xxhash64({end}, {level})" for end in "ab")
-        whole, split = _into_blocks(
-            derive(links, rank_a=rank_a, rank_b=rank_b), "greatest(rank_a, rank_b)", block_rows
-        )
-        like = whole.selectExpr("feed_id", "a AS node", "a AS root")
-        solved = _per_block(whole, component_roots, like)
-        if split is None:
-            return solved
-        stars = scratch_table(_per_block(split, component_roots, like))
-        leaders = summarize(
-            stars, ["feed_id", "node"], a=f"min(struct(xxhash64(root, {level}), root)).root"
-        )
-        bridges = stars.join(leaders, ["feed_id", "node"]).selectExpr("feed_id", "a", "root AS b")
-        upper = solve(bridges.where("a <> b").distinct(), level + 1)
-        merged = leaders.join(upper.withColumnRenamed("node", "a"), ["feed_id", "a"], "left")
-        return scratch_table(
-            stack([solved, merged.selectExpr("feed_id", "node", "coalesce(root, a) AS root")])
-        )
-
-    return solve(links.select("feed_id", "a", "b"), 0)
-
-
-def linked_groups(links: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """`connected_components` for one graph whose nodes belong to no particular feed."""
-    return connected_components(derive(links, feed_id="''"), block_rows).drop("feed_id")
-
-
-def page_rank(
-    links: DataFrame, damping: float, iterations: int, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
+def page_rank(links: DataFrame, damping: float, iterations: int) -> DataFrame:
     """Each feed's weighted PageRank `score` per stop, over links with `start`, `end`, `weight`."""
-    whole, split = _into_blocks(links, "start", block_rows)
-    like = whole.selectExpr("feed_id", "start AS stop_id", "CAST(weight AS DOUBLE) AS score")
-    solved = _per_block(whole, partial(page_ranks, damping=damping, iterations=iterations), like)
-    if split is None:
-        return solved
-    return stack([solved, _page_rank_by_joins(split, damping, iterations)])
 
-
-def _page_rank_by_joins(links: DataFrame, damping: float, iterations: int) -> DataFrame:
     def topped_up(inflows: DataFrame) -> DataFrame:
         # Scores sum to 1, so what did not flow along links is the part shared by all stops.
         shared = summarize(inflows, ["feed_id"], shared="(1 - sum(inflow)) / count(*)")
-        return inflows.join(shared, "feed_id").selectExpr(*STOP, "inflow + shared AS score")
+        return lookup(inflows, shared, ["feed_id"]).selectExpr(*STOP, "inflow + shared AS score")
 
+    links = scratch_table(links)
     outgoing = summarize(links, ["feed_id", "start"], outgoing="sum(weight)")
-    shares = lookup(links, outgoing, ["feed_id", "start"]).selectExpr(
-        "feed_id", "start AS stop_id", "end", f"{damping}D * weight / outgoing AS share"
+    shares = scratch_table(
+        lookup(links, outgoing, ["feed_id", "start"]).selectExpr(
+            "feed_id", "start AS stop_id", "end", f"{damping}D * weight / outgoing AS share"
+        )
     )
     stops = links.selectExpr("feed_id", "explode(array(start, end)) AS stop_id", "0D AS inflow")
     inflows = stops = materialize(stops.distinct())
-    with _kept_partitioned(shares, *STOP) as shares:
-        for _ in range(iterations):
-            flows = shares.join(topped_up(inflows), list(STOP)).selectExpr(
-                "feed_id", "end AS stop_id", "score * share AS inflow"
-            )
-            inflows = scratch_table(summarize(stack([flows, stops]), STOP, inflow="sum(inflow)"))
+    for _ in range(iterations):
+        flows = lookup(shares, topped_up(inflows), STOP).selectExpr(
+            "feed_id", "end AS stop_id", "score * share AS inflow"
+        )
+        inflows = scratch_table(summarize(stack([flows, stops]), STOP, inflow="sum(inflow)"))
     return topped_up(inflows)

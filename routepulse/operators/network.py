@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from routepulse.feed import Feed
 from routepulse.kernels.graphs import earliest_times, least_boardings, shortest_distances
 from routepulse.operators.calls import trip_calls, trip_hops
-from routepulse.operators.graphs import BLOCK_ROWS, connected_components, least_labels, page_rank
+from routepulse.operators.components import BLOCK_LINKS, connected_components
+from routepulse.operators.graphs import BLOCK_ROWS, least_labels, page_rank
 from routepulse.operators.stop_frequency import max_stop_trips, stop_frequency
 from routepulse.operators.stops import STOP, at_known_stops
 from routepulse.operators.trips import TRIP, active_trips
@@ -34,7 +35,7 @@ def _links(feed: Feed, day: date, keep_last: bool = False) -> DataFrame:
     return summarize(pairs, ["feed_id", "start", "end"], weight="count(*)")
 
 
-def network_components(feed: Feed, day: date, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def network_components(feed: Feed, day: date, block_links: int = BLOCK_LINKS) -> DataFrame:
     """Each served stop's island, named after its least stop id, and that island's size."""
     # A link from a stop to itself keeps stops in the graph that no hop joins to a known stop.
     unordered = trip_calls(
@@ -45,8 +46,8 @@ def network_components(feed: Feed, day: date, block_rows: int = BLOCK_ROWS) -> D
         .selectExpr("feed_id", "start AS a", "explode(array(start, end)) AS b")
         .unionByName(unordered.selectExpr("feed_id", "stop_id AS a", "stop_id AS b").distinct())
     )
-    roots = connected_components(at_known_stops(links, feed.stops, "a", "b"), block_rows)
-    roots = materialize(roots)
+    known = at_known_stops(links, feed.stops, "a", "b")
+    roots = materialize(connected_components(known, ["feed_id"], block_links))
     islands = summarize(
         roots, ["feed_id", "root"], component_id="min(node)", component_size="count(*)"
     )
@@ -56,11 +57,11 @@ def network_components(feed: Feed, day: date, block_rows: int = BLOCK_ROWS) -> D
 
 
 def stop_centrality(
-    feed: Feed, day: date, damping: float = 0.85, iterations: int = 20, block_rows: int = BLOCK_ROWS
+    feed: Feed, day: date, damping: float = 0.85, iterations: int = 20
 ) -> DataFrame:
     """PageRank over the links between different known stops, weighted by their hops."""
     links = at_known_stops(_links(feed, day).where("start <> end"), feed.stops, "start", "end")
-    return page_rank(links, damping, iterations, block_rows)
+    return page_rank(links, damping, iterations)
 
 
 def network_distances(
@@ -71,21 +72,21 @@ def network_distances(
         measured_segments.withColumnsRenamed({"start_stop_id": "start", "end_stop_id": "end"}),
         ["feed_id", "start", "end"],
         length="min(distance_m)",
-        route="min(xxhash64(route_id))",
+        route_id="min(route_id)",
     )
     reached = least_labels(
         links,
         _seeds(origins, 0),
         shortest_distances,
         stop_columns=["start", "end"],
-        unit="route",
+        unit="start, end",
         block_rows=block_rows,
     )
     return reached.join(origins, "feed_id").selectExpr(*STOP, "origin_id", "label AS distance_m")
 
 
 def _ordered_calls(feed: Feed, day: date) -> DataFrame:
-    trips = active_trips(feed, day).select(*TRIP)
+    trips = active_trips(feed, day).select(*TRIP, "route_id")
     return trip_calls(feed.stop_times.where("stop_sequence IS NOT NULL"), trips)
 
 
@@ -100,7 +101,6 @@ def earliest_arrivals(
         stop_columns=["stop_id"],
         unit="trip_id",
         block_rows=block_rows,
-        upper_bound=feed.stop_times,
     )
     return reached.join(origins, "feed_id").selectExpr(
         *STOP,
@@ -119,12 +119,13 @@ def fewest_boardings(
     """
     trips = summarize(
         _ordered_calls(feed, day),
-        TRIP,
+        [*TRIP, "route_id"],
         calls="sort_array(collect_set(struct(stop_sequence, stop_id)))",
     )
-    variants = summarize(trips, ["feed_id", "calls"], trip_id="min(trip_id)")
+    variants = summarize(trips, ["feed_id", "route_id", "calls"], trip_id="min(trip_id)")
+    calls = variants.selectExpr(*TRIP, "route_id", "inline(calls)")
     reached = least_labels(
-        at_known_stops(variants.selectExpr(*TRIP, "inline(calls)"), feed.stops, "stop_id"),
+        at_known_stops(calls, feed.stops, "stop_id"),
         _seeds(origins, 0),
         least_boardings,
         stop_columns=["stop_id"],

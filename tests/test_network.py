@@ -6,7 +6,8 @@ from itertools import permutations
 import pytest
 
 from routepulse.operators import network
-from routepulse.operators.graphs import linked_groups
+from routepulse.operators.components import connected_components, link_blocks
+from routepulse.operators.graphs import into_blocks
 from routepulse.operators.stops import station_roots
 from routepulse.plans import network as jobs
 from routepulse.sources.tables import load_feed
@@ -83,7 +84,8 @@ def test_components_of_a_graph_that_needs_many_blocks(spark):
     rng = random.Random(0)
     links = [(n, n + 1) for n in range(600) if n % 200] + [(1000, n) for n in range(1000, 1300)]
     links += [(rng.randrange(2000, 2200), rng.randrange(2000, 2200)) for _ in range(120)]
-    found = group(rows(linked_groups(spark.createDataFrame(links, "a int, b int"), 150)), "root")
+    graph = spark.createDataFrame(links, "a int, b int")
+    found = group(rows(connected_components(graph, block_links=150)), "root")
     moves = [(*ends, lambda name: name) for link in links for ends in (link, link[::-1])]
     expected = brute_force.least_labels({node: node for link in links for node in link}, moves)
     members = [[row["node"] for row in component] for component in found.values()]
@@ -91,20 +93,22 @@ def test_components_of_a_graph_that_needs_many_blocks(spark):
     assert sorted(named) == sorted(expected.items())
 
 
-def test_centrality(spark, odd_data, feed, hops):
-    def expected(iterations):
-        return [
-            {"feed_id": feed_id, "stop_id": stop, "score": score}
-            for feed_id in {start[0] for start, _ in hops}
-            for stop, score in brute_force.page_rank(
-                [(start[1], end[1]) for start, end in hops if start[0] == feed_id], iterations
-            ).items()
-        ]
+def test_hubs_and_large_routes_fill_several_blocks(spark):
+    spokes = spark.range(4000).selectExpr("-1 - id % 4 AS a", "id AS b")
+    calls = spokes.selectExpr("'' AS feed_id", "STRING(least(b, 9)) AS route_id", "b AS trip_id")
+    for blocks in (link_blocks(spokes, [], 0, 100), into_blocks(calls, "trip_id", 100)):
+        assert tuples(blocks.groupBy("block").count(), "max(count) <= 400") == [(True,)]
 
-    assert_same_rows(jobs.stop_centrality(spark, odd_data), expected(20))
-    assert_same_rows(
-        network.stop_centrality(feed, MONDAY, iterations=3, block_rows=40), expected(3)
-    )
+
+def test_centrality(spark, odd_data, hops):
+    expected = [
+        {"feed_id": feed_id, "stop_id": stop, "score": score}
+        for feed_id in {start[0] for start, _ in hops}
+        for stop, score in brute_force.page_rank(
+            [(start[1], end[1]) for start, end in hops if start[0] == feed_id], iterations=20
+        ).items()
+    ]
+    assert_same_rows(jobs.stop_centrality(spark, odd_data), expected)
 
 
 def test_distances(spark, odd_data, origins):
