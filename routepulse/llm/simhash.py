@@ -36,7 +36,7 @@ class SimHash:
     """What counts as a near duplicate, and how the search is laid out.
 
     Only `shingle_words` and `max_distance` change the result. A shard holds about `shard_size`
-    fingerprints at most. At most `max_sample` fingerprints reach the driver. Narrower slices make
+    fingerprints at most. At most `max_sample` fingerprints are collected. Narrower slices make
     deeper trees, which pays off beyond a billion documents.
     """
 
@@ -53,7 +53,7 @@ class SimHash:
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
-    """The bits that are set in over half of the XXH64 hashes of a text's shingles, as a signed long.
+    """The bits set in over half of the XXH64 hashes of a text's shingles, as a signed long.
 
     A-Z are lower-cased. A shorter text is one shingle, and a text without words gives 0.
     """
@@ -126,29 +126,34 @@ def spanning_links(fingerprints: DataFrame, search: SimHash = SimHash()) -> Data
     return shards.applyInArrow(shipped(link), "a long, b long")
 
 
-def _grouped(docs: DataFrame, search: SimHash) -> DataFrame:
-    """Each row's `key`, `fingerprint` and `first`, the least key of its group."""
+def _keyed_fingerprints(docs: DataFrame, search: SimHash) -> DataFrame:
     keyed = docs.select(document_key().alias("key"), "text")
-    prints = scratch_table(with_fingerprints(keyed, search.shingle_words).drop("text"))
+    return scratch_table(with_fingerprints(keyed, search.shingle_words).drop("text"))
+
+
+def _rooted(prints: DataFrame, search: SimHash) -> DataFrame:
+    """Each distinct `fingerprint` with its `least` document and the `root` of its group."""
     least = "min(struct(key.doc_id IS NULL AS anonymous, key))"
     distinct = scratch_table(summarize(prints, ["fingerprint"], least=least))
     roots = connected_components(spanning_links(distinct, search))
     rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    rooted = scratch_table(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
-    firsts = summarize(rooted, ["root"], first="min(least).key")
-    groups = salted_lookup(rooted.drop("least"), firsts, ["root"], "fingerprint").drop("root")
-    return salted_lookup(prints, groups, ["fingerprint"], "key")
+    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def near_duplicate_groups(docs: DataFrame, search: SimHash = SimHash()) -> DataFrame:
     """For each row of `doc_id` and `text`: `doc_id`, `fingerprint` and `component_id`.
 
     Fingerprints link at `max_distance` differing bits or fewer, and `component_id` is the smallest
-    `doc_id` that links lead to. Null and blank texts have fingerprint 0, which links like any other.
-    Repeated rows stay repeated. Rows with a null id link too; a group of only those has a null id.
+    `doc_id` that links lead to. Null and blank texts have fingerprint 0, which links like any
+    other. Repeated rows stay repeated. Rows with a null id link too; a group of only those has a
+    null id.
     """
-    return _grouped(docs, search).selectExpr(
-        "key.doc_id", "fingerprint", "first.doc_id AS component_id"
+    prints = _keyed_fingerprints(docs, search)
+    rooted = scratch_table(_rooted(prints, search))
+    names = summarize(rooted, ["root"], component_id="min(least.key.doc_id)")
+    named = salted_lookup(rooted.drop("least"), names, ["root"], "fingerprint")
+    return salted_lookup(prints, named, ["fingerprint"], "key").select(
+        "key.doc_id", "fingerprint", "component_id"
     )
 
 
@@ -157,7 +162,8 @@ def drop_near_duplicates(docs: DataFrame, search: SimHash = SimHash()) -> DataFr
 
     It is a row with the smallest `doc_id`, null last. Of repeated rows, one stays.
     """
-    kept = _grouped(docs, search).where("key = first").select("key")
-    rows = wrap(docs, key=document_key()).join(kept, "key", "semi")
+    rooted = _rooted(_keyed_fingerprints(docs, search), search)
+    kept = summarize(rooted, ["root"], key="min(least).key").select("key")
+    rows = kept.join(wrap(docs, key=document_key()), "key")
     place = "row_number() OVER (PARTITION BY key ORDER BY xxhash64(string(row)))"
     return unwrap(rows.withColumn("place", F.expr(place)).where("place = 1"))
