@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routepulse.llm.rows import document_key, unwrap, wrap
-from routepulse.llm.texts import WHITESPACE
+from routepulse.llm.texts import WHITESPACE, WORD
 from routepulse.relational import derive, salted_lookup, stack, summarize
 from routepulse.workspace import scratch_table
 
@@ -49,6 +49,27 @@ def widespread_lines(
     )
 
 
+def _cleaned(docs: DataFrame, site: Column | str, min_sites: int, sketch_bits: int) -> DataFrame:
+    rows = wrap(docs, key=document_key(), site_hash=F.xxhash64(site))
+    numbered = r"posexplode(split(row.text, '\n')) AS (place, line)"
+    split = rows.selectExpr("key", "site_hash", numbered)
+    trimmed = split.withColumn("line", F.btrim("line", F.lit(WHITESPACE))).where("line <> ''")
+    lines = scratch_table(derive(trimmed, line_hash="xxhash64(line)").drop("line"))
+
+    boilerplate = widespread_lines(lines, min_sites, sketch_bits).select("line_hash")
+    found = salted_lookup(lines, boilerplate, ["line_hash"], "key, place", "semi")
+    removals = summarize(found, ["key"], removed="collect_set(place)")
+
+    marked = derive(rows.join(removals, "key", "left"), lines=r"split(row.text, '\n')")
+    staying = "transform(array_except(sequence(0, size(lines) - 1), removed), i -> lines[i])"
+    return derive(
+        marked,
+        text=rf"if(removed IS NULL, row.text, array_join({staying}, '\n'))",
+        n_lines="bigint(coalesce(array_size(lines), 0))",
+        n_removed="bigint(coalesce(array_size(removed), 0))",
+    )
+
+
 def remove_boilerplate(
     docs: DataFrame,
     site: Column | str = "source",
@@ -63,21 +84,22 @@ def remove_boilerplate(
     a text that loses all its lines becomes empty. Repeated rows add no spread and stay repeated.
     Null or repeated values of `doc_id` are harmless.
     """
-    rows = wrap(docs, key=document_key(), site_hash=F.xxhash64(site))
-    split = rows.selectExpr("key", "site_hash", r"posexplode(split(row.text, '\n')) AS (place, line)")
-    trimmed = split.withColumn("line", F.btrim("line", F.lit(WHITESPACE))).where("line <> ''")
-    lines = scratch_table(derive(trimmed, line_hash="xxhash64(line)").drop("line"))
+    return unwrap(_cleaned(docs, site, min_sites, sketch_bits), "text", "n_lines", "n_removed")
 
-    boilerplate = widespread_lines(lines, min_sites, sketch_bits).select("line_hash")
-    found = salted_lookup(lines, boilerplate, ["line_hash"], "key, place", "semi")
-    removals = summarize(found, ["key"], removed="collect_set(place)")
 
-    marked = derive(rows.join(removals, "key", "left"), lines=r"split(row.text, '\n')")
-    staying = "transform(array_except(sequence(0, size(lines) - 1), removed), i -> lines[i])"
-    cleaned = derive(
-        marked,
-        text=rf"if(removed IS NULL, row.text, array_join({staying}, '\n'))",
-        n_lines="bigint(coalesce(array_size(lines), 0))",
-        n_removed="bigint(coalesce(array_size(removed), 0))",
-    )
-    return unwrap(cleaned, "text", "n_lines", "n_removed")
+def keep_content(
+    docs: DataFrame,
+    site: Column | str = "source",
+    min_sites: int = MIN_SITES,
+    sketch_bits: int = SKETCH_BITS,
+) -> DataFrame:
+    """`remove_boilerplate` with no new columns, and without the rows that held nothing else.
+
+    Null and empty texts stay. An `n_chars` column is brought up to date where the text changed.
+    """
+    changed = F.col("n_removed") > 0
+    left = _cleaned(docs, site, min_sites, sketch_bits).where(~changed | F.col("text").rlike(WORD))
+    if "n_chars" not in docs.columns:
+        return unwrap(left, "text")
+    n_chars = F.when(changed, F.length("text")).otherwise(F.col("row.n_chars"))
+    return unwrap(left.withColumn("n_chars", n_chars), "text", "n_chars")
