@@ -6,16 +6,13 @@ folder, so that a lost executor never repeats more than part of one stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from routepulse.llm.boilerplate import remove_boilerplate
+from routepulse.llm.boilerplate import keep_content
 from routepulse.llm.mixing import cyclic_weights, mix_sources
 from routepulse.llm.packing import pack_documents
 from routepulse.llm.quality import keep_quality
 from routepulse.llm.queries import SOURCE_WEIGHT_CYCLE, load
-from routepulse.llm.rows import unwrap, wrap
 from routepulse.llm.simhash import drop_near_duplicates
-from routepulse.llm.texts import WORD
 from routepulse.workspace import scratch_table
 
 
@@ -25,16 +22,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share, and bring `n_chars` of changed texts up to date.
-
-    A document that consisted of nothing else goes. All others stay, also null and empty ones.
-    """
-    needed = {name: F.col(name) for name in ("doc_id", "text", "source")}
-    cleaned = remove_boilerplate(wrap(docs, **needed))
-    changed = F.col("n_removed") > 0
-    n_chars = F.when(changed, F.length("text")).otherwise(F.col("row.n_chars"))
-    left = cleaned.where(~changed | F.col("text").rlike(WORD))
-    return unwrap(left.withColumn("n_chars", n_chars), "text", "n_chars")
+    """Remove the lines that many sources share, and documents that consisted of nothing else."""
+    return keep_content(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
