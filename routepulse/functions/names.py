@@ -47,7 +47,8 @@ def name_similarity(a: str, b: str) -> str:
     `Gate 1` `Gate 2`. Spacing, word order, short forms and one wrong letter cost little.
     """
     text_a, text_b = (f"array_join({words}, '')" for words in (a, b))
-    shorter, longer = (f"{pick}(length({text_a}), length({text_b}))" for pick in ("least", "greatest"))
+    lengths = f"length({text_a}), length({text_b})"
+    shorter, longer = f"least({lengths})", f"greatest({lengths})"
     by_letters = f"""CASE
         WHEN contains({text_a}, {text_b}) OR contains({text_b}, {text_a}) THEN {shorter} / {longer}
         WHEN size({a}) <> size({b}) AND levenshtein({text_a}, {text_b}, 1) = 1
@@ -59,6 +60,8 @@ def name_similarity(a: str, b: str) -> str:
         f"""IF(found[0] = size({a}) OR found[1] = size({b}),
             {_RESPELLED}D * 2 * array_min(found) / (size({a}) + size({b})), 0D)""",
     )
-    numbers_a, numbers_b = (rf"sort_array(filter({words}, w -> w RLIKE r'\p{{N}}'))" for words in (a, b))
+    numbers_a, numbers_b = (
+        rf"sort_array(filter({words}, w -> w RLIKE r'\p{{N}}'))" for words in (a, b)
+    )
     clash = f"least(size({numbers_a}), size({numbers_b})) > 0 AND {numbers_a} <> {numbers_b}"
     return f"IF({clash}, 0D, greatest({by_letters}, {by_words}))"

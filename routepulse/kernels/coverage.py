@@ -19,8 +19,8 @@ def covered_areas(
 ) -> Iterator[float]:
     """The covered area of a tile on the unit sphere after each further layer of circles.
 
-    A circle's centre is `lon + lat*i` in radians, with `lon` counted from the tile's west side. Each
-    of the tile's `rows` is measured exactly along its middle.
+    A circle's centre is `lon + lat*i` in radians, with `lon` counted from the tile's west side.
+    Each of the tile's `rows` is measured exactly along its middle.
     """
     step = height / rows
     parallels = south + (np.arange(rows) + 0.5) * step

@@ -1,8 +1,8 @@
 """How much ground lies within a walk of frequent service.
 
-The globe is cut into bands of latitude, and those into tiles a few walks wide. Each distinct position
-goes to the tiles that its circle touches, and a task measures the union of circles within one tile.
-Tiles do not overlap, so their areas add up, also at the poles and across the date line.
+The globe is cut into bands of latitude, and those into tiles a few walks wide. Each distinct
+position goes to the tiles that its circle touches, and a task measures the union of circles within
+one tile. Tiles do not overlap, so their areas add up, also at the poles and across the date line.
 """
 
 import math

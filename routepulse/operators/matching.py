@@ -64,7 +64,8 @@ def _site_groups(sites: DataFrame, radius_m: float) -> DataFrame:
     """The `root` of each linked site. Sites that no chain of links connects are settled apart."""
     links = scratch_table(_links(sites, radius_m))
     clusters = scratch_table(connected_components(links))
-    placed = sites.selectExpr("site", "feeds", f"array({', '.join(cartesian_m('geometry'))}) AS place")
+    place = f"array({', '.join(cartesian_m('geometry'))})"
+    placed = sites.selectExpr("site", "feeds", f"{place} AS place")
     placed, links = (
         spread(rows.join(clusters.toDF(key, "cluster"), key), "cluster").groupBy("cluster")
         for rows, key in ((placed, "site"), (links, "a"))

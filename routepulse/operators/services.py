@@ -130,7 +130,7 @@ def active_services(feed: Feed, dates: Dates) -> DataFrame:
 
 
 def service_switches(feed: Feed) -> DataFrame:
-    """Where each service starts (`switch` 1) and ceases (-1) to run on a `weekday`, week after week.
+    """Where each service starts (`switch` 1) and ceases (-1) to run every week on a `weekday`.
 
     `day` counts from 1970-01-01. The rows follow the rules in number, however long these hold.
     """

@@ -1,8 +1,8 @@
 """Line layers cut into a pyramid of Web Mercator tiles.
 
-An edge is cut at the columns of tiles that it crosses and each part at the rows, so the work follows
-the tiles that it touches and not its bounding box. Nothing is grouped by tile while it is cut, which
-is why the one tile of zoom 0 is no heavier for a task than any other.
+An edge is cut at the columns of tiles that it crosses and each part at the rows, so the work
+follows the tiles that it touches and not its bounding box. Nothing is grouped by tile while it is
+cut, which is why the one tile of zoom 0 is no heavier for a task than any other.
 """
 
 from collections.abc import Sequence
@@ -76,7 +76,7 @@ def cut_into_tiles(layer: DataFrame, keys: Sequence[str], max_zoom: int) -> Data
 
 
 def write_tiles(tiles: DataFrame, root: str) -> None:
-    """Publish a pyramid with a folder per zoom, sorted so that a filter on one tile reads little."""
+    """Publish a pyramid with a folder per zoom, sorted so that fetching a tile reads little."""
     blocks = derive(tiles, block="hash(zoom, tile_x DIV 64, tile_y DIV 64)")
     ordered = blocks.hint("rebalance", "block").drop("block").sortWithinPartitions(*TILE)
     folder = VersionedFolder(tiles.sparkSession, root)

@@ -105,8 +105,8 @@ def _inflated(archives: DataFrame) -> DataFrame:
 class Deliveries:
     """A table of archives. A broken archive gets a status and stops nothing.
 
-    All are checked as they inflate, and no text leaves the task. Only those that are then chosen are
-    inflated again and stored, so superseded editions cost neither a shuffle nor space.
+    All are checked as they inflate, and no text leaves the task. Only those that are then chosen
+    are inflated again and stored, so superseded editions cost neither a shuffle nor space.
     """
 
     def __init__(self, archives: DataFrame):

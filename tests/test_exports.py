@@ -100,7 +100,8 @@ def test_other_programs_find_each_record_once_after_a_rerun(spark, zips, tmp_pat
     for cutoffs in ([0, 24], [22, 26]):
         export_stop_layer(spark, str(zips), MONDAY, str(tmp_path), cutoffs)
     folders = live_folders(tmp_path / "bus_stop_frequency")
-    records = [r for folder in folders for path in folder.rglob("*.shp") for r in read_shapefile(path)]
+    paths = [path for folder in folders for path in folder.rglob("*.shp")]
+    records = [record for path in paths for record in read_shapefile(path)]
     assert sorted(record["stop_id"] for record in records) == ["A", "B", "C"]
 
 

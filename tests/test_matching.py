@@ -9,14 +9,14 @@ import pyarrow.parquet as pq
 from routepulse.plans.partners import partner_stop_matching
 from routepulse.plans.stops import cross_feed_stop_matching
 from tests.brute_force import group
-from tests.helpers import rows, tuples
+from tests.helpers import rows
 from tests.samples import save
 
 METRE = 1 / 111_195
 
 
 def matched_groups(spark, folder, listed: list[tuple]) -> set[frozenset]:
-    """The groups of ids that the job finds among stops given as (feed, id, name, x, y) in metres."""
+    """The groups of ids that the job finds among (feed, id, name, x, y), placed in metres."""
     records = [
         dict(feed_id=feed, stop_id=stop, stop_name=name, stop_lon=x * METRE, stop_lat=y * METRE)
         for feed, stop, name, x, y in listed
@@ -88,10 +88,9 @@ def test_precision_and_recall_on_stops_known_to_be_the_same(spark, tmp_path):
         stem = "".join(rng.choices(["bar", "den", "fol", "kim", "lux", "mor", "tav", "wes"], k=3))
         name = f"{stem.title()} {rng.choice(['Lane', 'Mill', 'North', 'South', 'Square'])}"
         x, y = rng.uniform(1000, 3000), rng.uniform(1000, 3000)
-        listed += [
-            (feed, f"{number}/{feed}", rng.choice(spellings)(name), rng.gauss(x, 6), rng.gauss(y, 6))
-            for feed in rng.sample("abcd", rng.randint(1, 4))
-        ]
+        for feed in rng.sample("abcd", rng.randint(1, 4)):
+            spelled = rng.choice(spellings)(name)
+            listed.append((feed, f"{number}/{feed}", spelled, rng.gauss(x, 6), rng.gauss(y, 6)))
     ids = sorted(stop[1] for stop in listed)
     true = {(a, b) for a, b in combinations(ids, 2) if a[:-1] == b[:-1]}
     found = {p for g in matched_groups(spark, tmp_path, listed) for p in combinations(sorted(g), 2)}

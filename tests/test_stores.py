@@ -87,7 +87,7 @@ def test_a_backfill_resumes_and_replaces_single_dates(spark, tmp_path):
     assert tuples(restarted.read()) == [(days[0], 3), (days[2], 2)]
 
 
-def test_the_backfill_job_resumes_and_redoes_without_doubling(spark, odd_data, tmp_path, monkeypatch):
+def test_a_resumed_or_redone_backfill_doubles_nothing(spark, odd_data, tmp_path, monkeypatch):
     run, batches = DatedTable.run, []
 
     def stop_at_the_second(dated, dates):

@@ -55,7 +55,8 @@ def merged(spark):
     found = {case: [] for case in CASES}
     for row in rows(merge_corridors(spark.createDataFrame(routes, f"{columns}, geometry {LINE}"))):
         place = round(row["geometry"][0]["lon"])
-        points = [(round((p["lon"] - place) / METRE), round(p["lat"] / METRE)) for p in row["geometry"]]
+        offsets = [(point["lon"] - place, point["lat"]) for point in row["geometry"]]
+        points = [(round(x / METRE), round(y / METRE)) for x, y in offsets]
         assert row["nfeeds"] == row["nroutes"] == len(row["lines"].split(", "))
         found[list(CASES)[place]].append((row["lines"], row["ntrips"], points[0], points[-1]))
     return {case: sorted(lines) for case, lines in found.items()}
