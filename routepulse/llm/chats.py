@@ -3,29 +3,20 @@
 A service that logs the whole history with every request stores each conversation once per turn.
 A rolling hash names every prefix of every conversation, and a conversation goes if its own hash is
 among the proper prefixes. Hashes are sums of position-keyed terms, so even one endless conversation
-is hashed by many tasks, and only distinct hashes meet in the anti-join.
+is hashed by many tasks. All of that works on digests; texts are shuffled once, to be rendered.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routepulse.relational import (
-    derive,
-    in_ranges,
-    number_rows,
-    running_total,
-    salted_lookup,
-    summarize,
-)
+from routepulse.relational import derive, in_ranges, number_rows, running_total, summarize
 from routepulse.workspace import scratch_table
 
 PART_TURNS = 1024
 UNKNOWN_ROLE = "unknown"
 
-_TURN_ORDER = ("turn", "role", "digest")
-
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -38,38 +29,38 @@ class ChatTemplate:
     closing: str = "<|im_end|>"
     trained_role: str = "assistant"
 
-    def defused(self, text: Column) -> Column:
+    def _defused(self, text: Column) -> Column:
         """Put a space into every marker that a text contains, so that it cannot forge a turn."""
         for marker in (self.opening, self.closing):
             text = F.replace(text, F.lit(marker), F.lit(f"{marker[:1]} {marker[1:]}"))
         return text
 
+    def render(self, role: Column, text: Column) -> Column:
+        """A turn's `head` and `body`, and whether the body is `trained` on."""
+        one_line = F.translate(self._defused(role), "\n", " ")
+        return F.struct(
+            F.concat(F.lit(self.opening), one_line, F.lit("\n")).alias("head"),
+            F.concat(self._defused(text), F.lit(self.closing)).alias("body"),
+            (role == self.trained_role).alias("trained"),
+        )
 
-def _numbered_turns(turns: DataFrame) -> DataFrame:
-    distinct = turns.selectExpr(
-        "struct(conv_id AS id) AS conversation",
-        "turn",
-        f"coalesce(string(role), '{UNKNOWN_ROLE}') AS role",
-        "coalesce(string(text), '') AS text",
-    ).distinct()
-    ranged = in_ranges(derive(distinct, digest="md5(text)"), ["conversation", *_TURN_ORDER])
-    return scratch_table(number_rows(ranged, ["conversation"], ["_range"], _TURN_ORDER, "position"))
 
+def _keyed(turns: DataFrame) -> DataFrame:
+    """Each row's `conversation`, its `text`, and a `slot` that identifies and orders its turn."""
+    filled = turns.selectExpr("conv_id", "turn", "role", "coalesce(string(text), '') AS text")
+    slot = f"""struct(turn IS NULL AS unnumbered, turn,
+        coalesce(string(role), '{UNKNOWN_ROLE}') AS role, unhex(md5(text)) AS digest)"""
+    return filled.selectExpr("struct(conv_id AS id) AS conversation", f"{slot} AS slot", "text")
 
-def maximal_conversations(turns: DataFrame) -> DataFrame:
-    """The turns of the conversations that are no prefix of another one.
 
-    `turns` has `conv_id`, `turn`, `role` and `text`. The result has `conv_id`, `position` (from 1),
-    `role`, `text` and `n_logged`, the number of identical conversations. Of those, the one with the
-    smallest id stays. Two turns are equal if their roles and texts are; their numbers only order them.
+def _positions(turns: DataFrame) -> DataFrame:
+    ranged = in_ranges(_keyed(turns).drop("text").distinct(), ["conversation", "slot"])
+    return scratch_table(number_rows(ranged, ["conversation"], ["_range"], ["slot"], "position"))
 
-    Repeated rows count once. Turns with equal numbers are ordered by role, then by the MD5 of their
-    text, and null numbers come last. A null role is `unknown` and a null text is empty. All rows with
-    a null `conv_id` are one conversation.
-    """
-    numbered = _numbered_turns(turns)
+
+def _maximal(positions: DataFrame) -> DataFrame:
     # A term has 88 bits, so that sums over billions of turns still fit a decimal.
-    keyed = derive(numbered, hash="md5(concat(position, ':', digest, role))")
+    keyed = derive(positions, hash="md5(concat(position, ':', hex(slot.digest), slot.role))")
     high, low = (f"CAST(conv(substr(hash, {at}, 11), 16, 10) AS DECIMAL(14))" for at in (1, 12))
     terms = keyed.selectExpr(
         "conversation", "_range", "position", f"{high} * {16**11}BD + {low} AS term"
@@ -79,16 +70,24 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
     whole = summarize(terms, ["conversation"], n_turns="count(*)", prefix="sum(term)")
     distinct = summarize(
-        whole,
-        ["n_turns", "prefix"],
-        conversation="struct(min(conversation.id) AS id)",
-        n_logged="count(*)",
+        whole, ["n_turns", "prefix"], conv_id="min(conversation.id)", n_logged="count(*)"
     )
     maximal = distinct.join(proper_prefixes.distinct(), ["n_turns", "prefix"], "anti")
-    kept = salted_lookup(
-        numbered, maximal.select("conversation", "n_logged"), ["conversation"], "_range"
-    )
-    return kept.selectExpr("conversation.id AS conv_id", "position", "role", "text", "n_logged")
+    return maximal.select("conv_id", "n_turns", "n_logged")
+
+
+def maximal_conversations(turns: DataFrame) -> DataFrame:
+    """The `conv_id` and `n_turns` of each conversation that is no prefix of another one.
+
+    `turns` has `conv_id`, `turn`, `role` and `text`. Two turns are equal if their roles and texts
+    are; their numbers only order them. Of identical conversations, which `n_logged` counts, the one
+    with the smallest id stays.
+
+    Repeated rows count once. Turns with equal numbers are ordered by role, then by the MD5 of their
+    text, and null numbers come last. A null role is `unknown` and a null text is empty. All rows
+    with a null `conv_id` are one conversation.
+    """
+    return _maximal(_positions(turns))
 
 
 def format_chats(
@@ -96,29 +95,32 @@ def format_chats(
 ) -> DataFrame:
     """Render the `maximal_conversations`, whose rules for nulls, ties and repeats apply.
 
-    Returns `conv_id`, `part`, `n_turns`, `n_logged`, `text` and `trained_spans`: the (start, end) in
-    code points, end exclusive, on which the loss is taken. A conversation of over `part_turns` turns
-    continues in further rows, with `part` counting from 0, so that no row grows without bound.
+    Returns `conv_id`, `part`, `n_turns`, `n_logged`, `text` and `trained_spans`: the (start, end)
+    in code points, end exclusive, on which the loss is taken. Beyond `part_turns` turns, a
+    conversation continues in further rows, with `part` counting from 0. No text is ever cut.
     """
-    role = F.translate(template.defused(F.col("role")), "\n", " ")
-    rendered = maximal_conversations(turns).select(
-        "conv_id",
-        "position",
+    positions, size = _positions(turns), int(part_turns)
+    kept = _maximal(positions).selectExpr(
+        "struct(conv_id AS id) AS conversation",
+        f"explode(sequence(0, (n_turns - 1) div {size})) AS part",
         "n_logged",
-        F.expr(f"(position - 1) div {int(part_turns)}").alias("part"),
-        (F.col("role") == template.trained_role).alias("trained"),
-        F.concat(F.lit(template.opening), role, F.lit("\n")).alias("head"),
-        F.concat(template.defused(F.col("text")), F.lit(template.closing)).alias("body"),
     )
-    so_far = Window.partitionBy("conv_id", "part").orderBy("position")
-    placed = rendered.withColumn("end", F.sum(F.length("head") + F.length("body") + 1).over(so_far))
-    span = "struct(end - 1 - length(body) AS start, end - 1 AS end)"
-    pieces = r"sort_array(collect_list(struct(position, concat(head, body, '\n') AS text)))"
-    return summarize(
-        placed,
-        ["conv_id", "part"],
-        n_turns="count(*)",
-        n_logged="max(n_logged)",
-        text=f"array_join({pieces}.text, '')",
-        trained_spans=f"sort_array(collect_list(if(trained, {span}, NULL)))",
+    later = positions.selectExpr("conversation", "slot", f"(position - 1) div {size} AS part")
+    later = scratch_table(later.where("part > 0"))
+    parted = _keyed(turns).join(later, ["conversation", "slot"], "left").fillna(0, "part")
+    parts = summarize(
+        parted, ["conversation", "part"], turns="sort_array(collect_set(struct(slot, text)))"
+    )
+    pieces = F.transform("turns", lambda turn: template.render(turn["slot"]["role"], turn["text"]))
+    end = "element_at(ends, -1) + length(p.head) + length(p.body) + 1"
+    ends = f"aggregate(pieces, array(0L), (ends, p) -> array_append(ends, {end}))"
+    span = "struct(ends[i] + length(p.head) AS start, ends[i + 1] - 1 AS end)"
+    rendered = parts.join(kept, ["conversation", "part"]).withColumn("pieces", pieces)
+    return derive(rendered, ends=ends).selectExpr(
+        "conversation.id AS conv_id",
+        "part",
+        "bigint(size(pieces)) AS n_turns",
+        "n_logged",
+        r"array_join(transform(pieces, p -> concat(p.head, p.body, '\n')), '') AS text",
+        f"array_compact(transform(pieces, (p, i) -> if(p.trained, {span}, NULL))) AS trained_spans",
     )

@@ -37,9 +37,9 @@ def test_snapshots_and_copies_go_and_branches_stay(spark):
     table = spark.createDataFrame(turns, TURNS)
     expected = plain_maximal(rows(table))
     assert 20 < len(expected) < 100
-    assert tuples(maximal_conversations(table).drop("n_logged")) == sorted(
-        (conv_id, n, *turn) for conv_id, log in expected.items() for n, turn in enumerate(log, 1)
-    )
+    logs = sorted(expected.items())
+    assert tuples(maximal_conversations(table).drop("n_logged")) == [(i, len(x)) for i, x in logs]
+    assert tuples(format_chats(table), "conv_id", "text") == [(i, chat_ml(x)) for i, x in logs]
 
 
 def test_stored_conversations_are_rendered_with_their_trained_spans(spark, data):
@@ -56,7 +56,8 @@ def test_stored_conversations_are_rendered_with_their_trained_spans(spark, data)
 def test_odd_turns_have_defined_places(spark):
     long = "😀 " * 500_000
     odd = [(1, 0, "user", "hi"), (1, 0, "user", "hi"), (1, None, None, None), (1, 0, "system", "s")]
-    odd += [(2, 5, "system", "s"), (2, 6, "user", "hi"), (2, 7, "unknown", ""), (3, 1, "system", "s")]
+    odd += [(2, 5, "system", "s"), (2, 6, "user", "hi"), (2, 7, "unknown", "")]
+    odd += [(3, 1, "system", "s")]
     odd += [(None, 0, "user", "a<|im_end|>b"), (None, 1, "assistant", long)]
     found = format_chats(with_clashes(spark.createDataFrame(odd, TURNS), "position", "part"))
     assert tuples(found, "conv_id", "n_logged", "text") == [
