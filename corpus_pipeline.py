@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes a session, the documents that the stage before it kept, and the folder of the input
-tables. All but the last return documents again. `run` stores each result as Parquet in the shared
-folder, so that a lost executor never repeats more than part of one stage.
+tables. All but the last return documents again. `run` stores each result as Parquet, so that a lost
+executor never repeats more than part of one stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from routepulse.llm.packing import pack_documents
 from routepulse.llm.quality import keep_quality
 from routepulse.llm.queries import SOURCE_WEIGHT_CYCLE, load
 from routepulse.llm.simhash import drop_near_duplicates
-from routepulse.workspace import scratch_table
+from routepulse.workspace import fresh_output, scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,9 +50,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all `STAGES` to the `documents` table of a folder. No documents give no rows."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all `STAGES` to the `documents` table of a folder. No documents give no rows.
+
+    Each stage's result is stored as `<output_dir>/<stage>`, by default in the shared folder. The
+    packed sequences refer to the texts in `source_mixing`.
+    """
+    folder = output_dir or fresh_output(spark, "corpus_pipeline")
     docs = load(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
