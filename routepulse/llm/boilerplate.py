@@ -10,7 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routepulse.llm.rows import document_key, unwrap, wrap
+from routepulse.llm.rows import carried, document_key, unwrap, wrap
 from routepulse.llm.texts import WHITESPACE, WORD
 from routepulse.relational import derive, salted_lookup, stack, summarize
 from routepulse.workspace import scratch_table
@@ -51,7 +51,8 @@ def widespread_lines(
 
 def _cleaned(docs: DataFrame, site: Column | str, min_sites: int, sketch_bits: int) -> DataFrame:
     rows = wrap(docs, key=document_key(), site_hash=F.xxhash64(site))
-    numbered = r"posexplode(split(row.text, '\n')) AS (place, line)"
+    text = carried("text")
+    numbered = rf"posexplode(split({text}, '\n')) AS (place, line)"
     split = rows.selectExpr("key", "site_hash", numbered)
     trimmed = split.withColumn("line", F.btrim("line", F.lit(WHITESPACE))).where("line <> ''")
     lines = scratch_table(derive(trimmed, line_hash="xxhash64(line)").drop("line"))
@@ -60,11 +61,11 @@ def _cleaned(docs: DataFrame, site: Column | str, min_sites: int, sketch_bits: i
     found = salted_lookup(lines, boilerplate, ["line_hash"], "key, place", "semi")
     removals = summarize(found, ["key"], removed="collect_set(place)")
 
-    marked = derive(rows.join(removals, "key", "left"), lines=r"split(row.text, '\n')")
+    marked = derive(rows.join(removals, "key", "left"), lines=rf"split({text}, '\n')")
     staying = "transform(array_except(sequence(0, size(lines) - 1), removed), i -> lines[i])"
     return derive(
         marked,
-        text=rf"if(removed IS NULL, row.text, array_join({staying}, '\n'))",
+        text=rf"if(removed IS NULL, {text}, array_join({staying}, '\n'))",
         n_lines="bigint(coalesce(array_size(lines), 0))",
         n_removed="bigint(coalesce(array_size(removed), 0))",
     )
@@ -101,5 +102,5 @@ def keep_content(
     left = _cleaned(docs, site, min_sites, sketch_bits).where(~changed | F.col("text").rlike(WORD))
     if "n_chars" not in docs.columns:
         return unwrap(left, "text")
-    n_chars = F.when(changed, F.length("text")).otherwise(F.col("row.n_chars"))
+    n_chars = F.when(changed, F.length("text")).otherwise(F.col(carried("n_chars")))
     return unwrap(left.withColumn("n_chars", n_chars), "text", "n_chars")

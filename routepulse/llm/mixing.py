@@ -25,8 +25,8 @@ _MAX_KNAPSACK_TOKENS = 1 << 22
 def nearest_subset(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many of each length to take for the sum nearest to `budget`; the smaller on a tie.
 
-    A bounded knapsack: counts are split into bundles of 1, 2, 4, ..., and the reachable sums are the
-    bits of one integer. Earlier lengths are preferred.
+    A bounded knapsack: counts are split into bundles of 1, 2, 4, ..., and the reachable sums are
+    the bits of one integer. Earlier lengths are preferred.
     """
     limit = budget + min(budget, int(lengths.max(initial=0)))
     in_range, reachable = (2 << limit) - 1, 1
@@ -59,10 +59,11 @@ def fit_budget(
 ) -> np.ndarray:
     """How many documents of each length to take for `budget` tokens. `lengths` ascend.
 
-    All but about `reserve` tokens are taken from all lengths in proportion, which keeps the source's
-    distribution of lengths. Long documents go first, and shorter ones make up for their rounding.
-    The knapsack then fits the remaining budget, trying lengths in a seeded order. If it misses, it
-    is given a larger reserve. A budget of up to four million tokens thus gets the best fit there is.
+    All but about `reserve` tokens are taken from all lengths in proportion, which keeps the
+    source's distribution of lengths. Long documents go first, and shorter ones make up for their
+    rounding. The knapsack then fits the remaining budget, trying lengths in a seeded order. If it
+    misses, it is given a larger reserve. A budget of up to four million tokens thus gets the best
+    fit there is.
     """
     bulk, total = max(budget - reserve, 0), max(int(lengths @ counts), 1)
     taken, passed, spent = np.zeros(len(lengths), np.int64), 0, 0
@@ -116,13 +117,13 @@ def plan_mix(
     """Add how often the mix takes each row of `doc_id`, `text` and `source`.
 
     The sources share `share` times all tokens by their `weights`, a mapping or a table of `source`
-    and `weight`. No target exceeds `max_epochs` times its source; the excess goes to the others. The
-    new columns are `size` (by default, words), `source_size`, `target`, `copies` and `taken`, which
-    is `copies * size`. Within a source, copies differ by at most one, and `seed` decides among
-    documents of equal size. The result does not depend on row order or partitioning.
+    and `weight`. No target exceeds `max_epochs` times its source; the excess goes to the others.
+    The new columns are `size` (by default, words), `source_size`, `target`, `copies` and `taken`,
+    which is `copies * size`. Within a source, copies differ by at most one, and `seed` decides
+    among documents of equal size. The result does not depend on row order or partitioning.
 
-    Null is a source like any other. A source without a positive weight is not taken, nor is a row of
-    size 0, such as one with a null text. Repeated rows count as separate documents.
+    Null is a source like any other. A source without a positive weight is not taken, nor is a row
+    of size 0, such as one with a null text. Repeated rows count as separate documents.
     """
     spark = docs.sparkSession
     if not isinstance(weights, DataFrame):
@@ -176,4 +177,4 @@ def mix_sources(
     needed = {name: F.col(name) for name in ("doc_id", "text", "source")}
     rows = wrap(docs, size=word_count() if size is None else size, **needed)
     planned = plan_mix(rows, weights, size=F.col("size"), **options)
-    return unwrap(planned.selectExpr("row", "explode(array_repeat(0, copies))"))
+    return unwrap(planned.selectExpr("*", "explode(array_repeat(0, copies))"))

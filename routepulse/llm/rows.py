@@ -3,18 +3,25 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_CARRIED = "row:"
+
+
+def carried(name: str) -> str:
+    """How to refer to one of the caller's columns between `wrap` and `unwrap`."""
+    return f"`{_CARRIED}{name.replace('`', '``')}`"
+
 
 def wrap(docs: DataFrame, **columns: Column) -> DataFrame:
-    """The named working columns, beside a struct `row` that holds all of the caller's."""
-    working = (column.alias(name) for name, column in columns.items())
-    return docs.select(F.struct("*").alias("row"), *working)
+    """The named working columns, beside the caller's under names that cannot clash with them."""
+    renamed = (f"{_CARRIED}{name}" for name in docs.columns)
+    return docs.select("*", *columns.values()).toDF(*renamed, *columns)
 
 
 def unwrap(wrapped: DataFrame, *results: str) -> DataFrame:
     """The caller's columns, then the `results`. A result takes the place of its namesake."""
-    names = wrapped.schema["row"].dataType.names
+    names = [name.removeprefix(_CARRIED) for name in wrapped.columns if name.startswith(_CARRIED)]
     kept = [
-        name.lower() if name.lower() in results else F.col("row")[name].alias(name)
+        name.lower() if name.lower() in results else F.col(carried(name)).alias(name)
         for name in names
     ]
     replaced = {name.lower() for name in names}

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routepulse.llm.rows import document_key, unwrap, wrap
+from routepulse.llm.rows import carried, document_key, unwrap, wrap
 from routepulse.llm.texts import annotate
 from routepulse.llm.vantage import BITS, VantageTree, forest_levels, linked_roots
 from routepulse.operators.components import connected_components
@@ -165,5 +165,6 @@ def drop_near_duplicates(docs: DataFrame, search: SimHash = SimHash()) -> DataFr
     rooted = _rooted(_keyed_fingerprints(docs, search), search)
     kept = summarize(rooted, ["root"], key="min(least).key").select("key")
     rows = kept.join(wrap(docs, key=document_key()), "key")
-    place = "row_number() OVER (PARTITION BY key ORDER BY xxhash64(string(row)))"
+    content = f"xxhash64(string(struct({', '.join(map(carried, docs.columns))})))"
+    place = f"row_number() OVER (PARTITION BY key ORDER BY {content})"
     return unwrap(rows.withColumn("place", F.expr(place)).where("place = 1"))

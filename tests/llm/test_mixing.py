@@ -1,3 +1,4 @@
+import re
 from itertools import cycle, product
 
 import numpy as np
@@ -74,6 +75,12 @@ def test_stored_sources_meet_their_targets(spark, data):
     assert tuples(planned, "doc_id", "size") == [(i, len(words(text))) for i, text in texts]
 
 
+def test_planning_a_mix_shuffles_no_text(spark, data, capsys):
+    source_mix(spark, data).explain("formatted")
+    shuffled = re.findall(r"Exchange\nInput.*", capsys.readouterr().out)
+    assert shuffled and not any("text" in columns for columns in shuffled)
+
+
 @pytest.fixture(scope="module")
 def odd_docs(spark):
     odd = [(n, "the same three", "hot") for n in range(600)] + [(7, "the same three", "hot")] * 3
