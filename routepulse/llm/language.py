@@ -34,9 +34,11 @@ class LanguageModel:
         for grams, starts, owners in gram_blocks(texts, self.order):
             encoded = pa.array(grams).dictionary_encode()
             distinct, ids = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(int)
+            # In ascending order, neighbouring lookups take the same way through a tree.
+            ascending, costs = np.argsort(distinct), np.empty(len(distinct))
             for column, tree in enumerate(self.trees.values()):
-                costs = tree.bits(distinct, self.order).take(ids)
-                np.add.at(bits[:, column], owners, np.add.reduceat(costs, starts))
+                costs[ascending] = tree.bits(distinct[ascending], self.order)
+                np.add.at(bits[:, column], owners, np.add.reduceat(costs.take(ids), starts))
         return bits
 
     def identify(self, texts: Sequence[bytes]) -> dict[str, list]:
@@ -79,8 +81,8 @@ def context_counts(docs: DataFrame, order: int = ORDER) -> DataFrame:
 def fit_languages(docs: DataFrame, order: int = ORDER, max_nodes: int = MAX_NODES) -> LanguageModel:
     """Count contexts of up to `order` bytes over every `text` with a non-null `lang`.
 
-    The model has at most `max_nodes` nodes, shared equally by the languages, and only those reach
-    the driver. A tree that is too large loses its rarest nodes, which shortens contexts where data
+    The model has at most `max_nodes` nodes, shared equally by the languages, and only those are
+    collected. A tree that is too large loses its rarest nodes, which shortens contexts where data
     is thin. Repeated rows count each time. A language whose texts are all empty is not learned.
     """
     if not 0 <= order <= MAX_ORDER:
@@ -108,9 +110,9 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred`, the language that codes the whole `text` in the fewest bits.
 
     `score` is its posterior probability with equal priors, and `bits_per_byte` its code length; a
-    high one hints at a language that was never learned. A tie goes to the first name. A text that is
-    null or has no letter is `und` with score 0, as is every text under a model without languages.
-    Nothing but the text enters a prediction, so repeated rows agree.
+    high one hints at a language that was never learned. A tie goes to the first name. A text that
+    is null or has no letter is `und` with score 0, as is every text under a model without
+    languages. Nothing but the text enters a prediction, so repeated rows agree.
     """
     columns = "lang_pred string, score double, bits_per_byte double"
     return annotate(docs, lambda: model.identify, columns, 8 * SLICE_BYTES)

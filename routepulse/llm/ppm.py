@@ -30,7 +30,7 @@ def gram_blocks(
         _START * (order - start) + texts[owner][max(start - order, 0) : start + limit]
         for owner, start in spans
     )
-    for block in slices(pieces, 2 * limit):
+    for block in slices(pieces, limit):
         data = np.frombuffer(b"".join(block), np.uint8)
         grams = data[: len(data) - order].astype(np.int64)
         for ahead in range(1, order + 1):
@@ -39,7 +39,8 @@ def gram_blocks(
         sizes = np.array([len(piece) for piece in block])
         straddling = offsets_of(sizes)[1:-1, None] - np.arange(1, order + 1)
         starts = offsets_of(sizes - order)[:-1]
-        yield np.delete(grams, straddling.ravel()), starts, owners[done : done + len(block)]
+        grams = np.delete(grams, straddling.ravel())
+        yield grams, starts, owners[done : done + len(block)]
         done += len(block)
 
 
