@@ -1,7 +1,7 @@
 """Secrets in texts: known shapes by pattern, and random strings by how badly they tokenize.
 
-A vocabulary that was learned from real text covers words, names and paths with few tokens. It has no
-long tokens for a random key, which therefore falls apart into pieces of one or two characters.
+A vocabulary that was learned from real text covers words, names and paths with few tokens. It has
+no long tokens for a random key, which therefore falls apart into pieces of one or two characters.
 """
 
 import base64
@@ -36,7 +36,8 @@ _PUBLIC_ID = re.compile(
     r"""(?<![A-Za-z0-9])(?:
         sha(?:1|256|384|512)-[A-Za-z0-9+/]{27,}=*
       | (?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})
-      | (?i:(?:0x)?(?:[0-9a-f]{128}|[0-9a-f]{96}|[0-9a-f]{64}|[0-9a-f]{56}|[0-9a-f]{40}|[0-9a-f]{32}))
+      | (?i:(?:0x)?(?:[0-9a-f]{32} | [0-9a-f]{40} | [0-9a-f]{56}
+                    | [0-9a-f]{64} | [0-9a-f]{96} | [0-9a-f]{128}))
       | [0-7][0-9A-HJKMNP-TV-Z]{25}
       | Qm[1-9A-HJ-NP-Za-km-z]{44}
     )(?![A-Za-z0-9])""",
@@ -113,7 +114,7 @@ class Scanner:
 
 
 def scan_secrets(docs: DataFrame, rules: SecretRules = SecretRules()) -> DataFrame:
-    """Add `secrets`: each whole `text`'s spans as (kind, start, end), in code points, end exclusive.
+    """Add the `secrets` of each whole `text`: (kind, start, end) in code points, end exclusive.
 
     - `assign`: a password, secret, token or API key with a value of 12 or more characters, from its
       name to the end of the value.

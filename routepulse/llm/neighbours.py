@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by inner product, at a recall that is measured, not guessed.
 
 A k-means tree is fitted on a sample, and every vector is filed under its leaf. Some queries are
-first answered exactly; the number of leaves to visit then widens until they reach the wanted recall.
-Clustered vectors need few leaves. Vectors without structure need most of them, as with any index.
+first answered exactly; the number of leaves to visit then widens until they reach the wanted
+recall. Clustered vectors need few leaves. Vectors without structure need most of them, as with any
+index.
 
 Neighbouring leaves form shards. A shard with many vectors is cut into pieces, and one with many
 visitors is searched in batches, so each task meets a bounded block of both.
@@ -31,8 +32,9 @@ _QUERIES_AT_ONCE = 256
 class TreeSearch:
     """How the index is built and searched.
 
-    At most `sample_size` vectors and `calibration_queries` queries reach the driver. A leaf holds up
-    to `leaf_size` vectors of the sample. A task meets about `block_rows` vectors and as many queries.
+    At most `sample_size` vectors and `calibration_queries` queries are collected. A leaf holds
+    up to `leaf_size` vectors of the sample. A task meets about `block_rows` vectors and as many
+    queries.
     """
 
     recall: float = 0.95
@@ -102,7 +104,10 @@ def _best_in_block(queries: pa.Table, stored: pa.Table, width: int, k: int) -> I
 
 
 class VectorIndex:
-    """A tree, and all `vectors` under their leaves: sound ones of up to `width` numbers, one per id."""
+    """A tree, and all `vectors` stored under their leaves.
+
+    Each id must have one vector of at most `width` finite numbers.
+    """
 
     def __init__(self, vectors: DataFrame, width: int, search: TreeSearch):
         sample = _matrix(_sample(vectors, search.sample_size, search.seed).toArrow(), width)
@@ -212,10 +217,10 @@ def nearest_neighbours(
     """The `k` largest inner products found for each query: `query_id`, `rank`, `vec_id`, `score`.
 
     Both tables have `vec_id` and `embedding`. A query never finds its own id, and gets all other
-    vectors if there are fewer than `k`. Scores are exact, in double precision. Ties go to the smaller
-    `vec_id`. Rows whose id is null, or whose vector is null, empty, zero or holds a null or non-finite
-    number, take no part. A repeated id counts once, with its least vector. Shorter vectors count as
-    padded with zeros.
+    vectors if there are fewer than `k`. Scores are exact, in double precision. Ties go to the
+    smaller `vec_id`. Rows whose id is null, or whose vector is null, empty, zero or holds a null or
+    non-finite number, take no part. A repeated id counts once, with its least vector. Shorter
+    vectors count as padded with zeros.
     """
     queries, vectors = _usable(queries), _usable(vectors)
     widths = [table.selectExpr("max(size(embedding))").first()[0] for table in (queries, vectors)]

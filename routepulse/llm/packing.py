@@ -89,9 +89,9 @@ def pack_documents(
     `capacities` lists the permitted lengths, or maps them to their costs. `size` gives a document's
     tokens; by default they are the words of `text`.
 
-    Repeated rows, as a mix has them, are all packed and told apart by `copy`, counted from 0; so are
-    rows that share a size and a null id. A document without tokens has one row of length 0 and no
-    sequence. The result does not depend on row order or partitioning.
+    Repeated rows, as a mix has them, are all packed and told apart by `copy`, counted from 0; so
+    are rows that share a size and a null id. A document without tokens has one row of length 0 and
+    no sequence. The result does not depend on row order or partitioning.
     """
     if not isinstance(capacities, Mapping):
         capacities = {capacity: sequence_cost(capacity) for capacity in capacities}
@@ -103,11 +103,13 @@ def pack_documents(
     tokens = F.greatest(word_count() if size is None else size, F.lit(0)).cast("long")
     sized = docs.select("doc_id", tokens.alias("size"))
     sized = summarize(sized, ["doc_id", "size"], copies="count(*)")
-    sized = scratch_table(derive(sized, pieces=f"greatest((size + {longest - 1}) div {longest}, 1)"))
+    sized = scratch_table(derive(sized, pieces=f"greatest(size - 1, 0) div {longest} + 1"))
     count = sized.selectExpr("sum(copies * pieces)").first()[0] or 1
-    pieces = expand_range(expand_range(sized, "0", "copies - 1", "copy"), "0", "pieces - 1", "piece")
+    copies = expand_range(sized, "0", "copies - 1", "copy")
     pieces = derive(
-        pieces, start=f"piece * {longest}", length=f"least(size - piece * {longest}, {longest})"
+        expand_range(copies, "0", "pieces - 1", "piece"),
+        start=f"piece * {longest}",
+        length=f"least(size - piece * {longest}, {longest})",
     ).select(*_PIECE)
 
     def pack(key: tuple, shard: pa.Table) -> pa.Table:

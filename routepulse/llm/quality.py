@@ -28,8 +28,9 @@ class QualityRules:
 
     The base rules ask for `min_words`, of which at most `max_repeat_word_percent` lie in windows of
     `window_words` that occur twice. The repetition rules look at substrings of `min_repeat` or more
-    that occur twice: they may cover `max_repeated_fraction` of the text, and none may be longer than
-    `max_longest_repeat`. That leaves room for a refrain or a quotation, but not for a pasted page.
+    that occur twice: they may cover `max_repeated_fraction` of the text, and none may be longer
+    than `max_longest_repeat`. That leaves room for a refrain or a quotation, but not for a pasted
+    page.
     """
 
     min_words: int = 10
@@ -100,8 +101,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     `repeated_spans` (end exclusive), `repeated_chars` and `repeated_fraction`. First occurrences
     count, and so do occurrences that overlap.
 
-    A null or empty text measures 0 throughout and fails. A value equal to its limit passes. Each row
-    is judged alone, so repeated rows agree. A task's memory follows its longest text.
+    A null or empty text measures 0 throughout and fails. A value equal to its limit passes. Each
+    row is judged alone, so repeated rows agree. A task's memory follows its longest text.
     """
     measured = annotate(docs, lambda: partial(measure_texts, rules=rules), _MEASURES, _SLICE_BYTES)
     base_failed = (F.col("n_words") < rules.min_words) | (

@@ -109,7 +109,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as `kind:start:end`, with counts and a digest of the pattern kinds."""
+    """Each document's secrets as `kind:start:end`, with counts and a digest of the patterns."""
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))

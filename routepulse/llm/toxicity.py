@@ -1,4 +1,4 @@
-"""Toxicity scores from a bidirectional GRU that is trained on a bounded sample of labelled texts."""
+"""Toxicity scores from a bidirectional GRU, trained on a bounded sample of labelled texts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,9 +48,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Train on the whole texts of `docs` whose `doc_id` has a `toxic` of 0 or 1 in `labels`.
 
-    Per class, at most `max_examples` texts of `max_bytes` in all reach the driver. They are drawn by
-    a hash of the text, so row order does not matter and copies count once. A text with both labels
-    is toxic. Null ids, null labels and null or empty texts teach nothing.
+    Per class, at most `max_examples` texts of `max_bytes` in all are collected. They are drawn
+    by a hash of the text, so row order does not matter and copies count once. A text with both
+    labels is toxic. Null ids, null labels and null or empty texts teach nothing.
     """
     return train(*_examples(docs, labels, max_examples, max_bytes, training.seed), training)
 

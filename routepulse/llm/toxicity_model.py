@@ -147,7 +147,7 @@ class ToxicityModel:
 
 
 def _bucket_counts(texts: Sequence[bytes]) -> np.ndarray:
-    """For the word table and the n-gram table: each bucket's uses, counting a word once per text."""
+    """The uses of each word bucket and each n-gram bucket, counting a word once per text."""
     counts = np.zeros((2, 1 << _BUCKET_BITS))
     for part in slices(texts):
         encoded = Encoded(part)

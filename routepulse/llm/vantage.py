@@ -1,9 +1,9 @@
 """Vantage-point trees over 64-bit fingerprints.
 
 A node sorts its points into rings by their Hamming distance to a vantage point. By the triangle
-inequality, a query at distance `d` from that point is at least `|d - r|` from everything in ring `r`.
-Over all 64 bits this prunes almost nothing, because nearly all distances lie close to 32. So each
-level measures distance on a slice of the bits of its own, and the bounds of a path add up.
+inequality, a query at distance `d` from that point is at least `|d - r|` from everything in ring
+`r`. Over all 64 bits this prunes almost nothing, because nearly all distances lie close to 32. So
+each level measures distance on a slice of the bits of its own, and the bounds of a path add up.
 
 Several trees share the search. Each reads the bits from another starting point, and allows a path
 only its share of the distance so far. By the cycle lemma, the differing bits of any close pair stay

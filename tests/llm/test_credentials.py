@@ -16,8 +16,8 @@ from routepulse.llm.queries import secret_findings
 from tests.helpers import tuples
 from tests.llm.corpus import documents, prose, with_clashes
 
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-FRAGMENTS = ["Token", "api_KEY", "ſecret", "=", ": ", '"', " ", "AKIA", "0123456", "abcdef12", "😀", "QZ"]
+ASSIGN = r"(?ai)(password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([A-Za-z0-9+/_.=-]+)"
+FRAGMENTS = 'Token|api_KEY|ſecret|=|: |"| |AKIA|0123456|abcdef12|😀|QZ'.split("|")
 
 
 @pytest.fixture(scope="module")
@@ -27,8 +27,9 @@ def scanner():
 
 def plain_spans(text: str) -> list[tuple]:
     found = [(m.start(), 0, m.end()) for m in re.finditer(ASSIGN, text) if len(m[2]) >= 12]
-    found += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
-    found += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
+    for kind, pattern, least in ((1, "AKIA[A-Z0-9]+", 18), (2, "[0-9a-f]+", 16)):
+        matches = re.finditer(pattern, text)
+        found += [(m.start(), kind, m.end()) for m in matches if len(m[0]) >= least]
     return [(PATTERN_KINDS[kind], start, end) for start, kind, end in sorted(found)]
 
 
@@ -94,7 +95,8 @@ def test_odd_rows_are_scanned_whole(spark):
 
 def test_stored_documents_have_the_digest_of_their_pattern_spans(spark, data):
     texts = tuples(spark.read.parquet(f"{data}/documents.parquet"), "doc_id", "text")
-    for (doc_id, text), (*found, spans) in zip(texts, tuples(secret_findings(spark, data)), strict=True):
+    findings = tuples(secret_findings(spark, data))
+    for (doc_id, text), (*found, spans) in zip(texts, findings, strict=True):
         base = [":".join(map(str, span)) for span in plain_spans(text)]
         counts = [sum(span.startswith(kind) for span in base) for kind in PATTERN_KINDS]
         assert found == [doc_id, *counts, hashlib.sha256(",".join(base).encode()).hexdigest()]

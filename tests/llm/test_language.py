@@ -92,7 +92,7 @@ def test_held_out_stored_documents_are_identified(spark, data):
 
 
 def test_a_small_model_identifies_odd_rows(spark):
-    known = [(n, prose(n, 300, parts), None, lang) for lang, parts in SYLLABLES.items() for n in (1, 2)]
+    known = [(n, prose(n, 300, SYLLABLES[lang]), None, lang) for lang in SYLLABLES for n in (1, 2)]
     twins = [(*row[:3], "twin") for row in known if row[3] == "south"]
     model = fit_languages(with_clashes(documents(spark, known + twins), "uses"), max_nodes=1200)
     assert 200 < sum(len(tree.nodes) for tree in model.trees.values()) <= 1200
@@ -109,5 +109,6 @@ def test_a_small_model_identifies_odd_rows(spark):
 
 def test_without_training_texts_every_language_is_undetermined(spark):
     model = fit_languages(documents(spark, []))
-    assert tuples(identify_language(documents(spark, [(1, "abc")]), model), "lang_pred") == [("und",)]
+    found = identify_language(documents(spark, [(1, "abc")]), model)
+    assert tuples(found, "lang_pred") == [("und",)]
     assert identify_language(documents(spark, []), model).count() == 0

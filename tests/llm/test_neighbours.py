@@ -51,7 +51,8 @@ def test_clustered_vectors_of_unequal_length_need_few_leaves(spark):
     index = VectorIndex(table, 12, search)
     visits = index.calibrated_visits(queries, 10)
     assert visits < index.tree.leaves / 4 and index.sizes.sum() == 3000
-    assert_recall(tuples(index.nearest(queries, visits, 10).drop("leaf")), vectors, range(0, 3000, 20), 10)
+    found = tuples(index.nearest(queries, visits, 10).drop("leaf"))
+    assert_recall(found, vectors, range(0, 3000, 20), 10)
 
 
 def test_a_heap_of_copies_is_split_and_ties_go_to_the_smaller_id(spark):

@@ -24,7 +24,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     ids = {name: Counter(row["doc_id"] for row in found) for name, found in seen.items()}
 
     assert ids["quality_rules"] == ids["line_dedup"] == Counter([*range(120), 8, 300])
-    assert all(FOOTER not in d["text"] and d["n_chars"] == len(d["text"]) for d in seen["line_dedup"])
+    for doc in seen["line_dedup"]:
+        assert FOOTER not in doc["text"] and doc["n_chars"] == len(doc["text"])
     assert ids["near_dedup"] == Counter(range(120))
     taken = Counter(d["source"] for d in seen["source_mixing"] for _ in words(d["text"]))
     shares = [16 * taken[source] / sum(range(40, 160)) for source in "abcdef"]

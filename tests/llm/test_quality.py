@@ -94,5 +94,6 @@ def test_stored_documents_match_brute_force_and_good_ones_stay(spark, data):
     verdicts = quality_verdicts(spark, data)
     texts = tuples(spark.read.parquet(f"{data}/documents.parquet"), "doc_id", "text")
     assert tuples(verdicts, "doc_id", *BASE) == [(i, *plain_base(text)) for i, text in texts]
-    good = verdicts.join(spark.read.parquet(f"{data}/labels.parquet"), "doc_id").where("quality = 1")
+    labels = spark.read.parquet(f"{data}/labels.parquet")
+    good = verdicts.join(labels, "doc_id").where("quality = 1")
     assert tuples(good.where("NOT base_failed"), "avg(int(kept))")[0][0] > 0.99

@@ -65,7 +65,8 @@ def test_a_very_long_text_is_fingerprinted_to_its_end():
 
 
 @pytest.mark.parametrize(
-    "distance, trees, slice_bits", [(4, 4, 4), (4, 1, 64), (4, 5, 2), (3, 2, 8), (0, 1, 4), (6, 4, 3)]
+    "distance, trees, slice_bits",
+    [(4, 4, 4), (4, 1, 64), (4, 5, 2), (3, 2, 8), (0, 1, 4), (6, 4, 3)],
 )
 def test_a_forest_loses_no_link(distance, trees, slice_bits):
     points = planted(trees, 600)

@@ -81,7 +81,8 @@ def test_only_a_bounded_sample_of_labelled_texts_reaches_training(spark, monkeyp
     monkeypatch.setattr(toxicity, "train", lambda clean, toxic, _: (clean, toxic))
     listed = [(n, f"text {n:03}") for n in range(100)] + [(1, "text 001"), (100, "x" * 99)]
     docs = with_clashes(documents(spark, [*listed, (101, None), (None, "no id")]), "toxic")
-    marks = [(n, int(n < 3)) for n in range(90)] + [(1, 0), (100, 1), (101, 1), (95, None), (None, 1)]
+    marks = [(n, int(n < 3)) for n in range(90)]
+    marks += [(1, 0), (100, 1), (101, 1), (95, None), (None, 1)]
     labels = spark.createDataFrame(marks, "doc_id long, toxic int")
     clean, toxic = fit_toxicity(docs, labels, max_examples=20, max_bytes=80)
     assert sorted(toxic) == [b"text 000", b"text 001", b"text 002"]
