@@ -15,6 +15,7 @@ from routepulse.relational import derive, summarize
 from routepulse.schemas import FEED_TABLES
 from routepulse.sources.csv_blocks import (
     CsvError,
+    bind_blocks,
     block_batches,
     check_blocks,
     cut_blocks,
@@ -157,7 +158,7 @@ class Deliveries:
         """The stored blocks of the chosen accepted deliveries."""
         inflated = _inflated(self._archives.join(chosen, "delivery_id", "semi"))
         # From here on no task holds a whole archive, however large that is.
-        bound = check_blocks(spread(inflated, "delivery_id", "body")).drop("fault", "damage")
+        bound = bind_blocks(spread(inflated, "delivery_id", "body")).drop("damage")
         # Sorted, so that reading one table skips the pages of the others.
         return scratch_table(bound.sortWithinPartitions("table_name"))
 

@@ -126,12 +126,20 @@ def _declared_columns() -> str:
     return f"split(map({', '.join(lists)})[table_name], ' ')"
 
 
-def check_blocks(blocks: DataFrame) -> DataFrame:
-    """Bind blocks with `table_name`, `header` and `body` to their table, and look for a `fault`.
+def bind_blocks(blocks: DataFrame) -> DataFrame:
+    """Bind blocks with `table_name`, `header` and `body` to their table.
 
     Adds the header's `names` and the `places` of the declared columns among them, by exact name
-    and first match. The fault is `bad_csv`, else `bad_value`, else null. It is found by one pattern
-    that the header implies for all records, so no field is cut out for it.
+    and first match.
+    """
+    places = f"transform({_declared_columns()}, name -> INT(array_position(names, name)) - 1)"
+    return derive(derive(blocks, names=_fields("header")).drop("header"), places=places)
+
+
+def check_blocks(blocks: DataFrame) -> DataFrame:
+    """`bind_blocks`, and each block's `fault`: `bad_csv`, else `bad_value`, else null.
+
+    It is found by one pattern that the header implies for all records, so no field is cut out.
     """
     forms = ", ".join(
         f"""'{table}.{column}', r'(?:"(?:{form})?"|(?:{form})?)'"""
@@ -146,11 +154,9 @@ def check_blocks(blocks: DataFrame) -> DataFrame:
 
     any_text = f"r'{_FIELD}'"
     bound = "IF(array_contains(places, i), concat(table_name, '.', name), NULL)"
-    places = f"transform({_declared_columns()}, name -> INT(array_position(names, name)) - 1)"
     fault = f"""CASE WHEN {all_match(f"coalesce(map({forms})[{bound}], {any_text})")} THEN NULL
         WHEN {all_match(any_text)} THEN 'bad_value' ELSE 'bad_csv' END"""
-    named = derive(blocks, names=_fields("header")).drop("header")
-    return derive(derive(named, places=places), fault=fault)
+    return derive(bind_blocks(blocks), fault=fault)
 
 
 def typed_rows(checked: DataFrame, table: str, keep: Sequence[str]) -> DataFrame:
