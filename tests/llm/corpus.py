@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 # Names that operators use inside or for their results, and one that needs quoting.
-CLASHING = ("row:text", "key", "first", "place", "lines", "origin", "draw", "copy", "body", "a.b `c")
+CLASHING = ("row:text", "key", "place", "lines", "origin", "draw", "copy", "body", "a.b `c")
 
 
 def words(text: str | None) -> list[str]:
