@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routepulse.llm.texts import word_count
+from routepulse.llm.texts import WHITESPACE, WORD, word_count
 from routepulse.relational import derive, expand_range, summarize
 from routepulse.workspace import scratch_table, shipped, spread
 
@@ -130,3 +130,23 @@ def pack_documents(
     schema = sized.selectExpr("doc_id", *(f"size AS `{column}`" for column in columns)).schema
     packed = shards.groupBy("shard").applyInArrow(shipped(pack), schema)
     return packed.unionByName(pieces.where("length = 0"), allowMissingColumns=True)
+
+
+def sequence_texts(layout: DataFrame, docs: DataFrame) -> DataFrame:
+    """Fill a layout that was packed by words: `sequence_id`, `capacity` and its pieces' `texts`.
+
+    A word keeps the whitespace after it. An id, also null, should name one text; of several, the
+    least is used.
+    """
+    placed = derive(layout.where("length > 0"), key="struct(doc_id)")
+    place = "struct(sequence_id, capacity, `offset`, start, length)"
+    places = summarize(placed, ["key", "copy"], places=f"collect_list({place})")
+    texts = summarize(docs.selectExpr("struct(doc_id) AS key", "text"), ["key"], text="min(text)")
+    words = F.regexp_extract_all("text", F.lit(f"{WORD}[{WHITESPACE}]*"), 0)
+    pieces = places.join(texts, "key").select("places", words.alias("words"))
+    piece = "struct(`offset`, array_join(slice(words, int(start + 1), int(length)), '') AS text)"
+    return summarize(
+        pieces.selectExpr("words", "inline(places)"),
+        ["sequence_id", "capacity"],
+        texts=f"sort_array(collect_list({piece})).text",
+    )
