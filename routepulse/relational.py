@@ -138,7 +138,7 @@ def running_total(
     )
     summed = derive(df, _within=running_sum(value, part, fine))
     placed = join_null_safe(summed, offsets, group, coarse)
-    return placed.selectExpr(*df.columns, f"_offset + _within AS {name}")
+    return derive(placed, **{name: "_offset + _within"}).drop("_offset", "_within")
 
 
 def number_rows(
