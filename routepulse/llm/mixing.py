@@ -3,6 +3,9 @@
 A source is taken whole as often as its target allows. The rest of the target is a subset-sum
 problem over the source's document lengths. It is solved on counts per exact length, so no task sees
 a source's documents: a source of `n` tokens has fewer than `sqrt(2n)` distinct lengths.
+
+Each document has a seeded draw. The solution becomes one last accepted draw per source and length,
+so a document is decided where it lies, by a comparison, and texts are never sorted.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,12 +17,15 @@ from pyspark.sql import functions as F
 
 from routepulse.llm.rows import unwrap, wrap
 from routepulse.llm.texts import word_count
-from routepulse.relational import derive, in_ranges, number_rows, over, running_sum, summarize
-from routepulse.workspace import scratch_table, shipped, shuffle_width
+from routepulse.relational import derive, in_ranges, number_rows, running_sum, summarize
+from routepulse.workspace import materialize, scratch_table, shipped, shuffle_width
 
 KNAPSACK_TOKENS = 1 << 16
 
 _MAX_KNAPSACK_TOKENS = 1 << 22
+_PARTS_PER_TASK = 4
+_LENGTH = ["origin", "size"]
+_CELL = [*_LENGTH, "stripe"]
 
 
 def nearest_subset(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
@@ -106,6 +112,61 @@ def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFram
         full, known = offered > ceiling, count
 
 
+def _fitted(histogram: DataFrame, seed: int) -> DataFrame:
+    """Add each source's whole `epochs`, and how many documents of a length get an `extra` copy."""
+
+    def fit(source: pa.Table) -> pa.Table:
+        source = source.sort_by("size")
+        tokens, target = source["source_size"][0].as_py(), round(source["target"][0].as_py())
+        epochs, rest = divmod(target, max(tokens, 1))
+        extra = fit_budget(source["size"].to_numpy(), source["available"].to_numpy(), rest, seed)
+        source = source.append_column("epochs", pa.repeat(epochs, len(source)))
+        return source.append_column("extra", pa.array(extra))
+
+    schema = histogram.selectExpr("*", "available AS epochs", "available AS extra").schema
+    return histogram.groupBy("origin").applyInArrow(shipped(fit), schema)
+
+
+def _last_draws(fitted: DataFrame, cells: DataFrame, draws: DataFrame) -> DataFrame:
+    """Each length's `last_draw` with an extra copy, and a `tied_quota` if not all its rows get one.
+
+    Only the one stripe of draws in which the length's quota runs out is sorted.
+    """
+
+    def exhausting(counts: DataFrame, quotas: DataFrame, keys: list[str], order: str) -> DataFrame:
+        left = f"quota - {running_sum('documents', keys, [order])} + documents"
+        walked = derive(counts.join(quotas.select(*keys, "quota"), keys), quota=left)
+        return walked.where("quota BETWEEN 1 AND documents")
+
+    stripes = exhausting(cells, derive(fitted, quota="extra"), _LENGTH, "stripe")
+    return exhausting(draws, stripes, _CELL, "draw").selectExpr(
+        *_LENGTH, "draw AS last_draw", "nullif(quota, documents) AS tied_quota"
+    )
+
+
+def _with_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Each row beside its length's plan. A common length is dealt into several `part`s."""
+    documents = plan.agg(F.sum("available")).first()[0] or 1
+    shares = _PARTS_PER_TASK * shuffle_width(rows.sparkSession)
+    plan = derive(plan, parts=f"ceil(available / {documents} * {shares})")
+    # Each of these holds more than one share of all documents, so there are fewer than `shares`.
+    crowded = F.broadcast(plan.where("parts > 1").select(*_LENGTH, "parts"))
+    part = "coalesce(pmod(draw % parts + spark_partition_id(), parts), 0)"
+    dealt = derive(rows.join(crowded, _LENGTH, "left"), part=part).drop("parts")
+    return dealt.join(derive(plan, part="explode(sequence(0, parts - 1))"), [*_LENGTH, "part"])
+
+
+def _chosen(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Mark the rows that are `chosen` for an extra copy."""
+    placed, tied = _with_plan(rows, plan), F.expr("tied_quota IS NOT NULL AND draw = last_draw")
+    decided = derive(placed.where(~tied), chosen="coalesce(draw <= last_draw, false)")
+    if plan.where("tied_quota IS NOT NULL").isEmpty():
+        return decided
+    # Repeated rows share a draw. Where a quota ends among them, they are counted off.
+    ranked = number_rows(materialize(placed.where(tied)), _LENGTH, ["part"], ["draw"], "rank")
+    return decided.union(derive(ranked, chosen="rank <= tied_quota").drop("rank"))
+
+
 def plan_mix(
     docs: DataFrame,
     weights: DataFrame | Mapping[str | None, float],
@@ -140,30 +201,19 @@ def plan_mix(
     )
     # Documents of one length are ranked by their draw, in as many ranges as there are tasks.
     rows = derive(rows, stripe=f"floor(draw / pow(2, 64) * {shuffle_width(spark)})")
-    length, cell = ["origin", "size"], ["origin", "size", "stripe"]
-    cells = scratch_table(summarize(rows, cell, documents="count(*)"))
+    draws = scratch_table(summarize(rows, [*_CELL, "draw"], documents="count(*)"))
+    cells = scratch_table(summarize(draws, _CELL, documents="sum(documents)"))
 
     sources = summarize(cells, ["origin"], source_size="sum(size * documents)")
     sources = derive(sources.join(weights, "origin", "left"), weight="greatest(weight, 0D)")
     sources = _with_targets(sources, share, max_epochs).drop("weight")
-    histogram = summarize(cells, length, available="sum(documents)").join(sources, "origin")
-
-    def fit(source: pa.Table) -> pa.Table:
-        source = source.sort_by("size")
-        tokens, target = source["source_size"][0].as_py(), round(source["target"][0].as_py())
-        epochs, rest = divmod(target, max(tokens, 1))
-        extra = fit_budget(source["size"].to_numpy(), source["available"].to_numpy(), rest, seed)
-        source = source.append_column("epochs", pa.repeat(epochs, len(source)))
-        return source.append_column("extra", pa.array(extra))
-
-    schema = histogram.selectExpr("*", "available AS epochs", "available AS extra").schema
-    fitted = histogram.groupBy("origin").applyInArrow(shipped(fit), schema)
-    quota = f"extra - {running_sum('documents', length, ['stripe'])} + documents"
-    quotas = derive(cells.join(fitted, length), quota=quota)
+    histogram = summarize(cells, _LENGTH, available="sum(documents)").join(sources, "origin")
+    fitted = scratch_table(_fitted(histogram, seed))
+    # Stored, the plan has a known size. If it is small it is broadcast, and no document moves.
+    plan = scratch_table(fitted.join(_last_draws(fitted, cells, draws), _LENGTH, "left"))
 
-    chosen = f"row_number() {over(cell, ['draw'])} <= quota"
-    copies = f"int(if(size = 0, 0, epochs + int({chosen})))"
-    planned = derive(derive(rows.join(quotas, cell), copies=copies), taken="copies * size")
+    planned = derive(_chosen(rows, plan), copies="int(if(size = 0, 0, epochs + int(chosen)))")
+    planned = derive(planned, taken="copies * size")
     return unwrap(planned, "size", "source_size", "target", "copies", "taken")
 
 

@@ -12,6 +12,14 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that operators use inside or for their results, and one that needs quoting.
 CLASHING = ("row:text", "key", "place", "lines", "origin", "draw", "copy", "body", "a.b `c")
 
+# Settings under which small tables are joined the way large ones are.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def words(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
@@ -29,5 +37,16 @@ def documents(spark, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(records, DOCUMENTS).coalesce(3)
 
 
+def heap(spark, text: str, copies: int) -> DataFrame:
+    """One row of `documents`, many times over, in eight partitions."""
+    return spark.range(0, copies, 1, 8).select(
+        F.when(F.col("id") >= 0, F.lit(0).cast("long")).alias("doc_id"),
+        F.when(F.col("id") >= 0, text).alias("text"),
+        F.lit(None).cast("string").alias("lang"),
+        F.when(F.col("id") >= 0, "heap").alias("source"),
+        F.lit(len(text)).cast("long").alias("n_chars"),
+    )
+
+
 def with_clashes(table: DataFrame, *more: str) -> DataFrame:
     return table.select("*", *(F.lit("theirs").alias(name) for name in (*CLASHING, *more)))

@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 from itertools import cycle, product
 
 import numpy as np
@@ -12,7 +13,7 @@ from routepulse.llm.queries import source_mix
 from tests import helpers
 from tests.brute_force import group
 from tests.helpers import rows, tuples
-from tests.llm.corpus import documents, prose, with_clashes, words
+from tests.llm.corpus import AS_IF_LARGE, documents, heap, prose, with_clashes, words
 
 
 @given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 6)), max_size=4), st.integers(0, 200))
@@ -76,11 +77,26 @@ def test_stored_sources_meet_their_targets(spark, data):
 
 
 def test_planning_a_mix_shuffles_no_text(spark, data, capsys):
-    source_mix(spark, data).explain("formatted")
+    with helpers.settings(spark, AS_IF_LARGE):
+        source_mix(spark, data).explain("formatted")
     shuffled = re.findall(r"Exchange\nInput.*", capsys.readouterr().out)
     assert shuffled and not any("text" in columns for columns in shuffled)
 
 
+def test_a_small_plan_is_applied_without_moving_any_document(spark, data, capsys):
+    docs = spark.read.parquet(f"{data}/documents.parquet")
+    mix_sources(docs, cyclic_weights(docs, [5, 2, 1])).explain("formatted")
+    assert not re.search("hashpartitioning|Sort", capsys.readouterr().out)
+
+
+def test_a_heap_of_one_row_is_split_over_tasks_and_still_meets_its_target(spark):
+    with helpers.settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        planned = plan_mix(heap(spark, "two words", 8000), {"heap": 1}, share=1.3)
+        found = rows(planned.selectExpr("copies", "spark_partition_id() AS task"))
+    assert Counter(row["copies"] for row in found) == {1: 5600, 2: 2400}
+    assert max(Counter(row["task"] for row in found).values()) <= 4000
+
+
 @pytest.fixture(scope="module")
 def odd_docs(spark):
     odd = [(n, "the same three", "hot") for n in range(600)] + [(7, "the same three", "hot")] * 3
