@@ -59,7 +59,8 @@ def _cleaned(docs: DataFrame, site: Column | str, min_sites: int, sketch_bits: i
 
     boilerplate = widespread_lines(lines, min_sites, sketch_bits).select("line_hash")
     found = salted_lookup(lines, boilerplate, ["line_hash"], "key, place", "semi")
-    removals = summarize(found, ["key"], removed="collect_set(place)")
+    # Stored, few removals are broadcast. Many are shuffled anew, which lets Spark split a hot key.
+    removals = scratch_table(summarize(found, ["key"], removed="collect_set(place)"))
 
     marked = derive(rows.join(removals, "key", "left"), lines=rf"split({text}, '\n')")
     staying = "transform(array_except(sequence(0, size(lines) - 1), removed), i -> lines[i])"

@@ -3,8 +3,8 @@ import pyarrow.parquet as pq
 
 from routepulse.llm.boilerplate import remove_boilerplate, widespread_lines
 from routepulse.llm.queries import TEXTS_WITHOUT_BOILERPLATE_SQL, texts_without_boilerplate
-from tests.helpers import tuples
-from tests.llm.corpus import documents, with_clashes
+from tests.helpers import settings, tuples
+from tests.llm.corpus import AS_IF_LARGE, documents, heap, with_clashes
 
 
 def test_stored_documents_match_the_exact_definition(spark, data):
@@ -54,5 +54,14 @@ def test_only_lines_of_many_sites_go(spark):
     ]
 
 
+def test_a_heap_of_one_row_is_cleaned_by_several_tasks(spark, capsys):
+    docs = heap(spark, "mine\nCookies!", 40_000).union(documents(spark, [(1, "Cookies!", "a")]))
+    with settings(spark, AS_IF_LARGE):
+        texts = remove_boilerplate(docs, min_sites=2).groupBy("text").count()
+        assert dict(texts.collect()) == {"mine": 40_000, "": 1}
+        texts.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_no_documents_stay_none(spark):
     assert remove_boilerplate(documents(spark, [])).count() == 0
