@@ -21,7 +21,7 @@ from routepulse.llm.rows import carried, document_key, unwrap, wrap
 from routepulse.llm.texts import annotate
 from routepulse.llm.vantage import BITS, VantageTree, forest_levels, linked_roots
 from routepulse.operators.components import connected_components
-from routepulse.relational import salted_lookup, summarize
+from routepulse.relational import derive, salted_lookup, summarize
 from routepulse.workspace import scratch_table, shipped, shuffle_width, spread
 
 HASH_SEED = 42
@@ -164,7 +164,9 @@ def drop_near_duplicates(docs: DataFrame, search: SimHash = SimHash()) -> DataFr
     """
     rooted = _rooted(_keyed_fingerprints(docs, search), search)
     kept = summarize(rooted, ["root"], key="min(least).key").select("key")
-    rows = kept.join(wrap(docs, key=document_key()), "key")
     content = f"xxhash64(string(struct({', '.join(map(carried, docs.columns))})))"
     place = f"row_number() OVER (PARTITION BY key ORDER BY {content})"
-    return unwrap(rows.withColumn("place", F.expr(place)).where("place = 1"))
+    # Spark cuts each task's repeated rows to one before the shuffle. The join shares that shuffle
+    # only if both keys have the very same type.
+    rows = wrap(docs, key=document_key().cast(kept.schema["key"].dataType))
+    return unwrap(derive(rows, place=place).where("place = 1").join(kept, "key"))

@@ -16,8 +16,9 @@ from routepulse.llm.simhash import (
     spanning_links,
 )
 from routepulse.llm.vantage import VantageTree, forest_levels, linked_roots
+from tests import helpers
 from tests.helpers import rows, tuples
-from tests.llm.corpus import documents, prose, with_clashes, words
+from tests.llm.corpus import AS_IF_LARGE, documents, heap, prose, with_clashes, words
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -119,5 +120,15 @@ def test_odd_rows_form_defined_groups_of_which_one_row_stays(spark):
     assert all(row in rows(docs) for row in kept)
 
 
+def test_a_heap_of_one_row_shrinks_before_the_only_shuffle_of_texts(spark, capsys):
+    with helpers.settings(spark, AS_IF_LARGE):
+        kept = drop_near_duplicates(heap(spark, "one and the same", 8000))
+        kept.explain()
+        assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", capsys.readouterr().out)
+        kept.explain("formatted")
+        assert len(re.findall(r"Exchange\nInput.*text#", capsys.readouterr().out)) == 1
+        assert tuples(kept, "doc_id", "text") == [(0, "one and the same")]
+
+
 def test_no_documents_have_no_groups(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
