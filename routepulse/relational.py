@@ -131,14 +131,19 @@ def running_total(
     """Sum `value` along each group by `coarse`, then `fine`, without sorting it in one task.
 
     Rows are summed within their `coarse` value. Only the totals of those parts meet per group.
+    If `coarse` is the `_range` of an `in_ranges` order that starts with `group`, rows move once.
     """
     part = [*group, *coarse]
     offsets = summarize(df, part, _total=f"sum({value})").selectExpr(
         *part, f"{running_sum('_total', group, coarse)} - _total AS _offset"
     )
+    offsets = offsets.where("_offset <> 0")
+    if list(coarse) == ["_range"]:
+        # A range continues at most one group, so fewer offsets are left than there are ranges.
+        offsets = F.broadcast(offsets)
     summed = derive(df, _within=running_sum(value, part, fine))
-    placed = join_null_safe(summed, offsets, group, coarse)
-    return derive(placed, **{name: "_offset + _within"}).drop("_offset", "_within")
+    placed = join_null_safe(summed, offsets, [], part, "left")
+    return derive(placed, **{name: "coalesce(_offset, 0) + _within"}).drop("_offset", "_within")
 
 
 def number_rows(

@@ -151,6 +151,15 @@ def test_one_long_group_is_numbered_by_several_tasks(spark):
     assert set(tuples(numbered, "id + n")) == {(1000,)}
 
 
+def test_numbering_in_ranges_needs_no_shuffled_join(spark, capsys):
+    rows = spark.range(1000).selectExpr("nullif(id DIV 200, 0) AS g", "id", "0 AS `a.b c`")
+    with settings(spark, NO_BROADCASTS):
+        numbered = number_rows(in_ranges(rows, ["g", "id"]), ["g"], ["_range"], ["id"], "n")
+        assert not re.search("SortMergeJoin|ShuffledHashJoin", plan_of(numbered, capsys))
+        assert numbered.columns == [*rows.columns, "_range", "n"]
+        assert tuples(numbered, "id", "n") == [(n, n % 200 + 1) for n in range(1000)]
+
+
 def test_ranges_of_any_length_are_expanded(spark):
     expanded = expand_range(spark.sql("VALUES 0, 1, 9000 AS t(size)"), "1", "size", "n")
     assert tuples(expanded) == [(1, 1), *((9000, n) for n in range(1, 9001))]
