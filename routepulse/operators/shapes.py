@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from routepulse.functions.expressions import neighbour_pairs
 from routepulse.functions.planar import distance, line_length, on_globe, point
 from routepulse.kernels.thinning import thin_lines
-from routepulse.relational import derive, lookup, over, running_sum, stack, summarize
+from routepulse.relational import derive, in_ranges, lookup, over, running_sum, stack, summarize
 from routepulse.schemas import LINE
-from routepulse.workspace import shipped
+from routepulse.workspace import scratch_table, shipped
 
 SHAPE = ("feed_id", "shape_id")
 
@@ -21,8 +21,9 @@ SHAPE = ("feed_id", "shape_id")
 PIECE_SPAN = 65_536
 
 _VERTEX = ("seq", "lon", "lat")
-_PIECE = (*SHAPE, "piece")
-_PIECE_ORDER = over(SHAPE, ["piece"])
+_PLACE = ("span", "_range")
+_PIECE = (*SHAPE, *_PLACE)
+_PIECE_ORDER = over(SHAPE, _PLACE)
 
 
 def _points(shapes: DataFrame) -> DataFrame:
@@ -57,15 +58,30 @@ def shape_lines(shapes: DataFrame) -> DataFrame:
     )
 
 
+def placed_points(shapes: DataFrame, piece_span: int = PIECE_SPAN) -> DataFrame:
+    """The points with a `span` and a `_range`, which cut each shape, in order, into small pieces.
+
+    A span covers `piece_span` sequence numbers. One that repeated numbers have crowded with many
+    more points than that is shared out over the tasks in ranges.
+    """
+    points, span = derive(_points(shapes), span=f"seq DIV {int(piece_span)}"), ["span", *SHAPE]
+    crowded = summarize(points, span, npoints="count(*)").where(F.col("npoints") > 2 * piece_span)
+    if crowded.isEmpty():
+        return derive(points, _range="0")
+    crowded = scratch_table(crowded)
+    shared_out = in_ranges(lookup(points, crowded, span, "semi").distinct(), [*SHAPE, *_VERTEX])
+    return stack([derive(lookup(points, crowded, span, "anti"), _range="0"), shared_out])
+
+
 def _pieces(shapes: DataFrame, piece_span: int) -> tuple[DataFrame, DataFrame]:
-    """Shapes as arrays of `vertices`, one per range of sequence numbers, and the pieces' outlines.
+    """Shapes as arrays of `vertices`, one per piece of `placed_points`, and their outlines.
 
     A long shape is spread over many tasks; only its outlines, each with the vertex `before` it,
     meet in one.
     """
     # Joining the two implies this filter. With it in both, they share one scan and shuffle.
     pieces = summarize(
-        derive(_points(shapes), piece=f"seq DIV {int(piece_span)}").where("piece IS NOT NULL"),
+        placed_points(shapes, piece_span).where("span IS NOT NULL AND _range IS NOT NULL"),
         _PIECE,
         vertices="sort_array(collect_set(struct(seq, lon, lat)))",
     )
@@ -102,8 +118,8 @@ def shape_vertices(shapes: DataFrame, piece_span: int = PIECE_SPAN) -> DataFrame
     advance = f"coalesce(lag(length) {_PIECE_ORDER} + {distance('before', 'first')}, 0D)"
     starts = derive(
         derive(outlines, advance=advance),
-        first_no=f"{running_sum('npoints', SHAPE, ['piece'])} - npoints",
-        start=running_sum("advance", SHAPE, ["piece"]),
+        first_no=f"{running_sum('npoints', SHAPE, _PLACE)} - npoints",
+        start=running_sum("advance", SHAPE, _PLACE),
     ).selectExpr(
         *_PIECE,
         "first_no",

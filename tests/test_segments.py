@@ -2,7 +2,7 @@ import pytest
 
 from routepulse import route_segments, with_length
 from routepulse.operators.segment_frequency import by_start_stop, by_traversal
-from routepulse.operators.shapes import shape_edges, shape_vertices
+from routepulse.operators.shapes import placed_points, shape_edges, shape_vertices
 from routepulse.sources.tables import load_feed
 from tests.helpers import assert_same_rows, by_sql, tuples
 from tests.samples import MONDAY, TOWN, town_feed
@@ -69,3 +69,17 @@ def test_a_feed_without_shapes_has_no_segments(spark):
 def test_cutting_shapes_into_small_pieces_changes_nothing(spark, odd_data, operator):
     shapes = load_feed(spark, odd_data).shapes
     assert_same_rows(operator(shapes, piece_span=7), by_sql(odd_data, operator.__name__))
+
+
+def test_a_shape_that_repeats_one_sequence_number_is_still_cut_into_pieces(spark):
+    shapes = spark.range(4000).selectExpr(
+        "'town' AS feed_id",
+        "IF(id % 10 = 0, 'sound', 'stuck') AS shape_id",
+        "int(IF(id % 10 < 2, id, 2000)) AS shape_pt_sequence",
+        "id % 50 / 100D AS shape_pt_lon",
+        "id % 61 / 100D AS shape_pt_lat",
+    )
+    sizes = placed_points(shapes, piece_span=100).groupBy("shape_id", "span", "_range").count()
+    assert sizes.selectExpr("max(count)").first()[0] < 600
+    for operator in (shape_edges, shape_vertices):
+        assert_same_rows(operator(shapes, piece_span=100), operator(shapes))
