@@ -26,6 +26,8 @@ from routepulse.workspace import empty_table, scratch_table, shipped, spread
 _NEIGHBOURS = {"query_id": "long", "rank": "int", "vec_id": "long", "score": "double"}
 _BLOCK = ("shard", "piece", "batch")
 _QUERIES_AT_ONCE = 256
+_PAIRS_AT_ONCE = 1024
+_SETS_PER_NEIGHBOUR = 8
 
 
 @dataclass(frozen=True)
@@ -68,11 +70,48 @@ def _matrix(rows: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
     return matrix
 
 
+def _first_copies(stored: pa.Table, width: int, count: int) -> pa.Table:
+    """The rows by `leaf`, with only the `count` least ids of equal vectors, which win every tie."""
+    stored = stored.sort_by([("leaf", "ascending"), ("vec_id", "ascending")])
+    keys = np.column_stack([stored["leaf"], _matrix(stored, width)])
+    keys = keys.view(f"V{keys[0].nbytes}").ravel()
+    order = np.argsort(keys, kind="stable")
+    surplus = order[count:][keys[order[count:]] == keys[order[:-count]]]
+    return stored.take(np.delete(np.arange(len(stored)), surplus))
+
+
+def _inner_products(
+    asking: np.ndarray, vectors: np.ndarray, row: np.ndarray, column: np.ndarray
+) -> np.ndarray:
+    """The scores of some pairs, each summed in the same order, so that copies tie exactly."""
+    scores = np.empty(len(row))
+    for start in range(0, len(row), _PAIRS_AT_ONCE):
+        pairs = slice(start, start + _PAIRS_AT_ONCE)
+        scores[pairs] = np.einsum("pd,pd->p", asking[row[pairs]], vectors[column[pairs]])
+    return scores
+
+
+def _contenders(rough: np.ndarray, slack: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns that include each row's `k` best, and all within its `slack` of those."""
+    # The maxima of disjoint sets of columns give a bar that k columns reach, at little cost.
+    sets = min(_SETS_PER_NEIGHBOUR * k, rough.shape[1])
+    tops = rough[:, : rough.shape[1] // sets * sets].reshape(len(rough), -1, sets).max(axis=1)
+    bars = np.fmax(-np.sort(-tops, axis=1)[:, min(k, sets) - 1] - slack, np.finfo(float).min)
+    return np.divmod(np.flatnonzero(rough >= bars[:, None]), rough.shape[1])
+
+
 def _best_in_block(queries: pa.Table, stored: pa.Table, width: int, k: int) -> Iterator[pa.Table]:
-    """For each query, its `k` best among the stored vectors in the `leaves` that it visits."""
-    stored = stored.sort_by("leaf")
+    """For each query, its `k` best among the stored vectors in the `leaves` that it visits.
+
+    Matrix products are fast, but their rounding depends on where a vector stands. So they only rule
+    out what no rounding could bring among the best, and the rest is scored again.
+    """
+    # One of the best may be the query itself.
+    places = k + 1
+    stored = _first_copies(stored, width, places)
     vectors, ids = _matrix(stored, width), stored["vec_id"].to_numpy()
     leaves, starts = np.unique(stored["leaf"], return_index=True)
+    rounding = 4 * width * np.finfo(float).eps * np.abs(vectors).max(axis=0)
     for batch in queries.combine_chunks().to_batches(_QUERIES_AT_ONCE):
         asking, asking_ids = _matrix(batch, width), batch["query_id"].to_numpy()
         visited = batch["leaves"].flatten().to_numpy()
@@ -80,25 +119,23 @@ def _best_in_block(queries: pa.Table, stored: pa.Table, width: int, k: int) -> I
         visitors = np.repeat(np.arange(len(batch)), batch["leaves"].value_lengths())[by_leaf]
         firsts, lasts = (np.searchsorted(visited[by_leaf], leaves, s) for s in ("left", "right"))
 
-        scores = np.full((len(batch), len(ids)), -np.inf)
+        rough = np.full((len(batch), len(ids)), -np.inf)
         for start, end, first, last in zip(starts, [*starts[1:], len(ids)], firsts, lasts):
             rows = visitors[first:last]
-            # Unlike a matrix product, this sums every pair in one order, so copies tie exactly.
-            scores[rows, start:end] = np.einsum("qd,vd->qv", asking[rows], vectors[start:end])
-        scores[asking_ids[:, None] == ids] = -np.inf
-
-        kth = max(len(ids) - k, 0)
-        bars = np.maximum(np.partition(scores, kth, axis=1)[:, kth], np.finfo(float).min)
-        row, column = np.nonzero(scores >= bars[:, None])
-        column = column[np.lexsort([ids[column], -scores[row, column], row])]
-        best = np.arange(len(row)) - np.searchsorted(row, row) < k
-        row, column = row[best], column[best]
+            rough[rows, start:end] = asking[rows] @ vectors[start:end].T
+
+        row, column = _contenders(rough, np.abs(asking) @ rounding, places)
+        other = asking_ids[row] != ids[column]
+        row, column = row[other], column[other]
+        scores = _inner_products(asking, vectors, row, column)
+        ranked = np.lexsort([ids[column], -scores, row])
+        best = ranked[np.arange(len(row)) - np.searchsorted(row, row) < k]
         yield pa.table(
             {
-                "query_id": asking_ids[row],
-                "vec_id": ids[column],
-                "score": scores[row, column],
-                "leaf": stored["leaf"].take(column),
+                "query_id": asking_ids[row[best]],
+                "vec_id": ids[column[best]],
+                "score": scores[best],
+                "leaf": stored["leaf"].take(column[best]),
             }
         )
 

@@ -63,6 +63,19 @@ def test_a_heap_of_copies_is_split_and_ties_go_to_the_smaller_id(spark):
     assert [row[:3] for row in tuples(found)] == [row[:3] for row in expected]
 
 
+def test_scores_that_differ_by_rounding_alone_do_not_depend_on_the_blocks(spark):
+    rng = np.random.default_rng(2)
+    points = rng.normal(size=37) * (1 + 2e-16 * rng.integers(-3, 4, (150, 37))).repeat(2, axis=0)
+    table = spark.createDataFrame(list(enumerate(points.tolist())), SCHEMA)
+    queries = table.where("vec_id % 20 = 0")
+    index = VectorIndex(table, 37, TreeSearch(block_rows=70))
+    ranking = tuples(index.nearest(queries, index.tree.leaves, len(points)))
+    best = tuples(index.nearest(queries, index.tree.leaves, 3))
+    assert best == [row for row in ranking if row[1] <= 3]
+    scores = {(query, i): score for query, _, i, score, _ in ranking}
+    assert all(scores.get((query, i ^ 1), score) == score for (query, i), score in scores.items())
+
+
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     sound = {1: [1.0, 2.0], 2: [-3.0], 3: [0.0, 1.0, 5.0]}
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
