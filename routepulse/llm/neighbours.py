@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 from routepulse.llm.kmeans_tree import KMeansTree
 from routepulse.llm.texts import offsets_of
 from routepulse.relational import derive, over, summarize
-from routepulse.workspace import empty_table, scratch_table, shipped, spread
+from routepulse.workspace import empty_table, scratch_table, shipped, shuffle_width, spread
 
 _NEIGHBOURS = {"query_id": "long", "rank": "int", "vec_id": "long", "score": "double"}
 _BLOCK = ("shard", "piece", "batch")
 _QUERIES_AT_ONCE = 256
 _PAIRS_AT_ONCE = 1024
 _SETS_PER_NEIGHBOUR = 8
+_SMALL_PIECE = 512
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,7 @@ class TreeSearch:
 
     At most `sample_size` vectors and `calibration_queries` queries are collected. A leaf holds
     up to `leaf_size` vectors of the sample. A task meets about `block_rows` vectors and as many
-    queries.
+    queries, or fewer vectors where that gives every task a block.
     """
 
     recall: float = 0.95
@@ -159,7 +160,9 @@ class VectorIndex:
         self.sizes = np.zeros(tree.leaves, np.int64)
         for leaf, size in self.stored.groupBy("leaf").count().collect():
             self.sizes[leaf] = size
-        blocks = offsets_of(self.sizes)[:-1] // search.block_rows
+        per_task = math.ceil(self.sizes.sum() / shuffle_width(vectors.sparkSession))
+        self.piece_rows = min(search.block_rows, max(per_task, _SMALL_PIECE))
+        blocks = offsets_of(self.sizes)[:-1] // self.piece_rows
         self.shard_of = np.unique(blocks, return_inverse=True)[1]
         self.tree, self.width, self.search = tree, width, search
 
@@ -196,7 +199,7 @@ class VectorIndex:
         """Each query's `k` best in its first `visits` leaves, or in as many as hold `k` others."""
         spark, width, block_rows = queries.sparkSession, self.width, self.search.block_rows
         routed = scratch_table(self._route(queries, visits, k))
-        pieces = np.maximum(np.round(np.bincount(self.shard_of, self.sizes) / block_rows), 1)
+        pieces = np.maximum(np.round(np.bincount(self.shard_of, self.sizes) / self.piece_rows), 1)
         layout = {
             "leaf": np.arange(self.tree.leaves, dtype=np.int32),
             "shard": self.shard_of,

@@ -55,6 +55,13 @@ def test_clustered_vectors_of_unequal_length_need_few_leaves(spark):
     assert_recall(found, vectors, range(0, 3000, 20), 10)
 
 
+def test_a_small_index_is_still_searched_by_many_tasks(spark):
+    points = np.random.default_rng(3).normal(size=(3000, 4))
+    table = spark.createDataFrame(list(enumerate(points.tolist())), SCHEMA)
+    index = VectorIndex(table, 4, TreeSearch())
+    assert np.bincount(index.shard_of, index.sizes).max() < len(points) / 4
+
+
 def test_a_heap_of_copies_is_split_and_ties_go_to_the_smaller_id(spark):
     vectors = {i: [0.1, 0.7, 0.3] for i in range(150)} | {150: [-1.0, 0.0, 0.0]}
     table = spark.createDataFrame(list(vectors.items()), SCHEMA)
