@@ -79,12 +79,19 @@ def _is_identifier(run: str) -> bool:
     return spoken and numbers <= 1 and sum(map(len, parts)) >= _MIN_NAME_PART * len(parts)
 
 
+def _blanked(match: re.Match) -> str:
+    return " " * len(match[0])
+
+
 class Scanner:
     """Finds the spans of one text at a time."""
 
     def __init__(self, rules: SecretRules, ranks: dict[bytes, int]):
         self._rules = rules
         self._run = re.compile(rf"[A-Za-z0-9+/_-]{{{rules.min_length},}}={{0,2}}")
+        self._inner_runs = [
+            re.compile(rf"[A-Za-z0-9{joints}]{{{rules.min_length},}}") for joints in ("_-", "")
+        ]
         self._encoding = tiktoken.Encoding(
             "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
@@ -98,15 +105,27 @@ class Scanner:
         tokens = sum(len(self._encoding.encode_ordinary(part)) for part in parts)
         return len(run) <= self._rules.max_chars_per_token * tokens
 
+    def _random_within(self, run: re.Match) -> Iterator[tuple[int, int]]:
+        """The run if it is random, or else its random parts, which words around them would hide."""
+        if self._is_random(run[0]):
+            yield run.span()
+            return
+        unclaimed = _PUBLIC_ID.sub(_blanked, run[0])
+        for pattern in self._inner_runs:
+            found = {m.span() for m in pattern.finditer(unclaimed) if self._is_random(m[0])}
+            yield from ((run.start() + start, run.start() + end) for start, end in found)
+            unclaimed = pattern.sub(lambda m: _blanked(m) if m.span() in found else m[0], unclaimed)
+
     def _matches(self, text: str) -> Iterator[tuple[str, re.Match]]:
         yield from (("assign", m) for m in _ASSIGN.finditer(text) if len(m[2]) >= _MIN_ASSIGNED)
         yield from (("access", m) for m in _ACCESS.finditer(text))
         yield from (("hex", m) for m in _HEX.finditer(text))
-        yield from (("random", m) for m in self._run.finditer(text) if self._is_random(m[0]))
 
     def spans(self, text: str) -> list[tuple[str, int, int]]:
         """(kind, start, end) by start, then in the order of `KINDS`."""
         found = [(kind, *match.span()) for kind, match in self._matches(text)]
+        for run in self._run.finditer(text):
+            found += [("random", *span) for span in self._random_within(run)]
         return sorted(found, key=lambda span: span[1])
 
     def __call__(self, texts: list[bytes]) -> dict[str, list]:
@@ -120,7 +139,8 @@ def scan_secrets(docs: DataFrame, rules: SecretRules = SecretRules()) -> DataFra
       name to the end of the value.
     - `access`: `AKIA` and 14 or more capitals or digits.
     - `hex`: 16 or more lower-case hex digits.
-    - `random`: a run that tokenizes badly, apart from known digests and identifiers.
+    - `random`: a run that tokenizes badly, apart from known digests and identifiers. In a run that
+      tokenizes well, such as a path, the parts between `/+` and then between `_-` are tested too.
 
     Spans are ordered by start, then by kind as listed. Those of one kind never overlap; those of
     different kinds may. A null or empty text has none. Each row is scanned alone.

@@ -59,6 +59,21 @@ def test_random_strings_are_exposed(scanner, alphabet):
     assert sum(found) > 0.95 * len(keys)
 
 
+@pytest.mark.parametrize(
+    "before, after",
+    [
+        ("https://example.org/repositories/organization/settings/", "/notifications"),
+        ("production_database_connection_", "_backup"),
+        (f"deliveries/{uuid.uuid5(uuid.NAMESPACE_DNS, 'example.org')}/confirmation/", "/download"),
+    ],
+)
+def test_words_around_a_random_string_do_not_hide_it(scanner, before, after):
+    rng = random.Random(0)
+    keys = ["".join(rng.choices(string.ascii_letters + string.digits, k=24)) for _ in range(300)]
+    span = ("random", len(before), len(before) + 24)
+    assert sum(scanner.spans(before + key + after) == [span] for key in keys) > 0.95 * len(keys)
+
+
 @pytest.mark.parametrize(
     "harmless",
     [
