@@ -22,7 +22,7 @@ def edge_load(shapes: DataFrame, trips: DataFrame) -> DataFrame:
     )
     edges = shape_edges(shapes).where("start_lat <> end_lat OR start_lng <> end_lng")
     return summarize(
-        edges.drop("seq").distinct().join(runs.hint("shuffle_hash"), list(SHAPE)),
+        edges.drop("seq").distinct().join(runs.hint("merge"), list(SHAPE)),
         ["feed_id", "start_lat", "start_lng", "end_lat", "end_lng"],
         nshapes="count_if(stands_for_shape)",
         nroutes="count(DISTINCT route_id)",

@@ -80,7 +80,7 @@ class Schedule:
             return counts
         keys = [name for name in counts.columns if name not in (self.day_key, *merges)]
         # Spark's estimate misses that services are repeated per date, and would broadcast them.
-        dated = counts.join(self._services.hint("shuffle_hash"), list(SERVICE))
+        dated = counts.join(self._services.hint("merge"), list(SERVICE))
         return summarize(dated, [*keys, "service_date"], **merges)
 
 
