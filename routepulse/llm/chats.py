@@ -11,12 +11,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routepulse.functions.expressions import array_total, let
 from routepulse.relational import derive, in_ranges, number_rows, running_total, summarize
 from routepulse.workspace import scratch_table
 
-PART_TURNS = 1024
 UNKNOWN_ROLE = "unknown"
 
+_TURNS_AT_ONCE = 512
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -90,33 +92,44 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     return _maximal(_positions(turns))
 
 
+def _starts(sizes: str) -> str:
+    """Where each of some consecutive pieces starts. Appending copies an array, so runs are short."""
+    before = array_total("slice(sizes, 1, at)", "0L")
+    run = f"""aggregate(slice(sizes, at + 1, {_TURNS_AT_ONCE - 1}), array({before}),
+        (starts, size) -> array_append(starts, element_at(starts, -1) + size))"""
+    runs = f"transform(sequence(0, size(sizes) - 1, {_TURNS_AT_ONCE}), at -> {run})"
+    return let("sizes", sizes, f"flatten({runs})")
+
+
 def format_chats(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = PART_TURNS
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int | None = None
 ) -> DataFrame:
-    """Render the `maximal_conversations`, whose rules for nulls, ties and repeats apply.
+    """Render each of the `maximal_conversations`, whose rules for nulls, ties and repeats apply.
 
     Returns `conv_id`, `part`, `n_turns`, `n_logged`, `text` and `trained_spans`: the (start, end)
-    in code points, end exclusive, on which the loss is taken. Beyond `part_turns` turns, a
-    conversation continues in further rows, with `part` counting from 0. No text is ever cut.
+    in code points, end exclusive, on which the loss is taken. A conversation of any length is one
+    row with `part` 0, and no turns give no rows. Only if `part_turns` is given does a longer
+    conversation continue in further parts. No text is ever cut.
     """
-    positions, size = _positions(turns), int(part_turns)
-    kept = _maximal(positions).selectExpr(
-        "struct(conv_id AS id) AS conversation",
-        f"explode(sequence(0, (n_turns - 1) div {size})) AS part",
-        "n_logged",
-    )
-    later = positions.selectExpr("conversation", "slot", f"(position - 1) div {size} AS part")
-    later = scratch_table(later.where("part > 0"))
-    parted = _keyed(turns).join(later, ["conversation", "slot"], "left").fillna(0, "part")
+    positions = _positions(turns)
+    kept = derive(_maximal(positions), conversation="struct(conv_id AS id)")
+    if part_turns is None:
+        kept, parted = (derive(rows, part="0L") for rows in (kept, _keyed(turns)))
+    else:
+        size = int(part_turns)
+        kept = derive(kept, part=f"explode(sequence(0, (n_turns - 1) div {size}))")
+        later = positions.selectExpr("conversation", "slot", f"(position - 1) div {size} AS part")
+        later = scratch_table(later.where("part > 0"))
+        parted = _keyed(turns).join(later, ["conversation", "slot"], "left").fillna(0, "part")
     parts = summarize(
         parted, ["conversation", "part"], turns="sort_array(collect_set(struct(slot, text)))"
     )
     pieces = F.transform("turns", lambda turn: template.render(turn["slot"]["role"], turn["text"]))
-    end = "element_at(ends, -1) + length(p.head) + length(p.body) + 1"
-    ends = f"aggregate(pieces, array(0L), (ends, p) -> array_append(ends, {end}))"
-    span = "struct(ends[i] + length(p.head) AS start, ends[i + 1] - 1 AS end)"
+    starts = _starts("transform(pieces, p -> length(p.head) + length(p.body) + 1L)")
+    start = "starts[i] + length(p.head)"
+    span = f"struct({start} AS start, {start} + length(p.body) AS end)"
     rendered = parts.join(kept, ["conversation", "part"]).withColumn("pieces", pieces)
-    return derive(rendered, ends=ends).selectExpr(
+    return derive(rendered, starts=starts).selectExpr(
         "conversation.id AS conv_id",
         "part",
         "bigint(size(pieces)) AS n_turns",

@@ -66,16 +66,22 @@ def test_odd_turns_have_defined_places(spark):
     ]
 
 
-def test_an_endless_conversation_is_hashed_and_rendered_in_parts(spark):
+def test_an_endless_conversation_is_one_row_unless_parts_are_asked_for(spark):
     turns = spark.range(5000).selectExpr(
         "explode(IF(id < 4999, array(1L, 2L), array(2L))) AS conv_id",
         "id AS turn",
-        "'user' AS role",
-        "STRING(id % 3) AS text",
+        "IF(id % 2 = 0, 'user', 'assistant') AS role",
+        "STRING(id) AS text",
     )
-    parts = tuples(format_chats(turns), "conv_id", "part", "text")
+    whole = chat_ml([(("user", "assistant")[n % 2], n) for n in range(5000)])
+    (chat,) = rows(format_chats(turns))
+    assert (chat["conv_id"], chat["n_turns"], chat["text"]) == (2, 5000, whole)
+    trained = [whole[span["start"] : span["end"]] for span in chat["trained_spans"]]
+    assert trained == [f"{n}<|im_end|>" for n in range(1, 5000, 2)]
+
+    parts = tuples(format_chats(turns, part_turns=1024), "conv_id", "part", "text")
     assert [part[:2] for part in parts] == [(2, n) for n in range(5)]
-    assert "".join(part[2] for part in parts) == chat_ml([("user", n % 3) for n in range(5000)])
+    assert "".join(part[2] for part in parts) == whole
 
 
 def test_no_turns_give_no_chats(spark):
