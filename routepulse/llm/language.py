@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from routepulse.llm.ppm import MAX_ORDER, ContextTree, gram_blocks
 from routepulse.llm.texts import SLICE_BYTES, annotate, slices, text_bytes
 from routepulse.relational import derive, running_sum, summarize
-from routepulse.workspace import scratch_table, shipped
+from routepulse.workspace import scratch_table, shipped, spread
 
 UNDETERMINED = "und"
 ORDER = 4
-MAX_NODES = 1 << 20
+MAX_TRAINING_BYTES = 32 << 20
 
-_BYTES = 256
+_TIERS_PER_DOUBLING = 64
 
 
 @dataclass(frozen=True)
@@ -78,30 +78,46 @@ def context_counts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     return summarize(nodes, ["lang", "node"], uses="sum(uses)")
 
 
-def fit_languages(docs: DataFrame, order: int = ORDER, max_nodes: int = MAX_NODES) -> LanguageModel:
-    """Count contexts of up to `order` bytes over every `text` with a non-null `lang`.
+def training_texts(docs: DataFrame, max_bytes: int, seed: int = 0) -> DataFrame:
+    """A seeded sample of the distinct whole texts of each `lang`, of `max_bytes` in all at most.
 
-    The model has at most `max_nodes` nodes, shared equally by the languages, and only those are
-    collected. A tree that is too large loses its rarest nodes, which shortens contexts where data
-    is thin. Repeated rows count each time. A language whose texts are all empty is not learned.
+    Each language has an equal share, and gives all its texts if they fit into that.
+    """
+    known = docs.where("lang IS NOT NULL").selectExpr("string(lang) AS lang", "string(text) AS text")
+    known = derive(
+        known, size="octet_length(text)", draw=f"shiftrightunsigned(xxhash64({int(seed)}, text), 1)"
+    )
+    sizes = scratch_table(known.where("size > 0").drop("text").distinct())
+    share = max_bytes // max(sizes.select("lang").distinct().count(), 1)
+    # Each tier of draws adds about a hundredth to those before it, however many texts there are.
+    tier = f"floor(log2(draw + 1D) * {_TIERS_PER_DOUBLING})"
+    tiers = summarize(
+        derive(sizes.where(f"size <= {share}"), tier=tier),
+        ["lang", "tier"],
+        size="sum(size)",
+        draw="max(draw)",
+    )
+    tiers = derive(tiers, size=running_sum("size", ["lang"], ["tier"])).where(f"size <= {share}")
+    cutoffs = scratch_table(summarize(tiers, ["lang"], last_draw="max(draw)"))
+    drawn = known.join(cutoffs, "lang").where(f"draw <= last_draw AND size <= {share}")
+    return spread(drawn.select("lang", "text").distinct(), "text")
+
+
+def fit_languages(
+    docs: DataFrame, order: int = ORDER, max_bytes: int = MAX_TRAINING_BYTES
+) -> LanguageModel:
+    """Count contexts of up to `order` bytes over the `training_texts`, and keep every one of them.
+
+    `max_bytes` bounds the labelled text that is learned from, and with it the collected trees.
+    Copies of a text count once. A language is not learned if it is null, or if all its texts are
+    null, empty or larger than its share of `max_bytes`. No documents give a model without languages.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 0 to {MAX_ORDER}")
-    # Nodes go a whole power of two at a time. Single bytes get a rarity that always stays.
-    rarity = f"if(node < {2 * _BYTES}, -64, -length(bin(uses)))"
-    counts = scratch_table(derive(context_counts(docs, order), rarity=rarity))
-    allowance = max_nodes // max(counts.select("lang").distinct().count(), 1)
-    if allowance < _BYTES:
-        raise ValueError(f"max_nodes must allow {_BYTES} nodes for each language")
-    tiers = summarize(counts, ["lang", "rarity"], nodes="count(*)")
-    tiers = derive(tiers, nodes=running_sum("nodes", ["lang"], ["rarity"]))
-    rarest = summarize(tiers.where(F.col("nodes") <= allowance), ["lang"], rarest="max(rarity)")
-    kept = counts.join(F.broadcast(rarest), "lang").where("rarity <= rarest")
-    kept = kept.select("lang", "node", "uses").toArrow()
-
+    counts = context_counts(training_texts(docs, max_bytes), order).toArrow()
     trees = {}
-    for lang in sorted(kept["lang"].unique().to_pylist()):
-        own = kept.filter(pc.equal(kept["lang"], lang))
+    for lang in sorted(counts["lang"].unique().to_pylist()):
+        own = counts.filter(pc.equal(counts["lang"], lang))
         trees[lang] = ContextTree(own["node"].to_numpy(), own["uses"].to_numpy())
     return LanguageModel(order, trees)
 

@@ -6,7 +6,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from routepulse.llm.language import LanguageModel, context_counts, fit_languages, identify_language
+from routepulse.llm.language import (
+    ORDER,
+    LanguageModel,
+    context_counts,
+    fit_languages,
+    identify_language,
+    training_texts,
+)
 from routepulse.llm.ppm import ContextTree, gram_blocks
 from routepulse.llm.queries import document_languages
 from tests.helpers import tuples
@@ -91,11 +98,23 @@ def test_held_out_stored_documents_are_identified(spark, data):
     assert 280 < count < 390 and accuracy > 0.99
 
 
+def test_only_the_training_texts_are_bounded_and_all_their_contexts_stay(spark):
+    common = [(n, prose(n, 30), None, "common") for n in range(400)] * 2
+    rare = [(500, "sk ør", None, "rare"), (501, "fj ell", None, "rare"), (502, "no language")]
+    docs = documents(spark, [*common, *rare, (503, "giant " * 9000, None, "common")])
+    drawn = tuples(training_texts(docs, max_bytes=20_000))
+    trees = fit_languages(docs, max_bytes=20_000).trees
+    for lang, least in (("common", 9000), ("rare", 12)):
+        texts = [text.encode() for own, text in drawn if own == lang]
+        assert least <= sum(map(len, texts)) <= 10_000
+        counted = {packed(node): n for node, n in node_counts(texts, ORDER).items()}
+        assert dict(zip(trees[lang].nodes, trees[lang].counts)) == counted
+
+
 def test_a_small_model_identifies_odd_rows(spark):
     known = [(n, prose(n, 300, SYLLABLES[lang]), None, lang) for lang in SYLLABLES for n in (1, 2)]
     twins = [(*row[:3], "twin") for row in known if row[3] == "south"]
-    model = fit_languages(with_clashes(documents(spark, known + twins), "uses"), max_nodes=1200)
-    assert 200 < sum(len(tree.nodes) for tree in model.trees.values()) <= 1200
+    model = fit_languages(with_clashes(documents(spark, known + twins), "uses"))
 
     late_turn = f"{prose(5, 200_000, SYLLABLES['north'])} {prose(6, 400_000, SYLLABLES['east'])}"
     odd = [(1, "skør"), (1, "skør"), (2, late_turn), (3, prose(7, 20, SYLLABLES["south"]))]
