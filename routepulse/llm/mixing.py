@@ -10,83 +10,21 @@ so a document is decided where it lies, by a comparison, and texts are never sor
 
 from collections.abc import Mapping, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routepulse.llm.knapsack import fit_budget
 from routepulse.llm.rows import unwrap, wrap
 from routepulse.llm.texts import word_count
 from routepulse.relational import derive, in_ranges, number_rows, running_sum, summarize
 from routepulse.workspace import materialize, scratch_table, shipped, shuffle_width
 
-KNAPSACK_TOKENS = 1 << 16
-
-_MAX_KNAPSACK_TOKENS = 1 << 22
 _PARTS_PER_TASK = 4
 _LENGTH = ["origin", "size"]
 _CELL = [*_LENGTH, "stripe"]
 
 
-def nearest_subset(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many of each length to take for the sum nearest to `budget`; the smaller on a tie.
-
-    A bounded knapsack: counts are split into bundles of 1, 2, 4, ..., and the reachable sums are
-    the bits of one integer. Earlier lengths are preferred.
-    """
-    limit = budget + min(budget, int(lengths.max(initial=0)))
-    in_range, reachable = (2 << limit) - 1, 1
-    bundles, first_reached_by = [], np.zeros(limit + 1, np.int32)
-    for index, (length, count) in enumerate(zip(lengths.tolist(), counts.tolist())):
-        left, bundle = min(count, limit // length) if length else 0, 1
-        while left and not reachable >> budget & 1:
-            bundle = min(bundle, left)
-            if fresh := (reachable << bundle * length) & in_range & ~reachable:
-                bits = np.frombuffer(fresh.to_bytes(limit // 8 + 1, "little"), np.uint8)
-                first_reached_by[np.unpackbits(bits, bitorder="little").nonzero()] = len(bundles)
-                bundles.append((index, bundle))
-                reachable |= fresh
-            left, bundle = left - bundle, 2 * bundle
-
-    total = (reachable & ((2 << budget) - 1)).bit_length() - 1
-    if above := reachable >> budget:
-        excess = (above & -above).bit_length() - 1
-        total = budget + excess if excess < budget - total else total
-    taken = np.zeros(len(lengths), np.int64)
-    while total:
-        index, bundle = bundles[first_reached_by[total]]
-        taken[index] += bundle
-        total -= bundle * int(lengths[index])
-    return taken
-
-
-def fit_budget(
-    lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int, reserve: int = KNAPSACK_TOKENS
-) -> np.ndarray:
-    """How many documents of each length to take for `budget` tokens. `lengths` ascend.
-
-    All but about `reserve` tokens are taken from all lengths in proportion, which keeps the
-    source's distribution of lengths. Long documents go first, and shorter ones make up for their
-    rounding. The knapsack then fits the remaining budget, trying lengths in a seeded order. If it
-    misses, it is given a larger reserve. A budget of up to four million tokens thus gets the best
-    fit there is.
-    """
-    bulk, total = max(budget - reserve, 0), max(int(lengths @ counts), 1)
-    taken, passed, spent = np.zeros(len(lengths), np.int64), 0, 0
-    for index in np.flatnonzero(lengths)[::-1] if bulk else ():
-        length, count = int(lengths[index]), int(counts[index])
-        passed += length * count
-        due = round((bulk * passed // total - spent) / length)
-        needed = -((spent + total - passed - budget) // length)
-        taken[index] = min(max(due, needed, 0), count, (budget - spent) // length)
-        spent += length * int(taken[index])
-    order = np.random.default_rng(seed).permutation(len(lengths))
-    taken[order] += nearest_subset(lengths[order], (counts - taken)[order], budget - spent)
-    if lengths @ taken != budget and reserve < min(budget, _MAX_KNAPSACK_TOKENS):
-        return fit_budget(lengths, counts, budget, seed, 8 * reserve)
-    return taken
-
-
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A `weight` for each `source`: `cycle`, repeated over the sources by code point, null last."""
     sources = in_ranges(scratch_table(docs.select("source").distinct()), ["source"])
@@ -184,7 +122,8 @@ def plan_mix(
     among documents of equal size. The result does not depend on row order or partitioning.
 
     Null is a source like any other. A source without a positive weight is not taken, nor is a row
-    of size 0, such as one with a null text. Repeated rows count as separate documents.
+    of size 0, such as one with a null text. Repeated rows count as separate documents. No
+    documents give no rows.
     """
     spark = docs.sparkSession
     if not isinstance(weights, DataFrame):

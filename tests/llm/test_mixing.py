@@ -1,6 +1,7 @@
 import re
 from collections import Counter
 from itertools import cycle, product
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -8,7 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from routepulse.llm.mixing import cyclic_weights, fit_budget, mix_sources, nearest_subset, plan_mix
+from routepulse.llm import knapsack
+from routepulse.llm.knapsack import fit_budget, nearest_subset
+from routepulse.llm.mixing import cyclic_weights, mix_sources, plan_mix
 from routepulse.llm.queries import source_mix
 from tests import helpers
 from tests.brute_force import group
@@ -44,6 +47,37 @@ def test_one_giant_document_is_taken_if_that_is_nearer(budget):
     assert lengths @ fit_budget(lengths, counts, budget, seed=0) == nearest
 
 
+@given(
+    st.dictionaries(st.integers(0, 40) | st.integers(1, 10**10), st.integers(1, 6), max_size=4),
+    st.floats(0, 1),
+    st.integers(1, 20),
+)
+@settings(deadline=None, max_examples=500)
+def test_any_budget_gets_the_best_fit_there_is(documents_by_length, share, light_sums):
+    lengths, counts = np.array(sorted(documents_by_length.items()), np.int64).reshape(-1, 2).T
+    budget = int(share * (lengths @ counts))
+    with patch.object(knapsack, "_LIGHT_SUMS", light_sums):
+        taken = fit_budget(lengths, counts, budget, seed=0, reserve=5)
+    sums = {int(lengths @ np.array(c, int)) for c in product(*(range(n + 1) for n in counts))}
+    assert abs(lengths @ taken - budget) == min(abs(total - budget) for total in sums)
+    assert ((0 <= taken) & (taken <= counts)).all()
+
+
+@pytest.mark.parametrize(
+    ("lengths", "counts", "budget", "miss"),
+    [
+        ([3_000_000, 4_000_000, 5_000_000], [1, 1, 1], 5_000_000, 0),
+        ([5_000_000 + n**4 for n in range(60)], [1] * 60, 200_000_001, 0),
+        ([999_983, 1_000_003], [10**7, 10**7], 10**13 + 7, 0),
+        ([1, *range(4, 8000, 4)], [1] + [10**6] * 1999, 10**12 + 2, 1),
+        ([*range(1, 2000), 10**7], [1] * 2000, 7_000_000, 3_000_000),
+    ],
+)
+def test_awkward_lengths_are_fitted_at_any_size(lengths, counts, budget, miss):
+    taken = fit_budget(np.array(lengths), np.array(counts), budget, seed=0)
+    assert abs(np.array(lengths) @ taken - budget) == miss
+
+
 def plain_targets(sizes: dict) -> dict:
     weights = dict(zip(sorted(sizes, key=lambda name: (name is None, name)), cycle([5, 2, 1])))
     full: dict = {}
