@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routepulse.llm.rows import carried, document_key, unwrap, wrap
-from routepulse.llm.texts import WHITESPACE, WORD
+from routepulse.llm.texts import WHITESPACE
 from routepulse.relational import derive, salted_lookup, stack, summarize
 from routepulse.workspace import scratch_table
 
@@ -49,19 +49,26 @@ def widespread_lines(
     )
 
 
-def _cleaned(docs: DataFrame, site: Column | str, min_sites: int, sketch_bits: int) -> DataFrame:
-    rows = wrap(docs, key=document_key(), site_hash=F.xxhash64(site))
-    text = carried("text")
-    numbered = rf"posexplode(split({text}, '\n')) AS (place, line)"
-    split = rows.selectExpr("key", "site_hash", numbered)
-    trimmed = split.withColumn("line", F.btrim("line", F.lit(WHITESPACE))).where("line <> ''")
-    lines = scratch_table(derive(trimmed, line_hash="xxhash64(line)").drop("line"))
+def _lines(rows: DataFrame) -> DataFrame:
+    """The `place` and hash of each line that is not blank, and how many such its text has."""
+    trimmed = F.transform(
+        F.split(carried("text"), "\n"), lambda line: F.btrim(line, F.lit(WHITESPACE))
+    )
+    split = derive(rows.withColumn("lines", trimmed), n_filled="size(array_remove(lines, ''))")
+    lines = split.selectExpr("key", "site_hash", "n_filled", "posexplode_outer(lines) AS (place, line)")
+    return scratch_table(derive(lines.where("line <> ''"), line_hash="xxhash64(line)").drop("line"))
 
-    boilerplate = widespread_lines(lines, min_sites, sketch_bits).select("line_hash")
-    found = salted_lookup(lines, boilerplate, ["line_hash"], "key, place", "semi")
+
+def _removals(lines: DataFrame, boilerplate: DataFrame) -> DataFrame:
+    """The places that are `removed` from each text, and whether it is `emptied` by that."""
+    found = salted_lookup(lines, boilerplate.select("line_hash"), ["line_hash"], "key, place", "semi")
+    removals = summarize(found, ["key"], removed="collect_set(place)", n_filled="max(n_filled)")
     # Stored, few removals are broadcast. Many are shuffled anew, which lets Spark split a hot key.
-    removals = scratch_table(summarize(found, ["key"], removed="collect_set(place)"))
+    return scratch_table(removals.selectExpr("key", "removed", "size(removed) = n_filled AS emptied"))
+
 
+def _cleaned(rows: DataFrame, removals: DataFrame) -> DataFrame:
+    text = carried("text")
     marked = derive(rows.join(removals, "key", "left"), lines=rf"split({text}, '\n')")
     staying = "transform(array_except(sequence(0, size(lines) - 1), removed), i -> lines[i])"
     return derive(
@@ -84,9 +91,12 @@ def remove_boilerplate(
     without surrounding whitespace. Blank lines are never removed, and the other lines keep their
     order and spelling. All null sites together are one site. A null text stays null, with no lines;
     a text that loses all its lines becomes empty. Repeated rows add no spread and stay repeated.
-    Null or repeated values of `doc_id` are harmless.
+    Null or repeated values of `doc_id` are harmless, and no documents give no rows.
     """
-    return unwrap(_cleaned(docs, site, min_sites, sketch_bits), "text", "n_lines", "n_removed")
+    rows = wrap(docs, key=document_key(), site_hash=F.xxhash64(site))
+    lines = _lines(rows)
+    removals = _removals(lines, widespread_lines(lines, min_sites, sketch_bits))
+    return unwrap(_cleaned(rows, removals), "text", "n_lines", "n_removed")
 
 
 def keep_content(
@@ -95,12 +105,27 @@ def keep_content(
     min_sites: int = MIN_SITES,
     sketch_bits: int = SKETCH_BITS,
 ) -> DataFrame:
-    """`remove_boilerplate` with no new columns, and without the rows that held nothing else.
+    """`remove_boilerplate` for a corpus that still holds copies. It loses no text altogether.
 
-    Null and empty texts stay. An `n_chars` column is brought up to date where the text changed.
+    An article that many sites reprint is no boilerplate, so all copies of a text count as one
+    site's. If every line of a text is widespread even so, its copy with the least id stays whole
+    and the others are dropped. Null and empty texts stay. No column is added, and `n_chars` is
+    brought up to date where the text changed.
     """
-    changed = F.col("n_removed") > 0
-    left = _cleaned(docs, site, min_sites, sketch_bits).where(~changed | F.col("text").rlike(WORD))
+    rows = wrap(docs, key=document_key(), site_hash=F.xxhash64(site))
+    lines = _lines(rows)
+    sightings = summarize(
+        derive(lines, text_hash="key.text_hash"),
+        ["text_hash", "line_hash"],
+        site_hash="min(site_hash)",
+    )
+    sightings = scratch_table(sightings.drop("text_hash"))
+    removals = _removals(lines, widespread_lines(sightings, min_sites, sketch_bits))
+    emptied = removals.where("emptied").selectExpr("key", "key.text_hash")
+    spared = summarize(emptied, ["text_hash"], key="min(key)")
+    cleaned = _cleaned(rows, scratch_table(removals.join(spared, "key", "anti")))
+
+    left, changed = cleaned.where("emptied IS NOT TRUE"), F.col("n_removed") > 0
     if "n_chars" not in docs.columns:
         return unwrap(left, "text")
     n_chars = F.when(changed, F.length("text")).otherwise(F.col(carried("n_chars")))

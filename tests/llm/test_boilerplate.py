@@ -1,7 +1,10 @@
+import random
+from collections import defaultdict
+
 import duckdb
 import pyarrow.parquet as pq
 
-from routepulse.llm.boilerplate import remove_boilerplate, widespread_lines
+from routepulse.llm.boilerplate import keep_content, remove_boilerplate, widespread_lines
 from routepulse.llm.queries import TEXTS_WITHOUT_BOILERPLATE_SQL, texts_without_boilerplate
 from tests.helpers import settings, tuples
 from tests.llm.corpus import AS_IF_LARGE, documents, heap, with_clashes
@@ -15,6 +18,29 @@ def test_stored_documents_match_the_exact_definition(spark, data):
     assert tuples(texts_without_boilerplate(spark, data)) == expected
 
 
+def test_random_documents_match_plain_sets_of_sites(spark):
+    rng, sites = random.Random(0), defaultdict(set)
+
+    def line() -> str:
+        return rng.choice(["", " ", "\t"]) + "x" * int(rng.expovariate(0.03)) + rng.choice(["", "\r"])
+
+    listed = [(n, [line() for _ in range(1 + n % 6)], f"site {n % 17}") for n in range(300)]
+    for _, lines, site in listed:
+        for bare in filter(None, map(str.strip, lines)):
+            sites[bare].add(site)
+    assert {4, 5, 6} < set(map(len, sites.values()))
+    kept = [(n, "\n".join(x for x in lines if len(sites[x.strip()]) < 5)) for n, lines, _ in listed]
+    docs = documents(spark, [(n, "\n".join(lines), site) for n, lines, site in listed])
+    assert tuples(remove_boilerplate(docs), "doc_id", "text") == kept
+
+
+def test_a_text_whose_every_line_is_widespread_keeps_one_whole_copy(spark):
+    quoted = [(n, f"one\ntwo\ncomment {n}", f"site {n}") for n in range(5)]
+    docs = documents(spark, [*quoted, (8, "one\n\ntwo", "a"), (7, "one\n\ntwo", "b")])
+    expected = [(n, f"comment {n}") for n in range(5)] + [(7, "one\n\ntwo")]
+    assert tuples(keep_content(docs), "doc_id", "text") == expected
+
+
 def test_exact_counts_settle_what_a_coarse_sketch_cannot(spark):
     lines = spark.range(1, 600).selectExpr(
         "id AS line_hash", "explode(sequence(1000 * id, 1000 * id + id - 1)) AS site_hash"

@@ -35,6 +35,17 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert tuples(corpus_pipeline.run(spark, str(tmp_path))) == tuples(docs)
 
 
+def test_one_whole_copy_of_a_reprinted_article_stays_and_its_footer_goes(spark):
+    texts = {n: prose(n, 40) for n in range(6)}
+    texts |= {first: f"{prose(first, 90)}\n{prose(first + 1, 70)}" for first in (100, 200)}
+    printed = [(n, n) for n in range(6)]
+    printed += [(first + n, first) for first, sites in ((100, 5), (200, 50)) for n in range(sites)]
+    docs = documents(spark, [(n, f"{texts[of]}\n{FOOTER}", f"site {n}") for n, of in printed])
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = scratch_table(stage(spark, docs, "unused"))
+    assert tuples(docs, "doc_id", "text") == sorted(texts.items())
+
+
 @pytest.mark.parametrize(
     "name, staying",
     [
