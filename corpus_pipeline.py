@@ -22,7 +22,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share, and documents that consisted of nothing else."""
+    """Remove the lines that many sources share. A widely reprinted text keeps a whole copy."""
     return keep_content(docs)
 
 
