@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routepulse.llm.texts import annotate, text_bytes
+from routepulse.llm.examples import labelled_texts
+from routepulse.llm.texts import annotate
 from routepulse.llm.toxicity_model import ToxicityModel, Training, train
-from routepulse.relational import summarize
-from routepulse.workspace import scratch_table
 
 MAX_EXAMPLES = 3000
 MAX_EXAMPLE_BYTES = 12 << 20
@@ -14,31 +13,6 @@ MAX_EXAMPLE_BYTES = 12 << 20
 _SLICE_BYTES = 2 << 20
 
 
-def _examples(
-    docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int, seed: int
-) -> list[list[bytes]]:
-    """A seeded sample of the distinct clean texts, and one of the distinct toxic texts."""
-    texts = docs.select("doc_id", text_bytes().alias("body"))
-    texts = texts.withColumn("draw", F.xxhash64(F.lit(seed), "body"))
-    marks = summarize(labels.where("int(toxic) IN (0, 1)"), ["doc_id"], toxic="max(int(toxic))")
-    sized = texts.selectExpr("doc_id", "draw", "length(body) AS size").distinct()
-    marked = sized.where("size > 0").join(marks, "doc_id")
-    marked = scratch_table(summarize(marked, ["draw", "size"], toxic="max(toxic)"))
-
-    chosen = []
-    for toxic in (0, 1):
-        room = max_bytes
-        for draw, size, _ in marked.where(f"toxic = {toxic}").orderBy("draw").take(max_examples):
-            if size <= room:
-                room -= size
-                chosen.append((draw, toxic))
-    wanted = docs.sparkSession.createDataFrame(chosen, "draw long, toxic int")
-    found = texts.join(F.broadcast(wanted), "draw", "semi").select("draw", "body").distinct()
-    found = found.toArrow()
-    bodies = dict(zip(found["draw"].to_pylist(), found["body"].to_pylist()))
-    return [[bodies[draw] for draw, label in chosen if label == toxic] for toxic in (0, 1)]
-
-
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -52,7 +26,8 @@ def fit_toxicity(
     by a hash of the text, so row order does not matter and copies count once. A text with both
     labels is toxic. Null ids, null labels and null or empty texts teach nothing.
     """
-    return train(*_examples(docs, labels, max_examples, max_bytes, training.seed), training)
+    clean, toxic = labelled_texts(docs, labels, "toxic", max_examples, max_bytes, training.seed)
+    return train(clean, toxic, training)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
