@@ -8,15 +8,20 @@ from routepulse.llm.chats import format_chats
 from routepulse.llm.credentials import PATTERN_KINDS, scan_secrets
 from routepulse.llm.language import fit_languages, identify_language
 from routepulse.llm.mixing import cyclic_weights, plan_mix
+from routepulse.llm.negatives import mine_hard_negatives
 from routepulse.llm.neighbours import nearest_neighbours
 from routepulse.llm.packing import pack_documents
 from routepulse.llm.quality import judge_quality
+from routepulse.llm.quality_classifier import fit_quality, score_quality
 from routepulse.llm.simhash import near_duplicate_groups
 from routepulse.llm.toxicity import fit_toxicity, score_toxicity
+from routepulse.llm.whitening import fit_whitening, whiten
 
 SOURCE_WEIGHT_CYCLE = (5, 2, 1)
 NEIGHBOURS = 20
 QUERY_SPACING = 20
+ANCHOR_SPACING = 50
+WHITENED_COMPONENTS = 4
 
 # What `texts_without_boilerplate` returns, with exact counts, in DuckDB SQL.
 TEXTS_WITHOUT_BOILERPLATE_SQL = """
@@ -37,6 +42,28 @@ SELECT doc_id, cleaned.text, coalesce(n_lines, 0) AS n_lines, coalesce(n_removed
 FROM documents LEFT JOIN cleaned USING (doc_id)
 """
 
+# What `training_triples` returns for the table `labelled`, by scoring every pair, in DuckDB SQL.
+TRAINING_TRIPLES_SQL = """
+WITH usable AS (
+    SELECT vec_id, label, [floor(256 * CAST(c AS DOUBLE)) FOR c IN embedding] AS x
+    FROM labelled
+    WHERE label IS NOT NULL AND len([c FOR c IN embedding IF isfinite(c)]) = len(embedding)
+), scored AS (
+    SELECT a.vec_id AS anchor_id, b.vec_id AS id, a.label = b.label AS same,
+        CAST(list_dot_product(a.x, b.x) AS BIGINT) AS score
+    FROM usable a JOIN usable b ON a.vec_id % 50 = 0 AND a.vec_id <> b.vec_id
+), positives AS (
+    FROM scored WHERE same
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, id) <= 5
+)
+SELECT anchor_id, p.id AS positive_id,
+    CAST(row_number() OVER (PARTITION BY anchor_id, p.id ORDER BY n.score DESC, n.id) AS INT) AS rank,
+    n.id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scored n USING (anchor_id)
+WHERE NOT n.same AND 100 * n.score BETWEEN 50 * p.score AND 95 * p.score
+QUALIFY rank <= 3
+"""
+
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
@@ -124,3 +151,35 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding's first four whitened coordinates, and how well the fit came out."""
+    vectors = load(spark, data_dir, "embeddings")
+    model = fit_whitening(vectors, WHITENED_COMPONENTS)
+    rows = whiten(vectors, model).select("vec_id", "whitened", model.deviation().alias("deviation"))
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    # An outer generator implies no filter, which would project every vector a second time.
+    coordinates = rows.selectExpr("vec_id", "deviation", "posexplode_outer(whitened)")
+    return coordinates.where("pos IS NOT NULL").select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(explained, "pos").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's learned quality. The labels of a third of the ids are held out of training."""
+    docs, held_out = load(spark, data_dir, "documents"), _in_fold(1, 3)
+    model = fit_quality(docs, load(spark, data_dir, "labels").where(~held_out))
+    scored = score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def training_triples(labelled: DataFrame) -> DataFrame:
+    """For every fiftieth id, its five best positives with three hard negatives each."""
+    return mine_hard_negatives(labelled, F.col("vec_id") % ANCHOR_SPACING == 0)
