@@ -25,7 +25,7 @@ class Subwords:
     longest_gram: int = 4
     bucket_bits: int = 18
     dimensions: int = 8
-    epochs: int = 3
+    steps: int = 10_000
     rate: float = 0.05
     seed: int = 0
 
@@ -134,7 +134,7 @@ def train(classes: Sequence[Sequence[bytes]], subwords: Subwords = Subwords()) -
     random = np.random.default_rng(subwords.seed)
     network = Network(len(classes), subwords, random)
     examples = [(bag_of(text, subwords), i) for i, texts in enumerate(classes) for text in texts]
-    turns = [turn for _ in range(subwords.epochs) for turn in random.permutation(len(examples))]
+    turns = np.resize(random.permutation(len(examples)), subwords.steps if examples else 0)
     for step, turn in enumerate(turns):
-        network.learn(*examples[turn], subwords.rate * (1 - step / len(turns)))
+        network.learn(*examples[turn], subwords.rate * (1 - step / subwords.steps))
     return SubwordClassifier(subwords, network.output.T @ network.embeddings.T, network.bias)
