@@ -1,29 +1,37 @@
 """Access to shared storage: folder upkeep through the session, file contents inside tasks."""
 
 import hashlib
+import io
+import uuid
+from pathlib import Path
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_OBJECT_STORES = ("s3", "s3a", "s3n", "gs", "oss", "wasb", "wasbs")
 _MAX_NAME_LENGTH = 200
+_READ_BYTES = 1 << 20
+
+
+class StorageError(RuntimeError):
+    """Bytes could not be fetched. This says nothing about the file, and is worth a retry."""
 
 
 class Folders:
     """Folder operations on the file system of `root`, with the session's Hadoop credentials."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._gateway, self._hadoop = spark.sparkContext._gateway, spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
         self.root: str = self._fs.makeQualified(self._path(root)).toString()
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def is_folder(self, path: str) -> bool:
-        return self._fs.getFileStatus(self._path(path)).isDirectory()
-
     def names(self, folder: str) -> list[str]:
         """The names directly inside a folder; none if it does not exist."""
         if not self.exists(folder):
@@ -31,6 +39,8 @@ class Folders:
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder))]
 
     def read_text(self, path: str) -> str:
+        if path.startswith("file:"):
+            return Path(task_filesystem(path)[1]).read_text(encoding="utf-8")
         stream = self._fs.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -38,18 +48,26 @@ class Folders:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
+        """Create or replace a small file in one step: readers see the old text or the new one."""
+        scheme, draft = path.partition(":")[0], f"{path}.{uuid.uuid4().hex}.draft"
+        if scheme == "file":
+            written = Path(task_filesystem(draft)[1])
+            written.parent.mkdir(parents=True, exist_ok=True)
+            written.write_text(text, encoding="utf-8")
+            written.replace(task_filesystem(path)[1])
+        elif scheme in _OBJECT_STORES:
+            self._upload(path, text)
+        else:
+            self._upload(draft, text)
+            replacing = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+            replacing[0] = self._hadoop.Options.Rename.OVERWRITE
+            context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+            context.rename(self._path(draft), self._path(path), replacing)
+
+    def _upload(self, path: str, text: str) -> None:
         stream = self._fs.create(self._path(path), True)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-
-    def create_text(self, path: str, text: str) -> None:
-        """Create a small file that appears whole or not at all."""
-        draft = f"{path}.draft"
-        self.write_text(draft, text)
-        if not self._fs.rename(self._path(draft), self._path(path)):
-            raise OSError(f"Could not create {path}")
+        stream.write(text.encode())
+        stream.close()
 
     def create_folder(self, path: str) -> None:
         """Create a folder under a name that is not taken yet."""
@@ -75,6 +93,39 @@ def task_filesystem(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{scheme}://{authority}{quote(path)}")
 
 
+class _ByteRange(io.RawIOBase):
+    def __init__(self, file: pa.NativeFile, start: int, end: int):
+        self._file, self._start, self._size, self._place = file, start, end - start, 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        place = offset + (0, self._place, self._size)[whence]
+        if place < 0:
+            raise OSError("Cannot seek before the start")
+        self._place = place
+        return place
+
+    def readinto(self, buffer: memoryview) -> int:
+        wanted = min(len(buffer), self._size - self._place)
+        try:
+            data = self._file.read_at(wanted, self._start + self._place) if wanted > 0 else b""
+        except OSError as error:
+            raise StorageError(str(error)) from error
+        buffer[: len(data)] = data
+        self._place += len(data)
+        return len(data)
+
+
+def byte_range(file: pa.NativeFile, start: int = 0, end: int | None = None) -> io.BufferedReader:
+    """Part of an open file as a file of its own, of which only what is read gets fetched."""
+    return io.BufferedReader(_ByteRange(file, start, file.size() if end is None else end), _READ_BYTES)
+
+
 def safe_name(text: str) -> str:
     """One path component for any text. Different texts get different names."""
     name = quote(text, safe="")

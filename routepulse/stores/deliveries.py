@@ -3,7 +3,7 @@
 import math
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import date
 from itertools import pairwise
 
@@ -23,7 +23,7 @@ from routepulse.operators.stops import stop_points
 from routepulse.relational import derive, stack, summarize
 from routepulse.schemas import FEED_TABLES, POINT, STORED_TABLES, ddl
 from routepulse.sources.archives import BOTH_IDS, EACH_AS_A_FEED, Deliveries
-from routepulse.stores.tables import MAX_VERSIONS, Columns, FeedTables
+from routepulse.stores.tables import FEED_PARTITIONS, MAX_VERSIONS, Columns, FeedTables
 from routepulse.versions import VersionedFolder, write_tables
 from routepulse.workspace import empty_table, scratch_scope, scratch_table
 
@@ -102,7 +102,9 @@ class DeliveryStore(ArchiveStore):
         return self._entries().drop("folder")
 
     def quarantine(self) -> DataFrame:
-        return self._read("quarantine", {**STORED_TABLES["feed_archives"], "status": "string"})
+        """The rejected deliveries, each with its `content` or, if it is a file, its `path`."""
+        columns = {**STORED_TABLES["feed_archives"], "path": "string", "status": "string"}
+        return self._read("quarantine", columns)
 
     def table(self, name: str) -> DataFrame:
         return self._read(name, {"delivery_id": "bigint", **STORED_TABLES[name]})
@@ -138,9 +140,10 @@ class DeliveryStore(ArchiveStore):
 class FeedStore(ArchiveStore):
     """The eight timetable tables, holding the highest edition of each feed."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, partitions: int = FEED_PARTITIONS):
+        """With many more `partitions` than feeds, each feed has files of its own."""
         tables = {name: STORED_TABLES[name] for name in FEED_TABLES}
-        self._tables = FeedTables(spark, root, tables, _EDITION)
+        self._tables = FeedTables(spark, root, tables, _EDITION, partitions)
 
     def start_with(self, feed: Feed) -> None:
         """Fill a new store with rows older than any delivery. A used one stays as it is."""
@@ -156,8 +159,9 @@ class FeedStore(ArchiveStore):
         if not newer.isEmpty():
             self._tables.replace(newer, **deliveries.feed(newer).tables())
 
-    def feed(self) -> Feed:
-        return Feed(self._tables.read)
+    def feed(self, feed_ids: Sequence[str] | None = None) -> Feed:
+        """The stored timetables. Given some ids, only the files of their partitions are read."""
+        return Feed(lambda name: self._tables.read(name, feed_ids))
 
     def contents(self) -> DataFrame:
         """The number of rows per feed and table, and the delivery they came from."""

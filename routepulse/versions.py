@@ -17,7 +17,7 @@ from routepulse.workspace import concurrently, empty_table
 
 LIVE_LIST = "_LIVE"
 
-_MARKER = "_COMMITTED"
+_NOTES = "_COMMITTED"
 
 log = logging.getLogger(__name__)
 
@@ -48,9 +48,9 @@ def _whole_folders(versions: list[Version]) -> Iterable[str]:
 class VersionedFolder:
     """`<root>/version=<n>/` folders, for one writer at a time and any number of readers.
 
-    A version counts once its marker file exists. It either adds to the versions before it or
-    replaces them all. For other programs, the text file `<root>/_LIVE` lists the folders that hold
-    the current content, one per line and relative to the root.
+    A version either adds to those before it or replaces them all. The text file `<root>/_LIVE` lists
+    the folders that hold the current content, one per line and relative to the root. Replacing that
+    file is the one step that commits, so this class and other programs always agree.
     """
 
     def __init__(
@@ -71,22 +71,18 @@ class VersionedFolder:
     def _path(self, number: int) -> str:
         return f"{self.root}/version={number:06}"
 
-    def _open(self, number: int) -> Version | None:
-        marker = f"{self._path(number)}/{_MARKER}"
-        if number not in self._committed and self._folders.exists(marker):
-            notes = json.loads(self._folders.read_text(marker))
+    def _open(self, number: int) -> Version:
+        if number not in self._committed:
+            notes = json.loads(self._folders.read_text(f"{self._path(number)}/{_NOTES}"))
             self._committed[number] = Version(number, self._path(number), notes)
-        return self._committed.get(number)
+        return self._committed[number]
 
     def versions(self) -> list[Version]:
         """The versions that make up the current content, oldest first."""
-        live = []
-        for number in reversed(self._numbers()):
-            if version := self._open(number):
-                live.append(version)
-                if version.notes["replaces"]:
-                    break
-        return live[::-1]
+        if not self._folders.exists(live := f"{self.root}/{LIVE_LIST}"):
+            return []
+        listed = re.findall("^version=([0-9]+)", self._folders.read_text(live), re.MULTILINE)
+        return [self._open(number) for number in sorted(set(map(int, listed)))]
 
     def latest(self) -> Version:
         if not (versions := self.versions()):
@@ -110,14 +106,13 @@ class VersionedFolder:
         self._folders.create_folder(version.path)
         try:
             yield version
+            self._folders.write_text(f"{version.path}/{_NOTES}", json.dumps(version.notes))
         except BaseException:
             self._folders.discard(version.path)
             raise
-        # The list goes first, so that a job which stops in between writes both again.
         live = self._live_folders([version] if replaces else [*self.versions(), version])
         lines = (f"{path.removeprefix(self.root).lstrip('/')}\n" for path in live)
         self._folders.write_text(f"{self.root}/{LIVE_LIST}", "".join(lines))
-        self._folders.create_text(f"{version.path}/{_MARKER}", json.dumps(version.notes))
 
     def read(self, table: str, columns: Mapping[str, str]) -> DataFrame:
         """The rows of one table over all current versions."""

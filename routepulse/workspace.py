@@ -12,7 +12,8 @@ from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from routepulse.files import Folders
 
@@ -60,6 +61,11 @@ def _scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/{_RUN_FOLDER}/{_SCRATCH.get()}"
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path among the scratch tables."""
+    return f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once, for several uses. Its rows then outlive the loss of any executor."""
     shared_folder(df.sparkSession)
@@ -71,8 +77,7 @@ def scratch_table(df: DataFrame) -> DataFrame:
 
     So a table that turns out small is broadcast before the other side of a join is shuffled.
     """
-    spark = df.sparkSession
-    path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
+    spark, path = df.sparkSession, scratch_path(df.sparkSession)
     df.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -95,6 +100,23 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         Folders(spark, folder).discard(folder)
 
 
+def observed(df: DataFrame, **aggregates: str) -> tuple[DataFrame, Callable[[], dict | None]]:
+    """`df`, and a way to get SQL aggregates of its rows from the first action that uses it.
+
+    They cost no pass of their own. They are None if that action turned out to need no row.
+    """
+    observation = Observation()
+    metrics = (F.expr(sql).alias(name) for name, sql in {"rows": "count(*)", **aggregates}.items())
+    watched = df.observe(observation, *metrics)
+
+    def result() -> dict | None:
+        # A part of a plan that Spark has removed reports a row without columns.
+        found = observation.get if observation._jo.getRow().length() else {}
+        return found if found.get("rows") else None
+
+    return watched, result
+
+
 def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """A table without rows, which the optimizer removes from joins and unions."""
     fields = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())

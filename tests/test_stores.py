@@ -1,4 +1,7 @@
+from contextlib import suppress
 from datetime import timedelta
+from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -44,6 +47,46 @@ def test_only_finished_versions_are_read(spark, tmp_path):
     assert tuples(folder.read("rows", {"id": "bigint"})) == [(0,), (1,)]
 
 
+@pytest.mark.parametrize("stop_at", range(5))
+def test_after_a_stop_at_any_step_other_programs_and_the_library_agree(
+    spark, tmp_path, monkeypatch, stop_at
+):
+    steps = count()
+
+    def stopping(step):
+        def run(path, *arguments, **options):
+            if next(steps) == stop_at:
+                path.write_bytes(b"")
+                raise InterruptedError
+            return step(path, *arguments, **options)
+
+        return run
+
+    with VersionedFolder(spark, str(tmp_path)).publish():
+        pass
+    with monkeypatch.context() as patch, suppress(InterruptedError):
+        for name in ("write_text", "replace"):
+            patch.setattr(Path, name, stopping(getattr(Path, name)))
+        with VersionedFolder(spark, str(tmp_path)).publish(replaces=True):
+            pass
+    (current,) = VersionedFolder(spark, str(tmp_path)).versions()
+    assert current.number == (2 if stop_at == 4 else 1)
+    assert [f"file:{folder}" for folder in live_folders(tmp_path)] == [current.path]
+
+
+def test_reading_one_feed_skips_the_files_of_other_feeds_and_versions(spark, tmp_path):
+    columns = {"rows": {"feed_id": "string", "n": "int"}}
+    for number, (feed_ids, partitions) in enumerate([("abc", 1000), ("bcd", 5000)]):
+        store = FeedTables(spark, str(tmp_path), columns, {}, partitions)
+        feeds = spark.sql(f"SELECT explode(split('{feed_ids}', '')) AS feed_id, {number} AS n")
+        store.replace(feeds, rows=feeds.where("n = 0 OR feed_id <> 'c'"))
+    assert tuples(store.read("rows")) == [("a", 0), ("b", 1), ("d", 1)]
+    wanted = store.read("rows", ["b", "c", "unknown"])
+    opened = [path for path in wanted.inputFiles() if "/rows/" in path]
+    assert tuples(wanted) == tuples(spark.read.parquet(*opened), "feed_id", "n") == [("b", 1)]
+    assert tuples(store.read("rows", ["a"])) == [("a", 0)] and store.read("rows", []).isEmpty()
+
+
 def test_keyed_rows_are_updated_deleted_and_folded(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "MAX_VERSIONS", 2)
     counts = KeyedTable(spark, str(tmp_path), {"k": "string"}, {"n": "int"}, exists="n > 0")
