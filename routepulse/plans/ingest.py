@@ -9,6 +9,7 @@ from routepulse.plans.common import DEFAULT_DATE, job_folder
 from routepulse.schemas import FEED_TABLES
 from routepulse.sources.archives import BOTH_IDS, EACH_AS_A_FEED, Deliveries
 from routepulse.sources.csv_blocks import column_profile
+from routepulse.sources.csv_splits import SPLIT_BYTES
 from routepulse.sources.folders import read_table, unpack
 from routepulse.sources.tables import load_feed, load_table
 from routepulse.stores.deliveries import DeliveryStore, FeedStore, StopHistory, arrival_batches
@@ -50,19 +51,33 @@ def read_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.feed(deliveries.accepted, BOTH_IDS).stop_times
 
 
-def read_stops_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Unpack every accepted archive into a folder, and read the stops from the unpacked files."""
-    archives = _archives(spark, data_dir)
+def _from_unpacked(archives: DataFrame, folder: str, table: str, split_bytes: int) -> DataFrame:
     accepted = Deliveries(archives).accepted
-    unpacked = VersionedFolder(spark, job_folder(spark, output_dir, "read_stops_csv"))
-    with unpacked.publish(replaces=True) as version:
+    with VersionedFolder(archives.sparkSession, folder).publish(replaces=True) as version:
         unpack(archives.join(accepted, "delivery_id", "semi"), version.path)
-    stops = read_table(spark, unpacked.latest().path, "stops").selectExpr(
-        "CAST(feed_id AS BIGINT) AS delivery_id", *FEED_TABLES["stops"]
-    )
-    return stops.join(accepted, "delivery_id").select(
-        "delivery_id", "feed_id", *FEED_TABLES["stops"]
+    rows = read_table(archives.sparkSession, version.path, table, split_bytes).selectExpr(
+        "CAST(feed_id AS BIGINT) AS delivery_id", *FEED_TABLES[table]
     )
+    return rows.join(accepted, "delivery_id").select(*BOTH_IDS, *FEED_TABLES[table])
+
+
+def read_stops_csv(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    split_bytes: int = SPLIT_BYTES,
+) -> DataFrame:
+    """Unpack every accepted archive into a folder, and read the stops from the unpacked files."""
+    folder = job_folder(spark, output_dir, "read_stops_csv")
+    return _from_unpacked(_archives(spark, data_dir), folder, "stops", split_bytes)
+
+
+def read_stop_times_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, split_bytes: int = 1 << 20
+) -> DataFrame:
+    """Unpack every accepted archive, and read the large files of calls in many byte ranges."""
+    folder = job_folder(spark, output_dir, "read_stop_times_csv")
+    return _from_unpacked(_archives(spark, data_dir), folder, "stop_times", split_bytes)
 
 
 def archive_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

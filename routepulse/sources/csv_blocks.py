@@ -84,10 +84,14 @@ def _whole_records(text: io.TextIOWrapper, block_chars: int) -> Iterator[str]:
             pending += _through_next_quote(text, block_chars)
 
 
-def cut_blocks(stream: BinaryIO, block_chars: int = BLOCK_CHARS) -> Iterator[tuple[str, str]]:
-    """A file as pairs of its header and some whole records; a bare header gives one pair too."""
-    text = io.TextIOWrapper(stream, encoding="utf-8-sig", newline="")
-    header = None
+def cut_blocks(
+    stream: BinaryIO, block_chars: int = BLOCK_CHARS, header: str | None = None
+) -> Iterator[tuple[str, str]]:
+    """A file as pairs of its header and some whole records; a bare header gives one pair too.
+
+    Given its `header`, the stream is a later part of a file and starts with a record.
+    """
+    text = io.TextIOWrapper(stream, encoding="utf-8-sig" if header is None else "utf-8", newline="")
     try:
         for body in _whole_records(text, block_chars):
             if header is None and (found := _HEADER.match(body)):

@@ -1,18 +1,22 @@
 """Unpacked feeds: one folder of `<table>.txt` files per feed."""
 
+import codecs
 import io
 import shutil
 import uuid
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import chain
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from routepulse.feed import Feed
-from routepulse.files import Folders, safe_name, task_filesystem
+from routepulse.files import Folders, byte_range, safe_name, task_filesystem
 from routepulse.relational import derive
 from routepulse.schemas import ddl
 from routepulse.sources.csv_blocks import (
@@ -22,8 +26,10 @@ from routepulse.sources.csv_blocks import (
     cut_blocks,
     typed_rows,
 )
+from routepulse.sources.csv_splits import SPLIT_BYTES, record_ranges
 from routepulse.workspace import for_each_batch, shipped, spread, widen
 
+_FILE = {"feed_id": "string", "path": "string"}
 _BLOCK = dict.fromkeys(("feed_id", "table_name", "header", "body"), "string")
 
 
@@ -55,48 +61,74 @@ def unpack(archives: DataFrame, folder: str) -> None:
     for_each_batch(widen(archives.select("delivery_id", "content"), "delivery_id"), unpack_batch)
 
 
-def _list_feeds(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    files, folder = task_filesystem(root)
-    for _ in batches:
+def _list_feeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for root in (root for batch in batches for root in batch["root"].to_pylist()):
+        files, folder = task_filesystem(root)
         entries = files.get_file_info(FileSelector(folder))
-        names = [entry.base_name for entry in entries if entry.type == FileType.Directory]
-        yield pa.record_batch({"feed_id": pa.array(names, pa.string())})
+        names = (entry.base_name for entry in entries if entry.type == FileType.Directory)
+        yield from block_batches(((name, f"{root}/{name}") for name in names), pa.schema(_FILE))
 
 
-def _file_blocks(root: str, feed_id: str, table: str) -> Iterator[tuple[str, ...]]:
-    files, path = task_filesystem(f"{root}/{feed_id}/{table}.txt")
-    if files.get_file_info(path).is_file:
+def _file_sizes(paths: pa.Array) -> pa.Array:
+    found = (files.get_file_info(path) for files, path in map(task_filesystem, paths.to_pylist()))
+    return pa.array([entry.size if entry.is_file else None for entry in found], pa.int64())
+
+
+def table_files(spark: SparkSession, folders: str | Sequence[str], name: str) -> DataFrame:
+    """The `feed_id`, `path` and `size` of one table's files. Tasks list and look, not the driver."""
+    roots = [Folders(spark, f).root for f in ([folders] if isinstance(folders, str) else folders)]
+    each_root = spark.range(0, len(roots), 1, len(roots)).select(F.lit(roots)[F.col("id")])
+    feeds = each_root.toDF("root").mapInArrow(shipped(_list_feeds), ddl(_FILE))
+    paths = derive(spread(feeds, "path"), path=f"concat(path, '/{name}.txt')")
+    size = F.arrow_udf(shipped(_file_sizes), "long").asNondeterministic()
+    return paths.withColumn("size", size("path")).where("size IS NOT NULL")
+
+
+def _range_blocks(path: str, start: int, end: int) -> Iterator[tuple[str, str]]:
+    files, name = task_filesystem(path)
+    with files.open_input_file(name) as file:
+        # The header lies in the first range that holds more than empty lines.
+        if not _is_blank(byte_range(file, 0, start)):
+            header, _ = next(cut_blocks(byte_range(file)))
+            yield from cut_blocks(byte_range(file, start, end), header=header)
+        elif end == file.size() or not _is_blank(byte_range(file, 0, end)):
+            yield from cut_blocks(byte_range(file, 0, end))
+
+
+def _is_blank(stream: BinaryIO) -> bool:
+    lines = chain([stream.readline().removeprefix(codecs.BOM_UTF8)], stream)
+    return all(line in (b"", b"\n", b"\r\n") for line in lines)
+
+
+def _read_ranges(batches: Iterator[pa.RecordBatch], table: str) -> Iterator[pa.RecordBatch]:
+    def blocks(feed_id: str, path: str, start: int, end: int) -> Iterator[tuple[str, ...]]:
         try:
-            with files.open_input_stream(path) as stream:
-                yield from ((feed_id, table, *block) for block in cut_blocks(stream))
+            yield from ((feed_id, table, *block) for block in _range_blocks(path, start, end))
         except CsvError as error:
             raise CsvError(f"bad_csv in {feed_id}/{table}.txt: {error}") from error
 
-
-def _read_files(
-    batches: Iterator[pa.RecordBatch], root: str, table: str
-) -> Iterator[pa.RecordBatch]:
-    feed_ids = (feed_id for batch in batches for feed_id in batch["feed_id"].to_pylist())
-    blocks = (block for feed_id in feed_ids for block in _file_blocks(root, feed_id, table))
-    return block_batches(blocks, pa.schema(_BLOCK))
+    ranges = (row for batch in batches for row in batch.drop_columns("size").to_pylist())
+    return block_batches((block for row in ranges for block in blocks(**row)), pa.schema(_BLOCK))
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(
+    spark: SparkSession, folders: str | Sequence[str], name: str, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
     """One table from all `<folder>/<feed_id>/<name>.txt` files, typed by column name.
 
-    There is no ledger to reject a feed in, so a broken file fails the job and is named.
+    A large file is read by many tasks, about `split_bytes` at a time. There is no ledger to reject
+    a feed in, so a broken file fails the job and is named.
     """
-    root = Folders(spark, folder).root
-    listing = shipped(partial(_list_feeds, root=root))
-    feeds = spark.range(0, 1, numPartitions=1).mapInArrow(listing, "feed_id string")
-    reading = shipped(partial(_read_files, root=root, table=name))
-    blocks = spread(feeds, "feed_id").mapInArrow(reading, ddl(_BLOCK))
+    ranges = record_ranges(table_files(spark, folders, name), split_bytes)
+    reading = shipped(partial(_read_ranges, table=name))
+    checked = check_blocks(spread(ranges, "path", "start").mapInArrow(reading, ddl(_BLOCK)))
     message = f"concat(fault, ' in ', feed_id, '/{name}.txt')"
-    checked = check_blocks(spread(blocks, "feed_id", "body"))
     sound = derive(checked, body=f"IF(fault IS NULL, body, raise_error({message}))")
     return typed_rows(sound, name, keep=["feed_id"])
 
 
-def read_feed_folders(spark: SparkSession, folder: str) -> Feed:
-    """The timetables of all unpacked feeds in `folder`."""
-    return Feed(lambda name: read_table(spark, folder, name))
+def read_feed_folders(
+    spark: SparkSession, folders: str | Sequence[str], split_bytes: int = SPLIT_BYTES
+) -> Feed:
+    """The timetables of all unpacked feeds in one or more folders."""
+    return Feed(lambda name: read_table(spark, folders, name, split_bytes))

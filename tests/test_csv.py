@@ -3,13 +3,14 @@ import io
 import random
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import assume, given, settings
 from hypothesis import strategies as st
 
 from routepulse import read_feed_folders, stop_frequency
 from routepulse.schemas import FEED_TABLES
 from routepulse.sources.csv_blocks import CsvError, cut_blocks
-from routepulse.sources.folders import read_table, unpack
+from routepulse.sources.csv_splits import record_ranges, survey_range
+from routepulse.sources.folders import read_table, table_files, unpack
 from tests.brute_force import read_csv
 from tests.helpers import assert_same_rows, tuples
 from tests.samples import MONDAY, TOWN, delivery, table, town_zip
@@ -71,6 +72,50 @@ def test_text_returns_exactly_from_files_of_every_layout(spark, tmp_path):
     )
 
 
+@settings(deadline=None, database=None, derandomize=True, max_examples=500)
+@given(
+    st.lists(st.sampled_from(["a", 'b"', ',"",', ',"\n",', '\n"x""\n\n,"\n', '\n"\n"\r\n', "\n"])),
+    st.integers(1, 12),
+)
+def test_outlooks_lead_to_true_record_borders(pieces, split_bytes):
+    assume(content := "".join(pieces).encode())
+    borders, inside = [], False
+    for start in range(0, len(content), split_bytes):
+        outlook = survey_range(io.BytesIO(content), start, min(start + split_bytes, len(content)))
+        borders.append(outlook.border_inside if inside else outlook.border_outside)
+        inside = outlook.open_inside if inside else outlook.open_outside
+    borders = [border for border in borders if border is not None]
+    parts = [content[start:end] for start, end in zip(borders, [*borders[1:], None])]
+    assert [record for part in parts for record in read_csv(part)] == read_csv(content)
+    assert not inside
+
+
+def test_one_large_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    rng = random.Random(1)
+    # Fields that look like records, or like the other end of a quote, from any later byte.
+    fields = ['"\n"', '"7,x\n8,y\n"', '5" disk', '"\n""\n"', '",\r\n"', "\ufeff😀", '""', "plain"]
+    records = [f"{rng.choice(fields)},{rng.choice(fields)}\n" for _ in range(4000)]
+    records.insert(2000, 'long,"' + "9,z\n" * 500 + "x" * 900 + '"\n')
+    content = ("\ufeff" + "\r\n" * 200 + "stop_id,stop_desc\n" + "".join(records)).encode()
+    write_files(tmp_path / "a/town", stops=content)
+    write_files(tmp_path / "b/village", stops=b"stop_desc\nsmall")
+    folders = [f"{tmp_path}/a", f"{tmp_path}/b"]
+
+    ranges = record_ranges(table_files(spark, folders[0], "stops"), 97)
+    starts, ends = zip(*tuples(ranges, "start", "end"))
+    assert starts == (0, *ends[:-1]) and ends[-1] == len(content) and len(starts) > 500
+    read = read_table(spark, folders, "stops", split_bytes=97)
+    found = tuples(read, "coalesce(stop_id, '')", "coalesce(stop_desc, '')", "spark_partition_id()")
+    assert [list(row[:2]) for row in found] == sorted([*read_csv(content)[1:], ["", "small"]])
+    assert len({row[2] for row in found}) == 8
+
+
+def test_a_quote_left_open_is_found_in_a_split_file(spark, tmp_path):
+    write_files(tmp_path / "town", stops=b"stop_id\n" + b"a\n" * 50 + b'"open\n' + b"b\n" * 50)
+    with pytest.raises(Exception, match="bad_csv in town/stops.txt: a quote is left open"):
+        read_table(spark, str(tmp_path), "stops", split_bytes=16).collect()
+
+
 def test_one_reader_serves_all_tables_of_unpacked_archives(spark, town, tmp_path):
     unpack(table(spark, "feed_archives", [delivery(7, town_zip())]), str(tmp_path))
     assert {path.stem: path.read_text() for path in (tmp_path / "7").iterdir()} == TOWN
