@@ -1,27 +1,17 @@
 """Zipped feeds. One download of one feed is a *delivery*; an accepted delivery is an *edition*."""
 
-import io
 import os
-import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import cache, cached_property, partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from routepulse.feed import Feed
 from routepulse.operators.editions import EDITION_ORDER
 from routepulse.relational import derive, summarize
-from routepulse.schemas import FEED_TABLES
-from routepulse.sources.csv_blocks import (
-    CsvError,
-    bind_blocks,
-    block_batches,
-    check_blocks,
-    cut_blocks,
-    typed_rows,
-)
-from routepulse.workspace import scratch_table, shipped, spread, widen
+from routepulse.sources.csv_blocks import bind_blocks, check_blocks, typed_rows
+from routepulse.sources.zips import DELIVERY, are_files, inflated
+from routepulse.workspace import scratch_table, spread, widen
 
 REQUIRED_TABLES = ("stops", "stop_times", "routes", "trips")
 CALENDAR_TABLES = ("calendar", "calendar_dates")
@@ -29,15 +19,12 @@ CALENDAR_TABLES = ("calendar", "calendar_dates")
 BOTH_IDS = ("delivery_id", "feed_id")
 EACH_AS_A_FEED = ("delivery_id AS feed_id",)
 
-_DELIVERY = ("delivery_id", "feed_id", "published_at")
-_BLOCK = ("table_name", "header", "body", "damage")
-_TABLE_OF_MEMBER = {f"{name}.txt": name for name in FEED_TABLES}
-
 
 def archives_from_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Zip files, or folders of them, as deliveries. A file's name without `.zip` is its feed.
+    """Zip files, or folders of them, as deliveries with a `path`. No file is opened yet.
 
-    Files that share a name are told apart by the folders they differ in: `x/gtfs` and `y/gtfs`.
+    A file's name without `.zip` is its feed. Files that share a name are told apart by the folders
+    they differ in: `x/gtfs` and `y/gtfs`.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]").load(paths)
     files = derive(files, stem="left(path, length(path) - length('.zip'))")
@@ -51,68 +38,37 @@ def archives_from_files(spark: SparkSession, paths: str | Sequence[str]) -> Data
         f"IF(paths IS NULL, name, {distinct}) AS feed_id",
         "modificationTime AS published_at",
         "modificationTime AS received_at",
-        "content",
+        "path",
     )
 
 
-def _archive_blocks(content: bytes | None) -> Iterator[tuple]:
-    """The blocks of an archive's tables, and a last row that says whether the zip was intact."""
-    try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            for member in archive.infolist():
-                table = _TABLE_OF_MEMBER.get(member.filename)
-                if table and member is archive.getinfo(member.filename):
-                    try:
-                        with archive.open(member) as stream:
-                            yield from ((table, *block, None) for block in cut_blocks(stream))
-                        continue
-                    except CsvError:
-                        yield table, None, None, "bad_csv"
-                # Reading a member to its end verifies its checksum.
-                with archive.open(member) as stream:
-                    while stream.read(1 << 20):
-                        pass
-    except MemoryError:
-        raise
-    except Exception:
-        # The bytes are in memory, so whatever the zip and its codecs raise is the archive's fault.
-        yield None, None, None, "unreadable"
-    else:
-        yield None, None, None, None
-
-
-def _inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"row": "int64", **dict.fromkeys(_BLOCK, "string")})
-    for batch in batches:
-        rows = (
-            (row, *block)
-            for row, content in enumerate(batch["content"])
-            for block in _archive_blocks(content.as_py())
-        )
-        for blocks in block_batches(rows, schema):
-            owners = batch.select(_DELIVERY).take(blocks["row"])
-            yield pa.record_batch([*owners.columns, *blocks.columns[1:]], [*_DELIVERY, *_BLOCK])
-
-
 def _names(names: Sequence[str]) -> str:
     return f"array({', '.join(map(repr, names))})"
 
 
-def _inflated(archives: DataFrame) -> DataFrame:
-    like = archives.selectExpr(*_DELIVERY, *(f"CAST(NULL AS STRING) AS {c}" for c in _BLOCK))
-    return archives.select(*_DELIVERY, "content").mapInArrow(shipped(_inflate), like.schema)
+def _stored(blocks: DataFrame) -> DataFrame:
+    # Sorted, so that reading one table skips the pages of the others.
+    return scratch_table(blocks.sortWithinPartitions("table_name"))
 
 
 class Deliveries:
-    """A table of archives. A broken archive gets a status and stops nothing.
+    """A table of archives, each a `content` or a `path`. A broken one gets a status and stops nothing.
 
-    All are checked as they inflate, and no text leaves the task. Only those that are then chosen
-    are inflated again and stored, so superseded editions cost neither a shuffle nor space.
+    Rows hold the many small editions of a download history. They are checked as they inflate, and
+    only the chosen ones are inflated again and stored, so superseded editions cost neither a shuffle
+    nor space. Files may be huge, so each is inflated once and its blocks are checked by all tasks.
     """
 
     def __init__(self, archives: DataFrame):
         self._archives = widen(archives, "delivery_id")
 
+    @cached_property
+    def _checked(self) -> DataFrame:
+        blocks = inflated(self._archives)
+        if are_files(self._archives):
+            return _stored(check_blocks(spread(blocks, "delivery_id", "body")))
+        return check_blocks(blocks)
+
     @cached_property
     def ledger(self) -> DataFrame:
         """One row per delivery with the `tables` it has and its `status`.
@@ -121,8 +77,8 @@ class Deliveries:
         `bad_value` and `ok`.
         """
         found = summarize(
-            check_blocks(_inflated(self._archives)),
-            _DELIVERY,
+            self._checked,
+            DELIVERY,
             tables="sort_array(collect_set(table_name))",
             faults="collect_set(IF(body IS NULL, damage, fault))",
         )
@@ -133,12 +89,12 @@ class Deliveries:
             WHEN array_contains(faults, 'bad_csv') THEN 'bad_csv'
             WHEN array_contains(faults, 'bad_value') THEN 'bad_value'
             ELSE 'ok' END"""
-        return scratch_table(found.selectExpr(*_DELIVERY, "tables", f"{status} AS status"))
+        return scratch_table(found.selectExpr(*DELIVERY, "tables", f"{status} AS status"))
 
     @cached_property
     def accepted(self) -> DataFrame:
         """The ids and stamp of each delivery that is `ok`."""
-        return self.ledger.where("status = 'ok'").select(*_DELIVERY)
+        return self.ledger.where("status = 'ok'").select(*DELIVERY)
 
     @cached_property
     def current(self) -> DataFrame:
@@ -156,11 +112,11 @@ class Deliveries:
 
     def blocks(self, chosen: DataFrame) -> DataFrame:
         """The stored blocks of the chosen accepted deliveries."""
-        inflated = _inflated(self._archives.join(chosen, "delivery_id", "semi"))
+        if are_files(self._archives):
+            return self._checked.where("body IS NOT NULL").join(chosen, "delivery_id", "semi")
+        blocks = inflated(self._archives.join(chosen, "delivery_id", "semi"))
         # From here on no task holds a whole archive, however large that is.
-        bound = bind_blocks(spread(inflated, "delivery_id", "body")).drop("damage")
-        # Sorted, so that reading one table skips the pages of the others.
-        return scratch_table(bound.sortWithinPartitions("table_name"))
+        return _stored(bind_blocks(spread(blocks, "delivery_id", "body")).drop("damage"))
 
     def feed(self, chosen: DataFrame, ids: Sequence[str] = ("feed_id",)) -> Feed:
         """The typed tables of the chosen accepted deliveries, each row led by `ids`.
