@@ -5,11 +5,14 @@ by trip, so that it can reuse the partitioning of that join.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from routepulse.buckets import bucket_count, read_buckets, write_buckets
 from routepulse.functions.clock import clock_seconds, clock_text, is_malformed
 from routepulse.operators.trips import TRIP
 from routepulse.relational import derive, lookup, over
-from routepulse.workspace import scratch_table
+from routepulse.schemas import ddl
+from routepulse.workspace import observed, scratch_path, scratch_table
 
 CALL_ORDER = ("stop_sequence", "stop_id", "arrival_s", "departure_s")
 
@@ -35,13 +38,40 @@ def malformed_times(stop_times: DataFrame) -> DataFrame:
     )
 
 
+class TimeCheck:
+    """Looks for malformed times while a job makes its own pass over the `watched` calls.
+
+    `stop_times` must come straight from files. Only those that turn out flawed are read again.
+    """
+
+    def __init__(self, stop_times: DataFrame):
+        self._stop_times = stop_times
+        flawed = derive(stop_times, flawed=f"IF({_HAS_MALFORMED_TIME}, _metadata.file_path, NULL)")
+        watched, self._found = observed(flawed, files="collect_set(flawed)")
+        self.watched = watched.drop("flawed")
+
+    def malformed_times(self) -> DataFrame:
+        """The `malformed_times` of all calls. Ask only after the job's first action has ended."""
+        if (found := self._found()) is None:
+            return malformed_times(self._stop_times)
+        return malformed_times(self._stop_times.where(F.col("_metadata.file_path").isin(found["files"])))
+
+
+def _with_trips(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
+    # Stored, the trips have a known size. If it is small they are broadcast, and no call moves.
+    if not (buckets := bucket_count(stop_times)):
+        return lookup(stop_times, scratch_table(trips), TRIP)
+    write_buckets(trips, path := scratch_path(trips.sparkSession), buckets)
+    return stop_times.join(read_buckets(trips.sparkSession, path, ddl(dict(trips.dtypes))), list(TRIP))
+
+
 def trip_calls(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     """The columns of `trips` beside each of their calls. Repeated rows stay. Works on streams.
 
-    This is the cheap input for measures that ignore repeats anyway, such as distinct trips.
+    This is the cheap input for measures that ignore repeats anyway, such as distinct trips. Calls
+    that are stored in buckets stay where they are, however many the trips are.
     """
-    # Stored, the trips have a known size. If it is small they are broadcast, and no call moves.
-    calls = lookup(stop_times.where("stop_id IS NOT NULL"), scratch_table(trips), TRIP)
+    calls = _with_trips(stop_times.where("stop_id IS NOT NULL"), trips)
     return with_seconds(calls).select(*trips.columns, *CALL_ORDER)
 
 

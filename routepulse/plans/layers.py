@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from routepulse import exports
 from routepulse.feed import Feed
 from routepulse.operators import layouts, routes
-from routepulse.operators.calls import malformed_times
+from routepulse.operators.calls import TimeCheck
 from routepulse.plans.common import DEFAULT_DATE, job_folder, open_day
 from routepulse.sources.layers import read_layer, write_layer
 from routepulse.sources.tables import load_table
@@ -28,16 +28,16 @@ def _publish(
 ) -> DataFrame:
     feed, day = open_day(spark, data_dir, service_date)
     folder = job_folder(spark, output_dir, name)
-
-    def write() -> DataFrame:
+    if not uses_times:
         rows = materialize(build(feed, day))
         write_layer(rows, f"{folder}/{name}")
         return rows
 
-    if not uses_times:
-        return write()
-    check_times = partial(report, malformed_times(feed.stop_times), folder, "malformed_times")
-    return concurrently(spark, [write, check_times])[0]
+    times = TimeCheck(feed.stop_times)
+    rows = materialize(build(feed.replacing(stop_times=times.watched), day))
+    report_times = partial(report, times.malformed_times(), folder, "malformed_times")
+    concurrently(spark, [partial(write_layer, rows, f"{folder}/{name}"), report_times])
+    return rows
 
 
 def bus_stop_frequency(

@@ -6,7 +6,7 @@ from routepulse.functions.clock import wrap_midnight
 from routepulse.operators import calls, extracts, services, trips, windows
 from routepulse.plans.common import DEFAULT_DATE, job_folder, open_day, requested_days
 from routepulse.relational import stack, summarize
-from routepulse.sources.tables import load_feed, load_table
+from routepulse.sources.tables import load_feed, load_table, save_bucketed
 from routepulse.versions import report, save_tables
 
 
@@ -75,6 +75,17 @@ def stop_events(spark: SparkSession, data_dir: str, service_date: str = DEFAULT_
     )
 
 
+def bucketed_stop_events(
+    spark: SparkSession,
+    data_dir: str,
+    service_date: str = DEFAULT_DATE,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Store the timetables in buckets by trip, and read the day's calls from there unshuffled."""
+    folder = job_folder(spark, output_dir, "bucketed_stop_events")
+    return stop_events(spark, save_bucketed(load_feed(spark, data_dir), folder), service_date)
+
+
 def trip_hops(spark: SparkSession, data_dir: str, service_date: str = DEFAULT_DATE) -> DataFrame:
     """The moves from stop to stop that the day's vehicles make, with their running times."""
     feed, day = open_day(spark, data_dir, service_date)

@@ -1,9 +1,16 @@
 """Input tables stored as `<folder>/<table>.parquet`, each a file or a folder of files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from routepulse.buckets import read_buckets, write_buckets
 from routepulse.feed import Feed
 from routepulse.schemas import FEED_TABLES, STORED_TABLES, ddl
+from routepulse.versions import VersionedFolder
+from routepulse.workspace import concurrently, shuffle_width
+
+BUCKETED_TABLES = ("trips", "stop_times")
 
 # Other publishers have these tables under `partner_<name>`, and the rest as lists in their trips.
 PARTNER_TABLES = ("stops", "trips", "stop_times", "shapes")
@@ -11,8 +18,10 @@ PARTNER_LISTS = ("routes", "calendar", "calendar_dates")
 
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One stored table, read with its declared schema."""
-    return spark.read.schema(ddl(STORED_TABLES[name])).parquet(f"{folder}/{name}.parquet")
+    """One stored table, read with its declared schema and, if it has any, in its buckets."""
+    path, columns = f"{folder}/{name}.parquet", ddl(STORED_TABLES[name])
+    bucketed = read_buckets(spark, path, columns) if name in BUCKETED_TABLES else None
+    return spark.read.schema(columns).parquet(path) if bucketed is None else bucketed
 
 
 def load_feed(spark: SparkSession, folder: str) -> Feed:
@@ -20,6 +29,26 @@ def load_feed(spark: SparkSession, folder: str) -> Feed:
     return Feed(lambda name: load_table(spark, folder, name))
 
 
+def save_bucketed(feed: Feed, root: str, buckets: int | None = None) -> str:
+    """Publish the eight tables as a data folder in which no job has to shuffle the calls.
+
+    Calls and trips lie in the same `buckets`, by default one per shuffle partition. Their repeated
+    rows are stored once, so that a heap of copies crowds no bucket. Returns the folder, which
+    `load_feed` and every timetable job take like any other.
+    """
+    spark = feed.trips.sparkSession
+
+    def write(name: str, path: str) -> None:
+        if name in BUCKETED_TABLES:
+            write_buckets(feed.table(name).distinct(), path, buckets or shuffle_width(spark))
+        else:
+            feed.table(name).write.parquet(path)
+
+    with VersionedFolder(spark, root).publish(replaces=True) as version:
+        concurrently(spark, (partial(write, n, f"{version.path}/{n}.parquet") for n in FEED_TABLES))
+    return version.path
+
+
 def _partner_rows(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if name in PARTNER_TABLES:
         reader = spark.read.schema(ddl(STORED_TABLES[name]))
