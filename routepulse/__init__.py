@@ -12,7 +12,8 @@ from routepulse.session import open_session, session_builder
 from routepulse.sources.archives import read_feed_zips
 from routepulse.sources.folders import read_feed_folders
 from routepulse.sources.layers import read_layer, write_layer
-from routepulse.sources.tables import load_feed
+from routepulse.sources.shapefile_source import register_shapefiles
+from routepulse.sources.tables import load_feed, save_bucketed
 from routepulse.workspace import clear_scratch
 
 __all__ = [
@@ -30,7 +31,9 @@ __all__ = [
     "read_feed_folders",
     "read_feed_zips",
     "read_layer",
+    "register_shapefiles",
     "route_segments",
+    "save_bucketed",
     "segment_frequency",
     "session_builder",
     "stop_frequency",

@@ -1,27 +1,22 @@
 """Map layers as ESRI Shapefiles in EPSG:4326: `<root>/version=<n>/feed_id=<feed>/part-*.shp`.
 
-Tasks write whole sets under names of their own. Spark then commits the list of sets from exactly
-one attempt of each task, and only those sets are moved into place. So a lost, repeated or
-speculative task leaves no partial or doubled set, and the layer appears as one new version.
+The `shapefile` data source fills a new version, which then replaces the layer all at once.
 """
 
 import re
-import uuid
-from collections.abc import Iterator, Sequence
-from functools import partial
-from itertools import count, pairwise
+from collections.abc import Sequence
+from itertools import count
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from routepulse.files import Folders, safe_name, task_filesystem
-from routepulse.schemas import LINE, POINT, ddl
-from routepulse.sources.shapefile import EXTENSIONS, MAX_NAME_CHARS, decode_set, encode_set
+from routepulse.sources.shapefile import MAX_NAME_CHARS
+from routepulse.sources.shapefile_source import (
+    FORMAT,
+    SET_RECORDS,
+    check_schema,
+    register_shapefiles,
+)
 from routepulse.versions import VersionedFolder
-from routepulse.workspace import empty_table, for_each_batch, shipped, spread
 
 # Field names for the layer columns that are longer than a Shapefile allows.
 SHORT_NAMES = {
@@ -40,23 +35,6 @@ SHORT_NAMES = {
     "delivery_id": "delivery",
 }
 
-# A set is closed at whichever comes first, far below the format's limit of 2 GB a file.
-SET_RECORDS = 100_000
-_SET_BYTES = 128 * 1024 * 1024
-
-_FIELD_TYPES = {
-    "string",
-    "tinyint",
-    "smallint",
-    "int",
-    "bigint",
-    "float",
-    "double",
-    "date",
-    "boolean",
-}
-_SETS = {"feed_id": "string", "draft": "string", "stem": "string"}
-
 
 def field_names(columns: Sequence[str]) -> list[str]:
     """Distinct names of at most ten characters. Shapefile readers ignore case."""
@@ -71,60 +49,6 @@ def field_names(columns: Sequence[str]) -> list[str]:
     return list(names.values())
 
 
-def _check_columns(layer: DataFrame) -> None:
-    columns = dict(layer.dtypes)
-    if columns.pop("geometry", None) not in (POINT, LINE) or columns.get("feed_id") != "string":
-        raise ValueError("A layer needs a text column feed_id and a geometry of points or lines")
-    if unfit := [name for name, kind in columns.items() if kind not in _FIELD_TYPES]:
-        raise ValueError(f"A Shapefile cannot hold the columns {', '.join(unfit)}")
-
-
-def _sets(batches: Iterator[pa.RecordBatch], set_records: int) -> Iterator[pa.Table]:
-    """Cut batches that are sorted by feed into tables of one feed and bounded size."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        for start, end in pairwise([0, *pc.run_end_encode(batch["feed_id"]).run_ends.to_pylist()]):
-            for first in range(start, end, set_records):
-                piece = batch[first : min(first + set_records, end)]
-                if held and (
-                    held[0]["feed_id"][0] != piece["feed_id"][0]
-                    or sum(map(len, held)) + len(piece) > set_records
-                    or sum(part.nbytes for part in held) > _SET_BYTES
-                ):
-                    yield pa.Table.from_batches(held)
-                    held = []
-                held.append(piece)
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def _write_drafts(
-    batches: Iterator[pa.RecordBatch], drafts: str, set_records: int
-) -> Iterator[pa.RecordBatch]:
-    files, folder = task_filesystem(drafts)
-    for number, records in enumerate(_sets(batches, set_records)):
-        feed_id, draft = records["feed_id"][0].as_py(), uuid.uuid4().hex
-        for extension, content in encode_set(records.drop_columns("feed_id")).items():
-            with files.open_output_stream(f"{folder}/{draft}.{extension}") as file:
-                file.write(content)
-        stem = f"feed_id={safe_name(feed_id)}/part-{TaskContext.get().partitionId():05}-{number}"
-        yield pa.record_batch([[feed_id], [draft], [stem]], names=list(_SETS))
-
-
-def _move_drafts(sets: pa.RecordBatch, drafts: str, target: str) -> None:
-    (files, drafts), (_, target) = task_filesystem(drafts), task_filesystem(target)
-    for draft, stem in zip(sets["draft"].to_pylist(), sets["stem"].to_pylist()):
-        files.create_dir(f"{target}/{stem.partition('/')[0]}")
-        for extension in EXTENSIONS:
-            placed = f"{target}/{stem}.{extension}"
-            try:
-                files.move(f"{drafts}/{draft}.{extension}", placed)
-            except OSError:
-                # An earlier attempt of this task may have moved the file already.
-                if not files.get_file_info(placed).is_file:
-                    raise
-
-
 def write_layer(
     layer: DataFrame, root: str, source: str | None = None, set_records: int = SET_RECORDS
 ) -> str:
@@ -132,21 +56,14 @@ def write_layer(
 
     `source` is a note on what the layer was made from; `layer_source` gives it back.
     """
-    _check_columns(layer)
-    spark = layer.sparkSession
     records = layer.toDF(*field_names(layer.columns))
-    notes = {"source": source, "columns": dict(records.dtypes)}
-    with VersionedFolder(spark, root).publish(replaces=True, **notes) as version:
-        folders, drafts = Folders(spark, version.path), f"{version.path}/drafts"
-        folders.create_folder(drafts)
-        # Rebalancing gathers small feeds into one task and splits a large feed over many.
-        by_feed = records.hint("rebalance", "feed_id").sortWithinPartitions("feed_id")
-        write = partial(_write_drafts, drafts=drafts, set_records=set_records)
-        version.write(sets=by_feed.mapInArrow(shipped(write), ddl(_SETS)))
-        committed = spark.read.schema(ddl(_SETS)).parquet(f"{version.path}/sets")
-        for_each_batch(committed, partial(_move_drafts, drafts=drafts, target=version.path))
-        folders.discard(drafts)
-    return VersionedFolder(spark, root).latest().path
+    check_schema(records.schema)
+    register_shapefiles(layer.sparkSession)
+    # Rebalancing gathers small feeds into one task and splits a large feed over many.
+    by_feed = records.hint("rebalance", "feed_id").sortWithinPartitions("feed_id")
+    with VersionedFolder(layer.sparkSession, root).publish(replaces=True, source=source) as version:
+        by_feed.write.save(version.path, FORMAT, "append", set_records=set_records)
+    return version.path
 
 
 def layer_source(spark: SparkSession, root: str) -> str | None:
@@ -155,25 +72,7 @@ def layer_source(spark: SparkSession, root: str) -> str | None:
     return versions[-1].notes["source"] if versions else None
 
 
-def _read_sets(
-    batches: Iterator[pa.RecordBatch], folder: str, schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
-    files, folder = task_filesystem(folder)
-    feed_place = schema.get_field_index("feed_id")
-    for entry in (entry for batch in batches for entry in batch.to_pylist()):
-        contents = {}
-        for extension in ("dbf", "shx", "shp"):
-            with files.open_input_stream(f"{folder}/{entry['stem']}.{extension}") as file:
-                contents[extension] = file.read()
-        records = decode_set(contents, schema.remove(feed_place))
-        feed_ids = pa.repeat(entry["feed_id"], len(records))
-        yield from records.add_column(feed_place, "feed_id", feed_ids).to_batches()
-
-
 def read_layer(spark: SparkSession, root: str) -> DataFrame:
     """What the Shapefiles of the current layer at `root` hold, under their field names."""
-    folder = VersionedFolder(spark, root)
-    version = folder.latest()
-    schema = empty_table(spark, version.notes["columns"]).schema
-    read = partial(_read_sets, folder=version.path, schema=to_arrow_schema(schema))
-    return spread(folder.read("sets", _SETS), "stem").mapInArrow(shipped(read), schema)
+    register_shapefiles(spark)
+    return spark.read.load(VersionedFolder(spark, root).latest().path, FORMAT)

@@ -1,16 +1,22 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
-from routepulse import read_layer, write_layer
+from routepulse import load_feed, read_layer, register_shapefiles, stop_frequency, write_layer
+from routepulse.operators.calls import TimeCheck
 from routepulse.plans import layers
 from routepulse.schemas import LINE, POINT
+from routepulse.sources import shapefile_source
 from routepulse.sources.layers import SHORT_NAMES, field_names
+from routepulse.sources.shapefile import encode_set
+from routepulse.sources.shapefile_source import ShapefileWriter
 from routepulse.versions import VersionedFolder
 from tests.brute_force import read_shapefile
 from tests.helpers import assert_same_rows, by_sql, settings, tuples
+from tests.samples import MONDAY, TOWN, arrow_table, parse
 
 
 def records_in(folder: str | Path) -> list[dict]:
@@ -122,6 +128,43 @@ def test_a_failed_write_leaves_the_earlier_layer_and_nothing_else(spark, tmp_pat
     assert len(records_in(tmp_path)) == read_layer(spark, str(tmp_path)).count() == 3
 
 
+def test_a_commit_moves_nothing_and_keeps_one_attempt_per_task(spark, tmp_path, monkeypatch):
+    def lose_executor(records):
+        if records["id"][0].as_py() == 20:
+            raise SystemExit
+        return encode_set(records)
+
+    layer = numbered_points(spark, 25)
+    batches = layer.toArrow().combine_chunks().to_batches()
+    writer = ShapefileWriter(str(tmp_path), layer.schema, set_records=10)
+    chosen = writer.write(iter(batches))
+    placed = {path: path.stat().st_ino for path in tmp_path.glob("feed_id=*/*")}
+    writer.write(iter(batches))
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(shapefile_source, "encode_set", lose_executor)
+        patch.setattr(shapefile_source._LayerFolder, "withdraw", lambda *_: None)
+        writer.write(iter(batches))
+    assert len(records_in(tmp_path)) == 25 + 25 + 20
+
+    writer.commit([chosen])
+    with pytest.raises(RuntimeError, match="has ended"):
+        writer.write(iter(batches))
+    assert {path: path.stat().st_ino for path in tmp_path.glob("feed_id=*/*")} == placed
+    register_shapefiles(spark)
+    assert_same_rows(spark.read.format("shapefile").load(str(tmp_path)), layer)
+    with pytest.raises(Exception, match="holds a layer already"):
+        layer.write.format("shapefile").mode("append").save(str(tmp_path))
+
+
+def test_an_abort_removes_only_the_files_of_its_own_job(spark, tmp_path):
+    (theirs := tmp_path / "feed_id=town/theirs.shp").parent.mkdir()
+    theirs.touch()
+    layer = numbered_points(spark, 5)
+    writer = ShapefileWriter(str(tmp_path), layer.schema)
+    writer.abort([writer.write(iter(layer.toArrow().to_batches())), None])
+    assert [path for path in tmp_path.rglob("*") if path.is_file()] == [theirs]
+
+
 def test_unfit_columns_are_refused_before_writing(spark, tmp_path):
     layer = numbered_points(spark, 1)
     for unfit in (layer.drop("geometry"), layer.selectExpr("*", "array(1) AS numbers")):
@@ -136,3 +179,28 @@ def test_a_layer_job_writes_its_rows_and_reports_malformed_times(spark, odd_data
     malformed = sum(row["malformed"] for row in by_sql(odd_data, "clock_seconds"))
     assert spark.read.parquet(f"{tmp_path}/malformed_times/*/rows").count() == malformed
     assert f"Malformed times: {malformed}" in caplog.text
+
+
+def stored_calls(spark, folder: Path, **files: list[dict]):
+    (folder / "stop_times.parquet").mkdir()
+    for name, records in files.items():
+        pq.write_table(arrow_table("stop_times", records), folder / "stop_times.parquet" / name)
+    return load_feed(spark, str(folder)).stop_times
+
+
+@pytest.mark.parametrize("time", ["8:00:00", "8h"])
+def test_only_flawed_files_are_read_again_for_the_report(spark, town, tmp_path, time):
+    uncounted = [{"feed_id": "town", "arrival_time": time}]
+    calls = stored_calls(spark, tmp_path, sound=parse("stop_times", TOWN["stop_times"]), odd=uncounted)
+    times = TimeCheck(calls)
+    assert len(stop_frequency(town.replacing(stop_times=times.watched), MONDAY).collect()) == 4
+    # Spoiled on purpose, so that reading a sound file a second time would fail.
+    for name in ["sound"] if time == "8h" else ["sound", "odd"]:
+        (tmp_path / "stop_times.parquet" / name).write_bytes(b"spoiled")
+    assert tuples(times.malformed_times(), "arrival_time") == [("8h",)] * (time == "8h")
+
+
+def test_times_are_checked_even_if_the_job_needed_no_call(spark, town, tmp_path):
+    times = TimeCheck(stored_calls(spark, tmp_path, odd=[{"feed_id": "town", "arrival_time": "8h"}]))
+    assert stop_frequency(town.replacing(stop_times=times.watched), date(2000, 1, 1)).collect() == []
+    assert times.malformed_times().count() == 1
