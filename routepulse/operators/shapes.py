@@ -13,15 +13,16 @@ from routepulse.functions.planar import distance, line_length, on_globe, point
 from routepulse.kernels.thinning import thin_lines
 from routepulse.relational import derive, in_ranges, lookup, over, running_sum, stack, summarize
 from routepulse.schemas import LINE
-from routepulse.workspace import scratch_table, shipped
+from routepulse.workspace import materialize, observed, shipped, shuffle_width, up_to_last_shuffle
 
 SHAPE = ("feed_id", "shape_id")
 
-# The sequence numbers that one piece of a shape covers.
+# The sequence numbers that one task puts in order, and the most vertices that one row holds.
 PIECE_SPAN = 65_536
+PIECE_POINTS = 4096
 
 _VERTEX = ("seq", "lon", "lat")
-_PLACE = ("span", "_range")
+_PLACE = ("span", "_range", "part")
 _PIECE = (*SHAPE, *_PLACE)
 _PIECE_ORDER = over(SHAPE, _PLACE)
 
@@ -58,50 +59,71 @@ def shape_lines(shapes: DataFrame) -> DataFrame:
     )
 
 
-def placed_points(shapes: DataFrame, piece_span: int = PIECE_SPAN) -> DataFrame:
-    """The points with a `span` and a `_range`, which cut each shape, in order, into small pieces.
-
-    A span covers `piece_span` sequence numbers. One that repeated numbers have crowded with many
-    more points than that is shared out over the tasks in ranges.
-    """
-    points, span = derive(_points(shapes), span=f"seq DIV {int(piece_span)}"), ["span", *SHAPE]
-    crowded = summarize(points, span, npoints="count(*)").where(F.col("npoints") > 2 * piece_span)
-    if crowded.isEmpty():
-        return derive(points, _range="0")
-    crowded = scratch_table(crowded)
-    shared_out = in_ranges(lookup(points, crowded, span, "semi").distinct(), [*SHAPE, *_VERTEX])
-    return stack([derive(lookup(points, crowded, span, "anti"), _range="0"), shared_out])
+def _in_pieces(points: DataFrame, piece_points: int) -> DataFrame:
+    rank = f"dense_rank() {over([*SHAPE, 'span', '_range'], _VERTEX)}"
+    parted = derive(points, part=f"({rank} - 1) DIV {int(piece_points)}")
+    return summarize(parted, _PIECE, vertices="sort_array(collect_set(struct(seq, lon, lat)))")
 
 
-def _pieces(shapes: DataFrame, piece_span: int) -> tuple[DataFrame, DataFrame]:
-    """Shapes as arrays of `vertices`, one per piece of `placed_points`, and their outlines.
+def shape_pieces(
+    shapes: DataFrame, piece_span: int = PIECE_SPAN, piece_points: int = PIECE_POINTS
+) -> DataFrame:
+    """Shapes as stored arrays of at most `piece_points` `vertices`, from one scan and one shuffle.
 
-    A long shape is spread over many tasks; only its outlines, each with the vertex `before` it,
-    meet in one.
+    Each `span` of sequence numbers is sorted by a task of its own, so a long shape is spread over
+    many. Repeated numbers can still crowd a span. The scan watches for that, and before any task has
+    begun to sort, such a table is dealt out in even ranges instead.
     """
-    # Joining the two implies this filter. With it in both, they share one scan and shuffle.
-    pieces = summarize(
-        placed_points(shapes, piece_span).where("span IS NOT NULL AND _range IS NOT NULL"),
-        _PIECE,
-        vertices="sort_array(collect_set(struct(seq, lon, lat)))",
-    )
-    outlines = pieces.selectExpr(
+    points = derive(_points(shapes), span=f"seq DIV {int(piece_span)}")
+    watched, statistics = observed(points, top="approx_top_k(xxhash64(feed_id, shape_id, span), 1)")
+    pieces = up_to_last_shuffle(_in_pieces(derive(watched, _range="0"), piece_points))
+    if seen := statistics():
+        fair_share = max(2 * piece_span, seen["rows"] / shuffle_width(shapes.sparkSession))
+        if any(span["count"] > fair_share for span in seen["top"]):
+            pieces = _in_pieces(in_ranges(points.distinct(), [*SHAPE, *_VERTEX]), piece_points)
+    return materialize(pieces)
+
+
+def _outlines(pieces: DataFrame) -> DataFrame:
+    """What other pieces need to know of each, and the vertex `before` it. Only these meet by shape."""
+    return pieces.selectExpr(
         *_PIECE,
         "vertices[0] AS first",
         f"lag(element_at(vertices, -1)) {_PIECE_ORDER} AS before",
         "size(vertices) AS npoints",
         f"{line_length('vertices')} AS length",
     )
-    return pieces, outlines
 
 
-def shape_edges(shapes: DataFrame, piece_span: int = PIECE_SPAN) -> DataFrame:
+def measured_pieces(pieces: DataFrame) -> DataFrame:
+    """The `shape_pieces` of lines, each with its place in the `whole` length of its line.
+
+    `piece_no` counts from 0, the first vertex has the number `first_no` and lies `start` along the
+    line, and `before` is the vertex before it.
+    """
+    advance = f"coalesce(lag(length) {_PIECE_ORDER} + {distance('before', 'first')}, 0D)"
+    starts = derive(
+        derive(_outlines(pieces), advance=advance),
+        piece_no=f"row_number() {_PIECE_ORDER} - 1",
+        first_no=f"{running_sum('npoints', SHAPE, _PLACE)} - npoints",
+        start=running_sum("advance", SHAPE, _PLACE),
+    ).selectExpr(
+        *_PIECE,
+        *("piece_no", "first_no", "start", "length", "before"),
+        f"max(start + length) {over(SHAPE)} AS whole",
+        f"sum(npoints) {over(SHAPE)} >= 2 AS is_line",
+    )
+    return pieces.join(starts.where("is_line"), list(_PIECE))
+
+
+def shape_edges(
+    shapes: DataFrame, piece_span: int = PIECE_SPAN, piece_points: int = PIECE_POINTS
+) -> DataFrame:
     """The straight edge from each vertex to the next one of its shape."""
-    pieces, outlines = _pieces(shapes, piece_span)
+    pieces = shape_pieces(shapes, piece_span, piece_points)
     inner = pieces.selectExpr(*SHAPE, f"inline({neighbour_pairs('vertices')}) AS (tail, head)")
-    seams = outlines.where("before IS NOT NULL").selectExpr(
-        *SHAPE, "before AS tail", "first AS head"
-    )
+    seams = _outlines(pieces).where("before IS NOT NULL")
+    seams = seams.selectExpr(*SHAPE, "before AS tail", "first AS head")
     return stack([inner, seams]).selectExpr(
         *SHAPE,
         "tail.lat AS start_lat",
@@ -112,23 +134,12 @@ def shape_edges(shapes: DataFrame, piece_span: int = PIECE_SPAN) -> DataFrame:
     )
 
 
-def shape_vertices(shapes: DataFrame, piece_span: int = PIECE_SPAN) -> DataFrame:
+def shape_vertices(
+    shapes: DataFrame, piece_span: int = PIECE_SPAN, piece_points: int = PIECE_POINTS
+) -> DataFrame:
     """Each vertex of each line with its number and the `fraction` of the line before it."""
-    pieces, outlines = _pieces(shapes, piece_span)
-    advance = f"coalesce(lag(length) {_PIECE_ORDER} + {distance('before', 'first')}, 0D)"
-    starts = derive(
-        derive(outlines, advance=advance),
-        first_no=f"{running_sum('npoints', SHAPE, _PLACE)} - npoints",
-        start=running_sum("advance", SHAPE, _PLACE),
-    ).selectExpr(
-        *_PIECE,
-        "first_no",
-        "start",
-        f"max(start + length) {over(SHAPE)} AS whole",
-        f"sum(npoints) {over(SHAPE)} >= 2 AS is_line",
-    )
     vertices = (
-        pieces.join(starts.where("is_line").hint("shuffle_hash"), list(_PIECE))
+        measured_pieces(shape_pieces(shapes, piece_span, piece_points))
         .selectExpr("*", "posexplode(vertices) AS (i, vertex)")
         .withColumn("previous", F.expr("vertices[greatest(i - 1, 0)]"))
     )

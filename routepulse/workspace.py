@@ -72,6 +72,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def up_to_last_shuffle(df: DataFrame) -> DataFrame:
+    """Run all of `df` but its last stage, which can then still be given up, or be `materialize`d."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=False)
+
+
 def scratch_table(df: DataFrame) -> DataFrame:
     """Like `materialize`, but as Parquet: dearer to write, yet Spark then knows its true size.
 
