@@ -10,7 +10,12 @@ from routepulse.operators.calls import stop_events, with_estimated_times
 from routepulse.operators.lengths import with_length
 from routepulse.operators.patterns import PATTERN_CALL
 from routepulse.operators.segment_frequency import counts_on_segments, segment_frequency
-from routepulse.operators.segments import route_segments, segment_labels, segments_of_calls
+from routepulse.operators.segments import (
+    indexed_segments,
+    route_segments,
+    segment_labels,
+    segments_of_calls,
+)
 from routepulse.operators.services import Dates
 from routepulse.operators.stop_frequency import frequency_at_stops, stop_frequency
 from routepulse.operators.trips import ALL_MODES, BUS, TRIP, active_trips
@@ -107,6 +112,12 @@ def segment_layer(feed: Feed, dates: Dates, in_order: bool = False) -> DataFrame
     return layer_columns(segment_labels(segments), SEGMENT_LAYER)
 
 
+def indexed_segment_layer(feed: Feed, dates: Dates, piece_points: int) -> DataFrame:
+    """The `segment_layer`, cut from pieces of paths that are too long for one row."""
+    segments = indexed_segments(feed, dates, piece_points=piece_points)
+    return layer_columns(segment_labels(segments), SEGMENT_LAYER)
+
+
 def segment_length_layer(feed: Feed, dates: Dates) -> DataFrame:
     """The stop-to-stop lines with their length in metres."""
     measured = with_length(route_segments(feed, dates))

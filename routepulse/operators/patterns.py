@@ -30,7 +30,8 @@ PATTERN = (*SHAPE, "route_id", "direction_id")
 PATTERN_CALL = (*PATTERN, "stop_sequence", "stop_id", "route_short_name")
 
 
-def _pattern_calls(feed: Feed, schedule: Schedule) -> DataFrame:
+def pattern_calls(feed: Feed, schedule: Schedule) -> DataFrame:
+    """`ntrips` per date and `PATTERN_CALL`."""
     counts = summarize(
         trip_calls(feed.stop_times, schedule.trips),
         [*PATTERN_CALL, schedule.day_key],
@@ -39,14 +40,15 @@ def _pattern_calls(feed: Feed, schedule: Schedule) -> DataFrame:
     return schedule.by_date(counts, ntrips="sum(ntrips)")
 
 
-def _with_positions(calls: DataFrame, stops: DataFrame) -> DataFrame:
+def with_positions(calls: DataFrame, stops: DataFrame) -> DataFrame:
+    """The numbered calls at stops with a position, with the stop's name and `point`."""
     points = stop_points(stops).selectExpr(*STOP, "stop_name", "geometry AS point")
     return lookup(calls.where("stop_sequence IS NOT NULL"), points.where("point IS NOT NULL"), STOP)
 
 
 def stop_patterns(feed: Feed, dates: Dates, route_types: RouteTypes = BUS) -> DataFrame:
     """One row per date, pattern, sequence number and stop that can be drawn, with its `ntrips`."""
-    calls = _with_positions(_pattern_calls(feed, Schedule(feed, dates, route_types)), feed.stops)
+    calls = with_positions(pattern_calls(feed, Schedule(feed, dates, route_types)), feed.stops)
     return lookup(calls, drawable_shapes(feed.shapes), SHAPE).select(
         "service_date", *PATTERN_CALL, "stop_name", "ntrips"
     )
@@ -64,6 +66,15 @@ def places_on_line(line: str, points: str, in_order: bool = False) -> Column:
     return F.arrow_udf(shipped(place), PLACES)(line, points)
 
 
+def gather_patterns(calls: DataFrame, stop: str) -> DataFrame:
+    """One row per pattern and sorted list of `stops`, with the `dates` on which it runs so."""
+    named = [*PATTERN, "route_short_name"]
+    daily = summarize(
+        spread(calls, *PATTERN), [*named, "service_date"], stops=f"sort_array(collect_set({stop}))"
+    )
+    return summarize(daily, [*named, "stops"], dates="collect_list(service_date)")
+
+
 def locate_stops(
     calls: DataFrame, stops: DataFrame, shapes: DataFrame, in_order: bool = False
 ) -> DataFrame:
@@ -74,20 +85,16 @@ def locate_stops(
     at the terminus of a loop land at its start. With `in_order`, such patterns are fitted in
     driving order instead.
     """
-    named = [*PATTERN, "route_short_name"]
-    daily = summarize(
-        spread(_with_positions(calls, stops), *PATTERN),
-        [*named, "service_date"],
-        stops="sort_array(collect_set(struct(stop_sequence, stop_id, stop_name, point)))",
-    )
-    patterns = summarize(daily, [*named, "stops"], dates="collect_list(service_date)")
+    listed = "struct(stop_sequence, stop_id, stop_name, point)"
+    patterns = gather_patterns(with_positions(calls, stops), listed)
     drawn = lookup(patterns, shape_lines(shapes).selectExpr(*SHAPE, "geometry AS line"), SHAPE)
     placed = drawn.withColumn("places", places_on_line("line", "stops.point", in_order))
     stop = """named_struct('fraction', place.fraction, 'stop_sequence', stop.stop_sequence,
         'stop_id', stop.stop_id, 'stop_name', stop.stop_name, 'point', stop.point,
         'edge', place.edge, 'snapped', place.snapped)"""
     return placed.selectExpr(
-        *named,
+        *PATTERN,
+        "route_short_name",
         "dates",
         "line",
         f"sort_array(zip_with(stops, places, (stop, place) -> {stop})) AS stops",
@@ -100,7 +107,7 @@ def located_patterns(
     """`locate_stops` for the patterns that run on the dates."""
     schedule = Schedule(feed, dates, route_types)
     shapes = used_shapes(feed.shapes, schedule.trips)
-    return locate_stops(_pattern_calls(feed, schedule), feed.stops, shapes, in_order)
+    return locate_stops(pattern_calls(feed, schedule), feed.stops, shapes, in_order)
 
 
 def snapped_calls(located: DataFrame) -> DataFrame:

@@ -8,10 +8,11 @@ from routepulse.feed import Feed
 from routepulse.functions.expressions import least_row, over_neighbours, pair_label
 from routepulse.functions.planar import line_between, tidy_line
 from routepulse.operators.calls import trip_hops
-from routepulse.operators.patterns import PATTERN, locate_stops, located_patterns
+from routepulse.operators.edge_index import EdgeIndex
+from routepulse.operators.patterns import PATTERN, locate_stops, located_patterns, pattern_calls
 from routepulse.operators.services import Dates
-from routepulse.operators.shapes import used_shapes
-from routepulse.operators.trips import BUS, RouteTypes, active_trips
+from routepulse.operators.shapes import PIECE_POINTS, used_shapes
+from routepulse.operators.trips import BUS, RouteTypes, Schedule, active_trips
 from routepulse.operators.windows import WHOLE_DAY, Windows
 from routepulse.relational import derive, summarize
 from routepulse.workspace import materialize
@@ -47,6 +48,15 @@ def route_segments(
     return cut_segments(located_patterns(feed, dates, route_types, in_order))
 
 
+def indexed_segments(
+    feed: Feed, dates: Dates, route_types: RouteTypes = BUS, piece_points: int = PIECE_POINTS
+) -> DataFrame:
+    """`route_segments` through an `EdgeIndex`: more shuffles, but no row holds a whole long shape."""
+    schedule = Schedule(feed, dates, route_types)
+    index = EdgeIndex(used_shapes(feed.shapes, schedule.trips), piece_points)
+    return index.segments(pattern_calls(feed, schedule), feed.stops)
+
+
 def segments_of_calls(feed: Feed, calls: DataFrame, in_order: bool = False) -> DataFrame:
     """The segments of a stored summary of calls, which spares a second pass over `stop_times`."""
     return cut_segments(locate_stops(calls, feed.stops, used_shapes(feed.shapes, calls), in_order))

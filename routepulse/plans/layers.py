@@ -106,6 +106,19 @@ def route_segments_in_order(
     return _publish(spark, data_dir, service_date, output_dir, name, build, uses_times=False)
 
 
+def indexed_route_segments(
+    spark: SparkSession,
+    data_dir: str,
+    service_date: str = DEFAULT_DATE,
+    output_dir: str | None = None,
+    piece_points: int = 256,
+) -> DataFrame:
+    """The layer `route_segments` for paths of any length, through an index of their edges."""
+    name = "indexed_route_segments"
+    build = partial(layouts.indexed_segment_layer, piece_points=piece_points)
+    return _publish(spark, data_dir, service_date, output_dir, name, build, uses_times=False)
+
+
 def segment_lengths(
     spark: SparkSession,
     data_dir: str,

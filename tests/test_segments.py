@@ -1,8 +1,12 @@
 import pytest
 
 from routepulse import route_segments, with_length
+from routepulse.operators.edge_index import EdgeIndex
 from routepulse.operators.segment_frequency import by_start_stop, by_traversal
-from routepulse.operators.shapes import placed_points, shape_edges, shape_vertices
+from routepulse.operators.segments import indexed_segments
+from routepulse.operators.shapes import shape_edges, shape_pieces, shape_vertices
+from routepulse.plans.layers import indexed_route_segments
+from routepulse.relational import summarize
 from routepulse.sources.tables import load_feed
 from tests.helpers import assert_same_rows, by_sql, tuples
 from tests.samples import MONDAY, TOWN, town_feed
@@ -66,9 +70,10 @@ def test_a_feed_without_shapes_has_no_segments(spark):
 
 
 @pytest.mark.parametrize("operator", [shape_edges, shape_vertices])
-def test_cutting_shapes_into_small_pieces_changes_nothing(spark, odd_data, operator):
+@pytest.mark.parametrize("cut", [{"piece_span": 7}, {"piece_points": 3}])
+def test_cutting_shapes_into_small_pieces_changes_nothing(spark, odd_data, operator, cut):
     shapes = load_feed(spark, odd_data).shapes
-    assert_same_rows(operator(shapes, piece_span=7), by_sql(odd_data, operator.__name__))
+    assert_same_rows(operator(shapes, **cut), by_sql(odd_data, operator.__name__))
 
 
 def test_a_shape_that_repeats_one_sequence_number_is_still_cut_into_pieces(spark):
@@ -79,7 +84,50 @@ def test_a_shape_that_repeats_one_sequence_number_is_still_cut_into_pieces(spark
         "id % 50 / 100D AS shape_pt_lon",
         "id % 61 / 100D AS shape_pt_lat",
     )
-    sizes = placed_points(shapes, piece_span=100).groupBy("shape_id", "span", "_range").count()
-    assert sizes.selectExpr("max(count)").first()[0] < 600
+    pieces = shape_pieces(shapes, piece_span=100)
+    sizes = summarize(pieces, ["shape_id", "span", "_range"], npoints="sum(size(vertices))")
+    assert sizes.selectExpr("max(npoints)").first()[0] < 600
     for operator in (shape_edges, shape_vertices):
         assert_same_rows(operator(shapes, piece_span=100), operator(shapes))
+
+
+@pytest.mark.parametrize(("operator", "expected"), [(shape_edges, 9), (shape_vertices, 12)])
+def test_every_point_is_read_once(spark, town, operator, expected):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    found = operator(town.shapes.mapInArrow(count, town.shapes.schema)).collect()
+    assert (len(found), read.value) == (expected, 12)
+
+
+@pytest.mark.parametrize("piece_points", [1, 5])
+def test_an_index_of_tiny_pieces_gives_the_same_segments(spark, odd_data, piece_points):
+    found = indexed_route_segments(spark, odd_data, piece_points=piece_points)
+    assert_same_rows(found, by_sql(odd_data, "route_segments"))
+
+
+def test_the_index_cuts_patterns_of_several_dates(town):
+    days = [MONDAY, "2023-11-25", "2023-11-28"]
+    assert_same_rows(indexed_segments(town, days, piece_points=2), route_segments(town, days))
+
+
+def test_a_long_shape_is_searched_in_few_of_its_pieces_and_by_many_tasks(spark):
+    there_and_back = spark.range(200_001).selectExpr(
+        "'town' AS feed_id",
+        "'long' AS shape_id",
+        "id AS shape_pt_sequence",
+        "least(id, 200000 - id) / 1e4 AS shape_pt_lon",
+        "0D AS shape_pt_lat",
+    )
+    stops = spark.range(100).selectExpr(
+        "'town' AS feed_id", "'long' AS shape_id", "struct(id / 10 AS lon, 1e-3 AS lat) AS point"
+    )
+    index = EdgeIndex(there_and_back, piece_points=500)
+    assert tuples(index.pieces, "max(size(line))") == [(501,)]
+    assert len(set(tuples(index.pieces, "spark_partition_id()"))) > 1
+    assert index.candidates(stops).count() < 5 * 100
+    assert tuples(index.snap(stops), "round(200 * fraction, 6)") == [(n,) for n in range(100)]
