@@ -31,12 +31,13 @@ def _is_variant(word: str, longer: str) -> str:
     return f"""({word} = {longer}
         OR length({longer}) >= 4 AND levenshtein({word}, {longer}, 1) >= 0
         OR length({longer}) >= 5 AND sort_array({letters}) = sort_array({others})
+        OR length({word}) >= 2 AND startswith({longer}, {word})
         OR length({word}) BETWEEN 2 AND 4 AND {longer} LIKE array_join({letters}, '%') || '%')"""
 
 
 def _matched_words(words: str, others: str) -> str:
     either = f"IF(length(w) <= length(o), {_is_variant('w', 'o')}, {_is_variant('o', 'w')})"
-    return f"size(filter({words}, w -> exists({others}, o -> {either})))"
+    return f"filter({words}, w -> exists({others}, o -> {either}))"
 
 
 def name_similarity(a: str, b: str) -> str:
@@ -44,7 +45,8 @@ def name_similarity(a: str, b: str) -> str:
 
     One name may add to the other, a town's name say, and scores the share that they have in common,
     by words or by letters. Names that contradict each other score 0: `North` is not `South`, nor is
-    `Gate 1` `Gate 2`. Spacing, word order, short forms and one wrong letter cost little.
+    `Gate 1` `Gate 2`. Spacing, word order and one wrong letter cost little, and a short form
+    costs the letters that it lacks.
     """
     text_a, text_b = (f"array_join({words}, '')" for words in (a, b))
     lengths = f"length({text_a}), length({text_b})"
@@ -54,11 +56,13 @@ def name_similarity(a: str, b: str) -> str:
         WHEN size({a}) <> size({b}) AND levenshtein({text_a}, {text_b}, 1) = 1
             THEN {_RESPELLED}D - 1 / {longer}
         ELSE 0D END"""
+    letters = "length(array_join(found[0], '')), length(array_join(found[1], ''))"
     by_words = let(
         "found",
         f"array({_matched_words(a, b)}, {_matched_words(b, a)})",
-        f"""IF(found[0] = size({a}) OR found[1] = size({b}),
-            {_RESPELLED}D * 2 * array_min(found) / (size({a}) + size({b})), 0D)""",
+        f"""IF(size(found[0]) = size({a}) OR size(found[1]) = size({b}),
+            {_RESPELLED}D * 2 * least(size(found[0]), size(found[1])) / (size({a}) + size({b}))
+                * least({letters}) / greatest({letters}), 0D)""",
     )
     numbers_a, numbers_b = (
         rf"sort_array(filter({words}, w -> w RLIKE r'\p{{N}}'))" for words in (a, b)

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routepulse.operators import areas, coverage, matching, models, stop_frequency, stops
+from routepulse.operators import areas, coverage, models, places, stop_frequency, stops
 from routepulse.operators.layouts import BUS_STOP_LAYER, layer_columns
 from routepulse.operators.trips import ALL_MODES
 from routepulse.plans.common import DEFAULT_DATE, open_day, requested_windows
-from routepulse.sources.tables import load_feed
+from routepulse.sources.tables import load_feed, load_with_partners
 from routepulse.workspace import materialize
 
 
@@ -23,8 +23,8 @@ def station_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_feed_stop_matching(
     spark: SparkSession, data_dir: str, radius_m: float = 100
 ) -> DataFrame:
-    """One shared id for the stops that overlapping feeds list under like names at one place."""
-    return matching.match_stops(load_feed(spark, data_dir).stops, radius_m)
+    """One shared id for the stops that feeds and their partners list under like names at one place."""
+    return places.shared_places(load_with_partners(spark, data_dir).stops, radius_m)
 
 
 def stop_route_trips(

@@ -172,3 +172,15 @@ def read_shapefile(path: Path) -> list[dict]:
         cells = {name: body.read(width).decode().strip(" ") for name, width in fields.items()}
         records.append(cells | {"points": points})
     return records
+
+
+def metres_between(a: dict, b: dict) -> float:
+    lon_a, lat_a, lon_b, lat_b = map(math.radians, (a["lon"], a["lat"], b["lon"], b["lat"]))
+    across = math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_b - lon_a) / 2) ** 2
+    return 2 * 6371008.8 * math.asin(math.sqrt(math.sin((lat_b - lat_a) / 2) ** 2 + across))
+
+
+def placed(stops: Iterable[dict]) -> dict[tuple, dict]:
+    """The stops with a usable `geometry`, by feed and id."""
+    usable = (stop for stop in stops if any((stop["geometry"] or {}).values()))
+    return {(stop["feed_id"], stop["stop_id"]): stop for stop in usable}

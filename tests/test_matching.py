@@ -6,8 +6,9 @@ from itertools import combinations
 import numpy as np
 import pyarrow.parquet as pq
 
+from routepulse import load_feed
+from routepulse.operators.matching import match_stops
 from routepulse.plans.partners import partner_stop_matching
-from routepulse.plans.stops import cross_feed_stop_matching
 from tests.brute_force import group
 from tests.helpers import rows
 from tests.samples import save
@@ -21,7 +22,7 @@ def matched_groups(spark, folder, listed: list[tuple]) -> set[frozenset]:
         dict(feed_id=feed, stop_id=stop, stop_name=name, stop_lon=x * METRE, stop_lat=y * METRE)
         for feed, stop, name, x, y in listed
     ]
-    found = rows(cross_feed_stop_matching(spark, save(folder, {"stops": records})))
+    found = rows(match_stops(load_feed(spark, save(folder, {"stops": records})).stops))
     assert len(found) == len(listed)
     groups = group(found, "match_feed_id", "match_stop_id")
     for leader, members in groups.items():
@@ -40,6 +41,7 @@ def test_names_must_be_the_more_alike_the_farther_apart(spark, tmp_path):
         ("Old Market", "Old Markte", 60),
         ("Old Market Road", "Old Mkt Rd", 10),
         ("Airport Gate 1", "airport-gate1", 95),
+        ("Goethestr. Nord", "Goethestraße Nord", 3),
     ]
     different = [
         ("Park", "Park Hospital East Gate", 90),
@@ -47,6 +49,9 @@ def test_names_must_be_the_more_alike_the_farther_apart(spark, tmp_path):
         ("Airport Gate 1", "Airport Gate 2", 5),
         ("Harbour North", "Harbour South", 5),
         ("Old Market", "Old Market", 110),
+        ("Dock II", "Dock III", 95),
+        ("Oak Road", "Oakland Road", 95),
+        ("Bahnhof Ost", "Bahnhof Oberstadt", 95),
         (None, None, 0),
         ("?", "?", 0),
     ]
