@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from routepulse.functions.clock import HOUR_S
-from routepulse.operators import network
+from routepulse.operators import accessibility, network, transfers
 from routepulse.operators.lengths import with_length
 from routepulse.operators.segments import route_segments
-from routepulse.plans.common import DEFAULT_DATE, open_day
+from routepulse.plans.common import DEFAULT_DATE, job_folder, open_day
+from routepulse.versions import save_tables
 from routepulse.workspace import concurrently
 
+REACH_MINUTES = (15, 30, 45)
+
 
 def network_components(
     spark: SparkSession, data_dir: str, service_date: str = DEFAULT_DATE
@@ -53,3 +56,24 @@ def fewest_boardings(
     """How many vehicles it takes to get from each feed's busiest bus stop to every other stop."""
     feed, day = open_day(spark, data_dir, service_date)
     return network.fewest_boardings(feed, day, network.busiest_bus_stops(feed, day))
+
+
+def stop_accessibility(
+    spark: SparkSession,
+    data_dir: str,
+    service_date: str = DEFAULT_DATE,
+    output_dir: str | None = None,
+    leave_s: int = 8 * HOUR_S,
+) -> DataFrame:
+    """Store the morning's travel times between all stops, and count what each reaches how soon."""
+    times = accessibility.TravelTimes(*open_day(spark, data_dir, service_date))
+    folder = job_folder(spark, output_dir, "stop_accessibility")
+    stored = save_tables(folder, matrix=times.matrix(leave_s, 60 * max(REACH_MINUTES)))
+    return accessibility.reach(stored["matrix"], times.stops, REACH_MINUTES)
+
+
+def transfer_waits(
+    spark: SparkSession, data_dir: str, service_date: str = DEFAULT_DATE, radius_m: float = 400
+) -> DataFrame:
+    """How long each route's passengers wait for another route at or near every stop."""
+    return transfers.transfer_waits(*open_day(spark, data_dir, service_date), radius_m)

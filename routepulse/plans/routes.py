@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from routepulse.functions.clock import frequency
-from routepulse.operators import corridors, lengths, models, routes, segment_frequency
+from routepulse.operators import corridors, duties, lengths, models, routes, segment_frequency
 from routepulse.operators.segments import route_segments
 from routepulse.operators.trips import BUS, active_trips
 from routepulse.plans.common import DEFAULT_DATE, open_day, requested_windows
@@ -62,6 +62,13 @@ def peak_vehicles(
     return routes.peak_vehicles(*open_day(spark, data_dir, service_date))
 
 
+def vehicle_duties(
+    spark: SparkSession, data_dir: str, service_date: str = DEFAULT_DATE
+) -> DataFrame:
+    """The day's bus trips chained into the fewest duties, and the fleet that each feed needs."""
+    return duties.chain_duties(duties.trip_spans(*open_day(spark, data_dir, service_date)))
+
+
 def stop_spacing(spark: SparkSession, data_dir: str, service_date: str = DEFAULT_DATE) -> DataFrame:
     """How far apart the stops of each bus route lie."""
     segments = route_segments(*open_day(spark, data_dir, service_date))
