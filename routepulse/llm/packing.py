@@ -8,7 +8,6 @@ best-fit decreasing. Only ids and lengths are shuffled.
 import math
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -44,12 +43,11 @@ def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> Packing:
     """Pack positive, ascending `lengths` into bins whose permitted capacities have these `costs`.
 
     From the longest down, each item goes to the open bin of any capacity that it leaves the least
-    room in. If none has room, the capacity opens that costs least per token that the items still
-    waiting could fill it with. In the end each bin shrinks to the cheapest capacity that holds it.
-    Ties go to the earlier bin and the smaller capacity.
+    room in. If none has room, the capacity opens that costs least per token once it is filled with
+    whole waiting items, not counting those that an earlier bin was opened for. In the end each bin
+    shrinks to the cheapest capacity that holds it. Ties go to the earlier bin and the smaller capacity.
     """
-    capacities = sorted(costs)
-    tokens_before = [0, *accumulate(lengths)]
+    capacities, unclaimed = sorted(costs), list(range(len(lengths)))
     bins, offsets = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
     fills: list[int] = []
     rooms: list[tuple[int, int]] = []
@@ -57,15 +55,23 @@ def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> Packing:
     def holding(tokens: int) -> list[int]:
         return capacities[bisect_left(capacities, tokens) :]
 
-    def cost_per_token(capacity: int, item: int) -> float:
-        fitting = min(bisect_right(lengths, capacity - lengths[item]), item)
-        return costs[capacity] / min(capacity, lengths[item] + tokens_before[fitting])
+    def offer(capacity: int, length: int) -> tuple[float, int, list[int]]:
+        """The cost per token, and the places in `unclaimed` of the longest items that fit too."""
+        room, end, places = capacity - length, len(unclaimed), []
+        while end := bisect_right(unclaimed, room, hi=end, key=lengths.__getitem__):
+            places.append(end := end - 1)
+            room -= lengths[unclaimed[end]]
+        return costs[capacity] / (capacity - room), capacity, places
 
     for item, length in reversed(list(enumerate(lengths))):
+        if unclaimed and unclaimed[-1] == item:
+            unclaimed.pop()
         if (tightest := bisect_left(rooms, (length, 0))) < len(rooms):
             room, chosen = rooms.pop(tightest)
         else:
-            room = min(holding(length), key=lambda capacity: cost_per_token(capacity, item))
+            _, room, places = min(offer(capacity, length) for capacity in holding(length))
+            for place in places:
+                del unclaimed[place]
             chosen = len(fills)
             fills.append(0)
         bins[item], offsets[item] = chosen, fills[chosen]
@@ -91,7 +97,7 @@ def pack_documents(
 
     Repeated rows, as a mix has them, are all packed and told apart by `copy`, counted from 0; so
     are rows that share a size and a null id. A document without tokens has one row of length 0 and
-    no sequence. The result does not depend on row order or partitioning.
+    no sequence, and no documents give no rows. Row order and partitioning do not matter.
     """
     if not isinstance(capacities, Mapping):
         capacities = {capacity: sequence_cost(capacity) for capacity in capacities}
