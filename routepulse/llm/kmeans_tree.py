@@ -82,3 +82,18 @@ class KMeansTree:
             centres, reaches, children = self._branches[node]
             for entry in zip((-(centres @ query) - length * reaches).tolist(), children):
                 heapq.heappush(queue, entry)
+
+    def promises(self, queries: np.ndarray) -> np.ndarray:
+        """By (query, leaf), how low the head of the queue has sunk when `best_bins` gets there."""
+        lengths = np.linalg.norm(queries, axis=1)
+        found = np.empty((self.leaves, len(queries)))
+        pending = [(self._root, np.full(len(queries), np.inf))]
+        while pending:
+            node, so_far = pending.pop()
+            if node < 0:
+                found[~node] = so_far
+            else:
+                centres, reaches, children = self._branches[node]
+                own = centres @ queries.T + np.outer(reaches, lengths)
+                pending += zip(children, np.minimum(own, so_far))
+        return found.T

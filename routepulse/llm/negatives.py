@@ -29,7 +29,15 @@ from routepulse.llm.gnat import (
     split_points,
 )
 from routepulse.llm.texts import offsets_of
-from routepulse.llm.vectors import SCALE, Answer, as_matrix, block_size, quantized, visit_blocks
+from routepulse.llm.vectors import (
+    SCALE,
+    Answer,
+    as_matrix,
+    block_size,
+    in_slices,
+    quantized,
+    visit_blocks,
+)
 from routepulse.relational import derive, over, summarize
 from routepulse.workspace import empty_table, scratch_table, shipped
 
@@ -84,11 +92,6 @@ def _search(sphere: Sphere, width: int, batch: pa.RecordBatch, k: int, same_labe
     return Search(sphere, _rows(batch, width), lows, highs, k, same_label)
 
 
-def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from (batch.slice(at, _ROWS_AT_ONCE) for at in range(0, len(batch), _ROWS_AT_ONCE))
-
-
 class Index:
     """Exact searches over stored `rows` of `vec_id`, `label`, `x` and its `squared_length`."""
 
@@ -127,7 +130,7 @@ class Index:
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes, nearest = np.zeros(len(points)), np.full((len(points),) * 2, np.inf)
             farthest = -nearest
-            for batch in _in_slices(batches):
+            for batch in in_slices(batches, _ROWS_AT_ONCE):
                 cells = batch["cell"].to_numpy()
                 away = distances(sphere.lift(as_matrix(batch["x"], width)), points)
                 np.add.at(sizes, cells, 1)
@@ -150,7 +153,7 @@ class Index:
         sphere, width = self._sphere, self._width
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in _in_slices(batches):
+            for batch in in_slices(batches, _ROWS_AT_ONCE):
                 search, everyone = _search(sphere, width, batch, 1, False), np.arange(len(batch))
                 least, greatest = root.bounds(search.queries)
                 for cell, bounds in enumerate(zip(least.T, greatest.T)):
@@ -168,7 +171,7 @@ class Index:
             tree = Tree(sphere, _rows(block, width), layout.degree, layout.leaf_size, layout.seed)
 
             def answer(anchors: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-                for batch in _in_slices(iter([anchors])):
+                for batch in in_slices([anchors], _ROWS_AT_ONCE):
                     tree.answer(search := _search(sphere, width, batch, k, same_label))
                     yield pa.record_batch([*search.found()], ["anchor_id", "slot", "id", "score"])
 

@@ -5,13 +5,14 @@ first answered exactly; the number of leaves to visit then widens until they rea
 recall. Clustered vectors need few leaves. Vectors without structure need most of them, as with any
 index.
 
-Neighbouring leaves form shards. A shard with many vectors is cut into pieces, and one with many
-visitors is searched in batches, so each task meets a bounded block of both.
+Neighbouring leaves form shards, and a shard with many vectors is cut into blocks. Each block is
+shuffled once. Its task grows the tree further below full leaves, and the queries stream past.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,41 +20,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routepulse.llm.kmeans_tree import KMeansTree
+from routepulse.llm.leaf_search import Block
 from routepulse.llm.texts import offsets_of
+from routepulse.llm.vectors import ALL_FINITE, Answer, as_matrix, block_size, in_slices, visit_blocks
 from routepulse.relational import derive, over, summarize
-from routepulse.workspace import empty_table, scratch_table, shipped, shuffle_width, spread
+from routepulse.workspace import empty_table, scratch_table, shipped, spread
 
 _NEIGHBOURS = {"query_id": "long", "rank": "int", "vec_id": "long", "score": "double"}
-_BLOCK = ("shard", "piece", "batch")
+_FOUND = "query_id long, vec_id long, score double, leaf int, promise double"
 _QUERIES_AT_ONCE = 256
-_PAIRS_AT_ONCE = 1024
-_SETS_PER_NEIGHBOUR = 8
-_SMALL_PIECE = 512
 
 
 @dataclass(frozen=True)
 class TreeSearch:
     """How the index is built and searched.
 
-    At most `sample_size` vectors and `calibration_queries` queries are collected. A leaf holds
-    up to `leaf_size` vectors of the sample. A task meets about `block_rows` vectors and as many
-    queries, or fewer vectors where that gives every task a block.
+    At most `sample_size` vectors and `calibration_queries` queries are collected. A leaf is fitted
+    to `leaf_size` vectors, and is split again where it receives more than `leaf_rows`. A task holds
+    about `block_rows` vectors at a time, or fewer where that gives every task a block.
     """
 
     recall: float = 0.95
     branching: int = 16
     leaf_size: int = 96
+    leaf_rows: int = 512
     sample_size: int = 1 << 15
     calibration_queries: int = 256
-    block_rows: int = 1 << 13
+    block_rows: int = 1 << 15
     seed: int = 0
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
     """One vector per id, without those that have no direction or are not all numbers."""
-    finite = "forall(embedding, x -> x IS NOT NULL AND abs(double(x)) < double('inf'))"
     sound = vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding").where(
-        f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x <> 0)"
+        f"vec_id IS NOT NULL AND {ALL_FINITE} AND exists(embedding, x -> x <> 0)"
     )
     return scratch_table(summarize(sound, ["vec_id"], embedding="min(embedding)"))
 
@@ -63,84 +63,6 @@ def _sample(vectors: DataFrame, size: int, seed: int) -> DataFrame:
     return vectors.join(F.broadcast(ids), "vec_id", "semi")
 
 
-def _matrix(rows: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
-    lists = rows["embedding"]
-    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
-    matrix = np.zeros((len(lists), width))
-    matrix[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten()
-    return matrix
-
-
-def _first_copies(stored: pa.Table, width: int, count: int) -> pa.Table:
-    """The rows by `leaf`, with only the `count` least ids of equal vectors, which win every tie."""
-    stored = stored.sort_by([("leaf", "ascending"), ("vec_id", "ascending")])
-    keys = np.column_stack([stored["leaf"], _matrix(stored, width)])
-    keys = keys.view(f"V{keys[0].nbytes}").ravel()
-    order = np.argsort(keys, kind="stable")
-    surplus = order[count:][keys[order[count:]] == keys[order[:-count]]]
-    return stored.take(np.delete(np.arange(len(stored)), surplus))
-
-
-def _inner_products(
-    asking: np.ndarray, vectors: np.ndarray, row: np.ndarray, column: np.ndarray
-) -> np.ndarray:
-    """The scores of some pairs, each summed in the same order, so that copies tie exactly."""
-    scores = np.empty(len(row))
-    for start in range(0, len(row), _PAIRS_AT_ONCE):
-        pairs = slice(start, start + _PAIRS_AT_ONCE)
-        scores[pairs] = np.einsum("pd,pd->p", asking[row[pairs]], vectors[column[pairs]])
-    return scores
-
-
-def _contenders(rough: np.ndarray, slack: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and columns that include each row's `k` best, and all within its `slack` of those."""
-    # The maxima of disjoint sets of columns give a bar that k columns reach, at little cost.
-    sets = min(_SETS_PER_NEIGHBOUR * k, rough.shape[1])
-    tops = rough[:, : rough.shape[1] // sets * sets].reshape(len(rough), -1, sets).max(axis=1)
-    bars = np.fmax(-np.sort(-tops, axis=1)[:, min(k, sets) - 1] - slack, np.finfo(float).min)
-    return np.divmod(np.flatnonzero(rough >= bars[:, None]), rough.shape[1])
-
-
-def _best_in_block(queries: pa.Table, stored: pa.Table, width: int, k: int) -> Iterator[pa.Table]:
-    """For each query, its `k` best among the stored vectors in the `leaves` that it visits.
-
-    Matrix products are fast, but their rounding depends on where a vector stands. So they only rule
-    out what no rounding could bring among the best, and the rest is scored again.
-    """
-    # One of the best may be the query itself.
-    places = k + 1
-    stored = _first_copies(stored, width, places)
-    vectors, ids = _matrix(stored, width), stored["vec_id"].to_numpy()
-    leaves, starts = np.unique(stored["leaf"], return_index=True)
-    rounding = 4 * width * np.finfo(float).eps * np.abs(vectors).max(axis=0)
-    for batch in queries.combine_chunks().to_batches(_QUERIES_AT_ONCE):
-        asking, asking_ids = _matrix(batch, width), batch["query_id"].to_numpy()
-        visited = batch["leaves"].flatten().to_numpy()
-        by_leaf = np.argsort(visited, kind="stable")
-        visitors = np.repeat(np.arange(len(batch)), batch["leaves"].value_lengths())[by_leaf]
-        firsts, lasts = (np.searchsorted(visited[by_leaf], leaves, s) for s in ("left", "right"))
-
-        rough = np.full((len(batch), len(ids)), -np.inf)
-        for start, end, first, last in zip(starts, [*starts[1:], len(ids)], firsts, lasts):
-            rows = visitors[first:last]
-            rough[rows, start:end] = asking[rows] @ vectors[start:end].T
-
-        row, column = _contenders(rough, np.abs(asking) @ rounding, places)
-        other = asking_ids[row] != ids[column]
-        row, column = row[other], column[other]
-        scores = _inner_products(asking, vectors, row, column)
-        ranked = np.lexsort([ids[column], -scores, row])
-        best = ranked[np.arange(len(row)) - np.searchsorted(row, row) < k]
-        yield pa.table(
-            {
-                "query_id": asking_ids[row[best]],
-                "vec_id": ids[column[best]],
-                "score": scores[best],
-                "leaf": stored["leaf"].take(column[best]),
-            }
-        )
-
-
 class VectorIndex:
     """A tree, and all `vectors` stored under their leaves.
 
@@ -148,104 +70,101 @@ class VectorIndex:
     """
 
     def __init__(self, vectors: DataFrame, width: int, search: TreeSearch):
-        sample = _matrix(_sample(vectors, search.sample_size, search.seed).toArrow(), width)
-        tree = KMeansTree(sample, search.branching, search.leaf_size, search.seed)
+        self.grow = partial(
+            KMeansTree, branching=search.branching, leaf_size=search.leaf_size, seed=search.seed
+        )
+        sample = _sample(vectors, search.sample_size, search.seed).toArrow()
+        tree = self.grow(as_matrix(sample["embedding"], width))
 
         def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield batch.append_column("leaf", pa.array(tree.leaf_of(_matrix(batch, width))))
+                leaves = tree.leaf_of(as_matrix(batch["embedding"], width))
+                yield batch.append_column("leaf", pa.array(leaves))
 
         schema = vectors.selectExpr("*", "int(NULL) AS leaf").schema
         self.stored = scratch_table(vectors.mapInArrow(shipped(file), schema))
         self.sizes = np.zeros(tree.leaves, np.int64)
         for leaf, size in self.stored.groupBy("leaf").count().collect():
             self.sizes[leaf] = size
-        per_task = math.ceil(self.sizes.sum() / shuffle_width(vectors.sparkSession))
-        self.piece_rows = min(search.block_rows, max(per_task, _SMALL_PIECE))
-        blocks = offsets_of(self.sizes)[:-1] // self.piece_rows
-        self.shard_of = np.unique(blocks, return_inverse=True)[1]
+        block_rows = block_size(vectors.sparkSession, self.sizes.sum(), search.block_rows)
+        self.shard_of = np.unique(offsets_of(self.sizes)[:-1] // block_rows, return_inverse=True)[1]
+        blocks = np.maximum(np.round(np.bincount(self.shard_of, self.sizes) / block_rows), 1)
+        self.first_blocks = offsets_of(blocks.astype(int))
         self.tree, self.width, self.search = tree, width, search
 
     def _route(self, queries: DataFrame, visits: int, k: int) -> DataFrame:
-        """One row per query and shard, with the `leaves` to visit there."""
-        tree, width, sizes, shard_of = self.tree, self.width, self.sizes.tolist(), self.shard_of
+        """One row per query and block: the `leaves` to visit, and the `bar` that the queue sank to."""
+        tree, width, sizes = self.tree, self.width, self.sizes.tolist()
+        shard_of, first_blocks = self.shard_of, self.first_blocks.tolist()
 
         def leaves_for(query: np.ndarray) -> np.ndarray:
             leaves, candidates = [], 0
-            for leaf in tree.best_bins(query):
+            for leaf in tree.best_bins(query) if visits < tree.leaves else range(tree.leaves):
                 leaves.append(leaf)
                 candidates += sizes[leaf]
                 if len(leaves) >= visits and candidates > k:
                     break
             return np.sort(leaves)
 
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for whole in batches:
-                for batch in pa.Table.from_batches([whole]).to_batches(_QUERIES_AT_ONCE):
-                    rows, shards, lists = [], [], []
-                    for row, leaves in enumerate(map(leaves_for, _matrix(batch, width))):
-                        reached, starts = np.unique(shard_of[leaves], return_index=True)
-                        rows += [row] * len(reached)
-                        shards += reached.tolist()
-                        lists += np.split(leaves, starts[1:])
-                    routed = batch.take(rows).append_column("shard", pa.array(shards))
-                    yield routed.append_column("leaves", pa.array(lists, pa.list_(pa.int64())))
+        def route(batch: pa.RecordBatch) -> pa.RecordBatch:
+            asking, rows, stops = as_matrix(batch["embedding"], width), [], []
+            for row, (leaves, promises) in enumerate(zip(map(leaves_for, asking), tree.promises(asking))):
+                bar = promises[leaves].min() if len(leaves) < tree.leaves else -np.inf
+                shards, starts = np.unique(shard_of[leaves], return_index=True)
+                for shard, own in zip(shards, np.split(leaves, starts[1:])):
+                    stops += [(block, own, bar) for block in range(*first_blocks[shard : shard + 2])]
+                rows += [row] * (len(stops) - len(rows))
+            columns = [*batch.take(rows).columns, *map(pa.array, zip(*stops))]
+            return pa.record_batch(columns, [*batch.column_names, "block", "leaves", "bar"])
+
+        def route_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return map(route, in_slices(batches, _QUERIES_AT_ONCE))
 
         asking = spread(queries.withColumnRenamed("vec_id", "query_id"), "query_id")
-        added = ("bigint(NULL) AS shard", "CAST(NULL AS ARRAY<BIGINT>) AS leaves")
-        return asking.mapInArrow(shipped(route), asking.selectExpr("*", *added).schema)
+        added = ("bigint(NULL) AS block", "array(bigint(NULL)) AS leaves", "double(NULL) AS bar")
+        return asking.mapInArrow(shipped(route_all), asking.selectExpr("*", *added).schema)
 
     def nearest(self, queries: DataFrame, visits: int, k: int) -> DataFrame:
-        """Each query's `k` best in its first `visits` leaves, or in as many as hold `k` others."""
-        spark, width, block_rows = queries.sparkSession, self.width, self.search.block_rows
-        routed = scratch_table(self._route(queries, visits, k))
-        pieces = np.maximum(np.round(np.bincount(self.shard_of, self.sizes) / self.piece_rows), 1)
-        layout = {
-            "leaf": np.arange(self.tree.leaves, dtype=np.int32),
-            "shard": self.shard_of,
-            "pieces": pieces.astype(np.int64)[self.shard_of],
-        }
-        batches = summarize(routed, ["shard"], batches=f"ceil(count(*) / {block_rows})")
-        # The layout has one row per leaf, and the sample bounds the leaves.
-        layout = scratch_table(spark.createDataFrame(pa.table(layout)).join(batches, "shard"))
-        visitors = derive(
-            routed.join(F.broadcast(layout.drop("leaf").distinct()), "shard"),
-            piece="explode(sequence(0, pieces - 1))",
-            batch="pmod(xxhash64(query_id), batches)",
-        ).select(*_BLOCK, "query_id", "embedding", "leaves")
-        residents = derive(
-            self.stored.join(F.broadcast(layout), "leaf"),
-            piece="pmod(xxhash64(vec_id), pieces)",
-            batch="explode(sequence(0, batches - 1))",
-        ).select(*_BLOCK, "vec_id", "embedding", "leaf")
-
-        def search(asking: pa.Table, stored: pa.Table) -> pa.Table:
-            if not len(asking) or not len(stored):
-                return pa.table({})
-            return pa.concat_tables(_best_in_block(asking, stored, width, k))
-
-        visitors, residents = (spread(s, *_BLOCK).groupBy(*_BLOCK) for s in (visitors, residents))
-        found = visitors.cogroup(residents).applyInArrow(
-            shipped(search), "query_id long, vec_id long, score double, leaf int"
+        """Each query's `k` best in its first `visits` leaves, or in as many as hold `k` others.
+
+        `leaf` tells where a neighbour was found, and what that place had promised.
+        """
+        block_of = partial(Block, width=self.width, k=k, leaf_rows=self.search.leaf_rows, grow=self.grow)
+
+        def index(stored: pa.Table) -> Answer:
+            block = block_of(stored)
+            return lambda visitors: map(block.best, in_slices([visitors], _QUERIES_AT_ONCE))
+
+        # The sample bounds the leaves, and so these lists.
+        first, end = (
+            f"from_json('{self.first_blocks[self.shard_of + n].tolist()}', 'array<long>')[leaf]"
+            for n in (0, 1)
         )
+        stored = derive(self.stored, block=f"{first} + pmod(xxhash64(vec_id), {end} - {first})")
+        found = visit_blocks(stored, self._route(queries, visits, k), index, _FOUND)
         rank = f"row_number() {over(['query_id'], ['score DESC', 'vec_id'])}"
-        return derive(found, rank=rank).where(F.col("rank") <= k).select(*_NEIGHBOURS, "leaf")
+        ranked = derive(found, rank=rank).where(F.col("rank") <= k)
+        return ranked.selectExpr(*_NEIGHBOURS, "struct(leaf AS number, promise) AS leaf")
 
     def calibrated_visits(self, queries: DataFrame, k: int) -> int:
         """Leaves per query at which a sample of the queries is safely above the wanted recall."""
         sample = _sample(queries, self.search.calibration_queries, self.search.seed)
-        exact = self.nearest(sample, self.tree.leaves, k).select("query_id", "leaf").toArrow()
-        owners, leaves = exact["query_id"].to_numpy(), exact["leaf"].to_numpy()
+        exact = self.nearest(sample, self.tree.leaves, k).select("query_id", "leaf.*").toArrow()
+        owners, leaves, promised = (column.to_numpy() for column in exact.columns)
         sample = sample.toArrow().sort_by("vec_id")
-        turns = [
-            np.argsort(list(self.tree.best_bins(query)))[leaves[owners == query_id]]
-            for query_id, query in zip(sample["vec_id"].to_numpy(), _matrix(sample, self.width))
-            if query_id in owners
-        ]
-        visits = 1
-        while turns and visits < self.tree.leaves:
-            recalls = np.array([(turn < visits).mean() for turn in turns])
-            if recalls.mean() - 2 * recalls.std() / math.sqrt(len(turns)) >= self.search.recall:
+        asking, turns = as_matrix(sample["embedding"], self.width), []
+        for query_id, query, promises in zip(sample["vec_id"], asking, self.tree.promises(asking)):
+            if (own := owners == query_id.as_py()).any():
+                # A neighbour is found once its leaf is visited and the bar has sunk to its twig.
+                order = list(self.tree.best_bins(query))
+                sunk = np.searchsorted(-promises[order[:-1]], -promised[own])
+                turns.append(np.maximum(np.argsort(order)[leaves[own]], sunk))
+        if not turns:
+            return 1
+        counts, turns, visits = [len(own) for own in turns], np.concatenate(turns), 1
+        while visits < self.tree.leaves:
+            recalls = np.add.reduceat(turns < visits, offsets_of(counts)[:-1]) / counts
+            if recalls.mean() - 2 * recalls.std() / math.sqrt(len(counts)) >= self.search.recall:
                 break
             visits = math.ceil(1.05 * visits)
         return visits
@@ -260,7 +179,7 @@ def nearest_neighbours(
     vectors if there are fewer than `k`. Scores are exact, in double precision. Ties go to the
     smaller `vec_id`. Rows whose id is null, or whose vector is null, empty, zero or holds a null or
     non-finite number, take no part. A repeated id counts once, with its least vector. Shorter
-    vectors count as padded with zeros.
+    vectors count as padded with zeros. If either table is empty, so is the result.
     """
     queries, vectors = _usable(queries), _usable(vectors)
     widths = [table.selectExpr("max(size(embedding))").first()[0] for table in (queries, vectors)]

@@ -41,6 +41,11 @@ def block_size(spark: SparkSession, rows: int, most: int) -> int:
     return min(most, max(math.ceil(rows / shuffle_width(spark)), _SMALL_BLOCK))
 
 
+def in_slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(start, rows) for start in range(0, len(batch), rows))
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         turns = batch["turn"].to_numpy()

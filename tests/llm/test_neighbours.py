@@ -1,9 +1,15 @@
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from routepulse.llm import neighbours
 from routepulse.llm.kmeans_tree import KMeansTree
+from routepulse.llm.leaf_search import Block
 from routepulse.llm.neighbours import TreeSearch, VectorIndex, nearest_neighbours
 from routepulse.llm.queries import embedding_neighbours
+from routepulse.llm.vectors import visit_blocks
 from tests.helpers import tuples
 from tests.llm.corpus import with_clashes
 
@@ -55,6 +61,40 @@ def test_clustered_vectors_of_unequal_length_need_few_leaves(spark):
     assert_recall(found, vectors, range(0, 3000, 20), 10)
 
 
+def test_promises_fall_in_the_order_of_the_queue():
+    sample = np.random.default_rng(0).normal(size=(500, 5))
+    tree = KMeansTree(sample, 4, 10, seed=0)
+    for query, promises in zip(sample[:20], tree.promises(sample[:20])):
+        assert (np.diff(promises[list(tree.best_bins(query))]) <= 0).all()
+
+
+@pytest.mark.parametrize("rows", [500, 5000])
+def test_leaves_grow_with_the_table(rows):
+    points = np.random.default_rng(0).normal(size=(rows, 6))
+    stored = pa.table({"vec_id": range(rows), "embedding": list(points), "leaf": [0] * rows})
+    block = Block(stored, 6, 5, 100, partial(KMeansTree, branching=4, leaf_size=20, seed=0))
+    assert len(block.twig_starts) > rows / 20 and np.diff(block.twig_starts).max() < 100
+
+
+def test_recall_holds_far_beyond_the_sample_and_vectors_move_once(spark, monkeypatch):
+    shuffled = []
+
+    def watched(stored, *rest):
+        shuffled.append(stored.count())
+        return visit_blocks(stored, *rest)
+
+    monkeypatch.setattr(neighbours, "visit_blocks", watched)
+    points = np.random.default_rng(4).normal(size=(6000, 8))
+    table = spark.createDataFrame(list(enumerate(points.tolist())), SCHEMA)
+    search = TreeSearch(leaf_size=8, leaf_rows=24, sample_size=300, block_rows=400)
+    found = tuples(nearest_neighbours(table.where("vec_id < 2000"), table, 10, search))
+    scores = points[:2000] @ points.T
+    np.fill_diagonal(scores, -np.inf)
+    exact = {(query, i) for query, best in enumerate(np.argsort(scores)[:, -10:]) for i in best}
+    assert len(found) == len(exact) and len({row[::2] for row in found} & exact) >= 0.9 * len(exact)
+    assert shuffled == [6000, 6000]
+
+
 def test_a_small_index_is_still_searched_by_many_tasks(spark):
     points = np.random.default_rng(3).normal(size=(3000, 4))
     table = spark.createDataFrame(list(enumerate(points.tolist())), SCHEMA)
