@@ -3,7 +3,8 @@
 A word enters the network as its own hashed embedding beside the pooled embeddings of its character
 n-grams, so unseen spellings still resemble known ones. The network gives a logit to every window,
 and windows overlap by half. A text's logit is linear in the log-sum-exp of its windows and in the
-log of their number, so the model learns how much a long text dilutes one bad window.
+log of their number. That last layer is refitted on examples padded with clean texts, so that it
+learns to forgive a long text its chance alarms, but not a toxic passage.
 """
 
 import string
@@ -22,12 +23,17 @@ GRAM_LENGTHS = (4, 6, 8)
 
 _BUCKET_BITS = 19
 _WINDOWS_AT_ONCE = 512
+_NEWTON_STEPS = 25
+_TRUSTED_SHARE = 0.99
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class Training:
-    """The size of the network and of its training. Each step sees `batch` texts of each class."""
+    """The size of the network and of its training. Each step sees `batch` texts of each class.
+
+    The last layer then sees `padded` texts of each class, among each number of `paddings`.
+    """
 
     embedding: int = 4
     hidden: int = 8
@@ -35,6 +41,8 @@ class Training:
     batch: int = 8
     rate: float = 0.03
     embedding_rate: float = 0.05
+    padded: int = 1000
+    paddings: tuple[int, ...] = (0, 0, 2, 8, 32, 128, 512)
     seed: int = 0
 
 
@@ -118,13 +126,16 @@ class ToxicityModel:
         grams = _sum_by(encoded.gram_words, self.grams.take(encoded.gram_buckets, axis=0), len(own))
         return np.pad(np.hstack([own, grams * encoded.gram_shares]), ((0, 1), (0, 0)))
 
-    def score(self, texts: Sequence[bytes]) -> dict[str, np.ndarray]:
-        """Each text's `score`, its `n_windows`, and the first word of its `worst_window`."""
-        encoded = Encoded(texts)
+    def window_logits(self, encoded: Encoded) -> np.ndarray:
         vectors, logits = self._vectors(encoded), np.empty(len(encoded.owners))
         for start in range(0, len(logits), _WINDOWS_AT_ONCE):
             ids, present = encoded.windows(chosen := slice(start, start + _WINDOWS_AT_ONCE))
             logits[chosen] = window_logits(self.weights, vectors.take(ids, axis=0), present)[0]
+        return logits
+
+    def score(self, texts: Sequence[bytes]) -> dict[str, np.ndarray]:
+        """Each text's `score`, its `n_windows`, and the first word of its `worst_window`."""
+        logits = self.window_logits(encoded := Encoded(texts))
         worst = np.lexsort([-logits, encoded.owners])[encoded.first_windows]
         scores = sigmoid(encoded.pool(logits)[0] @ self.weights["text"])
         return {
@@ -171,6 +182,36 @@ def _leanings(clean: Sequence[bytes], toxic: Sequence[bytes]) -> np.ndarray:
     return np.log1p(np.maximum(in_toxic - chance, 0) / (in_clean * base / (1 - base) + 1))
 
 
+def _padded_layer(
+    model: ToxicityModel,
+    classes: Sequence[Sequence[bytes]],
+    training: Training,
+    random: np.random.Generator,
+) -> np.ndarray:
+    """The last layer, by logistic regression. Joining texts adds up their evidence and windows."""
+
+    def pooled(texts: Sequence[bytes]) -> np.ndarray:
+        parts = map(Encoded, slices(texts[: training.padded]))
+        return np.vstack([part.pool(model.window_logits(part))[0][:, :2] for part in parts])
+
+    def padded(own: np.ndarray, count: int) -> np.ndarray:
+        drawn = [random.choice(rows, (training.padded, n)) for rows, n in ((own, 1), (clean, count))]
+        return np.logaddexp.reduce(np.hstack(drawn), axis=1)
+
+    clean, toxic = map(pooled, classes)
+    # One wrongly labelled text would spoil every long example, so the most suspect do not pad.
+    suspicion = clean @ model.weights["text"][:2]
+    clean = clean[suspicion <= np.quantile(suspicion, _TRUSTED_SHARE)]
+    inputs = np.vstack([padded(own, count) for own in (clean, toxic) for count in training.paddings])
+    inputs, labels = np.insert(inputs, 2, 1, axis=1), np.repeat([0, 1], len(inputs) // 2)
+    layer = np.zeros(3)
+    for _ in range(_NEWTON_STEPS):
+        scores = sigmoid(inputs @ layer)
+        curvature = inputs.T * (scores * (1 - scores)) @ inputs + np.eye(3)
+        layer -= np.linalg.solve(curvature, (scores - labels) @ inputs + layer)
+    return layer
+
+
 def train(
     clean: Sequence[bytes], toxic: Sequence[bytes], training: Training = Training()
 ) -> ToxicityModel:
@@ -202,4 +243,5 @@ def train(
         to_words, to_grams = np.hsplit(d_vectors * (-training.embedding_rate * decay), 2)
         np.add.at(words, encoded.word_buckets, to_words)
         np.add.at(grams, encoded.gram_buckets, (to_grams * encoded.gram_shares)[encoded.gram_words])
+    weights["text"] = _padded_layer(model, (clean, toxic), training, random)
     return model

@@ -31,6 +31,26 @@ def model():
     return train(texts(prose, range(200)), texts(insulting, range(200, 260)), Training(steps=120))
 
 
+def test_the_network_matches_a_plain_loop_over_words():
+    rng = np.random.default_rng(1)
+    weights = {name: rng.normal(size=w.shape) for name, w in initial_weights(3, 2, rng).items()}
+    inputs, lengths = rng.normal(size=(5, 4, 3)), [5, 3, 1, 4]
+
+    def states(words: np.ndarray, way: int):
+        state = np.zeros(2)
+        for word in words:
+            fed = np.split(weights["input"][way] @ word + weights["bias"][way, :, 0], 3)
+            recalled = np.split(weights["recurrent"][way] @ state, 3)
+            update, reset = (1 / (1 + np.exp(-fed[gate] - recalled[gate])) for gate in (0, 1))
+            yield (state := (1 - update) * state + update * np.tanh(fed[2] + reset * recalled[2]))
+
+    logits, _ = window_logits(weights, inputs, np.arange(5)[:, None] < lengths)
+    for words, length, logit in zip(inputs.swapaxes(0, 1), lengths, logits):
+        read = np.hstack([list(states(words, 0)), list(states(words[::-1], 1))[::-1]])[:length]
+        pooled = np.average(read, axis=0, weights=np.exp(read @ weights["attention"]))
+        assert logit == pytest.approx(pooled @ weights["output"])
+
+
 def test_backpropagation_matches_finite_differences():
     rng = np.random.default_rng(0)
     weights = {name: w.astype(float) for name, w in initial_weights(3, 2, rng).items()}
@@ -64,6 +84,13 @@ def test_new_texts_and_new_spellings_are_told_apart(model):
     assert (model.score(texts(respelled, range(1000, 1100)))["score"] > 0.5).mean() > 0.8
 
 
+def test_clean_words_neither_hide_a_toxic_passage_nor_add_up_to_one(model):
+    long = [prose(seed, 20_000).encode() for seed in range(2000, 2030)]
+    padded = [b" ".join(pair) for pair in zip(long, texts(insulting, range(1000, 1030)))]
+    assert (model.score(padded)["score"] >= 0.5).mean() >= 0.9
+    assert (model.score(long)["score"] >= 0.5).mean() < 0.05
+
+
 def test_odd_rows_get_defined_scores(spark, model):
     long, bad = prose(1, 400_000), insulting(2, 40)
     odd = [(1, bad), (1, bad), (2, long), (3, f"{long} {' '.join(INSULTS * 5)}")]
@@ -72,7 +99,7 @@ def test_odd_rows_get_defined_scores(spark, model):
     columns = ("doc_id", "score", "predicted", "n_windows", "worst_window")
     first, again, clean, late, *blank = tuples(score_toxicity(docs, model), *columns)
     assert first == pytest.approx(again) and first[2] == 1
-    assert clean[2:4] == (0, 24_999) and late[1] > clean[1] and late[4] >= 400_000 - WINDOW_WORDS
+    assert clean[2:4] == (0, 24_999) and late[2] == 1 and late[4] >= 400_000 - WINDOW_WORDS
     assert [row[1:3] for row in blank] == [(0.0, 0)] * 3
     assert score_toxicity(docs.limit(0), model).count() == 0
 
