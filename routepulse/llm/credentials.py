@@ -43,9 +43,9 @@ _PUBLIC_ID = re.compile(
     )(?![A-Za-z0-9])""",
     re.VERBOSE,
 )
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
-_MIN_NAME_PART = 3
-_MIN_VOWEL_SHARE = 0.25
+# A part of a name that tokenizes badly for a harmless reason: a number, a time stamp, a short form.
+_JOINT = re.compile(r"[+/_=-]+")
+_TERSE_PART = re.compile(r"[0-9]*+(?:[A-Z]{1,6}|[A-Z]?[a-z]{1,5})?[0-9]*+Z?")
 
 
 @dataclass(frozen=True)
@@ -53,12 +53,14 @@ class SecretRules:
     """When a run of letters, digits and `+/_-` counts as random.
 
     It needs `min_length` characters and at most `max_chars_per_token` under `vocabulary`, the path
-    of a tiktoken rank file. By default that file is sought in the folder `$TOKENIZER_DIR`.
+    of a tiktoken rank file. By default that file is sought in the folder `$TOKENIZER_DIR`. A run of
+    only letters and digits has no joints that take a token each, and so a higher limit.
     """
 
     vocabulary: str | None = None
     min_length: int = 20
     max_chars_per_token: float = 1.9
+    max_unbroken_chars_per_token: float = 2.0
 
     def ranks(self) -> dict[bytes, int]:
         folder = os.environ.get("TOKENIZER_DIR")
@@ -68,17 +70,6 @@ class SecretRules:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def _is_identifier(run: str) -> bool:
-    """Whether a run reads as a number, a date, or words in any case style with one number."""
-    parts = _NAME_PART.findall(run)
-    letters = "".join(filter(str.isalpha, parts)).lower()
-    if len(letters) < _MIN_NAME_PART:
-        return True
-    spoken = sum(map(letters.count, "aeiou")) >= _MIN_VOWEL_SHARE * len(letters)
-    numbers = sum(map(str.isdigit, parts))
-    return spoken and numbers <= 1 and sum(map(len, parts)) >= _MIN_NAME_PART * len(parts)
-
-
 def _blanked(match: re.Match) -> str:
     return " " * len(match[0])
 
@@ -98,11 +89,20 @@ class Scanner:
 
     def _is_random(self, run: str) -> bool:
         run = _PUBLIC_ID.sub("", run).strip("+/_-=")
-        if len(run) < self._rules.min_length or _is_identifier(run):
-            return False
+        long_enough = len(run) >= self._rules.min_length
+        return long_enough and self._tokenizes_badly(run) and not self._is_identifier(run)
+
+    def _is_identifier(self, run: str) -> bool:
+        """Whether each part of a run is terse, or is a word that the vocabulary covers well."""
+        parts = _JOINT.split(run)
+        return all(_TERSE_PART.fullmatch(part) or not self._tokenizes_badly(part) for part in parts)
+
+    def _tokenizes_badly(self, run: str) -> bool:
         # Merging is quadratic in the length of a piece, so a very long run is tokenized in parts.
         parts = (run[start : start + 1024] for start in range(0, len(run), 1024))
         tokens = sum(len(self._encoding.encode_ordinary(part)) for part in parts)
+        if run.isalnum():
+            return len(run) <= self._rules.max_unbroken_chars_per_token * tokens
         return len(run) <= self._rules.max_chars_per_token * tokens
 
     def _random_within(self, run: re.Match) -> Iterator[tuple[int, int]]:
@@ -143,7 +143,8 @@ def scan_secrets(docs: DataFrame, rules: SecretRules = SecretRules()) -> DataFra
       tokenizes well, such as a path, the parts between `/+` and then between `_-` are tested too.
 
     Spans are ordered by start, then by kind as listed. Those of one kind never overlap; those of
-    different kinds may. A null or empty text has none. Each row is scanned alone.
+    different kinds may. A null or empty text has none. Each row is scanned alone, no documents
+    give no rows, and a like-named column is replaced.
     """
     ranks = rules.ranks()
     columns = "secrets array<struct<kind: string, start: long, end: long>>"

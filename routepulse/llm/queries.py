@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from routepulse.llm.boilerplate import remove_boilerplate
 from routepulse.llm.chats import format_chats
-from routepulse.llm.credentials import PATTERN_KINDS, scan_secrets
+from routepulse.llm.credentials import PATTERN_KINDS, SecretRules, scan_secrets
 from routepulse.llm.language import fit_languages, identify_language
 from routepulse.llm.mixing import cyclic_weights, plan_mix
 from routepulse.llm.negatives import mine_hard_negatives
@@ -135,7 +135,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+def secret_findings(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Each document's secrets as `kind:start:end`, with counts and a digest of the patterns."""
 
     def of_kind(*kinds: str) -> Column:
@@ -145,7 +145,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         names = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(names, ",")
 
-    return scan_secrets(load(spark, data_dir, "documents")).select(
+    return scan_secrets(load(spark, data_dir, "documents"), SecretRules(vocabulary)).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
         F.sha2(listed(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),

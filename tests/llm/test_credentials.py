@@ -48,6 +48,9 @@ def test_a_value_that_is_too_short_still_uses_up_its_text(scanner):
     [
         string.ascii_letters + string.digits + "+/",
         string.ascii_letters,
+        string.ascii_letters + string.digits + "_-",
+        string.ascii_lowercase,
+        string.ascii_uppercase,
         string.ascii_uppercase + "234567",
         string.ascii_lowercase + string.digits,
     ],
@@ -86,6 +89,10 @@ def test_words_around_a_random_string_do_not_hide_it(scanner, before, after):
         "/usr/local/share/applications/x86_64",
         "Donaudampfschifffahrtsgesellschaft",
         "2023-11-27T08-00-00-123456789",
+        "ISBN-978-3-16-148410-0",
+        "IMG_20231127_081500_HDR",
+        "TLS_ECDHE_RSA_WITH_AES_128_GCM_SHA256",
+        "backup_20231127T081500Z_v2",
         "-" * 60,
     ],
 )
