@@ -19,13 +19,17 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class Subwords:
-    """The features, the size of the model, and its training."""
+    """The features, the size of the model, and its training.
+
+    A pair of words counts `pair_weight` times, or the many n-grams of its words would drown it.
+    """
 
     shortest_gram: int = 2
     longest_gram: int = 4
+    pair_weight: int = 8
     bucket_bits: int = 18
     dimensions: int = 8
-    steps: int = 10_000
+    steps: int = 6000
     rate: float = 0.05
     seed: int = 0
 
@@ -68,18 +72,20 @@ class Features:
         # A pair is hashed by its difference, so that stuttering is one feature for all words.
         paired = self.owners[1:] == self.owners[:-1]
         self.pairs = subwords.bucket(np.diff(checksums[self.ids])[paired])
-        self.pair_owners = self.owners[1:][paired]
+        self.pair_owners, self._pair_weight = self.owners[1:][paired], subwords.pair_weight
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         """For each text, the sum of the `values` of all its features' buckets."""
         per_word = np.bincount(self.spelled, values.take(self.buckets))
         in_words = np.bincount(self.owners, per_word.take(self.ids), self.texts)
-        return in_words + np.bincount(self.pair_owners, values.take(self.pairs), self.texts)
+        in_pairs = np.bincount(self.pair_owners, values.take(self.pairs), self.texts)
+        return in_words + self._pair_weight * in_pairs
 
 
 def bag_of(text: bytes, subwords: Subwords) -> Bag:
     features = Features([text], subwords)
-    uses = np.append(np.bincount(features.ids)[features.spelled], np.ones(len(features.pairs)))
+    of_pairs = np.full(len(features.pairs), subwords.pair_weight)
+    uses = np.append(np.bincount(features.ids)[features.spelled], of_pairs)
     buckets, places = np.unique(np.append(features.buckets, features.pairs), return_inverse=True)
     return Bag(buckets, (np.bincount(places, uses) / max(uses.sum(), 1)).astype(np.float32))
 

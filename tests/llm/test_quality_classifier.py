@@ -19,7 +19,7 @@ SAMPLES = ["a", "one two  one\ttwo\n", "żółć 😀😀😀 x\0y", "long" * 50
 
 def plain_buckets(text: str, subwords: Subwords) -> list[int]:
     multiplier, checksums = 0x9E3779B97F4A7C15, [zlib.crc32(w.encode()) for w in words(text)]
-    hashes = checksums + [later - earlier for earlier, later in pairwise(checksums)]
+    hashes = checksums + [b - a for a, b in pairwise(checksums)] * subwords.pair_weight
     for word in (f" {word} " for word in words(text)):
         for length in range(subwords.shortest_gram, subwords.longest_gram + 1):
             for start in range(len(word) - length + 1):
