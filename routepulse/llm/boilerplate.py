@@ -55,16 +55,18 @@ def _lines(rows: DataFrame) -> DataFrame:
         F.split(carried("text"), "\n"), lambda line: F.btrim(line, F.lit(WHITESPACE))
     )
     split = derive(rows.withColumn("lines", trimmed), n_filled="size(array_remove(lines, ''))")
-    lines = split.selectExpr("key", "site_hash", "n_filled", "posexplode_outer(lines) AS (place, line)")
+    numbered = "posexplode_outer(lines) AS (place, line)"
+    lines = split.selectExpr("key", "site_hash", "n_filled", numbered)
     return scratch_table(derive(lines.where("line <> ''"), line_hash="xxhash64(line)").drop("line"))
 
 
 def _removals(lines: DataFrame, boilerplate: DataFrame) -> DataFrame:
     """The places that are `removed` from each text, and whether it is `emptied` by that."""
-    found = salted_lookup(lines, boilerplate.select("line_hash"), ["line_hash"], "key, place", "semi")
+    hashes = boilerplate.select("line_hash")
+    found = salted_lookup(lines, hashes, ["line_hash"], "key, place", "semi")
     removals = summarize(found, ["key"], removed="collect_set(place)", n_filled="max(n_filled)")
     # Stored, few removals are broadcast. Many are shuffled anew, which lets Spark split a hot key.
-    return scratch_table(removals.selectExpr("key", "removed", "size(removed) = n_filled AS emptied"))
+    return scratch_table(derive(removals, emptied="size(removed) = n_filled").drop("n_filled"))
 
 
 def _cleaned(rows: DataFrame, removals: DataFrame) -> DataFrame:

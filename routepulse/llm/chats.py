@@ -93,7 +93,7 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
 
 def _starts(sizes: str) -> str:
-    """Where each of some consecutive pieces starts. Appending copies an array, so runs are short."""
+    """Where some consecutive pieces start. Appending copies an array, so runs are kept short."""
     before = array_total("slice(sizes, 1, at)", "0L")
     run = f"""aggregate(slice(sizes, at + 1, {_TURNS_AT_ONCE - 1}), array({before}),
         (starts, size) -> array_append(starts, element_at(starts, -1) + size))"""

@@ -115,7 +115,7 @@ class Search:
 
     def score_leaf(self, asking: np.ndarray, leaf: Rows) -> None:
         anchors, lows, highs = self.anchors.take(asking), self.lows[asking], self.highs[asking]
-        products = anchors.vectors.astype(self._exact_type) @ leaf.vectors.astype(self._exact_type).T
+        products = np.matmul(anchors.vectors, leaf.vectors.T, dtype=self._exact_type)
         self.scored_pairs += products.size
         lowest = np.where(lows <= highs, lows, MAX_SCORE).min(axis=1, keepdims=True)
         allowed = (anchors.labels[:, None] == leaf.labels) == self._same_label
@@ -141,7 +141,8 @@ class Search:
         """The anchor's id, the window, the id and the score of every row that was found."""
         slots, places = np.nonzero(self.scores > -MAX_SCORE)
         anchors, windows = np.divmod(slots, self.lows.shape[1])
-        return self.anchors.ids[anchors], windows, self.ids[slots, places], self.scores[slots, places]
+        ids, scores = self.ids[slots, places], self.scores[slots, places]
+        return self.anchors.ids[anchors], windows, ids, scores
 
 
 class _Node(NamedTuple):
@@ -173,7 +174,7 @@ class Tree:
         self._root = grow(rows, sphere.lift(rows.vectors))
 
     def answer(self, search: Search) -> None:
-        """Take all anchors of a search down the tree together, each as far as it can find anything."""
+        """Take all anchors of a search down the tree together, each as far as it may find more."""
 
         def descend(node: _Node | Rows, asking: np.ndarray) -> None:
             if isinstance(node, Rows):

@@ -83,7 +83,7 @@ def training_texts(docs: DataFrame, max_bytes: int, seed: int = 0) -> DataFrame:
 
     Each language has an equal share, and gives all its texts if they fit into that.
     """
-    known = docs.where("lang IS NOT NULL").selectExpr("string(lang) AS lang", "string(text) AS text")
+    known = docs.selectExpr("string(lang) AS lang", "string(text) AS text").dropna()
     known = derive(
         known, size="octet_length(text)", draw=f"shiftrightunsigned(xxhash64({int(seed)}, text), 1)"
     )
@@ -110,7 +110,8 @@ def fit_languages(
 
     `max_bytes` bounds the labelled text that is learned from, and with it the collected trees.
     Copies of a text count once. A language is not learned if it is null, or if all its texts are
-    null, empty or larger than its share of `max_bytes`. No documents give a model without languages.
+    null, empty or larger than its share of `max_bytes`. No documents give a model without
+    languages.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 0 to {MAX_ORDER}")

@@ -75,8 +75,10 @@ class Block:
         self._leaf_of, self._k = stored["leaf"].to_numpy(), k
         self.twig_starts = np.concatenate([borders[:-1] for _, borders in self._subtrees])
 
-    def _rough_scores(self, asking: np.ndarray, visits: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """Scores by (query, vector), -inf where it is not visited; and promises by (query, twig)."""
+    def _rough_scores(
+        self, asking: np.ndarray, visits: pa.RecordBatch
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Scores by (query, vector), -inf where not visited; and promises by (query, twig)."""
         visited, bars = visits["leaves"].flatten().to_numpy(), visits["bar"].to_numpy()
         by_leaf = np.argsort(visited, kind="stable")
         visitors = np.repeat(np.arange(len(asking)), visits["leaves"].value_lengths())[by_leaf]

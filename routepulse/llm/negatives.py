@@ -3,10 +3,11 @@
 Rows that score almost as high as the positive are often mislabelled, and rows far below it teach
 nothing, so negatives come from a window between the two. The search is exact.
 
-The root of one tree lies over the whole table. Its split points come from a sample, but its distance
-ranges are aggregated over all rows, and an anchor is sent only to the subtrees that they cannot rule
-out. A subtree is cut into blocks of bounded size, and each task grows the rest of the tree below
-its blocks. Positives need no such root: an anchor visits only the blocks that hold its label.
+The root of one tree lies over the whole table. Its split points come from a sample, but its
+distance ranges are aggregated over all rows, and an anchor is sent only to the subtrees that they
+cannot rule out. A subtree is cut into blocks of bounded size, and each task grows the rest of the
+tree below its blocks. Positives need no such root: an anchor visits only the blocks that hold its
+label.
 """
 
 import math
@@ -113,19 +114,20 @@ class Index:
         return self._best(stored, sizes, derive(anchors, cell=cell, **windows), k, same_label=True)
 
     def best_of_others(self, anchors: DataFrame, k: int) -> DataFrame:
-        """The `k` best rows of other labels in each window that an anchor has in `lows`, `highs`."""
+        """The `k` best rows of other labels in each of an anchor's windows `lows` to `highs`."""
         stored, sizes, root = self._root()
         return self._best(stored, sizes, self._routed(anchors, root), k, same_label=False)
 
     def _root(self) -> tuple[DataFrame, np.ndarray, Split]:
-        """The rows with the `cell` of their nearest split point, the cells' sizes, and the split."""
+        """The rows with the `cell` of their nearest split point, cell sizes, and the split."""
         sphere, width, seed = self._sphere, self._width, self._layout.seed
         drawn = self._rows.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(3 * self._cells)
         sample = sphere.lift(as_matrix(drawn.toArrow()["x"], width))
         points = split_points(sample, self._cells, np.random.default_rng(seed))
 
         def cell_of(vectors: pa.Array) -> pa.Array:
-            return pa.array(distances(sphere.lift(as_matrix(vectors, width)), points).argmin(axis=1))
+            lifted = sphere.lift(as_matrix(vectors, width))
+            return pa.array(distances(lifted, points).argmin(axis=1))
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes, nearest = np.zeros(len(points)), np.full((len(points),) * 2, np.inf)
@@ -142,7 +144,8 @@ class Index:
         # Stored, a row stays in the cell whose ranges it entered, however a tie is rounded.
         filed = self._rows.withColumn("cell", F.arrow_udf(shipped(cell_of), "long")("x"))
         stored = scratch_table(filed)
-        parts = stored.mapInArrow(shipped(measure), "pair long, size double, near double, far double")
+        measured = "pair long, size double, near double, far double"
+        parts = stored.mapInArrow(shipped(measure), measured)
         ranges = summarize(parts, ["pair"], size="sum(size)", near="min(near)", far="max(far)")
         columns = ranges.toArrow().sort_by("pair").columns[1:]
         sizes, nearest, farthest = (c.to_numpy().reshape(len(points), -1).T for c in columns)
@@ -198,7 +201,8 @@ def labelled_rows(vectors: DataFrame, is_anchor: Column, scale: int = SCALE) ->
         "label",
         is_anchor.alias("is_anchor"),
     )
-    least = summarize(rows.where("x IS NOT NULL"), ["vec_id"], row="min(struct(x, label, is_anchor))")
+    usable = rows.where("x IS NOT NULL")
+    least = summarize(usable, ["vec_id"], row="min(struct(x, label, is_anchor))")
     measured = least.selectExpr(
         "vec_id",
         "xxhash64(row.label) AS label",
@@ -242,7 +246,8 @@ def mine_hard_negatives(
     window = f"""struct(slot, bigint(ceil({percent} * {int(mining.low_percent)})) AS low,
         bigint(floor({percent} * {int(mining.high_percent)})) AS high)"""
     windows = summarize(positives, ["anchor_id"], windows=f"sort_array(collect_list({window}))")
-    windows = windows.selectExpr("anchor_id AS vec_id", "windows.low AS lows", "windows.high AS highs")
+    bounds = ("windows.low AS lows", "windows.high AS highs")
+    windows = windows.selectExpr("anchor_id AS vec_id", *bounds)
     negatives = index.best_of_others(anchors.join(windows, "vec_id"), mining.negatives)
     negatives = negatives.withColumnsRenamed({"id": "negative_id", "score": "negative_score"})
     return negatives.join(positives, ["anchor_id", "slot"]).select(*_TRIPLES)

@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 from routepulse.llm.kmeans_tree import KMeansTree
 from routepulse.llm.leaf_search import Block
 from routepulse.llm.texts import offsets_of
-from routepulse.llm.vectors import ALL_FINITE, Answer, as_matrix, block_size, in_slices, visit_blocks
+from routepulse.llm.vectors import (
+    ALL_FINITE,
+    Answer,
+    as_matrix,
+    block_size,
+    in_slices,
+    visit_blocks,
+)
 from routepulse.relational import derive, over, summarize
 from routepulse.workspace import empty_table, scratch_table, shipped, spread
 
@@ -93,7 +100,7 @@ class VectorIndex:
         self.tree, self.width, self.search = tree, width, search
 
     def _route(self, queries: DataFrame, visits: int, k: int) -> DataFrame:
-        """One row per query and block: the `leaves` to visit, and the `bar` that the queue sank to."""
+        """One row per query and block: the `leaves` to visit, and the `bar` its queue sank to."""
         tree, width, sizes = self.tree, self.width, self.sizes.tolist()
         shard_of, first_blocks = self.shard_of, self.first_blocks.tolist()
 
@@ -108,11 +115,13 @@ class VectorIndex:
 
         def route(batch: pa.RecordBatch) -> pa.RecordBatch:
             asking, rows, stops = as_matrix(batch["embedding"], width), [], []
-            for row, (leaves, promises) in enumerate(zip(map(leaves_for, asking), tree.promises(asking))):
+            for row, (query, promises) in enumerate(zip(asking, tree.promises(asking))):
+                leaves = leaves_for(query)
                 bar = promises[leaves].min() if len(leaves) < tree.leaves else -np.inf
                 shards, starts = np.unique(shard_of[leaves], return_index=True)
                 for shard, own in zip(shards, np.split(leaves, starts[1:])):
-                    stops += [(block, own, bar) for block in range(*first_blocks[shard : shard + 2])]
+                    blocks = range(first_blocks[shard], first_blocks[shard + 1])
+                    stops += [(block, own, bar) for block in blocks]
                 rows += [row] * (len(stops) - len(rows))
             columns = [*batch.take(rows).columns, *map(pa.array, zip(*stops))]
             return pa.record_batch(columns, [*batch.column_names, "block", "leaves", "bar"])
@@ -129,7 +138,8 @@ class VectorIndex:
 
         `leaf` tells where a neighbour was found, and what that place had promised.
         """
-        block_of = partial(Block, width=self.width, k=k, leaf_rows=self.search.leaf_rows, grow=self.grow)
+        leaf_rows = self.search.leaf_rows
+        block_of = partial(Block, width=self.width, k=k, leaf_rows=leaf_rows, grow=self.grow)
 
         def index(stored: pa.Table) -> Answer:
             block = block_of(stored)

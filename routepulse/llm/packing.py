@@ -45,7 +45,8 @@ def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> Packing:
     From the longest down, each item goes to the open bin of any capacity that it leaves the least
     room in. If none has room, the capacity opens that costs least per token once it is filled with
     whole waiting items, not counting those that an earlier bin was opened for. In the end each bin
-    shrinks to the cheapest capacity that holds it. Ties go to the earlier bin and the smaller capacity.
+    shrinks to the cheapest capacity that holds it. Ties go to the earlier bin and the smaller
+    capacity.
     """
     capacities, unclaimed = sorted(costs), list(range(len(lengths)))
     bins, offsets = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)

@@ -23,15 +23,15 @@ def fit_quality(
     """Train on the whole texts of `docs` whose `doc_id` has a `quality` of 0 or 1 in `labels`.
 
     Per class, at most `max_examples` texts of `max_bytes` in all are collected. Row order does not
-    matter, copies count once, and a text with both labels is good. Null ids, null labels and null or
-    empty texts teach nothing. Without any example, every text with a word scores one half.
+    matter, copies count once, and a text with both labels is good. Null ids, null labels and null
+    or empty texts teach nothing. Without any example, every text with a word scores one half.
     """
     examples = labelled_texts(docs, labels, "quality", max_examples, max_bytes, subwords.seed)
     return train(examples, subwords)
 
 
 def score_quality(docs: DataFrame, model: SubwordClassifier, threshold: float = 0.5) -> DataFrame:
-    """Add each whole `text`'s probability of being good as `score`; `predicted` is 1 from `threshold`.
+    """Add `score`, the chance that the whole `text` is good, and `predicted`: 1 from `threshold`.
 
     A null or blank text scores 0. Nothing but the text enters a score, so repeated rows agree.
     Like-named columns are replaced, no documents give no rows, and nothing is shuffled.

@@ -57,7 +57,7 @@ WITH usable AS (
     QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, id) <= 5
 )
 SELECT anchor_id, p.id AS positive_id,
-    CAST(row_number() OVER (PARTITION BY anchor_id, p.id ORDER BY n.score DESC, n.id) AS INT) AS rank,
+    row_number() OVER (PARTITION BY anchor_id, p.id ORDER BY n.score DESC, n.id)::INT AS rank,
     n.id AS negative_id, p.score AS positive_score, n.score AS negative_score
 FROM positives p JOIN scored n USING (anchor_id)
 WHERE NOT n.same AND 100 * n.score BETWEEN 50 * p.score AND 95 * p.score
@@ -173,7 +173,7 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's learned quality. The labels of a third of the ids are held out of training."""
+    """Each document's learned quality. The labels of a third of the ids are held out."""
     docs, held_out = load(spark, data_dir, "documents"), _in_fold(1, 3)
     model = fit_quality(docs, load(spark, data_dir, "labels").where(~held_out))
     scored = score_quality(docs, model)

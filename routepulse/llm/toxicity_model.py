@@ -195,14 +195,15 @@ def _padded_layer(
         return np.vstack([part.pool(model.window_logits(part))[0][:, :2] for part in parts])
 
     def padded(own: np.ndarray, count: int) -> np.ndarray:
-        drawn = [random.choice(rows, (training.padded, n)) for rows, n in ((own, 1), (clean, count))]
+        sources = ((own, 1), (clean, count))
+        drawn = [random.choice(rows, (training.padded, n)) for rows, n in sources]
         return np.logaddexp.reduce(np.hstack(drawn), axis=1)
 
     clean, toxic = map(pooled, classes)
     # One wrongly labelled text would spoil every long example, so the most suspect do not pad.
     suspicion = clean @ model.weights["text"][:2]
     clean = clean[suspicion <= np.quantile(suspicion, _TRUSTED_SHARE)]
-    inputs = np.vstack([padded(own, count) for own in (clean, toxic) for count in training.paddings])
+    inputs = np.vstack([padded(own, n) for own in (clean, toxic) for n in training.paddings])
     inputs, labels = np.insert(inputs, 2, 1, axis=1), np.repeat([0, 1], len(inputs) // 2)
     layer = np.zeros(3)
     for _ in range(_NEWTON_STEPS):

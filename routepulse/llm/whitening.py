@@ -75,7 +75,7 @@ def _limbs(numbers: np.ndarray) -> Iterator[pa.RecordBatch]:
 
 
 def scatter(vectors: DataFrame, width: int) -> np.ndarray:
-    """The exact `moments` of all integer vectors `x`. Only that matrix is shuffled and collected."""
+    """The exact `moments` of all integer vectors `x`. Only this matrix is shuffled or collected."""
     upper = np.triu_indices(width + 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,10 +128,11 @@ def fit_whitening(
 ) -> Whitening:
     """Fit the strongest `components`, by default all, to `floor(scale * embedding)`.
 
-    Each distinct integer vector counts once, so copies and repeated rows weigh nothing. Vectors that
-    are null or hold a null or non-finite entry take no part, and shorter ones are padded with zeros.
-    A direction without variance gives no component, so fewer than two vectors give none at all.
-    Components of equal variance are any orthogonal choice. The largest entry of each is positive.
+    Each distinct integer vector counts once, so copies and repeated rows weigh nothing. Vectors
+    that are null or hold a null or non-finite entry take no part, and shorter ones are padded with
+    zeros. A direction without variance gives no component, so fewer than two vectors give none at
+    all. Components of equal variance are any orthogonal choice. The largest entry of each is
+    positive.
     """
     usable = vectors.selectExpr(f"{quantized(scale)} AS x")
     width = usable.selectExpr("max(array_size(x))").first()[0] or 0

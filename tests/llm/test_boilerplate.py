@@ -22,7 +22,8 @@ def test_random_documents_match_plain_sets_of_sites(spark):
     rng, sites = random.Random(0), defaultdict(set)
 
     def line() -> str:
-        return rng.choice(["", " ", "\t"]) + "x" * int(rng.expovariate(0.03)) + rng.choice(["", "\r"])
+        before, after = rng.choice(["", " ", "\t"]), rng.choice(["", "\r"])
+        return before + "x" * int(rng.expovariate(0.03)) + after
 
     listed = [(n, [line() for _ in range(1 + n % 6)], f"site {n % 17}") for n in range(300)]
     for _, lines, site in listed:

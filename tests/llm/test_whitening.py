@@ -66,7 +66,8 @@ def test_stored_embeddings_match_a_plain_eigendecomposition(spark, data):
 def test_a_far_mean_and_a_heap_of_copies_do_not_disturb_the_fit(spark):
     rng = np.random.default_rng(1)
     points = 1e11 + rng.normal(size=(200, 3)) @ rng.normal(size=(3, 3))
-    table = spark.createDataFrame(list(enumerate(points.tolist() + [points[0].tolist()] * 500)), SCHEMA)
+    heaped = points.tolist() + [points[0].tolist()] * 500
+    table = spark.createDataFrame(list(enumerate(heaped)), SCHEMA)
     model = fit_whitening(table)
     found = np.array([row[1] for row in tuples(whiten(table, model), "vec_id", "whitened")])
     assert (model.count, len(found)) == (200, 700) and model.identity_error < 1e-10
