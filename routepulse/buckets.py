@@ -17,21 +17,22 @@ def _catalog_name(path: str) -> str:
 
 
 def write_buckets(rows: DataFrame, path: str, buckets: int) -> None:
-    """Write a new folder of plain Parquet with one sorted file per bucket, and note their number."""
+    """Write a new Parquet folder with one sorted file per bucket, and note their number."""
     if buckets < 1:
         raise ValueError("There must be at least one bucket")
     folders = Folders(rows.sparkSession, path)
     if folders.exists(folders.root):
         raise FileExistsError(folders.root)
     writer = rows.repartition(buckets, *BUCKET_KEY).write.bucketBy(buckets, *BUCKET_KEY)
-    writer.sortBy(*BUCKET_KEY).saveAsTable(_catalog_name(folders.root), "parquet", path=folders.root)
+    writer = writer.sortBy(*BUCKET_KEY).option("path", folders.root)
+    writer.saveAsTable(_catalog_name(folders.root), "parquet")
     folders.write_text(f"{folders.root}/{_NOTE}", str(buckets))
 
 
 def read_buckets(spark: SparkSession, path: str, columns: str) -> DataFrame | None:
     """A folder that `write_buckets` wrote, in any session; None if `path` is something else.
 
-    Spark learns of buckets only from its catalog, so the folder is entered there as an external table.
+    Spark learns of buckets only from its catalog, so the folder becomes an external table there.
     """
     folders = Folders(spark, path)
     if not folders.exists(note := f"{folders.root}/{_NOTE}"):

@@ -123,7 +123,8 @@ class _ByteRange(io.RawIOBase):
 
 def byte_range(file: pa.NativeFile, start: int = 0, end: int | None = None) -> io.BufferedReader:
     """Part of an open file as a file of its own, of which only what is read gets fetched."""
-    return io.BufferedReader(_ByteRange(file, start, file.size() if end is None else end), _READ_BYTES)
+    raw = _ByteRange(file, start, file.size() if end is None else end)
+    return io.BufferedReader(raw, _READ_BYTES)
 
 
 def safe_name(text: str) -> str:

@@ -24,7 +24,8 @@ _LABEL = ("origin", "spot")
 def _one_more_ride(fresh: DataFrame, calls: DataFrame, paths: DataFrame) -> DataFrame:
     """Where the `fresh` labels lead by one ride and then a walk, which may have no length."""
     boardings = spread(fresh, "spot").join(calls, "spot").where("departure_s >= time_s")
-    boardings = boardings.selectExpr("origin", *TRIP, "stop_sequence AS since", "departure_s AS left_s")
+    boarded = ("stop_sequence AS since", "departure_s AS left_s")
+    boardings = boardings.selectExpr("origin", *TRIP, *boarded)
     # Boarding a trip further on helps only where its times run backwards.
     ahead = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     sooner = f"min(left_s) {over(['origin', *TRIP], ['since', 'left_s'], ahead)}"
@@ -44,7 +45,8 @@ def _earliest_times(calls: DataFrame, paths: DataFrame, leave_s: int, until_s: i
         known = stack(passes).join(fresh.select("origin").distinct(), "origin", "semi")
         both = offers.unionByName(known.toDF(*_LABEL, "known_s"), allowMissingColumns=True)
         best = summarize(both, _LABEL, time_s="min(time_s)", known_s="min(known_s)")
-        passes.append(scratch_table(best.where("known_s IS NULL OR time_s < known_s").drop("known_s")))
+        improved = best.where("known_s IS NULL OR time_s < known_s").drop("known_s")
+        passes.append(scratch_table(improved))
     return summarize(stack(passes), _LABEL, time_s="min(time_s)")
 
 
@@ -88,7 +90,7 @@ class TravelTimes:
 
 def reach(matrix: DataFrame, stops: DataFrame, minutes: Sequence[int]) -> DataFrame:
     """Point layer of the stops reached from each within so many `minutes`, and the mean time."""
-    counts = {f"reach_{int(limit)}": f"count_if(travel_s <= {60 * int(limit)})" for limit in minutes}
+    counts = {f"reach_{n}": f"count_if(travel_s <= {60 * n})" for n in map(int, minutes)}
     reached = summarize(matrix, STOP, **counts, mean_travel_s="avg(travel_s)")
     layer = stops.join(reached, list(STOP), "left").fillna(0, list(counts))
     return layer.select(*STOP, *counts, "mean_travel_s", "geometry")

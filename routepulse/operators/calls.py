@@ -54,7 +54,8 @@ class TimeCheck:
         """The `malformed_times` of all calls. Ask only after the job's first action has ended."""
         if (found := self._found()) is None:
             return malformed_times(self._stop_times)
-        return malformed_times(self._stop_times.where(F.col("_metadata.file_path").isin(found["files"])))
+        flawed = F.col("_metadata.file_path").isin(found["files"])
+        return malformed_times(self._stop_times.where(flawed))
 
 
 def _with_trips(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
@@ -62,7 +63,8 @@ def _with_trips(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     if not (buckets := bucket_count(stop_times)):
         return lookup(stop_times, scratch_table(trips), TRIP)
     write_buckets(trips, path := scratch_path(trips.sparkSession), buckets)
-    return stop_times.join(read_buckets(trips.sparkSession, path, ddl(dict(trips.dtypes))), list(TRIP))
+    stored = read_buckets(trips.sparkSession, path, ddl(dict(trips.dtypes)))
+    return stop_times.join(stored, list(TRIP))
 
 
 def trip_calls(stop_times: DataFrame, trips: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Vehicle duties: the day's trips chained so that the fewest vehicles drive them all.
 
-Vehicles never drive empty, so each station can be settled alone, and every trip that finds a waiting
-vehicle saves one. Letting the last vehicle in be the first out pairs arrivals with departures as
-brackets pair up, which a running count and a window do without a loop.
+Vehicles never drive empty, so each station can be settled alone, and every trip that finds a
+waiting vehicle saves one. Letting the last vehicle in be the first out pairs arrivals with
+departures as brackets pair up, which a running count and a window do without a loop.
 """
 
 from datetime import date
@@ -40,14 +40,16 @@ def trip_spans(feed: Feed, day: date, route_types: RouteTypes = BUS) -> DataFram
 def _predecessors(spans: DataFrame) -> DataFrame:
     """Each trip with the trip whose vehicle it takes over as `before`, or null for a fresh one."""
     events = spans.selectExpr(
-        *TRIP, "stack(2, end_station, end_s, 1, start_station, start_s, -1) AS (station, second, step)"
+        *TRIP,
+        "stack(2, end_station, end_s, 1, start_station, start_s, -1) AS (station, second, step)",
     )
     station, order = ["feed_id", "station"], ["second", "-step", "trip_id"]
     ranged = in_ranges(events, [*station, *order])
     counted = running_total(ranged, "step", station, ["_range"], order, "waiting")
     # In one bay of the stack, arrivals and departures alternate: at most one of each per second.
     in_bay = over([*station, "waiting + INT(step < 0)"], order)
-    return derive(counted, before=f"lag(trip_id) {in_bay}").where("step < 0").select(*TRIP, "before")
+    paired = derive(counted, before=f"lag(trip_id) {in_bay}")
+    return paired.where("step < 0").select(*TRIP, "before")
 
 
 def chain_duties(spans: DataFrame) -> DataFrame:

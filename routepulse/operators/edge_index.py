@@ -44,7 +44,8 @@ class EdgeIndex:
             f"{point('array_min(line.lon)', 'array_min(line.lat)')} AS low",
             f"{point('array_max(line.lon)', 'array_max(line.lat)')} AS high",
         )
-        outside = (f"greatest(low.{a} - point.{a}, point.{a} - high.{a}, 0D)" for a in ("lon", "lat"))
+        axes = ("lon", "lat")
+        outside = (f"greatest(low.{a} - point.{a}, point.{a} - high.{a}, 0D)" for a in axes)
         bounds = split_join(points, boxes, SHAPE).selectExpr(
             *_PIECE,
             "point",
@@ -54,7 +55,7 @@ class EdgeIndex:
         return bounds.where(f"at_least <= at_most + 2 * {TIE_DEGREES}").select(*_PIECE, "point")
 
     def snap(self, points: DataFrame) -> DataFrame:
-        """The nearest place on its shape for each distinct `point`; of equally near ones, the first.
+        """The nearest place on its shape for each distinct `point`; of equal ones, the first.
 
         Adds `piece_no`, `edge`, `fraction` and the `snapped` point.
         """
@@ -79,7 +80,7 @@ class EdgeIndex:
         return first.drop("gap", "excess", "is_first")
 
     def lines_between(self, pairs: DataFrame) -> DataFrame:
-        """Add the `geometry` from place `a` to place `b` to distinct rows, as `snap` finds places."""
+        """Add to distinct rows the `geometry` between their `snap` places `a` and `b`."""
         crossed = derive(pairs, piece_no="explode(sequence(a.piece_no, b.piece_no))")
         # The first vertex of a piece belongs to the piece before it.
         first = "int(greatest(a.edge - first_edge, 0))"
@@ -93,12 +94,13 @@ class EdgeIndex:
         return derive(gathered, geometry=tidy_line(whole))
 
     def segments(self, calls: DataFrame, stops: DataFrame) -> DataFrame:
-        """The segments between the nearest points of the calls' stops, as `cut_segments` has them."""
+        """The segments between the calls' snapped stops, as `cut_segments` gives them."""
         calls = materialize(with_positions(calls, stops))
         place = "struct(fraction, stop_sequence, stop_id, stop_name, piece_no, edge, snapped)"
         patterns = gather_patterns(calls.join(self.snap(calls), [*SHAPE, "point"]), place)
         named = [*PATTERN, "route_short_name"]
-        pairs = patterns.selectExpr(*named, "dates", f"inline({neighbour_pairs('stops')}) AS (a, b)")
+        neighbours = f"inline({neighbour_pairs('stops')}) AS (a, b)"
+        pairs = patterns.selectExpr(*named, "dates", neighbours)
         return self.lines_between(pairs).selectExpr(
             *named,
             "a.stop_sequence",

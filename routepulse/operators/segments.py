@@ -51,7 +51,7 @@ def route_segments(
 def indexed_segments(
     feed: Feed, dates: Dates, route_types: RouteTypes = BUS, piece_points: int = PIECE_POINTS
 ) -> DataFrame:
-    """`route_segments` through an `EdgeIndex`: more shuffles, but no row holds a whole long shape."""
+    """`route_segments` through an `EdgeIndex`: more shuffles, but no row holds a long shape."""
     schedule = Schedule(feed, dates, route_types)
     index = EdgeIndex(used_shapes(feed.shapes, schedule.trips), piece_points)
     return index.segments(pattern_calls(feed, schedule), feed.stops)

@@ -71,8 +71,8 @@ def shape_pieces(
     """Shapes as stored arrays of at most `piece_points` `vertices`, from one scan and one shuffle.
 
     Each `span` of sequence numbers is sorted by a task of its own, so a long shape is spread over
-    many. Repeated numbers can still crowd a span. The scan watches for that, and before any task has
-    begun to sort, such a table is dealt out in even ranges instead.
+    many. Repeated numbers can still crowd a span. The scan watches for that, and before any task
+    has begun to sort, such a table is dealt out in even ranges instead.
     """
     points = derive(_points(shapes), span=f"seq DIV {int(piece_span)}")
     watched, statistics = observed(points, top="approx_top_k(xxhash64(feed_id, shape_id, span), 1)")
@@ -85,7 +85,7 @@ def shape_pieces(
 
 
 def _outlines(pieces: DataFrame) -> DataFrame:
-    """What other pieces need to know of each, and the vertex `before` it. Only these meet by shape."""
+    """What other pieces must know of each, and the vertex `before` it. Only these meet by shape."""
     return pieces.selectExpr(
         *_PIECE,
         "vertices[0] AS first",

@@ -70,7 +70,8 @@ def _connections(arrivals: DataFrame, departures: DataFrame, radius_m: float) ->
     ready = split_join(near, arrivals.select(*_ARRIVAL).distinct(), ["point"]).selectExpr(
         *_ARRIVAL, "other", "second + walk_s AS ready_s", f"(second + walk_s) DIV {_SLOT_S} AS slot"
     )
-    backwards = over(["other", "slot"], ["ready_s DESC", "leaving IS NULL"], "ROWS UNBOUNDED PRECEDING")
+    latest_first = ["ready_s DESC", "leaving IS NULL"]
+    backwards = over(["other", "slot"], latest_first, "ROWS UNBOUNDED PRECEDING")
     merged = ready.unionByName(_boards(departures), allowMissingColumns=True)
     caught = derive(merged, next=f"last(leaving) IGNORE NULLS {backwards}").where("leaving IS NULL")
     departure_s = "IF(next.only_route = route, next.other_s, next.second)"
@@ -80,8 +81,8 @@ def _connections(arrivals: DataFrame, departures: DataFrame, radius_m: float) ->
 def transfer_waits(feed: Feed, day: date, radius_m: float = 400) -> DataFrame:
     """Per stop, route and direction: its arrivals, those with a connection, and their waits.
 
-    A connection is the earliest departure of another route, of any feed, that can be reached on foot
-    within `radius_m`, however late it is. The wait includes the walk.
+    A connection is the earliest departure of another route, of any feed, that can be reached on
+    foot within `radius_m`, however late it is. The wait includes the walk.
     """
     events = _events(feed, day)
     arrivals = events.where("arrives")

@@ -23,7 +23,7 @@ def station_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_feed_stop_matching(
     spark: SparkSession, data_dir: str, radius_m: float = 100
 ) -> DataFrame:
-    """One shared id for the stops that feeds and their partners list under like names at one place."""
+    """One shared id for the like-named stops that feeds and their partners list at one place."""
     return places.shared_places(load_with_partners(spark, data_dir).stops, radius_m)
 
 

@@ -52,11 +52,12 @@ def _stored(blocks: DataFrame) -> DataFrame:
 
 
 class Deliveries:
-    """A table of archives, each a `content` or a `path`. A broken one gets a status and stops nothing.
+    """Archives, each a `content` or a `path`. A broken one gets a status and stops nothing.
 
     Rows hold the many small editions of a download history. They are checked as they inflate, and
-    only the chosen ones are inflated again and stored, so superseded editions cost neither a shuffle
-    nor space. Files may be huge, so each is inflated once and its blocks are checked by all tasks.
+    only the chosen ones are inflated again and stored, so superseded editions cost neither a
+    shuffle nor space. Files may be huge, so each is inflated once and its blocks are checked by all
+    tasks.
     """
 
     def __init__(self, archives: DataFrame):

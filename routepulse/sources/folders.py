@@ -75,7 +75,7 @@ def _file_sizes(paths: pa.Array) -> pa.Array:
 
 
 def table_files(spark: SparkSession, folders: str | Sequence[str], name: str) -> DataFrame:
-    """The `feed_id`, `path` and `size` of one table's files. Tasks list and look, not the driver."""
+    """The `feed_id`, `path` and `size` of one table's files, found by tasks."""
     roots = [Folders(spark, f).root for f in ([folders] if isinstance(folders, str) else folders)]
     each_root = spark.range(0, len(roots), 1, len(roots)).select(F.lit(roots)[F.col("id")])
     feeds = each_root.toDF("root").mapInArrow(shipped(_list_feeds), ddl(_FILE))

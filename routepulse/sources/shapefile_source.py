@@ -124,7 +124,7 @@ class _LayerFolder:
             self._files.delete_file(f"{self._root}/{name}")
 
     def withdraw(self, listing: str) -> None:
-        """Remove a list of this job's own, and the sets on it. The file that viewers open goes first."""
+        """Remove one of this job's lists and the sets on it, first the file that viewers open."""
         with suppress(FileNotFoundError):
             for stem in self.read_note(listing):
                 for extension in reversed(EXTENSIONS):
@@ -191,7 +191,8 @@ class ShapefileWriter(DataSourceArrowWriter):
 
     def commit(self, messages: list[_Written]) -> None:
         chosen = [message.listing for message in messages if message.listing]
-        self._end(chosen).write_note(MANIFEST, {"schema": self._schema.jsonValue(), "lists": chosen})
+        manifest = {"schema": self._schema.jsonValue(), "lists": chosen}
+        self._end(chosen).write_note(MANIFEST, manifest)
 
     def abort(self, messages: list[_Written | None]) -> None:
         self._end(chosen=[])

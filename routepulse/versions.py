@@ -48,9 +48,9 @@ def _whole_folders(versions: list[Version]) -> Iterable[str]:
 class VersionedFolder:
     """`<root>/version=<n>/` folders, for one writer at a time and any number of readers.
 
-    A version either adds to those before it or replaces them all. The text file `<root>/_LIVE` lists
-    the folders that hold the current content, one per line and relative to the root. Replacing that
-    file is the one step that commits, so this class and other programs always agree.
+    A version either adds to those before it or replaces them all. The text file `<root>/_LIVE`
+    lists the folders that hold the current content, one per line and relative to the root.
+    Replacing that file is the one step that commits, so this class and other programs always agree.
     """
 
     def __init__(

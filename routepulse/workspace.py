@@ -73,7 +73,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def up_to_last_shuffle(df: DataFrame) -> DataFrame:
-    """Run all of `df` but its last stage, which can then still be given up, or be `materialize`d."""
+    """Run all of `df` but its last stage, which can then be given up or `materialize`d."""
     shared_folder(df.sparkSession)
     return df.checkpoint(eager=False)
 

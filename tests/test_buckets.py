@@ -18,7 +18,7 @@ def bucketed(spark, odd_data, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", ["stop_events", "trip_hops", "fill_blank_times"])
-def test_jobs_by_trip_have_no_exchange_even_without_broadcasts(spark, odd_data, bucketed, capsys, name):
+def test_jobs_by_trip_need_neither_broadcast_nor_shuffle(spark, odd_data, bucketed, capsys, name):
     with settings(spark, NO_BROADCASTS):
         result = JOBS[name](spark, bucketed)
         plan = plan_of(result, capsys)

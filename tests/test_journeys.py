@@ -52,7 +52,7 @@ def ride(departure_s: int, arrival_s: int, time_s: int) -> int | None:
 def plain_travel_times(data_dir: str) -> dict[tuple, dict[tuple, int]]:
     """One label per stop for having `alighted` there, and one for being `there` at all."""
     points = placed(by_sql(data_dir, "stop_points"))
-    calls = [call | {"at": (call["feed_id"], call["stop_id"])} for call in by_sql(data_dir, "stop_events")]
+    calls = [c | {"at": (c["feed_id"], c["stop_id"])} for c in by_sql(data_dir, "stop_events")]
     calls = [call for call in calls if call["stop_sequence"] is not None and call["at"] in points]
     served = {call["at"] for call in calls}
     moves = [

@@ -191,7 +191,8 @@ def stored_calls(spark, folder: Path, **files: list[dict]):
 @pytest.mark.parametrize("time", ["8:00:00", "8h"])
 def test_only_flawed_files_are_read_again_for_the_report(spark, town, tmp_path, time):
     uncounted = [{"feed_id": "town", "arrival_time": time}]
-    calls = stored_calls(spark, tmp_path, sound=parse("stop_times", TOWN["stop_times"]), odd=uncounted)
+    sound = parse("stop_times", TOWN["stop_times"])
+    calls = stored_calls(spark, tmp_path, sound=sound, odd=uncounted)
     times = TimeCheck(calls)
     assert len(stop_frequency(town.replacing(stop_times=times.watched), MONDAY).collect()) == 4
     # Spoiled on purpose, so that reading a sound file a second time would fail.
@@ -201,6 +202,7 @@ def test_only_flawed_files_are_read_again_for_the_report(spark, town, tmp_path,
 
 
 def test_times_are_checked_even_if_the_job_needed_no_call(spark, town, tmp_path):
-    times = TimeCheck(stored_calls(spark, tmp_path, odd=[{"feed_id": "town", "arrival_time": "8h"}]))
-    assert stop_frequency(town.replacing(stop_times=times.watched), date(2000, 1, 1)).collect() == []
+    calls = stored_calls(spark, tmp_path, odd=[{"feed_id": "town", "arrival_time": "8h"}])
+    times = TimeCheck(calls)
+    assert not stop_frequency(town.replacing(stop_times=times.watched), date(2000, 1, 1)).collect()
     assert times.malformed_times().count() == 1
