@@ -1,17 +1,37 @@
-"""Moving points between Arrow and NumPy."""
+"""Moving points and groups of rows between Arrow and NumPy."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
 
-def flat_points(lines: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """All points of some lines as complex `lon + lat*i`, and the offsets at which lines start."""
-    points = lines.flatten()
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Batches that are sorted by numeric `keys`, recut between groups, with their group numbers."""
+    held = []
+    for batch in filter(len, batches):
+        rows = pa.Table.from_batches([*held, batch])
+        columns = [rows[key].to_numpy() for key in keys]
+        groups = np.append(0, np.cumsum(np.any([c[1:] != c[:-1] for c in columns], axis=0)))
+        if complete := int(np.searchsorted(groups, groups[-1])):
+            yield rows[:complete], groups[:complete]
+        held = rows[complete:].to_batches()
+    if held:
+        yield pa.Table.from_batches(held), np.zeros(sum(map(len, held)), int)
+
+
+def complex_points(points: pa.StructArray) -> np.ndarray:
+    """`struct<lon, lat>` as complex `lon + lat*i`."""
     lon, lat = points.field("lon").to_numpy(), points.field("lat").to_numpy()
+    return np.column_stack([lon, lat]).view(complex).ravel()
+
+
+def flat_points(lines: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """All `complex_points` of some lines, and the offsets at which lines start."""
     sizes = lines.value_lengths().fill_null(0).to_numpy()
-    return np.column_stack([lon, lat]).view(complex).ravel(), np.append(0, np.cumsum(sizes))
+    return complex_points(lines.flatten()), np.append(0, np.cumsum(sizes))
 
 
 def point_structs(points: np.ndarray) -> pa.StructArray:
@@ -19,13 +39,6 @@ def point_structs(points: np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays([points.real, points.imag], ["lon", "lat"])
 
 
-def line_array(lines: Sequence[Sequence[complex]]) -> pa.ListArray:
-    """Lists of complex points as `array<struct<lon, lat>>`."""
-    offsets = np.cumsum([0, *map(len, lines)], dtype=np.int32)
-    points = np.array([place for line in lines for place in line], complex)
-    return pa.ListArray.from_arrays(offsets, point_structs(points))
-
-
 def norms(vectors: np.ndarray) -> np.ndarray:
     """Lengths, to the last bit as Spark computes them."""
     return np.sqrt(vectors.real**2 + vectors.imag**2)

@@ -4,7 +4,7 @@ from itertools import pairwise
 
 import pytest
 
-from routepulse.operators.streets import CELL_DEGREES, merge_corridors
+from routepulse.operators.streets import CELL_DEGREES, cell_runs, deal_crowds, merge_corridors
 from routepulse.plans.partners import partner_corridor_layer
 from routepulse.plans.segments import merged_corridor_layer
 from routepulse.schemas import LINE
@@ -12,6 +12,7 @@ from tests.helpers import by_sql, rows
 
 METRE = 1 / 111_195
 BORDER = CELL_DEGREES / 2 / METRE
+COLUMNS = f"feed_id string, route_id string, route_short_name string, ntrips long, geometry {LINE}"
 
 # Per case: (feed and route, trips, points in metres). Each case is moved to a place of its own.
 CASES = {
@@ -51,9 +52,8 @@ def merged(spark):
         for place, lines in enumerate(CASES.values())
         for name, ntrips, *points in lines
     ]
-    columns = "feed_id string, route_id string, route_short_name string, ntrips long"
     found = {case: [] for case in CASES}
-    for row in rows(merge_corridors(spark.createDataFrame(routes, f"{columns}, geometry {LINE}"))):
+    for row in rows(merge_corridors(spark.createDataFrame(routes, COLUMNS))):
         place = round(row["geometry"][0]["lon"])
         offsets = [(point["lon"] - place, point["lat"]) for point in row["geometry"]]
         points = [(round(x / METRE), round(y / METRE)) for x, y in offsets]
@@ -95,6 +95,44 @@ def test_bends_and_cell_borders_leave_no_fragments(merged):
     assert merged["cell border"] == [("a, b", 8, (0, 1108), (5000, 1108))]
 
 
+def test_a_crowded_cell_loses_no_line(spark):
+    def route(name: str, ntrips: int, *points: tuple[float, float]) -> tuple:
+        return name, name, name, ntrips, [(x * METRE, y * METRE) for x, y in points]
+
+    crowd = [route(f"{n:02}", 100 - n, (0, n / 10), (500, n / 10)) for n in range(60)]
+    quiet = [route("longer", 2, (0, 3), (900, 3)), route("apart", 1, (0, 300), (500, 300))]
+    merged = merge_corridors(spark.createDataFrame(crowd + quiet, COLUMNS), cell_edges=8)
+    found = [
+        (row["nroutes"], row["ntrips"], [round(p["lon"] / METRE) for p in row["geometry"]])
+        for row in rows(merged)
+    ]
+    busy = sum(ntrips for *_, ntrips, _ in crowd)
+    assert sorted(found) == [(1, 1, [0, 500]), (1, 2, [500, 900]), (61, busy + 2, [0, 500])]
+
+
+def test_a_crowded_cell_is_dealt_over_many_parts(spark):
+    loose = spark.range(3000).selectExpr(
+        *("IF(id < 2950, 0L, 1L) AS cell_x", "0L AS cell_y", "0L AS part", "0L AS route"),
+        *("id AS edge", "id AS piece", "id AS ntrips"),
+    )
+    leading, waiting = deal_crowds(loose, cell_edges=100)
+    busiest = [row["ntrips"] for row in rows(leading.where("cell_x = 0"))]
+    sizes = [row["count"] for row in rows(waiting.groupBy("cell_x", "part").count())]
+    assert 100 <= len(busiest) < 130 and min(busiest) > 2500
+    assert len(sizes) == 30 and max(sizes) < 130 and sum(sizes) + len(busiest) == 2950
+    assert deal_crowds(loose, cell_edges=3000)[1] is None
+
+
+def test_stretches_are_joined_one_cell_at_a_time(spark):
+    ends = (f"named_struct('lon', (id + {n}) / 1000D, 'lat', 0D)" for n in (0.5, 1.5))
+    stretches = spark.range(300).selectExpr(
+        "named_struct('tail', {}, 'head', {}) AS stretch".format(*ends),
+        *("7L AS service", "1L AS nfeeds", "1L AS nroutes", "'a' AS lines", "5L AS ntrips"),
+    )
+    sizes = sorted(len(row["points"]) for row in rows(cell_runs(stretches)))
+    assert sizes == [11, 11, *[21] * 14]
+
+
 def length(layer: list[dict], weight: str | None = None) -> float:
     return sum(
         row.get(weight, 1) * abs(complex(b["lon"] - a["lon"], b["lat"] - a["lat"]))
