@@ -22,8 +22,8 @@ END_NAMES = ("start_stop_name", "end_stop_name")
 STOP_PAIR = ("feed_id", "service_date", *ENDS)
 
 
-def cut_segments(located: DataFrame) -> DataFrame:
-    """One row per date and pair of neighbouring stops of each located pattern.
+def pattern_segments(located: DataFrame) -> DataFrame:
+    """One row per pair of neighbouring stops of each located pattern, with the pattern's `dates`.
 
     `geometry` runs from one snapped stop through the vertices between to the next, so a pattern's
     segments join end to start. `stop_sequence` and `fraction` are the start's.
@@ -32,13 +32,17 @@ def cut_segments(located: DataFrame) -> DataFrame:
         'start_stop_id', a.stop_id, 'end_stop_id', b.stop_id,
         'start_stop_name', a.stop_name, 'end_stop_name', b.stop_name,
         'geometry', {tidy_line(line_between("line", "a", "b"))})"""
-    segments = located.selectExpr(
+    return located.selectExpr(
         *PATTERN,
         "route_short_name",
         "dates",
         f"inline({over_neighbours('stops', f'(a, b) -> {segment}')})",
     )
-    return derive(segments, service_date="explode(dates)").drop("dates")
+
+
+def cut_segments(located: DataFrame) -> DataFrame:
+    """The `pattern_segments`, once for each `service_date`."""
+    return derive(pattern_segments(located), service_date="explode(dates)").drop("dates")
 
 
 def route_segments(

@@ -7,6 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from routepulse import stop_frequency
+from routepulse.operators.layouts import bus_stop_layer, segment_frequency_layer
+from routepulse.operators.periods import bus_stop_period, segment_period
 from routepulse.plans.backfills import stop_frequency_backfill
 from routepulse.plans.quality import stop_times_quarantine
 from routepulse.sources.tables import load_feed
@@ -151,6 +153,17 @@ def test_a_resumed_or_redone_backfill_doubles_nothing(spark, odd_data, tmp_path,
     assert len(list(tmp_path.glob("table/*/service_date=*"))) == len(partitions) + 1
 
 
+@pytest.mark.parametrize(
+    ("prepare", "layer"),
+    [(bus_stop_period, bus_stop_layer), (segment_period, segment_frequency_layer)],
+)
+def test_the_dates_of_a_period_read_no_call_or_shape_again(spark, odd_data, prepare, layer):
+    feed, days = load_feed(spark, odd_data), [MONDAY - timedelta(n) for n in range(3)]
+    part = prepare(feed, days)(days[:2])
+    assert not [path for path in part.inputFiles() if "stop_times." in path or "shapes." in path]
+    assert_same_rows(part, layer(feed, days[:2]))
+
+
 def test_the_ledger_of_deliveries_is_folded_and_records_stay(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(deliveries, "MAX_VERSIONS", 1)
     store = DeliveryStore(spark, str(tmp_path))
@@ -173,12 +186,12 @@ def test_the_feed_store_never_mixes_or_downgrades_editions(spark, town, tmp_path
     store = FeedStore(spark, str(tmp_path))
     store.start_with(town)
 
-    def stop_after_shapes(version, **written):
-        written["shapes"].write.parquet(f"{version.path}/shapes")
+    def stop_after_the_index(version, feeds):
+        feeds.write.parquet(f"{version.path}/feeds")
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Version, "write", stop_after_shapes)
+        patch.setattr(Version, "write", stop_after_the_index)
         store.apply(newer)
     assert_same_rows(store.feed().shapes, town.shapes)
 
