@@ -56,7 +56,7 @@ def least_labels(
     """The least `label` of every stop that `relax` can reach from the seeds over `rows`.
 
     `rows` has a `route_id`, and those with the same `unit` stay together. `seeds` has `feed_id`,
-    `stop_id` and a double `label`, and is read more than once.
+    `stop_id` and a double `label`.
     """
 
     def relax_block(key: tuple, block: pa.Table, offered: pa.Table) -> pa.Table:
@@ -64,23 +64,24 @@ def least_labels(
         found = found.add_column(0, "feed_id", pa.repeat(key[0], len(found)))
         return found.append_column("found_in", pa.repeat(key[1], len(found)))
 
-    # `found_in` is the block that has just lowered a label, and null for a label that is no news.
-    labels = derive(seeds, found_in="-1L")
+    # A pass stores only the labels that it lowered, each with the block that it was `found_in`.
+    passes = [scratch_table(derive(seeds, found_in="-1L"))]
     schema = "feed_id string, stop_id string, label double, found_in long"
     with _kept_partitioned(into_blocks(scratch_table(rows), unit, block_rows), *_BLOCK) as blocks:
         stops = f"explode(array({', '.join(stop_columns)})) AS stop_id"
         members = scratch_table(blocks.selectExpr(*_BLOCK, stops).distinct())
         while True:
-            offered = scratch_table(labels.join(members, list(STOP)).where("block <> found_in"))
+            offered = scratch_table(passes[-1].join(members, list(STOP)).where("block <> found_in"))
             if offered.isEmpty():
-                return labels.drop("found_in")
+                return summarize(stack(passes), STOP, label="min(label)")
             # Both sides of the cogroup need columns of their own for Spark to tell them apart.
             active = blocks.join(offered.toDF(*offered.columns), list(_BLOCK), "semi")
             pairs = active.groupBy(*_BLOCK).cogroup(offered.groupBy(*_BLOCK))
             found = pairs.applyInArrow(shipped(relax_block), schema)
-            known = stack([derive(labels, found_in="bigint(NULL)"), found])
-            best = summarize(known, STOP, best="min(struct(label, found_in))")
-            labels = scratch_table(best.select(*STOP, "best.*"))
+            unsettled = offered.select("feed_id").distinct()
+            known = derive(lookup(stack(passes), unsettled, ["feed_id"]), found_in="bigint(NULL)")
+            best = summarize(stack([known, found]), STOP, best="min(struct(label, found_in))")
+            passes.append(scratch_table(best.select(*STOP, "best.*").where("found_in IS NOT NULL")))
 
 
 def page_rank(links: DataFrame, damping: float, iterations: int) -> DataFrame:
