@@ -129,7 +129,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     `score` is its posterior probability with equal priors, and `bits_per_byte` its code length; a
     high one hints at a language that was never learned. A tie goes to the first name. A text that
     is null or has no letter is `und` with score 0, as is every text under a model without
-    languages. Nothing but the text enters a prediction, so repeated rows agree.
+    languages. Nothing but the text enters a prediction, so repeated rows agree. No documents give
+    no rows, and like-named columns are replaced.
     """
     columns = "lang_pred string, score double, bits_per_byte double"
     return annotate(docs, lambda: model.identify, columns, 8 * SLICE_BYTES)

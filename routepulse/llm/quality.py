@@ -102,7 +102,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     count, and so do occurrences that overlap.
 
     A null or empty text measures 0 throughout and fails. A value equal to its limit passes. Each
-    row is judged alone, so repeated rows agree. A task's memory follows its longest text.
+    row is judged alone, so repeated rows agree. No documents give no rows, and like-named columns
+    are replaced. A task's memory follows its longest text.
     """
     measured = annotate(docs, lambda: partial(measure_texts, rules=rules), _MEASURES, _SLICE_BYTES)
     base_failed = (F.col("n_words") < rules.min_words) | (

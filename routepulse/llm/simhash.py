@@ -146,7 +146,7 @@ def near_duplicate_groups(docs: DataFrame, search: SimHash = SimHash()) -> DataF
     Fingerprints link at `max_distance` differing bits or fewer, and `component_id` is the smallest
     `doc_id` that links lead to. Null and blank texts have fingerprint 0, which links like any
     other. Repeated rows stay repeated. Rows with a null id link too; a group of only those has a
-    null id.
+    null id. Other columns are ignored, and no documents give no rows.
     """
     prints = _keyed_fingerprints(docs, search)
     rooted = scratch_table(_rooted(prints, search))
