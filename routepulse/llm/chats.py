@@ -114,21 +114,20 @@ def format_chats(
     positions = _positions(turns)
     kept = derive(_maximal(positions), conversation="struct(conv_id AS id)")
     if part_turns is None:
-        kept, parted = (derive(rows, part="0L") for rows in (kept, _keyed(turns)))
+        # Spark drops a constant key from the join, which could then not share the texts' shuffle.
+        keys, kept, parted = ["conversation"], derive(kept, part="0L"), _keyed(turns)
     else:
-        size = int(part_turns)
+        keys, size = ["conversation", "part"], int(part_turns)
         kept = derive(kept, part=f"explode(sequence(0, (n_turns - 1) div {size}))")
         later = positions.selectExpr("conversation", "slot", f"(position - 1) div {size} AS part")
         later = scratch_table(later.where("part > 0"))
         parted = _keyed(turns).join(later, ["conversation", "slot"], "left").fillna(0, "part")
-    parts = summarize(
-        parted, ["conversation", "part"], turns="sort_array(collect_set(struct(slot, text)))"
-    )
+    parts = summarize(parted, keys, turns="sort_array(collect_set(struct(slot, text)))")
     pieces = F.transform("turns", lambda turn: template.render(turn["slot"]["role"], turn["text"]))
     starts = _starts("transform(pieces, p -> length(p.head) + length(p.body) + 1L)")
     start = "starts[i] + length(p.head)"
     span = f"struct({start} AS start, {start} + length(p.body) AS end)"
-    rendered = parts.join(kept, ["conversation", "part"]).withColumn("pieces", pieces)
+    rendered = parts.join(kept, keys).withColumn("pieces", pieces)
     return derive(rendered, starts=starts).selectExpr(
         "conversation.id AS conv_id",
         "part",

@@ -1,12 +1,13 @@
 """All chat turns here are made up for the tests."""
 
 import random
+import re
 
 from routepulse.llm.chats import format_chats, maximal_conversations
 from routepulse.llm.queries import training_chats
 from tests.brute_force import group
-from tests.helpers import rows, tuples
-from tests.llm.corpus import with_clashes
+from tests.helpers import rows, settings, tuples
+from tests.llm.corpus import AS_IF_LARGE, with_clashes
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -84,5 +85,12 @@ def test_an_endless_conversation_is_one_row_unless_parts_are_asked_for(spark):
     assert "".join(part[2] for part in parts) == whole
 
 
+def test_texts_are_shuffled_once(spark, data, capsys):
+    with settings(spark, AS_IF_LARGE):
+        training_chats(spark, data).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert len([columns for columns in shuffled if re.search(r"\b(buf|turns|text)#", columns)]) == 1
+
+
 def test_no_turns_give_no_chats(spark):
     assert format_chats(spark.createDataFrame([], TURNS)).count() == 0
