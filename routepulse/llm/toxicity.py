@@ -36,6 +36,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     Every window of the text is scored, however long it is. `n_windows` counts them, and
     `worst_window` is the index of the word at which the most toxic one starts, the first on a tie.
     A null or blank text scores 0. Nothing but the text enters a score, so repeated rows agree.
+    No documents give no rows, and like-named columns are replaced.
     """
     columns = "score double, n_windows long, worst_window long"
     scored = annotate(docs, lambda: model.score, columns, _SLICE_BYTES)

@@ -32,17 +32,19 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 class Training:
     """The size of the network and of its training. Each step sees `batch` texts of each class.
 
-    The last layer then sees `padded` texts of each class, among each number of `paddings`.
+    The last layer then sees `padded` texts of each class, among each number of `paddings`. There,
+    an error on a clean text costs `clean_weight` times as much as one on a toxic text.
     """
 
     embedding: int = 4
     hidden: int = 8
-    steps: int = 240
+    steps: int = 480
     batch: int = 8
     rate: float = 0.03
     embedding_rate: float = 0.05
     padded: int = 1000
     paddings: tuple[int, ...] = (0, 0, 2, 8, 32, 128, 512)
+    clean_weight: float = 2
     seed: int = 0
 
 
@@ -195,28 +197,28 @@ def _padded_layer(
         return np.vstack([part.pool(model.window_logits(part))[0][:, :2] for part in parts])
 
     def padded(own: np.ndarray, count: int) -> np.ndarray:
-        sources = ((own, 1), (clean, count))
+        sources = ((own, 1), (trusted, count))
         drawn = [random.choice(rows, (training.padded, n)) for rows, n in sources]
         return np.logaddexp.reduce(np.hstack(drawn), axis=1)
 
     clean, toxic = map(pooled, classes)
     # One wrongly labelled text would spoil every long example, so the most suspect do not pad.
     suspicion = clean @ model.weights["text"][:2]
-    clean = clean[suspicion <= np.quantile(suspicion, _TRUSTED_SHARE)]
+    trusted = clean[suspicion <= np.quantile(suspicion, _TRUSTED_SHARE)]
     inputs = np.vstack([padded(own, n) for own in (clean, toxic) for n in training.paddings])
     inputs, labels = np.insert(inputs, 2, 1, axis=1), np.repeat([0, 1], len(inputs) // 2)
-    layer = np.zeros(3)
+    layer, weighted = np.zeros(3), inputs.T * np.where(labels, 1, training.clean_weight)
     for _ in range(_NEWTON_STEPS):
         scores = sigmoid(inputs @ layer)
-        curvature = inputs.T * (scores * (1 - scores)) @ inputs + np.eye(3)
-        layer -= np.linalg.solve(curvature, (scores - labels) @ inputs + layer)
+        curvature = weighted * (scores * (1 - scores)) @ inputs + np.eye(3)
+        layer -= np.linalg.solve(curvature, weighted @ (scores - labels) + layer)
     return layer
 
 
 def train(
     clean: Sequence[bytes], toxic: Sequence[bytes], training: Training = Training()
 ) -> ToxicityModel:
-    """Fit all weights by backpropagation on whole texts. Both classes weigh the same.
+    """Fit all weights by backpropagation on whole texts, equally many of both classes.
 
     Without examples of both classes nothing can be learned: every text with a word then scores
     near 1 if there were only toxic ones, and near 0 otherwise.
