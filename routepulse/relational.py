@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routepulse.functions.expressions import least_row
-from routepulse.workspace import prefer, scratch_table, shuffle_width, spread
+from routepulse.workspace import scratch_table, shuffle_width, spread
 
 # Split a hot join key even where the next aggregate then needs a shuffle of its own.
 SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
@@ -42,9 +42,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle, and a table
     that was just grouped by its key gets none. Recomputing the last key, a text, gives it one.
+
+    Without `SPLIT_HOT_KEYS`, Spark also forgoes the split if a later step would reuse the join's
+    partitions. In such a session the key is recomputed once more, so that no later step can.
     """
-    prefer(rows.sparkSession, SPLIT_HOT_KEYS)
-    return rows.join(derive(table, **{keys[-1]: f"concat(`{keys[-1]}`, '')"}), list(keys), how)
+    anew = {keys[-1]: f"concat(`{keys[-1]}`, '')"}
+    joined = rows.join(derive(table, **anew), list(keys), how)
+    always_split = all(rows.sparkSession.conf.get(k) == v for k, v in SPLIT_HOT_KEYS.items())
+    return joined if always_split else derive(joined, **anew)
 
 
 def salted_lookup(

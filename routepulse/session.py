@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+from routepulse.relational import SPLIT_HOT_KEYS
 from routepulse.workspace import PARTITIONS_SETTING, shuffle_width
 
 SETTINGS = {
@@ -15,6 +16,7 @@ SETTINGS = {
     # Timetables compress to a few bytes a row, so a small file or shuffle is still worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    **SPLIT_HOT_KEYS,
 }
 
 

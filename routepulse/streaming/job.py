@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from routepulse.stores.deliveries import ArchiveStore
-from routepulse.workspace import prefer
+from routepulse.workspace import preferring
 
 # Timetable rows are never too late, so stream state never expires and belongs off the heap.
 STATE_SETTINGS = {
@@ -25,10 +25,11 @@ def start_stream(
     With an interval such as `"1 minute"` it keeps running; otherwise it ends once it has caught up.
     The last batch before a stop may be handed over again, so `apply` must be safe to repeat.
     """
-    prefer(updates.sparkSession, STATE_SETTINGS)
     writer = updates.writeStream.outputMode("update").foreachBatch(apply)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{root}/progress").start()
+    # A query takes its own copy of the session as it starts.
+    with preferring(updates.sparkSession, STATE_SETTINGS):
+        return writer.option("checkpointLocation", f"{root}/progress").start()
 
 
 def follow_archives(

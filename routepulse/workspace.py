@@ -27,6 +27,7 @@ _Function = TypeVar("_Function", bound=Callable)
 _RUN_FOLDER = f"routepulse-{uuid.uuid4().hex}"
 _SCRATCH = ContextVar("scratch", default="scratch")
 _SETUP = threading.Lock()
+_PREFERENCES = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,11 +46,18 @@ def shared_folder(spark: SparkSession) -> str:
         return (folder or context.getCheckpointDir()).rstrip("/")
 
 
-def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
-    """Apply those of `settings` that the session's owner has not set."""
-    for name, value in settings.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those of `settings` that the session's owner has not set."""
+    with _PREFERENCES:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, settings[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def fresh_output(spark: SparkSession, purpose: str) -> str:

@@ -10,9 +10,10 @@ from routepulse.operators.calls import trip_calls
 from routepulse.operators.quality import flag_stop_times
 from routepulse.operators.trips import active_trips
 from routepulse.plans.catalog import JOBS
-from routepulse.relational import SPLIT_HOT_KEYS, expand_range, in_ranges, number_rows
+from routepulse.relational import SPLIT_HOT_KEYS, expand_range, in_ranges, lookup, number_rows
 from routepulse.sources.archives import Deliveries
 from routepulse.sources.tables import load_feed
+from routepulse.streaming.job import start_stream
 from routepulse.workspace import (
     CHECKPOINT_SETTING,
     concurrently,
@@ -88,7 +89,8 @@ def test_results_do_not_depend_on_the_session(spark, odd_data, name):
         assert_same_rows(JOBS[name](spark, odd_data), by_sql(odd_data, name))
 
 
-def test_a_heap_of_copies_is_split_over_tasks_and_counts_once(spark, town, capsys):
+@pytest.mark.parametrize("forced", ["true", "false"])
+def test_a_heap_of_copies_is_split_over_tasks_and_counts_once(spark, town, capsys, forced):
     copies = spark.range(0, 200_000, 1, 8).selectExpr(
         "'town' AS feed_id",
         "IF(id < 0, NULL, 't1') AS trip_id",
@@ -98,14 +100,25 @@ def test_a_heap_of_copies_is_split_over_tasks_and_counts_once(spark, town, capsy
     heaped = town.replacing(
         stop_times=town.stop_times.unionByName(copies, allowMissingColumns=True)
     )
-    for name in SPLIT_HOT_KEYS:
-        spark.conf.unset(name)
-    with settings(spark, NO_BROADCASTS | SMALL_PARTITIONS):
+    with settings(spark, NO_BROADCASTS | SMALL_PARTITIONS | dict.fromkeys(SPLIT_HOT_KEYS, forced)):
         layer = stop_frequency(heaped, MONDAY)
         assert sorted(layer.collect()) == sorted(stop_frequency(town, MONDAY).collect())
         assert "SortMergeJoin(skew=true)" in plan_of(layer, capsys)
 
 
+def test_joins_and_streams_leave_the_settings_of_a_session_alone(spark, tmp_path):
+    session = spark.newSession()
+    for name in SPLIT_HOT_KEYS:
+        session.conf.unset(name)
+    before = session.conf.getAll
+    keys = session.sql("SELECT 'a' AS key")
+    lookup(keys, keys, ["key"]).write.parquet(f"{tmp_path}/keys")
+    counts = session.readStream.schema(keys.schema).parquet(f"{tmp_path}/keys").groupBy().count()
+    start_stream(counts, str(tmp_path), lambda batch, _: batch.collect(), None).awaitTermination()
+    assert session.conf.getAll == before
+    assert list(tmp_path.glob("progress/state/**/*.changelog"))
+
+
 def test_the_calls_at_a_hot_stop_are_checked_by_several_tasks(spark, town, capsys):
     calls = spark.range(0, 50_000, 1, 8).selectExpr(
         "'town' AS feed_id", "STRING(id) AS trip_id", "'A' AS stop_id", "id AS stop_sequence"
