@@ -38,6 +38,10 @@ class Folders:
             return []
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder))]
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files below a folder."""
+        return self._fs.getContentSummary(self._path(folder)).getLength()
+
     def read_text(self, path: str) -> str:
         if path.startswith("file:"):
             return Path(task_filesystem(path)[1]).read_text(encoding="utf-8")

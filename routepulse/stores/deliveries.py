@@ -1,7 +1,6 @@
 """Stores that are fed with batches of archives."""
 
 import math
-import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from datetime import date
@@ -21,11 +20,10 @@ from routepulse.operators.editions import (
 from routepulse.operators.layouts import bus_stop_layer
 from routepulse.operators.stops import stop_points
 from routepulse.relational import derive, stack, summarize
-from routepulse.schemas import FEED_TABLES, POINT, STORED_TABLES, ddl
+from routepulse.schemas import FEED_TABLES, POINT, STORED_TABLES
 from routepulse.sources.archives import BOTH_IDS, EACH_AS_A_FEED, Deliveries
-from routepulse.stores.tables import FEED_PARTITIONS, MAX_VERSIONS, Columns, FeedTables
-from routepulse.versions import VersionedFolder, write_tables
-from routepulse.workspace import empty_table, scratch_scope, scratch_table
+from routepulse.stores.tables import FEED_PARTITIONS, AppendedTables, FeedTables
+from routepulse.workspace import scratch_scope, scratch_table
 
 _EDITION = {"delivery_id": "bigint", "published_at": "timestamp"}
 
@@ -61,20 +59,20 @@ class ArchiveStore(ABC):
 class DeliveryStore(ArchiveStore):
     """Every accepted delivery's records in eight typed tables, beside a ledger of all statuses.
 
-    A batch reads only the ledger. That is folded now and then, so a batch's work does not grow with
-    the number before it. Records are never rewritten: the ledger knows which folder holds them.
+    A batch reads only the ledger, and commits its records together with their entries. Small
+    batches are merged as they pile up, so a stream can run for years and stay cheap to read.
     """
 
-    _LEDGER = {"feed_id": "string", **_EDITION, "tables": "array<string>", "status": "string"}
+    _TABLES = {
+        "ledger": {"feed_id": "string", **_EDITION, "tables": "array<string>", "status": "string"},
+        "quarantine": {**STORED_TABLES["feed_archives"], "path": "string", "status": "string"},
+        **{name: {"delivery_id": "bigint", **STORED_TABLES[name]} for name in FEED_TABLES},
+    }
 
     def __init__(self, spark: SparkSession, root: str, keep_rejected: bool = True):
         """With `keep_rejected`, rejected archives are kept as they came, in the quarantine."""
-        self._spark, self._keep_rejected = spark, keep_rejected
-        self._ledger = VersionedFolder(spark, f"{root}/ledger")
-        self._records = f"{root}/records"
-
-    def _entries(self) -> DataFrame:
-        return self._ledger.read("entries", {**self._LEDGER, "folder": "string"})
+        self._tables = AppendedTables(spark, root, self._TABLES, ("feed_id", "delivery_id"))
+        self._keep_rejected = keep_rejected
 
     def _merge(self, archives: DataFrame) -> None:
         deliveries = Deliveries(archives.join(self.ledger(), "delivery_id", "anti"))
@@ -82,32 +80,21 @@ class DeliveryStore(ArchiveStore):
             return
         records = deliveries.feed(deliveries.accepted, BOTH_IDS).tables()
         rejected = deliveries.quarantine().where(F.lit(self._keep_rejected))
-        folder = uuid.uuid4().hex
-        write_tables(f"{self._records}/{folder}", quarantine=rejected, **records)
-        with self._ledger.publish() as version:
-            version.write(entries=deliveries.ledger.withColumn("folder", F.lit(folder)))
-        if len(self._ledger.versions()) > MAX_VERSIONS:
-            entries = self._entries()
-            with self._ledger.publish(replaces=True) as version:
-                version.write(entries=entries)
-
-    def _read(self, table: str, columns: Columns) -> DataFrame:
-        folders = self._entries().select("folder").distinct().collect()
-        if not folders:
-            return empty_table(self._spark, columns)
-        paths = (f"{self._records}/{folder}/{table}" for (folder,) in folders)
-        return self._spark.read.schema(ddl(columns)).parquet(*paths)
+        self._tables.append(ledger=deliveries.ledger, quarantine=rejected, **records)
 
     def ledger(self) -> DataFrame:
-        return self._entries().drop("folder")
+        return self._tables.read("ledger")
 
     def quarantine(self) -> DataFrame:
         """The rejected deliveries, each with its `content` or, if it is a file, its `path`."""
-        columns = {**STORED_TABLES["feed_archives"], "path": "string", "status": "string"}
-        return self._read("quarantine", columns)
+        return self._tables.read("quarantine")
 
     def table(self, name: str) -> DataFrame:
-        return self._read(name, {"delivery_id": "bigint", **STORED_TABLES[name]})
+        return self._tables.read(name)
+
+    def superseded(self) -> list[str]:
+        """The folders that are no longer read, for a retention policy to expire."""
+        return self._tables.superseded()
 
     def contents(self) -> DataFrame:
         """Eight rows per delivery: whether it had each table, and the rows and values stored."""

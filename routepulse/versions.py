@@ -22,23 +22,18 @@ _NOTES = "_COMMITTED"
 log = logging.getLogger(__name__)
 
 
-def write_tables(folder: str, **tables: DataFrame) -> None:
-    """Write Parquet tables into new subfolders of a folder, side by side."""
-    writes = (partial(df.write.parquet, f"{folder}/{name}") for name, df in tables.items())
-    concurrently(next(iter(tables.values())).sparkSession, writes)
-
-
 @dataclass(frozen=True)
 class Version:
-    """One version's number, its folder, and the notes that its writer left."""
+    """One version's number, its folder, and the notes that its writer left up to the commit."""
 
     number: int
     path: str
-    notes: Mapping[str, Any]
+    notes: dict[str, Any]
 
     def write(self, **tables: DataFrame) -> None:
-        """Write Parquet tables into the version that is being published."""
-        write_tables(self.path, **tables)
+        """Write Parquet tables into the version that is being published, side by side."""
+        writes = (partial(df.write.parquet, f"{self.path}/{name}") for name, df in tables.items())
+        concurrently(next(iter(tables.values())).sparkSession, writes)
 
 
 def _whole_folders(versions: list[Version]) -> Iterable[str]:
@@ -114,9 +109,12 @@ class VersionedFolder:
         lines = (f"{path.removeprefix(self.root).lstrip('/')}\n" for path in live)
         self._folders.write_text(f"{self.root}/{LIVE_LIST}", "".join(lines))
 
-    def read(self, table: str, columns: Mapping[str, str]) -> DataFrame:
-        """The rows of one table over all current versions."""
-        paths = [f"{version.path}/{table}" for version in self.versions()]
+    def read(
+        self, table: str, columns: Mapping[str, str], only: list[Version] | None = None
+    ) -> DataFrame:
+        """The rows of one table over all current versions, or over `only` some."""
+        versions = self.versions() if only is None else only
+        paths = [f"{version.path}/{table}" for version in versions]
         if not paths:
             return empty_table(self._spark, columns)
         return self._spark.read.schema(ddl(columns)).parquet(*paths)

@@ -1,6 +1,6 @@
 from contextlib import suppress
 from datetime import timedelta
-from itertools import count
+from itertools import accumulate, count, pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,7 +12,7 @@ from routepulse.operators.periods import bus_stop_period, segment_period
 from routepulse.plans.backfills import stop_frequency_backfill
 from routepulse.plans.quality import stop_times_quarantine
 from routepulse.sources.tables import load_feed
-from routepulse.stores import deliveries, tables
+from routepulse.stores import tables
 from routepulse.stores.deliveries import (
     DeliveryStore,
     FeedStore,
@@ -20,9 +20,9 @@ from routepulse.stores.deliveries import (
     StopLayerStore,
     arrival_batches,
 )
-from routepulse.stores.tables import DatedTable, FeedTables, KeyedTable
+from routepulse.stores.tables import AppendedTables, DatedTable, FeedTables, KeyedTable
 from routepulse.versions import Version, VersionedFolder
-from tests.helpers import assert_same_rows, by_sql, live_folders, tuples
+from tests.helpers import assert_same_rows, by_sql, live_folders, settings, tuples
 from tests.samples import MONDAY, TOWN, delivery, table, town_zip
 
 
@@ -101,6 +101,34 @@ def test_keyed_rows_are_updated_deleted_and_folded(spark, tmp_path, monkeypatch)
     assert counts.has_batch(0) and len(VersionedFolder(spark, str(tmp_path)).versions()) == 2
 
 
+def scanned_rows(df) -> int:
+    """The rows that the file scans of a finished, non-adaptive query have decoded."""
+    leaves = df._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(i) for i in range(leaves.size()))
+    return sum(s.metrics().apply("numOutputRows").value() for s in scans if "Scan" in s.nodeName())
+
+
+def test_a_lookup_skips_most_rows_even_if_it_touches_every_feed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_VERSIONS", 0)
+    monkeypatch.setattr(tables, "KEYED_ROW_GROUP_BYTES", 16 << 10)
+    trips = KeyedTable(spark, str(tmp_path), {"feed": "string", "trip": "string"}, {"id": "bigint"})
+    rows = spark.range(300_000).selectExpr("string(id % 10) AS feed", "string(id) AS trip", "id")
+    trips.upsert(rows, 0)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for condition, found in [("id < 20", 20), ("feed = '3' AND id < 9000", 900), ("id < 0", 0)]:
+            wanted = trips.rows_for(rows.where(condition))
+            assert len(wanted.collect()) == found
+            assert found <= scanned_rows(wanted) < 60_000
+
+
+def test_keyed_rows_are_still_found_after_the_buckets_have_changed(spark, tmp_path, monkeypatch):
+    rows = spark.range(50).selectExpr("string(id) AS k", "id AS n")
+    KeyedTable(spark, str(tmp_path), {"k": "string"}, {"n": "bigint"}).upsert(rows, 0)
+    monkeypatch.setattr(tables, "_BUCKETS_PER_FIRST_KEY", 7)
+    reopened = KeyedTable(spark, str(tmp_path), {"k": "string"}, {"n": "bigint"})
+    assert_same_rows(reopened.rows_for(rows), rows)
+
+
 def test_feeds_are_replaced_whole_and_folded(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "MAX_VERSIONS", 1)
     store = FeedTables(spark, str(tmp_path), {"rows": {"feed_id": "string", "n": "int"}}, {})
@@ -164,13 +192,51 @@ def test_the_dates_of_a_period_read_no_call_or_shape_again(spark, odd_data, prep
     assert_same_rows(part, layer(feed, days[:2]))
 
 
-def test_the_ledger_of_deliveries_is_folded_and_records_stay(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(deliveries, "MAX_VERSIONS", 1)
+def test_batches_of_deliveries_are_merged_and_all_records_stay(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_FAN_IN", 2)
     store = DeliveryStore(spark, str(tmp_path))
     for number in (1, 2, 1):
-        store.apply(archives(spark, delivery(number, town_zip())))
-    assert len(live_folders(tmp_path / "ledger")) == 1
+        store.apply(archives(spark, delivery(number, town_zip()), delivery(3, b"")))
+    assert len(live_folders(tmp_path)) == 1 and len(store.superseded()) == 2
     assert tuples(store.table("stop_times").groupBy("delivery_id").count()) == [(1, 20), (2, 20)]
+    assert tuples(store.ledger(), "delivery_id") == [(1,), (2,), (3,)]
+    assert tuples(store.quarantine(), "delivery_id", "content") == [(3, b"")]
+
+
+def numbers(spark, root) -> AppendedTables:
+    return AppendedTables(spark, str(root), {"rows": {"id": "bigint"}}, ["id"])
+
+
+def test_small_additions_are_merged_and_large_ones_left_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_FAN_IN", 3)
+    monkeypatch.setattr(tables, "SMALL_VERSION_BYTES", 20_000)
+    monkeypatch.setattr(tables, "FULL_VERSION_BYTES", 300_000)
+    sizes = [100_000] * 3 + [20_000] + [1] * 8
+    for start, end in pairwise(accumulate(sizes, initial=0)):
+        numbers(spark, tmp_path).append(rows=spark.range(start, end, 1, 1))
+    held = [len(pq.read_table(folder / "rows")) for folder in live_folders(tmp_path)]
+    assert held == [*sizes[:4], 7, 1]
+    stored = numbers(spark, tmp_path).read("rows")
+    assert tuples(stored, "count(*)", "count(DISTINCT id)") == [(sum(sizes), sum(sizes))]
+
+
+def test_a_stop_during_a_merge_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_FAN_IN", 2)
+    write = Version.write
+
+    def stop_before_a_merge_commits(version, **written):
+        write(version, **written)
+        if version.notes["merges"]:
+            raise InterruptedError
+
+    numbers(spark, tmp_path).append(rows=spark.range(1))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Version, "write", stop_before_a_merge_commits)
+        numbers(spark, tmp_path).append(rows=spark.range(1, 2))
+    assert tuples(numbers(spark, tmp_path).read("rows")) == [(0,), (1,)]
+    numbers(spark, tmp_path).append(rows=spark.range(2, 3))
+    assert tuples(numbers(spark, tmp_path).read("rows")) == [(0,), (1,), (2,)]
+    assert len(live_folders(tmp_path)) == 1
 
 
 def test_batches_follow_the_order_of_arrival(spark):
