@@ -94,7 +94,7 @@ class EdgeIndex:
         return derive(gathered, geometry=tidy_line(whole))
 
     def segments(self, calls: DataFrame, stops: DataFrame) -> DataFrame:
-        """The segments between the calls' snapped stops, as `cut_segments` gives them."""
+        """The segments between the calls' snapped stops, as `pattern_segments` gives them."""
         calls = materialize(with_positions(calls, stops))
         place = "struct(fraction, stop_sequence, stop_id, stop_name, piece_no, edge, snapped)"
         patterns = gather_patterns(calls.join(self.snap(calls), [*SHAPE, "point"]), place)
@@ -103,6 +103,7 @@ class EdgeIndex:
         pairs = patterns.selectExpr(*named, "dates", neighbours)
         return self.lines_between(pairs).selectExpr(
             *named,
+            "dates",
             "a.stop_sequence",
             "a.fraction",
             "a.stop_id AS start_stop_id",
@@ -110,5 +111,4 @@ class EdgeIndex:
             "a.stop_name AS start_stop_name",
             "b.stop_name AS end_stop_name",
             "geometry",
-            "explode(dates) AS service_date",
         )

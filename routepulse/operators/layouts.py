@@ -11,10 +11,11 @@ from routepulse.operators.lengths import with_length
 from routepulse.operators.patterns import PATTERN_CALL
 from routepulse.operators.segment_frequency import counts_on_segments, segment_frequency
 from routepulse.operators.segments import (
+    PathCutter,
     indexed_segments,
+    on_each_date,
     route_segments,
     segment_labels,
-    segments_of_calls,
 )
 from routepulse.operators.services import Dates
 from routepulse.operators.stop_frequency import frequency_at_stops, stop_frequency
@@ -142,7 +143,7 @@ def day_layers(feed: Feed, day: date, windows: Cutoffs = WHOLE_DAY) -> dict[str,
     )
     counts = materialize(counts)
     counted = counts.where("route_short_name IS NOT NULL AND window_idx IS NOT NULL")
-    segments = materialize(segments_of_calls(feed, counts.where("is_bus")))
+    segments = materialize(on_each_date(PathCutter(feed).cut(counts.where("is_bus"))))
     service = counts_on_segments(counts.where("is_bus"), segments, windows)
     layers = (
         (frequency_at_stops(counted.where("is_bus"), feed.stops, windows), BUS_STOP_LAYER),

@@ -1,6 +1,7 @@
 """Segments: the pieces of a pattern's line between consecutive stops."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -9,18 +10,21 @@ from routepulse.functions.expressions import least_row, over_neighbours, pair_la
 from routepulse.functions.planar import line_between, tidy_line
 from routepulse.operators.calls import trip_hops
 from routepulse.operators.edge_index import EdgeIndex
-from routepulse.operators.patterns import PATTERN, locate_stops, located_patterns, pattern_calls
+from routepulse.operators.patterns import PATTERN, locate_stops, pattern_calls
 from routepulse.operators.services import Dates
-from routepulse.operators.shapes import PIECE_POINTS, used_shapes
+from routepulse.operators.shapes import PIECE_POINTS, SHAPE, long_shapes, used_shapes
 from routepulse.operators.trips import BUS, RouteTypes, Schedule, active_trips
 from routepulse.operators.windows import WHOLE_DAY, Windows
-from routepulse.relational import derive, summarize
-from routepulse.workspace import materialize
+from routepulse.relational import derive, lookup, stack, summarize
+from routepulse.workspace import concurrently, materialize, scratch_table
 
 ENDS = ("start_stop_id", "end_stop_id")
 END_NAMES = ("start_stop_name", "end_stop_name")
 STOP_PAIR = ("feed_id", "service_date", *ENDS)
 
+# The most points of a line that is still handled as one row, of about 4 MB.
+ROW_POINTS = 131_072
+
 
 def pattern_segments(located: DataFrame) -> DataFrame:
     """One row per pair of neighbouring stops of each located pattern, with the pattern's `dates`.
@@ -40,30 +44,66 @@ def pattern_segments(located: DataFrame) -> DataFrame:
     )
 
 
-def cut_segments(located: DataFrame) -> DataFrame:
-    """The `pattern_segments`, once for each `service_date`."""
-    return derive(pattern_segments(located), service_date="explode(dates)").drop("dates")
+def on_each_date(segments: DataFrame) -> DataFrame:
+    """Rows of `pattern_segments`, once for each `service_date`."""
+    return derive(segments, service_date="explode(dates)").drop("dates")
+
+
+class PathCutter:
+    """Cuts the paths of a feed at their stops, however long they are.
+
+    An ordinary line is copied to each of its patterns and cut there. One of more than `ROW_POINTS`
+    points goes through an `EdgeIndex`, with the same result, so that no row or task has to hold it.
+    Fitting stops `in_order`, see `locate_stops`, needs whole lines and does without the index.
+
+    Making a cutter counts the points of each shape, which can run beside the pass over the calls.
+    """
+
+    def __init__(self, feed: Feed, in_order: bool = False):
+        self._feed, self._in_order = feed, in_order
+        long = long_shapes(feed.shapes, ROW_POINTS)
+        self._long = None if in_order or long.isEmpty() else scratch_table(long)
+
+    def _in_rows(self, calls: DataFrame, users: DataFrame) -> DataFrame:
+        shapes = used_shapes(self._feed.shapes, users)
+        return pattern_segments(locate_stops(calls, self._feed.stops, shapes, self._in_order))
+
+    def cut(self, calls: DataFrame, trips: DataFrame | None = None) -> DataFrame:
+        """The `pattern_segments` of a summary of calls. If it is not stored, pass their `trips`."""
+        if self._long is None:
+            return self._in_rows(calls, calls if trips is None else trips)
+        marked = materialize(lookup(calls, derive(self._long, is_long="true"), SHAPE, "left"))
+        on_short, on_long = marked.where("is_long IS NULL"), marked.where("is_long")
+        index = EdgeIndex(used_shapes(self._feed.shapes, on_long), min(PIECE_POINTS, ROW_POINTS))
+        return stack([self._in_rows(on_short, on_short), index.segments(on_long, self._feed.stops)])
 
 
 def route_segments(
     feed: Feed, dates: Dates, route_types: RouteTypes = BUS, in_order: bool = False
 ) -> DataFrame:
     """The segments of every pattern that runs on the dates. See `locate_stops` for `in_order`."""
-    return cut_segments(located_patterns(feed, dates, route_types, in_order))
+    schedule = Schedule(feed, dates, route_types)
+    steps = [partial(PathCutter, feed, in_order), partial(pattern_calls, feed, schedule)]
+    cutter, calls = concurrently(schedule.trips.sparkSession, steps)
+    return on_each_date(cutter.cut(calls, schedule.trips))
 
 
 def indexed_segments(
     feed: Feed, dates: Dates, route_types: RouteTypes = BUS, piece_points: int = PIECE_POINTS
 ) -> DataFrame:
-    """`route_segments` through an `EdgeIndex`: more shuffles, but no row holds a long shape."""
+    """`route_segments` with every shape in an `EdgeIndex`: more shuffles, but only small rows."""
     schedule = Schedule(feed, dates, route_types)
     index = EdgeIndex(used_shapes(feed.shapes, schedule.trips), piece_points)
-    return index.segments(pattern_calls(feed, schedule), feed.stops)
+    return on_each_date(index.segments(pattern_calls(feed, schedule), feed.stops))
 
 
-def segments_of_calls(feed: Feed, calls: DataFrame, in_order: bool = False) -> DataFrame:
-    """The segments of a stored summary of calls, which spares a second pass over `stop_times`."""
-    return cut_segments(locate_stops(calls, feed.stops, used_shapes(feed.shapes, calls), in_order))
+def stored_with_segments(
+    feed: Feed, calls: DataFrame, in_order: bool = False, stop: str = "stop_id"
+) -> tuple[DataFrame, DataFrame]:
+    """A summary of calls, stored, and its segments, which so need no second pass over the calls."""
+    steps = [partial(PathCutter, feed, in_order), partial(materialize, calls)]
+    cutter, stored = concurrently(calls.sparkSession, steps)
+    return stored, on_each_date(cutter.cut(stored.withColumnRenamed(stop, "stop_id")))
 
 
 def segments_with_hops(
@@ -87,9 +127,8 @@ def segments_with_hops(
         timed_hops="count_if(run_s >= 0)",
         run_s="sum(IF(run_s >= 0, run_s, 0))",
     )
-    summary = materialize(summary)
-    calls = summary.withColumnRenamed("start_stop_id", "stop_id")
-    return segments_of_calls(feed, calls, in_order), summary.where("end_stop_id IS NOT NULL")
+    summary, segments = stored_with_segments(feed, summary, in_order, ENDS[0])
+    return segments, summary.where("end_stop_id IS NOT NULL")
 
 
 def segment_labels(segments: DataFrame) -> DataFrame:

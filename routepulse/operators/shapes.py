@@ -39,6 +39,12 @@ def used_shapes(shapes: DataFrame, users: DataFrame) -> DataFrame:
     return lookup(shapes, users.select(*SHAPE).distinct(), SHAPE, "semi")
 
 
+def long_shapes(shapes: DataFrame, max_points: int) -> DataFrame:
+    """The ids of the shapes with more than `max_points` rows. Only the ids are read."""
+    sizes = summarize(shapes.where("shape_id IS NOT NULL"), SHAPE, npoints="count(*)")
+    return sizes.where(f"npoints > {int(max_points)}").select(*SHAPE)
+
+
 def drawable_shapes(shapes: DataFrame) -> DataFrame:
     """The ids of the shapes that `shape_lines` draws, found without assembling any line."""
     varies = " OR ".join(f"min({column}) < max({column})" for column in _VERTEX)

@@ -2,13 +2,16 @@ import pytest
 
 from routepulse import route_segments, with_length
 from routepulse.operators.edge_index import EdgeIndex
+from routepulse.operators.layouts import segment_frequency_layer
+from routepulse.operators.periods import segment_period
 from routepulse.operators.segment_frequency import by_start_stop, by_traversal
 from routepulse.operators.segments import indexed_segments
-from routepulse.operators.shapes import shape_edges, shape_pieces, shape_vertices
+from routepulse.operators.shapes import shape_edges, shape_lines, shape_pieces, shape_vertices
+from routepulse.plans.catalog import JOBS
 from routepulse.plans.layers import indexed_route_segments
 from routepulse.relational import summarize
 from routepulse.sources.tables import load_feed
-from tests.helpers import assert_same_rows, by_sql, tuples
+from tests.helpers import assert_same_rows, by_sql, rows, tuples
 from tests.samples import MONDAY, TOWN, town_feed
 
 A_TO_B = [(13.40, 52.50), (13.41, 52.50), (13.42, 52.50)]
@@ -115,6 +118,28 @@ def test_the_index_cuts_patterns_of_several_dates(town):
     assert_same_rows(indexed_segments(town, days, piece_points=2), route_segments(town, days))
 
 
+@pytest.mark.parametrize("name", ["route_segments", "segment_frequency", "segment_traversals"])
+def test_layers_put_no_long_shape_into_a_row(spark, odd_data, monkeypatch, name):
+    assembled = []
+
+    def watched(shapes):
+        assembled.append(shape_lines(shapes))
+        return assembled[-1]
+
+    ((middle,),) = tuples(shape_lines(load_feed(spark, odd_data).shapes), "int(median(npoints))")
+    monkeypatch.setattr("routepulse.operators.segments.ROW_POINTS", middle)
+    monkeypatch.setattr("routepulse.operators.patterns.shape_lines", watched)
+    assert_same_rows(JOBS[name](spark, odd_data), by_sql(odd_data, name))
+    assert [tuples(lines, f"max(npoints) <= {middle}") for lines in assembled] == [[(True,)]]
+
+
+def test_a_period_is_cut_alike_if_all_its_shapes_are_long(town, monkeypatch):
+    days = [MONDAY, MONDAY.replace(day=25)]
+    expected = rows(segment_frequency_layer(town, days))
+    monkeypatch.setattr("routepulse.operators.segments.ROW_POINTS", 1)
+    assert_same_rows(segment_period(town, days)(days), expected)
+
+
 def test_a_long_shape_is_searched_in_few_of_its_pieces_and_by_many_tasks(spark):
     there_and_back = spark.range(200_001).selectExpr(
         "'town' AS feed_id",
