@@ -8,6 +8,7 @@ meet any annulus. Distances only ever rule out; leaves are scored in exact integ
 """
 
 import math
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,7 @@ MAX_SCORE = 1 << 62
 # Distances come from a difference of squares, and are trusted to this share of the lengths.
 _ROUNDING = 1e-5
 _CANDIDATES_PER_SPLIT = 3
+_MAX_CROWN_DEPTH = 24
 _NO_ID = np.iinfo(np.int64).max
 
 
@@ -186,3 +188,97 @@ class Tree:
                     descend(node.subtrees[side], reaching)
 
         descend(self._root, np.arange(len(search.queries)))
+
+
+class _Fork(NamedTuple):
+    """Side `j` has the cells from `borders[j]` up to the next border, and `below[j]` if several."""
+
+    points: np.ndarray
+    first_pair: int
+    borders: list[int]
+    below: list["_Fork | None"]
+
+    def own(self, ranges: np.ndarray) -> np.ndarray:
+        """This fork's part of a crown's ranges, by (split point, side)."""
+        ways = len(self.points)
+        return ranges[self.first_pair : self.first_pair + ways**2].reshape(ways, ways)
+
+    def only(self, sides: np.ndarray) -> np.ndarray:
+        return sides[:, None] == np.arange(len(self.points))
+
+
+class Crown:
+    """The upper levels of a tree over more rows than a task can hold. Its leaves are `cells`.
+
+    Split points come from a sample, and subtrees are split until they hold about `cell_size` of it.
+    The ranges of its `pairs` of a split point and a subtree are measured on all rows.
+    """
+
+    def __init__(self, sample: np.ndarray, cell_size: int, degree: int, seed: int = 0):
+        self.cells = self.pairs = 0
+        random = np.random.default_rng(seed)
+
+        def grow(points: np.ndarray, depth: int) -> _Fork | None:
+            ways = min(degree, round(len(points) / cell_size)) if depth < _MAX_CROWN_DEPTH else 1
+            if ways < 2 or len(splits := split_points(points, ways, random)) < 2:
+                self.cells += 1
+                return None
+            fork = _Fork(splits, self.pairs, [self.cells], [])
+            self.pairs += len(splits) ** 2
+            sides = distances(points, splits).argmin(axis=1)
+            for side in range(len(splits)):
+                fork.below.append(grow(points[sides == side], depth + 1))
+                fork.borders.append(self.cells)
+            return fork
+
+        self._root = grow(sample, 0)
+
+    def _descend(
+        self, count: int, choose: Callable[[_Fork, np.ndarray], np.ndarray]
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Cells with the rows that reach them, if rows take the sides that `choose` flags."""
+        waiting = [(self._root, 0, np.arange(count))]
+        while waiting:
+            fork, cell, rows = waiting.pop()
+            if len(rows) and fork is None:
+                yield cell, rows
+            elif len(rows):
+                waiting += zip(fork.below, fork.borders, (rows[on] for on in choose(fork, rows).T))
+
+    def cells_of(self, points: np.ndarray) -> np.ndarray:
+        """Where each point ends up by following its nearest split points."""
+
+        def closest(fork: _Fork, rows: np.ndarray) -> np.ndarray:
+            return fork.only(distances(points[rows], fork.points).argmin(axis=1))
+
+        cells = np.zeros(len(points), np.int64)
+        for cell, rows in self._descend(len(points), closest):
+            cells[rows] = cell
+        return cells
+
+    def empty_ranges(self) -> np.ndarray:
+        """The nearest and the farthest distance of each pair, before any row is measured."""
+        return np.repeat([[np.inf], [-np.inf]], self.pairs, axis=1)
+
+    def widen(self, ranges: np.ndarray, points: np.ndarray, cells: np.ndarray) -> None:
+        """Make `ranges` take in some points at every fork above their `cells`."""
+
+        def measure(fork: _Fork, rows: np.ndarray) -> np.ndarray:
+            away = distances(points[rows], fork.points)
+            sides = np.searchsorted(fork.borders, cells[rows], "right") - 1
+            np.minimum.at(fork.own(ranges[0]).T, sides, away)
+            np.maximum.at(fork.own(ranges[1]).T, sides, away)
+            return fork.only(sides)
+
+        for _ in self._descend(len(points), measure):
+            pass
+
+    def route(self, ranges: np.ndarray, search: Search) -> Iterator[tuple[int, np.ndarray]]:
+        """Cells with the anchors for which no range above them rules them out."""
+
+        def reachable(fork: _Fork, asking: np.ndarray) -> np.ndarray:
+            split = Split(fork.points, *map(fork.own, ranges))
+            least, greatest = split.bounds(search.queries[asking])
+            return np.column_stack([search.meets(asking, *own) for own in zip(least.T, greatest.T)])
+
+        return self._descend(len(search.queries), reachable)

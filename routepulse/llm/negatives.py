@@ -3,11 +3,11 @@
 Rows that score almost as high as the positive are often mislabelled, and rows far below it teach
 nothing, so negatives come from a window between the two. The search is exact.
 
-The root of one tree lies over the whole table. Its split points come from a sample, but its
-distance ranges are aggregated over all rows, and an anchor is sent only to the subtrees that they
-cannot rule out. A subtree is cut into blocks of bounded size, and each task grows the rest of the
-tree below its blocks. Positives need no such root: an anchor visits only the blocks that hold its
-label.
+The crown of one tree lies over the whole table, and deepens as the table grows. Its split points
+come from a sample, but its distance ranges are aggregated over all rows. The negatives that an
+anchor has within the sample narrow its annuli, and it is sent only to the cells that the ranges
+cannot rule out. A cell is cut into blocks of bounded size, and each task grows the rest of the tree
+below its blocks. Positives need no crown: an anchor visits only the blocks that hold its label.
 """
 
 import math
@@ -19,16 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routepulse.llm.gnat import (
-    MAX_SCORE,
-    Rows,
-    Search,
-    Sphere,
-    Split,
-    Tree,
-    distances,
-    split_points,
-)
+from routepulse.llm.gnat import MAX_SCORE, Crown, Rows, Search, Sphere, Tree
 from routepulse.llm.texts import offsets_of
 from routepulse.llm.vectors import (
     SCALE,
@@ -52,6 +43,7 @@ _TRIPLES = {
 }
 _ROW = ("vec_id", "label", "x")
 _ROWS_AT_ONCE = 2048
+_SAMPLES_PER_CELL = 16
 
 
 @dataclass(frozen=True)
@@ -69,11 +61,11 @@ class Mining:
 class TreeLayout:
     """The shape of the tree, which never changes a result.
 
-    The root has at most `root_degree` split points, for which three times as many vectors are
-    collected. A task holds about `block_rows` vectors at a time.
+    The crown is laid out on 16 vectors for each block of the table, but on at most `sample_bytes`
+    of them. Only those are collected. A task holds about `block_rows` stored vectors at a time.
     """
 
-    root_degree: int = 256
+    sample_bytes: int = 64 << 20
     degree: int = 16
     leaf_size: int = 512
     block_rows: int = 1 << 16
@@ -101,72 +93,82 @@ class Index:
         self.size, self._width, self._sphere = sizes[0], sizes[1], Sphere(sizes[2])
         self._rows, self._layout = rows.select(*_ROW), layout
         self._block_rows = block_size(rows.sparkSession, self.size, layout.block_rows)
-        self._cells = min(math.ceil(self.size / self._block_rows), layout.root_degree)
+        affordable = layout.sample_bytes // (_SAMPLES_PER_CELL * 8 * ((self._width or 0) + 2))
+        self._cells = max(min(math.ceil(self.size / self._block_rows), affordable), 1)
 
     def best_of_label(self, anchors: DataFrame, k: int) -> DataFrame:
         """Each anchor's `k` best other rows of its own label."""
         cell = f"pmod(label, {self._cells})"
         stored = derive(self._rows, cell=cell)
-        sizes = np.zeros(self._cells)
-        for number, size in stored.groupBy("cell").count().collect():
-            sizes[number] = size
         windows = {"lows": f"array({-MAX_SCORE}L)", "highs": f"array({MAX_SCORE}L)"}
-        return self._best(stored, sizes, derive(anchors, cell=cell, **windows), k, same_label=True)
+        visitors = derive(anchors, cell=cell, **windows)
+        return self._best(stored, visitors, self._cells, k, same_label=True)
 
     def best_of_others(self, anchors: DataFrame, k: int) -> DataFrame:
         """The `k` best rows of other labels in each of an anchor's windows `lows` to `highs`."""
-        stored, sizes, root = self._root()
-        return self._best(stored, sizes, self._routed(anchors, root), k, same_label=False)
-
-    def _root(self) -> tuple[DataFrame, np.ndarray, Split]:
-        """The rows with the `cell` of their nearest split point, cell sizes, and the split."""
-        sphere, width, seed = self._sphere, self._width, self._layout.seed
-        drawn = self._rows.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(3 * self._cells)
-        sample = sphere.lift(as_matrix(drawn.toArrow()["x"], width))
-        points = split_points(sample, self._cells, np.random.default_rng(seed))
+        sphere, width, layout, sample = self._sphere, self._width, self._layout, self._sample()
+        crown = Crown(sphere.lift(sample.vectors), _SAMPLES_PER_CELL, layout.degree, layout.seed)
 
         def cell_of(vectors: pa.Array) -> pa.Array:
-            lifted = sphere.lift(as_matrix(vectors, width))
-            return pa.array(distances(lifted, points).argmin(axis=1))
-
-        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sizes, nearest = np.zeros(len(points)), np.full((len(points),) * 2, np.inf)
-            farthest = -nearest
-            for batch in in_slices(batches, _ROWS_AT_ONCE):
-                cells = batch["cell"].to_numpy()
-                away = distances(sphere.lift(as_matrix(batch["x"], width)), points)
-                np.add.at(sizes, cells, 1)
-                np.minimum.at(nearest, cells, away)
-                np.maximum.at(farthest, cells, away)
-            columns = [np.arange(nearest.size), sizes.repeat(len(points)), nearest, farthest]
-            yield pa.record_batch([c.ravel() for c in columns], ["pair", "size", "near", "far"])
+            return pa.array(crown.cells_of(sphere.lift(as_matrix(vectors, width))))
 
         # Stored, a row stays in the cell whose ranges it entered, however a tie is rounded.
         filed = self._rows.withColumn("cell", F.arrow_udf(shipped(cell_of), "long")("x"))
         stored = scratch_table(filed)
-        measured = "pair long, size double, near double, far double"
-        parts = stored.mapInArrow(shipped(measure), measured)
-        ranges = summarize(parts, ["pair"], size="sum(size)", near="min(near)", far="max(far)")
-        columns = ranges.toArrow().sort_by("pair").columns[1:]
-        sizes, nearest, farthest = (c.to_numpy().reshape(len(points), -1).T for c in columns)
-        return stored, sizes[0], Split(points, nearest, farthest)
-
-    def _routed(self, anchors: DataFrame, root: Split) -> DataFrame:
-        """Each anchor once for every `cell` that one of its annuli may reach."""
+        scouts = Tree(sphere, sample, layout.degree, layout.leaf_size, layout.seed)
+        visitors = self._routed(anchors, k, scouts, crown, self._ranges(stored, crown))
+        return self._best(stored, visitors, crown.cells, k, same_label=False)
+
+    def _sample(self) -> Rows:
+        """Rows drawn by id. They are thinned out first, so that few meet in the task that sorts."""
+        wanted = _SAMPLES_PER_CELL * self._cells
+        draw = F.pmod(F.xxhash64(F.lit(self._layout.seed), "vec_id"), F.lit(self.size))
+        drawn = self._rows.where(draw < 2 * wanted).orderBy(draw, "vec_id").limit(wanted)
+        return _rows(drawn.toArrow(), self._width)
+
+    def _ranges(self, stored: DataFrame, crown: Crown) -> np.ndarray:
+        """The ranges of the crown over all rows, each of which is filed in a `cell`."""
+        sphere, width = self._sphere, self._width
+
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = crown.empty_ranges()
+            for batch in in_slices(batches, _ROWS_AT_ONCE):
+                points = sphere.lift(as_matrix(batch["x"], width))
+                crown.widen(own, points, batch["cell"].to_numpy())
+            met = np.flatnonzero(np.isfinite(own[0]))
+            yield pa.record_batch({"pair": met, "near": own[0, met], "far": own[1, met]})
+
+        filed = stored.select("cell", "x")
+        parts = filed.mapInArrow(shipped(measure), "pair long, near double, far double")
+        measured = summarize(parts, ["pair"], near="min(near)", far="max(far)").toArrow()
+        pairs, *bounds = (column.to_numpy() for column in measured.columns)
+        ranges = crown.empty_ranges()
+        ranges[:, pairs] = bounds
+        return ranges
+
+    def _routed(
+        self, anchors: DataFrame, k: int, scouts: Tree, crown: Crown, ranges: np.ndarray
+    ) -> DataFrame:
+        """Each anchor once for every `cell` that one of its annuli may reach.
+
+        The `scouts` are stored rows, so no row that scores below the `k` best of them is needed.
+        """
         sphere, width = self._sphere, self._width
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in in_slices(batches, _ROWS_AT_ONCE):
-                search, everyone = _search(sphere, width, batch, 1, False), np.arange(len(batch))
-                least, greatest = root.bounds(search.queries)
-                for cell, bounds in enumerate(zip(least.T, greatest.T)):
-                    reaching = batch.filter(search.meets(everyone, *bounds))
-                    yield reaching.append_column("cell", pa.repeat(cell, len(reaching)))
+                scouts.answer(search := _search(sphere, width, batch, k, False))
+                counts = batch["lows"].value_lengths().to_numpy()
+                lows = search.lows[np.arange(counts.max()) < counts[:, None]]
+                lows = pa.ListArray.from_arrays(offsets_of(counts), lows)
+                narrowed = batch.set_column(batch.column_names.index("lows"), "lows", lows)
+                for cell, asking in crown.route(ranges, search):
+                    yield narrowed.take(asking).append_column("cell", pa.repeat(cell, len(asking)))
 
         return anchors.mapInArrow(shipped(route), derive(anchors, cell="bigint(NULL)").schema)
 
     def _best(
-        self, stored: DataFrame, sizes: np.ndarray, visitors: DataFrame, k: int, same_label: bool
+        self, stored: DataFrame, visitors: DataFrame, cells: int, k: int, same_label: bool
     ) -> DataFrame:
         sphere, width, layout = self._sphere, self._width, self._layout
 
@@ -180,7 +182,9 @@ class Index:
 
             return answer
 
-        pieces = np.maximum(np.round(sizes / self._block_rows), 1).astype(int)
+        pieces = np.ones(cells, int)
+        for cell, size in stored.groupBy("cell").count().collect():
+            pieces[cell] = max(round(size / self._block_rows), 1)
         firsts = f"array({', '.join(map(str, offsets_of(pieces)))})"
         first, end = f"{firsts}[int(cell)]", f"{firsts}[int(cell) + 1]"
         found = visit_blocks(

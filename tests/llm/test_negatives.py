@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 
 import duckdb
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from routepulse.llm import negatives
-from routepulse.llm.gnat import Rows, Search, Sphere, Tree
+from routepulse.llm.gnat import Crown, Rows, Search, Sphere, Tree
 from routepulse.llm.negatives import Mining, TreeLayout, mine_hard_negatives
 from routepulse.llm.queries import TRAINING_TRIPLES_SQL, training_triples
 from routepulse.llm.vectors import visit_blocks
@@ -15,7 +16,7 @@ from tests.helpers import assert_same_rows, tuples
 from tests.llm.corpus import with_clashes
 
 SCHEMA = "vec_id long, embedding array<double>, label string"
-TINY = TreeLayout(root_degree=12, degree=4, leaf_size=8, block_rows=60)
+TINY = TreeLayout(degree=4, leaf_size=8, block_rows=60)
 
 
 def plain_triples(listed: list[tuple], spacing: int, mining: Mining = Mining()) -> list[tuple]:
@@ -74,6 +75,29 @@ def test_points_at_equal_distances_still_give_a_shallow_tree():
     searched(np.eye(700, dtype=np.int64), np.zeros((5, 1, 2), np.int64), k=2)
 
 
+@pytest.mark.parametrize("sampled", [0, 40, 2000])
+def test_a_crown_deepens_with_its_sample_and_rules_out_no_row_of_a_window(sampled):
+    vectors = np.random.default_rng(2).integers(-300, 301, (6000, 3))
+    vectors[::3] = vectors[0]
+    sphere = Sphere(float((vectors**2).sum(axis=1).max()))
+    points = sphere.lift(vectors)
+    crown = Crown(points[:sampled], cell_size=4, degree=4)
+    cells, ranges = crown.cells_of(points), crown.empty_ranges()
+    assert crown.cells >= max(sampled // 8, 1)
+    for part in np.array_split(np.arange(len(points)), 3):
+        crown.widen(ranges, points[part], cells[part])
+
+    scores = vectors[:30] @ vectors.T
+    highs = scores[:, -2:]
+    anchors = Rows(np.arange(30), np.zeros(30), vectors[:30])
+    reached = np.zeros((30, crown.cells), bool)
+    for cell, asking in crown.route(ranges, Search(sphere, anchors, highs - 50, highs, 1, False)):
+        reached[asking, cell] = True
+    below = highs[:, None] - scores[..., None]
+    assert reached[:, cells][((0 <= below) & (below <= 50)).any(axis=2)].all()
+    assert sampled < 2000 or reached.mean() < 0.7
+
+
 def test_stored_embeddings_match_the_definition(spark, data):
     path = f"{data}/embeddings.parquet"
     with duckdb.connect() as db:
@@ -102,6 +126,25 @@ def test_anchors_skip_far_blocks_and_a_heap_of_copies_is_split(spark, monkeypatc
     assert visits < 0.7 * 60 * len(sizes)
 
 
+def test_the_blocks_that_an_anchor_visits_do_not_grow_with_a_structured_table(spark, monkeypatch):
+    visits = []
+
+    def watched(stored, visitors, *rest):
+        visits.append(visitors.count())
+        return visit_blocks(stored, visitors, *rest)
+
+    monkeypatch.setattr(negatives, "visit_blocks", watched)
+    for size, layout in [(1000, TINY), (20_000, TINY), (1000, replace(TINY, sample_bytes=1))]:
+        angles = np.random.default_rng(size).uniform(0, 2 * np.pi, size)
+        circle = 1000 * np.column_stack([np.cos(angles), np.sin(angles)])
+        listed = [(i, vector, "abc"[i % 3]) for i, vector in enumerate(circle.tolist())]
+        is_anchor = F.col("vec_id") % (size // 20) == 0
+        found = mine_hard_negatives(spark.createDataFrame(listed, SCHEMA), is_anchor, layout=layout)
+        assert tuples(found) == plain_triples(listed, size // 20)
+    in_small, in_large, without_crown = visits[1::2]
+    assert in_large < 2 * in_small < without_crown
+
+
 def test_odd_rows_have_defined_results(spark):
     sound = [(0, [1.0, 0.0], "a"), (1, [100 / 256], "a"), (2, [0.0, 1.0], "a"), (3, [-1.0], "a")]
     sound += [(10 + n, [n / 256, 0.0, 7.0], "b") for n in (49, 50, 95, 96)]
