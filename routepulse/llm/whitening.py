@@ -17,7 +17,7 @@ from routepulse.llm.bit_slices import moments
 from routepulse.llm.rows import unwrap, wrap
 from routepulse.llm.vectors import SCALE, as_matrix, quantized
 from routepulse.relational import summarize
-from routepulse.workspace import scratch_table, shipped
+from routepulse.workspace import observed, scratch_table, shipped
 
 _ROWS_AT_ONCE = 8192
 _LIMB_BITS = 32
@@ -123,6 +123,20 @@ def _identity_error(vectors: DataFrame, model: Whitening) -> float:
     return float(np.abs(covariance - np.eye(size)).max())
 
 
+def _fit_list(vectors: DataFrame, scale: int) -> tuple[DataFrame, int]:
+    """The distinct integer vectors `x`, stored, and their width, from one pass over the table."""
+    distinct = vectors.selectExpr(f"{quantized(scale)} AS x").distinct()
+    watched, sizes = observed(distinct, least="min(array_size(x))", most="max(array_size(x))")
+    usable = scratch_table(watched).where("x IS NOT NULL")
+    seen = sizes() or {}
+    least, width = seen.get("least") or 0, seen.get("most") or 0
+    if least < width:
+        # Padding may turn vectors of different lengths into copies.
+        padded = usable.selectExpr(f"concat(x, array_repeat(0L, {width} - array_size(x))) AS x")
+        usable = scratch_table(padded.distinct())
+    return usable, width
+
+
 def fit_whitening(
     vectors: DataFrame, components: int | None = None, scale: int = SCALE
 ) -> Whitening:
@@ -134,10 +148,7 @@ def fit_whitening(
     all. Components of equal variance are any orthogonal choice. The largest entry of each is
     positive.
     """
-    usable = vectors.selectExpr(f"{quantized(scale)} AS x")
-    width = usable.selectExpr("max(array_size(x))").first()[0] or 0
-    padded = usable.selectExpr(f"concat(x, array_repeat(0L, {width} - array_size(x))) AS x")
-    distinct = scratch_table(padded.distinct()).where("x IS NOT NULL")
+    distinct, width = _fit_list(vectors, scale)
     model = _from_scatter(scatter(distinct, width), components, scale)
     if not len(model.variances):
         return model
