@@ -1,6 +1,7 @@
 """Placing the stops of one pattern on its line."""
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,26 +38,30 @@ def nearest_edges(line: np.ndarray, stops: np.ndarray) -> np.ndarray:
     return nearest
 
 
-def ordered_distances(line: np.ndarray, along: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """Distances along the line that never fall and bring the stops, in sum, closest to it.
+def staircases(
+    line: np.ndarray, along: np.ndarray, stops: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """After each stop: the distances that are cheaper for it than all earlier, and their costs.
 
-    A stop may take any vertex or its own nearest point on any edge. After each stop only the
-    staircase of places that are cheaper than every earlier place is kept.
+    A stop may take any vertex or its own nearest point on any edge, but none before the last stop.
     """
     steps, lengths = np.diff(line), np.diff(along)
     places, gaps = np.repeat(along, 2)[:-1], np.empty(2 * len(line) - 1)
-    stairs, costs = [np.zeros(1)], np.zeros(1)
+    stair = costs = np.zeros(1)
     for stop in stops:
         gaps[::2] = norms(stop - line)
         shares, gaps[1::2] = project(stop - line[:-1], steps)
         places[1::2] = np.minimum(along[:-1] + shares * lengths, along[1:])
-        totals = gaps + costs[np.searchsorted(stairs[-1], places, "right") - 1]
+        totals = gaps + costs[np.searchsorted(stair, places, "right") - 1]
         cheaper = np.append(True, totals[1:] < np.minimum.accumulate(totals)[:-1])
-        stairs.append(places[cheaper])
-        costs = totals[cheaper]
+        stair, costs = places[cheaper], totals[cheaper]
+        yield stair, costs
+
 
+def ordered_distances(line: np.ndarray, along: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Distances along the line that never fall and bring the stops, in sum, closest to it."""
     chosen = [along[-1]]
-    for stair in reversed(stairs[1:]):
+    for stair in reversed([stair for stair, _ in staircases(line, along, stops)]):
         chosen.append(stair[np.searchsorted(stair, chosen[-1], "right") - 1])
     return np.array(chosen[:0:-1])
 

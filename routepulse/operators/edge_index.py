@@ -15,10 +15,28 @@ from routepulse.operators.shapes import PIECE_POINTS, SHAPE, measured_pieces, sh
 from routepulse.relational import derive, lookup, over, split_join, summarize
 from routepulse.workspace import materialize, spread
 
-_PIECE = ("feed_id", "piece_no", "shape_id")
+PIECE = ("feed_id", "piece_no", "shape_id")
+PLACED_STOP = "struct(fraction, stop_sequence, stop_id, stop_name, point, edge, snapped, piece_no)"
+BOX = (
+    f"{point('array_min(line.lon)', 'array_min(line.lat)')} AS low",
+    f"{point('array_max(line.lon)', 'array_max(line.lat)')} AS high",
+)
+
 _OF_POINT = over([*SHAPE, "point"])
 
 
+def on_whole_line(found: DataFrame, *kept: str) -> DataFrame:
+    """Turn each `place` on a piece into its `edge`, `fraction` and `snapped` point on the line."""
+    along = "least(start + place.fraction * (end - start), end)"
+    return found.selectExpr(
+        *PIECE,
+        *kept,
+        "first_edge + place.edge AS edge",
+        f"coalesce(try_divide({along}, whole), 0D) AS fraction",
+        "place.snapped",
+    )
+
+
 class EdgeIndex:
     """The lines of some shapes, in pieces of at most `piece_points` edges."""
 
@@ -27,32 +45,27 @@ class EdgeIndex:
         # A piece begins with the last vertex of the one before, so that every edge lies in one.
         joined = "concat(array_compact(array(before)), vertices)"
         pieces = measured.selectExpr(
-            *_PIECE,
+            *PIECE,
             f"transform({joined}, v -> {point('v.lon', 'v.lat')}) AS line",
             "greatest(first_no - 1, 0) AS first_edge",
             f"greatest(start - coalesce({distance('before', 'vertices[0]')}, 0D), 0D) AS start",
             "start + length AS end",
             "whole",
         )
-        self.pieces = materialize(spread(pieces.where("size(line) >= 2"), *_PIECE))
+        self.pieces = materialize(spread(pieces.where("size(line) >= 2"), *PIECE))
 
     def candidates(self, points: DataFrame) -> DataFrame:
         """Each `point` of a shape with the pieces whose box is no farther than some vertex is."""
-        boxes = self.pieces.selectExpr(
-            *_PIECE,
-            "line[0] AS vertex",
-            f"{point('array_min(line.lon)', 'array_min(line.lat)')} AS low",
-            f"{point('array_max(line.lon)', 'array_max(line.lat)')} AS high",
-        )
+        boxes = self.pieces.selectExpr(*PIECE, "line[0] AS vertex", *BOX)
         axes = ("lon", "lat")
         outside = (f"greatest(low.{a} - point.{a}, point.{a} - high.{a}, 0D)" for a in axes)
         bounds = split_join(points, boxes, SHAPE).selectExpr(
-            *_PIECE,
+            *PIECE,
             "point",
             f"{norm(*outside)} AS at_least",
             f"min({distance('point', 'vertex')}) {_OF_POINT} AS at_most",
         )
-        return bounds.where(f"at_least <= at_most + 2 * {TIE_DEGREES}").select(*_PIECE, "point")
+        return bounds.where(f"at_least <= at_most + 2 * {TIE_DEGREES}").select(*PIECE, "point")
 
     def snap(self, points: DataFrame) -> DataFrame:
         """The nearest place on its shape for each distinct `point`; of equal ones, the first.
@@ -60,20 +73,12 @@ class EdgeIndex:
         Adds `piece_no`, `edge`, `fraction` and the `snapped` point.
         """
         candidates = self.candidates(points.select(*SHAPE, "point").distinct())
-        visited = summarize(spread(candidates, *_PIECE), _PIECE, points="collect_list(point)")
-        searched = visited.join(self.pieces, list(_PIECE))
+        visited = summarize(spread(candidates, *PIECE), PIECE, points="collect_list(point)")
+        searched = visited.join(self.pieces, list(PIECE))
         found = searched.withColumn("places", places_on_line("line", "points")).selectExpr(
             "*", "inline(arrays_zip(points, places)) AS (point, place)"
         )
-        along = "least(start + place.fraction * (end - start), end)"
-        places = found.selectExpr(
-            *_PIECE,
-            "point",
-            "first_edge + place.edge AS edge",
-            f"coalesce(try_divide({along}, whole), 0D) AS fraction",
-            "place.snapped",
-            f"{distance('point', 'place.snapped')} AS gap",
-        )
+        places = on_whole_line(found, "point", f"{distance('point', 'place.snapped')} AS gap")
         nearest = derive(places, excess=f"gap - min(gap) {_OF_POINT}")
         nearest = nearest.where(f"excess <= {TIE_DEGREES}")
         first = derive(nearest, is_first=f"edge = min(edge) {_OF_POINT}").where("is_first")
@@ -86,21 +91,23 @@ class EdgeIndex:
         first = "int(greatest(a.edge - first_edge, 0))"
         inner = f"slice(line, {first} + 2, int(greatest(b.edge - first_edge - {first}, 0)))"
         gathered = summarize(
-            derive(lookup(crossed, self.pieces, _PIECE), inner=inner),
+            derive(lookup(crossed, self.pieces, PIECE), inner=inner),
             pairs.columns,
             geometry="flatten(sort_array(collect_list(struct(piece_no, inner))).inner)",
         )
         whole = "concat(array(a.snapped), geometry, array(b.snapped))"
         return derive(gathered, geometry=tidy_line(whole))
 
-    def segments(self, calls: DataFrame, stops: DataFrame) -> DataFrame:
-        """The segments between the calls' snapped stops, as `pattern_segments` gives them."""
+    def locate(self, calls: DataFrame, stops: DataFrame) -> DataFrame:
+        """The rows of `locate_stops` without their `line`. Each stop also knows its `piece_no`."""
         calls = materialize(with_positions(calls, stops))
-        place = "struct(fraction, stop_sequence, stop_id, stop_name, piece_no, edge, snapped)"
-        patterns = gather_patterns(calls.join(self.snap(calls), [*SHAPE, "point"]), place)
+        return gather_patterns(calls.join(self.snap(calls), [*SHAPE, "point"]), PLACED_STOP)
+
+    def segments(self, located: DataFrame) -> DataFrame:
+        """The segments between the stops of `locate`, as `pattern_segments` gives them."""
         named = [*PATTERN, "route_short_name"]
         neighbours = f"inline({neighbour_pairs('stops')}) AS (a, b)"
-        pairs = patterns.selectExpr(*named, "dates", neighbours)
+        pairs = located.selectExpr(*named, "dates", neighbours)
         return self.lines_between(pairs).selectExpr(
             *named,
             "dates",

@@ -101,15 +101,6 @@ def locate_stops(
     )
 
 
-def located_patterns(
-    feed: Feed, dates: Dates, route_types: RouteTypes = BUS, in_order: bool = False
-) -> DataFrame:
-    """`locate_stops` for the patterns that run on the dates."""
-    schedule = Schedule(feed, dates, route_types)
-    shapes = used_shapes(feed.shapes, schedule.trips)
-    return locate_stops(pattern_calls(feed, schedule), feed.stops, shapes, in_order)
-
-
 def snapped_calls(located: DataFrame) -> DataFrame:
     """One row per stop of each located pattern, with its fraction and its point on the line."""
     return located.selectExpr(*PATTERN, "inline_outer(stops)").selectExpr(

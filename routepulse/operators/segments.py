@@ -1,5 +1,6 @@
 """Segments: the pieces of a pattern's line between consecutive stops."""
 
+from collections.abc import Callable, Iterator
 from datetime import date
 from functools import partial
 
@@ -10,6 +11,7 @@ from routepulse.functions.expressions import least_row, over_neighbours, pair_la
 from routepulse.functions.planar import line_between, tidy_line
 from routepulse.operators.calls import trip_hops
 from routepulse.operators.edge_index import EdgeIndex
+from routepulse.operators.ordered_fit import fit_in_order
 from routepulse.operators.patterns import PATTERN, locate_stops, pattern_calls
 from routepulse.operators.services import Dates
 from routepulse.operators.shapes import PIECE_POINTS, SHAPE, long_shapes, used_shapes
@@ -50,42 +52,68 @@ def on_each_date(segments: DataFrame) -> DataFrame:
 
 
 class PathCutter:
-    """Cuts the paths of a feed at their stops, however long they are.
+    """Places stops on the paths of a feed and cuts them there, however long they are.
 
-    An ordinary line is copied to each of its patterns and cut there. One of more than `ROW_POINTS`
-    points goes through an `EdgeIndex`, with the same result, so that no row or task has to hold it.
-    Fitting stops `in_order`, see `locate_stops`, needs whole lines and does without the index.
+    An ordinary line is copied to each of its patterns. One of more than `ROW_POINTS` points goes
+    through an `EdgeIndex`, so that no row or task has to hold it. The result is the same; only of
+    equally good fits `in_order`, see `locate_stops`, another may be chosen.
 
     Making a cutter counts the points of each shape, which can run beside the pass over the calls.
+    Both methods take a summary of calls. If it is not stored, pass their `trips` too.
     """
 
     def __init__(self, feed: Feed, in_order: bool = False):
         self._feed, self._in_order = feed, in_order
         long = long_shapes(feed.shapes, ROW_POINTS)
-        self._long = None if in_order or long.isEmpty() else scratch_table(long)
-
-    def _in_rows(self, calls: DataFrame, users: DataFrame) -> DataFrame:
-        shapes = used_shapes(self._feed.shapes, users)
-        return pattern_segments(locate_stops(calls, self._feed.stops, shapes, self._in_order))
+        self._long = None if long.isEmpty() else scratch_table(long)
+
+    def _parts(
+        self, calls: DataFrame, trips: DataFrame | None
+    ) -> Iterator[tuple[DataFrame, Callable[[DataFrame], DataFrame]]]:
+        """The located patterns on long lines and on the others, each with the way to cut them."""
+        feed = self._feed
+        if self._long is not None:
+            marked = materialize(lookup(calls, derive(self._long, is_long="true"), SHAPE, "left"))
+            on_long, calls, trips = marked.where("is_long"), marked.where("is_long IS NULL"), None
+            index = EdgeIndex(used_shapes(feed.shapes, on_long), min(PIECE_POINTS, ROW_POINTS))
+            located = index.locate(on_long, feed.stops)
+            yield fit_in_order(index, located) if self._in_order else located, index.segments
+        shapes = used_shapes(feed.shapes, calls if trips is None else trips)
+        yield locate_stops(calls, feed.stops, shapes, self._in_order), pattern_segments
+
+    def locate(self, calls: DataFrame, trips: DataFrame | None = None) -> DataFrame:
+        """Each pattern with its `dates` and its `stops`, placed on its line and in that order."""
+        stop = "struct(s.fraction, s.stop_sequence, s.stop_id, s.stop_name, s.point, s.snapped)"
+        columns = (*PATTERN, "route_short_name", "dates", f"transform(stops, s -> {stop}) AS stops")
+        return stack(located.selectExpr(*columns) for located, _ in self._parts(calls, trips))
 
     def cut(self, calls: DataFrame, trips: DataFrame | None = None) -> DataFrame:
-        """The `pattern_segments` of a summary of calls. If it is not stored, pass their `trips`."""
-        if self._long is None:
-            return self._in_rows(calls, calls if trips is None else trips)
-        marked = materialize(lookup(calls, derive(self._long, is_long="true"), SHAPE, "left"))
-        on_short, on_long = marked.where("is_long IS NULL"), marked.where("is_long")
-        index = EdgeIndex(used_shapes(self._feed.shapes, on_long), min(PIECE_POINTS, ROW_POINTS))
-        return stack([self._in_rows(on_short, on_short), index.segments(on_long, self._feed.stops)])
+        """The `pattern_segments` of the calls."""
+        return stack(cut(located) for located, cut in self._parts(calls, trips))
+
+
+def _cutter_with_calls(
+    feed: Feed, dates: Dates, route_types: RouteTypes, in_order: bool
+) -> tuple[PathCutter, DataFrame, DataFrame]:
+    schedule = Schedule(feed, dates, route_types)
+    steps = [partial(PathCutter, feed, in_order), partial(pattern_calls, feed, schedule)]
+    return *concurrently(schedule.trips.sparkSession, steps), schedule.trips
+
+
+def located_patterns(
+    feed: Feed, dates: Dates, route_types: RouteTypes = BUS, in_order: bool = False
+) -> DataFrame:
+    """`PathCutter.locate` for the patterns that run on the dates."""
+    cutter, calls, trips = _cutter_with_calls(feed, dates, route_types, in_order)
+    return cutter.locate(calls, trips)
 
 
 def route_segments(
     feed: Feed, dates: Dates, route_types: RouteTypes = BUS, in_order: bool = False
 ) -> DataFrame:
     """The segments of every pattern that runs on the dates. See `locate_stops` for `in_order`."""
-    schedule = Schedule(feed, dates, route_types)
-    steps = [partial(PathCutter, feed, in_order), partial(pattern_calls, feed, schedule)]
-    cutter, calls = concurrently(schedule.trips.sparkSession, steps)
-    return on_each_date(cutter.cut(calls, schedule.trips))
+    cutter, calls, trips = _cutter_with_calls(feed, dates, route_types, in_order)
+    return on_each_date(cutter.cut(calls, trips))
 
 
 def indexed_segments(
@@ -94,7 +122,7 @@ def indexed_segments(
     """`route_segments` with every shape in an `EdgeIndex`: more shuffles, but only small rows."""
     schedule = Schedule(feed, dates, route_types)
     index = EdgeIndex(used_shapes(feed.shapes, schedule.trips), piece_points)
-    return on_each_date(index.segments(pattern_calls(feed, schedule), feed.stops))
+    return on_each_date(index.segments(index.locate(pattern_calls(feed, schedule), feed.stops)))
 
 
 def stored_with_segments(

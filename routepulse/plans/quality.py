@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from routepulse.operators import quality
-from routepulse.operators.patterns import located_patterns, shape_fit
+from routepulse.operators.patterns import shape_fit
+from routepulse.operators.segments import located_patterns
 from routepulse.plans.common import DEFAULT_DATE, job_folder, open_day
 from routepulse.relational import summarize
 from routepulse.sources.tables import load_feed

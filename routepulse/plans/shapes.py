@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from routepulse.operators import patterns, shapes
+from routepulse.operators.segments import located_patterns
 from routepulse.plans.common import DEFAULT_DATE, open_day
 from routepulse.sources.tables import load_feed
 
@@ -37,7 +38,7 @@ def stop_patterns(
 
 def snap_stops(spark: SparkSession, data_dir: str, service_date: str = DEFAULT_DATE) -> DataFrame:
     """Each served bus stop's nearest point on its path, and how far along that lies."""
-    return patterns.snap_stops(patterns.located_patterns(*open_day(spark, data_dir, service_date)))
+    return patterns.snap_stops(located_patterns(*open_day(spark, data_dir, service_date)))
 
 
 def snap_stops_in_order(
@@ -45,7 +46,7 @@ def snap_stops_in_order(
 ) -> DataFrame:
     """Bus stops placed on their path in driving order, also on loops and out-and-back routes."""
     feed, day = open_day(spark, data_dir, service_date)
-    return patterns.snapped_calls(patterns.located_patterns(feed, day, in_order=True))
+    return patterns.snapped_calls(located_patterns(feed, day, in_order=True))
 
 
 def points_along_shape(

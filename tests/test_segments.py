@@ -118,7 +118,10 @@ def test_the_index_cuts_patterns_of_several_dates(town):
     assert_same_rows(indexed_segments(town, days, piece_points=2), route_segments(town, days))
 
 
-@pytest.mark.parametrize("name", ["route_segments", "segment_frequency", "segment_traversals"])
+@pytest.mark.parametrize(
+    "name",
+    ["route_segments", "segment_frequency", "segment_traversals", "snap_stops", "shape_fit_report"],
+)
 def test_layers_put_no_long_shape_into_a_row(spark, odd_data, monkeypatch, name):
     assembled = []
 
