@@ -1,6 +1,7 @@
 """The ground that circles cover in one tile of the globe, summed along parallels."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -14,10 +15,24 @@ def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts[opens], ends[np.roll(opens, -1)]
 
 
-def covered_areas(
+class Stretches(NamedTuple):
+    """Covered parts of a tile's rows, from `west` to `east` in shares of the row's `whole` area."""
+
+    row: np.ndarray
+    west: np.ndarray
+    east: np.ndarray
+    whole: np.ndarray
+
+    def summed(self) -> "Stretches":
+        """One stretch with the area of all."""
+        area = (self.east - self.west) @ self.whole
+        return Stretches(np.zeros(1, int), np.zeros(1), np.ones(1), np.full(1, area))
+
+
+def covered_stretches(
     layers: list[np.ndarray], radius: float, south: float, width: float, height: float, rows: int
-) -> Iterator[float]:
-    """The covered area of a tile on the unit sphere after each further layer of circles.
+) -> Iterator[Stretches]:
+    """What is covered of a tile on the unit sphere after each further layer of circles.
 
     A circle's centre is `lon + lat*i` in radians, with `lon` counted from the tile's west side.
     Each of the tile's `rows` is measured exactly along its middle.
@@ -37,4 +52,5 @@ def covered_areas(
             reach = 2 * np.arcsin(np.sqrt(np.clip(room / (cosines[row] * np.cos(some.imag)), 0, 1)))
             west, east = (2 * row + np.clip((some.real + r) / width, 0, 1) for r in (-reach, reach))
             starts, ends = _merged(np.append(starts, west), np.append(ends, east))
-        yield float((ends - starts) @ cosines[(starts // 2).astype(int)]) * width * step
+        row = (starts // 2).astype(int)
+        yield Stretches(row, starts - 2 * row, ends - 2 * row, cosines[row] * width * step)

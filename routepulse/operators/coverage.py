@@ -3,6 +3,8 @@
 The globe is cut into bands of latitude, and those into tiles a few walks wide. Each distinct
 position goes to the tiles that its circle touches, and a task measures the union of circles within
 one tile. Tiles do not overlap, so their areas add up, also at the poles and across the date line.
+The positions of a crowded tile are dealt to several tasks, and the stretches that those cover are
+united row by row.
 """
 
 import math
@@ -10,18 +12,25 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from routepulse.functions.sphere import EARTH_RADIUS_M, is_placed
-from routepulse.kernels.coverage import covered_areas
-from routepulse.relational import derive, summarize
+from routepulse.kernels.coverage import covered_stretches
+from routepulse.relational import derive, join_null_safe, over, summarize
 from routepulse.workspace import scratch_table, shipped, spread
 
 HEADWAY_LEVELS = (10, 30, 60, 1440)
+TASK_PLACES = 65_536
 
 _TILE_RADII = 8
 # A row misplaces an outline by half its height at most: under 0.4 % of any union of circles.
 _ROWS_PER_RADIUS = 256
 _TILE = ("feed_id", "band", "columns", "column")
+_STRETCH = (
+    "feed_id string, band long, column long, max_headway int, "
+    "row long, west double, east double, whole double"
+)
 
 
 def _in_tiles(places: DataFrame, radius: float, bands: int) -> DataFrame:
@@ -42,12 +51,32 @@ def _in_tiles(places: DataFrame, radius: float, bands: int) -> DataFrame:
     )
 
 
+def _in_parts(tiled: DataFrame, task_places: int) -> DataFrame:
+    """Give each place a `part` of its tile. `parts` is null for a tile that one task can take."""
+    crowded = summarize(tiled, _TILE, parts=f"ceil(count(*) / {int(task_places)})")
+    sized = join_null_safe(tiled, crowded.where("parts > 1"), _TILE[1:], _TILE[:1], "left")
+    return derive(sized, part="pmod(xxhash64(lon, lat), coalesce(parts, 1))")
+
+
+def _added_areas(stretches: DataFrame) -> DataFrame:
+    """The `area_km2` that each stretch adds to those that begin further west in its row."""
+    row = ["feed_id", "band", "column", "max_headway", "row"]
+    earlier = over(row, ["west", "east"], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    share = f"greatest(east - greatest(west, max(east) {earlier}), 0D)"
+    area = f"{share} * whole * {(EARTH_RADIUS_M / 1000) ** 2}D"
+    return stretches.selectExpr("feed_id", "max_headway", f"{area} AS area_km2")
+
+
 def service_areas(
-    frequencies: DataFrame, radius_m: float = 400, levels: Sequence[int] = HEADWAY_LEVELS
+    frequencies: DataFrame,
+    radius_m: float = 400,
+    levels: Sequence[int] = HEADWAY_LEVELS,
+    task_places: int = TASK_PLACES,
 ) -> DataFrame:
     """Per feed and `max_headway`: its stops with such a `headway`, and the ground near any of them.
 
     Rows with a null `feed_id` are about all feeds together. Stops without a position are left out.
+    A task holds about `task_places` positions at most, which changes no result.
     """
     levels, radius = sorted(set(map(int, levels))), radius_m / EARTH_RADIUS_M
     bands = math.ceil(math.pi / (_TILE_RADII * radius))
@@ -57,26 +86,27 @@ def service_areas(
         "radians(geometry.lon) AS lon",
         "radians(geometry.lat) AS lat",
     )
-    stops = scratch_table(stops)
+    stops, schema = scratch_table(stops), to_arrow_schema(StructType.fromDDL(_STRETCH))
 
     def measure(key: tuple, places: pa.Table) -> pa.Table:
-        feed_id, band, columns, _ = (part.as_py() for part in key)
+        feed_id, band, columns, column, _ = (part.as_py() for part in key)
         centres = places["lon"].to_numpy() + 1j * places["lat"].to_numpy()
         layers = [centres[places["level"].to_numpy() == level] for level in levels]
         height, rows = math.pi / bands, _TILE_RADII * _ROWS_PER_RADIUS
         south = band * height - math.pi / 2
-        areas = covered_areas(layers, radius, south, math.tau / columns, height, rows)
-        return pa.table(
-            {
-                "feed_id": pa.array([feed_id] * len(levels), pa.string()),
-                "max_headway": pa.array(levels, pa.int32()),
-                "area_km2": [area * (EARTH_RADIUS_M / 1000) ** 2 for area in areas],
-            }
-        )
+        covered = covered_stretches(layers, radius, south, math.tau / columns, height, rows)
+        is_shared, tables = places["parts"][0].is_valid, []
+        for level, stretches in zip(levels, covered):
+            stretches = stretches if is_shared else stretches.summed()
+            labels = {"feed_id": feed_id, "band": band, "column": column, "max_headway": level}
+            repeated = {name: [value] * len(stretches.row) for name, value in labels.items()}
+            tables.append(pa.table(repeated | stretches._asdict(), schema))
+        return pa.concat_tables(tables)
 
     places = summarize(stops, ["feed_id", "lon", "lat"], level="min(met[0])")
-    tiles = spread(_in_tiles(places, radius, bands), *_TILE).groupBy(*_TILE)
-    areas = tiles.applyInArrow(shipped(measure), "feed_id string, max_headway int, area_km2 double")
+    dealt, task = _in_parts(_in_tiles(places, radius, bands), task_places), (*_TILE, "part")
+    stretches = spread(dealt, *task).groupBy(*task).applyInArrow(shipped(measure), _STRETCH)
+    areas = _added_areas(stretches)
     counted = stops.selectExpr("feed_id", "explode(met) AS max_headway", "1L AS nstops")
     return summarize(
         counted.unionByName(areas, allowMissingColumns=True),
