@@ -154,7 +154,11 @@ def secret_findings(spark: SparkSession, data_dir: str, vocabulary: str | None =
 
 
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each usable embedding's first four whitened coordinates, and how well the fit came out."""
+    """Each usable embedding's first four whitened coordinates, and how well the fit came out.
+
+    From some ten million unit vectors on, `deviation` outgrows a long and is null.
+    `wide_deviation` is the same number with room for 38 digits.
+    """
     vectors = load(spark, data_dir, "embeddings")
     model = fit_whitening(vectors, WHITENED_COMPONENTS)
     rows = whiten(vectors, model).select("vec_id", "whitened", model.deviation().alias("deviation"))
@@ -165,10 +169,11 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         "vec_id",
         (F.col("pos") + 1).alias("component"),
         F.lit(model.count).cast("long").alias("n"),
-        "deviation",
+        F.col("deviation").try_cast("long").alias("deviation"),
         F.col("col").alias("whitened"),
         F.get(explained, "pos").alias("explained"),
         F.lit(model.identity_error).alias("identity_error"),
+        F.col("deviation").alias("wide_deviation"),
     )
 
 

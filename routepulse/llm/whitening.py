@@ -5,7 +5,7 @@ partitioned. Tasks count it from bit planes, Spark adds the counts up, and the m
 while all is still integer. Rounding starts only with the eigenvectors.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from routepulse.llm.bit_slices import moments
 from routepulse.llm.rows import unwrap, wrap
-from routepulse.llm.vectors import SCALE, as_matrix, quantized
+from routepulse.llm.vectors import ALL_FINITE, SCALE, as_matrix, quantized
 from routepulse.relational import summarize
 from routepulse.workspace import scratch_table, shipped
 
@@ -49,19 +49,34 @@ class Whitening:
         return centred @ (self.axes / np.sqrt(self.variances))
 
     def deviation(self, vector: str = "quantized") -> Column:
-        """`count` squared times the squared distance to the mean, exactly; null beyond 64 bits."""
-        total = F.lit(0).cast("long")
-        if not self.sums:
-            return total
-        parts = zip(*(divmod(column, self.count) for column in self.sums))
-        whole, rest = (F.expr(f"array({', '.join(f'{n}L' for n in part)})") for part in parts)
+        """`count` squared times the squared distance to the mean, exactly; null beyond 38 digits.
 
-        def offset(mean: Column, i: Column) -> Column:
-            steps = F.try_subtract(F.coalesce(F.get(vector, i), F.lit(0)), mean)
-            return F.try_subtract(F.try_multiply(steps, F.lit(self.count)), rest[i])
+        Only two sums over the steps from the rounded mean depend on the row. They must fit a long.
+        """
+        means = [divmod(total, self.count) for total in self.sums]
+        whole, rest = (_longs(mean[part] for mean in means) for part in (0, 1))
+        fitted = F.slice(vector, 1, len(means))
+        steps = F.zip_with(fitted, whole, lambda x, m: F.try_subtract(F.coalesce(x, F.lit(0)), m))
 
-        offsets = F.transform(whole, offset)
-        return F.aggregate(offsets, total, lambda done, d: F.try_add(done, F.try_multiply(d, d)))
+        def combined(steps: Column) -> Column:
+            count = _wide(self.count)
+            squares = F.try_multiply(count, _dot(steps, steps))
+            varying = F.try_multiply(count, F.try_subtract(squares, _wide(2) * _dot(steps, rest)))
+            return F.try_add(varying, _wide(sum(left * left for _, left in means)))
+
+        return F.transform(F.array(steps), combined)[0]
+
+
+def _longs(numbers: Iterable[int]) -> Column:
+    return F.expr(f"array({', '.join(f'{number}L' for number in numbers)})").cast("array<long>")
+
+
+def _wide(number: int) -> Column:
+    return F.lit(str(number)).cast("decimal(38, 0)")
+
+
+def _dot(a: Column, b: Column) -> Column:
+    return F.aggregate(F.zip_with(a, b, F.try_multiply), F.lit(0).cast("long"), F.try_add)
 
 
 def _limbs(numbers: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -134,8 +149,8 @@ def fit_whitening(
     all. Components of equal variance are any orthogonal choice. The largest entry of each is
     positive.
     """
+    width = vectors.where(ALL_FINITE).selectExpr("max(size(embedding))").first()[0] or 0
     usable = vectors.selectExpr(f"{quantized(scale)} AS x")
-    width = usable.selectExpr("max(array_size(x))").first()[0] or 0
     padded = usable.selectExpr(f"concat(x, array_repeat(0L, {width} - array_size(x))) AS x")
     distinct = scratch_table(padded.distinct()).where("x IS NOT NULL")
     model = _from_scatter(scatter(distinct, width), components, scale)

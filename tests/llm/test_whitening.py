@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -50,14 +51,16 @@ def test_stored_embeddings_match_a_plain_eigendecomposition(spark, data):
     variances, axes = np.linalg.eigh(np.cov(fit.T, bias=True))
     expected = ((x - fit.mean(axis=0)) @ axes / np.sqrt(variances))[:, :-5:-1]
 
-    found = tuples(whitened_embeddings(spark, data))
+    report = whitened_embeddings(spark, data).collect()
+    found = sorted(map(tuple, report))
     deviations = ((len(fit) * x - fit.sum(axis=0)) ** 2).sum(axis=1)
     assert [row[:4] for row in found] == [
         (vec_id, component, len(fit), deviation)
         for (vec_id, _), deviation in zip(listed, deviations)
         for component in (1, 2, 3, 4)
     ]
-    whitened, explained, errors = np.array([row[4:] for row in found]).T.reshape(3, -1, 4)
+    assert all(row.deviation == row.wide_deviation for row in report)
+    whitened, explained, errors = np.array([row[4:7] for row in found]).T.reshape(3, -1, 4)
     assert whitened * np.sign(whitened[0] * expected[0]) == pytest.approx(expected, abs=1e-9)
     assert np.allclose(explained, variances[:-5:-1] / variances.sum(), rtol=1e-12, atol=0)
     assert errors.min() == errors.max() < 1e-12
@@ -75,6 +78,16 @@ def test_a_far_mean_and_a_heap_of_copies_do_not_disturb_the_fit(spark):
     assert found[:200].mean(axis=0) == pytest.approx(0, abs=1e-10)
 
 
+@pytest.mark.parametrize("count", [20_000_003, 10**12 + 39])
+def test_deviations_stay_exact_for_a_fit_on_very_many_vectors(spark, count):
+    rng = np.random.default_rng(2)
+    table = spark.createDataFrame(list(enumerate(rng.normal(size=(40, 16)).tolist())), SCHEMA)
+    sums = tuple(rng.integers(-9 * count, 9 * count, 16).tolist())
+    model = replace(fit_whitening(table), count=count, sums=sums)
+    for x, found in whiten(table, model).select("quantized", model.deviation()).collect():
+        assert int(found) == sum((count * c - total) ** 2 for c, total in zip(x, sums)) > 2**63
+
+
 def test_odd_rows_have_defined_results(spark, tmp_path):
     sound = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.001]), (None, [-1.0]), (3, [])]
     unusable = [(4, None), (5, [1.0, None]), (6, [math.nan]), (7, [math.inf, 0.0, 0.0])]
