@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routepulse.llm.examples import labelled_texts
-from routepulse.llm.subwords import SubwordClassifier, Subwords, train
+from routepulse.llm.subwords import PART_BYTES, SubwordClassifier, Subwords, train
 from routepulse.llm.texts import annotate
 
 MAX_EXAMPLES = 1500
 MAX_EXAMPLE_BYTES = 8 << 20
 
-_SLICE_BYTES = 2 << 20
-
 
 def fit_quality(
     docs: DataFrame,
@@ -34,11 +32,12 @@ def score_quality(docs: DataFrame, model: SubwordClassifier, threshold: float =
     """Add `score`, the chance that the whole `text` is good, and `predicted`: 1 from `threshold`.
 
     A null or blank text scores 0. Nothing but the text enters a score, so repeated rows agree.
+    A very long text is summed part by part, to the same score in bounded memory.
     Like-named columns are replaced, no documents give no rows, and nothing is shuffled.
     """
 
     def score(texts: list[bytes]) -> dict:
         return {"score": model.probabilities(texts)[:, 1]}
 
-    scored = annotate(docs, lambda: score, "score double", _SLICE_BYTES)
+    scored = annotate(docs, lambda: score, "score double", PART_BYTES)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -5,16 +5,20 @@ its words. Each is hashed to a learned vector. The mean of those vectors goes th
 layer and a softmax. Case and punctuation are kept, since they say much about a text's quality.
 """
 
+import re
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-from routepulse.llm.texts import code_points, offsets_of, split_words
+from routepulse.llm.texts import code_points, offsets_of, slices, split_words
+
+PART_BYTES = 2 << 20
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_NEXT_WORD = re.compile(rb"\s(\S+)")
 
 
 @dataclass(frozen=True)
@@ -22,6 +26,7 @@ class Subwords:
     """The features, the size of the model, and its training.
 
     A pair of words counts `pair_weight` times, or the many n-grams of its words would drown it.
+    Training takes `steps` steps, or as many more as show it every example `epochs` times.
     """
 
     shortest_gram: int = 2
@@ -30,6 +35,7 @@ class Subwords:
     bucket_bits: int = 18
     dimensions: int = 8
     steps: int = 6000
+    epochs: int = 2
     rate: float = 0.05
     seed: int = 0
 
@@ -90,6 +96,18 @@ def bag_of(text: bytes, subwords: Subwords) -> Bag:
     return Bag(buckets, (np.bincount(places, uses) / max(uses.sum(), 1)).astype(np.float32))
 
 
+def signed_parts(text: bytes, limit: int) -> Iterator[tuple[int, bytes]]:
+    """Parts of about `limit` bytes whose features, times their signs, add up to those of the text.
+
+    Neighbouring parts share a word, so that no pair is lost, and that word is taken off once.
+    """
+    start = 0
+    while shared := _NEXT_WORD.search(text, start + limit):
+        yield from ((1, text[start : shared.end()]), (-1, shared[1]))
+        start = shared.start(1)
+    yield 1, text[start:]
+
+
 def softmax(logits: np.ndarray) -> np.ndarray:
     odds = np.exp(logits - logits.max(axis=-1, keepdims=True))
     return odds / odds.sum(axis=-1, keepdims=True)
@@ -103,11 +121,23 @@ class SubwordClassifier:
     logits: np.ndarray
     bias: np.ndarray
 
-    def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
-        """Each text's probability of each class. A text without words has none of any."""
-        features = Features(texts, self.subwords)
-        counts = features.sums(np.ones(self.logits.shape[1], np.float32))[:, None]
-        sums = np.column_stack([features.sums(logits) for logits in self.logits])
+    def _totals(self, texts: Sequence[bytes]) -> np.ndarray:
+        """Per text: its number of features, and then their summed logits of each class."""
+        features, ones = Features(texts, self.subwords), np.ones(self.logits.shape[1], np.float32)
+        return np.column_stack([features.sums(values) for values in (ones, *self.logits)])
+
+    def probabilities(self, texts: Sequence[bytes], part_bytes: int = PART_BYTES) -> np.ndarray:
+        """Each text's probability of each class. A text without words has none of any.
+
+        All features count, but only those of about `part_bytes`, or of one word, are held at once.
+        """
+        parts = [(i, *p) for i, text in enumerate(texts) for p in signed_parts(text, part_bytes)]
+        totals = np.zeros((len(texts), 1 + len(self.logits)))
+        if parts:
+            owners, signs, bodies = zip(*parts)
+            found = np.concatenate([self._totals(some) for some in slices(bodies, part_bytes)])
+            np.add.at(totals, list(owners), np.array(signs)[:, None] * found)
+        counts, sums = totals[:, :1], totals[:, 1:]
         return softmax(sums / np.maximum(counts, 1) + self.bias) * (counts > 0)
 
 
@@ -140,7 +170,7 @@ def train(classes: Sequence[Sequence[bytes]], subwords: Subwords = Subwords()) -
     random = np.random.default_rng(subwords.seed)
     network = Network(len(classes), subwords, random)
     examples = [(bag_of(text, subwords), i) for i, texts in enumerate(classes) for text in texts]
-    turns = np.resize(random.permutation(len(examples)), subwords.steps if examples else 0)
-    for step, turn in enumerate(turns):
-        network.learn(*examples[turn], subwords.rate * (1 - step / subwords.steps))
+    steps = max(subwords.steps, subwords.epochs * len(examples)) if examples else 0
+    for step, turn in enumerate(np.resize(random.permutation(len(examples)), steps)):
+        network.learn(*examples[turn], subwords.rate * (1 - step / steps))
     return SubwordClassifier(subwords, network.output.T @ network.embeddings.T, network.bias)

@@ -1,4 +1,5 @@
 import copy
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import pairwise
@@ -57,6 +58,31 @@ def test_a_score_is_the_softmax_of_the_mean_of_all_features():
         assert dict(zip(*bag_of(text.encode(), SMALL))) == pytest.approx(shares)
 
 
+@pytest.mark.parametrize("part_bytes", [1, 7, 300])
+def test_cutting_texts_into_parts_changes_no_score(model, part_bytes):
+    odd = [text.encode() for text in [*SAMPLES, "", " \n\t ", "  a  a  ", "x\x1cy\x85z w"]]
+    listed = odd + texts(junk, range(3)) + texts(prose, range(3))
+    assert model.probabilities(listed, part_bytes) == pytest.approx(model.probabilities(listed))
+
+
+def test_scoring_needs_little_memory_beside_a_long_text(model):
+    text = b" ".join(b"%x" % (n * 2654435761) for n in range(300_000))
+    tracemalloc.start()
+    try:
+        model.probabilities([text], part_bytes=1 << 16)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 * len(text)
+
+
+def test_every_example_is_learned_from_however_few_the_steps():
+    subwords = Subwords(steps=3)
+    classes = [[b"%d" % n for n in range(label, 40, 2)] for label in (0, 1)]
+    learned = train(classes, subwords).logits.any(axis=0)
+    assert all(learned[bag_of(text, subwords).buckets].all() for own in classes for text in own)
+
+
 def test_a_step_follows_the_gradient_of_the_cross_entropy():
     rng, bag = np.random.default_rng(1), bag_of(b"to be to", SMALL)
     before = Network(2, SMALL, rng)
