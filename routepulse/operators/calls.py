@@ -16,17 +16,18 @@ from routepulse.workspace import observed, scratch_path, scratch_table
 
 CALL_ORDER = ("stop_sequence", "stop_id", "arrival_s", "departure_s")
 
-_HAS_MALFORMED_TIME = f"({is_malformed('arrival_time')} OR {is_malformed('departure_time')})"
+# Most calls arrive and depart at the same time, and then one reading of the text serves both.
+_NO_WAIT = "(arrival_time <=> departure_time)"
+_HAS_MALFORMED_TIME = (
+    f"({is_malformed('departure_time')} OR NOT {_NO_WAIT} AND {is_malformed('arrival_time')})"
+)
 _ALONG_TRIP = over(TRIP, CALL_ORDER)
 
 
 def with_seconds(stop_times: DataFrame) -> DataFrame:
     """Add `arrival_s` and `departure_s`, which are null for times that are blank or `malformed`."""
-    timed = derive(
-        stop_times,
-        arrival_s=clock_seconds("arrival_time"),
-        departure_s=clock_seconds("departure_time"),
-    )
+    timed = derive(stop_times, departure_s=clock_seconds("departure_time"))
+    timed = derive(timed, arrival_s=f"IF({_NO_WAIT}, departure_s, {clock_seconds('arrival_time')})")
     unread = "(arrival_s IS NULL OR departure_s IS NULL)"
     return derive(timed, malformed=f"{unread} AND {_HAS_MALFORMED_TIME}")
 
