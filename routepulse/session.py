@@ -16,6 +16,8 @@ SETTINGS = {
     # Timetables compress to a few bytes a row, so a small file or shuffle is still worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Spark overrates the size of a checkpoint, and would scan a whole table again to filter it.
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
     **SPLIT_HOT_KEYS,
 }
 

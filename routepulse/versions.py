@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routepulse.files import Folders
 from routepulse.schemas import ddl
-from routepulse.workspace import concurrently, empty_table
+from routepulse.workspace import concurrently, empty_table, observed
 
 LIVE_LIST = "_LIVE"
 
@@ -131,5 +131,9 @@ def save_tables(root: str, **tables: DataFrame) -> dict[str, DataFrame]:
 def report(rows: DataFrame, output_dir: str, name: str) -> None:
     """Store the input rows that a job had to leave out, and log a warning if there are any."""
     root = f"{output_dir}/{name}"
-    if found := save_tables(root, rows=rows)["rows"].count():
-        log.warning("%s: %d, listed in %s", name.replace("_", " ").capitalize(), found, root)
+    counted, totals = observed(rows)
+    with VersionedFolder(rows.sparkSession, root).publish(replaces=True) as version:
+        version.write(rows=counted)
+    if found := totals():
+        title = name.replace("_", " ").capitalize()
+        log.warning("%s: %d, listed in %s", title, found["rows"], root)
