@@ -1,12 +1,19 @@
 """What jobs shuffle and broadcast when tables are large and the session has Spark's defaults."""
 
+import re
+from dataclasses import dataclass
+
 import pytest
 
+from routepulse.plans.catalog import JOBS
+from routepulse.plans.sql import defined_names
+from routepulse.relational import SPLIT_HOT_KEYS
 from routepulse.sources.tables import load_feed
 from routepulse.streaming import counts
 from routepulse.streaming.inputs import stream_table
 from tests.helpers import assert_same_rows, by_sql, rows, settings
 from tests.samples import MONDAY
+from tests.test_scale import NO_BROADCASTS
 
 # Of all tables, only a stream of tickets then looks small enough to broadcast.
 TINY_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "1k"}
@@ -24,3 +31,45 @@ def test_streamed_hops_broadcast_no_batch(spark, odd_data, tmp_path, capsys):
     job = counts.SegmentHops(spark, str(tmp_path), load_feed(spark, odd_data), MONDAY)
     assert "BuildLeft" not in streamed_plan(spark, odd_data, "stop_times", job, capsys)
     assert_same_rows(job.read(), by_sql(odd_data, "stream_segment_counts"))
+
+
+@dataclass
+class Plans:
+    """The plans of a job's result and of all that it stored on the way."""
+
+    text: str
+
+    def shuffles(self, *columns: str) -> int:
+        """The number of shuffles that carry all of these columns."""
+        inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", self.text)
+        return sum(set(columns) <= set(re.findall(r"(\w+)#", names)) for names in inputs)
+
+
+@pytest.fixture
+def run(spark, odd_data, monkeypatch, capsys):
+    """Run a job, compare its rows with its definition if it has one, and give its `Plans`."""
+
+    def explained(df):
+        df.explain("formatted")
+        return df
+
+    frame = type(spark.range(1))
+    write, checkpoint = frame.write.fget, frame.checkpoint
+    monkeypatch.setattr(frame, "write", property(lambda df: write(explained(df))))
+    monkeypatch.setattr(frame, "checkpoint", lambda df, **how: checkpoint(explained(df), **how))
+
+    def run_job(name: str) -> Plans:
+        with settings(spark, NO_BROADCASTS | dict.fromkeys(SPLIT_HOT_KEYS, "false")):
+            found = rows(explained(JOBS[name](spark, odd_data)))
+        assert found
+        if name in defined_names():
+            assert_same_rows(found, by_sql(odd_data, name))
+        return Plans(capsys.readouterr().out)
+
+    return run_job
+
+
+def test_corridors_shuffle_the_edges_of_routes_and_the_stretches_once(run):
+    plans = run("partner_corridor_layer")
+    assert plans.shuffles("edge", "route_id") == plans.shuffles("stretch") == 1
+    assert plans.shuffles("departure_time") == 0
