@@ -73,3 +73,14 @@ def test_corridors_shuffle_the_edges_of_routes_and_the_stretches_once(run):
     plans = run("partner_corridor_layer")
     assert plans.shuffles("edge", "route_id") == plans.shuffles("stretch") == 1
     assert plans.shuffles("departure_time") == 0
+
+
+def test_streamed_stop_trips_broadcast_no_batch(spark, odd_data, tmp_path, capsys):
+    job = counts.HourlyStopTrips(spark, str(tmp_path), load_feed(spark, odd_data), MONDAY)
+    assert "BuildLeft" not in streamed_plan(spark, odd_data, "stop_times", job, capsys)
+    assert_same_rows(job.read(), by_sql(odd_data, "stream_stop_frequency"))
+
+
+def test_streamed_exceptions_broadcast_no_batch(spark, odd_data, tmp_path, capsys):
+    job = counts.RouteDayTrips(spark, str(tmp_path), load_feed(spark, odd_data), MONDAY)
+    assert "BuildLeft" not in streamed_plan(spark, odd_data, "calendar_dates", job, capsys)
