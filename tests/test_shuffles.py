@@ -84,3 +84,15 @@ def test_streamed_stop_trips_broadcast_no_batch(spark, odd_data, tmp_path, capsy
 def test_streamed_exceptions_broadcast_no_batch(spark, odd_data, tmp_path, capsys):
     job = counts.RouteDayTrips(spark, str(tmp_path), load_feed(spark, odd_data), MONDAY)
     assert "BuildLeft" not in streamed_plan(spark, odd_data, "calendar_dates", job, capsys)
+
+
+def test_a_backfill_repeats_lines_per_date_only_after_their_shuffle(run):
+    plans = run("segment_frequency_backfill")
+    assert plans.shuffles("geometry", "service_date") == 0 < plans.shuffles("geometry", "dates")
+
+
+def test_crowded_stops_and_routes_give_the_same_layer(run, monkeypatch):
+    monkeypatch.setattr("routepulse.operators.segment_frequency.HUB_SEGMENTS", 1)
+    monkeypatch.setattr("routepulse.operators.calls.ROUTE_TRIPS", 1)
+    plans = run("segment_frequency_by_window")
+    assert not re.search(r"hashpartitioning\(feed_id#\d+, start_stop_id#\d+, \d+\)", plans.text)
