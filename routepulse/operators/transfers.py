@@ -1,8 +1,9 @@
 """Changing vehicles: how long arriving passengers wait for another route nearby.
 
-This is an as-of join. Each position gets a departure board with one row per second, which also says
-when the next *other* route leaves. An arrival then needs only the first row that it can catch on
-each board within a walk, and never meets the rest of the day's departures.
+This is an as-of join. Each position gets a departure board with one entry per second, and is sent
+the boards within a walk. Read from the last second back, these tell each arrival the first
+departure that it can catch, and the first of any other route. Times are shuffled as arrays, and
+become rows only in the task that compares them.
 """
 
 from datetime import date
@@ -10,72 +11,94 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from routepulse.feed import Feed
-from routepulse.operators.calls import trip_hops
-from routepulse.operators.proximity import walks
+from routepulse.operators.calls import route_by_route, trip_hops
+from routepulse.operators.proximity import walking_network
 from routepulse.operators.stops import STOP, placed_stops
-from routepulse.operators.trips import TRIP, active_trips
-from routepulse.relational import derive, lookup, over, split_join, summarize
-from routepulse.workspace import scratch_table
+from routepulse.operators.trips import ROUTE, TRIP, active_trips
+from routepulse.relational import derive, lookup, over, summarize
+from routepulse.workspace import scratch_table, spread
 
-# A board is looked up in slots of this length, so that many tasks share a busy station.
-_SLOT_S = 1800
+# A position with more arrivals and departures than this is shared by several tasks.
+SPOT_EVENTS = 500_000
 
 _LINE_STOP = (*STOP, "route_id", "direction_id")
-_ARRIVAL = ("point", "route", "second")
+_SHARE = ("spot", "part")
+# On a board, the route of a second in which more than one leaves. Any passenger can change then.
+_SEVERAL_ROUTES = -1
 
 
-def _events(feed: Feed, day: date) -> DataFrame:
-    """How many hops of a route and direction arrive at or leave a placed stop in each `second`."""
-    trips = active_trips(feed, day).select(*TRIP, "route_id", "direction_id")
-    ends = trip_hops(feed.stop_times, trips).selectExpr(
+def _timetables(feed: Feed, day: date) -> DataFrame:
+    """Per `_LINE_STOP`: the seconds of its `departures`, and of its `arrivals` with their `nhops`.
+
+    `route` is a number that tells the routes of all feeds apart.
+    """
+    trips = scratch_table(active_trips(feed, day).select(*TRIP, "route_id", "direction_id"))
+    ends = route_by_route(trip_hops(feed.stop_times, trips), trips).selectExpr(
         "*",
-        """stack(2, true, end_stop_id, arrival_s, false, start_stop_id, departure_s)
+        """stack(2, true, end_stop_id, INT(arrival_s), false, start_stop_id, INT(departure_s))
             AS (arrives, stop_id, second)""",
     )
-    counts = summarize(
-        ends.where("second IS NOT NULL"), [*_LINE_STOP, "arrives", "second"], nhops="count(*)"
+    seconds = summarize(
+        ends.where("second IS NOT NULL"),
+        [*_LINE_STOP, "second"],
+        nhops="count_if(arrives)",
+        leaves="bool_or(NOT arrives)",
     )
-    placed = lookup(counts, placed_stops(feed.stops).toDF(*STOP, "point"), STOP)
-    return derive(scratch_table(placed), route="struct(feed_id, route_id)")
-
+    listed = summarize(
+        seconds,
+        _LINE_STOP,
+        arriving="sort_array(collect_list(IF(nhops > 0, struct(second, nhops), NULL)))",
+        departures="sort_array(collect_list(IF(leaves, second, NULL)))",
+    ).selectExpr(*_LINE_STOP, "arriving.second AS arrivals", "arriving.nhops", "departures")
+    routes = derive(trips.select(*ROUTE).distinct(), route="monotonically_increasing_id()")
+    return scratch_table(lookup(listed, scratch_table(routes), ROUTE))
 
-def _boards(departures: DataFrame) -> DataFrame:
-    """Each position's seconds with a departure, listed in every `slot` for which they come next.
 
-    `only_route` is null if several routes leave then. `other_s` is the next departure of another.
-    """
+def _boards(timetables: DataFrame) -> DataFrame:
+    """For each spot, as a `goal`: the `seconds` with a departure, and the `routes` that leave."""
     seconds = summarize(
-        departures.withColumnRenamed("point", "other"),
-        ["other", "second"],
-        only_route="IF(min(route) = max(route), min(route), NULL)",
+        timetables.selectExpr("spot", "route", "explode(departures) AS second"),
+        ["spot", "second"],
+        route=f"IF(min(route) = max(route), min(route), {_SEVERAL_ROUTES})",
     )
-    in_order = over(["other"], ["second"])
-    marked = derive(
-        seconds,
-        change_s=f"IF(only_route = lag(only_route) {in_order}, NULL, second)",
-        after_s=f"coalesce(lag(second) {in_order}, 0)",
+    boards = summarize(seconds, ["spot"], board="sort_array(collect_list(struct(route, second)))")
+    return boards.selectExpr("spot AS goal", "board.second AS seconds", "board.route AS routes")
+
+
+def _events(timetables: DataFrame, paths: DataFrame) -> DataFrame:
+    """Each spot's arrivals, and the departures that one catches if ready there by `ready_s`."""
+    parts = f"ceil(sum(size(arrivals) + size(departures)) / {SPOT_EVENTS})"
+    crowded = scratch_table(summarize(timetables, ["spot"], parts=parts).where("parts > 1"))
+    boards = _boards(spread(timetables, "spot") if crowded.isEmpty() else timetables)
+    leaving = paths.join(boards.hint("merge"), "goal").join(crowded, "spot", "left")
+    leaving = leaving.selectExpr(
+        *("spot", "seconds", "routes", "walk_s", "array() AS nhops"),
+        "explode(sequence(0, coalesce(parts, 1) - 1)) AS part",
+    )
+    line = f"struct({', '.join(_LINE_STOP)})"
+    arriving = timetables.join(crowded, "spot", "left").selectExpr(
+        *("spot", "arrivals AS seconds", "0L AS walk_s", "nhops", f"{line} AS line"),
+        "array_repeat(route, size(arrivals)) AS routes",
+        f"pmod(xxhash64({line}), coalesce(parts, 1)) AS part",
     )
-    linked = derive(marked, other_s=f"lead(change_s) IGNORE NULLS {in_order}")
-    return linked.selectExpr(
-        "other",
-        f"explode(sequence(after_s DIV {_SLOT_S}, second DIV {_SLOT_S})) AS slot",
-        "second AS ready_s",
-        "struct(second, only_route, other_s) AS leaving",
+    both = spread(arriving.unionByName(leaving, allowMissingColumns=True), *_SHARE)
+    entries = "inline(arrays_zip(seconds, routes, nhops)) AS (second, route, nhops)"
+    return both.selectExpr(*_SHARE, "line", "walk_s", entries).selectExpr(
+        *(*_SHARE, "line", "second", "route", "nhops"),
+        "line IS NOT NULL AS arrives",
+        "second - walk_s AS ready_s",
     )
 
 
-def _connections(arrivals: DataFrame, departures: DataFrame, radius_m: float) -> DataFrame:
-    """The `wait_s` of each distinct `_ARRIVAL` that has a departure board within a walk."""
-    near = walks(arrivals.select("point"), departures.selectExpr("point AS other"), radius_m)
-    ready = split_join(near, arrivals.select(*_ARRIVAL).distinct(), ["point"]).selectExpr(
-        *_ARRIVAL, "other", "second + walk_s AS ready_s", f"(second + walk_s) DIV {_SLOT_S} AS slot"
-    )
-    latest_first = ["ready_s DESC", "leaving IS NULL"]
-    backwards = over(["other", "slot"], latest_first, "ROWS UNBOUNDED PRECEDING")
-    merged = ready.unionByName(_boards(departures), allowMissingColumns=True)
-    caught = derive(merged, next=f"last(leaving) IGNORE NULLS {backwards}").where("leaving IS NULL")
-    departure_s = "IF(next.only_route = route, next.other_s, next.second)"
-    return summarize(caught, _ARRIVAL, wait_s=f"min({departure_s} - second)")
+def _connections(events: DataFrame) -> DataFrame:
+    """The arrivals, each with its `wait_s` if it has a connection."""
+    passed = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    later = over(_SHARE, ["ready_s DESC", "arrives"], passed)
+    led = derive(events, next=f"min(IF(arrives, NULL, struct(second, route))) {later}")
+    # Whenever two routes vie for first place, the later one is a candidate for second place.
+    beaten = "IF(NOT arrives AND route <> next.route, greatest(second, next.second), NULL)"
+    arrivals = derive(led, other_s=f"min({beaten}) {later}").where("arrives")
+    return derive(arrivals, wait_s="BIGINT(IF(next.route = route, other_s, next.second) - second)")
 
 
 def transfer_waits(feed: Feed, day: date, radius_m: float = 400) -> DataFrame:
@@ -84,16 +107,18 @@ def transfer_waits(feed: Feed, day: date, radius_m: float = 400) -> DataFrame:
     A connection is the earliest departure of another route, of any feed, that can be reached on
     foot within `radius_m`, however late it is. The wait includes the walk.
     """
-    events = _events(feed, day)
-    arrivals = events.where("arrives")
-    waits = _connections(arrivals, events.where("NOT arrives"), radius_m)
+    timetables = _timetables(feed, day)
+    served = placed_stops(feed.stops).join(timetables.select(*STOP).distinct(), list(STOP), "semi")
+    stops, paths = walking_network(served, radius_m)
+    placed = scratch_table(lookup(timetables, stops.drop("geometry"), STOP))
     connected = "sum(IF(wait_s IS NULL, 0, nhops))"
-    return summarize(
-        arrivals.join(waits, list(_ARRIVAL), "left"),
-        _LINE_STOP,
+    waits = summarize(
+        _connections(_events(placed, paths)),
+        [*_SHARE, "line"],
         narrivals="sum(nhops)",
         nconnected=connected,
         min_wait_s="min(wait_s)",
         mean_wait_s=f"try_divide(sum(wait_s * nhops), {connected})",
         max_wait_s="max(wait_s)",
     )
+    return waits.select("line.*", *waits.drop(*_SHARE, "line").columns)

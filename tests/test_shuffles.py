@@ -96,3 +96,13 @@ def test_crowded_stops_and_routes_give_the_same_layer(run, monkeypatch):
     monkeypatch.setattr("routepulse.operators.calls.ROUTE_TRIPS", 1)
     plans = run("segment_frequency_by_window")
     assert not re.search(r"hashpartitioning\(feed_id#\d+, start_stop_id#\d+, \d+\)", plans.text)
+
+
+def test_transfers_shuffle_times_as_arrays(run):
+    plans = run("transfer_waits")
+    assert plans.shuffles("second") == 0 < plans.shuffles("seconds")
+
+
+def test_a_busy_position_is_shared_without_changing_any_wait(run, monkeypatch):
+    monkeypatch.setattr("routepulse.operators.transfers.SPOT_EVENTS", 20)
+    assert run("transfer_waits").shuffles("spot", "second") == 1
