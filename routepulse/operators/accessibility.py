@@ -1,53 +1,75 @@
 """Travel times between all stops, by any rides and short walks, across feeds.
 
-All origins advance together, one ride and one walk per pass, and only the arrivals that the last
-pass improved go on. The time limit keeps each origin's reach local, so the work follows the size of
-the result rather than the square of the stops.
+Trips are packed into blocks of neighbours. A task follows the journeys within its block to their
+end, and blocks exchange the arrivals that improved until none has news for another. So a shuffle is
+needed for a change between blocks, not for every ride. The time limit keeps each origin's reach
+local, so the work follows the size of the result rather than the square of the stops.
 """
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from routepulse.feed import Feed
+from routepulse.kernels.journeys import CALL, LABEL, WALK, search_blocks
 from routepulse.operators.calls import stop_events
-from routepulse.operators.proximity import walks
+from routepulse.operators.proximity import walking_network
 from routepulse.operators.stops import STOP, placed_stops
 from routepulse.operators.trips import TRIP, active_trips
-from routepulse.relational import derive, lookup, over, stack, summarize
-from routepulse.workspace import scratch_table, spread
-
-_LABEL = ("origin", "spot")
+from routepulse.relational import derive, lookup, over, running_sum, stack, summarize
+from routepulse.workspace import scratch_table, shipped, spread
 
+BLOCK_CALLS = 50_000
 
-def _one_more_ride(fresh: DataFrame, calls: DataFrame, paths: DataFrame) -> DataFrame:
-    """Where the `fresh` labels lead by one ride and then a walk, which may have no length."""
-    boardings = spread(fresh, "spot").join(calls, "spot").where("departure_s >= time_s")
-    boarded = ("stop_sequence AS since", "departure_s AS left_s")
-    boardings = boardings.selectExpr("origin", *TRIP, *boarded)
-    # Boarding a trip further on helps only where its times run backwards.
-    ahead = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    sooner = f"min(left_s) {over(['origin', *TRIP], ['since', 'left_s'], ahead)}"
-    useful = derive(boardings, needless=f"{sooner} <= left_s").where("needless IS NOT TRUE")
-    rides = useful.join(calls, list(TRIP)).where("stop_sequence > since AND arrival_s >= left_s")
-    alighted = summarize(rides, _LABEL, arrival_s="min(arrival_s)")
-    return alighted.join(paths, "spot").selectExpr(
-        "origin", "goal AS spot", "arrival_s + walk_s AS time_s"
+_LABEL = ("origin", "spot")
+_REGION_DEGREES = 4
+_FOUND = "origin long, spot long, time_s long, found_in long"
+
+
+def _in_blocks(calls: DataFrame, block_calls: int) -> DataFrame:
+    """Number each `trip`, and put it in a `block` of about `block_calls` calls of its region."""
+    call = "struct(stop_sequence, spot, arrival_s, departure_s)"
+    trips = summarize(calls, TRIP, home="min(geometry)", calls=f"collect_list({call})")
+    x, y = (f"floor((home.{axis} + 180) / {_REGION_DEGREES})" for axis in ("lon", "lat"))
+    strips = ["floor(home.lon * 2)", "home.lat", *TRIP]
+    numbered = derive(
+        derive(trips, region=f"{x} * 360 + {y}"),
+        trip=f"row_number() {over(['region'], strips)}",
+        before=f"{running_sum('size(calls)', ['region'], strips)} - size(calls)",
     )
-
-
-def _earliest_times(calls: DataFrame, paths: DataFrame, leave_s: int, until_s: int) -> DataFrame:
-    on_foot = paths.selectExpr("spot AS origin", "goal AS spot", f"{leave_s} + walk_s AS time_s")
-    passes = [scratch_table(on_foot.where(f"time_s <= {until_s}"))]
-    while not (fresh := passes[-1]).isEmpty():
-        offers = _one_more_ride(fresh, calls, paths).where(f"time_s <= {until_s}")
-        known = stack(passes).join(fresh.select("origin").distinct(), "origin", "semi")
-        both = offers.unionByName(known.toDF(*_LABEL, "known_s"), allowMissingColumns=True)
-        best = summarize(both, _LABEL, time_s="min(time_s)", known_s="min(known_s)")
-        improved = best.where("known_s IS NULL OR time_s < known_s").drop("known_s")
-        passes.append(scratch_table(improved))
-    return summarize(stack(passes), _LABEL, time_s="min(time_s)")
+    block = f"shiftleft(region, 32) + before DIV {int(block_calls)}"
+    return numbered.selectExpr(f"{block} AS block", "trip", "inline(calls)")
+
+
+def _search(calls: DataFrame, paths: DataFrame, offered: DataFrame, limit_s: int) -> DataFrame:
+    """Where the `offered` labels lead within their blocks, by rides with a walk after each."""
+    unite = partial(DataFrame.unionByName, allowMissingColumns=True)
+    network = unite(derive(calls, kind=f"{CALL}"), derive(paths, kind=f"{WALK}"))
+    active = network.join(scratch_table(offered.select("block").distinct()), "block", "semi")
+    rows = spread(unite(active, derive(offered, kind=f"{LABEL}")), "block")
+    search = shipped(partial(search_blocks, limit_s=limit_s))
+    return rows.sortWithinPartitions("block", "kind", "origin").mapInArrow(search, _FOUND)
+
+
+def _earliest_times(calls: DataFrame, paths: DataFrame, limit_s: int) -> DataFrame:
+    members = scratch_table(calls.select("block", "spot").distinct())
+    block_paths = scratch_table(members.join(paths, "spot"))
+    # A pass stores only the labels that it lowered, each with the block that it was `found_in`.
+    on_foot = paths.selectExpr("spot AS origin", "goal AS spot", "walk_s AS time_s")
+    passes = [derive(on_foot.where(f"time_s <= {limit_s}"), found_in="-1L")]
+    while True:
+        news = passes[-1].join(members, "spot").where("block <> found_in")
+        offered = scratch_table(news.drop("found_in"))
+        if offered.isEmpty():
+            return summarize(spread(stack(passes), "spot"), _LABEL, time_s="min(time_s)")
+        found = _search(calls, block_paths, offered, limit_s)
+        unsettled = scratch_table(offered.select("origin").distinct())
+        known = derive(stack(passes).join(unsettled, "origin", "semi"), found_in="BIGINT(NULL)")
+        both = spread(stack([known, found]), "origin")
+        best = summarize(both, _LABEL, best="min(struct(time_s, found_in))")
+        passes.append(scratch_table(best.select(*_LABEL, "best.*").where("found_in IS NOT NULL")))
 
 
 class TravelTimes:
@@ -57,34 +79,27 @@ class TravelTimes:
         numbered = feed.stop_times.where("stop_sequence IS NOT NULL")
         calls = scratch_table(stop_events(numbered, active_trips(feed, day).select(*TRIP)))
         served = placed_stops(feed.stops).join(calls.select(*STOP).distinct(), list(STOP), "semi")
-        served = scratch_table(served)
-        # Stops at one position are reached together, so they are searched as one numbered spot.
-        spots = derive(served.select("geometry").distinct(), spot="monotonically_increasing_id()")
-        spots = scratch_table(spots)
-        starts, ends = spots.toDF("point", "spot"), spots.toDF("other", "goal")
-        paths = walks(starts.drop("spot"), ends.drop("goal"), radius_m)
-        paths = paths.join(starts, "point").join(ends, "other")
-        self._paths = scratch_table(paths.select("spot", "goal", "walk_s"))
-        self.stops = scratch_table(served.join(spots, "geometry"))
-        self._calls = lookup(calls, self.stops.drop("geometry"), STOP)
-
-    def matrix(self, leave_s: int, limit_s: int) -> DataFrame:
+        self.stops, self._paths = walking_network(served, radius_m)
+        self._calls = lookup(calls, self.stops, STOP)
+
+    def matrix(self, leave_s: int, limit_s: int, block_calls: int = BLOCK_CALLS) -> DataFrame:
         """The least `travel_s` from each stop to each other that is reached within `limit_s`.
 
         One may walk at the start and after each ride, but never twice running.
         """
         leave_s, until_s = int(leave_s), int(leave_s + limit_s)
         timely = {
-            time: f"IF({time} BETWEEN {leave_s} AND {until_s}, {time}, NULL)"
+            time: f"IF({time} BETWEEN {leave_s} AND {until_s}, {time} - {leave_s}, -1)"
             for time in ("arrival_s", "departure_s")
         }
-        calls = derive(self._calls, **timely).where("coalesce(arrival_s, departure_s) IS NOT NULL")
-        times = _earliest_times(scratch_table(calls), self._paths, leave_s, until_s)
+        calls = derive(self._calls, **timely).where("greatest(arrival_s, departure_s) >= 0")
+        blocks = scratch_table(_in_blocks(calls, block_calls))
+        times = _earliest_times(blocks, self._paths, until_s - leave_s)
         origins = self.stops.selectExpr(*STOP, "spot AS origin")
         goals = self.stops.selectExpr("feed_id AS to_feed_id", "stop_id AS to_stop_id", "spot")
-        pairs = times.join(origins, "origin").join(goals, "spot")
+        pairs = times.join(goals, "spot").join(origins, "origin")
         return pairs.where("feed_id <> to_feed_id OR stop_id <> to_stop_id").selectExpr(
-            *STOP, "to_feed_id", "to_stop_id", f"time_s - {leave_s} AS travel_s"
+            *STOP, "to_feed_id", "to_stop_id", "time_s AS travel_s"
         )
 
 

@@ -5,14 +5,15 @@ from dataclasses import dataclass
 
 import pytest
 
+from routepulse.operators.accessibility import TravelTimes
 from routepulse.plans.catalog import JOBS
 from routepulse.plans.sql import defined_names
 from routepulse.relational import SPLIT_HOT_KEYS
 from routepulse.sources.tables import load_feed
 from routepulse.streaming import counts
 from routepulse.streaming.inputs import stream_table
-from tests.helpers import assert_same_rows, by_sql, rows, settings
-from tests.samples import MONDAY
+from tests.helpers import assert_same_rows, by_sql, rows, settings, tuples
+from tests.samples import MONDAY, town_feed
 from tests.test_scale import NO_BROADCASTS
 
 # Of all tables, only a stream of tickets then looks small enough to broadcast.
@@ -106,3 +107,25 @@ def test_transfers_shuffle_times_as_arrays(run):
 def test_a_busy_position_is_shared_without_changing_any_wait(run, monkeypatch):
     monkeypatch.setattr("routepulse.operators.transfers.SPOT_EVENTS", 20)
     assert run("transfer_waits").shuffles("spot", "second") == 1
+
+
+@pytest.mark.parametrize("block_calls", [1, 100])
+def test_journeys_go_on_within_and_between_blocks(spark, block_calls):
+    calls = """trip_id,stop_sequence,stop_id,arrival_time,departure_time
+t1,0,A,8:00:00,8:00:00
+t1,1,B,8:05:00,8:05:00
+t2,0,B,8:05:00,8:05:00
+t2,1,C,8:10:00,8:10:00
+t3,0,A,8:01:00,8:01:00
+t3,1,C,8:30:00,8:30:00
+t4,0,C,8:09:00,8:09:00
+t4,1,D,8:20:00,8:20:00
+"""
+    times = TravelTimes(town_feed(spark, stop_times=calls), MONDAY)
+    matrix = times.matrix(8 * 3600, 2700, block_calls)
+    assert tuples(matrix, "stop_id", "to_stop_id", "travel_s") == [
+        ("A", "B", 300),
+        ("A", "C", 600),
+        ("B", "C", 600),
+        ("C", "D", 1200),
+    ]
