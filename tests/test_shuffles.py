@@ -129,3 +129,7 @@ t4,1,D,8:20:00,8:20:00
         ("B", "C", 600),
         ("C", "D", 1200),
     ]
+
+
+def test_corridors_shuffle_each_segment_once(run):
+    assert run("merged_corridor_layer").shuffles("geometry", "start_stop_id") == 1
