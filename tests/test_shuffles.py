@@ -133,3 +133,10 @@ t4,1,D,8:20:00,8:20:00
 
 def test_corridors_shuffle_each_segment_once(run):
     assert run("merged_corridor_layer").shuffles("geometry", "start_stop_id") == 1
+
+
+def test_lines_are_shuffled_once_per_use_however_many_the_windows(run):
+    plans = run("segment_frequency_by_window")
+    # With broadcasts off, even the few labels of the windows are joined by a shuffle.
+    for_labels = plans.shuffles("geometry", "window_idx")
+    assert (plans.shuffles("geometry", "start_stop_id") - for_labels, for_labels) == (3, 1)
