@@ -2,7 +2,8 @@
 
 An edge is cut at the columns of tiles that it crosses and each part at the rows, so the work
 follows the tiles that it touches and not its bounding box. Nothing is grouped by tile while it is
-cut, which is why the one tile of zoom 0 is no heavier for a task than any other.
+cut, which is why the one tile of zoom 0 is no heavier for a task than any other. Features
+are dealt out from west to east beforehand, so the much larger pyramid is never shuffled.
 """
 
 from collections.abc import Sequence
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from routepulse.functions.expressions import array_total, neighbour_pairs, over_neighbours
 from routepulse.relational import derive, summarize
 from routepulse.versions import VersionedFolder
-from routepulse.workspace import spread
+from routepulse.workspace import shuffle_width
 
 TILE = ("zoom", "tile_x", "tile_y")
 TILE_PIXELS = 256
@@ -50,8 +51,10 @@ def cut_into_tiles(layer: DataFrame, keys: Sequence[str], max_zoom: int) -> Data
     `keys` identify a feature. Its `geometry` becomes `lines`: the parts inside the tile, in pixels
     from the tile's north-west corner. A tile owns its west and north borders.
     """
-    kept = [column for column in layer.columns if column != "geometry"]
-    projected = derive(spread(layer, *keys), path=f"transform(geometry, p -> {_mercator('p')})")
+    columns = [column for column in layer.columns if column != "geometry"]
+    kept, placed = [*columns, "_strip"], derive(layer, _strip="floor(get(geometry, 0).lon * 100)")
+    strips = placed.repartitionByRange(shuffle_width(layer.sparkSession), "_strip", *keys)
+    projected = derive(strips, path=f"transform(geometry, p -> {_mercator('p')})")
     edges = projected.selectExpr(*kept, f"posexplode({neighbour_pairs('path')}) AS (edge, ends)")
     edges = edges.selectExpr(*kept, "edge", "inline(array(ends)) AS (a, b)").where("a <> b")
     zoomed = derive(edges, zoom=f"explode(sequence(0, {int(max_zoom)}))")
@@ -71,14 +74,16 @@ def cut_into_tiles(layer: DataFrame, keys: Sequence[str], max_zoom: int) -> Data
         i -> NOT get(pieces, i).tail <=> get(pieces, i - 1).head)"""
     line = "(i, j) -> array_prepend(slice(pieces, i + 1, j - i).head, pieces[i].tail)"
     return derive(pieces, breaks=breaks).selectExpr(
-        *TILE, *kept, f"{over_neighbours('breaks', line)} AS lines"
+        *TILE, *columns, f"{over_neighbours('breaks', line)} AS lines"
     )
 
 
 def write_tiles(tiles: DataFrame, root: str) -> None:
-    """Publish a pyramid with a folder per zoom, sorted so that fetching a tile reads little."""
-    blocks = derive(tiles, block="hash(zoom, tile_x DIV 64, tile_y DIV 64)")
-    ordered = blocks.hint("rebalance", "block").drop("block").sortWithinPartitions(*TILE)
+    """Publish a pyramid with a folder per zoom, sorted so that fetching a tile reads little.
+
+    As they come from `cut_into_tiles`, the rows of each file lie in a narrow range of `tile_x`.
+    """
+    ordered = tiles.sortWithinPartitions(*TILE)
     folder = VersionedFolder(tiles.sparkSession, root)
     with folder.publish(replaces=True, columns=dict(tiles.dtypes)) as version:
         ordered.write.parquet(f"{version.path}/tiles", partitionBy="zoom")

@@ -140,3 +140,7 @@ def test_lines_are_shuffled_once_per_use_however_many_the_windows(run):
     # With broadcasts off, even the few labels of the windows are joined by a shuffle.
     for_labels = plans.shuffles("geometry", "window_idx")
     assert (plans.shuffles("geometry", "start_stop_id") - for_labels, for_labels) == (3, 1)
+
+
+def test_the_tile_pyramid_is_not_shuffled(run):
+    assert run("segment_map_tiles").shuffles("zoom", "lines") == 0
