@@ -144,3 +144,7 @@ def test_lines_are_shuffled_once_per_use_however_many_the_windows(run):
 
 def test_the_tile_pyramid_is_not_shuffled(run):
     assert run("segment_map_tiles").shuffles("zoom", "lines") == 0
+
+
+def test_calls_are_shuffled_once_to_find_twins_and_once_to_be_written(run):
+    assert run("cross_feed_duplicate_trips").shuffles("trip_id", "stop_sequence") == 2
