@@ -81,3 +81,15 @@ def least_boardings(calls: pa.Table, seeds: pa.Table) -> pa.Table:
     names, (stops, seeded) = number_nodes(calls["stop_id"], seeds["stop_id"])
     carry = _ride(calls)
     return _settle(names, seeded, seeds, lambda labels, _: (stops, carry(labels[stops] + 1)))
+
+
+def ranked_stops(links: pa.Table, damping: float, iterations: int) -> pa.Table:
+    """The weighted PageRank `score` of each stop, from all links of one network."""
+    names, (start, end) = number_nodes(links["start"], links["end"])
+    weights, size = links["weight"].to_numpy(), len(names)
+    shares = damping * weights / np.bincount(start, weights, size)[start]
+    scores = np.full(size, 1 / size)
+    for _ in range(iterations):
+        inflows = np.bincount(end, scores[start] * shares, size)
+        scores = inflows + (1 - inflows.sum()) / size
+    return pa.table({"stop_id": names, "score": scores})

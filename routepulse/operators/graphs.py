@@ -12,12 +12,15 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from routepulse.kernels.graphs import ranked_stops
 from routepulse.operators.stops import STOP
 from routepulse.operators.trips import ROUTE
 from routepulse.relational import derive, lookup, running_sum, stack, summarize
-from routepulse.workspace import materialize, scratch_table, shipped
+from routepulse.workspace import materialize, scratch_table, shipped, spread
 
 BLOCK_ROWS = 250_000
+# The most links of a network that one task ranks on its own.
+RANKED_LINKS = 1_000_000
 
 Relaxation = Callable[[pa.Table, pa.Table], pa.Table]
 
@@ -84,9 +87,7 @@ def least_labels(
             passes.append(scratch_table(best.select(*STOP, "best.*").where("found_in IS NOT NULL")))
 
 
-def page_rank(links: DataFrame, damping: float, iterations: int) -> DataFrame:
-    """Each feed's weighted PageRank `score` per stop, over links with `start`, `end`, `weight`."""
-
+def _rank_across_tasks(links: DataFrame, damping: float, iterations: int) -> DataFrame:
     def topped_up(inflows: DataFrame) -> DataFrame:
         # Scores sum to 1, so what did not flow along links is the part shared by all stops.
         shared = summarize(inflows, ["feed_id"], shared="(1 - sum(inflow)) / count(*)")
@@ -107,3 +108,28 @@ def page_rank(links: DataFrame, damping: float, iterations: int) -> DataFrame:
         )
         inflows = scratch_table(summarize(stack([flows, stops]), STOP, inflow="sum(inflow)"))
     return topped_up(inflows)
+
+
+def page_rank(
+    links: DataFrame, damping: float, iterations: int, task_links: int = RANKED_LINKS
+) -> DataFrame:
+    """Each feed's weighted PageRank `score` per stop, over links with `start`, `end`, `weight`.
+
+    A network of at most `task_links` links is shuffled once, to a task that runs all iterations.
+    A larger one is spread over all tasks, and shuffled in each iteration.
+    """
+
+    def rank(key: tuple, network: pa.Table) -> pa.Table:
+        scores = ranked_stops(network, damping, iterations)
+        return scores.add_column(0, "feed_id", pa.repeat(key[0], len(scores)))
+
+    links = scratch_table(links)
+    sizes = summarize(links, ["feed_id"], nlinks="count(*)")
+    large = scratch_table(sizes.where(f"nlinks > {int(task_links)}"))
+    small = spread(links.join(large, "feed_id", "anti"), "feed_id")
+    schema = links.selectExpr("feed_id", "start AS stop_id", "DOUBLE(NULL) AS score").schema
+    ranked = small.groupBy("feed_id").applyInArrow(shipped(rank), schema)
+    if large.isEmpty():
+        return ranked
+    rest = _rank_across_tasks(links.join(large, "feed_id", "semi"), damping, iterations)
+    return stack([ranked, rest])

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 import pytest
 
 from routepulse.operators.accessibility import TravelTimes
+from routepulse.operators.graphs import page_rank
 from routepulse.plans.catalog import JOBS
 from routepulse.plans.sql import defined_names
 from routepulse.relational import SPLIT_HOT_KEYS
@@ -148,3 +149,13 @@ def test_the_tile_pyramid_is_not_shuffled(run):
 
 def test_calls_are_shuffled_once_to_find_twins_and_once_to_be_written(run):
     assert run("cross_feed_duplicate_trips").shuffles("trip_id", "stop_sequence") == 2
+
+
+def test_small_networks_are_ranked_without_a_shuffle_per_iteration(run):
+    assert run("stop_centrality").shuffles("share") == 0
+
+
+def test_large_networks_are_ranked_across_tasks_to_the_same_scores(spark):
+    links = [("big", "A", "B", 3), ("big", "A", "C", 1), ("big", "B", "A", 2), ("x", "A", "B", 1)]
+    links = spark.createDataFrame(links, "feed_id string, start string, end string, weight long")
+    assert_same_rows(page_rank(links, 0.85, 3, task_links=2), page_rank(links, 0.85, 3))
