@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 from routepulse.feed import Feed
 from routepulse.functions.clock import frequency, headway
 from routepulse.functions.expressions import name_list
-from routepulse.operators.calls import trip_calls
+from routepulse.operators.calls import route_by_route, trip_calls
 from routepulse.operators.services import Dates
 from routepulse.operators.stops import STOP, at_known_stops, stop_points
 from routepulse.operators.trips import ALL_MODES, BUS, RouteTypes, Schedule, active_trips
 from routepulse.operators.windows import HOURLY, WHOLE_DAY, Windows
 from routepulse.relational import derive, over, summarize
+from routepulse.workspace import scratch_table, spread
 
 
 def counted_calls(
@@ -32,8 +33,15 @@ def stop_route_trips(
 ) -> DataFrame:
     """`ntrips` per stop, date, window and route name. Routes that share a name count together."""
     schedule = Schedule(feed, dates, route_types)
+    if windows.set_keys:
+        # A call lies in a window of every set, so it is shuffled before it is repeated for them.
+        named = scratch_table(schedule.trips.where("route_short_name IS NOT NULL"))
+        line = ["feed_id", "route_short_name"]
+        calls = windows.assign(route_by_route(trip_calls(feed.stop_times, named), named, line))
+    else:
+        calls = counted_calls(feed.stop_times, schedule.trips, windows)
     counts = summarize(
-        counted_calls(feed.stop_times, schedule.trips, windows),
+        calls,
         [*STOP, schedule.day_key, *windows.keys, "route_short_name"],
         ntrips="count(DISTINCT trip_id)",
     )
@@ -44,7 +52,7 @@ def stop_trips(route_trips: DataFrame, windows: Windows = WHOLE_DAY) -> DataFram
     """`ntrips` per stop, date and window, with the `lines` that serve the stop in any window."""
     stop_day = [*STOP, "service_date"]
     counts = summarize(
-        route_trips,
+        route_trips if windows.is_single else spread(route_trips, *STOP),
         [*stop_day, *windows.keys],
         ntrips="sum(ntrips)",
         lines="collect_set(route_short_name)",

@@ -159,3 +159,12 @@ def test_large_networks_are_ranked_across_tasks_to_the_same_scores(spark):
     links = [("big", "A", "B", 3), ("big", "A", "C", 1), ("big", "B", "A", 2), ("x", "A", "B", 1)]
     links = spark.createDataFrame(links, "feed_id string, start string, end string, weight long")
     assert_same_rows(page_rank(links, 0.85, 3, task_links=2), page_rank(links, 0.85, 3))
+
+
+def test_calls_are_repeated_per_window_only_after_their_shuffle(spark, odd_data, capsys):
+    JOBS["stop_frequency_by_window"](spark, odd_data).explain("formatted")
+    assert Plans(capsys.readouterr().out).shuffles("trip_id", "window_idx") == 0
+
+
+def test_the_busiest_stops_are_found_without_shuffling_clock_texts(run):
+    assert run("busiest_stops").shuffles("departure_time") == 0
