@@ -35,7 +35,8 @@ def into_blocks(rows: DataFrame, unit: str, block_rows: int) -> DataFrame:
         *ROUTE, f"({before}) DIV {size} AS first_block", f"ceil(nrows / {size}) AS nblocks"
     )
     block = f"first_block + pmod(xxhash64({unit}), nblocks)"
-    return derive(lookup(rows, routes, ROUTE), block=block).drop("first_block", "nblocks")
+    placed = lookup(rows, scratch_table(routes), ROUTE)
+    return derive(placed, block=block).drop("first_block", "nblocks")
 
 
 @contextmanager

@@ -85,17 +85,20 @@ def network_distances(
     return reached.join(origins, "feed_id").selectExpr(*STOP, "origin_id", "label AS distance_m")
 
 
-def _ordered_calls(feed: Feed, day: date) -> DataFrame:
+def _ordered_calls(feed: Feed, day: date, by_trip: bool = False) -> DataFrame:
     trips = active_trips(feed, day).select(*TRIP, "route_id")
-    return trip_calls(feed.stop_times.where("stop_sequence IS NOT NULL"), trips)
+    return trip_calls(feed.stop_times.where("stop_sequence IS NOT NULL"), trips, by_trip)
 
 
 def earliest_arrivals(
     feed: Feed, day: date, origins: DataFrame, leave_s: int, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """The earliest time at each reachable stop. Changing takes no time, and nobody walks."""
+    # Unknown stops are few as a rule, so they can be broadcast where the known ones cannot.
+    unknown = feed.stop_times.select(*STOP).distinct().join(feed.stops, list(STOP), "anti")
+    calls = _ordered_calls(feed, day, by_trip=True).distinct()
     reached = least_labels(
-        at_known_stops(_ordered_calls(feed, day).distinct(), feed.stops, "stop_id"),
+        lookup(calls, scratch_table(unknown), STOP, "anti"),
         _seeds(origins, leave_s),
         earliest_times,
         stop_columns=["stop_id"],

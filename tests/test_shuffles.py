@@ -168,3 +168,7 @@ def test_calls_are_repeated_per_window_only_after_their_shuffle(spark, odd_data,
 
 def test_the_busiest_stops_are_found_without_shuffling_clock_texts(run):
     assert run("busiest_stops").shuffles("departure_time") == 0
+
+
+def test_a_search_shuffles_no_clock_texts(run):
+    assert run("earliest_arrivals").shuffles("departure_time") == 0
