@@ -172,3 +172,8 @@ def test_the_busiest_stops_are_found_without_shuffling_clock_texts(run):
 
 def test_a_search_shuffles_no_clock_texts(run):
     assert run("earliest_arrivals").shuffles("departure_time") == 0
+
+
+def test_counts_per_window_are_shuffled_once(spark, odd_data, capsys):
+    JOBS["stop_frequency_by_window"](spark, odd_data).explain("formatted")
+    assert Plans(capsys.readouterr().out).shuffles("stop_id", "window_idx") == 1
