@@ -177,3 +177,15 @@ def test_a_search_shuffles_no_clock_texts(run):
 def test_counts_per_window_are_shuffled_once(spark, odd_data, capsys):
     JOBS["stop_frequency_by_window"](spark, odd_data).explain("formatted")
     assert Plans(capsys.readouterr().out).shuffles("stop_id", "window_idx") == 1
+
+
+SINGLE_PASS_JOBS = [
+    "segment_speeds",
+]
+
+
+@pytest.mark.parametrize("name", SINGLE_PASS_JOBS)
+def test_steps_by_trip_share_one_shuffle_without_clock_texts(run, name):
+    plans = run(name)
+    assert plans.shuffles("trip_id", "stop_sequence") == 1
+    assert plans.shuffles("departure_time") == 0
