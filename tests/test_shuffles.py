@@ -182,6 +182,7 @@ def test_counts_per_window_are_shuffled_once(spark, odd_data, capsys):
 SINGLE_PASS_JOBS = [
     "segment_speeds",
     "segment_traversals",
+    "write_line_layer",
 ]
 
 
