@@ -109,7 +109,10 @@ class Deliveries:
 
     def quarantine(self) -> DataFrame:
         """The rejected deliveries as they came, with their status."""
-        return self._archives.join(self.rejected().drop("feed_id"), "delivery_id")
+        statuses = self.rejected().drop("feed_id")
+        # Neither join can broadcast the archives, whose size Spark may take for tiny in a stream.
+        rejected = self._archives.join(statuses, "delivery_id", "semi")
+        return rejected.join(statuses.hint("merge"), "delivery_id")
 
     def blocks(self, chosen: DataFrame) -> DataFrame:
         """The stored blocks of the chosen accepted deliveries."""

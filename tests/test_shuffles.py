@@ -10,9 +10,11 @@ from routepulse.operators.graphs import page_rank
 from routepulse.plans.catalog import JOBS
 from routepulse.plans.sql import defined_names
 from routepulse.relational import SPLIT_HOT_KEYS
+from routepulse.sources.archives import Deliveries
 from routepulse.sources.tables import load_feed
 from routepulse.streaming import counts
 from routepulse.streaming.inputs import stream_table
+from routepulse.streaming.job import start_stream
 from tests.helpers import assert_same_rows, by_sql, rows, settings, tuples
 from tests.samples import MONDAY, town_feed
 from tests.test_scale import NO_BROADCASTS
@@ -192,3 +194,13 @@ def test_steps_by_trip_share_one_shuffle_without_clock_texts(run, name):
     plans = run(name)
     assert plans.shuffles("trip_id", "stop_sequence") == 1
     assert plans.shuffles("departure_time") == 0
+
+
+def test_the_quarantine_broadcasts_no_batch_of_archives(spark, odd_data, tmp_path, capsys):
+    def explain(batch, _) -> None:
+        Deliveries(batch).quarantine().explain("formatted")
+
+    archives = stream_table(spark, odd_data, "feed_archives", 1)
+    start_stream(archives, str(tmp_path), explain, None).awaitTermination()
+    broadcast = re.findall(r"\) BroadcastExchange\nInput (.*)", capsys.readouterr().out)
+    assert broadcast and not any("content#" in columns for columns in broadcast)
