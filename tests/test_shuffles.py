@@ -186,6 +186,7 @@ SINGLE_PASS_JOBS = [
     "segment_traversals",
     "write_line_layer",
     "segment_frequency",
+    "run_time_model",
 ]
 
 
