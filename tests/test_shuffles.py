@@ -187,6 +187,7 @@ SINGLE_PASS_JOBS = [
     "write_line_layer",
     "segment_frequency",
     "run_time_model",
+    "all_lines_totals",
 ]
 
 
