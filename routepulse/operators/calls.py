@@ -172,4 +172,5 @@ def with_estimated_times(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     timed = estimates.selectExpr(
         *TRIP, "stop_sequence", "stop_id", f"{clock_text('estimated_s')} AS departure_time"
     )
-    return stop_times.unionByName(timed, allowMissingColumns=True)
+    # Stored, so that no later pass over the calls has to estimate them again.
+    return stop_times.unionByName(scratch_table(timed), allowMissingColumns=True)

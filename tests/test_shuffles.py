@@ -206,3 +206,9 @@ def test_the_quarantine_broadcasts_no_batch_of_archives(spark, odd_data, tmp_pat
     start_stream(archives, str(tmp_path), explain, None).awaitTermination()
     broadcast = re.findall(r"\) BroadcastExchange\nInput (.*)", capsys.readouterr().out)
     assert broadcast and not any("content#" in columns for columns in broadcast)
+
+
+def test_blank_times_are_estimated_once(run):
+    plans = run("filled_stop_frequency")
+    assert plans.shuffles("trip_id", "stop_sequence") == 1
+    assert plans.shuffles("departure_time") == 0
