@@ -135,7 +135,8 @@ t4,1,D,8:20:00,8:20:00
 
 
 def test_corridors_shuffle_each_segment_once(run):
-    assert run("merged_corridor_layer").shuffles("geometry", "start_stop_id") == 1
+    plans = run("merged_corridor_layer")
+    assert plans.shuffles("geometry", "start_stop_id") == plans.shuffles("stretch") == 1
 
 
 def test_lines_are_shuffled_once_per_use_however_many_the_windows(run):
@@ -143,6 +144,7 @@ def test_lines_are_shuffled_once_per_use_however_many_the_windows(run):
     # With broadcasts off, even the few labels of the windows are joined by a shuffle.
     for_labels = plans.shuffles("geometry", "window_idx")
     assert (plans.shuffles("geometry", "start_stop_id") - for_labels, for_labels) == (3, 1)
+    assert plans.shuffles("departure_time") == 0
 
 
 def test_the_tile_pyramid_is_not_shuffled(run):
