@@ -214,3 +214,24 @@ def test_blank_times_are_estimated_once(run):
     plans = run("filled_stop_frequency")
     assert plans.shuffles("trip_id", "stop_sequence") == 1
     assert plans.shuffles("departure_time") == 0
+
+
+@pytest.fixture
+def small_tasks(spark, monkeypatch):
+    """A session of two partitions, whose tasks have room for far less than half of the rows."""
+    monkeypatch.setattr("routepulse.workspace.TASK_ROWS", 500, raising=False)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
+def widest(plans: Plans, *keys: str) -> int:
+    """The most partitions of any shuffle by just these keys."""
+    listed = "".join(rf"{key}#[^,]+, " for key in keys)
+    return max(map(int, re.findall(rf"partitioning\({listed}(\d+)\)", plans.text)))
+
+
+def test_corridors_get_more_tasks_for_more_edges_and_shuffle_their_runs_once(run, small_tasks):
+    plans = run("merged_corridor_layer")
+    assert widest(plans, "feed_id", "trip_id") > 2
+    assert widest(plans, "cell_x", "cell_y") > 2 and widest(plans, "cell_x", "cell_y", "part") > 2
+    assert plans.shuffles("points") == 1 and plans.shuffles("first_run") == 0

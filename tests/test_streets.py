@@ -151,3 +151,13 @@ def test_merging_keeps_the_distance_that_buses_drive(spark, data):
 def test_partners_share_streets_with_the_stored_feeds(spark, odd_data):
     merged = rows(partner_corridor_layer(spark, odd_data))
     assert length([row for row in merged if row["nfeeds"] > 1]) > 1000 * METRE
+
+
+def test_only_the_edges_of_crowded_cells_are_dealt_and_stored_again(spark):
+    loose = spark.range(1000).selectExpr(
+        *("IF(id < 200, 0L, id) AS cell_x", "0L AS cell_y", "0L AS part", "0L AS route"),
+        *("id AS edge", "id AS piece", "id AS ntrips"),
+    )
+    leading, waiting = deal_crowds(loose, cell_edges=100)
+    assert leading.count() + waiting.count() == 1000
+    assert spark.read.parquet(*waiting.inputFiles()).count() == 200
