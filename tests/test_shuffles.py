@@ -235,3 +235,23 @@ def test_corridors_get_more_tasks_for_more_edges_and_shuffle_their_runs_once(run
     assert widest(plans, "feed_id", "trip_id") > 2
     assert widest(plans, "cell_x", "cell_y") > 2 and widest(plans, "cell_x", "cell_y", "part") > 2
     assert plans.shuffles("points") == 1 and plans.shuffles("first_run") == 0
+
+
+def executed(spark, data_dir: str, name: str, capsys) -> Plans:
+    """The steps of a job's result that really ran, without the shuffles that were reused."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        result = JOBS[name](spark, data_dir)
+        assert_same_rows(result, by_sql(data_dir, name))
+    result.explain("formatted")
+    tree, *steps = capsys.readouterr().out.split("\n\n")
+    ran = tuple(re.findall(r"\(\d+\)", tree.split("== Initial Plan ==")[0]))
+    return Plans("\n".join(step for step in steps if step.strip().startswith(ran)))
+
+
+@pytest.mark.parametrize("hub_segments", [1, 1024])
+def test_routes_and_totals_share_one_shuffle_of_lines_with_or_without_hubs(
+    spark, odd_data, capsys, monkeypatch, hub_segments
+):
+    monkeypatch.setattr("routepulse.operators.segment_frequency.HUB_SEGMENTS", hub_segments)
+    plans = executed(spark, odd_data, "segment_frequency_by_window", capsys)
+    assert plans.shuffles("geometry") == 1 and plans.shuffles("ntrips") == 0
