@@ -18,7 +18,7 @@ from routepulse.operators.stops import STOP, at_known_stops, stop_points
 from routepulse.operators.trips import ALL_MODES, BUS, RouteTypes, Schedule, active_trips
 from routepulse.operators.windows import HOURLY, WHOLE_DAY, Windows
 from routepulse.relational import derive, over, summarize
-from routepulse.workspace import scratch_table, spread
+from routepulse.workspace import scratch_table, spread, task_width
 
 
 def counted_calls(
@@ -37,7 +37,8 @@ def stop_route_trips(
         # A call lies in a window of every set, so it is shuffled before it is repeated for them.
         named = scratch_table(schedule.trips.where("route_short_name IS NOT NULL"))
         line = ["feed_id", "route_short_name"]
-        calls = windows.assign(route_by_route(trip_calls(feed.stop_times, named), named, line))
+        calls = route_by_route(trip_calls(feed.stop_times, named), named, line, windows.nsets)
+        calls = windows.assign(calls)
     else:
         calls = counted_calls(feed.stop_times, schedule.trips, windows)
     counts = summarize(
@@ -48,11 +49,13 @@ def stop_route_trips(
     return schedule.by_date(counts, ntrips="sum(ntrips)")
 
 
-def stop_trips(route_trips: DataFrame, windows: Windows = WHOLE_DAY) -> DataFrame:
+def stop_trips(
+    route_trips: DataFrame, windows: Windows = WHOLE_DAY, width: int | None = None
+) -> DataFrame:
     """`ntrips` per stop, date and window, with the `lines` that serve the stop in any window."""
     stop_day = [*STOP, "service_date"]
     counts = summarize(
-        route_trips if windows.is_single else spread(route_trips, *STOP),
+        route_trips if windows.is_single else spread(route_trips, *STOP, width=width),
         [*stop_day, *windows.keys],
         ntrips="sum(ntrips)",
         lines="collect_set(route_short_name)",
@@ -77,8 +80,9 @@ def stop_frequency(
 
 def frequency_at_stops(route_trips: DataFrame, stops: DataFrame, windows: Windows) -> DataFrame:
     """`stop_frequency` from trips that are already counted per stop, window and route."""
+    rows = 0 if windows.is_single else stops.count() * windows.nwindows
     return (
-        windows.describe(stop_trips(route_trips, windows))
+        windows.describe(stop_trips(route_trips, windows, task_width(stops.sparkSession, rows)))
         .join(stop_points(stops), list(STOP))
         .selectExpr(
             "feed_id",

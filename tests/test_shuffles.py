@@ -255,3 +255,9 @@ def test_routes_and_totals_share_one_shuffle_of_lines_with_or_without_hubs(
     monkeypatch.setattr("routepulse.operators.segment_frequency.HUB_SEGMENTS", hub_segments)
     plans = executed(spark, odd_data, "segment_frequency_by_window", capsys)
     assert plans.shuffles("geometry") == 1 and plans.shuffles("ntrips") == 0
+
+
+def test_stops_by_window_get_more_tasks_for_more_calls_and_windows(run, small_tasks):
+    plans = run("stop_frequency_by_window")
+    for key in ("trip_id", "route_short_name", "stop_id"):
+        assert widest(plans, "feed_id", key) > 2
