@@ -11,8 +11,9 @@ from routepulse.operators.patterns import PATTERN
 from routepulse.operators.segments import ENDS, segments_with_hops
 from routepulse.operators.trips import BUS, ROUTE, RouteTypes
 from routepulse.operators.windows import HOURLY
-from routepulse.relational import derive, join_null_safe, summarize
-from routepulse.workspace import materialize, scratch_table
+from routepulse.packs import pack, unpack
+from routepulse.relational import derive, join_in_place, join_null_safe, summarize
+from routepulse.workspace import materialize, scratch_table, spread, task_width
 
 _LAYER = ("feed_id", "service_date")
 _ROUTE_SHAPE = (*ROUTE, "shape_id")
@@ -105,13 +106,18 @@ def agency_rollup(route_km: DataFrame, agency: DataFrame) -> DataFrame:
 def segment_speeds(feed: Feed, day: date, route_types: RouteTypes = BUS) -> DataFrame:
     """Scheduled running time and speed per stop pair and hour, each hop on its own pattern."""
     segments, hops = segments_with_hops(feed, day, HOURLY, route_types)
-    lengths = summarize(with_length(segments), [*PATTERN, *ENDS], distance_m="min(distance_m)")
+    pair, count = ["feed_id", *ENDS], ["hour", "timed_hops", "run_s"]
+    width = task_width(hops.sparkSession, hops.count())
+    measured = spread(with_length(segments), *pair, width=width)
+    lengths = summarize(measured, [*PATTERN, *ENDS], distance_m="min(distance_m)")
     timed = hops.withColumnRenamed("window_idx", "hour").where(
         "start_stop_id <> end_stop_id AND hour IS NOT NULL AND timed_hops > 0"
     )
+    # One shuffle by stop pair serves both to find the lengths and to sum the hours.
+    packs = spread(pack(timed.select(*PATTERN, *ENDS, *count), count), *pair, width=width)
     return summarize(
-        join_null_safe(timed, lengths, [*_ROUTE_SHAPE, *ENDS], ["direction_id"]),
-        ["feed_id", *ENDS, "hour"],
+        unpack(join_in_place(packs, lengths, pair, PATTERN[1:]), count),
+        [*pair, "hour"],
         nhops="sum(timed_hops)",
         mean_run_s="sum(run_s) / sum(timed_hops)",
         speed_kmh="try_divide(3.6D * sum(timed_hops * distance_m), sum(run_s))",

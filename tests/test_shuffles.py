@@ -261,3 +261,7 @@ def test_stops_by_window_get_more_tasks_for_more_calls_and_windows(run, small_ta
     plans = run("stop_frequency_by_window")
     for key in ("trip_id", "route_short_name", "stop_id"):
         assert widest(plans, "feed_id", key) > 2
+
+
+def test_speeds_shuffle_the_hours_once(run):
+    assert run("segment_speeds").shuffles("hour") == 1
