@@ -265,3 +265,9 @@ def test_stops_by_window_get_more_tasks_for_more_calls_and_windows(run, small_ta
 
 def test_speeds_shuffle_the_hours_once(run):
     assert run("segment_speeds").shuffles("hour") == 1
+
+
+def test_traversals_and_their_totals_share_one_cutting_and_shuffle(spark, odd_data, capsys):
+    plans = executed(spark, odd_data, "segment_traversals", capsys)
+    assert plans.shuffles("geometry", "start_stop_id") == 1
+    assert plans.text.count(") ArrowEvalPython") == 1
