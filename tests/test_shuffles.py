@@ -271,3 +271,10 @@ def test_traversals_and_their_totals_share_one_cutting_and_shuffle(spark, odd_da
     plans = executed(spark, odd_data, "segment_traversals", capsys)
     assert plans.shuffles("geometry", "start_stop_id") == 1
     assert plans.text.count(") ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize("shape_patterns, shuffles", [(1024, 0), (0, 1)])
+def test_whole_lines_move_only_for_a_crowded_shape(run, monkeypatch, shape_patterns, shuffles):
+    limit = "routepulse.operators.segments.SHAPE_PATTERNS"
+    monkeypatch.setattr(limit, shape_patterns, raising=False)
+    assert run("write_line_layer").shuffles("line") == shuffles
