@@ -278,3 +278,9 @@ def test_whole_lines_move_only_for_a_crowded_shape(run, monkeypatch, shape_patte
     limit = "routepulse.operators.segments.SHAPE_PATTERNS"
     monkeypatch.setattr(limit, shape_patterns, raising=False)
     assert run("write_line_layer").shuffles("line") == shuffles
+
+
+def test_the_equal_lines_of_a_stop_pair_are_stored_side_by_side(spark, odd_data):
+    layer = JOBS["segment_frequency"](spark, odd_data)
+    pairs = layer.select("feed_id", "start_stop_id", "end_stop_id").collect()
+    assert sum(a != b for a, b in zip(pairs, pairs[1:])) + 1 == len(set(pairs))
