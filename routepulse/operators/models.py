@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from routepulse.feed import Feed
 from routepulse.functions.expressions import array_total, let
 from routepulse.functions.sphere import great_circle_m
-from routepulse.operators.calls import trip_hops
+from routepulse.operators.calls import route_by_route, trip_hops
 from routepulse.operators.segments import ENDS
 from routepulse.operators.stops import STOP, placed_stops
-from routepulse.operators.trips import TRIP, active_trips
+from routepulse.operators.trips import ROUTE, TRIP, active_trips
+from routepulse.packs import pack, unpack
 from routepulse.relational import derive, join_null_safe, lookup, summarize
-from routepulse.workspace import concurrently, materialize
+from routepulse.workspace import concurrently, materialize, scratch_table
 
 # One trip in five is kept from training, chosen by its id so that every run agrees.
 HELD_OUT = "crc32(trip_id) % 5 = 0"
@@ -65,17 +66,18 @@ def predict_run_times(feed: Feed, day: date) -> DataFrame:
     shrug off the odd wrong time. They are taken from a histogram of each link's running times.
     """
     link = ["feed_id", *ENDS, "route_type"]
-    hops = trip_hops(feed.stop_times, active_trips(feed, day).select(*TRIP, "route_type"))
-    labelled = derive(hops, held_out=HELD_OUT, actual_s="IF(run_s >= 0, run_s, NULL)")
-    hops = materialize(
-        labelled.where("start_stop_id <> end_stop_id").select(
-            *link, "trip_id", "hop_no", "held_out", "actual_s"
-        )
-    )
+    hop = ["trip_id", "hop_no", "actual_s"]
+    trips = scratch_table(active_trips(feed, day).select(*TRIP, "route_id", "route_type"))
+    hops = trip_hops(feed.stop_times, trips, packed=True).where("start_stop_id <> end_stop_id")
+    hops = derive(hops, actual_s="INT(IF(run_s >= 0, run_s, NULL))")
+    # A route's trips drive the same links, so in this order hops are counted and packed in place.
+    per_trip = [*ENDS, "hop_no", "actual_s"]
+    hops = route_by_route(hops.select(*trips.columns, *per_trip), trips, packed=per_trip)
+    hops = hops.sortWithinPartitions(*ROUTE, *ENDS, "trip_id")
+    hops = scratch_table(hops.select(*link, *hop))
 
-    histogram = summarize(
-        derive(hops, run_s="IF(held_out, NULL, actual_s)"), [*link, "run_s"], nhops="count(*)"
-    )
+    labelled = derive(hops, run_s=f"IF({HELD_OUT}, NULL, actual_s)")
+    histogram = summarize(labelled, [*link, "run_s"], nhops="count(*)")
     points = placed_stops(feed.stops)
     for stop, position in zip(ENDS, ("origin", "target")):
         histogram = lookup(histogram, points.toDF("feed_id", stop, position), ["feed_id", stop])
@@ -92,6 +94,7 @@ def predict_run_times(feed: Feed, day: date) -> DataFrame:
     predictions = links.selectExpr(
         *link, f"coalesce({', '.join(_RUN_TIME_LEVELS)}, {overall}D) AS predicted_s"
     )
-    return join_null_safe(hops, predictions, ["feed_id", *ENDS], ["route_type"]).select(
-        *TRIP, "hop_no", "held_out", "actual_s", "predicted_s"
+    predicted = join_null_safe(pack(hops, hop), predictions, ["feed_id", *ENDS], ["route_type"])
+    return unpack(predicted, hop).selectExpr(
+        *TRIP, "hop_no", f"{HELD_OUT} AS held_out", "BIGINT(actual_s) AS actual_s", "predicted_s"
     )

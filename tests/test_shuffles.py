@@ -284,3 +284,12 @@ def test_the_equal_lines_of_a_stop_pair_are_stored_side_by_side(spark, odd_data)
     layer = JOBS["segment_frequency"](spark, odd_data)
     pairs = layer.select("feed_id", "start_stop_id", "end_stop_id").collect()
     assert sum(a != b for a, b in zip(pairs, pairs[1:])) + 1 == len(set(pairs))
+
+
+def test_hops_meet_their_predictions_in_packs(spark, odd_data, capsys):
+    with settings(spark, NO_BROADCASTS):
+        predictions = JOBS["run_time_model"](spark, odd_data)
+        nhops = len(predictions.collect())
+    predictions.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert max(map(float, shuffled)) < nhops / 2
