@@ -293,3 +293,9 @@ def test_hops_meet_their_predictions_in_packs(spark, odd_data, capsys):
     predictions.explain("formatted")
     shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
     assert max(map(float, shuffled)) < nhops / 2
+
+
+def test_totals_get_more_tasks_for_more_calls_points_and_segments(run, small_tasks):
+    plans = run("all_lines_totals")
+    for key in ("trip_id", "route_id", "shape_id", "start_stop_id"):
+        assert widest(plans, "feed_id", key) > 2
