@@ -22,6 +22,13 @@ def whole_groups(
         yield pa.Table.from_batches(held), np.zeros(sum(map(len, held)), int)
 
 
+def summed_rows(rows: pa.Table, summed: Sequence[str]) -> pa.Table:
+    """Merge the rows that agree in all but the `summed` columns, which are added up."""
+    keys = [name for name in rows.column_names if name not in summed]
+    sums = rows.group_by(keys, use_threads=False).aggregate([(name, "sum") for name in summed])
+    return sums.rename_columns({f"{name}_sum": name for name in summed}).select(rows.column_names)
+
+
 def lists_per_key(rows: pa.Table, keys: Sequence[str]) -> pa.Table:
     """One row per key, with the values of each other column as a list in the order of the rows."""
     numbered = rows.select(keys).append_column("_row", pa.array(np.arange(len(rows))))

@@ -12,8 +12,17 @@ from pyspark.sql import functions as F
 from routepulse.buckets import bucket_count, read_buckets, write_buckets
 from routepulse.functions.clock import clock_seconds, clock_text, is_malformed
 from routepulse.operators.trips import ROUTE, TRIP
+from routepulse.operators.windows import Windows
 from routepulse.packs import pack, unpack
-from routepulse.relational import derive, key_sizes, lookup, over, splits_hot_keys
+from routepulse.relational import (
+    derive,
+    key_sizes,
+    lookup,
+    over,
+    screened,
+    splits_hot_keys,
+    summarize,
+)
 from routepulse.schemas import ddl
 from routepulse.workspace import observed, scratch_path, scratch_table, spread, task_width
 
@@ -97,15 +106,17 @@ def _packed_with_trips(stop_times: DataFrame, trips: DataFrame, width: int) -> D
 
     On the way, times count from the start of their pack, so that like trips have equal arrays.
     """
+    trips = scratch_table(trips)
+    known = stop_times.where("feed_id IS NOT NULL AND trip_id IS NOT NULL")
     calls = derive(
-        _timed(stop_times.where("feed_id IS NOT NULL AND trip_id IS NOT NULL")),
+        _timed(screened(known, trips, TRIP)),
         arrival_s="INT(arrival_s - coalesce(departure_s, 0))",
         departure_s="INT(departure_s)",
     )
     packs = derive(pack(calls, CALL_ORDER), _start_s="array_min(departure_s)")
     packs = derive(packs, departure_s="transform(departure_s, second -> second - _start_s)")
     rest = [name for name in trips.columns if name not in TRIP]
-    stored = scratch_table(trips).select(*TRIP, F.struct(F.lit(True), *rest).alias("_trip"))
+    stored = trips.select(*TRIP, F.struct(F.lit(True), *rest).alias("_trip"))
     both = packs.unionByName(stored, allowMissingColumns=True).repartitionByRange(width, *TRIP)
     met = derive(both, _trips=f"collect_list(_trip) {over(TRIP)}").where("_trip IS NULL")
     met = met.selectExpr(*packs.columns, "inline(_trips)")
@@ -149,13 +160,15 @@ def route_by_route(
     route: Sequence[str] = ROUTE,
     repeats: int = 1,
     packed: Sequence[str] = (),
+    summed: Sequence[str] = (),
 ) -> DataFrame:
     """Bring together the calls or hops of each route, so that counting them needs no shuffle.
 
     A route's trips lie all over the partitions, where partial counts would hardly shrink. If one
     route has a heap of the stored `trips` they do shrink, and the calls stay where they are.
 
-    Tasks leave room to repeat each call `repeats` times. The `packed` columns travel in packs.
+    Tasks leave room to repeat each call `repeats` times. The `packed` columns travel in packs,
+    within which the `summed` ones are added up.
     """
     sizes = key_sizes(trips, route)
     if sizes.largest > ROUTE_TRIPS:
@@ -163,7 +176,32 @@ def route_by_route(
     width = task_width(calls.sparkSession, sizes.rows * _TRIP_CALLS * repeats)
     if not packed:
         return spread(calls, *route, width=width)
-    return unpack(spread(pack(calls, packed), *route, width=width), packed)
+    return unpack(spread(pack(calls, packed, summed), *route, width=width), packed)
+
+
+def window_sums(
+    calls: DataFrame, trips: DataFrame, windows: Windows, keys: Sequence[str], **terms: str
+) -> DataFrame:
+    """Sum each named SQL integer over calls or hops, `route_by_route`, per key and window.
+
+    Calls in no window have null window keys. With a single window the trips of a pattern add to
+    the same few sums, so partial sums are shuffled. With more, the calls themselves are.
+    """
+    keys = [*keys, *windows.keys]
+
+    def in_windows(rows: DataFrame) -> DataFrame:
+        values = (f"BIGINT({sql}) AS {name}" for name, sql in terms.items())
+        return windows.assign(rows, keep_outside=True).selectExpr(*keys, *values)
+
+    def by_route(rows: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
+        per_call = [name for name in rows.columns if name not in trips.columns]
+        return route_by_route(rows, trips, repeats=windows.nsets, packed=per_call, summed=summed)
+
+    if windows.is_single:
+        gathered = by_route(in_windows(calls), list(terms))
+    else:
+        gathered = in_windows(by_route(calls))
+    return summarize(gathered, keys, **{name: f"sum({name})" for name in terms})
 
 
 def _numbered_calls(stop_times: DataFrame, trips: DataFrame, packed: bool = False) -> DataFrame:

@@ -42,10 +42,17 @@ def pattern_calls(feed: Feed, schedule: Schedule) -> DataFrame:
     return schedule.by_date(counts, ntrips="sum(ntrips)")
 
 
-def with_positions(calls: DataFrame, stops: DataFrame) -> DataFrame:
-    """The numbered calls at stops with a position, with the stop's name and `point`."""
+def with_positions(calls: DataFrame, stops: DataFrame, hot_stops: bool = True) -> DataFrame:
+    """The numbered calls at stops with a position, with the stop's name and `point`.
+
+    Without `hot_stops`, the shuffle that makes stops unique serves their join too.
+    """
     points = stop_points(stops).selectExpr(*STOP, "stop_name", "geometry AS point")
-    return lookup(calls.where("stop_sequence IS NOT NULL"), points.where("point IS NOT NULL"), STOP)
+    calls, points = calls.where("stop_sequence IS NOT NULL"), points.where("point IS NOT NULL")
+    if hot_stops:
+        return lookup(calls, points, STOP)
+    # Spark rates the stops by their compressed files, and would broadcast far too many.
+    return calls.join(points.hint("merge"), list(STOP))
 
 
 def stop_patterns(feed: Feed, dates: Dates, route_types: RouteTypes = BUS) -> DataFrame:
@@ -91,6 +98,7 @@ def locate_stops(
     shapes: DataFrame,
     in_order: bool = False,
     width: int | None = None,
+    hot_stops: bool = True,
 ) -> DataFrame:
     """One row per pattern with its `line`, its `dates`, and its `stops` in order along the line.
 
@@ -100,10 +108,13 @@ def locate_stops(
     driving order instead.
 
     Given the `width` at which `shapes` are spread by shape, patterns are gathered at their lines.
+    Calls that list their `dates` already are spared a shuffle. For `hot_stops`, see
+    `with_positions`.
     """
     listed = "struct(stop_sequence, stop_id, stop_name, point)"
-    served = summarize(calls, PATTERN_CALL, dates="collect_set(service_date)")
-    positioned = with_positions(served.where("shape_id IS NOT NULL"), stops)
+    if "dates" not in calls.columns:
+        calls = summarize(calls, PATTERN_CALL, dates="collect_set(service_date)")
+    positioned = with_positions(calls.where("shape_id IS NOT NULL"), stops, hot_stops)
     lines = shape_lines(shapes).selectExpr(*SHAPE, "geometry AS line")
     if width:
         patterns = gather_patterns(positioned, listed, SHAPE, width)

@@ -9,16 +9,23 @@ from pyspark.sql import DataFrame
 from routepulse.feed import Feed
 from routepulse.functions.expressions import least_row, over_neighbours, pair_label
 from routepulse.functions.planar import coded_point, line_between, point_code, tidy_line
-from routepulse.operators.calls import route_by_route, trip_hops
+from routepulse.operators.calls import trip_hops, window_sums
 from routepulse.operators.edge_index import EdgeIndex
 from routepulse.operators.ordered_fit import fit_in_order
-from routepulse.operators.patterns import PATTERN, locate_stops, on_each_date, pattern_calls
+from routepulse.operators.patterns import (
+    PATTERN,
+    PATTERN_CALL,
+    locate_stops,
+    on_each_date,
+    pattern_calls,
+)
 from routepulse.operators.services import Dates
 from routepulse.operators.shapes import PIECE_POINTS, SHAPE, long_shapes, used_shapes
+from routepulse.operators.stops import STOP
 from routepulse.operators.trips import BUS, ROUTE, RouteTypes, Schedule, active_trips
 from routepulse.operators.windows import WHOLE_DAY, Windows
 from routepulse.packs import pack, unpack
-from routepulse.relational import derive, has_hot_key, key_sizes, stack, summarize
+from routepulse.relational import derive, has_hot_key, key_sizes, screened, stack, summarize
 from routepulse.workspace import concurrently, materialize, scratch_table, spread, task_width
 
 ENDS = ("start_stop_id", "end_stop_id")
@@ -29,6 +36,8 @@ STOP_PAIR = ("feed_id", "service_date", *ENDS)
 ROW_POINTS = 131_072
 # The most patterns of one shape that are left to one task.
 SHAPE_PATTERNS = 1024
+# The most patterns at one stop that are left to one task. No stop has more than its feed.
+STOP_PATTERNS = 262_144
 
 _POINT = ("shape_pt_sequence", "shape_pt_lon", "shape_pt_lat")
 
@@ -65,7 +74,8 @@ class PathCutter:
     equally good fits `in_order`, see `locate_stops`, another may be chosen.
 
     Making a cutter counts the points of each shape, which can run beside the pass over the calls.
-    Both methods take a summary of calls. If it is not stored, pass their `trips` too.
+    Both methods take a summary of calls. If it is not stored, pass their `trips` too, or another
+    table that names their patterns.
     """
 
     def __init__(self, feed: Feed, in_order: bool = False):
@@ -86,17 +96,18 @@ class PathCutter:
             calls, shapes = (t.join(self._long, list(SHAPE), "anti") for t in (calls, shapes))
             on_long = scratch_table(on_long)
             index = EdgeIndex(used_shapes(points, on_long), min(PIECE_POINTS, ROW_POINTS))
-            located = index.locate(on_long, stops)
+            located = index.locate(on_long, screened(stops, on_long, STOP))
             yield fit_in_order(index, located) if self._in_order else located, index.segments
         users = (calls if trips is None else trips).where("shape_id IS NOT NULL")
         patterns = materialize(users.select(*PATTERN).distinct())
         # No shape is a hot key now, so one shuffle serves both to pick and to assemble the lines.
         by_shape = partial(spread, width=self._width)
-        packs = pack(shapes.select(*SHAPE, *_POINT), _POINT)
+        packs = pack(screened(shapes.select(*SHAPE, *_POINT), patterns, SHAPE), _POINT)
         used = packs.join(by_shape(patterns, *SHAPE), list(SHAPE), "semi")
         shapes = unpack(by_shape(used, *SHAPE), _POINT)
         width = None if has_hot_key(patterns, SHAPE, SHAPE_PATTERNS) else self._width
-        yield locate_stops(calls, stops, shapes, self._in_order, width), pattern_segments
+        hot_stops = has_hot_key(patterns, ["feed_id"], STOP_PATTERNS)
+        yield locate_stops(calls, stops, shapes, self._in_order, width, hot_stops), pattern_segments
 
     def locate(self, calls: DataFrame, trips: DataFrame | None = None) -> DataFrame:
         """Each pattern with its `dates` and its `stops`, placed on its line and in that order."""
@@ -150,7 +161,10 @@ def stored_with_segments(
     calls = calls.sortWithinPartitions(*ROUTE, "direction_id", stop, "shape_id")
     steps = [partial(PathCutter, feed, in_order), partial(scratch_table, calls)]
     cutter, stored = concurrently(calls.sparkSession, steps)
-    return stored, on_each_date(cutter.cut(stored.withColumnRenamed(stop, "stop_id")))
+    dated = stored.withColumnsRenamed({stop: "stop_id", "service_date": "dates"})
+    served = pack(dated.select(*PATTERN_CALL, "dates"), ["dates"])
+    served = derive(served, dates="array_distinct(dates)")
+    return stored, on_each_date(cutter.cut(served, stored))
 
 
 def segments_with_hops(
@@ -170,13 +184,14 @@ def segments_with_hops(
     hop = ["stop_sequence", *ENDS, "departure_s", "run_s"]
     hops = trip_hops(feed.stop_times, trips, keep_last=True, packed=True).select(*pattern, *hop)
     hops = derive(hops, departure_s="INT(departure_s)", run_s="INT(run_s)")
-    hops = route_by_route(hops, trips, repeats=windows.nsets, packed=hop)
-    summary = summarize(
-        windows.assign(hops, keep_outside=True),
-        [*pattern, "stop_sequence", *ENDS, *windows.keys],
-        nhops="count(*)",
-        timed_hops="count_if(run_s >= 0)",
-        run_s="sum(IF(run_s >= 0, run_s, 0))",
+    summary = window_sums(
+        hops,
+        trips,
+        windows,
+        [*pattern, "stop_sequence", *ENDS],
+        nhops="1",
+        timed_hops="IF(run_s >= 0, 1, 0)",
+        run_s="IF(run_s >= 0, run_s, 0)",
     )
     summary, segments = stored_with_segments(feed, summary, in_order, ENDS[0])
     return segments, summary.where("end_stop_id IS NOT NULL")

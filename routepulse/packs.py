@@ -11,20 +11,25 @@ from itertools import batched
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from routepulse.kernels.arrays import lists_per_key
+from routepulse.kernels.arrays import lists_per_key, summed_rows
 from routepulse.workspace import shipped
 
 # The Arrow batches that a task holds at once, which also bounds the size of a pack.
 _BATCHES = 6
 
 
-def pack(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Turn `columns` into arrays over neighbouring rows that agree in all other columns."""
+def pack(rows: DataFrame, columns: Sequence[str], summed: Sequence[str] = ()) -> DataFrame:
+    """Turn `columns` into arrays over neighbouring rows that agree in all other columns.
+
+    Rows of a pack that differ only in the `summed` ones, which must be BIGINT, are added up.
+    """
     keys = [name for name in rows.columns if name not in columns]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in batched(filter(len, batches), _BATCHES):
-            yield from lists_per_key(pa.Table.from_batches(some), keys).to_batches()
+            held = pa.Table.from_batches(some)
+            held = summed_rows(held, summed) if summed else held
+            yield from lists_per_key(held, keys).to_batches()
 
     schema = rows.selectExpr(*keys, *(f"array({name}) AS {name}" for name in columns)).schema
     return rows.select(*keys, *columns).mapInArrow(shipped(run), schema.toNullable())

@@ -70,7 +70,8 @@ def segment_traversals(
 ) -> DataFrame:
     """Segment frequency from the buses that really drive each stop pair, so branches add up."""
     layer = segment_frequency.by_traversal(*open_day(spark, data_dir, service_date)).layer()
-    return layer.select(
+    # Side by side, the equal lines of a stop pair compress however large their file is.
+    return layer.sortWithinPartitions("feed_id", *segments.ENDS).select(
         "feed_id", "route_id", "direction_id", *segments.ENDS, "ntrips", "frequency", "geometry"
     )
 

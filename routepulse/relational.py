@@ -15,6 +15,10 @@ SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 _CHUNK = 4096
 
+# A screen has at most so many words of 64 bits. Up to that size, a word serves `_WORD_KEYS` keys.
+SCREEN_WORDS = 1_000_000
+_WORD_KEYS = 6
+
 
 def summarize(df: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
     """One row per key, with a column for each named SQL aggregate."""
@@ -75,6 +79,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return joined if splits_hot_keys(rows.sparkSession) else derive(joined, **anew)
 
 
+def screened(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Ahead of a join, drop most `rows` whose key is not in a stored `table`, without moving any.
+
+    No match is lost. Only a Bloom filter of bounded size is broadcast, however large the table is.
+    """
+    words = min(table.count() // _WORD_KEYS + 1, SCREEN_WORDS)
+    hashed = f"xxhash64({', '.join(f'STRING(`{key}`)' for key in keys)}) AS _hash"
+    word = f"pmod(shiftright(_hash, 24), {words})"
+    bits = " | ".join(f"shiftleft(1L, INT(shiftright(_hash, {n}) & 63))" for n in range(0, 24, 6))
+    marks = table.selectExpr(hashed).selectExpr(f"{word} AS _word", f"{bits} AS _bits")
+    screen = F.broadcast(summarize(marks, ["_word"], _bits="bit_or(_bits)"))
+    passes = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+    return rows.selectExpr("*", hashed).join(screen, passes, "semi").drop("_hash")
+
+
 def salted_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner"
 ) -> DataFrame:

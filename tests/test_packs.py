@@ -6,6 +6,7 @@ from routepulse.functions.planar import coded_point, point, point_code, tidy_lin
 from routepulse.operators.calls import stop_events
 from routepulse.operators.trips import active_trips
 from routepulse.packs import pack, unpack
+from routepulse.relational import screened
 from routepulse.sources.tables import load_feed
 from tests.helpers import assert_same_rows, settings, tuples
 from tests.samples import MONDAY
@@ -34,3 +35,23 @@ def test_codes_hold_the_points_of_tidy_lines_exactly(spark):
     across_the_globe = f"array({point('id * 180D / 7001', '-id * 90D / 7001')})"
     points = spark.range(-7001, 7002).selectExpr(f"explode({tidy_line(across_the_globe)}) AS v")
     assert set(tuples(points, f"v = {coded_point(point_code('v'))}")) == {(True,)}
+
+
+def test_like_rows_of_a_pack_are_added_up(spark):
+    rows = spark.range(0, 300, 1, 2).selectExpr(
+        "nullif(id % 2, 0) AS key", "id AS amount", "nullif(id % 3, 0) AS kind"
+    )
+    with settings(spark, SMALL_BATCHES):
+        sums = unpack(pack(rows, ["amount", "kind"], ["amount"]), ["amount", "kind"])
+        assert sums.count() == 36
+        assert_same_rows(*(df.groupBy("key", "kind").sum("amount") for df in (sums, rows)))
+
+
+@pytest.mark.parametrize("words, most_rows", [(1000, 1300), (1, 10_000)])
+def test_a_screen_loses_no_match_however_full_it_is(spark, monkeypatch, words, most_rows):
+    monkeypatch.setattr("routepulse.relational.SCREEN_WORDS", words)
+    rows = spark.range(10_000).selectExpr("STRING(id % 7) AS feed", "id")
+    wanted = rows.where("id % 10 = 0")
+    passed = tuples(screened(rows, wanted, rows.columns))
+    assert set(tuples(wanted)) <= set(passed) and len(set(passed)) == len(passed) <= most_rows
+    assert screened(rows, rows.limit(0), rows.columns).isEmpty()

@@ -7,6 +7,7 @@ import pytest
 
 from routepulse.operators.accessibility import TravelTimes
 from routepulse.operators.graphs import page_rank
+from routepulse.operators.segments import route_segments
 from routepulse.plans.catalog import JOBS
 from routepulse.plans.sql import defined_names
 from routepulse.relational import SPLIT_HOT_KEYS
@@ -299,3 +300,31 @@ def test_totals_get_more_tasks_for_more_calls_points_and_segments(run, small_tas
     plans = run("all_lines_totals")
     for key in ("trip_id", "route_id", "shape_id", "start_stop_id"):
         assert widest(plans, "feed_id", key) > 2
+
+
+def most_rows_shuffled(df, capsys) -> float:
+    """Run `df` and give the rows of its largest shuffle."""
+    df.collect()
+    df.explain("formatted")
+    counted = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    return max(map(float, counted))
+
+
+def test_unused_shapes_stay_behind_when_patterns_are_not_broadcast(spark, town, capsys):
+    unused = spark.range(5000).selectExpr("'town' AS feed_id", "concat('unused', id) AS shape_id")
+    feed = town.replacing(shapes=town.shapes.unionByName(unused, allowMissingColumns=True))
+    with settings(spark, NO_BROADCASTS):
+        segments = route_segments(feed, MONDAY)
+        assert most_rows_shuffled(segments, capsys) < 250
+    assert_same_rows(segments, route_segments(town, MONDAY))
+
+
+@pytest.mark.parametrize("stop_patterns, shuffles", [(262_144, 1), (0, 2)])
+def test_positions_move_again_only_where_a_stop_may_be_hot(
+    run, monkeypatch, stop_patterns, shuffles
+):
+    monkeypatch.setattr("routepulse.operators.segments.STOP_PATTERNS", stop_patterns, raising=False)
+    plans = run("segment_traversals")
+    # The plan lists the one cutting for each use: routes, their sums, and the lines of totals.
+    assert plans.shuffles("point") == 3 * shuffles
+    assert plans.shuffles("route_id", "departure_s") == 0
