@@ -9,6 +9,9 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from routepulse.functions.planar import coded_point, point_code, survives_coding
+from routepulse.relational import derive
+from routepulse.schemas import LINE
 from routepulse.sources.shapefile import MAX_NAME_CHARS
 from routepulse.sources.shapefile_source import (
     FORMAT,
@@ -49,6 +52,25 @@ def field_names(columns: Sequence[str]) -> list[str]:
     return list(names.values())
 
 
+def _by_feed(records: DataFrame, *order: str) -> DataFrame:
+    # Rebalancing gathers small feeds into one task and splits a large feed over many.
+    return records.hint("rebalance", "feed_id").sortWithinPartitions("feed_id", *order)
+
+
+def _lines_by_feed(records: DataFrame) -> DataFrame:
+    """On the way, a line is held as point codes if that changes none of its coordinates.
+
+    Equal codes end up side by side, so that the lines compress wherever they are copied to.
+    """
+    exact = f"forall(geometry, v -> {survives_coding('v')})"
+    codes = f"transform(geometry, v -> {point_code('v')})"
+    coded = derive(records, _point_codes=f"IF({exact}, {codes}, NULL)")
+    coded = derive(coded, geometry="IF(_point_codes IS NULL, geometry, NULL)")
+    moved = _by_feed(coded, "_point_codes")
+    decoded = f"transform(_point_codes, code -> {coded_point('code')})"
+    return derive(moved, geometry=f"coalesce(geometry, {decoded})").drop("_point_codes")
+
+
 def write_layer(
     layer: DataFrame, root: str, source: str | None = None, set_records: int = SET_RECORDS
 ) -> str:
@@ -59,8 +81,7 @@ def write_layer(
     records = layer.toDF(*field_names(layer.columns))
     check_schema(records.schema)
     register_shapefiles(layer.sparkSession)
-    # Rebalancing gathers small feeds into one task and splits a large feed over many.
-    by_feed = records.hint("rebalance", "feed_id").sortWithinPartitions("feed_id")
+    by_feed = _lines_by_feed(records) if ("geometry", LINE) in records.dtypes else _by_feed(records)
     with VersionedFolder(layer.sparkSession, root).publish(replaces=True, source=source) as version:
         by_feed.write.save(version.path, FORMAT, "append", set_records=set_records)
     return version.path

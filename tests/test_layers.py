@@ -206,3 +206,12 @@ def test_times_are_checked_even_if_the_job_needed_no_call(spark, town, tmp_path)
     times = TimeCheck(calls)
     assert not stop_frequency(town.replacing(stop_times=times.watched), date(2000, 1, 1)).collect()
     assert times.malformed_times().count() == 1
+
+
+def test_lines_keep_every_bit_whether_or_not_codes_can_hold_them(spark, tmp_path):
+    starts = [(13.4050001, -52.52), (-180.0, 90.0), (1 / 3, 2.5), (-0.0, 1.0), (500.0, 1e-9)]
+    lines = [("town", n, [start, (1.5, 2.5)]) for n, start in enumerate(starts)]
+    columns = "feed_id string, v long, geometry array<struct<lon:double,lat:double>>"
+    layer = spark.createDataFrame([*lines, ("town", len(lines), None)], columns)
+    write_layer(layer, str(tmp_path))
+    assert repr(tuples(read_layer(spark, str(tmp_path)))) == repr(tuples(layer))

@@ -328,3 +328,9 @@ def test_positions_move_again_only_where_a_stop_may_be_hot(
     # The plan lists the one cutting for each use: routes, their sums, and the lines of totals.
     assert plans.shuffles("point") == 3 * shuffles
     assert plans.shuffles("route_id", "departure_s") == 0
+
+
+def test_a_line_layer_shuffles_sums_by_route_and_codes_by_feed(run):
+    plans = run("write_line_layer")
+    assert plans.shuffles("route_id", "departure_s") == 0
+    assert plans.shuffles("seg_id") == plans.shuffles("seg_id", "_point_codes") == 1
