@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import pytest
 
+from routepulse.operators import segment_frequency
 from routepulse.operators.accessibility import TravelTimes
 from routepulse.operators.graphs import page_rank
 from routepulse.operators.segments import route_segments
@@ -334,3 +335,30 @@ def test_a_line_layer_shuffles_sums_by_route_and_codes_by_feed(run):
     plans = run("write_line_layer")
     assert plans.shuffles("route_id", "departure_s") == 0
     assert plans.shuffles("seg_id") == plans.shuffles("seg_id", "_point_codes") == 1
+
+
+def test_totals_are_shuffled_once_to_be_numbered(run):
+    assert run("all_lines_totals").shuffles("ntrips", "start_stop_name") == 1
+
+
+def test_a_hub_moves_no_counts_of_other_stops_again(run, monkeypatch):
+    with_next_stops, starts = segment_frequency._with_next_stops, []
+
+    def watched(counts, segments, width):
+        stop = ["feed_id", "start_stop_id"]
+        sizes = counts.join(segments.groupBy(*stop).count(), stop, "left")
+        starts.extend(size for (size,) in tuples(sizes, "coalesce(count, 0)"))
+        return with_next_stops(counts, segments, width)
+
+    monkeypatch.setattr(segment_frequency, "HUB_SEGMENTS", 2)
+    monkeypatch.setattr(segment_frequency, "_with_next_stops", watched)
+    run("all_lines_totals")
+    assert sum(size <= 2 for size in starts) < len(starts) / 10
+
+
+def test_totals_lie_beside_their_routes_where_there_are_hubs(spark, odd_data, monkeypatch):
+    monkeypatch.setattr(segment_frequency, "HUB_SEGMENTS", 2)
+    layer = JOBS["segment_frequency"](spark, odd_data)
+    assert_same_rows(layer, by_sql(odd_data, "segment_frequency"))
+    pairs = layer.select("feed_id", "start_stop_id", "end_stop_id").collect()
+    assert sum(a != b for a, b in zip(pairs, pairs[1:])) + 1 == len(set(pairs))
